@@ -15,6 +15,10 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._storage.getFileStatus(self._path).getLen()
+
     def absolute(self) -> str:
         """The path with its scheme, as file listings report it."""
         return self._storage.makeQualified(self._path).toString()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cuadre.functions.dates import numeric_date
-from cuadre.functions.sql import literal, lookup, only
+from cuadre.functions.sql import is_in, literal, lookup, only
 from cuadre.functions.text import extract, matches
 
 # How the months are abbreviated in the names of bills.
@@ -33,23 +33,25 @@ def file_name(path: str) -> str:
 
 def store_folder(path: str) -> str:
     """The first folder, or null for a file at the top."""
-    return extract(path, "^([^/]*)/")
+    return only(f"substring_index({path}, '/', 1)", f"contains({path}, '/')")
 
 
 def run_folder(path: str) -> str:
     """The second folder, or null without one."""
-    return extract(path, "^[^/]*/([^/]*)/")
+    first_two = f"substring_index({path}, '/', 2)"
+    return only(file_name(first_two), f"{first_two} <> {path}")
 
 
 def has_extension(path: str, *extensions: str) -> str:
     """The file has one of the extensions, in any case, and is not the lock file of an open workbook."""
-    ending = matches(path, rf"(?i)\.(?:{'|'.join(extensions)})\z")
-    return f"({ending} AND NOT startswith({file_name(path)}, '~$'))"
+    ending = is_in(f"lower(substring_index({path}, '.', -1))", extensions)
+    return f"(contains({path}, '.') AND {ending} AND NOT startswith({file_name(path)}, '~$'))"
 
 
 def is_export(path: str) -> str:
     """The file is a spreadsheet or CSV outside the folders that hold output and test material."""
-    return f"({has_extension(path, 'xlsx', 'xls', 'csv')} AND NOT {matches(path, '(?:^|/)(?:data|tests)/')})"
+    outside = " AND ".join(f"NOT contains(concat('/', {path}), '/{folder}/')" for folder in ("data", "tests"))
+    return f"({has_extension(path, 'xlsx', 'xls', 'csv')} AND {outside})"
 
 
 def seller_id(path: str) -> str:
@@ -59,9 +61,9 @@ def seller_id(path: str) -> str:
 
 def bill_month(name: str) -> str:
     """``YYYY-MM`` from a name that ends like ``_Sept2026.xlsx``."""
-    pattern = rf"(?i)_({'|'.join(BILL_MONTHS)})([0-9]{{4}})\.[^.]+\z"
-    month = lookup(f"lower({extract(name, pattern, 1)})", BILL_MONTHS)
-    return f"concat({extract(name, pattern, 2)}, '-', {month})"
+    stamp = f"substring_index(substring_index({name}, '_', -1), '.', 1)"
+    month = lookup(f"lower(substr({stamp}, 1, length({stamp}) - 4))", BILL_MONTHS)
+    return only(f"concat(substr({stamp}, -4), '-', {month})", matches(name, r"(?i)_[a-z]++[0-9]{4}\.[^._]+\z"))
 
 
 def covered_days(name: str) -> tuple[str, str]:

@@ -56,6 +56,11 @@ def only(value: str, where: str | None) -> str:
     return f"IF({where}, {value}, NULL)" if where else value
 
 
+def computed_once(value: str) -> str:
+    """The value, in a form that a later filter cannot inline and work out again. At most one per ``select``."""
+    return f"explode(array({value}))"
+
+
 def record(**fields: str) -> str:
     """A struct of the given fields."""
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"

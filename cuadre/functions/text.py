@@ -71,7 +71,9 @@ def flag(text: str) -> str:
 
 def plain_id(text: str) -> str:
     """A trimmed id without the ``.0`` that a spreadsheet adds; null if nothing remains."""
-    return only(substitute(trimmed(text), r"\.0\z"), "NOT " + matches(text, r"(?U)^\s*+(?:\.0)?\s*+\z"))
+    bare = trimmed(text)
+    return f"""CASE WHEN {bare} = '' OR {bare} = '.0' THEN NULL
+        WHEN endswith({bare}, '.0') THEN substr({bare}, 1, length({bare}) - 2) ELSE {bare} END"""
 
 
 def canonical_id(text: str) -> str:

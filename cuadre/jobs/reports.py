@@ -144,7 +144,7 @@ def write_report_set(close: Close, output: str) -> DataFrame:
         ]
 
     close.keep_books()
-    close.keep("sales_metrics", "bill_metrics", "dated_closes", "reconciled", "commission_by_order")
+    close.keep("dated_closes", "reconciled", "commission_by_order")
     close.keep("order_metrics", "usability", "bridge_invoice", "warehouse_fee_totals", "storage_accruals")
     sections = concurrently(close.spark, *(partial(write_section, section) for section in SECTIONS))
     written = reduce(DataFrame.union, (table for tables in sections for table in tables))

@@ -60,9 +60,10 @@ def share_out(
         exprs(**{f"{name}_part": divide_to_cents(f"weight * {name}_pot", "total_weight") for name in amounts})
     )
     summed = groups.totals(rounded, keys, **{f"{name}_given": f"sum({name}_part)" for name in amounts})
+    settled = {name: money(f"{name}_part + IF(is_heaviest, {name}_pot - {name}_given, 0)") for name in amounts}
     return summed.selectExpr(
         *rows.columns,
         "choice IS NOT NULL AS shared",
-        *(f"{money(f'{name}_part + IF(is_heaviest, {name}_pot - {name}_given, 0)')} AS {name}_share" for name in amounts),
+        *(f"{share} AS {name}_share" for name, share in settled.items()),
         *(f"{name}_pot * double(weight) / double(total_weight) AS {name}_share" for name in unrounded),
     )

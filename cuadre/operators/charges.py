@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_of
 from cuadre.functions.paths import seller_id
-from cuadre.functions.sql import exprs, only
+from cuadre.functions.sql import computed_once, exprs, only
 from cuadre.functions.text import canonical_id, clean_text, collapsed, folded
 from cuadre.glossary import Glossary
 
@@ -40,6 +40,7 @@ def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
                 charge_month=month_of("charged_at"),
             )
         )
-        .withColumns(exprs(wording=collapsed(folded("detail")), category=only(category, "detail IS NOT NULL")))
+        .withColumns(exprs(wording=computed_once(collapsed(folded("detail")))))
+        .withColumns(exprs(category=only(category, "wording IS NOT NULL")))
         .drop("wording")
     )

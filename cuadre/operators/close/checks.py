@@ -16,7 +16,7 @@ from cuadre.operators.skew import attach
 from cuadre.sites import site_rule, within
 
 # The share of gross sales that Mexican withholding should come to, and how far from none it may be elsewhere.
-LOWEST_WITHHOLDING, HIGHEST_WITHHOLDING = 0.085, 0.095
+MIN_WITHHOLDING, MAX_WITHHOLDING = 0.085, 0.095
 NO_WITHHOLDING_MARGIN = 0.005
 
 ERROR, WARNING = "error", "warn"
@@ -50,7 +50,7 @@ MONEY_CHECKS = (
     Check("bridge_b", ERROR, "payment_outcome = 'passed'", skipped="payment_outcome = 'skipped'"),
     Check("cargos_full", ERROR, "warehouse_outcome = 'passed'", skipped="warehouse_outcome = 'skipped'"),
     Check("fee_catalog", ERROR, "unregistered_charges = 0"),
-    Check("tax_rate", ERROR, f"withheld_rate BETWEEN {LOWEST_WITHHOLDING} AND {HIGHEST_WITHHOLDING}", applies=_WITHHOLDS),
+    Check("tax_rate", ERROR, f"withheld_rate BETWEEN {MIN_WITHHOLDING} AND {MAX_WITHHOLDING}", applies=_WITHHOLDS),
     Check(
         "no_withholding",
         ERROR,

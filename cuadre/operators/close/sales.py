@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import falls_in, spanish_time
 from cuadre.functions.numbers import money, plain_amount, plain_count, total, total_count, totals
-from cuadre.functions.sql import exprs, named
+from cuadre.functions.sql import computed_once, exprs, named
 from cuadre.functions.text import plain_id, trimmed_or_null
 from cuadre.keys import CLOSE, ROW
 from cuadre.operators.close.selection import per_close, rows_of_closes
@@ -27,16 +27,16 @@ def close_sales(order_rows: DataFrame, closes: DataFrame) -> DataFrame:
     def amount(column: str) -> str:
         return f"coalesce({plain_amount(column)}, 0)"
 
-    typed = rows_of_closes(order_rows, closes).select(
+    dated = rows_of_closes(order_rows, closes).withColumns(exprs(sold_at=computed_once(spanish_time("sold_at"))))
+    typed = dated.select(
         *CLOSE,
         *ROW,
-        *("package_flag", "reviewed_at", "review_result"),
+        *("sold_at", "package_flag", "reviewed_at", "review_result"),
         *named(
             order_id=plain_id("order_id"),
             pack_id=plain_id("pack_id"),
             status=trimmed_or_null("status"),
             sku=trimmed_or_null("sku"),
-            sold_at=spanish_time("sold_at"),
             units=f"coalesce({plain_count('units')}, 0)",
             unit_price=amount("unit_price"),
             gmv=amount("revenue"),

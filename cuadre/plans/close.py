@@ -62,6 +62,10 @@ class Downloads(Steps):
         self.tables = tables
         self.scope = scope
 
+    def table(self, name: str) -> DataFrame:
+        """An input table, without the stores that are out of scope."""
+        return self.scope.narrow(self.tables[name])
+
     @step
     def files(self) -> DataFrame:
         return catalog.with_notices(catalog.describe_files(self.tables["export_files"], self.tables.glossary))
@@ -88,7 +92,7 @@ class Downloads(Steps):
 
     @step
     def dated_closes(self) -> DataFrame:
-        return billing.with_cycle_day(self.closes, self.tables["charge_rows"], self.exports)
+        return billing.with_cycle_day(self.closes, self.table("charge_rows"), self.exports)
 
 
 class Books(Downloads):
@@ -96,7 +100,7 @@ class Books(Downloads):
 
     @step
     def sales(self) -> DataFrame:
-        return sales.close_sales(self.tables["order_rows"], self.closes)
+        return sales.close_sales(self.table("order_rows"), self.closes)
 
     @property
     def month_sales(self) -> DataFrame:
@@ -104,7 +108,7 @@ class Books(Downloads):
 
     @step
     def ledger(self) -> DataFrame:
-        return ledger.charge_ledger(self.tables["charge_rows"], self.closes, self.tables.glossary)
+        return ledger.charge_ledger(self.table("charge_rows"), self.closes, self.tables.glossary)
 
     @property
     def month_charges(self) -> DataFrame:
@@ -128,7 +132,7 @@ class Books(Downloads):
 
     @step
     def movements(self) -> DataFrame:
-        return feeds.cash_movements(self.tables["cash_lines"])
+        return feeds.cash_movements(self.table("cash_lines"))
 
     @step
     def usability(self) -> DataFrame:
@@ -165,7 +169,7 @@ class Books(Downloads):
     @step
     def bill_payments(self) -> DataFrame:
         self.keep("dated_closes")
-        return billing.bill_payments(self.cycles, self.tables["payment_rows"], self.exports, self.ledger)
+        return billing.bill_payments(self.cycles, self.table("payment_rows"), self.exports, self.ledger)
 
     @step
     def bridge_invoice(self) -> DataFrame:
@@ -174,13 +178,13 @@ class Books(Downloads):
     @step
     def warehouse_fee_totals(self) -> DataFrame:
         self.keep("dated_closes")
-        rows = self.tables["warehouse_fee_rows"]
+        rows = self.table("warehouse_fee_rows")
         return billing.warehouse_fee_totals(self.dated_closes, rows, self.exports, self.bill_metrics)
 
     @step
     def storage_accruals(self) -> DataFrame:
         self.keep("dated_closes")
-        rows = self.tables["storage_rows"]
+        rows = self.table("storage_rows")
         return billing.storage_accrual_compare(
             self.dated_closes, self.exports, feeds.storage_totals(rows), feeds.storage_daily(rows), self.ledger
         )
@@ -232,7 +236,7 @@ class Books(Downloads):
     def keep_books(self) -> None:
         """Stage the row-level tables that nearly every figure is drawn from."""
         self.keep("sales", "ledger", "movements")
-        self.keep("matched")
+        self.keep("matched", "sales_metrics", "bill_metrics")
 
 
 class Analysis(Books):
@@ -240,7 +244,7 @@ class Analysis(Books):
 
     @step
     def inspections(self) -> DataFrame:
-        return feeds.return_inspections(self.tables["inspection_rows"], self.tables.glossary)
+        return feeds.return_inspections(self.table("inspection_rows"), self.tables.glossary)
 
     @step
     def inspected_units(self) -> DataFrame:
@@ -299,11 +303,11 @@ class Analysis(Books):
 
     @step
     def trailing_sales(self) -> DataFrame:
-        return stock.trailing_sales(self.sales, stock.snapshot_days(self.tables["stock_rows"], self.closes))
+        return stock.trailing_sales(self.sales, stock.snapshot_days(self.table("stock_rows"), self.closes))
 
     @step
     def listings(self) -> DataFrame:
-        return stock.close_listings(self.tables["stock_rows"], self.closes)
+        return stock.close_listings(self.table("stock_rows"), self.closes)
 
     @step
     def sku_stock(self) -> DataFrame:
@@ -311,7 +315,7 @@ class Analysis(Books):
 
     @step
     def valued_stock(self) -> DataFrame:
-        return stock.with_stock_value(self.sku_stock, self.tables["unit_costs"])
+        return stock.with_stock_value(self.sku_stock, self.table("unit_costs"))
 
     @step
     def stock_worklist(self) -> DataFrame:
@@ -332,11 +336,11 @@ class Analysis(Books):
                 part = transform(part, groups)
             return part
 
-        return by_group_size(rows, RUN, chain, census=self.tables["order_rows"])
+        return by_group_size(rows, RUN, chain, census=self.table("order_rows"))
 
     def _costed(self, rows: DataFrame) -> DataFrame:
         judged = returns.with_outcome(rows, self.inspections, self.tables.glossary)
-        return products.with_cost_of_goods(judged, self.tables["unit_costs"])
+        return products.with_cost_of_goods(judged, self.table("unit_costs"))
 
 
 class Close(Analysis):
@@ -392,7 +396,7 @@ class Close(Analysis):
             unregistered_names="count_if(finding = 'unregistered')",
             misplaced_names="count_if(finding <> 'unregistered')",
         )
-        skus = products.with_unit_cost(self.month_sales.select(*CLOSE, "sku").distinct(), self.tables["unit_costs"])
+        skus = products.with_unit_cost(self.month_sales.select(*CLOSE, "sku").distinct(), self.table("unit_costs"))
         uncosted = per_close(self.closes, skus.where("unit_cost IS NULL"), uncosted_skus="count(sku)")
         share = only("share", f"grouped_by = 'result' AND label = '{returns.AWAITING_PICKUP}'")
         pickups = per_close(self.closes, self.inspection_summary, pickup_share=f"max({share})")

@@ -24,7 +24,9 @@ SNIPPETS = {
     "sum_if": "<<money: coalesce(sum($1) FILTER (WHERE $2), 0)>>",
     "whole": "CAST(coalesce(sum($1), 0) AS BIGINT)",
     "ratio": "CASE WHEN $2 = 0 THEN 0 ELSE (($1) * 100)::DOUBLE / (($2) * 100)::DOUBLE END",
-    "nearest": "sign($1) * sign($2) * (abs($1) // abs($2) + (2 * (abs($1) % abs($2)) + abs($1) // abs($2) % 2 > abs($2))::INT)",
+    "nearest": (
+        "sign($1) * sign($2) * (abs($1) // abs($2) + (2 * (abs($1) % abs($2)) + abs($1) // abs($2) % 2 > abs($2))::INT)"
+    ),
     "divide": "<<money: <<nearest: (($1)::DECIMAL(38,6) * 100000000)::HUGEINT ; (($2) * 1000000)::HUGEINT>> * 0.01>>",
     "cents": "try(<<divide: try_cast($1 AS DECIMAL(24,6)) ; 1>>)",
     "plain": r"<<cents: nullif(regexp_extract(<<trim: $1>>, '^[+-]?\d+(\.\d+)?$'), '')>>",

@@ -14,12 +14,24 @@ T = TypeVar("T")
 TUNING = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables compress well, so judge what is small enough to broadcast by more than its size on disk.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # Rows are small but costly to parse and sort, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Inferred not-null filters would run the text parsers a second time for every join key.
     "spark.sql.constraintPropagation.enabled": "false",
     # The JVM lower-cases Spanish just as well, without loading ICU's tables on every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Settings that only take effect when the session is created.
+STARTUP_TUNING = {
+    # A close compiles several hundred classes, and many of its steps share some.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site costs several calls into the JVM for every column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's preferred settings, leaving alone any that the session already sets."""
@@ -31,7 +43,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def start_session(app_name: str = "cuadre") -> SparkSession:
     """Return a tuned session; master and resources come from ``spark-submit``."""
-    return tune(SparkSession.builder.appName(app_name).getOrCreate())
+    return tune(SparkSession.builder.appName(app_name).config(map=STARTUP_TUNING).getOrCreate())
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

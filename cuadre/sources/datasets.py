@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,7 +45,7 @@ class Dataset:
 
     def read(self) -> DataFrame:
         """The rows as they are stored now."""
-        layout = json.loads(self._layout.read_text())
+        layout = self._stored_layout()
         schema = StructType.fromJson(layout["schema"])
         columns = schema.fieldNames()
         stored = self.spark.read.schema(schema.add(_VACANT, "boolean")).format(layout["format"]).load(self.path)
@@ -58,36 +59,39 @@ class Dataset:
         self._overwrite(rows, layout, "static")
         self._layout.write_text(json.dumps(layout))
 
-    def upsert(self, rows: DataFrame, key: Keys, replaced: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: Keys, replaced: DataFrame | None = None, staged: bool = False) -> None:
         """Replace the stored rows that share a key with the new ones, rewriting only the partitions concerned.
 
-        ``replaced`` lists the keys to clear where that is more than the keys of ``rows``. The new partitions
-        go to a journal first, from which :meth:`recover` completes an update that was cut short.
+        ``replaced`` lists the keys to clear where that is more than the keys of ``rows``, and ``staged``
+        says that ``rows`` is cheap to read several times. The new partitions go to a journal first, from
+        which :meth:`recover` completes an update that was cut short.
         """
         if not self.exists():
             self.write(rows)
             return
-        partition_by = json.loads(self._layout.read_text())["partition_by"]
-        rows = stage(rows)
+        partition_by = self._stored_layout()["partition_by"]
+        rows = rows if staged else stage(rows)
         keys = (rows if replaced is None else replaced).select(*key).distinct()
-        stored = self.read_near(keys)
+        stored = self.read_near(keys, key)
         outgoing = attach(stored, keys, key, "left_semi")
         touched = outgoing.select(*partition_by).union(rows.select(*partition_by)).distinct()
         staying = attach(attach(stored, touched, partition_by, "left_semi"), keys, key, "left_anti")
-        content = rows.unionByName(staying, allowMissingColumns=True)
         markers = touched.selectExpr("*", f"true AS {_VACANT}")
         entry = f"{self._journal}/{uuid.uuid4().hex}"
-        content.unionByName(markers, allowMissingColumns=True).write.parquet(entry)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (rows, staying, markers)).write.parquet(entry)
         Location(self.spark, f"{entry}/_COMPLETE").write_text("")
-        self.recover()
+        self._apply(entry)
         Location(self.spark, entry).discard_at_exit()
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows for an update, narrowed to the top-level partitions that ``rows`` name if those are few."""
+    def read_near(self, rows: DataFrame, key: Keys) -> DataFrame:
+        """The stored rows that may share a key with ``rows``, for use in an update.
+
+        If the top-level partition column is part of the key and has few values in ``rows``, only those are read.
+        """
         self.recover()
         stored = self.read()
-        leading = json.loads(self._layout.read_text())["partition_by"][0]
-        if leading not in rows.columns:
+        leading = self._stored_layout()["partition_by"][0]
+        if leading not in key:
             return stored
         values = [row[0] for row in rows.select(leading).distinct().take(MAX_LISTED_PARTITIONS + 1)]
         if len(values) > MAX_LISTED_PARTITIONS:
@@ -97,14 +101,20 @@ class Dataset:
     def recover(self) -> None:
         """Apply any journalled update that has not been seen through. Applying one twice changes nothing."""
         for entry in self._unfinished_updates():
-            layout = json.loads(self._layout.read_text())
-            journalled = self.spark.read.parquet(entry)
-            content, markers = journalled.where(f"{_VACANT} IS NULL"), journalled.where(_VACANT)
-            # Spark only overwrites partitions that receive a row, so an emptied one receives its marker.
-            filled = content.select(*layout["partition_by"]).distinct()
-            emptied = attach(markers, filled, layout["partition_by"], "left_anti")
-            self._overwrite(content.union(emptied), layout, "dynamic")
-            self._mark_finished(entry)
+            self._apply(entry)
+
+    def _apply(self, entry: str) -> None:
+        layout = self._stored_layout()
+        journalled = self.spark.read.parquet(entry)
+        content, markers = journalled.where(f"{_VACANT} IS NULL"), journalled.where(_VACANT)
+        # Spark only overwrites partitions that receive a row, so an emptied one receives its marker.
+        filled = content.select(*layout["partition_by"]).distinct()
+        emptied = attach(markers, filled, layout["partition_by"], "left_anti")
+        self._overwrite(content.union(emptied), layout, "dynamic")
+        self._mark_finished(entry)
+
+    def _stored_layout(self) -> dict:
+        return json.loads(self._layout.read_text())
 
     def _overwrite(self, rows: DataFrame, layout: dict, mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.

@@ -4,14 +4,35 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadre.filesystem import Location
 from cuadre.glossary import Glossary
+from cuadre.keys import ROW
 from cuadre.lazy import Steps, step
 from cuadre.session import tune
 from cuadre.sources.schemas import SCHEMAS, require_columns
 
+# By default a file stream ignores a file that is a week older than the newest one, as a copied download may be.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+
+# The tables whose rows cost far more to parse than to read.
+_PARSED_AT_LENGTH = ("order_rows", "charge_rows", "cash_lines")
+# By default Spark cuts no file into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def _spread(table: DataFrame) -> DataFrame:
+    """Deal out a table that is too small for its scan to use every core. A larger one is left as it is."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return table
+    splits = sum(1 + Location(spark, unquote(file)).size() // _SMALLEST_SPLIT_BYTES for file in files)
+    return table.repartition(cores, *ROW) if splits < cores / 2 else table
+
 
 class Tables(Steps, ABC):
     """Gives the tables of :mod:`cuadre.sources.schemas` by name, as in ``tables["order_rows"]``."""
@@ -39,11 +60,12 @@ class ParquetTables(Tables):
         self._folder = str(folder).rstrip("/")
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+        table = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+        return _spread(require_columns(table, ROW, name)) if name in _PARSED_AT_LENGTH else table
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream: the files that it has now, then those that arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**KEEP_OLD_FILES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream's path must be a folder or a pattern. The braces make a pattern that also fits a single file.

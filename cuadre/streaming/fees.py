@@ -39,13 +39,14 @@ class MonthlyFees:
         """Take in one batch. Keeping the newest copy is the same however often it is done."""
         current = stage(newest_copies(copies, CHARGE_RECORD))
         if self.charges.exists():
-            held = attach(self.charges.read_near(current), current.select("store").distinct(), ["store"], "left_semi")
+            stores = current.select("store").distinct()
+            held = attach(self.charges.read_near(stores, ["store"]), stores, ["store"], "left_semi")
             current = stage(newest_copies(held.unionByName(current), CHARGE_RECORD))
         totals = current.groupBy("store", "charge_month", "category").agg(
             *named(charges="count(*)", voided="count(status)", amount=total("amount"))
         )
         concurrently(
             copies.sparkSession,
-            lambda: self.charges.upsert(current, ["store"]),
+            lambda: self.charges.upsert(current, ["store"], staged=True),
             lambda: self.totals.upsert(totals, ["store"]),
         )

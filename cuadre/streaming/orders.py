@@ -46,7 +46,7 @@ class OrderStatus:
         )
         newest = "max(struct(source_modified_at, source_file, row_count, status, payout))"
         orders = (
-            attach(self.snapshots.read_near(touched), touched.select(*_ORDER).distinct(), _ORDER, "left_semi")
+            attach(self.snapshots.read_near(touched, _ORDER), touched.select(*_ORDER).distinct(), _ORDER, "left_semi")
             .groupBy(*_ORDER)
             .agg(*named(newest=newest, snapshots="count(*)", first_seen="min(source_modified_at)"))
             .select(*_ORDER, "newest.*", "snapshots", "first_seen")

@@ -52,7 +52,7 @@ class PaymentMatch:
         self.layouts.upsert(_in_folders(cash_layouts(lines)), ["folder", "source_file"])
         layouts = self.layouts.read().drop("folder")
         if self.waiting.exists():
-            lines = stage(lines.unionByName(self.waiting.read_near(lines)).dropDuplicates(list(ROW)))
+            lines = stage(lines.unionByName(self.waiting.read_near(lines, ["folder"])).dropDuplicates(list(ROW)))
 
         billed = arrivals.where("billed IS NOT NULL").selectExpr(*_PAYMENT, "1L AS charges", "billed")
         received = cash_movements(lines, layouts).selectExpr(*_PAYMENT, "1L AS movements", "net AS cash")

@@ -36,8 +36,8 @@ def accumulate(dataset: Dataset, parts: DataFrame, key: Keys, batch_id: int, **a
 
     totals = fold(parts.withColumns(exprs(batch_id=f"{batch_id}L")))
     if dataset.exists():
-        held = attach(dataset.read_near(totals), totals.select(*key), key, "left_semi")
+        held = attach(dataset.read_near(totals, key), totals.select(*key), key, "left_semi")
         fresh = attach(totals, held.where(f"batch_id >= {batch_id}").select(*key), key, "left_anti")
         totals = fold(held.unionByName(fresh))
-    dataset.upsert(totals, key)
+    dataset.upsert(totals, key, staged=True)
     return totals

@@ -53,11 +53,14 @@ class WorkbookUpsert:
         failed = exports.verdicts.where("failure IS NOT NULL")
         concurrently(
             exports.spark,
-            *(partial(build.merge_records, self.datasets[report], rows) for report, rows in copies.items()),
+            *(partial(self._merge, report, rows) for report, rows in copies.items()),
             partial(self.sightings.upsert, reduce(DataFrame.union, sightings), ["store", "source_file"]),
             partial(self.quarantine.upsert, failed, ["source_file"], exports.verdicts),
         )
 
+    def _merge(self, report: str, copies: DataFrame) -> None:
+        build.merge_records(self.datasets[report], build.newest_records(report, copies))
+
     def records(self) -> DataFrame:
         """Every stored record in outline, with the number of ``copies`` that the accepted files hold of it."""
         counts = self.sightings.read().groupBy("report", "record_key").agg(*named(copies="sum(copies)"))
