@@ -36,8 +36,8 @@ SELECT m.source_file, m.row_index, store, run_id, order_id, sku, row_role, packa
        coalesce(s['declared_ship_cost'], declared_ship_cost) AS declared_ship_cost,
        coalesce(s['dimension_adjustment'], dimension_adjustment) AS dimension_adjustment,
        coalesce(s['discount'], discount) AS discount, coalesce(s['refund'], refund) AS refund,
-       coalesce(s['total'], total) AS total, s IS NOT NULL AS allocated, coalesce(is_returned, false) AS is_returned,
-       package_note
+       coalesce(s['total'], total) AS total, coalesce(NOT is_returned, false) AND package_note IS NULL AS allocated,
+       coalesce(is_returned, false) AS is_returned, package_note
 FROM mexican m LEFT JOIN shares USING (source_file, row_index) LEFT JOIN children USING (source_file, row_index)
 LEFT JOIN packages k ON k.source_file = m.source_file AND k.parent_row = m.parent_row
 WHERE NOT (row_role = 'package_parent' AND k.parent_row IS NOT NULL AND package_note IS NULL)
