@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cuadre.functions.sql import only, record
+from cuadre.functions.sql import lookup, only, record
 from cuadre.functions.text import matches, substitute, trimmed
 
 # Spanish month names, with the Peruvian spelling of September.
@@ -55,16 +55,15 @@ def _as_time(text: str) -> str:
 
 
 def _rewrite(text: str, pattern: str, template: str) -> str:
-    """Rearrange a Spanish date by the template and turn its month into a number; null without a match."""
-    rewritten = f"lower({substitute(text, f'(?iUs)^{pattern}.*', template)})"
-    for name, number in MONTHS.items():
-        rewritten = f"replace({rewritten}, '{name}', '{number}')"
-    return only(rewritten, matches(text, f"(?iUs)^{pattern}"))
+    """Rearrange a Spanish date by the template, in which ``#`` is the month's number; null without a match."""
+    parts = substitute(text, f"(?iUs)^(?:{pattern})?.*", f"$2/{template}")
+    month = lookup(f"lower(substring_index({parts}, '/', 1))", {name: str(number) for name, number in MONTHS.items()})
+    return f"replace(substring_index({parts}, '/', -1), '#', {month})"
 
 
 def spanish_time(text: str) -> str:
     """Text that starts like ``3 de agosto de 2026 09:24``; midnight without a time, null if no real date."""
-    return _as_time(_rewrite(text, rf"\s*+{_DAY_MONTH}{_YEAR}{_TIME}", "$3-$2-$1 $4"))
+    return _as_time(_rewrite(text, rf"\s*+{_DAY_MONTH}{_YEAR}{_TIME}", "$3-#-$1 $4"))
 
 
 def partial_time(text: str) -> str:
@@ -72,12 +71,12 @@ def partial_time(text: str) -> str:
 
     Keep the result in a column, then complete it with :func:`nearest_year` or :func:`following_year`.
     """
-    return _rewrite(text, rf"\s*+{_DAY_MONTH}(?:{_YEAR})?{_TIME}", "$3-$2-$1 $4")
+    return _rewrite(text, rf"\s*+{_DAY_MONTH}(?:{_YEAR})?{_TIME}", "$3-#-$1 $4")
 
 
 def partial_day_inside(text: str) -> str:
     """The first day and month anywhere in a sentence, as ``-8-3``, for :func:`preceding_year`."""
-    return _rewrite(text, rf".*?(?<![0-9]){_DAY_MONTH}", "-$2-$1")
+    return _rewrite(text, rf".*?(?<![0-9]){_DAY_MONTH}", "-#-$1")
 
 
 def _in_year(partial: str, anchor: str, shift: int) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,11 @@ def exprs(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(expression) for name, expression in expressions.items()}
 
 
+def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column in such a way that a later filter reads it instead of working it out again."""
+    return rows.withColumn(name, F.expr(expression)).withColumn(name, F.expr(f"explode(array({name}))"))
+
+
 def literal(value: object) -> str:
     """A text, number, flag or missing text as a SQL literal."""
     if value is None:
@@ -56,11 +61,6 @@ def only(value: str, where: str | None) -> str:
     return f"IF({where}, {value}, NULL)" if where else value
 
 
-def computed_once(value: str) -> str:
-    """The value, in a form that a later filter cannot inline and work out again. At most one per ``select``."""
-    return f"explode(array({value}))"
-
-
 def record(**fields: str) -> str:
     """A struct of the given fields."""
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 from functools import cache
 
-from cuadre.functions.sql import first_match, literal, only
+from cuadre.functions.sql import first_match, is_in, literal, only
 
 # Every character with the Unicode White_Space property.
 _SPACES = (0x20, *range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -49,14 +49,14 @@ def trimmed_or_null(text: str) -> str:
 
 def collapsed(text: str) -> str:
     """The text trimmed, with each run of white space as one space."""
-    spaced = substitute(text, r"(?U)\s+", " ")
+    spaced = substitute(text, r"(?U)\s(?:\s++|(?<! ))", " ")
     return f"trim({spaced})"
 
 
 def clean_text(text: str) -> str:
     """Collapsed text, null for a blank or a placeholder."""
-    blank = matches(text, rf"(?U)^\s*+(?:{'|'.join(PLACEHOLDERS)})?\s*+\z")
-    return only(collapsed(text), f"NOT {blank}")
+    tidy = collapsed(text)
+    return f"IF({tidy} = '' OR {is_in(tidy, PLACEHOLDERS)}, NULL, {tidy})"
 
 
 def flag(text: str) -> str:

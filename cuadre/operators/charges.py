@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_of
 from cuadre.functions.paths import seller_id
-from cuadre.functions.sql import computed_once, exprs, only
+from cuadre.functions.sql import exprs, only, with_computed
 from cuadre.functions.text import canonical_id, clean_text, collapsed, folded
 from cuadre.glossary import Glossary
 
@@ -30,17 +30,14 @@ def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
     The category comes from the longest glossary phrase in the description, whatever its case and accents,
     so a reversal's phrase beats the fee's phrase inside it.
     """
-    category = glossary.longest_inside("phrase", "wording", "other")
-    return (
-        charge_rows.withColumns(
-            exprs(
-                **{name: canonical_id(name) for name in CHARGE_IDS},
-                **{name: clean_text(name) for name in _TEXTS},
-                seller_id=seller_id("source_file"),
-                charge_month=month_of("charged_at"),
-            )
+    cleaned = charge_rows.withColumns(
+        exprs(
+            **{name: canonical_id(name) for name in CHARGE_IDS},
+            **{name: clean_text(name) for name in _TEXTS},
+            seller_id=seller_id("source_file"),
+            charge_month=month_of("charged_at"),
         )
-        .withColumns(exprs(wording=computed_once(collapsed(folded("detail")))))
-        .withColumns(exprs(category=only(category, "wording IS NOT NULL")))
-        .drop("wording")
     )
+    category = only(glossary.longest_inside("phrase", "wording", "other"), "wording IS NOT NULL")
+    worded = with_computed(cleaned, "wording", collapsed(folded("detail")))
+    return worded.withColumns(exprs(category=category)).drop("wording")

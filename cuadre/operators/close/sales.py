@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import falls_in, spanish_time
 from cuadre.functions.numbers import money, plain_amount, plain_count, total, total_count, totals
-from cuadre.functions.sql import computed_once, exprs, named
+from cuadre.functions.sql import exprs, named, with_computed
 from cuadre.functions.text import plain_id, trimmed_or_null
 from cuadre.keys import CLOSE, ROW
 from cuadre.operators.close.selection import per_close, rows_of_closes
@@ -27,7 +27,7 @@ def close_sales(order_rows: DataFrame, closes: DataFrame) -> DataFrame:
     def amount(column: str) -> str:
         return f"coalesce({plain_amount(column)}, 0)"
 
-    dated = rows_of_closes(order_rows, closes).withColumns(exprs(sold_at=computed_once(spanish_time("sold_at"))))
+    dated = with_computed(rows_of_closes(order_rows, closes), "sold_at", spanish_time("sold_at"))
     typed = dated.select(
         *CLOSE,
         *ROW,

@@ -88,7 +88,7 @@ class LargeGroups(Groups):
         self._task_rows = max(task_rows, 1)
 
     def gather(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        return rows
+        return rows.hint("rebalance")
 
     def totals(self, rows: DataFrame, keys: Keys, **aggregates: str) -> DataFrame:
         rows = stage(rows)

@@ -14,10 +14,14 @@ T = TypeVar("T")
 TUNING = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash rather than sort a join whose measured partitions are small: long keys with equal prefixes sort slowly.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables compress well, so judge what is small enough to broadcast by more than its size on disk.
     "spark.sql.sources.fileCompressionFactor": "8",
     # Rows are small but costly to parse and sort, so even a small shuffle is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # HotSpot never compiles a longer method, so a wide parsing stage is faster split up than fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferred not-null filters would run the text parsers a second time for every join key.
     "spark.sql.constraintPropagation.enabled": "false",
     # The JVM lower-cases Spanish just as well, without loading ICU's tables on every executor.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions import paths
 from cuadre.functions.dates import local_time, month_of, month_start, months_later, numeric_date
-from cuadre.functions.sql import array, computed_once, exprs, is_in, literal, named, only, record
+from cuadre.functions.sql import array, exprs, is_in, literal, named, only, record, with_computed
 from cuadre.functions.text import extract, matches, mentions
 from cuadre.glossary import Glossary
 from cuadre.keys import RUN
@@ -42,7 +42,7 @@ def describe_files(files: DataFrame, glossary: Glossary) -> DataFrame:
     ``report`` is null for a file that is no export or whose name holds no marker from the glossary.
     """
     range_start, range_end = paths.covered_days("name")
-    with_names = files.withColumns(exprs(name=computed_once(f"lower({paths.file_name('source_file')})")))
+    with_names = with_computed(files, "name", f"lower({paths.file_name('source_file')})")
     return with_names.withColumns(
         exprs(
             is_export=paths.is_export("source_file"),
