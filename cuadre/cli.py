@@ -64,7 +64,7 @@ def _user_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """A table that the user maintains. It is copied first, as it may lie in the folder about to be written."""
     table = spark.read.csv(path, header=True, escape='"') if path.lower().endswith(".csv") else spark.read.parquet(path)
     typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in SCHEMAS[name])
-    return stage(require_columns(table, SCHEMAS[name].names, name).selectExpr(*typed))
+    return stage(require_columns(table, name).selectExpr(*typed))
 
 
 def _user_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
@@ -202,6 +202,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         return args.command(start_session(), args) or SUCCESS
-    except (MissingColumnsError, FileNotFoundError) as problem:
+    except (MissingColumnsError, FileNotFoundError, FileExistsError) as problem:
         print(problem, file=sys.stderr)
         return FAILURE

@@ -15,9 +15,10 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
-    def size(self) -> int:
-        """The file's length in bytes."""
-        return self._storage.getFileStatus(self._path).getLen()
+    def extent(self) -> tuple[int, int]:
+        """How many files there are at or under the path, and their bytes."""
+        summary = self._storage.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def absolute(self) -> str:
         """The path with its scheme, as file listings report it."""
@@ -46,3 +47,8 @@ class Location:
     def discard_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders that this application created."""
         self._storage.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove now a folder that was to be removed at exit. Any other folder is left alone."""
+        if self._storage.cancelDeleteOnExit(self._path):
+            self._storage.delete(self._path, True)

@@ -7,17 +7,21 @@ from functools import partial
 from cuadre.jobs.build import screen_workbooks
 from cuadre.plans.downloads import DECODED_TABLES, DownloadTables
 from cuadre.session import concurrently
+from cuadre.sources.datasets import Dataset
 from cuadre.sources.workbooks import ingest_outcome
 
 
 def decode_downloads(tables: DownloadTables, output: str) -> str:
     """Write each table as ``<output>/<name>.parquet`` and the unreadable files to a quarantine beside them.
 
+    Unit costs from an earlier run stay if none are given now.
     Returns ``all``, ``partial`` or ``nothing`` for how many of the sales exports and bills could be read.
     """
 
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(f"{output}/{name}.parquet")
+        target = Dataset(tables.spark, output, f"{name}.parquet")
+        if name in DECODED_TABLES or not (target.exists() and tables[name].isEmpty()):
+            target.write(tables[name])
 
     writes = (partial(write, name) for name in (*DECODED_TABLES, "glossary", "unit_costs"))
     concurrently(tables.spark, partial(screen_workbooks, tables.exports, output), *writes)

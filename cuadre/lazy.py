@@ -33,6 +33,10 @@ class Steps:
         """Stage the named steps because several later ones are about to read them."""
         concurrently(self.spark, *(partial(self._keep_one, name) for name in names if name not in self._kept))
 
+    def is_kept(self, name: str) -> bool:
+        """Whether the named step has been staged, and so costs only a read."""
+        return name in self._kept
+
     def _keep_one(self, name: str) -> None:
         with self._locks.setdefault(name, RLock()):
             if name not in self._kept:

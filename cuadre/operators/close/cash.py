@@ -165,11 +165,11 @@ def _payment_node(payment_id: str) -> str:
 
 
 def _links(sales: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The distinct pairs of order keys and payment ids that one sale or one charge ties together."""
+    """The pairs of order keys and payment ids that one sale or one charge ties together."""
     by_sale = sales.selectExpr(*MONTH, f"{_order_node('order_id')} AS node", f"{_order_node('pack_id')} AS neighbour")
     others = f"explode(array({_order_node('pack_key')}, {_payment_node('payment_id')}))"
     by_charge = ledger.selectExpr(*MONTH, _order_node("coalesce(sale_key, pack_key)"), others)
-    return by_sale.union(by_charge).where("node <> neighbour").distinct()
+    return by_sale.union(by_charge)
 
 
 def payment_clusters(sales: DataFrame, ledger: DataFrame, settled: DataFrame) -> DataFrame:

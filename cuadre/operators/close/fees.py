@@ -21,7 +21,7 @@ _UNREGISTERED = f"bucket = '{UNCLASSIFIED}'"
 _REPORTED_BUCKETS = ("ads", "storage", "penalty", "subscription", "misc")
 
 
-def linked_fee_metrics(linked: DataFrame, sales_metrics: DataFrame, closes: DataFrame) -> DataFrame:
+def linked_fee_metrics(linked: DataFrame, sales_totals: DataFrame, closes: DataFrame) -> DataFrame:
     """Add to the sales totals what the month's orders were billed, and the withheld tax that this implies.
 
     The export shows commission and withheld tax as one figure, so the tax is that figure less the billed
@@ -36,7 +36,7 @@ def linked_fee_metrics(linked: DataFrame, sales_metrics: DataFrame, closes: Data
         return_fee=total("amount", "bucket = 'returns'"),
     )
     vat = site_rule("vat")
-    return side_by_side(sales_metrics, billed).withColumns(
+    return side_by_side(sales_totals, billed).withColumns(
         exprs(
             withheld=money("fee_and_tax - commission"),
             withheld_rate=ratio("withheld", "gmv"),
@@ -134,7 +134,7 @@ def unknown_fees(month_charges: DataFrame) -> DataFrame:
     )
 
 
-def fee_detail(month_charges: DataFrame, sales_metrics: DataFrame) -> DataFrame:
+def fee_detail(month_charges: DataFrame, sales_totals: DataFrame) -> DataFrame:
     """The month's charges by description and channel, with channel and store subtotals, as a share of sales."""
     levels = [[*CLOSE, "channel", "detail"], [*CLOSE, "channel"], list(CLOSE)]
     grouped = month_charges.groupingSets(levels, *levels[0]).agg(
@@ -146,7 +146,7 @@ def fee_detail(month_charges: DataFrame, sales_metrics: DataFrame) -> DataFrame:
             note_reversals=total("amount", f"is_reversal AND doc = '{CREDIT_NOTE}'"),
         )
     )
-    with_sales = attach(grouped, sales_metrics.select(*MONTH, "gmv"), MONTH)
+    with_sales = attach(grouped, sales_totals.select(*MONTH, "gmv"), MONTH)
     return with_sales.withColumns(exprs(gmv_share=ratio("amount", "gmv"))).drop("gmv")
 
 

@@ -58,29 +58,30 @@ def close_sales(order_rows: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
-def sales_metrics(month_sales: DataFrame, closes: DataFrame) -> DataFrame:
-    """Totals and order shapes per close; zeros for a month without sales."""
-    amounts = (*SALE_MONEY, "subsidy", "payout")
-    counts = {
-        "row_count": "count(*)",
-        "units": "sum(units)",
-        "abnormal_rows": "count_if(abnormal)",
-        "blank_total_rows": "count_if(blank_total)",
-        "flagged_rows": "count_if(package_flag = 'Sí')",
-        "multi_unit_rows": "count_if(units > 1)",
-        "coupon_rows": f"count_if(NOT {within('coupon_tolerance', 'coupon')})",
-    }
-    orders = month_sales.groupBy(*CLOSE, "order_id").agg(
-        *named(**counts, **totals(*amounts), several_skus="min(sku) <> max(sku)")
-    )
+def sales_totals(month_sales: DataFrame, closes: DataFrame) -> DataFrame:
+    """Sums and row counts per close; zeros for a month without sales."""
     return per_close(
         closes,
-        orders,
-        orders="count(order_id)",
-        multi_sku_orders="count_if(order_id IS NOT NULL AND several_skus)",
-        **{name: total_count(name) for name in counts},
-        **totals(*amounts),
+        month_sales,
+        row_count="count(row_index)",
+        units=total_count("units"),
+        **totals(*SALE_MONEY, "subsidy", "payout"),
+        abnormal_rows="count_if(abnormal)",
+        blank_total_rows="count_if(blank_total)",
+        flagged_rows="count_if(package_flag = 'Sí')",
+        multi_unit_rows="count_if(units > 1)",
+        coupon_rows=f"count_if(NOT {within('coupon_tolerance', 'coupon')})",
+    )
+
+
+def order_shapes(month_sales: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per close, the number of orders and of those that hold several products."""
+    orders = (
+        month_sales.where("order_id IS NOT NULL")
+        .groupBy(*CLOSE, "order_id")
+        .agg(*named(several_skus="min(sku) <> max(sku)"))
     )
+    return per_close(closes, orders, orders="count(order_id)", multi_sku_orders="count_if(several_skus)")
 
 
 def sales_usability(sales: DataFrame, closes: DataFrame) -> DataFrame:

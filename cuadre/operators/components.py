@@ -1,33 +1,61 @@
-"""Connected components of a graph of any shape, by repeated contraction."""
+"""Connected components of graphs of any shape and size."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cuadre.functions.sql import named
-from cuadre.operators.skew import Keys, attach
+from cuadre.operators.skew import Groups, Keys, SmallGroups, attach, by_group_size
 from cuadre.scratch import stage
 
 
 def connected_components(edges: DataFrame, scope: Keys) -> DataFrame:
     """Give every ``node`` of an edge (``node``, ``neighbour``) the ``component`` it lies in.
 
-    A component is named by one of its nodes; edges never cross ``scope`` values. In each pass every node
-    takes the name of the first among itself and its neighbours, in an order that changes from pass to
-    pass, and edges within one name fall away. Chains shrink by a constant factor and stars collapse at
-    once, so the number of passes is logarithmic. A hub costs one partial aggregate, never a list.
+    A component is named by one of its nodes. Each ``scope`` value has a graph of its own: one that fits a
+    task is solved there, and a larger one is contracted across the cluster.
+    """
+
+    def solve(part: DataFrame, groups: Groups) -> DataFrame:
+        return _solve_in_task(part, scope) if isinstance(groups, SmallGroups) else _contract(part, scope)
+
+    return by_group_size(stage(edges.where("node <> neighbour").distinct()), scope, solve)
+
+
+def _solve_in_task(edges: DataFrame, scope: Keys) -> DataFrame:
+    """Hook each tree under the smallest one that it touches and flatten the trees, until no edge joins two."""
+
+    def label(key: tuple, graph: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(graph["node"].chunks + graph["neighbour"].chunks).dictionary_encode()
+        nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while ((roots := root[pairs])[0] != roots[1]).any():
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        scope_columns = [pa.repeat(value, len(nodes)) for value in key]
+        return pa.table([*scope_columns, nodes, nodes.take(root)], [*scope, "node", "component"])
+
+    return edges.groupBy(*scope).applyInArrow(label, edges.selectExpr(*scope, "node", "node AS component").schema)
+
+
+def _contract(edges: DataFrame, scope: Keys) -> DataFrame:
+    """Let every node take the name of the first among itself and its neighbours, and drop edges within one name.
+
+    The order changes from pass to pass, so chains shrink by a constant factor and the number of passes is
+    logarithmic. A hub costs one partial aggregate, never a list.
     """
     node = [*scope, "node"]
+    ends = "explode(array(node, neighbour))"
     renamings: list[DataFrame] = []
-    edges = stage(edges.where("node <> neighbour"))
     while not edges.isEmpty():
-        ends = "explode(array(node, neighbour))"
-        order = f"struct(xxhash64(choice, {len(renamings)}), choice)"
         renaming = stage(
             edges.selectExpr(*scope, "node", "neighbour", f"{ends} AS choice")
             .selectExpr(*scope, "choice", f"{ends} AS node")
             .groupBy(*node)
-            .agg(*named(component=f"min_by(choice, {order})"))
+            .agg(*named(component=f"min_by(choice, struct(xxhash64(choice, {len(renamings)}), choice))"))
         )
         renamings.append(renaming)
         for _ in range(2):

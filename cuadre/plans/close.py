@@ -122,9 +122,16 @@ class Books(Downloads):
     def matched(self) -> DataFrame:
         return ledger.match_charges(self.ledger, self.order_keys)
 
+    @property
+    def month_matched(self) -> DataFrame:
+        """Charges matched at least against the month's own sales, which are a fraction of the export."""
+        if self.is_kept("matched"):
+            return self.matched
+        return ledger.match_charges(self.ledger, ledger.order_keys(self.month_sales))
+
     @property
     def linked(self) -> DataFrame:
-        return ledger.linked_charges(self.matched)
+        return ledger.linked_charges(self.month_matched)
 
     @step
     def commission_by_order(self) -> DataFrame:
@@ -138,13 +145,21 @@ class Books(Downloads):
     def usability(self) -> DataFrame:
         return sales.sales_usability(self.sales, self.closes)
 
+    @step
+    def sales_totals(self) -> DataFrame:
+        return sales.sales_totals(self.month_sales, self.closes)
+
+    @step
+    def order_shapes(self) -> DataFrame:
+        return sales.order_shapes(self.month_sales, self.closes)
+
     @step
     def sales_metrics(self) -> DataFrame:
-        return sales.sales_metrics(self.month_sales, self.closes)
+        return side_by_side(self.sales_totals, self.order_shapes)
 
     @step
     def order_metrics(self) -> DataFrame:
-        return fees.linked_fee_metrics(self.linked, self.sales_metrics, self.closes)
+        return fees.linked_fee_metrics(self.linked, self.sales_totals, self.closes)
 
     @step
     def bill_metrics(self) -> DataFrame:
@@ -156,7 +171,7 @@ class Books(Downloads):
 
     @step
     def fee_detail(self) -> DataFrame:
-        return fees.fee_detail(self.month_charges, self.sales_metrics)
+        return fees.fee_detail(self.month_charges, self.sales_totals)
 
     @step
     def fee_basis_compare(self) -> DataFrame:
@@ -205,7 +220,7 @@ class Books(Downloads):
 
     @step
     def reconciled(self) -> DataFrame:
-        return cash.cash_reconciliation(self.month_sales, self.matched, cash.settled_payments(self.movements))
+        return cash.cash_reconciliation(self.month_sales, self.month_matched, cash.settled_payments(self.movements))
 
     @step
     def top_cash_differences(self) -> DataFrame:
@@ -236,7 +251,7 @@ class Books(Downloads):
     def keep_books(self) -> None:
         """Stage the row-level tables that nearly every figure is drawn from."""
         self.keep("sales", "ledger", "movements")
-        self.keep("matched", "sales_metrics", "bill_metrics")
+        self.keep("matched", "sales_totals", "bill_metrics")
 
 
 class Analysis(Books):
@@ -423,13 +438,13 @@ class Close(Analysis):
     @step
     def metrics(self) -> DataFrame:
         """The record that is stored for each usable close."""
-        figures = self._figures("earnings", "payment_figures").where("usable")
+        figures = self._figures("earnings", "order_shapes", "payment_figures").where("usable")
         return statements.metrics_records(figures, self.tables.glossary)
 
     @step
     def action_items(self) -> DataFrame:
         figures = self._figures(
-            *("sales_metrics", "bill_metrics", "payment_figures", "warehouse_figures"),
+            *("sales_totals", "bill_metrics", "payment_figures", "warehouse_figures"),
             *("storage_figures", "cash_figures", "upkeep_figures", "trend_figures"),
         )
         return actions.action_items(figures)

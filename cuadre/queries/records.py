@@ -13,7 +13,7 @@ from cuadre.operators import charges, sales, snapshots
 from cuadre.operators.profile import order_profile
 from cuadre.queries.common import columns
 from cuadre.scratch import new_folder
-from cuadre.sources.datasets import publish_views
+from cuadre.sources.datasets import views_of
 from cuadre.sources.tables import ParquetTables
 from cuadre.sources.workbooks import RECORD_REPORTS
 
@@ -105,8 +105,8 @@ def query_dataset_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the datasets, publish them as views, and ask in SQL what each holds per store and month."""
     tables = ParquetTables(spark, data_dir)
     copies = build.sale_copies(tables["order_rows"]) | build.charge_copies(tables["charge_rows"], tables.glossary)
-    views = publish_views(build.build_datasets(spark, copies, new_folder(spark, "datasets")))
-    return spark.sql(build.activity_sql(views))
+    with views_of(build.build_datasets(spark, copies, new_folder(spark, "datasets"))) as views:
+        return spark.sql(build.activity_sql(views))
 
 
 def merge_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:

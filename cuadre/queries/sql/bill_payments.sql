@@ -19,5 +19,6 @@ SELECT store, period, bill_month, count(source_file) > 0 AS has_file,
        <<sum_if: amount ; sheet = 'detail' AND <<month: charged_on>> = period
                           AND list_contains(notes, payment_no) IS NOT true>> AS applied,
        list_sort(list_distinct(list(if(is_payment, pay_type, NULL)))) AS pay_types,
-       max(paid_on) FILTER (is_payment) AS last_paid_on, paid <> 0 AND count(*) FILTER (sheet = 'detail') > 0 AS complete
+       max(paid_on) FILTER (is_payment) AS last_paid_on, paid <> 0
+           AND count(*) FILTER (sheet = 'detail') > 0 AS complete
 FROM noted n GROUP BY store, period, bill_month, cycle_start, cycle_end

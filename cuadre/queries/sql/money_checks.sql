@@ -8,7 +8,8 @@ WITH tests AS (
               FROM select_run LEFT JOIN unknown_fees USING (store, period) GROUP BY ALL
     UNION ALL SELECT store, period, 'tax_rate', share_of_gross BETWEEN 0.085 AND 0.095 FROM bridge_tax WHERE site = 'mx'
     UNION ALL SELECT store, period, 'no_withholding',
-                     (gmv = 0 OR abs(remainder) <= 0.005 * abs(gmv)) AND (feed_tax IS NULL OR abs(feed_tax) <= <<limit: 0.01>>)
+                     (gmv = 0 OR abs(remainder) <= 0.005 * abs(gmv))
+                         AND (feed_tax IS NULL OR abs(feed_tax) <= <<limit: 0.01>>)
               FROM bridge_tax WHERE site <> 'mx'
     UNION ALL SELECT store, period, 'cn_orphan', count(amount) = 0
               FROM select_run LEFT JOIN orphan_charges USING (store, period) GROUP BY ALL

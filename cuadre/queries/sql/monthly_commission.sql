@@ -12,7 +12,8 @@ hits AS (
     GROUP BY ALL),
 covered AS (
     SELECT *, <<ratio: len(list_intersect(order_ids, coalesce(hit_keys, []))) ; len(order_ids)>> AS coverage,
-           coverage >= if(site = 'mx', 0.5, 0.95) AS measured, coalesce(billed, 0) AS hit, measured AND gmv > 0 AS informs
+           coverage >= if(site = 'mx', 0.5, 0.95) AS measured, coalesce(billed, 0) AS hit, measured
+               AND gmv > 0 AS informs
     FROM months LEFT JOIN hits USING (store, period, sale_month)),
 taxed AS (
     SELECT *, sum(fee_and_tax - hit) FILTER (informs) OVER same_close AS all_tax,
@@ -23,6 +24,7 @@ taxed AS (
     FROM covered WINDOW same_close AS (PARTITION BY store, period))
 SELECT store, period, sale_month, gmv, fee_and_tax, coverage, measured, <<money: fee_and_tax - tax>> AS commission,
        <<money: tax>> AS tax,
-       coalesce(NOT measured AND site = 'mx' AND gmv > 0 AND round(lowest - <<ratio: commission ; gmv>>, 12) > 0.03, false)
+       coalesce(NOT measured AND site = 'mx' AND gmv > 0 AND round(lowest - <<ratio: commission ; gmv>>, 12) > 0.03,
+           false)
            AS suspect
 FROM taxed

@@ -9,6 +9,7 @@ WITH advised AS (
            CASE WHEN list_contains(actions, 'stock_out') THEN 1 WHEN list_contains(actions, 'discard') THEN 2
                 WHEN verdict <> 'agrees' THEN 3 ELSE 4 END AS priority
     FROM stock_reconciliation)
-SELECT store, period, sku, row_number() OVER (PARTITION BY store, period ORDER BY priority, sellable DESC, sku) AS list_rank,
+SELECT store, period, sku, row_number() OVER (PARTITION BY store, period ORDER BY priority, sellable DESC, sku)
+       AS list_rank,
        priority, actions, verdict, sellable
 FROM advised WHERE len(actions) > 0 OR verdict <> 'agrees'

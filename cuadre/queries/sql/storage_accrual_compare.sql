@@ -7,7 +7,8 @@ best AS (
     WHERE cycle_day = 1 AND report = 'storage' AND range_start IS NOT NULL AND days_covered > 0
     QUALIFY row_number() OVER (PARTITION BY store, period ORDER BY days_covered DESC, source_file) = 1),
 file_totals AS (
-    SELECT source_file, arg_max(<<plain: r.cells[coalesce(list_position(h.cells, 'Total'), len(h.cells))]>>, r.row_index)
+    SELECT source_file, arg_max(<<plain: r.cells[coalesce(list_position(h.cells, 'Total'), len(h.cells))]>>,
+           r.row_index)
                AS accrued
     FROM storage_rows r JOIN storage_rows h USING (source_file, sheet)
     WHERE sheet = 'Resumen' AND h.row_index = 5 AND r.row_index > 5 GROUP BY ALL),

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.filesystem import Location
 
+_IN_SCOPE: ContextVar[list[Location] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -27,14 +32,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/cuadre-{label}-{uuid.uuid4().hex}"
 
 
+def discard_later(made_here: Location) -> None:
+    """Have a folder that was just created removed when the current scratch scope, or else the application, ends."""
+    made_here.discard_at_exit()
+    if (in_scope := _IN_SCOPE.get()) is not None:
+        in_scope.append(made_here)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that a long-running application does not pile it up."""
+    made: list[Location] = []
+    token = _IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _IN_SCOPE.reset(token)
+        for location in made:
+            location.discard()
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from the written copy.
 
     This cuts the lineage, lets each reader prune columns, and tells Spark the true size, so that it
-    broadcasts the table only when it is small. The copy is removed when the application ends.
+    broadcasts the table only when it is small.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
-    Location(spark, path).discard_at_exit()
+    discard_later(Location(spark, path))
     return spark.read.schema(frame.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,10 @@ TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# So much Parquet unpacks to a shuffle partition that a task can sort in memory.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 # Settings that only take effect when the session is created.
 STARTUP_TUNING = {
     # A close compiles several hundred classes, and many of its steps share some.
@@ -45,6 +50,15 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Unless the session fixes their number, let shuffles start with enough partitions for an input of this size."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+        needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        so_far = int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+        spark.conf.set(setting, max(needed, so_far))
+
+
 def start_session(app_name: str = "cuadre") -> SparkSession:
     """Return a tuned session; master and resources come from ``spark-submit``."""
     return tune(SparkSession.builder.appName(app_name).config(map=STARTUP_TUNING).getOrCreate())
@@ -55,5 +69,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

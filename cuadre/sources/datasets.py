@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cuadre.filesystem import Location
-from cuadre.functions.sql import is_in
+from cuadre.functions.sql import array, literal
 from cuadre.operators.skew import Keys, attach
-from cuadre.scratch import stage
+from cuadre.scratch import discard_later, stage
 
 # Up to this many partition values are named in a filter so that only their folders are read.
 MAX_LISTED_PARTITIONS = 10_000
@@ -21,6 +23,8 @@ MAX_LISTED_PARTITIONS = 10_000
 # Marks the one row that is left in a partition whose records have all moved elsewhere.
 _VACANT = "_vacant"
 
+_VIEW_NAMES = Lock()
+
 
 class Dataset:
     """The folder ``<root>/<name>``, written by one job at a time.
@@ -52,7 +56,12 @@ class Dataset:
         return stored.where(f"{_VACANT} IS NULL").selectExpr(*columns)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the dataset whole."""
+        """Replace the dataset whole. A folder of that name which holds anything else is refused."""
+        claim = Location(self.spark, f"{self._journal}.claimed")
+        if not claim.exists():
+            if not self.exists() and Location(self.spark, self.path).children():
+                raise FileExistsError(f"{self.path} is not a dataset and will not be overwritten")
+            claim.write_text("")
         for entry in self._unfinished_updates():
             self._mark_finished(entry)
         layout = {"format": self._format, "partition_by": self._partition_by, "schema": rows.schema.jsonValue()}
@@ -74,29 +83,20 @@ class Dataset:
         keys = (rows if replaced is None else replaced).select(*key).distinct()
         stored = self.read_near(keys, key)
         outgoing = attach(stored, keys, key, "left_semi")
-        touched = outgoing.select(*partition_by).union(rows.select(*partition_by)).distinct()
-        staying = attach(attach(stored, touched, partition_by, "left_semi"), keys, key, "left_anti")
+        touched = stage(outgoing.select(*partition_by).union(rows.select(*partition_by)).distinct())
+        staying = attach(_in_partitions(stored, touched), keys, key, "left_anti")
         markers = touched.selectExpr("*", f"true AS {_VACANT}")
         entry = f"{self._journal}/{uuid.uuid4().hex}"
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (rows, staying, markers)).write.parquet(entry)
         Location(self.spark, f"{entry}/_COMPLETE").write_text("")
         self._apply(entry)
-        Location(self.spark, entry).discard_at_exit()
+        discard_later(Location(self.spark, entry))
 
     def read_near(self, rows: DataFrame, key: Keys) -> DataFrame:
-        """The stored rows that may share a key with ``rows``, for use in an update.
-
-        If the top-level partition column is part of the key and has few values in ``rows``, only those are read.
-        """
+        """The stored rows that may share a key with ``rows``: all, unless the key has partition columns."""
         self.recover()
-        stored = self.read()
-        leading = self._stored_layout()["partition_by"][0]
-        if leading not in key:
-            return stored
-        values = [row[0] for row in rows.select(leading).distinct().take(MAX_LISTED_PARTITIONS + 1)]
-        if len(values) > MAX_LISTED_PARTITIONS:
-            return stored
-        return stored.where(is_in(leading, values) + (f" OR {leading} IS NULL" if None in values else ""))
+        shared = [column for column in self._stored_layout()["partition_by"] if column in key]
+        return _in_partitions(self.read(), rows.select(*shared).distinct()) if shared else self.read()
 
     def recover(self) -> None:
         """Apply any journalled update that has not been seen through. Applying one twice changes nothing."""
@@ -114,6 +114,8 @@ class Dataset:
         self._mark_finished(entry)
 
     def _stored_layout(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"No complete dataset has been written to {self.path}")
         return json.loads(self._layout.read_text())
 
     def _overwrite(self, rows: DataFrame, layout: dict, mode: str) -> None:
@@ -132,20 +134,37 @@ class Dataset:
         Location(self.spark, f"{entry}/_APPLIED").write_text("")
 
 
+def _in_partitions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the wanted partitions: by a filter that skips other folders if they are few, else by a join."""
+    listed = wanted.take(MAX_LISTED_PARTITIONS + 1)
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        return attach(stored, wanted, wanted.columns, "left_semi")
+    partitions = ", ".join(array(map(literal, values)) for values in listed)
+    return stored.where(f"{array(wanted.columns)} IN ({partitions})" if listed else "false")
+
+
 def stored_datasets(spark: SparkSession, root: str) -> list[Dataset]:
     """Every complete dataset directly under a folder."""
     datasets = (Dataset(spark, root, child.rpartition("/")[2]) for child in Location(spark, str(root)).children())
-    return [dataset for dataset in datasets if dataset.exists()]
+    return [dataset for dataset in datasets if dataset.name.isidentifier() and dataset.exists()]
+
 
+@contextmanager
+def views_of(datasets: Iterable[Dataset]) -> Iterator[list[str]]:
+    """Give each dataset that has rows a SQL view of its name, drop the views of the others, and list the views.
+
+    The views stay after the block. Inside it, no other thread can point their names elsewhere.
+    """
 
-def publish_views(datasets: Iterable[Dataset]) -> list[str]:
-    """Give each dataset that has rows a SQL view of its name, drop the views of the others, and list the views."""
-    published = []
-    for dataset in datasets:
+    def rows_if_any(dataset: Dataset) -> DataFrame | None:
         rows = dataset.read() if dataset.exists() else None
-        if rows is None or rows.isEmpty():
-            dataset.spark.catalog.dropTempView(dataset.name)
-        else:
-            rows.createOrReplaceTempView(dataset.name)
-            published.append(dataset.name)
-    return published
+        return None if rows is None or rows.isEmpty() else rows
+
+    contents = {dataset: rows_if_any(dataset) for dataset in datasets}
+    with _VIEW_NAMES:
+        for dataset, rows in contents.items():
+            if rows is None:
+                dataset.spark.catalog.dropTempView(dataset.name)
+            else:
+                rows.createOrReplaceTempView(dataset.name)
+        yield [dataset.name for dataset, rows in contents.items() if rows is not None]

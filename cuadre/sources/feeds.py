@@ -49,12 +49,12 @@ def cash_feed(path: str = "source_file") -> str:
     return f"IF(contains({path}, '{RELEASE_MARKER}'), 'release', 'settlement')"
 
 
-def cash_layouts(cash_lines: DataFrame) -> DataFrame:
-    """Per cash file, where its first line puts each known field; -1 for one that it lacks."""
+def cash_layouts(cash_lines: DataFrame, *kept: str) -> DataFrame:
+    """Per cash file, beside any ``kept`` columns: where its first line puts each known field, or -1."""
     names = f"transform({_split_line('line_text')}, name -> {_unquoted('name')})"
     offsets = record(**{name: f"CAST(array_position(names, '{name}') - 1 AS INT)" for name in CASH_FIELDS})
     headers = cash_lines.where("row_index = 1 AND line_text <> ''")
-    return headers.select("source_file", *named(names=names, offsets=offsets)).drop("names")
+    return headers.select("source_file", *kept, *named(names=names, offsets=offsets)).drop("names")
 
 
 def cash_movements(cash_lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:

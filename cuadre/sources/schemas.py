@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
@@ -77,10 +75,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns without which the figures would be wrong."""
 
 
-def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
-    """Return the frame, or raise an error that names every missing column."""
+def require_columns(frame: DataFrame, table: str) -> DataFrame:
+    """Return the frame, or raise an error that names every column of the table that it lacks."""
     present = set(frame.columns)
-    missing = [name for name in columns if name not in present]
+    missing = [name for name in SCHEMAS[table].names if name not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
     return frame

@@ -53,8 +53,8 @@ def workbook_cells(rows: DataFrame) -> DataFrame:
 def header_rows(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """Find each sheet's header: by its anchors if the sheet has a layout, else as the densest of the top rows.
 
-    Beside the row and the ``method``, the result has the slugs of the header (``names``) and of its group
-    labels (``labels``), the text above it, and the number of filled rows down to and including it.
+    Beside the row and the ``method``, the result has the header as written (``titles``), its slugs (``names``)
+    and those of its group labels (``labels``), the text above it, and the number of filled rows down to it.
     """
     slugs = f"transform(cells, cell -> {slug('cell')})"
     holds_anchors = {
@@ -88,6 +88,7 @@ def header_rows(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Dat
             exprs(
                 method=first_match(methods, "none"),
                 header_cells=f"CAST(coalesce({top_row('header_row')}.filled, 0) AS BIGINT)",
+                titles=f"{top_row('header_row')}.cells",
                 names=f"{top_row('header_row')}.slugs",
                 labels=only(f"{top_row('header_row - 1')}.slugs", grouped),
                 head_text="array_join(flatten(filter(top, seen -> seen.row_no < header_row).cells), '\\n')",
@@ -101,19 +102,20 @@ def header_rows(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Dat
 def sheet_fields(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Name every column in use: ``group__header`` or ``header`` or ``unnamed``, repeats numbered ``_1``, ``_2``.
 
-    The windows here span one sheet's columns, of which the format allows 16,384.
+    ``title`` is the header as written. The windows here span one sheet's columns, of which the format allows 16,384.
     """
     used = workbook_cells(rows).select(*SHEET, "col_no").distinct()
-    found = headers.where("header_row IS NOT NULL").select(*SHEET, "names", "labels")
-    label = "last(get(labels, col_no - 1), true) OVER (PARTITION BY source_file, sheet ORDER BY col_no)"
+    found = headers.where("header_row IS NOT NULL").select(*SHEET, "titles", "names", "labels")
+    label = "last(label, true) OVER (PARTITION BY source_file, sheet ORDER BY col_no)"
     repeats = "row_number() OVER (PARTITION BY source_file, sheet, name ORDER BY col_no) - 1"
     name = "CASE WHEN label <> '' THEN concat(label, '__', header) WHEN header <> '' THEN header ELSE 'unnamed' END"
     return (
         used.join(found, list(SHEET))
-        .select(*SHEET, "col_no", *named(header="coalesce(get(names, col_no - 1), '')", label=label))
+        .select(*SHEET, "col_no", *named(**{part: f"get({part}s, col_no - 1)" for part in ("title", "name", "label")}))
+        .withColumns(exprs(header="coalesce(name, '')", label=label))
         .withColumns(exprs(name=name))
         .withColumns(exprs(repeats=repeats))
-        .select(*SHEET, "col_no", *named(field="IF(repeats = 0, name, concat(name, '_', repeats))"))
+        .select(*SHEET, "col_no", "title", *named(field="IF(repeats = 0, name, concat(name, '_', repeats))"))
     )
 
 

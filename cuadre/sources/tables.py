@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from cuadre.filesystem import Location
 from cuadre.glossary import Glossary
 from cuadre.keys import ROW
 from cuadre.lazy import Steps, step
-from cuadre.session import tune
+from cuadre.session import size_shuffles, tune
 from cuadre.sources.schemas import SCHEMAS, require_columns
 
 # By default a file stream ignores a file that is a week older than the newest one, as a copied download may be.
@@ -24,16 +23,6 @@ _PARSED_AT_LENGTH = ("order_rows", "charge_rows", "cash_lines")
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def _spread(table: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for its scan to use every core. A larger one is left as it is."""
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return table
-    splits = sum(1 + Location(spark, unquote(file)).size() // _SMALLEST_SPLIT_BYTES for file in files)
-    return table.repartition(cores, *ROW) if splits < cores / 2 else table
-
-
 class Tables(Steps, ABC):
     """Gives the tables of :mod:`cuadre.sources.schemas` by name, as in ``tables["order_rows"]``."""
 
@@ -41,7 +30,7 @@ class Tables(Steps, ABC):
         super().__init__(tune(spark))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.once(f"table {name}", lambda: require_columns(self._open(name), SCHEMAS[name].names, name))
+        return self.once(f"table {name}", lambda: self._open(name))
 
     @step
     def glossary(self) -> Glossary:
@@ -49,7 +38,7 @@ class Tables(Steps, ABC):
 
     @abstractmethod
     def _open(self, name: str) -> DataFrame:
-        """Produce the named table."""
+        """Produce the named table, or raise an error that names the columns it lacks."""
 
 
 class ParquetTables(Tables):
@@ -60,8 +49,17 @@ class ParquetTables(Tables):
         self._folder = str(folder).rstrip("/")
 
     def _open(self, name: str) -> DataFrame:
-        table = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
-        return _spread(require_columns(table, ROW, name)) if name in _PARSED_AT_LENGTH else table
+        """Read the table, and deal it out anew if its scan would leave costly parsing to a few tasks."""
+        path = f"{self._folder}/{name}.parquet"
+        table = require_columns(self.spark.read.parquet(path), name)
+        files, size = Location(self.spark, path).extent()
+        size_shuffles(self.spark, size)
+        cores, splits = self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SPLIT_BYTES
+        if name == "workbooks" and files < cores:
+            return table.repartition(max(cores, splits), "source_file")
+        if name in _PARSED_AT_LENGTH and files + splits < cores / 2:
+            return table.repartition(cores, *ROW)
+        return table
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream: the files that it has now, then those that arrive."""
@@ -81,5 +79,5 @@ class FrameTables(Tables):
 
     def _open(self, name: str) -> DataFrame:
         if name in self._frames:
-            return self._frames[name]
+            return require_columns(self._frames[name], name)
         return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)

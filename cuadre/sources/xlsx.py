@@ -1,4 +1,4 @@
-"""Cell values out of .xlsx files. This is the only Python that runs on executors; Spark does the rest.
+"""Cell values out of .xlsx files. Only the unzipping is Python; Spark finds headers and types the cells.
 
 The unit of work is one file, which the format limits to about a million rows per sheet.
 """
@@ -10,7 +10,7 @@ import posixpath
 import re
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -49,34 +49,34 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     rows with a value. A file that gives no such row gives one row with a null ``sheet`` and an ``error``.
     """
     files = workbooks.select("source_file", "modified_at", "file_bytes")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        # Workbooks that come packed in a few table files would otherwise be decoded by as few tasks.
-        files = files.repartition(cores, "source_file")
     return files.mapInArrow(_decode_batches, from_arrow_schema(_ROWS, prefer_timestamp_ntz=True))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (tuple(value.as_py() for value in file) for batch in batches for file in zip(*batch.columns))
-    rows = ((path, modified_at, *row) for path, modified_at, content in files for row in _decode_file(content))
-    for chunk in batched(rows, _BATCH_ROWS):
-        yield pa.record_batch(list(map(list, zip(*chunk))), schema=_ROWS)
+    for batch in batches:
+        for path, modified_at, content in zip(*batch.columns):
+            yield from _decode_file((path.as_py(), modified_at.as_py()), content.as_py())
 
 
-def _decode_file(content: bytes | None) -> list[tuple]:
-    """All rows or none: half a workbook would pass for a complete export."""
+def _decode_file(origin: tuple, content: bytes | None) -> list[pa.RecordBatch]:
+    """All rows or none: half a workbook would pass for a complete export. Until then they are held compactly."""
     try:
         with ZipFile(io.BytesIO(content)) as archive:
             strings = _shared_strings(archive)
-            rows = [
-                (sheet, row_no, row_seq, cells, numeric, None)
+            rows = (
+                (*origin, sheet, row_no, row_seq, cells, numeric, None)
                 for sheet, part in _sheet_parts(archive)
                 for row_seq, (row_no, cells, numeric) in enumerate(_filled_rows(archive, part, strings), 1)
-            ]
+            )
+            decoded = [_to_arrow(chunk) for chunk in batched(rows, _BATCH_ROWS)]
         problem = "The workbook has no cell with a value."
     except _DAMAGE as damage:
-        rows, problem = [], f"Not a readable .xlsx file: {damage}"
-    return rows or [(None, None, None, None, None, problem)]
+        decoded, problem = [], f"Not a readable .xlsx file: {damage}"
+    return decoded or [_to_arrow([(*origin, None, None, None, None, None, problem)])]
+
+
+def _to_arrow(rows: Sequence[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*rows))), schema=_ROWS)
 
 
 def _sheet_parts(archive: ZipFile) -> Iterator[tuple[str, str]]:

@@ -2,5 +2,5 @@
 
 An export can restate a sale of any age, so no row is ever late and there are no watermarks. The state
 is therefore kept in partitioned tables rather than in Spark's state store, where it could never be
-evicted, and a batch rewrites only the partitions of the stores that it holds.
+evicted, and a batch rewrites only the partitions that it touches.
 """

@@ -9,7 +9,6 @@ from cuadre.functions.numbers import total
 from cuadre.functions.sql import named
 from cuadre.glossary import Glossary
 from cuadre.operators.charges import CREDIT_NOTE, INVOICE, clean_charges
-from cuadre.operators.skew import attach
 from cuadre.operators.snapshots import CHARGE_RECORD, VERSION, newest_copies
 from cuadre.scratch import stage
 from cuadre.session import concurrently
@@ -39,8 +38,7 @@ class MonthlyFees:
         """Take in one batch. Keeping the newest copy is the same however often it is done."""
         current = stage(newest_copies(copies, CHARGE_RECORD))
         if self.charges.exists():
-            stores = current.select("store").distinct()
-            held = attach(self.charges.read_near(stores, ["store"]), stores, ["store"], "left_semi")
+            held = self.charges.read_near(current, ["store"])
             current = stage(newest_copies(held.unionByName(current), CHARGE_RECORD))
         totals = current.groupBy("store", "charge_month", "category").agg(
             *named(charges="count(*)", voided="count(status)", amount=total("amount"))

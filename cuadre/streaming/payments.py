@@ -16,13 +16,12 @@ from cuadre.sources.feeds import cash_feed, cash_layouts, cash_movements
 from cuadre.streaming.runner import accumulate, follow
 
 _PAYMENT = (*RUN, "payment_id")
+_FILE = ("run_day", "source_file")
 
-# The side tables are small and looked up by file, so they are spread over this many folders by file name.
-_FOLDERS = 16
 
-
-def _in_folders(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(exprs(folder=f"pmod(xxhash64(source_file), {_FOLDERS})"))
+def _with_run_day(rows: DataFrame) -> DataFrame:
+    """Every key here belongs to one run, so partitioning by the run's day keeps a batch away from all earlier days."""
+    return rows.withColumns(exprs(run_day="substr(run_id, 1, 8)"))
 
 
 class PaymentMatch:
@@ -33,9 +32,9 @@ class PaymentMatch:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.status = Dataset(spark, output, "payment_status", ["store"])
-        self.layouts = Dataset(spark, output, "cash_layouts", ["folder"])
-        self.waiting = Dataset(spark, output, "waiting_cash_lines", ["folder"])
+        self.status = Dataset(spark, output, "payment_status", ["run_day"])
+        self.layouts = Dataset(spark, output, "cash_layouts", ["run_day"])
+        self.waiting = Dataset(spark, output, "waiting_cash_lines", ["run_day"])
 
     def start(self, charge_rows: DataFrame, cash_lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``charge_rows`` and one of ``cash_lines``."""
@@ -48,23 +47,23 @@ class PaymentMatch:
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in one batch. Lines leave the waiting table only after they have been counted."""
         arrivals = stage(arrivals)
-        lines = _in_folders(arrivals.where("line_text IS NOT NULL").select(*ORIGIN, "line_text"))
-        self.layouts.upsert(_in_folders(cash_layouts(lines)), ["folder", "source_file"])
-        layouts = self.layouts.read().drop("folder")
+        lines = _with_run_day(arrivals.where("line_text IS NOT NULL").select(*ORIGIN, "line_text"))
+        self.layouts.upsert(cash_layouts(lines, "run_day"), _FILE)
+        layouts = self.layouts.read_near(lines, _FILE).drop("run_day")
         if self.waiting.exists():
-            lines = stage(lines.unionByName(self.waiting.read_near(lines, ["folder"])).dropDuplicates(list(ROW)))
+            lines = stage(lines.unionByName(self.waiting.read_near(lines, _FILE)).dropDuplicates(list(ROW)))
 
         billed = arrivals.where("billed IS NOT NULL").selectExpr(*_PAYMENT, "1L AS charges", "billed")
         received = cash_movements(lines, layouts).selectExpr(*_PAYMENT, "1L AS movements", "net AS cash")
         one_sided = {f"{total_count('movements')} = 0": "awaiting_cash", f"{total_count('charges')} = 0": "unbilled"}
         accumulate(
             self.status,
-            billed.unionByName(received, allowMissingColumns=True).where("payment_id IS NOT NULL"),
-            _PAYMENT,
+            _with_run_day(billed.unionByName(received, allowMissingColumns=True).where("payment_id IS NOT NULL")),
+            ["run_day", *_PAYMENT],
             batch_id,
             charges=total_count("charges"),
             movements=total_count("movements"),
             **totals("billed", "cash"),
             state=first_match(one_sided, "matched"),
         )
-        self.waiting.upsert(attach(lines, layouts, ["source_file"], "left_anti"), ["folder", "source_file"], lines)
+        self.waiting.upsert(attach(lines, layouts, ["source_file"], "left_anti"), _FILE, lines)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.sql import exprs, named
 from cuadre.operators.skew import Keys, attach
-from cuadre.scratch import stage
+from cuadre.scratch import scratch_scope, stage
 from cuadre.sources.datasets import Dataset
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -20,7 +20,12 @@ def follow(stream: DataFrame, handle: BatchHandler, output: str, name: str, ever
 
     With an interval such as ``"10 minutes"`` the query keeps running; without one it stops once it has caught up.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output}/_checkpoints/{name}")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{output}/_checkpoints/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -8,9 +8,11 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
+from cuadre.filesystem import Location
 from cuadre.jobs import build
-from cuadre.scratch import shared_root
-from cuadre.sources.datasets import Dataset, publish_views
+from cuadre.scratch import scratch_scope, shared_root, stage
+from cuadre.session import concurrently
+from cuadre.sources.datasets import Dataset, views_of
 from tests.support import data_files, file_rows, frame, values
 
 
@@ -34,11 +36,29 @@ def test_a_rebuild_leaves_nothing_behind_and_views_follow(spark, tmp_path, datas
     dataset.write(things(("z", "1", "new")))
     assert values(build.run_sql(spark, tmp_path, "SELECT * FROM things"), "id") == ["z"]
     dataset.write(things(("z", "1", "new")).limit(0))
-    assert publish_views([dataset]) == []
+    with views_of([dataset]) as views:
+        assert views == []
     assert not spark.catalog.tableExists("things")
 
 
-def test_an_upsert_moves_rows_and_spares_other_partitions(tmp_path, dataset, things):
+def test_someone_elses_folder_is_not_overwritten(spark, tmp_path, things):
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "sales" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Dataset(spark, tmp_path, "sales").write(things(("a", "1", "new")))
+    assert (tmp_path / "sales" / "notes.txt").read_text() == "keep"
+
+
+def test_a_scratch_scope_removes_only_what_was_staged_inside_it(spark):
+    outside = stage(spark.range(1))
+    with scratch_scope():
+        inside = concurrently(spark, lambda: stage(outside), lambda: stage(outside))
+    assert [Location(spark, table.inputFiles()[0]).exists() for table in (outside, *inside)] == [True, False, False]
+
+
+@pytest.mark.parametrize("listed", [0, 100], ids=["joined", "filtered"])
+def test_an_upsert_moves_rows_and_spares_other_partitions(tmp_path, dataset, things, monkeypatch, listed):
+    monkeypatch.setattr("cuadre.sources.datasets.MAX_LISTED_PARTITIONS", listed)
     spared = data_files(tmp_path / "things" / "part=x%2Fy")
     dataset.upsert(things(("a", "007", "new"), ("c", "9", "moved")), ["id"])
     expected = [("a", "007", "new"), ("b", "007", "old"), ("c", "9", "moved"), ("d", "x/y", "old")]
@@ -46,6 +66,14 @@ def test_an_upsert_moves_rows_and_spares_other_partitions(tmp_path, dataset, thi
     assert spared and data_files(tmp_path / "things" / "part=x%2Fy") == spared
 
 
+def test_an_upsert_over_many_partitions_keeps_their_other_rows(spark, tmp_path, things):
+    parts = [None, *map(str, range(12))]
+    stored = Dataset(spark, tmp_path, "things", ["part", "note"])
+    stored.write(things(*((f"old {part}", part, None) for part in parts)))
+    stored.upsert(things(*((f"new {part}", part, None) for part in parts)), ["id"])
+    assert stored.read().count() == 2 * len(parts)
+
+
 def test_an_upsert_that_was_cut_short_is_completed(tmp_path, dataset, things, monkeypatch):
     def lose_partition_and_stop(*_):
         for file in data_files(tmp_path / "things" / "part=007"):

@@ -83,7 +83,8 @@ def test_joining_back_an_aggregate_splits_the_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_components_equal_a_flood_fill(spark):
+@pytest.mark.parametrize("limit", [10, 1000], ids=["contracted", "in one task"])
+def test_components_equal_a_flood_fill(spark, limit):
     random = Random(3)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(150)]
     star = [("hub", f"s{n}") for n in range(100)]
@@ -96,6 +97,8 @@ def test_components_equal_a_flood_fill(spark):
 
     graph = spark.createDataFrame(pa.table(list(zip(*edges)), ["scope", "node", "neighbour"]))
     found: dict[tuple, set] = {}
-    for row in connected_components(graph, ["scope"]).collect():
+    with settings(spark, {MAX_GROUP_ROWS: limit}):
+        components = connected_components(graph, ["scope"])
+    for row in components.collect():
         found.setdefault((row.scope, row.component), set()).add((row.scope, row.node))
     assert set(map(frozenset, found.values())) == set(groups.values())
