@@ -69,7 +69,7 @@ def write_billed_statements(close: Close, output: str) -> Dataset:
 
 
 def publish(close: Close, output: str, strict: bool = True) -> Dataset:
-    """Judge every close, then write the metrics of those that may be published and record every decision.
+    """Check every close, then write the metrics of those that may be published and record every decision.
 
     Nothing is written before all checks have run. What an earlier run published for a close that is now
     held back stays in place.

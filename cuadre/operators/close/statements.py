@@ -14,9 +14,12 @@ from cuadre.operators.close.selection import per_close
 from cuadre.operators.skew import attach
 from cuadre.sites import site_rule, within
 
-RECORDED_COUNTS = ("row_count", "orders", "units", "coupon_rows", "abnormal_rows")
+RECORDED_COUNTS = (
+    *("row_count", "orders", "units", "coupon_rows"),
+    *("abnormal_rows", "relisted_rows", "lost_rows", "seller_keeps_rows"),
+)
 RECORDED_AMOUNTS = (
-    *("gmv", "vat_in_gmv", "ship_income", "coupon", "refund", "partial_adj"),
+    *("gmv", "vat_in_gmv", "ship_income", "coupon", "refund", "partial_adj", "lost_gmv"),
     *("fee_and_tax", "commission", "withheld", "ship_cost", "shipping", "return_fee", "unknown_order"),
     *("bill_fees", "ads", "warehouse", "storage", "subscription", "misc", "unknown_bill"),
     *("contribution", "payout", "residual", "billed", "payable", "paid", "credit_notes"),

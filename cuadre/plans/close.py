@@ -277,10 +277,13 @@ class Analysis(Books):
     def returns_by_status(self) -> DataFrame:
         return returns.returns_by_status(self.month_sales, self.tables.glossary)
 
+    @step
+    def stock_outcomes(self) -> DataFrame:
+        return returns.stock_outcomes(self.month_sales, self.closes, self.tables.glossary)
+
     @step
     def returns_kpis(self) -> DataFrame:
-        outcomes = returns.stock_outcomes(self.month_sales, self.closes, self.tables.glossary)
-        return side_by_side(returns.with_return_rates(self.order_metrics), outcomes)
+        return side_by_side(returns.with_return_rates(self.order_metrics), self.stock_outcomes)
 
     @step
     def commission_split(self) -> DataFrame:
@@ -438,7 +441,7 @@ class Close(Analysis):
     @step
     def metrics(self) -> DataFrame:
         """The record that is stored for each usable close."""
-        figures = self._figures("earnings", "order_shapes", "payment_figures").where("usable")
+        figures = self._figures("earnings", "order_shapes", "stock_outcomes", "payment_figures").where("usable")
         return statements.metrics_records(figures, self.tables.glossary)
 
     @step

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuadre.jobs import close as jobs
 from cuadre.jobs.reports import write_report_set
 from cuadre.operators.close import checks, statements
+from cuadre.operators.close.selection import side_by_side
 from cuadre.plans.close import Close
 from cuadre.plans.downloads import DownloadTables
 from cuadre.queries.common import close_of, columns
@@ -28,7 +29,7 @@ def close_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     close = Close(DownloadTables(tables["workbooks"], glossary=tables["glossary"]))
     return columns(
-        close.earnings.where("usable"),
+        side_by_side(close.earnings.where("usable"), close.order_shapes),
         """store period run_id orders gmv ship_income coupon refund partial_adj commission ship_cost return_fee
         unknown_order bill_fees contribution withheld payout""",
     )

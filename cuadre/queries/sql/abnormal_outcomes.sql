@@ -15,4 +15,5 @@ SELECT store, period, source_file, row_index, order_id,
             WHEN verdict IN ('No apto para la venta', 'Regresado al comprador') THEN false END AS resellable,
        CASE WHEN status ILIKE '%cancel%' THEN 'cancel'
             WHEN resellable OR (resellable IS NULL AND meaning = 'relisted') THEN 'back' ELSE 'other' END AS kind
-FROM reviews LEFT JOIN latest USING (store, run_id, order_id) LEFT JOIN glossary g ON g.kind = 'stock_to' AND term = status
+FROM reviews LEFT JOIN latest USING (store, run_id, order_id) LEFT JOIN glossary g ON g.kind = 'stock_to'
+    AND term = status

@@ -3,8 +3,10 @@ WITH figures(store, period, place, code, figure) AS (
     UNION ALL SELECT store, period, 2, 'costs_needed', count(DISTINCT sku)
               FROM month_sales ANTI JOIN (SELECT * FROM unit_costs WHERE unit_cost IS NOT NULL) USING (store, sku)
               GROUP BY ALL
-    UNION ALL SELECT store, period, 3, 'unknown_fees', count(*) FROM unknown_fees WHERE finding = 'unregistered' GROUP BY ALL
-    UNION ALL SELECT store, period, 4, 'no_cash_feed', 1 FROM select_run ANTI JOIN settlement_stats USING (store, period)
+    UNION ALL SELECT store, period, 3, 'unknown_fees', count(*) FROM unknown_fees WHERE finding = 'unregistered'
+              GROUP BY ALL
+    UNION ALL SELECT store, period, 4, 'no_cash_feed', 1 FROM select_run ANTI JOIN settlement_stats
+              USING (store, period)
     UNION ALL SELECT store, period, 5, 'ads_high', <<ratio: ads ; gmv>>
               FROM bucket_totals JOIN sales_metrics USING (store, period)
     UNION ALL SELECT store, period, 6, 'cash_differences', count(*)
@@ -15,7 +17,8 @@ WITH figures(store, period, place, code, figure) AS (
     UNION ALL SELECT store, period, 9, 'coupons', sum(row_count) FROM coupon_denominations GROUP BY ALL
     UNION ALL SELECT store, period, 10, 'no_warehouse_report', missing_bills
               FROM warehouse_fee_totals JOIN select_run USING (store, period) WHERE site <> 'pe'
-    UNION ALL SELECT store, period, 11, 'wrong_level', count(*) FROM unknown_fees WHERE finding <> 'unregistered' GROUP BY ALL
+    UNION ALL SELECT store, period, 11, 'wrong_level', count(*) FROM unknown_fees WHERE finding <> 'unregistered'
+              GROUP BY ALL
     UNION ALL SELECT c.store, period, 12, 'receipts_only',
                      (bool_or(invoice_no LIKE 'B%') AND NOT bool_or(invoice_no LIKE 'F%'))::INT
               FROM month_charges c JOIN select_run USING (store, period) JOIN charge_rows USING (source_file, row_index)

@@ -1,4 +1,5 @@
-SELECT store, period, <<sum_if: amount ; bucket = 'ads'>> AS ads, <<sum_if: amount ; bucket = 'storage'>> AS storage_fees,
+SELECT store, period, <<sum_if: amount ; bucket = 'ads'>> AS ads,
+       <<sum_if: amount ; bucket = 'storage'>> AS storage_fees,
        <<sum_if: amount ; bucket = 'penalty'>> AS penalty, <<sum_if: amount ; bucket = 'misc'>> AS misc,
        <<sum_if: amount ; bucket = 'subscription'>> AS subscription_fees,
        <<sum_if: amount ; bucket IN ('storage', 'fulfillment', 'penalty')>> AS warehouse,

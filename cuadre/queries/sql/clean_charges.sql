@@ -1,6 +1,6 @@
 WITH texts AS (
     SELECT source_file, row_index,
-           <<text: COLUMNS('^(invoice_no|detail|status|sales_channel|listing_id|(charge|reverses|payment)_id|.*_key)$')>>
+           <<text: COLUMNS('^(invoice_no|detail|status|sales_channel|(listing|charge|reverses|payment)_id|.*_key)$')>>
     FROM charge_rows),
 ids AS (
     SELECT source_file, row_index,

@@ -1,6 +1,7 @@
 WITH numbers AS (
     SELECT source_file, row_index, <<plain: total>> IS NULL AS blank_total,
-           coalesce(<<plain: COLUMNS('^(units|unit_price|revenue|fee_and_tax|ship_(income|cost)|discount|refund|total)$')>>, 0)
+           coalesce(<<plain: COLUMNS('^(units|unit_price|revenue|fee_and_tax|ship_income|ship_cost)$')>>, 0),
+           coalesce(<<plain: COLUMNS('^(discount|refund|total)$')>>, 0)
     FROM order_rows),
 typed AS (
     SELECT store, period, site, <<id: order_id>> AS order_id, <<id: pack_id>> AS pack_id,
@@ -15,5 +16,6 @@ SELECT store, period, source_file, row_index, order_id, pack_id, status, sku, so
        <<money: if(blank_total, 0, revenue + t.ship_income + subsidy + t.fee_and_tax + t.ship_cost + t.refund - total)>>
            AS coupon,
        total AS payout, blank_total,
-       regexp_matches(lower(coalesce(status, '')), 'devoluci|mediaci|cancel|reclamo|cambio|no entregado|rechaz') AS abnormal
+       regexp_matches(lower(coalesce(status, '')), 'devoluci|mediaci|cancel|reclamo|cambio|no entregado|rechaz')
+           AS abnormal
 FROM typed t

@@ -8,7 +8,8 @@ WITH found AS (
     WHERE doc <> 'NC' AND detail = 'Cargo por venta' AND c.status ILIKE '%parcial%' AND amount > 0
     GROUP BY c.store, c.period, run_id, site, c.source_file, c.row_index, order_key, payment_id, amount, charge_id)
 SELECT store, period, source_file, row_index, order_key, commission, reversed, refund,
-       <<divide: reversed * (gmv - fee_and_tax) + commission * commission ; commission>> AS expected_refund, payout, cash,
+       <<divide: reversed * (gmv - fee_and_tax) + commission * commission ; commission>> AS expected_refund, payout,
+       cash,
        coalesce(abs(cash - payout - commission) <= <<limit: 0.05>>, false) AS by_cash,
        by_cash OR abs(refund - expected_refund) <= <<limit: 0.05>> AS accepted
 FROM found LEFT JOIN cash_by_payment USING (store, run_id, payment_id)

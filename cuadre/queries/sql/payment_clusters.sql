@@ -13,7 +13,8 @@ reach(store, period, origin, node) AS (
 clusters AS (SELECT store, period, node, min(origin)[2:] AS cluster_key FROM reach WHERE origin < 'p' GROUP BY ALL),
 sold AS (
     SELECT store, period, cluster_key, count(*) AS sale_rows, <<sum: payout>> AS payout
-    FROM (SELECT *, 'o' || coalesce(order_id, pack_id) AS node FROM close_sales) JOIN clusters USING (store, period, node)
+    FROM (SELECT *, 'o' || coalesce(order_id, pack_id) AS node FROM close_sales) JOIN clusters
+        USING (store, period, node)
     GROUP BY ALL HAVING bool_or(in_period)),
 paid AS (
     SELECT store, period, cluster_key, count(DISTINCT node) AS payments, <<money: sum(net)>> AS cash

@@ -2,7 +2,8 @@ WITH inputs AS (
     SELECT site, period, store,
            unnest([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 15, 16, 17, 18, 19]) AS place,
            unnest(['gmv', 'ship_income', 'coupon', 'revenue', 'refund', 'partial_adj', 'net_sales', 'commission',
-                   'ship_cost', 'return_fee', 'unknown_order', 'order_fees', 'order_margin', 'unknown_bill', 'bill_fees',
+                   'ship_cost', 'return_fee', 'unknown_order', 'order_fees', 'order_margin', 'unknown_bill',
+                   'bill_fees',
                    'contribution', 'cogs', 'pretax_profit']) AS line,
            unnest([gmv, ship_income, -coupon, NULL, -refund, partial_adj, NULL, -commission, -ship_cost, -return_fee,
                    -unknown_order, NULL, NULL, -unknown_bill, NULL, NULL, -cogs, NULL]) AS ordered
@@ -12,7 +13,8 @@ WITH inputs AS (
     WHERE fee NOT IN ('unknown_bill', 'unknown_order')),
 charged AS (
     SELECT store, period, -sum(amount) AS charged,
-           CASE bucket WHEN 'commission' THEN 'commission' WHEN 'shipping' THEN 'ship_cost' WHEN 'returns' THEN 'return_fee'
+           CASE bucket WHEN 'commission' THEN 'commission' WHEN 'shipping' THEN 'ship_cost'
+                WHEN 'returns' THEN 'return_fee'
                 WHEN 'unclassified' THEN if(sold_at IS NULL, 'unknown_bill', 'unknown_order') ELSE fee END AS line
     FROM month_charges GROUP BY ALL),
 bases AS (

@@ -4,7 +4,8 @@ WITH sales AS (
     JOIN clean_sales s USING (source_file, row_index)),
 lists AS (
     SELECT *, 'difference' AS list_name,
-           row_number() OVER (PARTITION BY store, run_id ORDER BY abs(difference) DESC, source_file, row_index) AS list_rank
+           row_number() OVER (PARTITION BY store, run_id ORDER BY abs(difference) DESC, source_file, row_index)
+               AS list_rank
     FROM sales WHERE NOT sales.matches
     UNION ALL
     SELECT *, 'excluded',

@@ -6,7 +6,8 @@ candidates AS (
     SELECT *, <<in_year: parts ; if(parts.y = '', year(sold_at) + shift, try_cast(parts.y AS INT))>> AS moment
     FROM steps, (VALUES (-1), (0), (1)) AS shifts(shift)),
 nearest AS (
-    SELECT source_file, row_index, step, first(moment ORDER BY abs(epoch(moment) - epoch(sold_at)), moment DESC) AS moment
+    SELECT source_file, row_index, step, first(moment ORDER BY abs(epoch(moment) - epoch(sold_at)), moment DESC)
+           AS moment
     FROM candidates WHERE moment IS NOT NULL GROUP BY ALL)
 SELECT source_file, row_index, sold_at, a.moment AS shipped_at, b.moment AS delivered_at,
        year(sold_at)::INT AS sale_year, <<month: sold_at>> AS sale_month,

@@ -5,7 +5,8 @@ WITH based AS (
     LEFT JOIN billed_commission o ON o.store = s.store AND o.period = s.period AND o.order_key = order_id
     LEFT JOIN billed_commission p ON p.store = s.store AND p.period = s.period AND p.order_key = pack_id),
 shared AS (
-    SELECT *, if(basis = 'pack', coalesce(weight / nullif(sum(weight) OVER pack, 0), 1 / count(*) OVER pack), 1) * billed
+    SELECT *, if(basis = 'pack', coalesce(weight / nullif(sum(weight) OVER pack, 0), 1 / count(*) OVER pack),
+           1) * billed
                   AS assigned,
            basis = 'none' OR NOT bool_or(basis = 'none') OVER (PARTITION BY store, period) AS absorbs
     FROM based WINDOW pack AS (PARTITION BY store, period, basis, pack_id)),

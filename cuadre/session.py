@@ -17,7 +17,7 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort a join whose measured partitions are small: long keys with equal prefixes sort slowly.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # These tables compress well, so judge what is small enough to broadcast by more than its size on disk.
+    # These tables compress well, so their size on disk understates what a broadcast would have to hold.
     "spark.sql.sources.fileCompressionFactor": "8",
     # Rows are small but costly to parse and sort, so even a small shuffle is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

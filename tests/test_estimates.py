@@ -77,6 +77,14 @@ def test_profile_is_close_to_the_exact_figures(sales):
             assert bisect_left(revenues, found) + 1 - slack <= wanted <= bisect_right(revenues, found) + slack
 
 
+def test_profile_of_odd_rows(spark):
+    sold = {"sold_at": "1 de mayo de 2026", "order_id": 1}
+    rows = [*file_rows("a/r/Ventas_CL.xlsx", [sold, sold, {}]), *file_rows("b/r/Ventas_CL.xlsx", [sold])]
+    profile = order_profile(sale_copies(frame(spark, "order_rows", rows + file_rows("c/r/otro.xlsx", [sold]))))
+    expected = [("CLP", month, 3, 2, 0, None) for month in ("2026-05", "all")]
+    assert values(profile, "currency sale_month row_count orders skus revenue_p50") == expected
+
+
 def test_unregistered_sample_fees_get_their_evident_bucket(spark, samples, tmp_path):
     tables = ParquetTables(spark, samples / "sf0.1")
     suggestions = fee_buckets.review_fee_names(tables["charge_rows"], tables.glossary, tmp_path)

@@ -32,6 +32,7 @@ def run_with_a_stop(job, *streams) -> None:
     apply = job.apply
 
     def apply_then_stop(batch, batch_id):
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         apply(batch, batch_id)
         if batch_id == 1:
             raise InterruptedError("stopped by the test")

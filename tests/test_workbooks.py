@@ -14,10 +14,20 @@ import pytest
 from cuadre.glossary import Glossary
 from cuadre.jobs import build
 from cuadre.plans.workbooks import Exports, Sheets
-from cuadre.queries import ingestion, records
+from cuadre.queries import ingestion, month_end, records, streams
 from cuadre.sources import sheets, workbooks
 from tests.spreadsheets import Markup, Number, bill_workbook, sales_workbook, workbook
-from tests.support import COMMISSION, GLOSSARY, SqlResults, data_files, frame, read_rows, values, write_rows
+from tests.support import (
+    COMMISSION,
+    GLOSSARY,
+    GLOSSARY_ROWS,
+    SqlResults,
+    data_files,
+    frame,
+    read_rows,
+    values,
+    write_rows,
+)
 
 SALE = [Number("2.000017697366516E15"), "3 de agosto de 2026 09:24 hs.", "Entregado", 1, Number("1E3")]
 CHARGE = [7, datetime(2026, 8, 3, 9, 25), COMMISSION, "Si", 15.5]
@@ -62,6 +72,46 @@ def test_banners_do_not_change_the_rows(spark):
     assert values(exports.headers, "header_row") == [6, 7, 8]
 
 
+def test_headers_notices_and_field_names_on_odd_sheets(spark, tmp_path):
+    grids = {
+        "REPORT": [["El detalle PODRIA tener cambios hasta el cierre"], [" DÉTALLE ", "Valor  del cargo"], ["x"]],
+        "Ventas MX": [["No pudimos mostrar algunos datos"], *[[]] * 3, ["G", None, " "], ["a", "a", "a"], [1, 2, 3, 4]],
+        "Densa": [[1, 2], [1, 2, 3], [4, 5, 6]],
+        "Rala": [[1, 2], *[[]] * 19, [1, 2, 3]],
+    }
+    content = {"source_file": "a.xlsx", "file_bytes": workbook(grids)}
+    write_rows(tmp_path / "workbooks.parquet", "workbooks", [content])
+    assert values(ingestion.header_rows(spark, tmp_path), "sheet header_row method header_cells") == [
+        ("Densa", 2, "densest", 3),
+        ("REPORT", 2, "anchor", 2),
+        ("Rala", None, "none", 0),
+        ("Ventas MX", 6, "default", 3),
+    ]
+    flagged = ingestion.export_notices(spark, tmp_path).where("incomplete OR still_open")
+    assert values(flagged, "sheet incomplete still_open") == [("REPORT", False, True), ("Ventas MX", True, False)]
+    fields = ingestion.sheet_records(spark, tmp_path).where("sheet = 'Ventas MX'")
+    assert values(fields, "field", "col_no") == ["g__a", "g__a_1", "a", "unnamed"]
+
+
+def test_the_outcome_is_nothing_when_every_file_fails(spark, tmp_path):
+    names = ("Ventas_MX.xlsx", "s/r/~$Ventas_MX.xlsx", "s/data/Ventas_MX.xlsx", "s/r/foto.png")
+    write_rows(tmp_path / "workbooks.parquet", "workbooks", ({"source_file": n, "file_bytes": b""} for n in names))
+    write_rows(tmp_path / "glossary.parquet", "glossary", GLOSSARY_ROWS)
+    verdicts = ingestion.ingest_quarantine(spark, tmp_path)
+    assert values(verdicts, "store failure row_count is_current outcome") == [(None, "unreadable", 0, False, "nothing")]
+
+
+def test_a_close_from_workbooks_passes_over_a_run_whose_sales_are_unreadable(spark, tmp_path):
+    bill = bill_workbook([[*CHARGE, "2000017697366516", None, CHARGE[1]]])
+    contents = {"s/20260902/Ventas_MX.xlsx": sales_workbook([SALE]), "s/20260909/Ventas_MX.xlsx": b"made-up bytes"}
+    contents |= {f"s/{run}/factura_Ago2026.xlsx": bill for run in ("20260902", "20260909")}
+    rows = ({"source_file": path, "file_bytes": content} for path, content in contents.items())
+    write_rows(tmp_path / "workbooks.parquet", "workbooks", rows)
+    write_rows(tmp_path / "glossary.parquet", "glossary", GLOSSARY_ROWS)
+    closed = month_end.close_from_workbooks(spark, tmp_path)
+    assert values(closed, "period run_id orders commission contribution") == [("2026-08", "20260902", 1, 15.5, 984.5)]
+
+
 def test_stock_columns_are_found_by_name_and_group(spark):
     grid = [
         ["Actualizado el 5 de octubre"],
@@ -146,7 +196,7 @@ def test_sheet_records_equal_a_plain_reading(spark, samples, sample_records):
     assert sorted(map(tuple, ingestion.sheet_records(spark, samples / "sf0.01").collect())) == expected
 
 
-def test_a_build_equals_the_sql_over_a_plain_reading(spark, samples, sample_records, tmp_path):
+def test_a_build_and_a_stream_equal_the_sql_over_a_plain_reading(spark, samples, sample_records, tmp_path):
     folder = samples / "sf0.01"
     glossary = Glossary(tuple(row.values()) for row in read_rows(folder, "glossary"))
     modified = {row["source_file"]: row["modified_at"] for row in read_rows(folder, "workbooks")}
@@ -176,4 +226,5 @@ def test_a_build_equals_the_sql_over_a_plain_reading(spark, samples, sample_reco
         stated["build_charge_datasets"].select([*origin, "charge_id", "sale_key", "charged_at", "amount"]),
     )
     expected = sorted(row for table in outlines for row in zip(*(column.to_pylist() for column in table.columns)))
-    assert sorted(map(tuple, records.build_from_workbooks(spark, folder).drop("dataset").collect())) == expected
+    for query in (records.build_from_workbooks, streams.stream_workbook_upsert):
+        assert sorted(map(tuple, query(spark, folder).drop("dataset", "copies").collect())) == expected
