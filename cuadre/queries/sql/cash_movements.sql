@@ -3,7 +3,7 @@ WITH split AS (
                FOR f IN regexp_extract_all(line_text || ';', '("(?:[^"]|"")*"|[^;]*);', 1)] AS fields
     FROM cash_lines WHERE line_text <> ''),
 keyed AS (
-    SELECT l.*, map(h.fields, list_resize(l.fields, len(h.fields))) AS f,
+    SELECT l.*, map_from_entries([(name, l.fields[n]) FOR name, n IN h.fields IF name IS NOT NULL]) AS f,
            contains(l.source_file, 'reserve-release-') AS released
     FROM split l JOIN split h ON h.source_file = l.source_file AND h.row_index = 1 WHERE l.row_index > 1)
 SELECT source_file, row_index, store, run_id, if(released, 'release', 'settlement') AS feed,

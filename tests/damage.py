@@ -9,8 +9,11 @@ from random import Random
 from cuadre.sources.schemas import SCHEMAS
 from tests.support import read_rows, write_rows
 
-_NEVER_NULL = {"source_file", "row_index", "store", "run_id", "source_modified_at", "doc", "sheet", "cells"}
-_LEFT_WHOLE = ("export_files", "workbooks", "unit_costs", "glossary")
+_NEVER_NULL = {
+    *("source_file", "row_index", "store", "run_id", "source_modified_at", "modified_at"),
+    *("size_bytes", "doc", "sheet", "cells"),
+}
+_LEFT_WHOLE = ("workbooks", "unit_costs", "glossary")
 
 _ODD_SALES = {
     "status": ["Paquete de 3 productos", "paquete de 1 producto", "Paquete de 0 productos", "Paquete de 40 productos"]
@@ -33,12 +36,37 @@ _ODD_CHARGES = {
     "amount": [Decimal("0"), Decimal("-3.33")],
     "channel": ["No", "no"],
 }
+_ODD = {
+    "order_rows": _ODD_SALES,
+    "charge_rows": _ODD_CHARGES,
+    "cash_lines": {"line_text": ["", ";", '"a;""b";" 7.0 ";"";1e3;+2.005;;0.015;x;y;z', "2025-11-30T23:00:00-03:00;7"]},
+    "payment_rows": {"pay_type": ["\xa0", "nota", "Nota de débito"], "amount": [Decimal("0")]},
+    "storage_rows": {"cells": [[], [None, " 1.005 ", "-2"], ["A", "28 u", "31/02/2026", "Total"]]},
+    "inspection_rows": {"reviewed_on": ["31-02-2026", "1-11-2025", "15-11-2025 "], "order_id": [" 777.0", ""]},
+    "stock_rows": {
+        "updated_text": ["el 31 de DICIEMBRE", "30 de febrero", "hoy"],
+        "sku": ["\xa0A ", ""],
+        "sellable": [-1, 0],
+        "avg_stock": [float("nan")],
+    },
+}
+_ODD_MANIFESTS = [
+    '{"site": "CL", "month": "2025-13", "downloaded_at": "2025-12-31T08:00:00", "sales_window_months": 1}',
+    '{"site": "", "month": "2025-10", "downloaded_at": "ayer", "sales_window_months": 3}',
+    '{"site": "pe", "downloaded_at": "2026-01-31T08:00:00", "sales_window_months": "3", "more": {"a": []}}',
+    '{"site": null, "month": 202510, "sales_window_months": 2.5}',
+    '{"site": "cl"} and more',
+    '[{"site": "cl"}]',
+    "{'site': 'cl'}",
+    "{}",
+]
 
 
 def _damage(table: str, rows: list[dict], random: Random) -> None:
-    odd = {"order_rows": _ODD_SALES, "charge_rows": _ODD_CHARGES}.get(table, {})
     for previous, row in zip(rows, rows[1:]):
-        for column, choices in odd.items():
+        if row["source_file"].endswith(".json") and random.random() < 0.3:
+            row["head_text"] = random.choice(_ODD_MANIFESTS)
+        for column, choices in _ODD.get(table, {}).items():
             if random.random() < 0.06:
                 row[column] = random.choice(choices)
         for first, second in (("order_id", "pack_id"), ("sale_key", "pack_key")):
