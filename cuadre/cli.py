@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.jobs import build, close, decode, reports, validate
-from cuadre.plans.close import Close, Scope
+from cuadre.plans.close import Close
 from cuadre.plans.downloads import DownloadTables
+from cuadre.plans.selection import Scope
 from cuadre.plans.validation import Validation
 from cuadre.queries import analysis, books, ingestion, month_end, reconciliation, records, rules, streams
 from cuadre.scratch import stage

@@ -12,13 +12,14 @@ from cuadre.functions.sql import named
 from cuadre.keys import COUNTRY_MONTH, MONTH
 from cuadre.operators.close import statements
 from cuadre.operators.close.checks import publish_gate
-from cuadre.plans.close import Close, Downloads
+from cuadre.plans.close import Close
+from cuadre.plans.selection import Selection
 from cuadre.scratch import stage
 from cuadre.session import concurrently
 from cuadre.sources.datasets import Dataset
 
 
-def write_by_country(close: Downloads, output: str, results: Mapping[str, DataFrame]) -> list[Dataset]:
+def write_by_country(close: Selection, output: str, results: Mapping[str, DataFrame]) -> list[Dataset]:
     """Write each result by country and month, replacing what is stored for the closes in scope.
 
     Rows with a null store sum a whole country. They are left as they are when only some stores are in scope.
@@ -36,10 +37,10 @@ def write_by_country(close: Downloads, output: str, results: Mapping[str, DataFr
     return datasets
 
 
-def report_unusable(downloads: Downloads, output: str) -> Dataset:
+def report_unusable(close: Selection, output: str) -> Dataset:
     """Write the stores that have no usable run, and the runs from an unknown country."""
-    dataset = Dataset(downloads.spark, output, "unusable_downloads")
-    dataset.write(downloads.unusable_downloads)
+    dataset = Dataset(close.spark, output, "unusable_downloads")
+    dataset.write(close.unusable_downloads)
     return dataset
 
 

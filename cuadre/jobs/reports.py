@@ -20,6 +20,8 @@ from cuadre.sites import site_rule
 
 Section = Callable[[Close], dict[str, DataFrame]]
 
+_FINDINGS = ("orphan_charges", "unreversed_cancellations", "partial_refunds", "unknown_fees")
+
 
 def with_country_rows(rows: DataFrame, by: Sequence[str], summed: Sequence[str], **derived: str) -> DataFrame:
     """Add, with a null store, each country's sums over its stores and the rates derived from those sums."""
@@ -111,8 +113,10 @@ def _stock(close: Close) -> dict[str, DataFrame]:
 
 
 def _actions(close: Close) -> dict[str, DataFrame]:
+    """The to-do list, and the findings that have to be taken up with the platform or added to the glossary."""
     items = close.action_items.withColumns(exprs(stores="1L"))
-    return {"items": with_country_rows(items, ["code", "priority"], ["stores"])}
+    findings = {name: getattr(close, name) for name in _FINDINGS}
+    return {"items": with_country_rows(items, ["code", "priority"], ["stores"]), **findings}
 
 
 SECTIONS: dict[str, Section] = {
@@ -144,7 +148,7 @@ def write_report_set(close: Close, output: str) -> DataFrame:
         ]
 
     close.keep_books()
-    close.keep("dated_closes", "reconciled", "commission_by_order")
+    close.keep("dated_closes", "reconciled", "commission_by_order", *_FINDINGS)
     close.keep("order_metrics", "usability", "bridge_invoice", "warehouse_fee_totals", "storage_accruals")
     sections = concurrently(close.spark, *(partial(write_section, section) for section in SECTIONS))
     written = reduce(DataFrame.union, (table for tables in sections for table in tables))

@@ -12,7 +12,7 @@ from cuadre.functions.numbers import ratio
 from cuadre.functions.sql import array, exprs, first_match, literal, named, only, record
 from cuadre.keys import CLOSE, COUNTRY_MONTH
 from cuadre.operators.close.billing import BILLS_OF_MONTH
-from cuadre.operators.skew import attach
+from cuadre.operators.close.selection import with_country_figures
 from cuadre.sites import site_rule, within
 
 # The share of gross sales that Mexican withholding should come to, and how far from none it may be elsewhere.
@@ -101,7 +101,7 @@ def publish_gate(checks: DataFrame, strict: bool = True) -> DataFrame:
     decisions = {f"array_contains(blocking, '{STORE_USABLE}')": "excluded"}
     if strict:
         decisions["size(blocking) > 0"] = "blocked"
-    judged = (
+    decided = (
         checks.groupBy(*CLOSE)
         .agg(
             *named(
@@ -112,7 +112,5 @@ def publish_gate(checks: DataFrame, strict: bool = True) -> DataFrame:
         )
         .withColumns(exprs(decision=first_match(decisions, "published")))
     )
-    countries = judged.groupBy(*COUNTRY_MONTH).agg(
-        *named(combined_published="bool_or(decision = 'published') AND NOT bool_or(decision = 'blocked')")
-    )
-    return attach(judged, countries, COUNTRY_MONTH)
+    all_clear = "bool_or(decision = 'published') AND NOT bool_or(decision = 'blocked')"
+    return with_country_figures(decided, combined_published=all_clear)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_of, months_later
 from cuadre.functions.sql import array, first_match, is_in, named, only, record
-from cuadre.keys import CLOSE, RUN
+from cuadre.keys import CLOSE, COUNTRY_MONTH, RUN
 from cuadre.sites import SITES, site_rule
 
 # What a close needs to know about its run; see :func:`cuadre.sources.catalog.runs`.
@@ -85,6 +85,14 @@ def per_close(closes: DataFrame, rows: DataFrame, **aggregates: str) -> DataFram
     return padded.groupBy(*CLOSE).agg(*named(**aggregates))
 
 
+def with_country_figures(rows: DataFrame, **aggregates: str) -> DataFrame:
+    """Add aggregates over all of a country's rows for the month.
+
+    They are broadcast: there is one row per known country and calendar month, however many stores there are.
+    """
+    return rows.join(rows.groupBy(*COUNTRY_MONTH).agg(*named(**aggregates)).hint("broadcast"), list(COUNTRY_MONTH))
+
+
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Join tables of at most one row per close onto the first. Of columns that repeat, the earliest is kept."""
     for other in others:

@@ -13,8 +13,7 @@ from cuadre.keys import CLOSE, COUNTRY_MONTH, MONTH
 from cuadre.operators.close.products import with_unit_cost
 from cuadre.operators.close.selection import rows_of_closes
 from cuadre.operators.skew import Groups, attach, by_group_size
-
-STOCK_STATES = ("in_transit", "transfer", "returned", "sellable", "unsellable", "lost", "in_review", "cancelled")
+from cuadre.sources.schemas import STOCK_STATES
 
 # The platform reports the sales of this many days before the snapshot.
 SALES_WINDOW_DAYS = 30

@@ -9,7 +9,7 @@ from cuadre.functions.numbers import divide_to_cents, further_apart, money, rati
 from cuadre.functions.sql import exprs, named, only
 from cuadre.keys import CLOSE, COUNTRY_MONTH
 from cuadre.operators.close.ledger import GROSS_COMMISSION
-from cuadre.operators.skew import attach
+from cuadre.operators.close.selection import with_country_figures
 from cuadre.sites import site_rule
 
 # An imputed commission rate this far below the lowest measured one suggests that the tax rate has changed.
@@ -96,10 +96,9 @@ def trend_rates() -> dict[str, str]:
 
 def monthly_trend(months: DataFrame) -> DataFrame:
     """Rates per month. The first and last month that a country's exports reach are cut off, and marked so."""
-    reach = months.groupBy(*COUNTRY_MONTH).agg(*named(first_month="min(sale_month)", last_month="max(sale_month)"))
     is_partial = "sale_month IN (first_month, last_month) AND sale_month <> period"
     return (
-        attach(months, reach, COUNTRY_MONTH)
+        with_country_figures(months, first_month="min(sale_month)", last_month="max(sale_month)")
         .withColumns(exprs(**trend_rates(), is_partial=is_partial))
         .drop("first_month", "last_month")
     )

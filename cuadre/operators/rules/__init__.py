@@ -1 +1 @@
-"""The accounting rules for Mexican sales exports. Each download is judged on its own, and missing amounts stay null."""
+"""The accounting rules for Mexican sales exports. Each download is taken on its own, and missing amounts stay null."""

@@ -45,12 +45,12 @@ def allocate_packages(order_rows: DataFrame) -> DataFrame:
 
     def allocate(rows: DataFrame, groups: Groups) -> DataFrame:
         sales = with_package_roles(clean_sales(groups.gather(rows, ["source_file"])), groups)
-        return _share_over_survivors(_judge_returns(sales, groups), groups)
+        return _share_over_survivors(_mark_returns(sales, groups), groups)
 
     return by_group_size(order_rows, ["source_file"], allocate)
 
 
-def _judge_returns(sales: DataFrame, groups: Groups) -> DataFrame:
+def _mark_returns(sales: DataFrame, groups: Groups) -> DataFrame:
     """Mark the returned products of refunded packages, and the packages whose refund leaves nothing to split."""
     child, parent = "row_role = 'package_child'", "row_role = 'package_parent'"
     went_back = f"{child} AND {mentions('status', *RETURNED_WORDS)} AND NOT {mentions('status', *STILL_PAID_PHRASES)}"
@@ -76,12 +76,12 @@ def _judge_returns(sales: DataFrame, groups: Groups) -> DataFrame:
     ).drop("went_back", "returned_children", "refunds")
 
 
-def _share_over_survivors(judged: DataFrame, groups: Groups) -> DataFrame:
+def _share_over_survivors(marked: DataFrame, groups: Groups) -> DataFrame:
     pots = {name: name for name in AMOUNTS} | {
         "revenue": "IF(has_refund, coalesce(revenue, 0) + refund, revenue)",
         "refund": only("refund", "NOT has_refund"),
     }
-    shares = share_out(judged, groups, _PACKAGE, ["coalesce(units, 1) * coalesce(unit_price, 0)"], pots)
+    shares = share_out(marked, groups, _PACKAGE, ["coalesce(units, 1) * coalesce(unit_price, 0)"], pots)
     weightless = only("'no_unit_prices_to_split_on'", "children > 0 AND NOT shared")
     return (
         shares.where("NOT (shared AND is_payer)")

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.sql import named
+from cuadre.functions.sql import exprs, named
 from cuadre.scratch import stage
 
 # Session setting: the most rows that one group may send to a single task.
@@ -82,7 +82,11 @@ class SmallGroups(Groups):
 
 
 class LargeGroups(Groups):
-    """The same operations with no group ever in one task."""
+    """The same operations with no group ever in one task.
+
+    What is joined back is staged first. Spark then knows its size: a few groups are broadcast and the rows
+    stay where they are, while many are shuffled, with any hot one split.
+    """
 
     def __init__(self, task_rows: int):
         self._task_rows = max(task_rows, 1)
@@ -92,16 +96,17 @@ class LargeGroups(Groups):
 
     def totals(self, rows: DataFrame, keys: Keys, **aggregates: str) -> DataFrame:
         rows = stage(rows)
-        return attach(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)
+        return attach(rows, stage(rows.groupBy(*keys).agg(*named(**aggregates))), keys)
 
     def number(self, rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
+        ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         # Range bounds are sampled, so the slices are written down before anything counts on them.
-        sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
+        sliced = stage(ordered.withColumns(exprs(slice="spark_partition_id()", serial="monotonically_increasing_id()")))
         piece = [*keys, "slice"]
-        earlier = f"sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY slice) - count AS earlier"
-        offsets = sliced.groupBy(*piece).count().selectExpr(*piece, earlier).where("earlier > 0")
-        numbered = attach(SmallGroups().number(sliced, piece, order, name), offsets, piece)
-        return numbered.withColumn(name, F.expr(f"{name} + coalesce(earlier, 0)")).drop("slice", "earlier")
+        pieces = sliced.groupBy(*piece).agg(*named(piece_rows="count(*)", first_serial="min(serial)"))
+        earlier_rows = f"sum(piece_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY slice) - piece_rows"
+        shifts = stage(pieces.select(*piece, *named(shift=f"{earlier_rows} + 1 - first_serial")))
+        return attach(sliced, shifts, piece).withColumn(name, F.expr("serial + shift")).drop("slice", "serial", "shift")
 
     def previous(self, rows: DataFrame, keys: Keys, order: Order, value: str, name: str) -> DataFrame:
         numbered = stage(self.number(rows, keys, order, "turn"))
@@ -122,14 +127,16 @@ def by_group_size(
 ) -> DataFrame:
     """Apply a transform that never looks beyond one ``scope`` value, choosing its means by that value's size.
 
-    ``census`` is counted instead of ``rows`` where that is cheaper. For each scope value it must have at
-    least as many rows as the largest group that the transform forms.
+    ``census`` is counted instead of ``rows`` where those are costly to compute. For each scope value it must
+    have at least as many rows as the largest group that the transform forms.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
     hot = (rows if census is None else census).groupBy(*scope).count().where(f"count > {limit}").drop("count")
     if hot.isEmpty():
         return transform(rows, SmallGroups())
     hot = stage(hot)
+    if census is not None:
+        rows = stage(rows)
     ordinary = transform(attach(rows, hot, scope, "left_anti"), SmallGroups())
     oversized = transform(attach(rows, hot, scope, "left_semi"), LargeGroups(limit))
     return ordinary.unionByName(oversized)

@@ -6,359 +6,14 @@ what its branches share.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from cuadre.functions.numbers import total
-from cuadre.functions.sql import is_in, only
-from cuadre.keys import CLOSE, RUN
-from cuadre.lazy import Steps, step
-from cuadre.operators.close import (
-    actions,
-    audits,
-    billing,
-    cash,
-    checks,
-    fees,
-    ledger,
-    products,
-    returns,
-    sales,
-    selection,
-    statements,
-    stock,
-    trend,
-)
+from cuadre.functions.sql import only
+from cuadre.keys import CLOSE
+from cuadre.lazy import step
+from cuadre.operators.close import actions, checks, products, returns, statements
 from cuadre.operators.close.selection import per_close, side_by_side
-from cuadre.operators.skew import Groups, by_group_size
-from cuadre.scratch import stage
-from cuadre.sources import catalog, feeds
-from cuadre.sources.tables import Tables
-
-
-@dataclass(frozen=True)
-class Scope:
-    """Which closes to work on: months as ``YYYY-MM``, stores and countries. An empty list means all."""
-
-    periods: Sequence[str] = ()
-    stores: Sequence[str] = ()
-    sites: Sequence[str] = ()
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows in scope, judged by whichever of the three columns they have."""
-        for column, wanted in (("period", self.periods), ("store", self.stores), ("site", self.sites)):
-            if wanted and column in rows.columns:
-                rows = rows.where(is_in(column, wanted))
-        return rows
-
-
-class Downloads(Steps):
-    """The listing of the download tree, and the run that each close uses."""
-
-    def __init__(self, tables: Tables, scope: Scope = Scope()):
-        super().__init__(tables.spark)
-        self.tables = tables
-        self.scope = scope
-
-    def table(self, name: str) -> DataFrame:
-        """An input table, without the stores that are out of scope."""
-        return self.scope.narrow(self.tables[name])
-
-    @step
-    def files(self) -> DataFrame:
-        return catalog.with_notices(catalog.describe_files(self.tables["export_files"], self.tables.glossary))
-
-    @step
-    def exports(self) -> DataFrame:
-        return self.files.where("is_export")
-
-    @step
-    def runs(self) -> DataFrame:
-        return catalog.runs(self.files)
-
-    @step
-    def missing_exports(self) -> DataFrame:
-        return catalog.missing_exports(self.runs, self.exports)
-
-    @step
-    def unusable_downloads(self) -> DataFrame:
-        return self.scope.narrow(selection.unusable_downloads(self.runs))
-
-    @step
-    def closes(self) -> DataFrame:
-        return stage(self.scope.narrow(selection.select_runs(self.runs)))
-
-    @step
-    def dated_closes(self) -> DataFrame:
-        return billing.with_cycle_day(self.closes, self.table("charge_rows"), self.exports)
-
-
-class Books(Downloads):
-    """Each close's sales, charges and cash, and how they tie to each other."""
-
-    @step
-    def sales(self) -> DataFrame:
-        return sales.close_sales(self.table("order_rows"), self.closes)
-
-    @property
-    def month_sales(self) -> DataFrame:
-        return self.sales.where("in_period")
-
-    @step
-    def ledger(self) -> DataFrame:
-        return ledger.charge_ledger(self.table("charge_rows"), self.closes, self.tables.glossary)
-
-    @property
-    def month_charges(self) -> DataFrame:
-        return self.ledger.where("in_period")
-
-    @step
-    def order_keys(self) -> DataFrame:
-        return ledger.order_keys(self.sales)
-
-    @step
-    def matched(self) -> DataFrame:
-        return ledger.match_charges(self.ledger, self.order_keys)
-
-    @property
-    def month_matched(self) -> DataFrame:
-        """Charges matched at least against the month's own sales, which are a fraction of the export."""
-        if self.is_kept("matched"):
-            return self.matched
-        return ledger.match_charges(self.ledger, ledger.order_keys(self.month_sales))
-
-    @property
-    def linked(self) -> DataFrame:
-        return ledger.linked_charges(self.month_matched)
-
-    @step
-    def commission_by_order(self) -> DataFrame:
-        return ledger.commission_by_order(self.linked)
-
-    @step
-    def movements(self) -> DataFrame:
-        return feeds.cash_movements(self.table("cash_lines"))
-
-    @step
-    def usability(self) -> DataFrame:
-        return sales.sales_usability(self.sales, self.closes)
-
-    @step
-    def sales_totals(self) -> DataFrame:
-        return sales.sales_totals(self.month_sales, self.closes)
-
-    @step
-    def order_shapes(self) -> DataFrame:
-        return sales.order_shapes(self.month_sales, self.closes)
-
-    @step
-    def sales_metrics(self) -> DataFrame:
-        return side_by_side(self.sales_totals, self.order_shapes)
-
-    @step
-    def order_metrics(self) -> DataFrame:
-        return fees.linked_fee_metrics(self.linked, self.sales_totals, self.closes)
-
-    @step
-    def bill_metrics(self) -> DataFrame:
-        return fees.bill_metrics(self.month_charges, self.closes, self.tables.glossary)
-
-    @step
-    def unknown_fees(self) -> DataFrame:
-        return fees.unknown_fees(self.month_charges)
-
-    @step
-    def fee_detail(self) -> DataFrame:
-        return fees.fee_detail(self.month_charges, self.sales_totals)
-
-    @step
-    def fee_basis_compare(self) -> DataFrame:
-        return fees.fee_basis_compare(side_by_side(self.order_metrics, self.bill_metrics), self.tables.glossary)
-
-    @step
-    def cycles(self) -> DataFrame:
-        return billing.billing_cycles(self.dated_closes)
-
-    @step
-    def bill_payments(self) -> DataFrame:
-        self.keep("dated_closes")
-        return billing.bill_payments(self.cycles, self.table("payment_rows"), self.exports, self.ledger)
-
-    @step
-    def bridge_invoice(self) -> DataFrame:
-        return billing.bridge_invoice(self.bill_metrics, self.bill_payments)
-
-    @step
-    def warehouse_fee_totals(self) -> DataFrame:
-        self.keep("dated_closes")
-        rows = self.table("warehouse_fee_rows")
-        return billing.warehouse_fee_totals(self.dated_closes, rows, self.exports, self.bill_metrics)
-
-    @step
-    def storage_accruals(self) -> DataFrame:
-        self.keep("dated_closes")
-        rows = self.table("storage_rows")
-        return billing.storage_accrual_compare(
-            self.dated_closes, self.exports, feeds.storage_totals(rows), feeds.storage_daily(rows), self.ledger
-        )
-
-    @step
-    def settlements(self) -> DataFrame:
-        return cash.month_settlements(self.movements, self.closes)
-
-    @step
-    def settlement_stats(self) -> DataFrame:
-        self.keep("settlements")
-        stats = side_by_side(cash.settlement_totals(self.settlements), cash.withholding_spread(self.settlements))
-        return stats.fillna(0, ["rated", "at_median"])
-
-    @step
-    def feed_tax(self) -> DataFrame:
-        return cash.settlement_totals(self.settlements).selectExpr(*CLOSE, "tax AS feed_tax")
-
-    @step
-    def reconciled(self) -> DataFrame:
-        return cash.cash_reconciliation(self.month_sales, self.month_matched, cash.settled_payments(self.movements))
-
-    @step
-    def top_cash_differences(self) -> DataFrame:
-        return cash.top_cash_differences(stage(self.reconciled.where("outcome = 'differ'")))
-
-    @step
-    def payment_clusters(self) -> DataFrame:
-        return cash.payment_clusters(self.sales, self.ledger, cash.settled_payments(self.movements))
-
-    @step
-    def orphan_charges(self) -> DataFrame:
-        return audits.orphan_charges(self.matched)
-
-    @step
-    def unreversed_cancellations(self) -> DataFrame:
-        return audits.unreversed_cancellations(self.month_sales, self.matched)
-
-    @step
-    def partial_refunds(self) -> DataFrame:
-        received = cash.cash_by_payment(self.movements)
-        return audits.partial_refund_audit(self.month_sales, self.ledger, self.matched, received)
-
-    @step
-    def bridge_tax(self) -> DataFrame:
-        agreement = statements.commission_agreement(self.month_sales, self.commission_by_order, self.closes)
-        return statements.bridge_tax(side_by_side(self.order_metrics, self.feed_tax, agreement))
-
-    def keep_books(self) -> None:
-        """Stage the row-level tables that nearly every figure is drawn from."""
-        self.keep("sales", "ledger", "movements")
-        self.keep("matched", "sales_totals", "bill_metrics")
-
-
-class Analysis(Books):
-    """Returns, profit per product, trends and stock."""
-
-    @step
-    def inspections(self) -> DataFrame:
-        return feeds.return_inspections(self.table("inspection_rows"), self.tables.glossary)
-
-    @step
-    def inspected_units(self) -> DataFrame:
-        return returns.inspected_units(self.inspections, self.closes)
-
-    @step
-    def inspection_summary(self) -> DataFrame:
-        return returns.inspection_summary(self.inspected_units)
-
-    @step
-    def abnormal_outcomes(self) -> DataFrame:
-        return returns.with_outcome(self.month_sales.where("abnormal"), self.inspections, self.tables.glossary)
-
-    @step
-    def returns_by_status(self) -> DataFrame:
-        return returns.returns_by_status(self.month_sales, self.tables.glossary)
-
-    @step
-    def stock_outcomes(self) -> DataFrame:
-        return returns.stock_outcomes(self.month_sales, self.closes, self.tables.glossary)
-
-    @step
-    def returns_kpis(self) -> DataFrame:
-        return side_by_side(returns.with_return_rates(self.order_metrics), self.stock_outcomes)
-
-    @step
-    def commission_split(self) -> DataFrame:
-        return self._split(products.split_commission)
-
-    @step
-    def packages_split(self) -> DataFrame:
-        return self._split(products.split_commission, products.split_packages)
-
-    @step
-    def exchanges_split(self) -> DataFrame:
-        return self._split(products.split_commission, products.split_packages, products.split_exchanges)
-
-    @step
-    def product_sales(self) -> DataFrame:
-        return self._costed(self.exchanges_split)
-
-    @step
-    def cost_of_goods(self) -> DataFrame:
-        goods = self._within_runs(self.month_sales, products.without_package_parents)
-        return per_close(self.closes, self._costed(goods), cogs=total("cogs"))
-
-    @step
-    def sale_months(self) -> DataFrame:
-        return trend.monthly_commission(self.sales, self.matched)
-
-    @step
-    def trend(self) -> DataFrame:
-        self.keep("sale_months")
-        return trend.monthly_trend(self.sale_months)
-
-    @step
-    def store_comparison(self) -> DataFrame:
-        return trend.store_comparison(side_by_side(self.order_metrics, self.usability).where("usable"))
-
-    @step
-    def trailing_sales(self) -> DataFrame:
-        return stock.trailing_sales(self.sales, stock.snapshot_days(self.table("stock_rows"), self.closes))
-
-    @step
-    def listings(self) -> DataFrame:
-        return stock.close_listings(self.table("stock_rows"), self.closes)
-
-    @step
-    def sku_stock(self) -> DataFrame:
-        return stock.stock_reconciliation(self.listings, self.trailing_sales, self.month_sales)
-
-    @step
-    def valued_stock(self) -> DataFrame:
-        return stock.with_stock_value(self.sku_stock, self.table("unit_costs"))
-
-    @step
-    def stock_worklist(self) -> DataFrame:
-        self.keep("sku_stock")
-        return stock.stock_worklist(self.sku_stock)
-
-    @step
-    def stock_structure(self) -> DataFrame:
-        return stock.stock_structure(self.listings, self.trailing_sales)
-
-    def _split(self, *splits: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-        self.keep("commission_by_order")
-        return self._within_runs(products.with_billed_commission(self.month_sales, self.commission_by_order), *splits)
-
-    def _within_runs(self, rows: DataFrame, *transforms: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-        def chain(part: DataFrame, groups: Groups) -> DataFrame:
-            for transform in transforms:
-                part = transform(part, groups)
-            return part
-
-        return by_group_size(rows, RUN, chain, census=self.table("order_rows"))
-
-    def _costed(self, rows: DataFrame) -> DataFrame:
-        judged = returns.with_outcome(rows, self.inspections, self.tables.glossary)
-        return products.with_cost_of_goods(judged, self.table("unit_costs"))
+from cuadre.plans.analysis import Analysis
 
 
 class Close(Analysis):
@@ -375,6 +30,7 @@ class Close(Analysis):
 
     @step
     def profit(self) -> DataFrame:
+        """The usable closes' earnings with their cost of goods."""
         return self._figures("earnings", "cost_of_goods").where("usable")
 
     @step

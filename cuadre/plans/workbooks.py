@@ -60,7 +60,7 @@ class Exports(Sheets):
     @step
     def verdicts(self) -> DataFrame:
         self._keep_decoded()
-        return workbooks.judge_files(self.files, self.headers, self.rows.where("sheet IS NULL"), self.sales_sheet)
+        return workbooks.screen_files(self.files, self.headers, self.rows.where("sheet IS NULL"), self.sales_sheet)
 
     @step
     def order_rows(self) -> DataFrame:

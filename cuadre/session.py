@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -20,7 +20,7 @@ TUNING = {
     # These tables compress well, so their size on disk understates what a broadcast would have to hold.
     "spark.sql.sources.fileCompressionFactor": "8",
     # Rows are small but costly to parse and sort, so even a small shuffle is worth spreading over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # HotSpot never compiles a longer method, so a wide parsing stage is faster split up than fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferred not-null filters would run the text parsers a second time for every join key.
@@ -29,6 +29,12 @@ TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+LARGE_INPUT_BYTES = 2**30
+LARGE_INPUT_TUNING = {
+    # A join that turns into a broadcast after its shuffle gets about one task per key, and is never split.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 # So much Parquet unpacks to a shuffle partition that a task can sort in memory.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
@@ -42,16 +48,18 @@ STARTUP_TUNING = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
     """Apply the library's preferred settings, leaving alone any that the session already sets."""
-    for key, value in TUNING.items():
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Unless the session fixes their number, let shuffles start with enough partitions for an input of this size."""
+def tune_for_input(spark: SparkSession, input_bytes: int) -> None:
+    """Prepare for an input of this size. Shuffles get enough partitions, unless the session fixes their number."""
+    if input_bytes > LARGE_INPUT_BYTES:
+        tune(spark, LARGE_INPUT_TUNING)
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
         needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)

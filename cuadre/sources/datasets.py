@@ -80,7 +80,7 @@ class Dataset:
             return
         partition_by = self._stored_layout()["partition_by"]
         rows = rows if staged else stage(rows)
-        keys = (rows if replaced is None else replaced).select(*key).distinct()
+        keys = stage((rows if replaced is None else replaced).select(*key).distinct())
         stored = self.read_near(keys, key)
         outgoing = attach(stored, keys, key, "left_semi")
         touched = stage(outgoing.select(*partition_by).union(rows.select(*partition_by)).distinct())

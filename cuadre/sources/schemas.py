@@ -17,6 +17,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# The states that a unit in the platform's warehouse can be in.
+STOCK_STATES = ("in_transit", "transfer", "returned", "sellable", "unsellable", "lost", "in_review", "cancelled")
+
 _TEXT, _COUNT, _MONEY, _DAY, _TIME = StringType(), LongType(), DecimalType(18, 2), DateType(), TimestampNTZType()
 
 
@@ -59,7 +62,7 @@ SCHEMAS = {
     "stock_rows": _table(
         *_ORIGIN,
         (_TEXT, "updated_text listing_code sku title listing_status"),
-        (_COUNT, "in_transit transfer returned sellable unsellable lost in_review cancelled"),
+        (_COUNT, " ".join(STOCK_STATES)),
         (_COUNT, "aged good boost to_list to_discard sales30_units"),
         (_MONEY, "sales30_amount"),
         (DoubleType(), "avg_stock"),

@@ -11,7 +11,7 @@ from cuadre.filesystem import Location
 from cuadre.glossary import Glossary
 from cuadre.keys import ROW
 from cuadre.lazy import Steps, step
-from cuadre.session import size_shuffles, tune
+from cuadre.session import tune, tune_for_input
 from cuadre.sources.schemas import SCHEMAS, require_columns
 
 # By default a file stream ignores a file that is a week older than the newest one, as a copied download may be.
@@ -53,7 +53,7 @@ class ParquetTables(Tables):
         path = f"{self._folder}/{name}.parquet"
         table = require_columns(self.spark.read.parquet(path), name)
         files, size = Location(self.spark, path).extent()
-        size_shuffles(self.spark, size)
+        tune_for_input(self.spark, size)
         cores, splits = self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SPLIT_BYTES
         if name == "workbooks" and files < cores:
             return table.repartition(max(cores, splits), "source_file")

@@ -12,9 +12,8 @@ from cuadre.functions.text import matches, trimmed, trimmed_or_null
 from cuadre.glossary import Glossary
 from cuadre.keys import RUN
 from cuadre.operators.charges import CREDIT_NOTE, INVOICE
-from cuadre.operators.close.stock import STOCK_STATES
 from cuadre.operators.skew import attach
-from cuadre.sources.schemas import SCHEMAS
+from cuadre.sources.schemas import SCHEMAS, STOCK_STATES
 from cuadre.sources.sheets import BILL_SHEET, SHEET, pick_columns
 
 # The reports whose rows are kept as records, and the document type of those that are bills.
@@ -65,7 +64,7 @@ def table_rows(table: str, body: DataFrame, mapped_fields: DataFrame, **given: s
     return picked.select(*named(**{name: columns[name] for name in schema.names}))
 
 
-def judge_files(described: DataFrame, headers: DataFrame, errors: DataFrame, sales_sheet: str) -> DataFrame:
+def screen_files(described: DataFrame, headers: DataFrame, errors: DataFrame, sales_sheet: str) -> DataFrame:
     """For each sales, invoice and credit-note workbook: its number of records, or why it cannot be used.
 
     ``sales_sheet`` is SQL for the sheet on which a sales export is expected.

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from cuadre.glossary import MAX_TERMS, Glossary
 from cuadre.operators.snapshots import CHARGE_RECORD, newest_copies
-from cuadre.plans.close import Close, Scope
+from cuadre.plans.close import Close
+from cuadre.plans.selection import Scope
 from cuadre.plans.validation import Validation
-from cuadre.session import INPUT_BYTES_PER_PARTITION, size_shuffles
+from cuadre.session import INPUT_BYTES_PER_PARTITION, tune_for_input
 from cuadre.sources.tables import ParquetTables
 from tests.support import settings
 
@@ -57,14 +58,19 @@ def test_copies_are_thinned_out_before_they_are_shuffled(tables):
     assert re.search(r"Exchange hashpartitioning\(doc.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_the_largest_differences_are_picked_before_they_are_shuffled(plans):
+    plan = plan_of(plans["reconciled"].top_cash_differences)
+    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == len(re.findall(r"Window \[", plan)) == 2
+
+
 def test_shuffles_grow_with_the_input_unless_their_number_is_set(spark):
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     session = spark.newSession()
-    size_shuffles(session, 5000 * INPUT_BYTES_PER_PARTITION)
+    tune_for_input(session, 5000 * INPUT_BYTES_PER_PARTITION)
     assert session.conf.get(setting, None) is None
     session.conf.unset("spark.sql.shuffle.partitions")
     for partitions in (5000, 1):
-        size_shuffles(session, partitions * INPUT_BYTES_PER_PARTITION)
+        tune_for_input(session, partitions * INPUT_BYTES_PER_PARTITION)
     assert session.conf.get(setting) == "5000"
 
 

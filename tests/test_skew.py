@@ -52,12 +52,16 @@ def test_repeat(rows, groups):
     assert values(groups.repeat(rows.where("n < 12"), "n", "step"), "n step") == expected
 
 
-def test_a_large_group_is_numbered_in_several_tasks(spark, rows):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        numbered = LargeGroups(4).number(rows, ["key"], ["n"], "place").withColumn("task", F.spark_partition_id())
-        hot = sorted((row for row in numbered.collect() if row.key == "hot"), key=lambda row: row.n)
-    assert [row.place for row in hot] == list(range(1, len(hot) + 1))
-    assert len({row.task for row in hot}) > 2
+def test_a_group_that_holds_every_row_stays_spread_over_tasks(spark):
+    one_group, groups = spark.range(0, 50_000, 1, 4).selectExpr("'hot' AS key", "md5(string(id)) AS n"), LargeGroups(4)
+    # The group has to be larger than what one task reads from files or a shuffle, as a really large one is.
+    task_sizes = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}
+    with settings(spark, task_sizes):
+        numbered = groups.number(one_group, ["key"], ["n"], "figure")
+        for result in (numbered, groups.totals(one_group, ["key"], figure="count(*)")):
+            tasks = result.groupBy(F.spark_partition_id()).agg(F.count("figure"), F.max("figure")).collect()
+            assert max(task[2] for task in tasks) == 50_000
+            assert max(task[1] for task in tasks) < 15_000
 
 
 def test_only_oversized_scopes_get_the_large_treatment(spark, rows):
