@@ -16,6 +16,8 @@ PLACEHOLDERS = ("-", "--", "N/A", "n/a", "null", "None")
 TRUE_WORDS = ("si", "sí", "s", "yes", "y", "true", "1")
 FALSE_WORDS = ("no", "n", "false", "0", "no aplica")
 
+_TIDY_ID = r"^[1-9][0-9]*+\z"
+
 
 def matches(text: str, pattern: str) -> str:
     """The regular expression is found in the text."""
@@ -69,16 +71,20 @@ def flag(text: str) -> str:
     return first_match({spelled(TRUE_WORDS): True, spelled(FALSE_WORDS): False})
 
 
+def _unless_tidy_id(text: str, cleaned: str) -> str:
+    """Nearly every id is already just digits, or blank, and can skip the cleaning."""
+    return f"CASE WHEN {text} = ' ' THEN NULL WHEN {matches(text, _TIDY_ID)} THEN {text} ELSE {cleaned} END"
+
+
 def plain_id(text: str) -> str:
     """A trimmed id without the ``.0`` that a spreadsheet adds; null if nothing remains."""
-    bare = trimmed(text)
-    return f"""CASE WHEN {bare} = '' OR {bare} = '.0' THEN NULL
-        WHEN endswith({bare}, '.0') THEN substr({bare}, 1, length({bare}) - 2) ELSE {bare} END"""
+    bare = substitute(trimmed(text), r"\.0\z")
+    return _unless_tidy_id(text, only(bare, f"{bare} <> ''"))
 
 
 def canonical_id(text: str) -> str:
     """A cleaned id. A numeric one loses its leading zeros and ``.0`` without ever passing through a float."""
-    return substitute(clean_text(text), r"^0*([1-9][0-9]*+|0)(?:\.0)?\z", "$1")
+    return _unless_tidy_id(text, substitute(clean_text(text), r"^0*([1-9][0-9]*+|0)(?:\.0)?\z", "$1"))
 
 
 def short_id(key: str) -> str:

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cuadre.keys import RUN
-from cuadre.operators.skew import attach
 from cuadre.plans.validation import Validation
 from cuadre.session import concurrently
 from cuadre.sources.datasets import Dataset
@@ -16,9 +15,8 @@ from cuadre.sources.datasets import Dataset
 
 def _store_runs(rules: Validation, output: str, by_store: Mapping[str, DataFrame]) -> list[Dataset]:
     """Replace the validated downloads' rows in each dataset. Other stores' folders are not touched."""
-    runs = rules.source.select(*RUN).distinct()
     datasets = [Dataset(rules.spark, output, name, ["store"]) for name in by_store]
-    concurrently(rules.spark, *(partial(target.upsert, by_store[target.name], RUN, runs) for target in datasets))
+    concurrently(rules.spark, *(partial(target.upsert, by_store[target.name], RUN, rules.runs) for target in datasets))
     return datasets
 
 
@@ -45,7 +43,7 @@ def write_summaries(rules: Validation, output: str) -> list[Dataset]:
     results = {
         "monthly_summary": rules.monthly_summary,
         "sku_summary": rules.sku_summary,
-        "cost_breakdown": attach(rules.cost_breakdown, rules.source.select(*RUN).distinct(), RUN, "left_semi"),
+        "cost_breakdown": rules.of_validated_runs(rules.cost_breakdown),
         "row_accounting": rules.row_accounting,
         "review_lists": rules.review_lists,
     }

@@ -62,7 +62,7 @@ def score(sales: DataFrame, model: DataFrame) -> DataFrame:
     overall = model.where(f"level = '{OVERALL}'").first().factor
     scored = sales.withColumns(exprs(risk=f"{overall}D"))
     for level, keys in LEVELS.items():
-        factors = model.where(f"level = '{level}'").select(*keys, "factor")
+        factors = stage(model.where(f"level = '{level}'").select(*keys, "factor"))
         scored = attach(scored, factors, keys).withColumns(exprs(risk="risk * coalesce(factor, 1)")).drop("factor")
     return scored.withColumns(exprs(risk="least(risk, 1D)"))
 

@@ -24,13 +24,9 @@ def is_reversal(detail: str = "detail") -> str:
     return f"coalesce(startswith({detail}, '{REVERSAL_PREFIX}'), false)"
 
 
-def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
-    """Make ids exact, clean the text, and add the charge month and a fee category.
-
-    The category comes from the longest glossary phrase in the description, whatever its case and accents,
-    so a reversal's phrase beats the fee's phrase inside it.
-    """
-    cleaned = charge_rows.withColumns(
+def tidy_charges(charge_rows: DataFrame) -> DataFrame:
+    """Make ids exact, clean the text, and add the charge month and any seller that the file name gives."""
+    return charge_rows.withColumns(
         exprs(
             **{name: canonical_id(name) for name in CHARGE_IDS},
             **{name: clean_text(name) for name in _TEXTS},
@@ -38,6 +34,14 @@ def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
             charge_month=month_of("charged_at"),
         )
     )
+
+
+def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
+    """Tidy the charges and add a fee category.
+
+    The category comes from the longest glossary phrase in the description, whatever its case and accents,
+    so a reversal's phrase beats the fee's phrase inside it.
+    """
     category = only(glossary.longest_inside("phrase", "wording", "other"), "wording IS NOT NULL")
-    worded = with_computed(cleaned, "wording", collapsed(folded("detail")))
+    worded = with_computed(tidy_charges(charge_rows), "wording", collapsed(folded("detail")))
     return worded.withColumns(exprs(category=category)).drop("wording")

@@ -68,7 +68,7 @@ def unreversed_cancellations(month_sales: DataFrame, matched: DataFrame) -> Data
     )
 
 
-def partial_refund_audit(month_sales: DataFrame, ledger: DataFrame, matched: DataFrame, cash: DataFrame) -> DataFrame:
+def partial_refund_audit(month_sales: DataFrame, charges: DataFrame, matched: DataFrame, cash: DataFrame) -> DataFrame:
     """Partly refunded sales whose commission the export deducts twice, once as a fee and once inside the refund.
 
     A finding is ``accepted``, and its commission added back to profit, if the cash exceeds the payout by
@@ -83,7 +83,7 @@ def partial_refund_audit(month_sales: DataFrame, ledger: DataFrame, matched: Dat
         .agg(*named(**totals("gmv", "fee_and_tax", "refund", "payout")))
     )
     given_back = (
-        ledger.where("reverses_id IS NOT NULL")
+        charges.where("reverses_id IS NOT NULL")
         .groupBy(*MONTH, *named(charge_id="reverses_id"))
         .agg(*named(given_back=total("-amount")))
     )

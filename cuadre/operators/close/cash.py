@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import falls_in, month_of
-from cuadre.functions.numbers import money, ratio, total, total_count, total_or_null, totals
+from cuadre.functions.numbers import money, ratio, total, total_or_null, totals
 from cuadre.functions.sql import exprs, first_match, named, only
 from cuadre.functions.text import matches
 from cuadre.keys import CLOSE, MONTH, ROW, RUN
@@ -157,6 +157,7 @@ def order_to_cash_lag(reconciled: DataFrame) -> DataFrame:
 
 
 def _order_node(key: str) -> str:
+    """Order keys and payment ids are kept apart by a letter. Order keys sort first, so one of them names a cluster."""
     return f"concat('o', {key})"
 
 
@@ -164,41 +165,35 @@ def _payment_node(payment_id: str) -> str:
     return f"concat('p', {payment_id})"
 
 
-def _links(sales: DataFrame, ledger: DataFrame) -> DataFrame:
+def _links(sales: DataFrame, charges: DataFrame) -> DataFrame:
     """The pairs of order keys and payment ids that one sale or one charge ties together."""
     by_sale = sales.selectExpr(*MONTH, f"{_order_node('order_id')} AS node", f"{_order_node('pack_id')} AS neighbour")
     others = f"explode(array({_order_node('pack_key')}, {_payment_node('payment_id')}))"
-    by_charge = ledger.selectExpr(*MONTH, _order_node("coalesce(sale_key, pack_key)"), others)
-    return by_sale.union(by_charge)
+    return by_sale.union(charges.selectExpr(*MONTH, _order_node("coalesce(sale_key, pack_key)"), others))
 
 
-def payment_clusters(sales: DataFrame, ledger: DataFrame, settled: DataFrame) -> DataFrame:
+def payment_clusters(sales: DataFrame, charges: DataFrame, settled: DataFrame) -> DataFrame:
     """Reconcile whole groups of sales that shared packs and payments tie together, however long the chain.
 
     One payment for two orders shows as two differences row by row, and as none for the group.
     """
-    components = connected_components(_links(sales, ledger), MONTH)
-    sold = sales.selectExpr(*CLOSE, "least(order_id, pack_id) AS order_key", "in_period", "payout", "1 AS sale_rows")
-    charged = ledger.selectExpr(*CLOSE, "least(sale_key, pack_key) AS order_key")
-    orders = sold.unionByName(charged, allowMissingColumns=True).where("order_key IS NOT NULL")
-    payments = attach(ledger.where("payment_id IS NOT NULL").select(*CLOSE, "payment_id").distinct(), settled, _PAYMENT)
-    members = orders.unionByName(payments, allowMissingColumns=True).withColumns(
-        exprs(node=f"coalesce({_order_node('order_key')}, {_payment_node('payment_id')})")
-    )
+    components = connected_components(_links(sales, charges), MONTH)
+    sold = sales.select(*CLOSE, "in_period", "payout", *named(node=_order_node("coalesce(order_id, pack_id)")))
+    payments = charges.where("payment_id IS NOT NULL").select(*CLOSE, "payment_id").distinct()
+    paid = attach(payments, settled, _PAYMENT).withColumns(exprs(node=_payment_node("payment_id")))
     return (
-        attach(members, components, [*MONTH, "node"])
+        attach(sold.unionByName(paid, allowMissingColumns=True), components, [*MONTH, "node"])
         .groupBy(*CLOSE, *named(cluster="coalesce(component, node)"))
         .agg(
             *named(
-                cluster_key="min(order_key)",
                 in_period="bool_or(in_period)",
-                sale_rows=total_count("sale_rows"),
+                sale_rows="count(payout)",
                 payments="count(payment_id)",
                 payout=total("payout"),
                 cash=total_or_null("cash"),
             )
         )
-        .where("in_period")
-        .withColumns(exprs(agrees=within("order_tolerance", "cash - payout")))
+        .where("in_period AND cluster IS NOT NULL")
+        .withColumns(exprs(cluster_key="substr(cluster, 2)", agrees=within("order_tolerance", "cash - payout")))
         .drop("cluster", "in_period")
     )

@@ -21,19 +21,23 @@ GROSS_COMMISSION = "bucket = 'commission' AND NOT is_reversal"
 _KEY_FACTS = ("known", "in_month", "owner", "months")
 
 
-def charge_ledger(charge_rows: DataFrame, closes: DataFrame, glossary: Glossary) -> DataFrame:
-    """All invoice and credit-note lines of each close's run, classified by the exact name of their ``fee``.
-
-    A reversal takes the fee and channel of the charge that it points to, the last one if several have that
-    id. Failing that, its own name gives the fee. A name that the glossary lacks stays visible as unclassified.
-    """
-    lines = rows_of_closes(charge_rows.where("amount IS NOT NULL"), closes).select(
+def charge_lines(charge_rows: DataFrame, closes: DataFrame) -> DataFrame:
+    """The invoice and credit-note lines of each close's run that have an amount; ``in_period`` goes by charge date."""
+    return rows_of_closes(charge_rows.where("amount IS NOT NULL"), closes).select(
         *CLOSE,
         *ROW,
         *("doc", "invoice_no", "detail", "channel", "status", "charged_at", "sold_at", "amount"),
         *named(**{name: plain_id(name) for name in CHARGE_IDS}),
         *named(in_period=falls_in("charged_at"), is_reversal=is_reversal()),
     )
+
+
+def charge_ledger(lines: DataFrame, glossary: Glossary) -> DataFrame:
+    """The lines, classified by the exact name of their ``fee``.
+
+    A reversal takes the fee and channel of the charge that it points to, the last one if several have that
+    id. Failing that, its own name gives the fee. A name that the glossary lacks stays visible as unclassified.
+    """
     parents = (
         lines.where("charge_id IS NOT NULL")
         .groupBy(*MONTH, *named(reverses_id="charge_id"))

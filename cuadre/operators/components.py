@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cuadre.functions.sql import named
@@ -14,7 +15,7 @@ from cuadre.scratch import stage
 def connected_components(edges: DataFrame, scope: Keys) -> DataFrame:
     """Give every ``node`` of an edge (``node``, ``neighbour``) the ``component`` it lies in.
 
-    A component is named by one of its nodes. Each ``scope`` value has a graph of its own: one that fits a
+    A component is named by its smallest node. Each ``scope`` value has a graph of its own: one that fits a
     task is solved there, and a larger one is contracted across the cluster.
     """
 
@@ -28,8 +29,9 @@ def _solve_in_task(edges: DataFrame, scope: Keys) -> DataFrame:
     """Hook each tree under the smallest one that it touches and flatten the trees, until no edge joins two."""
 
     def label(key: tuple, graph: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays(graph["node"].chunks + graph["neighbour"].chunks).dictionary_encode()
-        nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+        ends = pa.concat_arrays(graph["node"].chunks + graph["neighbour"].chunks)
+        nodes = ends.unique().sort()
+        pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
         root = np.arange(len(nodes))
         while ((roots := root[pairs])[0] != roots[1]).any():
             np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
@@ -68,4 +70,6 @@ def _contract(edges: DataFrame, scope: Keys) -> DataFrame:
         later = components.selectExpr(*scope, "node AS component", "component AS final")
         followed = attach(renaming, later, [*scope, "component"])
         components = followed.selectExpr(*node, "coalesce(final, component) AS component")
-    return components
+    components = stage(components)
+    smallest = stage(components.groupBy(*scope, "component").agg(*named(smallest="min(node)")))
+    return attach(components, smallest, [*scope, "component"]).selectExpr(*node, "smallest AS component")

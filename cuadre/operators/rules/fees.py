@@ -101,17 +101,18 @@ def cost_breakdown(invoices: DataFrame) -> DataFrame:
     )
 
 
-def charge_detail(invoices: DataFrame, listings: DataFrame) -> DataFrame:
+def charge_detail(invoices: DataFrame, listings: DataFrame, source: DataFrame) -> DataFrame:
     """The working ledger: each invoice line with its posting code, SKU, short ids, sequence and tax.
 
     A charge voided by credit note is deducted in its own month, and only if it can be traced to a SKU.
+    ``source`` is the raw lines, which bound how many any order can have.
     """
 
     def number(rows: DataFrame, groups: Groups) -> DataFrame:
         return groups.number(rows, [*RUN, "short_sale"], ROW, "charge_seq")
 
     shortened = invoices.withColumns(exprs(short_sale=short_id("sale_key"), short_pack=short_id("pack_key")))
-    numbered = by_group_size(shortened, RUN, number)
+    numbered = by_group_size(shortened, RUN, number, census=source)
     return attach(numbered, listings.select(*_LISTING, "sku"), _LISTING).withColumns(
         exprs(
             code=lookup("category", LEDGER_CODES),

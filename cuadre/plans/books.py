@@ -24,9 +24,14 @@ class Books(Selection):
     def month_sales(self) -> DataFrame:
         return self.sales.where("in_period")
 
+    @property
+    def charges(self) -> DataFrame:
+        """The charges for steps that do not need their fee: the ledger if it is staged, else the bare lines."""
+        return self.ledger if self.is_kept("ledger") else ledger.charge_lines(self.table("charge_rows"), self.closes)
+
     @step
     def ledger(self) -> DataFrame:
-        return ledger.charge_ledger(self.table("charge_rows"), self.closes, self.tables.glossary)
+        return ledger.charge_ledger(self.charges, self.tables.glossary)
 
     @property
     def month_charges(self) -> DataFrame:
@@ -41,16 +46,9 @@ class Books(Selection):
         """Charges matched against every sale in the export, whatever its month."""
         return ledger.match_charges(self.ledger, self.order_keys)
 
-    @property
-    def month_matched(self) -> DataFrame:
-        """Charges matched at least against the month's own sales, which are a fraction of the export."""
-        if self.is_kept("matched"):
-            return self.matched
-        return ledger.match_charges(self.ledger, ledger.order_keys(self.month_sales))
-
     @property
     def linked(self) -> DataFrame:
-        return ledger.linked_charges(self.month_matched)
+        return ledger.linked_charges(self._match(self.ledger, self.month_sales))
 
     @step
     def commission_by_order(self) -> DataFrame:
@@ -141,7 +139,8 @@ class Books(Selection):
 
     @step
     def reconciled(self) -> DataFrame:
-        return cash.cash_reconciliation(self.month_sales, self.month_matched, cash.settled_payments(self.movements))
+        matched = self._match(self.charges, self.month_sales)
+        return cash.cash_reconciliation(self.month_sales, matched, cash.settled_payments(self.movements))
 
     @step
     def top_cash_differences(self) -> DataFrame:
@@ -149,20 +148,20 @@ class Books(Selection):
 
     @step
     def payment_clusters(self) -> DataFrame:
-        return cash.payment_clusters(self.sales, self.ledger, cash.settled_payments(self.movements))
+        return cash.payment_clusters(self.sales, self.charges, cash.settled_payments(self.movements))
 
     @step
     def orphan_charges(self) -> DataFrame:
-        return audits.orphan_charges(self.matched)
+        return audits.orphan_charges(self._match(self.charges, self.sales))
 
     @step
     def unreversed_cancellations(self) -> DataFrame:
-        return audits.unreversed_cancellations(self.month_sales, self.matched)
+        return audits.unreversed_cancellations(self.month_sales, self._match(self.charges, self.sales))
 
     @step
     def partial_refunds(self) -> DataFrame:
-        received = cash.cash_by_payment(self.movements)
-        return audits.partial_refund_audit(self.month_sales, self.ledger, self.matched, received)
+        charges, received = self.charges, cash.cash_by_payment(self.movements)
+        return audits.partial_refund_audit(self.month_sales, charges, self._match(charges, self.sales), received)
 
     @step
     def bridge_tax(self) -> DataFrame:
@@ -173,3 +172,7 @@ class Books(Selection):
         """Stage the row-level tables that nearly every figure is drawn from."""
         self.keep("sales", "ledger", "movements")
         self.keep("matched", "sales_totals", "bill_metrics")
+
+    def _match(self, charges: DataFrame, sold: DataFrame) -> DataFrame:
+        """Match only what a step needs, unless the full match has been staged already."""
+        return self.matched if self.is_kept("matched") else ledger.match_charges(charges, ledger.order_keys(sold))

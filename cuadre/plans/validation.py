@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cuadre.functions.paths import is_named
 from cuadre.keys import ORIGIN, RUN
 from cuadre.lazy import Steps, step
-from cuadre.operators.charges import CREDIT_NOTE, INVOICE, clean_charges
+from cuadre.operators.charges import CREDIT_NOTE, INVOICE, clean_charges, tidy_charges
 from cuadre.operators.rules import controls, fees, summaries, validation
 from cuadre.operators.sales import AMOUNTS, clean_sales, from_site
 from cuadre.operators.skew import attach
@@ -49,11 +49,15 @@ class Validation(Steps):
 
     @step
     def validated(self) -> DataFrame:
-        return validation.with_sales_channel(self.checked, self.invoices)
+        return validation.with_sales_channel(self.checked, tidy_charges(self.invoice_rows))
+
+    @step
+    def invoice_rows(self) -> DataFrame:
+        return self.tables["charge_rows"].where(f"doc = '{INVOICE}'")
 
     @step
     def invoices(self) -> DataFrame:
-        return clean_charges(self.tables["charge_rows"].where(f"doc = '{INVOICE}'"), self.tables.glossary)
+        return clean_charges(self.invoice_rows, self.tables.glossary)
 
     @step
     def control_totals(self) -> DataFrame:
@@ -85,11 +89,11 @@ class Validation(Steps):
 
     @step
     def charge_detail(self) -> DataFrame:
-        return fees.charge_detail(self._of_validated_runs(self.invoices), self.listings)
+        return fees.charge_detail(self.of_validated_runs(self.invoices), self.listings, self.invoice_rows)
 
     @step
     def credit_note_lines(self) -> DataFrame:
-        return self._of_validated_runs(self.tables["charge_rows"].where(f"doc = '{CREDIT_NOTE}'"))
+        return self.of_validated_runs(self.tables["charge_rows"].where(f"doc = '{CREDIT_NOTE}'"))
 
     @step
     def monthly_summary(self) -> DataFrame:
@@ -99,5 +103,10 @@ class Validation(Steps):
     def sku_summary(self) -> DataFrame:
         return summaries.sku_summary(self.checked, self.fees_by_sku)
 
-    def _of_validated_runs(self, rows: DataFrame) -> DataFrame:
-        return attach(rows, self.source.select(*RUN).distinct(), RUN, "left_semi")
+    @step
+    def runs(self) -> DataFrame:
+        return self.source.select(*RUN).distinct()
+
+    def of_validated_runs(self, rows: DataFrame) -> DataFrame:
+        """The rows from downloads whose sales are being validated."""
+        return attach(rows, self.runs, RUN, "left_semi")

@@ -18,7 +18,7 @@ from cuadre.sources.schemas import SCHEMAS, require_columns
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 # The tables whose rows cost far more to parse than to read.
-_PARSED_AT_LENGTH = ("order_rows", "charge_rows", "cash_lines")
+_PARSED_AT_LENGTH = ("order_rows", "charge_rows", "cash_lines", "storage_rows")
 # By default Spark cuts no file into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 

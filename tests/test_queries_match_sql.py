@@ -30,7 +30,7 @@ class Comparison(NamedTuple):
 
 @pytest.fixture(scope="module", params=["sample", "damaged"])
 def comparison(request, spark, samples, tmp_path_factory) -> Iterator[Comparison]:
-    """Starts all queries, a few at a time. They share their plans, so that each step is computed once."""
+    """Starts all queries, a few at a time, on shared plans: lazy for the sample, staged for the damaged copy."""
     folder, limit = samples / "sf0.001", DEFAULT_MAX_GROUP_ROWS
     if request.param == "damaged":
         folder, limit = write_damaged_copy(folder, tmp_path_factory.mktemp("damaged")), LOW_GROUP_LIMIT
@@ -40,8 +40,9 @@ def comparison(request, spark, samples, tmp_path_factory) -> Iterator[Comparison
         patch.setattr(common, "Close", lambda _: close)
         patch.setattr(rules, "Validation", lambda _: validation)
         with ThreadPoolExecutor(5) as pool:
-            pool.submit(close.keep_books)
-            pool.submit(validation.keep, "allocated")
+            if request.param == "damaged":
+                pool.submit(close.keep_books)
+                pool.submit(validation.keep, "allocated")
             actual = {name: pool.submit(lambda n=name: QUERIES[n](spark, str(folder)).toArrow()) for name in STATED}
             yield Comparison(actual, SqlResults(folder))
             pool.shutdown(cancel_futures=True)

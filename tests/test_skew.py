@@ -100,9 +100,7 @@ def test_components_equal_a_flood_fill(spark, limit):
         groups.update(dict.fromkeys(merged, merged))
 
     graph = spark.createDataFrame(pa.table(list(zip(*edges)), ["scope", "node", "neighbour"]))
-    found: dict[tuple, set] = {}
     with settings(spark, {MAX_GROUP_ROWS: limit}):
         components = connected_components(graph, ["scope"])
-    for row in components.collect():
-        found.setdefault((row.scope, row.component), set()).add((row.scope, row.node))
-    assert set(map(frozenset, found.values())) == set(groups.values())
+    expected = sorted((*member, min(group)[1]) for member, group in groups.items())
+    assert values(components, "scope node component") == expected
