@@ -35,7 +35,9 @@ class Shards:
         rows = texts(documents)
         size = rows.selectExpr("coalesce(sum(octet_length(text) + 32), 0)").first()[0]
         count = max(size // shard_bytes + 1, documents.sparkSession.sparkContext.defaultParallelism)
-        shard = f"CAST(pmod(xxhash64(coalesce(doc_id, xxhash64(text))), {count}) AS INT) AS shard"
+        # Shards are ranges of the hash, so rows without an id keep one order however many shards there are.
+        spot = f"shiftright(nvl2(doc_id, xxhash64(doc_id), xxhash64(text)), 32) + {2**31}"
+        shard = f"CAST(shiftright(({spot}) * {count}, 32) AS INT) AS shard"
         return cls(rows.selectExpr(shard, "doc_id", "xxhash64(text) AS text_hash", "text"), count)
 
     def apply(self, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
