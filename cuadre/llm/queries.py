@@ -11,9 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.filesystem import Location
 from cuadre.functions.sql import named
-from cuadre.llm import contamination, jaccard, licenses, lines, pieces, quality, substrings
+from cuadre.llm import chat, contamination, jaccard, licenses, lines, perplexity, pieces, quality, substrings, warc
 from cuadre.llm.words import flat
+from cuadre.scratch import discard_later, new_folder
+
+_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 10 <=> 0"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +96,41 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at five words and a similarity of 0.8."""
     return jaccard.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back from the WARC archives that the pages were written to."""
+    folder = new_folder(spark, "archives")
+    archives = warc.write_archives(warc.page_chunks(table(spark, data_dir, "pages")), folder)
+    discard_later(Location(spark, folder))
+    return warc.page_records(warc.read_chunks(archives))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's scores under a model of nine tenths of the corpus. The other tenth is ``held_out``."""
+    documents = _documents(spark, data_dir)
+    model = perplexity.train(documents.where(f"NOT {_HELD_OUT}"))
+    return perplexity.score(documents, model).selectExpr(
+        "doc_id",
+        f"{_HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def chat_round_trip(records: DataFrame) -> DataFrame:
+    """Format JSON chat records, and report the turns and the masked text that are read back from the result."""
+    rendered = chat.render(chat.canonical_turns(records)).drop("turns")
+    return chat.read_back(rendered).selectExpr(
+        "conv_id",
+        "CAST(size(turns) AS BIGINT) AS n_turns",
+        r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256) AS turns_sha256",
+        "CAST(length(loss_text) AS BIGINT) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "CAST(length(formatted) AS BIGINT) AS formatted_chars",
+        "layout",
+    )
