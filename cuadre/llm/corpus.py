@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from cuadre.scratch import stage
 
 TEXT = "coalesce(CAST(text AS STRING), '')"
-# Tells documents apart even where ids are null or repeated. Keys sort by id, with null ids last.
-KEY = f"named_struct('unnamed', doc_id IS NULL, 'doc_id', CAST(doc_id AS BIGINT), 'text_hash', xxhash64({TEXT}))"
 KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def key_of(text_hash: str = f"xxhash64({TEXT})") -> str:
+    """SQL for a key that tells documents apart even where ids are null or repeated. It sorts by id, null ids last.
+
+    All keys have one exact type. A join would otherwise cast one side, and then shuffle it again.
+    """
+    return f"CAST(struct(doc_id IS NULL, doc_id, {text_hash}) AS {KEY_TYPE})"
+
+
 def texts(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text read as empty."""
     return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
@@ -22,12 +28,12 @@ def texts(documents: DataFrame) -> DataFrame:
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Just ``key`` and ``text``. Rows have the same key when they are equal in id and text."""
-    return documents.selectExpr(f"{KEY} AS key", f"{TEXT} AS text")
+    return documents.selectExpr(f"{key_of()} AS key", f"{TEXT} AS text")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """``key``, and the whole input row as the struct ``row``, where its names cannot clash with working columns."""
-    return documents.select(F.expr(KEY).alias("key"), F.struct("*").alias("row"))
+    return documents.select(F.expr(key_of()).alias("key"), F.struct("*").alias("row"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < split_bytes and 0 < len(rows.inputFiles()) < cores / 2 else rows
 
 
-def let(body: str, **values: str) -> str:
+def let(body: str, /, **values: str) -> str:
     """A SQL expression in which each value is worked out once, however often a lambda in the body reads it."""
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"

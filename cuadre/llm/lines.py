@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.sql import named, record, with_computed
-from cuadre.llm.corpus import keyed_rows, keyed_texts, let
+from cuadre.llm.corpus import key_of, keyed_rows, keyed_texts, let
 
 _COUNTS = ("n_lines", "n_removed_lines", "n_removed_chunks")
 
@@ -73,7 +73,7 @@ def _cleaned(documents: DataFrame, min_lines: int, window: int, min_chars: int)
 
     prints = rows.selectExpr("key", f"inline_outer({chunks})").groupBy(F.xxhash64("content"))
     once = prints.agg(*named(n="count(*)", doc_id="min(key.doc_id)", text_hash="min(key.text_hash)", line="min(line)"))
-    once = once.where("n = 1").selectExpr("struct(doc_id IS NULL AS unnamed, doc_id, text_hash) AS key", "line")
+    once = once.where("n = 1").selectExpr(f"{key_of('text_hash')} AS key", "line")
     rows = rows.repartition("key").dropDuplicates(["key"]).join(_listed(once, "unshared"), "key", "left")
 
     removable = rf"chunk.n_lines >= {min_lines} AND chunk.content RLIKE r'^(?:\s*+\S){{{min_chars}}}'"

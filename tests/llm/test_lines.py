@@ -9,6 +9,7 @@ import pytest
 from cuadre.llm import queries
 from cuadre.llm.lines import chunks_of, drop_repeated_chunks, remove_repeated_chunks
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns, words_of
+from tests.support import settings
 
 
 def lines_of(rng, n_lines):
@@ -68,6 +69,15 @@ def test_odd_rows_and_other_columns(spark):
     assert kept.columns == documents.columns and rows_of(kept, "doc_id", "text") == in_order(untouched)
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = drop_repeated_chunks(queries.table(spark, sample_dir, "documents"))
+        result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    # One shuffle each for the texts, the other columns, the unshared chunks and the first copies.
+    assert plan.count("- Exchange hashpartitioning(key") == 4 and "hashpartitioning(cast" not in plan
+
+
 def test_no_rows(spark):
     assert rows_of(remove_repeated_chunks(corpus(spark, []))) == []
 
