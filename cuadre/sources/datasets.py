@@ -20,109 +20,171 @@ from cuadre.scratch import discard_later, stage
 # Up to this many partition values are named in a filter so that only their folders are read.
 MAX_LISTED_PARTITIONS = 10_000
 
-# Marks the one row that is left in a partition whose records have all moved elsewhere.
-_VACANT = "_vacant"
+# Session setting: into how many hash buckets a new dataset with a bucket key is divided.
+BUCKETS, DEFAULT_BUCKETS = "spark.cuadre.buckets", 8
+
+_BUCKET = "key_bucket"
+# In the journal, marks one row for each partition that an update rewrites.
+_TOUCHED = "_touched"
+_LAYOUT = "_layout.json"
 
 _VIEW_NAMES = Lock()
 
 
+class UnfinishedBuildError(RuntimeError):
+    """A dataset's first build was cut short, so an update would pass a part of it off as the whole."""
+
+
 class Dataset:
-    """The folder ``<root>/<name>``, written by one job at a time.
+    """The folder ``<root>/<name>``, written by one job at a time and readable as plain partitioned files.
 
-    Its schema and partitioning are kept in ``_layout.json``, which is written last. So a dataset whose
-    first write or rebuild was cut short counts as absent, and ids that look like numbers stay text.
+    Its schema and partitioning are kept in ``_layout.json``, which is written last. So a dataset whose first
+    write was cut short counts as absent, and ids that look like numbers stay text. Every later change goes to
+    a journal first, from which :meth:`recover` completes it after a stop. With ``bucket_by``, partitions are
+    divided further by a hash of those columns, so that an update by key reads only the buckets of its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.name = name
         self.path = f"{str(root).rstrip('/')}/{name}"
         self._journal = f"{str(root).rstrip('/')}/_journal/{name}"
-        self._partition_by = list(partition_by)
-        self._format = file_format
-        self._layout = Location(spark, f"{self.path}/_layout.json")
+        self._layout = Location(spark, f"{self.path}/{_LAYOUT}")
+        self._design = {
+            "format": file_format,
+            "partition_by": [*partition_by, _BUCKET] if bucket_by else list(partition_by),
+            "bucket_by": list(bucket_by),
+        }
 
     def exists(self) -> bool:
-        return self._layout.exists()
+        return self._layout.exists() or bool(self._unfinished_updates())
 
     def read(self) -> DataFrame:
-        """The rows as they are stored now."""
-        layout = self._stored_layout()
-        schema = StructType.fromJson(layout["schema"])
-        columns = schema.fieldNames()
-        stored = self.spark.read.schema(schema.add(_VACANT, "boolean")).format(layout["format"]).load(self.path)
-        return stored.where(f"{_VACANT} IS NULL").selectExpr(*columns)
+        """The rows as they are stored now, or as a replacement that was cut short is about to store them."""
+        if not self._layout.exists() and (entries := self._unfinished_updates()):
+            return self.spark.read.parquet(entries[0]).drop(_BUCKET)
+        return self._stored().drop(_BUCKET)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the dataset whole. A folder of that name which holds anything else is refused."""
-        claim = Location(self.spark, f"{self._journal}.claimed")
-        if not claim.exists():
-            if not self.exists() and Location(self.spark, self.path).children():
-                raise FileExistsError(f"{self.path} is not a dataset and will not be overwritten")
-            claim.write_text("")
-        for entry in self._unfinished_updates():
-            self._mark_finished(entry)
-        layout = {"format": self._format, "partition_by": self._partition_by, "schema": rows.schema.jsonValue()}
-        self._overwrite(rows, layout, "static")
-        self._layout.write_text(json.dumps(layout))
+        """Replace the dataset whole. The old rows stay until all new ones are safely in the journal.
+
+        A folder of that name which holds anything else is refused.
+        """
+        self._write(rows, claim="build")
 
     def upsert(self, rows: DataFrame, key: Keys, replaced: DataFrame | None = None, staged: bool = False) -> None:
         """Replace the stored rows that share a key with the new ones, rewriting only the partitions concerned.
 
         ``replaced`` lists the keys to clear where that is more than the keys of ``rows``, and ``staged``
-        says that ``rows`` is cheap to read several times. The new partitions go to a journal first, from
-        which :meth:`recover` completes an update that was cut short.
+        says that ``rows`` is cheap to read several times.
         """
         if not self.exists():
-            self.write(rows)
+            if self._claim().exists() and self._claim().read_text() == "build":
+                raise UnfinishedBuildError(f"The build of {self.path} was cut short. Run it again before any update.")
+            self._write(rows, claim="update")
             return
-        partition_by = self._stored_layout()["partition_by"]
-        rows = rows if staged else stage(rows)
+        self.recover()
+        layout = self._stored_layout()
+        partition_by = layout["partition_by"]
+        rows = _with_bucket(rows if staged else stage(rows), layout)
         keys = stage((rows if replaced is None else replaced).select(*key).distinct())
-        stored = self.read_near(keys, key)
+        stored = self._near(keys, key)
+        if not partition_by:
+            self._commit(attach(stored, keys, key, "left_anti").unionByName(rows, allowMissingColumns=True), layout)
+            return
         outgoing = attach(stored, keys, key, "left_semi")
-        touched = stage(outgoing.select(*partition_by).union(rows.select(*partition_by)).distinct())
-        staying = attach(_in_partitions(stored, touched), keys, key, "left_anti")
-        markers = touched.selectExpr("*", f"true AS {_VACANT}")
-        entry = f"{self._journal}/{uuid.uuid4().hex}"
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (rows, staying, markers)).write.parquet(entry)
-        Location(self.spark, f"{entry}/_COMPLETE").write_text("")
-        self._apply(entry)
-        discard_later(Location(self.spark, entry))
+        touched = outgoing.select(*partition_by).union(rows.select(*partition_by))
+        touched = stage(touched.selectExpr("*", f"true AS {_TOUCHED}").distinct())
+        staying = attach(_in_partitions(stored, touched.drop(_TOUCHED)), keys, key, "left_anti")
+        self._commit(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (staying, rows, touched)), layout)
 
     def read_near(self, rows: DataFrame, key: Keys) -> DataFrame:
-        """The stored rows that may share a key with ``rows``: all, unless the key has partition columns."""
+        """The stored rows that may share a key with ``rows``: all, unless the key has partition or bucket columns."""
         self.recover()
-        shared = [column for column in self._stored_layout()["partition_by"] if column in key]
-        return _in_partitions(self.read(), rows.select(*shared).distinct()) if shared else self.read()
+        return self._near(rows, key).drop(_BUCKET)
 
     def recover(self) -> None:
-        """Apply any journalled update that has not been seen through. Applying one twice changes nothing."""
+        """Apply any journalled change that has not been seen through. Applying one twice changes nothing."""
         for entry in self._unfinished_updates():
             self._apply(entry)
 
-    def _apply(self, entry: str) -> None:
-        layout = self._stored_layout()
-        journalled = self.spark.read.parquet(entry)
-        content, markers = journalled.where(f"{_VACANT} IS NULL"), journalled.where(_VACANT)
-        # Spark only overwrites partitions that receive a row, so an emptied one receives its marker.
-        filled = content.select(*layout["partition_by"]).distinct()
-        emptied = attach(markers, filled, layout["partition_by"], "left_anti")
-        self._overwrite(content.union(emptied), layout, "dynamic")
-        self._mark_finished(entry)
+    def _claim(self) -> Location:
+        return Location(self.spark, f"{self._journal}.claimed")
 
-    def _stored_layout(self) -> dict:
-        if not self.exists():
-            raise FileNotFoundError(f"No complete dataset has been written to {self.path}")
-        return json.loads(self._layout.read_text())
+    def _write(self, rows: DataFrame, claim: str) -> None:
+        layout = {**self._design, "buckets": int(self.spark.conf.get(BUCKETS, str(DEFAULT_BUCKETS)))}
+        rows = _with_bucket(rows, layout)
+        if self.exists():
+            self.recover()
+            self._commit(rows, layout)
+            return
+        if not self._claim().exists() and Location(self.spark, self.path).children():
+            raise FileExistsError(f"{self.path} is not a dataset and will not be overwritten")
+        self._claim().write_text(claim)
+        self._overwrite(rows, layout, "static")
+        self._layout.write_text(_described(rows, layout))
+
+    def _commit(self, rows: DataFrame, layout: dict) -> None:
+        entry = f"{self._journal}/{uuid.uuid4().hex}"
+        rows.write.parquet(entry)
+        Location(self.spark, f"{entry}/{_LAYOUT}").write_text(_described(rows, layout))
+        Location(self.spark, f"{entry}/_COMPLETE").write_text("")
+        self._apply(entry)
+        discard_later(Location(self.spark, entry))
+
+    def _apply(self, entry: str) -> None:
+        layout = json.loads(Location(self.spark, f"{entry}/{_LAYOUT}").read_text())
+        rows = self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(entry)
+        if _TOUCHED in rows.columns:
+            touched, rows = rows.where(_TOUCHED), rows.where(f"{_TOUCHED} IS NULL").drop(_TOUCHED)
+            self._overwrite(rows, layout, "dynamic")
+            self._write_empty_partitions(touched, rows, layout)
+        else:
+            self._overwrite(rows, layout, "static")
+        if not self._layout.exists() or self._stored().columns != rows.columns:
+            self._layout.write_text(_described(rows, layout))
+        Location(self.spark, f"{entry}/_APPLIED").write_text("")
 
     def _overwrite(self, rows: DataFrame, layout: dict, mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", *layout["partition_by"]).write.partitionBy(*layout["partition_by"])
         writer.mode("overwrite").option("partitionOverwriteMode", mode).format(layout["format"]).save(self.path)
 
+    def _write_empty_partitions(self, touched: DataFrame, rows: DataFrame, layout: dict) -> None:
+        """Spark only rewrites partitions that receive a row, so one that is left with none is written on its own."""
+        if not (names := layout["partition_by"]):
+            return
+        catalog = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        no_rows = rows.drop(*names).limit(0).write.mode("overwrite").format(layout["format"])
+        for values in touched.select(*names).subtract(rows.select(*names).distinct()).toLocalIterator():
+            no_rows.save("/".join([self.path, *map(catalog.getPartitionPathString, names, values)]))
+
+    def _stored(self) -> DataFrame:
+        layout = self._stored_layout()
+        schema = StructType.fromJson(layout["schema"])
+        return self.spark.read.schema(schema).format(layout["format"]).load(self.path).selectExpr(*schema.names)
+
+    def _near(self, rows: DataFrame, key: Keys) -> DataFrame:
+        layout = self._stored_layout()
+        known = rows.select(*key)
+        if set(layout.get("bucket_by", ())) <= set(key):
+            known = _with_bucket(known, layout)
+        shared = [column for column in layout["partition_by"] if column in known.columns]
+        return _in_partitions(self._stored(), known.select(*shared).distinct()) if shared else self._stored()
+
+    def _stored_layout(self) -> dict:
+        if not self._layout.exists():
+            raise FileNotFoundError(f"No complete dataset has been written to {self.path}")
+        return json.loads(self._layout.read_text())
+
     def _unfinished_updates(self) -> list[str]:
         def marked(entry: str, marker: str) -> bool:
             return Location(self.spark, f"{entry}/{marker}").exists()
@@ -130,8 +192,16 @@ class Dataset:
         entries = Location(self.spark, self._journal).children()
         return [entry for entry in entries if not marked(entry, "_APPLIED") and marked(entry, "_COMPLETE")]
 
-    def _mark_finished(self, entry: str) -> None:
-        Location(self.spark, f"{entry}/_APPLIED").write_text("")
+
+def _described(rows: DataFrame, layout: dict) -> str:
+    return json.dumps({**layout, "schema": rows.schema.jsonValue()})
+
+
+def _with_bucket(rows: DataFrame, layout: dict) -> DataFrame:
+    if not layout.get("bucket_by"):
+        return rows
+    bucket = f"pmod(xxhash64({', '.join(layout['bucket_by'])}), {layout['buckets']})"
+    return rows.selectExpr("*", f"string({bucket}) AS {_BUCKET}")
 
 
 def _in_partitions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
