@@ -6,45 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.numbers import total
-from cuadre.functions.sql import named
 from cuadre.glossary import Glossary
 from cuadre.operators.charges import CREDIT_NOTE, INVOICE, clean_charges
-from cuadre.operators.snapshots import CHARGE_RECORD, VERSION, newest_copies
+from cuadre.operators.snapshots import CHARGE_RECORD, VERSION, against_stored, newest_copies
 from cuadre.scratch import stage
-from cuadre.session import concurrently
 from cuadre.sources.datasets import Dataset
-from cuadre.streaming.runner import follow
+from cuadre.streaming.runner import accumulate, follow
+
+_GROUP = ("store", "charge_month", "category")
+_COUNTED = ("charge_month", "category", "status", "amount")
 
 
 class MonthlyFees:
-    """Keeps the newest copy of each charge and sums a store's charges anew whenever it delivers.
+    """Keeps the newest copy of each charge, and moves the totals by what each batch changes.
 
-    So a newer copy withdraws what an older one added, even from another month or category.
+    A newer copy withdraws what the older one added, even from another month or category.
     """
 
     def __init__(self, spark: SparkSession, glossary: Glossary, output: str):
         self.glossary = glossary
         self.output = output
-        self.charges = Dataset(spark, output, "current_charges", ["store"])
-        self.totals = Dataset(spark, output, "monthly_fees", ["charge_month"])
+        self.charges = Dataset(spark, output, "current_charges", bucket_by=CHARGE_RECORD)
+        self.totals = Dataset(spark, output, "monthly_fees", bucket_by=["store"])
 
     def start(self, charge_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``charge_rows``."""
         charges = clean_charges(charge_rows.where(f"doc IN ('{INVOICE}', '{CREDIT_NOTE}')"), self.glossary)
-        copies = charges.select(*CHARGE_RECORD, *VERSION, "charge_month", "category", "status", "amount")
+        copies = charges.select(*CHARGE_RECORD, *VERSION, *_COUNTED)
         return follow(copies, self.apply, self.output, "fees", every)
 
     def apply(self, copies: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Keeping the newest copy is the same however often it is done."""
-        current = stage(newest_copies(copies, CHARGE_RECORD))
+        """Take in one batch. The totals go first: they ignore a batch that comes again, which the charges cannot."""
+        arrivals = newest_copies(copies, CHARGE_RECORD)
+        held = copies.sparkSession.createDataFrame([], arrivals.schema).limit(0)
         if self.charges.exists():
-            held = self.charges.read_near(current, ["store"])
-            current = stage(newest_copies(held.unionByName(current), CHARGE_RECORD))
-        totals = current.groupBy("store", "charge_month", "category").agg(
-            *named(charges="count(*)", voided="count(status)", amount=total("amount"))
-        )
-        concurrently(
-            copies.sparkSession,
-            lambda: self.charges.upsert(current, ["store"], staged=True),
-            lambda: self.totals.upsert(totals, ["store"]),
+            arrivals = stage(arrivals)
+            held = self.charges.read_near(arrivals, CHARGE_RECORD)
+        changed = stage(against_stored(arrivals, held, CHARGE_RECORD, _COUNTED).where("is_newer"))
+
+        added = changed.selectExpr("store", *_COUNTED, "1L AS charges")
+        withdrawn = changed.where("stored IS NOT NULL").selectExpr("store", *(f"stored.{c}" for c in _COUNTED), "-1L")
+        moves = added.union(withdrawn).selectExpr(
+            *_GROUP, "charges", "IF(status IS NULL, 0, charges) AS voided", "charges * amount AS amount"
         )
+        sums = {"charges": "sum(charges)", "voided": "sum(voided)", "amount": total("amount")}
+        accumulate(self.totals, moves, _GROUP, batch_id, **sums)
+        self.charges.upsert(changed.drop("stored", "is_newer"), CHARGE_RECORD, staged=True)
+
+        # A group that has lost its last charge had to remember this batch until the charges were stored.
+        if not (vacated := self.totals.read().where("charges = 0")).isEmpty():
+            self.totals.upsert(vacated.limit(0), _GROUP, vacated, staged=True)

@@ -21,8 +21,8 @@ class OrderStatus:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.snapshots = Dataset(spark, output, "order_snapshots", ["store"])
-        self.current = Dataset(spark, output, "current_orders", ["store"])
+        self.snapshots = Dataset(spark, output, "order_snapshots", bucket_by=_ORDER)
+        self.current = Dataset(spark, output, "current_orders", bucket_by=_ORDER)
 
     def start(self, order_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``order_rows``."""
