@@ -12,7 +12,7 @@ from cuadre.keys import CLOSE, MONTH
 from cuadre.operators.allocation import share_out
 from cuadre.operators.close.sales import SALE_MONEY
 from cuadre.operators.packages import with_package_reach
-from cuadre.operators.skew import Groups, attach
+from cuadre.operators.skew import Groups, attach, look_up
 
 # Here a package's status must be plural, and may go on after that.
 PACKAGE_STATUS = "(?i)^Paquete de ([0-9]+) productos"
@@ -27,7 +27,7 @@ def with_billed_commission(month_sales: DataFrame, commission_by_order: DataFram
     sales = month_sales
     for key in ("order", "pack"):
         billed = commission_by_order.selectExpr(*MONTH, f"order_key AS {key}_id", f"billed AS {key}_billed")
-        sales = attach(sales, billed, [*MONTH, f"{key}_id"])
+        sales = look_up(sales, billed, MONTH, f"{key}_id")
     return attach(sales, commission_by_order.groupBy(*MONTH).agg(*named(close_billed="sum(billed)")), MONTH)
 
 
@@ -47,8 +47,9 @@ def split_commission(sales: DataFrame, groups: Groups) -> DataFrame:
         return {f"{among}_weight": f"sum({only('abs(fee_and_tax)', where)})", f"{among}_rows": f"count_if({where})"}
 
     bases = {"order_billed IS NOT NULL": "order", "pack_billed IS NOT NULL": "pack"}
-    based = groups.gather(sales, MONTH).withColumns(exprs(basis=first_match(bases, "none")))
-    assigned = groups.totals(based, [*MONTH, "pack_id", "basis"], **measure("pack")).withColumns(
+    alone = only("row_index", "basis <> 'pack'")
+    based = groups.gather(sales, MONTH).withColumns(exprs(basis=first_match(bases, "none"), alone=alone))
+    assigned = groups.totals(based, [*MONTH, "pack_id", "alone"], **measure("pack")).withColumns(
         exprs(assigned=f"coalesce(double(order_billed), {share('pack_billed', 'pack')}, 0)")
     )
     counted = groups.totals(

@@ -17,27 +17,33 @@ from cuadre.operators.skew import Groups, Keys
 PACKAGE_STATUS = r"(?i)^Paquete de ([0-9]+) productos?\z"
 
 
-def with_package_reach(sales: DataFrame, groups: Groups, sheet: Keys, status_pattern: str) -> DataFrame:
-    """Lay a copy of each package parent beside every row that it reaches.
+def _with_package_size(sales: DataFrame, groups: Groups, sheet: Keys, status_pattern: str) -> DataFrame:
+    """Count a sheet's rows from its end as ``place``, and give parents, and only them, a ``package_size``.
 
-    ``place`` counts a sheet's rows from its end. A parent is a row with a package status and enough rows
-    after it; only parents have a ``package_size``. Original rows have ``step`` 0. The copy with step n
-    has the ``place`` of the n-th row after the parent, so grouping by place brings the two together.
+    A parent is a row with a package status and enough rows after it.
     """
     size = f"try_cast({extract('status', status_pattern)} AS BIGINT)"
     placed = groups.number(sales, sheet, [F.desc("row_index")], "place")
-    sized = placed.withColumn("package_size", F.expr(only(size, f"{size} < place")))
+    return placed.withColumn("package_size", F.expr(only(size, f"{size} < place")))
+
+
+def with_package_reach(sales: DataFrame, groups: Groups, sheet: Keys, status_pattern: str) -> DataFrame:
+    """Lay a copy of each package parent beside every row that it reaches, for rules under which all of them pay.
+
+    Original rows have ``step`` 0. The copy with step n has the ``place`` of the n-th row after the parent, so
+    grouping by place brings the two together.
+    """
+    sized = _with_package_size(sales, groups, sheet, status_pattern)
     return groups.repeat(sized, "coalesce(package_size, 0)", "step").withColumn("place", F.expr("place - step"))
 
 
 def with_package_roles(sales: DataFrame, groups: Groups) -> DataFrame:
     """Mark each row as package parent, package child or standalone. The nearest parent that reaches a row claims it."""
-    reach = with_package_reach(sales, groups, ["source_file"], PACKAGE_STATUS)
-    nearest = f"max({only('struct(row_index, order_id, package_size)', 'package_size IS NOT NULL')})"
+    sized = _with_package_size(sales, groups, ["source_file"], PACKAGE_STATUS)
+    parent = "struct(row_index, order_id, package_size)"
     role = {"parent IS NULL": "standalone", "parent.row_index = row_index": "package_parent"}
     return (
-        groups.totals(reach, ["source_file", "place"], parent=nearest)
-        .where("step = 0")
+        groups.claim(sized, ["source_file"], "place - package_size", parent, "parent")
         .withColumns(
             exprs(
                 row_role=first_match(role, "package_child"),
@@ -46,7 +52,7 @@ def with_package_roles(sales: DataFrame, groups: Groups) -> DataFrame:
                 package_size="parent.package_size",
             )
         )
-        .drop("place", "step", "parent")
+        .drop("place", "parent")
     )
 
 

@@ -27,7 +27,8 @@ STILL_PAID_PHRASES = ("te dimos el dinero", "descartamos el producto")
 # Why a sale paid nothing, by the first of these stems that its status contains.
 EXCLUSION_REASONS = {"mediaci": "mediation", "cancel": "cancelled", "devoluci": "returned"}
 
-_PACKAGE = ("source_file", "parent_row")
+# A row outside any package is a group of its own.
+_PACKAGE = ("source_file", "first_row")
 
 
 def withheld_tax(price: str) -> str:
@@ -55,7 +56,7 @@ def _mark_returns(sales: DataFrame, groups: Groups) -> DataFrame:
     child, parent = "row_role = 'package_child'", "row_role = 'package_parent'"
     went_back = f"{child} AND {mentions('status', *RETURNED_WORDS)} AND NOT {mentions('status', *STILL_PAID_PHRASES)}"
     counted = groups.totals(
-        sales.withColumns(exprs(went_back=went_back)),
+        sales.withColumns(exprs(went_back=went_back, first_row="coalesce(parent_row, row_index)")),
         _PACKAGE,
         children=f"count_if({child})",
         returned_children="count_if(went_back)",
@@ -92,7 +93,8 @@ def _share_over_survivors(marked: DataFrame, groups: Groups) -> DataFrame:
                 package_note=f"coalesce(package_note, {weightless})",
             )
         )
-        .drop("children", "has_refund", "is_payer", "is_taker", "shared", *(f"{name}_share" for name in AMOUNTS))
+        .drop("first_row", "children", "has_refund", "is_payer", "is_taker", "shared")
+        .drop(*(f"{name}_share" for name in AMOUNTS))
     )
 
 

@@ -37,6 +37,30 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "left") ->
     return rows.join(facts.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, facts: DataFrame, scope: Keys, key: str) -> DataFrame:
+    """Left-join numbered rows to the facts about a text key within a scope. A null key matches nothing.
+
+    Rows without a key may be many, so each is routed by its ``row_index`` instead of meeting the others in one task.
+    """
+    aliases = {name: f"_{name}" for name in (*scope, key)}
+    same_scope = " AND ".join(f"{name} <=> _{name}" for name in scope)
+    same_key = f"coalesce({key}, string(row_index)) = _{key} AND {key} IS NOT NULL"
+    joined = rows.join(facts.withColumnsRenamed(aliases), F.expr(f"{same_scope} AND {same_key}"), "left")
+    return joined.drop(*aliases.values())
+
+
+def _blocks(first: str, last: str) -> str:
+    """SQL that cuts a range of numbers into aligned blocks, at most two for each power of two as ``block_size``."""
+    low, high = f"shiftright({first} - 1, k) + 1", f"shiftright({last} + 1, k)"
+    block = "named_struct('block_start', shiftleft({}, k), 'block_size', shiftleft(1L, k))"
+    ends = (
+        f"IF({low} < {high} AND ({bound}) % 2 = 1, {block.format(number)}, NULL)"
+        for bound, number in ((low, low), (high, f"{high} - 1"))
+    )
+    powers = f"sequence(0, length(bin({last} - ({first}) + 1)) - 1)"
+    return f"array_compact(flatten(transform({powers}, k -> array({', '.join(ends)}))))"
+
+
 class Groups(ABC):
     """Operations over the rows that share some keys. An ``order`` must leave no ties within a group."""
 
@@ -60,6 +84,14 @@ class Groups(ABC):
     def repeat(self, rows: DataFrame, last: str, name: str) -> DataFrame:
         """Give each row once for every number from 0 to ``last``, which is below the size of its group."""
 
+    @abstractmethod
+    def claim(self, rows: DataFrame, keys: Keys, first: str, value: str, name: str) -> DataFrame:
+        """Give each row the greatest ``value`` among the rows that claim it, or null.
+
+        Rows are numbered by ``place``. One with a ``first`` claims the places from that to its own. Claims are cut
+        into aligned blocks and only the best on each block is spread, so overlapping ones never make this quadratic.
+        """
+
 
 class SmallGroups(Groups):
     """Window functions, for groups that are known to fit a task."""
@@ -80,22 +112,34 @@ class SmallGroups(Groups):
     def repeat(self, rows: DataFrame, last: str, name: str) -> DataFrame:
         return rows.selectExpr("*", f"explode(sequence(0L, {last})) AS {name}")
 
+    def claim(self, rows: DataFrame, keys: Keys, first: str, value: str, name: str) -> DataFrame:
+        # Each row is followed by one copy for each of its blocks, so that all stays within the rows' partitions.
+        blocks = rows.selectExpr("*", f"inline(array_prepend(coalesce({_blocks(first, 'place')}, array()), NULL))")
+        ranked = self.totals(blocks, [*keys, "block_start", "block_size"], best=f"max({value})")
+        winners = ranked.where(f"block_size IS NULL OR {value} = best")
+        spread = self.repeat(winners, "coalesce(block_size - 1, 0)", "step")
+        spread = spread.withColumn("place", F.expr("coalesce(block_start + step, place)"))
+        claimed = self.totals(spread, [*keys, "place"], **{name: "max(IF(block_size IS NULL, NULL, best))"})
+        return claimed.where("block_size IS NULL").selectExpr(*rows.columns, name)
+
 
 class LargeGroups(Groups):
-    """The same operations with no group ever in one task.
+    """The same operations with no oversized group ever in one task.
 
-    What is joined back is staged first. Spark then knows its size: a few groups are broadcast and the rows
-    stay where they are, while many are shuffled, with any hot one split.
+    Only numbering writes the rows down. What is joined back is narrow, and is staged so that Spark knows its size:
+    a few groups are broadcast and the rows stay where they are, while many are shuffled, with any hot one split.
     """
 
     def __init__(self, task_rows: int):
         self._task_rows = max(task_rows, 1)
 
     def gather(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        return rows.hint("rebalance")
+        return rows
 
     def totals(self, rows: DataFrame, keys: Keys, **aggregates: str) -> DataFrame:
-        rows = stage(rows)
+        # Most groups within an oversized scope, such as packages and orders, are ordinary, and get windows after all.
+        if rows.groupBy(*keys).count().where(f"count > {self._task_rows}").isEmpty():
+            return SmallGroups().totals(rows, keys, **aggregates)
         return attach(rows, stage(rows.groupBy(*keys).agg(*named(**aggregates))), keys)
 
     def number(self, rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
@@ -118,6 +162,14 @@ class LargeGroups(Groups):
         numbers = f"sequence(stretch, least(stretch + {self._task_rows - 1}, {last}))"
         return stretches.hint("rebalance").selectExpr("*", f"explode({numbers}) AS {name}").drop("stretch")
 
+    def claim(self, rows: DataFrame, keys: Keys, first: str, value: str, name: str) -> DataFrame:
+        greatest = named(**{name: f"max({name})"})
+        blocks = rows.selectExpr(*keys, f"{value} AS {name}", f"inline({_blocks(first, 'place')})")
+        winners = blocks.groupBy(*keys, "block_start", "block_size").agg(*greatest)
+        spread = self.repeat(winners, "block_size - 1", "step")
+        claimed = spread.groupBy(*keys, *named(place="block_start + step")).agg(*greatest)
+        return attach(rows, stage(claimed), [*keys, "place"])
+
 
 def by_group_size(
     rows: DataFrame,

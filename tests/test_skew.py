@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.operators.components import connected_components
-from cuadre.operators.skew import MAX_GROUP_ROWS, LargeGroups, SmallGroups, attach, by_group_size
+from cuadre.operators.packages import with_package_roles
+from cuadre.operators.skew import MAX_GROUP_ROWS, LargeGroups, SmallGroups, attach, by_group_size, look_up
 from tests.support import settings, values
 
 ROWS = 900
@@ -52,6 +53,27 @@ def test_repeat(rows, groups):
     assert values(groups.repeat(rows.where("n < 12"), "n", "step"), "n step") == expected
 
 
+@BOTH_WAYS
+def test_claims(spark, groups):
+    random = Random(1)
+    firsts = {n: random.choice([None, None, n, max(n - 3, 1), random.randint(1, n)]) for n in range(1, 200)}
+    placed = spark.createDataFrame(pa.table({"key": ["k"] * 199, "place": list(firsts), "low": list(firsts.values())}))
+    expected = [max((-by for by, low in firsts.items() if low and low <= n <= by), default=None) for n in firsts]
+    assert values(groups.claim(placed, ["key"], "low", "-place", "owner"), "owner", "place") == expected
+
+
+@pytest.mark.parametrize("groups", [SmallGroups(), LargeGroups(500)], ids=["windows", "slices"])
+def test_overlapping_package_parents_stay_near_linear(spark, groups, monkeypatch):
+    made, repeat = [], groups.repeat
+    monkeypatch.setattr(groups, "repeat", lambda *given: made.append(repeat(*given).count()) or repeat(*given))
+    sales = spark.range(4000).selectExpr(
+        "'f' AS source_file", "id AS row_index", "string(id) AS order_id", "'Paquete de 2000 productos' AS status"
+    )
+    roles = with_package_roles(sales, groups)
+    assert values(roles, "parent_row", "row_index") == [*range(2000), *[1999] * 2000]
+    assert sum(made) < 13 * 4000
+
+
 def test_a_group_that_holds_every_row_stays_spread_over_tasks(spark):
     one_group, groups = spark.range(0, 50_000, 1, 4).selectExpr("'hot' AS key", "md5(string(id)) AS n"), LargeGroups(4)
     # The group has to be larger than what one task reads from files or a shuffle, as a really large one is.
@@ -87,6 +109,16 @@ def test_joining_back_an_aggregate_splits_the_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_without_a_key_match_nothing_and_are_spread(spark):
+    rows = spark.range(8000).selectExpr("'s' AS store", "id AS row_index", "IF(id = 1, '7', NULL) AS key")
+    facts = spark.sql("SELECT 's' AS store, '7' AS key, 1 AS fact")
+    apart = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart):
+        found = look_up(rows, facts.union(facts.selectExpr("store", "'8'", "2")), ["store"], "key")
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("fact")).collect()
+    assert max(task[1] for task in tasks) < 1500 and sum(task[2] for task in tasks) == 1
+
+
 @pytest.mark.parametrize("limit", [10, 1000], ids=["contracted", "in one task"])
 def test_components_equal_a_flood_fill(spark, limit):
     random = Random(3)
