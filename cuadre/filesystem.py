@@ -15,11 +15,6 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
-    def extent(self) -> tuple[int, int]:
-        """How many files there are at or under the path, and their bytes."""
-        summary = self._storage.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def absolute(self) -> str:
         """The path with its scheme, as file listings report it."""
         return self._storage.makeQualified(self._path).toString()

@@ -1,4 +1,7 @@
-"""Spark session set-up. No result depends on these settings; they only affect speed."""
+"""Spark session set-up. No result depends on these settings; they only affect speed.
+
+They apply only to a session that :func:`start_session` made or that its owner passed to :func:`tune`.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Session setting: whether opening a table may fit the session's settings to that table's size.
+FIT_TO_INPUT = "spark.cuadre.fitToInput"
+
 TUNING = {
+    FIT_TO_INPUT: "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort a join whose measured partitions are small: long keys with equal prefixes sort slowly.
@@ -58,6 +65,8 @@ def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSess
 
 def tune_for_input(spark: SparkSession, input_bytes: int) -> None:
     """Prepare for an input of this size. Shuffles get enough partitions, unless the session fixes their number."""
+    if spark.conf.get(FIT_TO_INPUT, None) != "true":
+        return
     if input_bytes > LARGE_INPUT_BYTES:
         tune(spark, LARGE_INPUT_TUNING)
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.filesystem import Location
 from cuadre.glossary import Glossary
 from cuadre.keys import ROW
 from cuadre.lazy import Steps, step
-from cuadre.session import tune, tune_for_input
+from cuadre.session import tune_for_input
+from cuadre.sources.datasets import Dataset
 from cuadre.sources.schemas import SCHEMAS, require_columns
 
 # By default a file stream ignores a file that is a week older than the newest one, as a copied download may be.
@@ -19,6 +19,7 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 # The tables whose rows cost far more to parse than to read.
 _PARSED_AT_LENGTH = ("order_rows", "charge_rows", "cash_lines", "storage_rows")
+_UNDECODED = ("workbooks", "download_files")
 # By default Spark cuts no file into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -26,9 +27,6 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 class Tables(Steps, ABC):
     """Gives the tables of :mod:`cuadre.sources.schemas` by name, as in ``tables["order_rows"]``."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(tune(spark))
-
     def __getitem__(self, name: str) -> DataFrame:
         return self.once(f"table {name}", lambda: self._open(name))
 
@@ -50,12 +48,14 @@ class ParquetTables(Tables):
 
     def _open(self, name: str) -> DataFrame:
         """Read the table, and deal it out anew if its scan would leave costly parsing to a few tasks."""
-        path = f"{self._folder}/{name}.parquet"
-        table = require_columns(self.spark.read.parquet(path), name)
-        files, size = Location(self.spark, path).extent()
+        decoded = Dataset(self.spark, self._folder, f"{name}.parquet")
+        table = require_columns(decoded.read() if decoded.exists() else self.spark.read.parquet(decoded.path), name)
+        # Spark has listed the files for the scan already.
+        listing = table._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
+        files, size = listing.allFiles().size(), listing.sizeInBytes()
         tune_for_input(self.spark, size)
         cores, splits = self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SPLIT_BYTES
-        if name == "workbooks" and files < cores:
+        if name in _UNDECODED and files < cores:
             return table.repartition(max(cores, splits), "source_file")
         if name in _PARSED_AT_LENGTH and files + splits < cores / 2:
             return table.repartition(cores, *ROW)
