@@ -6,18 +6,21 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.jobs import build, close, decode, reports, validate
+from cuadre.operators.close.checks import NOT_WRITTEN
 from cuadre.plans.close import Close
-from cuadre.plans.downloads import DownloadTables
+from cuadre.plans.downloads import DECODED_REPORTS, USER_DICTIONARIES, DownloadTables
 from cuadre.plans.selection import Scope
 from cuadre.plans.validation import Validation
 from cuadre.queries import analysis, books, ingestion, month_end, reconciliation, records, rules, streams
-from cuadre.scratch import stage
+from cuadre.scratch import scratch_scope, stage
 from cuadre.session import start_session
 from cuadre.sources import tree
+from cuadre.sources.datasets import UnfinishedBuildError
 from cuadre.sources.schemas import SCHEMAS, MissingColumnsError, require_columns
 from cuadre.sources.tables import FrameTables, ParquetTables
 from cuadre.sources.workbooks import RECORD_REPORTS
@@ -26,7 +29,8 @@ from cuadre.streaming.orders import OrderStatus
 from cuadre.streaming.payments import PaymentMatch
 from cuadre.streaming.workbooks import WorkbookUpsert
 
-# Exit codes, so that a scheduler can tell a partly good run from a failed one.
+# Exit codes, so that a scheduler can tell a partly good run from a failed one. The commands that close months
+# exit with the worst status of their stores instead.
 SUCCESS, FAILURE, PARTIAL = 0, 1, 3
 _BY_OUTCOME = {"all": SUCCESS, "partial": PARTIAL, "nothing": FAILURE}
 
@@ -45,6 +49,10 @@ _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "feed": {"choices": ("orders", "fees", "payments")},
     "--glossary": {"required": True, "help": "CSV or Parquet with term, kind and meaning"},
+    "--export-headers": {"required": True, "help": "CSV or Parquet with header, report and column_name"},
+    "--run": {"action": "append", "default": [], "help": "only runs whose name starts so; may be repeated"},
+    "--only": {"action": "append", "default": [], "choices": DECODED_REPORTS, "help": "only this report's files"},
+    "--built-on": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default today"},
     "--unit-costs": {"help": "CSV or Parquet with store, sku and unit_cost"},
     "--report": {"choices": RECORD_REPORTS, "help": "build only this dataset"},
     "--file": {"help": "use only this export, by relative path or name"},
@@ -69,7 +77,7 @@ def _user_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def _user_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    paths = {name: getattr(args, name, None) for name in ("glossary", "unit_costs")}
+    paths = {name: getattr(args, name, None) for name in (*USER_DICTIONARIES, "unit_costs")}
     return {name: _user_table(spark, name, path) for name, path in paths.items() if path}
 
 
@@ -84,9 +92,21 @@ def _present(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _closing_status(plan: Close) -> int:
+    """Name each store that was left out and each failed check, and return the worst status in scope."""
+    stores = stage(plan.status.stores)
+    reasons = plan.usability.select("store", "period", "why_unusable")
+    left_out = stores.where("written = 0").join(reasons, ["store", "period"], "left")
+    left_out = left_out.selectExpr("period", "store", "concat('left out: ', coalesce(why_unusable, outcome)) AS note")
+    failed = plan.checks.where("outcome = 'failed'").selectExpr("period", "store", "concat(severity, ': ', check_key)")
+    for line in left_out.union(failed).sort("period", "store", "note").toLocalIterator():
+        print(*line)
+    return stores.selectExpr(f"coalesce(max(status), {NOT_WRITTEN})").first()[0]
+
+
 def _decode(spark: SparkSession, args: Namespace) -> int:
     """Decode downloaded files into the input tables."""
-    tables = DownloadTables.from_folder(spark, args.downloads, **_user_tables(spark, args))
+    tables = DownloadTables.from_folder(spark, args.downloads, args.run, args.only, **_user_tables(spark, args))
     outcome = decode.decode_downloads(tables, args.tables)
     print(f"Files read: {outcome}")
     return _BY_OUTCOME[outcome]
@@ -125,16 +145,28 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
         write(validation, args.output)
 
 
-def _close(spark: SparkSession, args: Namespace) -> None:
+def _close(spark: SparkSession, args: Namespace) -> int:
     """Close months, and write what each store earned with its checks."""
-    close.close_months(_scoped_close(spark, args), args.output)
+    plan = _scoped_close(spark, args)
+    plan.keep("checks")
+    close.close_months(plan, args.output)
+    return _closing_status(plan)
 
 
-def _statements(spark: SparkSession, args: Namespace) -> None:
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Add closes to the metrics library, and show how each moved since the month before."""
+    plan = _scoped_close(spark, args)
+    records = close.with_monthly_changes(close.extend_library(plan, args.output, args.built_on).read())
+    shown = ("store", "period", "gmv", "gmv_change", "contribution", "contribution_change")
+    _present(plan.scope.narrow(records).select(*shown), args)
+
+
+def _statements(spark: SparkSession, args: Namespace) -> int:
     """Write the profit and loss statements on the order basis and on the billing basis."""
     plan = _scoped_close(spark, args)
     close.write_statements(plan, args.output)
     close.write_billed_statements(plan, args.output)
+    return _closing_status(plan)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> int:
@@ -146,15 +178,18 @@ def _publish(spark: SparkSession, args: Namespace) -> int:
     return PARTIAL if held_back else SUCCESS
 
 
-def _reports(spark: SparkSession, args: Namespace) -> None:
-    """Write all ten sections of the month-end report."""
-    reports.write_report_set(_scoped_close(spark, args), args.output)
+def _reports(spark: SparkSession, args: Namespace) -> int:
+    """Write all ten sections of the month-end report, and each country's rates."""
+    plan = _scoped_close(spark, args)
+    reports.write_report_set(plan, args.output)
+    close.write_country_rates(plan, args.output)
+    return _closing_status(plan)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Upsert workbooks into the datasets as they arrive in the download folder."""
     job = WorkbookUpsert(spark, FrameTables(spark, _user_tables(spark, args)).glossary, args.output)
-    job.start(tree.stream_workbooks(spark, args.downloads), args.every).awaitTermination()
+    job.watch(args.downloads, args.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -175,13 +210,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "decode": (_decode, ("downloads", "tables", "--glossary", "--unit-costs")),
+    "decode": (_decode, ("downloads", "tables", "--glossary", "--export-headers", "--unit-costs", "--run", "--only")),
     "build": (_build, ("downloads", "output", "--glossary", "--report", "--file")),
     "records": (_records, ("tables", "output")),
     "merge": (_merge, ("tables", "output", "--month", "--rows", "--save")),
     "sql": (_sql, ("output", "statement", "--rows", "--save")),
     "validate": (_validate, ("tables", "output", "--file")),
     "close": (_close, _SCOPED),
+    "history": (_history, (*_SCOPED, "--built-on", "--rows", "--save")),
     "statements": (_statements, _SCOPED),
     "publish": (_publish, (*_SCOPED, "--lenient")),
     "reports": (_reports, _SCOPED),
@@ -202,7 +238,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     try:
-        return args.command(start_session(), args) or SUCCESS
-    except (MissingColumnsError, FileNotFoundError, FileExistsError) as problem:
+        with scratch_scope():
+            return args.command(start_session(), args) or SUCCESS
+    except (MissingColumnsError, UnfinishedBuildError, FileNotFoundError, FileExistsError) as problem:
         print(problem, file=sys.stderr)
         return FAILURE

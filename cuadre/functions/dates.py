@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cuadre.functions.sql import lookup, only, record
-from cuadre.functions.text import matches, substitute, trimmed
+from cuadre.functions.text import extract, matches, substitute, trimmed
 
 # Spanish month names, with the Peruvian spelling of September.
 MONTHS = {
@@ -131,3 +131,10 @@ def serial_time(days: str) -> str:
     seconds = f"CAST(bround(CAST({days} AS DECIMAL(27,20)) * 86400) AS BIGINT)"
     moment = f"TIMESTAMP_NTZ '1899-12-30' + {seconds} * INTERVAL 1 SECOND"
     return only(moment, matches(days, r"^(?:[0-9]{1,6}|-[0-9]{1,5})(?:\.[0-9]+)?\z"))
+
+
+def cell_day(text: str) -> str:
+    """A spreadsheet's day number without its fraction, or a real ``YYYY-MM-DD`` day; else null."""
+    days = extract(text, r"^([0-9]{1,6}|-[0-9]{1,5})(?:\.[0-9]+)?\z")
+    written = extract(text, rf"(?U)^\s*+({_ISO_DAY})\s*+\z")
+    return f"coalesce(date_add(DATE '1899-12-30', try_cast({days} AS INT)), try_cast({written} AS DATE))"

@@ -28,6 +28,12 @@ def loose_amount(text: str) -> str:
     return only(_to_cents(_without_symbols(text)), matches(text, "[0-9]"))
 
 
+def loose_rate(text: str) -> str:
+    """The same with four decimals, and never rescaled: ``12.5 %`` is 12.5."""
+    rate = f"try_cast(bround(try_cast({_without_symbols(text)} AS DECIMAL(38,21)), 4) AS DECIMAL(18,4))"
+    return only(rate, matches(text, "[0-9]"))
+
+
 def loose_count(text: str) -> str:
     """A whole number written like a loose amount; else null."""
     digits = extract(_without_symbols(text), r"^-?(?:[0-9]++\.?0*+|\.0++)\z", 0)

@@ -42,6 +42,11 @@ def run_folder(path: str) -> str:
     return only(file_name(first_two), f"{first_two} <> {path}")
 
 
+def run_month(run_id: str) -> str:
+    """The ``YYYYMM`` with which a run's name starts."""
+    return f"substr({run_id}, 1, 6)"
+
+
 def has_extension(path: str, *extensions: str) -> str:
     """The file has one of the extensions, in any case, and is not the lock file of an open workbook."""
     ending = is_in(f"lower(substring_index({path}, '.', -1))", extensions)

@@ -3,37 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cuadre.functions.sql import first_match, literal, lookup
+from cuadre.functions.sql import exprs, first_match, is_in, literal, lookup
 
-# The glossary is configuration and is compiled into expressions, so its size is checked on loading.
-MAX_TERMS = 5_000
+# The fee catalogue grows with use. Up to this many of its terms are looked up in an expression, and more by a join.
+MAX_INLINE_FEES = 200
+_CATALOGUE_KINDS = ("fee", "reversal")
 
 ORDER_BUCKETS = ("commission", "shipping", "returns")
 WAREHOUSE_BUCKETS = ("storage", "fulfillment", "penalty")
 
 
 class Glossary:
-    """Terms and their meanings, by kind. Looking a term up costs no join and no shuffle."""
+    """Terms and their meanings, by kind.
 
-    def __init__(self, entries: Iterable[tuple[str, str, str]]):
+    The platform's own wording (file markers, headers, statuses) is configuration and is compiled into expressions.
+    The fee catalogue may have any size: it stays in its ``table``, and no plan of the close grows with it.
+    """
+
+    def __init__(self, entries: Iterable[tuple[str, str, str]], table: DataFrame | None = None, joined: bool = False):
+        self._table = table
+        self._joined_kinds = _CATALOGUE_KINDS if joined else ()
         self._meanings: dict[str, dict[str, str]] = {}
         for term, kind, meaning in sorted(entries):
             self._meanings.setdefault(kind, {})[term] = meaning
 
     @classmethod
     def load(cls, table: DataFrame) -> Glossary:
-        """Read a table of ``term``, ``kind`` and ``meaning``, refusing one that is too large to be configuration."""
-        entries = table.select("term", "kind", "meaning").take(MAX_TERMS + 1)
-        if len(entries) > MAX_TERMS:
-            raise ValueError(f"The glossary may hold at most {MAX_TERMS} terms.")
-        return cls(entries)
+        """Read a table of ``term``, ``kind`` and ``meaning``."""
+        table, in_catalogue = table.select("term", "kind", "meaning"), is_in("kind", _CATALOGUE_KINDS)
+        entries = table.where(f"NOT {in_catalogue}").union(table.where(in_catalogue).limit(MAX_INLINE_FEES + 1))
+        entries = entries.collect()
+        return cls(entries, table, joined=sum(entry.kind in _CATALOGUE_KINDS for entry in entries) > MAX_INLINE_FEES)
 
     def terms(self, kind: str) -> dict[str, str]:
         """Term to meaning, in code point order."""
-        return self._meanings.get(kind, {})
+        return dict(sorted(self.rows(kind).collect())) if kind in self._joined_kinds else self._meanings.get(kind, {})
+
+    def rows(self, kind: str) -> DataFrame:
+        """Each ``term`` of one kind, once, with its ``meaning``."""
+        return self._table.where(f"kind = {literal(kind)}").groupBy("term").agg(F.max("meaning").alias("meaning"))
+
+    def with_meaning(self, rows: DataFrame, kind: str, term: str, name: str, default: str | None = None) -> DataFrame:
+        """Add, under a new name, the meaning of the column ``term``."""
+        if kind not in self._joined_kinds:
+            return rows.withColumn(name, F.expr(self.meaning(kind, term, default)))
+        known = rows.join(self.rows(kind).toDF(term, name), term, "left")
+        return known.withColumns(exprs(**{name: f"coalesce({name}, {literal(default)})"}))
 
     def meaning(self, kind: str, term: str, default: str | None = None) -> str:
         """SQL for the meaning of an exactly equal term."""
@@ -44,7 +64,18 @@ class Glossary:
         longest_first = sorted(self.terms(kind).items(), key=lambda entry: -len(entry[0]))
         return first_match({f"contains({text}, {literal(term)})": meaning for term, meaning in longest_first}, default)
 
-    @property
-    def bill_fees(self) -> dict[str, str]:
-        """Fee name to bucket, for the fees that are charged to the account rather than to an order."""
-        return {fee: bucket for fee, bucket in self.terms("fee").items() if bucket not in ORDER_BUCKETS}
+    def each_bill_fee(self) -> Column:
+        """Repeats a row for each ``fee`` that is charged to the account, with its ``bucket`` and ``fee_no`` from 1."""
+        fees = "sort_array(collect_list(struct(term, meaning)))"
+        numbered = f"transform({fees}, (fee, i) -> struct(i + 1 AS fee_no, fee.term AS fee, fee.meaning AS bucket))"
+        return F.inline(self._bill_fees().selectExpr(numbered).scalar())
+
+    @cached_property
+    def bill_fee_count(self) -> int:
+        """How many fees are charged to the account rather than to an order."""
+        if self._joined_kinds:
+            return self._bill_fees().count()
+        return sum(bucket not in ORDER_BUCKETS for bucket in self.terms("fee").values())
+
+    def _bill_fees(self) -> DataFrame:
+        return self.rows("fee").where(f"NOT {is_in('meaning', ORDER_BUCKETS)}")

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.numbers import total_count, totals
-from cuadre.functions.sql import named
+from cuadre.functions.dates import months_later
+from cuadre.functions.numbers import money, total_count, totals
+from cuadre.functions.sql import exprs, named
 from cuadre.keys import COUNTRY_MONTH, MONTH
 from cuadre.operators.close import statements
-from cuadre.operators.close.checks import publish_gate
+from cuadre.operators.close.checks import publish_gate, with_combined_decision
+from cuadre.operators.close.countries import CountryTable
 from cuadre.plans.close import Close
 from cuadre.plans.selection import Selection
 from cuadre.scratch import stage
@@ -19,18 +23,30 @@ from cuadre.session import concurrently
 from cuadre.sources.datasets import Dataset
 
 
-def write_by_country(close: Selection, output: str, results: Mapping[str, DataFrame]) -> list[Dataset]:
+def _with_other_stores(close: Selection, target: Dataset, rows: DataFrame) -> DataFrame:
+    """Add what is stored for the stores out of scope, in those countries and months that are in scope."""
+    if not (close.scope.stores and target.exists()):
+        return rows
+    in_scope = close.months_in_scope
+    stored = target.read_near(in_scope, COUNTRY_MONTH).where("store IS NOT NULL")
+    others = stored.join(in_scope, list(COUNTRY_MONTH), "left_semi").join(in_scope, list(MONTH), "left_anti")
+    return stage(rows.unionByName(others.select(*rows.columns)))
+
+
+def _replace(close: Selection, target: Dataset, rows: DataFrame, key: tuple[str, ...]) -> None:
+    target.upsert(rows, key, close.months_in_scope if target.exists() else None)
+
+
+def write_by_country(close: Selection, output: str, results: Mapping[str, CountryTable]) -> list[Dataset]:
     """Write each result by country and month, replacing what is stored for the closes in scope.
 
-    Rows with a null store sum a whole country. They are left as they are when only some stores are in scope.
+    Rows with a null store stand for a whole country. They cover all its stored stores, in scope or not.
     """
 
     def write(target: Dataset) -> None:
-        rows = results[target.name]
-        if not close.scope.stores:
-            target.upsert(rows, COUNTRY_MONTH, close.closes)
-        else:
-            target.upsert(rows.where("store IS NOT NULL"), MONTH, close.closes)
+        table = results[target.name]
+        whole = replace(table, stores=_with_other_stores(close, target, table.stores))
+        _replace(close, target, whole.rows(), COUNTRY_MONTH)
 
     datasets = [Dataset(close.spark, output, name, COUNTRY_MONTH) for name in results]
     concurrently(close.spark, *(partial(write, target) for target in datasets))
@@ -38,9 +54,13 @@ def write_by_country(close: Selection, output: str, results: Mapping[str, DataFr
 
 
 def report_unusable(close: Selection, output: str) -> Dataset:
-    """Write the stores that have no usable run, and the runs from an unknown country."""
+    """Write the stores that have no usable run, and the runs from an unknown country. Stores out of scope stay."""
     dataset = Dataset(close.spark, output, "unusable_downloads")
-    dataset.write(close.unusable_downloads)
+    if close.scope.stores:
+        stores = close.spark.createDataFrame([(store,) for store in close.scope.stores], "store string")
+        dataset.upsert(close.unusable_downloads, ["store"], stores)
+    else:
+        dataset.write(close.unusable_downloads)
     return dataset
 
 
@@ -50,47 +70,73 @@ def close_months(close: Close, output: str) -> Dataset:
     checks = Dataset(close.spark, output, "checks", ["period"])
     concurrently(
         close.spark,
-        lambda: metrics.upsert(close.metrics, MONTH, close.closes),
-        lambda: checks.upsert(close.checks, MONTH, close.closes),
+        lambda: _replace(close, metrics, close.metrics, MONTH),
+        lambda: _replace(close, checks, close.checks, MONTH),
         lambda: report_unusable(close, output),
     )
     return metrics
 
 
+def extend_library(close: Close, output: str, built_on: date | None = None) -> Dataset:
+    """Add each usable close's full record to the metrics library, dated today by default. Other records stay."""
+    library = Dataset(close.spark, output, "metrics_library", ["period"])
+    library.upsert(close.full_metrics.withColumns(exprs(built_on=f"DATE '{built_on or date.today()}'")), MONTH)
+    return library
+
+
+def with_monthly_changes(records: DataFrame) -> DataFrame:
+    """Add how sales and contribution moved since the calendar month before; null where that has no record."""
+    figures = ("gmv", "contribution")
+    earlier = records.selectExpr(
+        "store", "site", f"{months_later('period', 1)} AS period", f"struct({', '.join(figures)}) AS earlier"
+    )
+    changes = exprs(**{f"{name}_change": money(f"{name} - earlier.{name}") for name in figures})
+    return records.join(earlier, [*MONTH, "site"], "left").withColumns(changes).drop("earlier")
+
+
 def write_statements(close: Close, output: str) -> Dataset:
     """Write the profit and loss statements on the order basis, and their memo figures."""
-    lines = close.profit_and_loss.withColumnRenamed("order_basis", "amount").drop("billed_basis", "difference")
+    lines = statements.on_order_basis(close.profit_and_loss)
     memos = statements.statement_memos(close.profit)
     return write_by_country(close, output, {"profit_and_loss": lines, "statement_memos": memos})[0]
 
 
 def write_billed_statements(close: Close, output: str) -> Dataset:
     """Write the statements on the billing basis, each line beside its figure on the order basis."""
-    return write_by_country(close, output, {"profit_and_loss_billed": close.profit_and_loss.drop("gmv_share")})[0]
+    return write_by_country(close, output, {"profit_and_loss_billed": close.profit_and_loss})[0]
+
+
+def write_country_rates(close: Close, output: str) -> Dataset:
+    """Write each country's rates, with a null store, beside what each store adds to them."""
+    return write_by_country(close, output, {"country_rates": close.country_rates})[0]
 
 
 def publish(close: Close, output: str, strict: bool = True) -> Dataset:
     """Check every close, then write the metrics of those that may be published and record every decision.
 
-    Nothing is written before all checks have run. What an earlier run published for a close that is now
-    held back stays in place.
+    Nothing is written before all checks have run. A country's total covers all its published stores, and any
+    blocked one holds it back, whether in scope or not. What was published before and is now held back stays.
     """
+    log, published, combined = (
+        Dataset(close.spark, output, name, ["period"])
+        for name in ("publication_log", "published_metrics", "published_totals")
+    )
     decisions, metrics = concurrently(
         close.spark, lambda: stage(publish_gate(close.checks, strict)), lambda: close.metrics
     )
-    cleared = decisions.where("decision = 'published'").select(*MONTH, "combined_published")
-    published = metrics.join(cleared, list(MONTH))
+    published.upsert(metrics.join(decisions.where("decision = 'published'"), list(MONTH), "left_semi"), MONTH)
+
+    decisions = with_combined_decision(_with_other_stores(close, log, decisions))
     counts = {name: total_count(name) for name in statements.RECORDED_COUNTS}
     countries = (
-        published.where("combined_published")
+        published.read_near(decisions, MONTH)
+        .join(decisions.where("decision = 'published' AND combined_published"), list(MONTH), "left_semi")
         .groupBy(*COUNTRY_MONTH)
         .agg(*named(stores="count(*)", **counts, **totals(*statements.RECORDED_AMOUNTS)))
     )
-    log = Dataset(close.spark, output, "publication_log", ["period"])
     concurrently(
         close.spark,
-        partial(Dataset(close.spark, output, "published_metrics", ["period"]).upsert, published, MONTH),
-        partial(Dataset(close.spark, output, "published_totals", ["period"]).upsert, countries, COUNTRY_MONTH),
-        partial(log.upsert, decisions, MONTH),
+        partial(combined.upsert, countries, COUNTRY_MONTH),
+        partial(_replace, close, log, decisions, COUNTRY_MONTH),
     )
     return log

@@ -2,27 +2,80 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame
+
+from cuadre.functions import paths
+from cuadre.functions.numbers import loose_amount, money, total
+from cuadre.functions.sql import exprs, named
 from cuadre.jobs.build import screen_workbooks
-from cuadre.plans.downloads import DECODED_TABLES, DownloadTables
+from cuadre.keys import RUN_MONTH
+from cuadre.plans.downloads import ROW_TABLES, USER_DICTIONARIES, DownloadTables
+from cuadre.scratch import stage
 from cuadre.session import concurrently
+from cuadre.sources import feeds
 from cuadre.sources.datasets import Dataset
+from cuadre.sources.tables import Tables
 from cuadre.sources.workbooks import ingest_outcome
 
+_FILE = (RUN_MONTH, "source_file")
+
+
+def _with_run_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(exprs(**{RUN_MONTH: paths.run_month(paths.run_folder("source_file"))}))
+
 
 def decode_downloads(tables: DownloadTables, output: str) -> str:
-    """Write each table as ``<output>/<name>.parquet`` and the unreadable files to a quarantine beside them.
+    """Write each table as ``<output>/<name>.parquet``, by download month, and the unreadable files to a quarantine.
 
-    Unit costs from an earlier run stay if none are given now.
-    Returns ``all``, ``partial`` or ``nothing`` for how many of the sales exports and bills could be read.
+    Tables that are narrowed to some runs or reports replace only what came from those files. Unit costs from an
+    earlier run stay if none are given now. Returns ``all``, ``partial`` or ``nothing`` for the files that were read.
     """
+    spark, exports = tables.spark, tables.exports
+    listing = Dataset(spark, output, "export_files.parquet", [RUN_MONTH])
+    replaced = None
+    if tables.runs or tables.reports:
+        # A file that was listed before and has since left the tree is replaced by nothing.
+        listings = [tables["export_files"], *([tables.narrow(listing.read())] if listing.exists() else [])]
+        replaced = stage(_with_run_month(reduce(DataFrame.union, (part.select("source_file") for part in listings))))
 
-    def write(name: str) -> None:
-        target = Dataset(tables.spark, output, f"{name}.parquet")
-        if name in DECODED_TABLES or not (target.exists() and tables[name].isEmpty()):
+    def store(target: Dataset, rows: DataFrame) -> None:
+        if replaced is None:
+            target.write(_with_run_month(rows))
+        else:
+            target.upsert(_with_run_month(rows), _FILE, replaced)
+
+    def write_rows(name: str) -> None:
+        target = Dataset(spark, output, f"{name}.parquet", [RUN_MONTH])
+        if set(exports.reports) & set(ROW_TABLES[name]) or not target.exists():
+            store(target, getattr(exports, name))
+
+    def copy(name: str) -> None:
+        target = Dataset(spark, output, f"{name}.parquet")
+        if not (target.exists() and tables[name].isEmpty()):
             target.write(tables[name])
 
-    writes = (partial(write, name) for name in (*DECODED_TABLES, "glossary", "unit_costs"))
-    concurrently(tables.spark, partial(screen_workbooks, tables.exports, output), *writes)
-    return ingest_outcome(tables.exports.verdicts)
+    concurrently(
+        spark,
+        partial(screen_workbooks, exports, output, replaced),
+        *(partial(write_rows, name) for name in ROW_TABLES),
+        *(partial(copy, name) for name in (*USER_DICTIONARIES, "unit_costs")),
+    )
+    # Closes are chosen from the listing, so it goes last: no run is offered before its rows are there.
+    store(listing, tables["export_files"])
+    return ingest_outcome(exports.verdicts)
+
+
+def file_totals(verdicts: DataFrame, written: Tables) -> DataFrame:
+    """Beside each verdict, the ``row_count`` and ``amount`` that the written tables hold of its file."""
+    amounts = (
+        (written["order_rows"], loose_amount("total")),
+        *((written[name], "amount") for name in ("charge_rows", "payment_rows", "warehouse_fee_rows")),
+        (feeds.storage_daily(written["storage_rows"]), "cost"),
+        (feeds.cash_movements(written["cash_lines"]), "net"),
+        *((written[name], "0") for name in ("inspection_rows", "stock_rows")),
+    )
+    rows = reduce(DataFrame.union, (table.select("source_file", *named(amount=money(of))) for table, of in amounts))
+    counted = rows.groupBy("source_file").agg(*named(row_count="count(*)", amount=total("amount")))
+    return verdicts.drop("row_count").join(counted, "source_file", "left").fillna(0, ["row_count", "amount"])

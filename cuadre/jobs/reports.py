@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,111 +12,124 @@ from cuadre.functions.sql import exprs, literal, named
 from cuadre.jobs.close import write_by_country
 from cuadre.keys import CLOSE, COUNTRY_MONTH
 from cuadre.operators.close import products, statements, trend
+from cuadre.operators.close.countries import CountryTable, from_total_row, summed
 from cuadre.operators.close.sales import SALE_MONEY
 from cuadre.operators.close.selection import side_by_side
 from cuadre.plans.close import Close
 from cuadre.session import concurrently
 from cuadre.sites import site_rule
 
-Section = Callable[[Close], dict[str, DataFrame]]
+Section = Callable[[Close], dict[str, CountryTable]]
 
 _FINDINGS = ("orphan_charges", "unreversed_cancellations", "partial_refunds", "unknown_fees")
 
 
-def with_country_rows(rows: DataFrame, by: Sequence[str], summed: Sequence[str], **derived: str) -> DataFrame:
-    """Add, with a null store, each country's sums over its stores and the rates derived from those sums."""
-    types = dict(rows.dtypes)
-    sums = named(**{name: f"CAST(sum({name}) AS {types[name]})" for name in summed})
-    countries = rows.groupBy(*COUNTRY_MONTH, *by).agg(*sums).withColumns(exprs(**derived))
-    return rows.unionByName(countries, allowMissingColumns=True)
+def _per_store(**tables: DataFrame) -> dict[str, CountryTable]:
+    """Lists that mean nothing when summed over a country."""
+    return {name: CountryTable(rows) for name, rows in tables.items()}
 
 
-def _notes(close: Close) -> dict[str, DataFrame]:
+def _notes(close: Close) -> dict[str, CountryTable]:
     """What the figures rest on and how far they can be trusted."""
-    checks = close.checks
+    status, checks = close.status, close.checks
     counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("passed", "failed", "skipped")}
-    summed = ("gmv", "contribution", "payout", *counts)
+    sums = ("gmv", "contribution", "payout", *counts)
     basis = side_by_side(close.dated_closes, close.earnings, checks.groupBy(*CLOSE).agg(*named(**counts))).selectExpr(
         *CLOSE,
-        *("tier", "window_start", "cycle_day", "usable", "incomplete_files"),
+        *("tier", "window_start", "cycle_day", "usable", "why_unusable", "incomplete_files", "failed_files"),
         f"{site_rule('currency')} AS currency",
-        *summed,
+        *sums,
     )
-    return {"basis": with_country_rows(basis, ["currency"], summed), "checks": checks, "bills": close.cycles}
+    lists = _per_store(checks=checks, bills=close.cycles)
+    return {"basis": CountryTable(basis, summed(["currency"], sums)), "status": status, **lists}
 
 
-def _statement(close: Close) -> dict[str, DataFrame]:
+def _statement(close: Close) -> dict[str, CountryTable]:
     return {"lines": close.profit_and_loss, "memos": statements.statement_memos(close.profit)}
 
 
-def _bridges(close: Close) -> dict[str, DataFrame]:
+def _bridges(close: Close) -> dict[str, CountryTable]:
+    close.keep("profit", "bridge_tax")
     invoice_sums = ("billed", "deducted", "invoiced", "cancelled", "payable", "paid", "credit_notes", "difference")
+    tax_sums = ("gmv", "withheld", "vat_in_gmv", "remainder", "feed_tax", "compared", "agreeing")
+    payout = statements.payout_bridges(close.profit)
     return {
-        "payout": with_country_rows(statements.payout_bridges(close.profit), ["bridge", "line_no", "line"], ["amount"]),
-        "invoice": with_country_rows(close.bridge_invoice, [], (*invoice_sums, "order_linked")),
-        "tax": with_country_rows(close.bridge_tax, [], ["gmv", "withheld", "vat_in_gmv", "remainder", "feed_tax"]),
-        "cash_differences": close.top_cash_differences,
+        "payout": CountryTable(payout, summed(["bridge", "line_no", "line"], ["amount"])),
+        "invoice": CountryTable(close.bridge_invoice, summed([], [*invoice_sums, "order_linked"])),
+        "tax": CountryTable(close.bridge_tax, summed([], tax_sums, **statements.TAX_SHARES)),
+        **_per_store(cash_differences=close.top_cash_differences),
     }
 
 
-def _fees(close: Close) -> dict[str, DataFrame]:
-    detail_sums = ["charges", "amount", "invoice_reversals", "note_reversals"]
+def _fees(close: Close) -> dict[str, CountryTable]:
+    """The detail has one row of scope ``sales`` per close, so that a store without any fee still adds its sales."""
+    sales = close.sales_totals.selectExpr(*CLOSE, "'sales' AS scope", "gmv AS amount", "1D AS gmv_share")
+    detail = summed(
+        ["scope", "channel", "detail"],
+        ["charges", "amount", "invoice_reversals", "note_reversals"],
+        gmv_share=ratio("amount", from_total_row("amount", "scope = 'sales'")),
+    )
+    warehouse = summed([], ["reported", "billed"])
     return {
-        "detail": with_country_rows(close.fee_detail, ["scope", "channel", "detail"], detail_sums),
-        "basis": with_country_rows(close.fee_basis_compare, ["item"], ["statement", "billed", "difference"]),
-        "warehouse": close.warehouse_fee_totals,
-        "storage": close.storage_accruals,
+        "detail": CountryTable(close.fee_detail.unionByName(sales, allowMissingColumns=True), detail),
+        "basis": CountryTable(close.fee_basis_compare, summed(["item"], ["statement", "billed", "difference"])),
+        "warehouse": CountryTable(close.warehouse_fee_totals, lambda rows: warehouse(rows.where("missing_bills = 0"))),
+        "storage": CountryTable(close.storage_accruals, summed([], ["accrued", "billed", "difference"])),
     }
 
 
-def _returns(close: Close) -> dict[str, DataFrame]:
+def _returns(close: Close) -> dict[str, CountryTable]:
     status = ["status", "money_to", "stock_to"]
     sums = ["row_count", "units", "gmv", "refund"]
     outcomes = ["abnormal_rows", "return_fee", "relisted_rows", "lost_rows", "seller_keeps_rows", "lost_gmv"]
     rates = {"after_sales_rate": ratio("abnormal_rows", "row_count"), "refund_rate": ratio("refund", "gmv")}
     kpis = close.returns_kpis.select(*CLOSE, *sums, *outcomes, *rates)
     return {
-        "by_status": with_country_rows(close.returns_by_status, status, sums, refund_ratio=ratio("refund", "gmv")),
-        "kpis": with_country_rows(kpis, [], sums + outcomes, **rates),
+        "by_status": CountryTable(close.returns_by_status, summed(status, sums, refund_ratio=ratio("refund", "gmv"))),
+        "kpis": CountryTable(kpis, summed([], sums + outcomes, **rates)),
     }
 
 
-def _inspections(close: Close) -> dict[str, DataFrame]:
-    summary = with_country_rows(close.inspection_summary, ["grouped_by", "label"], ["units", "refunded", "kept"])
-    return {"summary": summary, "units": close.inspected_units}
+def _inspections(close: Close) -> dict[str, CountryTable]:
+    """The summary has one ``total`` row per close, which also counts the units that have no label."""
+    totals = close.inspected_units.groupBy(*CLOSE).agg(*named(grouped_by="'total'", units="count(*)", share="1D"))
+    share = ratio("units", from_total_row("units", "grouped_by = 'total'"))
+    countries = summed(["grouped_by", "label"], ["units", "refunded", "kept"], share=share)
+    summary = close.inspection_summary.unionByName(totals, allowMissingColumns=True)
+    return {"summary": CountryTable(summary, countries), **_per_store(units=close.inspected_units)}
 
 
-def _skus(close: Close) -> dict[str, DataFrame]:
+def _skus(close: Close) -> dict[str, CountryTable]:
     close.keep("product_sales")
     sums = ["row_count", "units", *SALE_MONEY, "commission", "cogs", "profit"]
-    by_product = partial(with_country_rows, by=["kind", "sku"], margin=ratio("profit", "gmv + ship_income"))
-    lost_share = ratio("lost_units", "units")
-    true_profit = products.sku_true_profit(close.product_sales)
+    by_product = partial(summed, ["kind", "sku"], margin=ratio("profit", "gmv + ship_income"))
+    with_losses = by_product([*sums, "lost_units"], lost_share=ratio("lost_units", "units"))
     return {
-        "normal_profit": by_product(products.sku_normal_profit(close.product_sales), summed=sums),
-        "true_profit": by_product(true_profit, summed=[*sums, "lost_units"], lost_share=lost_share),
+        "normal_profit": CountryTable(products.sku_normal_profit(close.product_sales), by_product(sums)),
+        "true_profit": CountryTable(products.sku_true_profit(close.product_sales), with_losses),
     }
 
 
-def _trend(close: Close) -> dict[str, DataFrame]:
+def _trend(close: Close) -> dict[str, CountryTable]:
     amounts = ["gmv", "fee_and_tax", "commission", "tax", "ship_cost", "refund", "coupon", "payout"]
     sums = ["row_count", "abnormal_rows", "units", *amounts]
+    compared = close.usable_metrics.select(*CLOSE, "gmv", "fee_and_tax", "ship_cost", "withheld")
     return {
-        "months": with_country_rows(close.trend, ["sale_month", "is_partial"], sums, **trend.trend_rates()),
-        "extremes": trend.trend_extremes(close.trend),
-        "store_comparison": close.store_comparison.withColumns(exprs(store=literal(None))),
+        "months": CountryTable(close.trend, summed(["sale_month", "is_partial"], sums, **trend.trend_rates())),
+        **_per_store(extremes=trend.trend_extremes(close.trend)),
+        "store_comparison": CountryTable(compared, trend.store_comparison),
     }
 
 
-def _stock(close: Close) -> dict[str, DataFrame]:
-    return {"worklist": close.stock_worklist, "skus": close.valued_stock, "structure": close.stock_structure}
+def _stock(close: Close) -> dict[str, CountryTable]:
+    return {**_per_store(worklist=close.stock_worklist, skus=close.valued_stock), "structure": close.stock_structure}
 
 
-def _actions(close: Close) -> dict[str, DataFrame]:
+def _actions(close: Close) -> dict[str, CountryTable]:
     """The to-do list, and the findings that have to be taken up with the platform or added to the glossary."""
     items = close.action_items.withColumns(exprs(stores="1L"))
-    findings = {name: getattr(close, name) for name in _FINDINGS}
-    return {"items": with_country_rows(items, ["code", "priority"], ["stores"]), **findings}
+    findings = _per_store(**{name: getattr(close, name) for name in (*_FINDINGS, "warehouse_findings")})
+    return {"items": CountryTable(items, summed(["code", "priority"], ["stores"])), **findings}
 
 
 SECTIONS: dict[str, Section] = {

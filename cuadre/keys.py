@@ -3,6 +3,9 @@
 # One download folder of one store.
 RUN = ("store", "run_id")
 
+# The month in which a run was downloaded, by which decoded tables are partitioned.
+RUN_MONTH = "run_month"
+
 # One row of one exported file. Ascending, this is also "file order".
 ROW = ("source_file", "row_index")
 

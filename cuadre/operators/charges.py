@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_of
+from cuadre.functions.numbers import loose_amount, loose_count, loose_rate
 from cuadre.functions.paths import seller_id
 from cuadre.functions.sql import exprs, only, with_computed
 from cuadre.functions.text import canonical_id, clean_text, collapsed, folded
@@ -17,6 +18,15 @@ CHARGE_IDS = ("charge_id", "reverses_id", "sale_key", "pack_key", "payment_id")
 REVERSAL_PREFIX = "Anulación del cargo"
 
 _TEXTS = ("invoice_no", "detail", "channel", "status", "sales_channel", "listing_id")
+# What a line says about its sale, in columns that only some bills have.
+_PRICING = {
+    "shipment_id": canonical_id,
+    "category_rate": loose_rate,
+    "quantity": loose_count,
+    "unit_price": loose_amount,
+    "title": clean_text,
+    "listing_type": clean_text,
+}
 
 
 def is_reversal(detail: str = "detail") -> str:
@@ -25,11 +35,12 @@ def is_reversal(detail: str = "detail") -> str:
 
 
 def tidy_charges(charge_rows: DataFrame) -> DataFrame:
-    """Make ids exact, clean the text, and add the charge month and any seller that the file name gives."""
+    """Make ids exact, clean the text, type any pricing columns, and add the charge month and the file's seller."""
     return charge_rows.withColumns(
         exprs(
             **{name: canonical_id(name) for name in CHARGE_IDS},
             **{name: clean_text(name) for name in _TEXTS},
+            **{name: read(name) for name, read in _PRICING.items() if name in charge_rows.columns},
             seller_id=seller_id("source_file"),
             charge_month=month_of("charged_at"),
         )

@@ -6,11 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.numbers import ratio
-from cuadre.functions.sql import array, literal, only, record
+from cuadre.functions.dates import falls_in, month_start
+from cuadre.functions.numbers import ratio, total
+from cuadre.functions.sql import array, exprs, is_in, literal, named, only, record
 from cuadre.keys import CLOSE
+from cuadre.operators.close.selection import rows_of_closes
 from cuadre.sites import site_rule
 
+# The fees for extra warehouse space, for exceeding the allotted space, and for stock that has lain too long.
+SPACE_AND_AGEING_FEES = (
+    "Cargo por ampliar espacio en bodega",
+    "Cargo por exceder espacio en bodega",
+    "Cargo por inventario antiguo en bodega",
+)
+
 
 @dataclass(frozen=True)
 class Action:
@@ -56,3 +65,31 @@ def action_items(figures: DataFrame) -> DataFrame:
     return figures.selectExpr(*CLOSE, due).selectExpr(
         *CLOSE, "action.code", "action.priority", "offset + 1 AS list_rank", "action.figure"
     )
+
+
+def warehouse_findings(earnings: DataFrame, fees: DataFrame, inspections: DataFrame, accruals: DataFrame) -> DataFrame:
+    """Three things to know about the warehouse of each close in ``earnings``.
+
+    ``space_and_ageing`` is what avoidable storage cost, as a share of the contribution. ``inspection_period`` gives
+    the days that the inspection report really covers, and the share of its units that belong to the month.
+    ``storage_partial`` says that an off-calendar store's storage reports cover only a share of the month's days.
+    """
+    closes = earnings.select(*CLOSE, "contribution")
+    avoidable = fees.where(is_in("fee", SPACE_AND_AGEING_FEES)).groupBy(*CLOSE).agg(*named(amount=total("amount")))
+    space = avoidable.where("amount > 0").join(closes, list(CLOSE))
+    space = space.select(
+        *CLOSE, "amount", *named(code="'space_and_ageing'", priority="'medium'", share=ratio("amount", "contribution"))
+    )
+    span = {"first_day": "min(reviewed_on)", "last_day": "max(reviewed_on)"}
+    inspected = (
+        rows_of_closes(inspections, closes)
+        .groupBy(*CLOSE)
+        .agg(*named(units="count(*)", share=f"count_if({falls_in('reviewed_on')}) / count(*)", **span))
+        .withColumns(exprs(code="'inspection_period'", priority="'medium'"))
+    )
+    covered = f"days_covered / day(last_day({month_start('period')}))"
+    partial = accruals.where(f"cycle_day <> 1 AND {covered} < 1").join(closes, list(CLOSE), "left_semi")
+    partial = partial.select(
+        *CLOSE, *span, *named(code="'storage_partial'", priority="'low'", amount="accrued", share=covered)
+    )
+    return space.unionByName(inspected, allowMissingColumns=True).unionByName(partial, allowMissingColumns=True)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_start
 from cuadre.functions.numbers import ratio
-from cuadre.functions.sql import array, exprs, first_match, literal, named, only, record
+from cuadre.functions.sql import array, exprs, first_match, literal, lookup, named, only, record
 from cuadre.keys import CLOSE, COUNTRY_MONTH
 from cuadre.operators.close.billing import BILLS_OF_MONTH
+from cuadre.operators.close.countries import CountryTable
 from cuadre.operators.close.selection import with_country_figures
 from cuadre.sites import site_rule, within
 
@@ -22,6 +23,9 @@ NO_WITHHOLDING_MARGIN = 0.005
 ERROR, WARNING = "error", "warn"
 STORE_USABLE, INCOMPLETE_EXPORT = "store_usable", "ventas_incomplete"
 
+# How a month-end run ends: all is well; results are written but need a look; some results are not written.
+CLEAN, NEEDS_A_LOOK, NOT_WRITTEN = 0, 1, 2
+
 
 @dataclass(frozen=True)
 class Check:
@@ -40,6 +44,7 @@ _HAS_ITS_BILLS = f"size(array_except({BILLS_OF_MONTH}, invoice_months)) = 0"
 INPUT_CHECKS = (
     Check(STORE_USABLE, ERROR, passes="false", applies="NOT usable"),
     Check(INCOMPLETE_EXPORT, WARNING, passes="false", applies="incomplete_files > 0"),
+    Check("files_readable", ERROR, passes="false", applies="failed_files > 0"),
     Check("billing_present", ERROR, f"charges > 0 AND (cycle_day = 1 OR {_HAS_ITS_BILLS})"),
     Check("sales_window", ERROR, f"window_start <= {month_start('period')}", applies="window_start IS NOT NULL"),
     Check("sales_window", WARNING, passes="false", skipped="true", applies="window_start IS NULL"),
@@ -94,14 +99,13 @@ def check_rollup(checks: DataFrame) -> DataFrame:
 def publish_gate(checks: DataFrame, strict: bool = True) -> DataFrame:
     """Decide for each close: ``excluded`` if unusable, ``blocked`` by an error or a short export, else ``published``.
 
-    A country's total is published only if none of its stores is blocked. Unless ``strict``, nothing is
-    blocked, though ``blocking`` still lists what would have been.
+    Unless ``strict``, nothing is blocked, though ``blocking`` still lists what would have been.
     """
     blocks = f"outcome = 'failed' AND (severity = '{ERROR}' OR check_key = '{INCOMPLETE_EXPORT}')"
     decisions = {f"array_contains(blocking, '{STORE_USABLE}')": "excluded"}
     if strict:
         decisions["size(blocking) > 0"] = "blocked"
-    decided = (
+    return (
         checks.groupBy(*CLOSE)
         .agg(
             *named(
@@ -112,5 +116,34 @@ def publish_gate(checks: DataFrame, strict: bool = True) -> DataFrame:
         )
         .withColumns(exprs(decision=first_match(decisions, "published")))
     )
+
+
+def with_combined_decision(decisions: DataFrame) -> DataFrame:
+    """Given the decisions on all of a country's stores: its total is published if one is and none is blocked."""
     all_clear = "bool_or(decision = 'published') AND NOT bool_or(decision = 'blocked')"
-    return with_country_figures(decided, combined_published=all_clear)
+    return with_country_figures(decisions.drop("combined_published"), combined_published=all_clear)
+
+
+def close_status(checks: DataFrame, stranded: DataFrame) -> CountryTable:
+    """How the month ends for each close, and for each ``stranded`` store that has no usable run.
+
+    A country has the worst ``status`` of its stores. In strict mode whatever is not clean is not written.
+    """
+    outcomes = {
+        "decision = 'excluded'": "excluded",
+        "errors > 0": "checks_failed",
+        f"array_contains(blocking, '{INCOMPLETE_EXPORT}')": "data_incomplete",
+    }
+    statuses = {"ok": CLEAN, "checks_failed": NEEDS_A_LOOK, "data_incomplete": NEEDS_A_LOOK}
+    closed = publish_gate(checks).selectExpr(*COUNTRY_MONTH, "store", f"{first_match(outcomes, 'ok')} AS outcome")
+    stores = closed.union(stranded.selectExpr(*COUNTRY_MONTH, "store", "'no_usable_run'")).withColumns(
+        exprs(
+            status=lookup("outcome", statuses, NOT_WRITTEN),
+            strict_status=f"IF(outcome = 'ok', {CLEAN}, {NOT_WRITTEN})",
+            stores="1L",
+            written=f"IF(status < {NOT_WRITTEN}, 1L, 0L)",
+        )
+    )
+    worst = {name: f"max({name})" for name in ("status", "strict_status")}
+    counts = {name: f"sum({name})" for name in ("stores", "written")}
+    return CountryTable(stores, lambda rows: rows.groupBy(*COUNTRY_MONTH).agg(*named(**worst, **counts)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.numbers import MONEY, money, ratio, total
+from cuadre.functions.numbers import money, ratio, total
 from cuadre.functions.sql import array, exprs, first_match, is_in, literal, named, record
 from cuadre.glossary import ORDER_BUCKETS, WAREHOUSE_BUCKETS, Glossary
 from cuadre.keys import CLOSE, MONTH
@@ -59,20 +59,16 @@ def payable_rule() -> dict[str, str]:
     return {"reversed": given_back, "by_name": by_name, "payable": money(f"{invoiced} + {given_back}")}
 
 
-def bill_metrics(month_charges: DataFrame, closes: DataFrame, glossary: Glossary) -> DataFrame:
+def bill_metrics(month_charges: DataFrame, closes: DataFrame) -> DataFrame:
     """Everything the close needs from the charges dated in its month, in one pass.
 
-    ``account_fees`` has each account fee's net over the charges that name no sale, in the glossary's
-    order; ``billed_fees`` has the same over all charges. What belongs to no such fee is ``unknown_bill``.
+    ``bill_fees`` nets the charges that name no sale, and ``unknown_bill`` those of them that are no account fee.
+    ``billed_account`` nets the account fees over all charges.
     """
 
     def of_account(condition: str) -> str:
         return total("amount", f"sold_at IS NULL AND {condition}")
 
-    def by_fee(condition: str) -> str:
-        sums = (total("amount", f"{condition} AND fee = {literal(fee)}") for fee in glossary.bill_fees)
-        return f"CAST({array(sums)} AS ARRAY<{MONEY}>)"
-
     return per_close(
         closes,
         month_charges,
@@ -83,8 +79,7 @@ def bill_metrics(month_charges: DataFrame, closes: DataFrame, glossary: Glossary
         **payable_rule(),
         noted=total("-amount", f"doc = '{CREDIT_NOTE}'"),
         bill_fees=total("amount", "sold_at IS NULL"),
-        account_fees=by_fee("sold_at IS NULL"),
-        billed_fees=by_fee("fee_level = 'bill'"),
+        billed_account=total("amount", "fee_level = 'bill'"),
         **{bucket: of_account(f"bucket = '{bucket}'") for bucket in _REPORTED_BUCKETS},
         warehouse=of_account(is_in("bucket", WAREHOUSE_BUCKETS)),
         unknown_bill=of_account("NOT fee_level <=> 'bill'"),
@@ -95,19 +90,25 @@ def bill_metrics(month_charges: DataFrame, closes: DataFrame, glossary: Glossary
     )
 
 
-def bill_level_fees(bills: DataFrame, glossary: Glossary) -> DataFrame:
-    """One row per close and account fee, zeros kept, with two more rows for amounts that no fee accounts for."""
-    lines = [(fee, bucket, f"account_fees[{i}]") for i, (fee, bucket) in enumerate(glossary.bill_fees.items())]
-    lines += [(name, name, name) for name in ("unknown_bill", "unknown_order")]
-
-    def bucket_total(bucket: str) -> str:
-        return money(" + ".join(amount for _, other, amount in lines if other == bucket))
+def account_fees(month_charges: DataFrame, closes: DataFrame, glossary: Glossary) -> DataFrame:
+    """One row per close and account fee, zeros kept, numbered by ``fee_no`` in order of name.
 
-    rows = (
-        record(fee=literal(fee), bucket=literal(bucket), amount=amount, bucket_total=bucket_total(bucket))
-        for fee, bucket, amount in lines
+    ``amount`` nets the fee's charges that name no sale, and ``billed`` all of them.
+    """
+    charged = month_charges.where("fee_level = 'bill'").select(*CLOSE, "fee", "bucket", "sold_at", "amount")
+    return (
+        charged.unionByName(closes.select(*CLOSE, glossary.each_bill_fee()), allowMissingColumns=True)
+        .groupBy(*CLOSE, "fee", "bucket")
+        .agg(*named(fee_no="max(fee_no)", billed=total("amount"), amount=total("amount", "sold_at IS NULL")))
     )
-    return bills.selectExpr(*CLOSE, f"inline({array(rows)})")
+
+
+def bill_level_fees(fees: DataFrame, bills: DataFrame) -> DataFrame:
+    """The :func:`account_fees` with their bucket's total, and two more rows for amounts that no fee accounts for."""
+    names = ("unknown_bill", "unknown_order")
+    unknown = (record(fee=literal(name), bucket=literal(name), amount=name) for name in names)
+    lines = fees.select(*CLOSE, "fee", "bucket", "amount").union(bills.selectExpr(*CLOSE, f"inline({array(unknown)})"))
+    return lines.withColumns(exprs(bucket_total=money("sum(amount) OVER (PARTITION BY store, period, bucket)")))
 
 
 def unknown_fees(month_charges: DataFrame) -> DataFrame:
@@ -150,15 +151,15 @@ def fee_detail(month_charges: DataFrame, sales_totals: DataFrame) -> DataFrame:
     return with_sales.withColumns(exprs(gmv_share=ratio("amount", "gmv"))).drop("gmv")
 
 
-def fee_basis_compare(metrics: DataFrame, glossary: Glossary) -> DataFrame:
+def fee_basis_compare(metrics: DataFrame, fees: DataFrame) -> DataFrame:
     """Each fee line of the statement, which follows orders, against the bill, which follows charge dates."""
     items = [
         ("commission", "commission", "billed_commission"),
         ("shipping", "ship_cost", "billed_shipping"),
         ("returns", "return_fee", "billed_returns"),
-        *((fee, f"account_fees[{i}]", f"billed_fees[{i}]") for i, fee in enumerate(glossary.bill_fees)),
         ("rest", "unknown_bill", "billed_unclassified"),
     ]
     rows = (record(item=literal(item), statement=statement, billed=billed) for item, statement, billed in items)
-    compared = metrics.selectExpr(*CLOSE, f"inline({array(rows)})")
+    of_account = fees.select(*CLOSE, "fee", "amount", "billed")
+    compared = metrics.selectExpr(*CLOSE, f"inline({array(rows)})").union(of_account)
     return compared.withColumns(exprs(difference=money("billed - statement")))

@@ -11,7 +11,7 @@ from cuadre.glossary import ORDER_BUCKETS, Glossary
 from cuadre.keys import CLOSE, MONTH, ROW
 from cuadre.operators.charges import CHARGE_IDS, is_reversal
 from cuadre.operators.close.selection import rows_of_closes
-from cuadre.operators.skew import attach
+from cuadre.operators.skew import look_up
 
 UNCLASSIFIED = "unclassified"
 
@@ -43,17 +43,15 @@ def charge_ledger(lines: DataFrame, glossary: Glossary) -> DataFrame:
         .groupBy(*MONTH, *named(reverses_id="charge_id"))
         .agg(*named(parent="max_by(struct(detail, channel), struct(source_file, row_index))"))
     )
-    reversals = attach(lines.where("is_reversal"), parents, [*MONTH, "reverses_id"]).withColumns(
-        exprs(
-            fee=f"IF(parent IS NULL, {glossary.meaning('reversal', 'detail')}, parent.detail)",
-            parent_channel="parent.channel",
-        )
+    reversals = look_up(lines.where("is_reversal"), parents, MONTH, "reverses_id")
+    reversals = glossary.with_meaning(reversals, "reversal", "detail", "named_fee").withColumns(
+        exprs(fee="IF(parent IS NULL, named_fee, parent.detail)", parent_channel="parent.channel")
     )
     fees = lines.where("NOT is_reversal").withColumns(exprs(fee="detail"))
+    charges = fees.unionByName(reversals.drop("parent", "named_fee"), allowMissingColumns=True)
     levels = {is_in("bucket", ORDER_BUCKETS): "order", f"bucket <> '{UNCLASSIFIED}'": "bill"}
-    return fees.unionByName(reversals.drop("parent"), allowMissingColumns=True).withColumns(
-        exprs(bucket=glossary.meaning("fee", "fee", UNCLASSIFIED), fee_level=first_match(levels))
-    )
+    classified = glossary.with_meaning(charges, "fee", "fee", "bucket", UNCLASSIFIED)
+    return classified.withColumns(exprs(fee_level=first_match(levels)))
 
 
 def under_each_key(rows: DataFrame, first: str, second: str, name: str) -> DataFrame:
@@ -91,7 +89,7 @@ def match_charges(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     matched = ledger.where("sale_key IS NOT NULL OR pack_key IS NOT NULL")
     for side in ("sale", "pack"):
         facts = (f"{fact} AS {side}_{fact}" for fact in _KEY_FACTS)
-        matched = attach(matched, keys.selectExpr(*MONTH, f"order_key AS {side}_key", *facts), [*MONTH, f"{side}_key"])
+        matched = look_up(matched, keys.selectExpr(*MONTH, f"order_key AS {side}_key", *facts), MONTH, f"{side}_key")
     return matched
 
 

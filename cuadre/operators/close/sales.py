@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import falls_in, spanish_time
 from cuadre.functions.numbers import money, plain_amount, plain_count, total, total_count, totals
-from cuadre.functions.sql import exprs, named, with_computed
+from cuadre.functions.sql import exprs, named, only, with_computed
 from cuadre.functions.text import plain_id, trimmed_or_null
 from cuadre.keys import CLOSE, ROW
 from cuadre.operators.close.selection import per_close, rows_of_closes
@@ -27,11 +27,12 @@ def close_sales(order_rows: DataFrame, closes: DataFrame) -> DataFrame:
     def amount(column: str) -> str:
         return f"coalesce({plain_amount(column)}, 0)"
 
-    dated = with_computed(rows_of_closes(order_rows, closes), "sold_at", spanish_time("sold_at"))
+    rows = rows_of_closes(order_rows, closes).withColumns(exprs(has_date_cell="sold_at IS NOT NULL"))
+    dated = with_computed(rows, "sold_at", spanish_time("sold_at"))
     typed = dated.select(
         *CLOSE,
         *ROW,
-        *("sold_at", "package_flag", "reviewed_at", "review_result"),
+        *("sold_at", "has_date_cell", "package_flag", "reviewed_at", "review_result"),
         *named(
             order_id=plain_id("order_id"),
             pack_id=plain_id("pack_id"),
@@ -85,8 +86,13 @@ def order_shapes(month_sales: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def sales_usability(sales: DataFrame, closes: DataFrame) -> DataFrame:
-    """Whether each close can be trusted at all: not if its export has rows but no readable date among them."""
-    return per_close(closes, sales, usable="count(row_index) = 0 OR count(sold_at) > 0")
+    """Whether each close can be trusted at all: not if its export has rows but no readable date among them.
+
+    ``why_unusable`` then tells an export without a date column from one whose dates cannot be read.
+    """
+    usable = "(count(row_index) = 0 OR count(sold_at) > 0)"
+    why = only("IF(bool_or(has_date_cell), 'unreadable_dates', 'no_date_column')", f"NOT {usable}")
+    return per_close(closes, sales, usable=usable, why_unusable=why)
 
 
 def coupon_denominations(month_sales: DataFrame) -> DataFrame:

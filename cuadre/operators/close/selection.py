@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_of, months_later
 from cuadre.functions.sql import array, first_match, is_in, named, only, record
-from cuadre.keys import CLOSE, COUNTRY_MONTH, RUN
+from cuadre.keys import CLOSE, COUNTRY_MONTH, MONTH, RUN
 from cuadre.sites import SITES, site_rule
 
 # What a close needs to know about its run; see :func:`cuadre.sources.catalog.runs`.
 _RUN_FACTS = (
-    *("run_id", "site", "run_date", "window_start", "incomplete_files"),
+    *("run_id", "site", "run_date", "window_start", "incomplete_files", "failed_files"),
     *("invoice_months", "open_months", "payment_months", "warehouse_months"),
 )
 _USABLE = f"({is_in('site', SITES)} AND sales_files > 0 AND invoice_files > 0)"
@@ -71,6 +71,12 @@ def unusable_downloads(runs: DataFrame) -> DataFrame:
     return unknown.unionByName(stranded, allowMissingColumns=True)
 
 
+def stranded_months(runs: DataFrame) -> DataFrame:
+    """The months that stores without any usable run set out to close, each in the country of its latest run."""
+    stranded = runs.where("period IS NOT NULL").join(runs.where(_USABLE).select("store"), "store", "left_anti")
+    return stranded.groupBy(*MONTH).agg(*named(site="max_by(site, run_id)"))
+
+
 def rows_of_closes(rows: DataFrame, closes: DataFrame, *facts: str) -> DataFrame:
     """The rows of each close's run, with the close's key and any further facts. A run may serve several months."""
     return rows.join(closes.selectExpr(*CLOSE, *facts), list(RUN))

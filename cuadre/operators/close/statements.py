@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.numbers import money, ratio, total, totals
+from cuadre.functions.numbers import money, ratio, total
 from cuadre.functions.sql import array, exprs, literal, named, only, record
-from cuadre.glossary import Glossary
 from cuadre.keys import CLOSE, COUNTRY_MONTH, MONTH
-from cuadre.operators.close.selection import per_close
+from cuadre.operators.close.countries import CountryTable, summed
+from cuadre.operators.close.selection import per_close, side_by_side
 from cuadre.operators.skew import attach
 from cuadre.sites import site_rule, within
 
@@ -25,6 +25,12 @@ RECORDED_AMOUNTS = (
     *("contribution", "payout", "residual", "billed", "payable", "paid", "credit_notes"),
 )
 
+# What withheld tax is measured against, and its shares of those where a country withholds any.
+TAX_BASES = {"gross": "gmv", "net": "gmv - vat_in_gmv", "vat": "vat_in_gmv"}
+TAX_SHARES = {
+    f"share_of_{name}": only(ratio("withheld", base), site_rule("withholds_tax")) for name, base in TAX_BASES.items()
+}
+
 _PAYOUT_PARTS = {
     "gmv": "gmv",
     "ship_income": "ship_income",
@@ -63,85 +69,92 @@ def with_contribution(figures: DataFrame) -> DataFrame:
     )
 
 
-def metrics_records(figures: DataFrame, glossary: Glossary) -> DataFrame:
+def metrics_records(figures: DataFrame, fees: DataFrame) -> DataFrame:
     """The figures that are worth keeping from month to month, with each account fee under its name."""
-    fee_names = f"CAST({array(map(literal, glossary.bill_fees))} AS ARRAY<STRING>)"
-    return figures.selectExpr(
+    by_name = fees.groupBy(*CLOSE).agg(*named(entries="sort_array(collect_list(struct(fee, amount)))"))
+    return side_by_side(figures, by_name).selectExpr(
         *CLOSE,
         *RECORDED_COUNTS,
         *RECORDED_AMOUNTS,
         "withheld_rate",
-        f"map_from_arrays({fee_names}, account_fees) AS account_fees",
+        "map_from_entries(coalesce(entries, array())) AS account_fees",
         "incomplete_files > 0 AS incomplete",
+        "failed_files",
     )
 
 
-def _statement_lines(
-    order_fees: Sequence[str], account_fees: str, unknown_bill: str, glossary: Glossary
-) -> list[tuple[str, str]]:
-    """The statement's lines in order, as name and signed amount, for one way of taking the fees."""
+def _fixed_lines(order_fees: Sequence[str], account_fees: str, unknown_bill: str) -> dict[str, str]:
+    """The lines around the account fees, in order, as name and signed amount, for one way of taking the fees."""
     income = {"gmv": "gmv", "ship_income": "ship_income", "coupon": "-coupon"}
     refunds = {"refund": "-refund", "partial_adj": "partial_adj"}
     names = ("commission", "ship_cost", "return_fee", "unknown_order")
     of_orders = {name: f"-{amount}" for name, amount in zip(names, order_fees, strict=True)}
-    of_account = {fee: f"-{account_fees}[{i}]" for i, fee in enumerate(glossary.bill_fees)}
-    of_account["unknown_bill"] = f"-({unknown_bill})"
+    of_account = f"-({account_fees} + {unknown_bill})"
     net_sales = f"{_added(income)} + {_added(refunds)}"
     order_margin = f"{net_sales} + {_added(of_orders)}"
-    contribution = f"{order_margin} + {_added(of_account)}"
-    return [
-        *income.items(),
-        ("revenue", _added(income)),
-        *refunds.items(),
-        ("net_sales", net_sales),
-        *of_orders.items(),
-        ("order_fees", _added(of_orders)),
-        ("order_margin", order_margin),
-        *of_account.items(),
-        ("bill_fees", _added(of_account)),
-        ("contribution", contribution),
-        ("cogs", "-cogs"),
-        ("pretax_profit", f"{contribution} - cogs"),
-    ]
-
-
-def profit_and_loss(figures: DataFrame, glossary: Glossary) -> DataFrame:
-    """A fixed-line statement per close, and with a null store for each country's stores together.
+    contribution = f"{order_margin} + {of_account}"
+    return {
+        **income,
+        "revenue": _added(income),
+        **refunds,
+        "net_sales": net_sales,
+        **of_orders,
+        "order_fees": _added(of_orders),
+        "order_margin": order_margin,
+        "unknown_bill": f"-({unknown_bill})",
+        "bill_fees": of_account,
+        "contribution": contribution,
+        "cogs": "-cogs",
+        "pretax_profit": f"{contribution} - cogs",
+    }
+
+
+def profit_and_loss(figures: DataFrame, fees: DataFrame, fee_count: int) -> CountryTable:
+    """A statement per close and per country, with a line for each of the account ``fees`` after the order margin.
 
     ``order_basis`` takes the fees of the month's orders, whenever they were billed. ``billed_basis`` takes
     every fee net in the month it was charged, and so ties to the bill.
     """
-    by_order = _statement_lines(
-        ("commission", "ship_cost", "return_fee", "unknown_order"), "account_fees", "unknown_bill", glossary
+    by_order = _fixed_lines(
+        ("commission", "ship_cost", "return_fee", "unknown_order"), "bill_fees - unknown_bill", "unknown_bill"
     )
-    by_bill = _statement_lines(
+    by_bill = _fixed_lines(
         ("billed_commission", "billed_shipping", "billed_returns", "unknown_order"),
-        "billed_fees",
+        "billed_account",
         "billed_unclassified - unknown_order",
-        glossary,
     )
+    above_fees = list(by_order).index("order_margin") + 1
     rows = (
-        record(line_no=str(number), line=literal(name), order_basis=money(ordered), billed_basis=money(billed))
-        for number, ((name, ordered), (_, billed)) in enumerate(zip(by_order, by_bill, strict=True), 1)
+        record(
+            line_no=str(number if number <= above_fees else number + fee_count),
+            line=literal(name),
+            order_basis=money(by_order[name]),
+            billed_basis=money(by_bill[name]),
+        )
+        for number, name in enumerate(by_order, 1)
     )
-    line = [*COUNTRY_MONTH, "line_no", "line"]
-    return (
-        figures.selectExpr(*CLOSE, "gmv", f"inline({array(rows)})")
-        .groupingSets([[*line, "store"], line], *line, "store")
-        .agg(*named(**totals("order_basis", "billed_basis"), gmv_share=ratio("sum(order_basis)", "sum(gmv)")))
-        .withColumns(exprs(difference=money("billed_basis - order_basis")))
+    heading = (*COUNTRY_MONTH, "store", "gmv")
+    fee_lines = fees.join(figures.select(*CLOSE, "gmv"), list(CLOSE)).selectExpr(
+        *heading, f"{above_fees} + fee_no", "fee", "-amount", "-billed"
     )
+    lines = figures.selectExpr(*heading, f"inline({array(rows)})").union(fee_lines)
+    derived = {"gmv_share": ratio("order_basis", "gmv"), "difference": money("billed_basis - order_basis")}
+    countries = summed(["line_no", "line"], ["gmv", "order_basis", "billed_basis"], **derived)
+    return CountryTable(lines.withColumns(exprs(**derived)), countries)
 
 
-def statement_memos(figures: DataFrame) -> DataFrame:
+def on_order_basis(statement: CountryTable) -> CountryTable:
+    """The statement with just one ``amount`` per line."""
+    stores = statement.stores.withColumnRenamed("order_basis", "amount").drop("billed_basis", "difference")
+    return CountryTable(stores, summed(["line_no", "line"], ["gmv", "amount"], gmv_share=ratio("amount", "gmv")))
+
+
+def statement_memos(figures: DataFrame) -> CountryTable:
     """What the reader needs beside each statement but is neither income nor cost: withheld tax, VAT and payout."""
-    return figures.groupingSets([[*COUNTRY_MONTH, "store"], list(COUNTRY_MONTH)], *COUNTRY_MONTH, "store").agg(
-        *named(
-            **totals("withheld", "vat_in_gmv", "payout", "residual"),
-            withheld_rate=ratio("sum(withheld)", "sum(gmv)"),
-            gmv_before_vat=total("gmv - vat_in_gmv"),
-        )
-    )
+    amounts = ("gmv", "withheld", "vat_in_gmv", "payout", "residual")
+    derived = {"withheld_rate": ratio("withheld", "gmv"), "gmv_before_vat": money("gmv - vat_in_gmv")}
+    stores = figures.select(*COUNTRY_MONTH, "store", *amounts, *named(**derived))
+    return CountryTable(stores, summed([], amounts, **derived))
 
 
 def payout_bridges(figures: DataFrame) -> DataFrame:
@@ -180,12 +193,11 @@ def commission_agreement(month_sales: DataFrame, commission_by_order: DataFrame,
 def bridge_tax(figures: DataFrame) -> DataFrame:
     """Withholding as a share of sales and of VAT; or, where there should be none, the evidence that there is none."""
     withholds = site_rule("withholds_tax")
-    bases = {"gross": "gmv", "net": "gmv - vat_in_gmv", "vat": "vat_in_gmv"}
     return figures.select(
         *CLOSE,
         *("gmv", "withheld", "vat_in_gmv"),
         *named(
-            **{f"share_of_{name}": only(ratio("withheld", base), withholds) for name, base in bases.items()},
+            **TAX_SHARES,
             remainder=only(money("withheld - return_fee"), f"NOT {withholds}"),
             **{name: only(name, f"NOT {withholds}") for name in ("feed_tax", "compared", "agreeing")},
         ),

@@ -9,8 +9,9 @@ from cuadre.functions.dates import partial_day_inside, preceding_year
 from cuadre.functions.numbers import money, ratio, total, total_count
 from cuadre.functions.sql import array, exprs, first_match, literal, named, only
 from cuadre.functions.text import trimmed_or_null
-from cuadre.keys import CLOSE, COUNTRY_MONTH, MONTH
+from cuadre.keys import CLOSE, MONTH
 from cuadre.operators.close.products import with_unit_cost
+from cuadre.operators.close.countries import CountryTable, summed
 from cuadre.operators.close.selection import rows_of_closes
 from cuadre.operators.skew import Groups, attach, by_group_size
 from cuadre.sources.schemas import STOCK_STATES
@@ -123,16 +124,13 @@ def stock_worklist(skus: DataFrame) -> DataFrame:
     return by_group_size(advised.where("size(actions) > 0 OR verdict <> 'agrees'"), MONTH, rank, census=skus)
 
 
-def stock_structure(listings: DataFrame, trailing: DataFrame) -> DataFrame:
-    """Units by state and turnover days per store, and with a null store for each country's stores together."""
+def stock_structure(listings: DataFrame, trailing: DataFrame) -> CountryTable:
+    """Units by state and turnover days, per store and for each country's stores together."""
     counts = (*STOCK_STATES, "total_units", "aged", "platform_units")
     stocked = listings.groupBy(*CLOSE).agg(
         *named(skus="count(DISTINCT sku)", avg_stock="sum(avg_stock)", **{name: total_count(name) for name in counts})
     )
     sold = trailing.groupBy(*CLOSE).agg(*named(own_units="sum(units)"))
-    return (
-        stocked.join(sold, list(CLOSE), "left")
-        .groupingSets([[*COUNTRY_MONTH, "store"], list(COUNTRY_MONTH)], *COUNTRY_MONTH, "store")
-        .agg(*named(**{name: total_count(name) for name in ("skus", *counts, "own_units")}, avg_stock="sum(avg_stock)"))
-        .withColumns(exprs(turnover_days=f"try_divide({SALES_WINDOW_DAYS} * avg_stock, platform_units)"))
-    )
+    turnover = f"try_divide({SALES_WINDOW_DAYS} * avg_stock, platform_units)"
+    stores = stocked.join(sold, list(CLOSE), "left").fillna(0, "own_units").withColumns(exprs(turnover_days=turnover))
+    return CountryTable(stores, summed([], ["skus", *counts, "own_units", "avg_stock"], turnover_days=turnover))

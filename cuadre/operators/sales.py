@@ -45,7 +45,13 @@ _READERS = {
     "ad_sale": flag,
     "units": loose_count,
     "sold_at": spanish_time,
+    # The kit, tracking, return and claim columns, which only some exports have.
+    **dict.fromkeys(("ship_method", "tracking_no", "tracking_url", "money_favours"), clean_text),
+    **dict.fromkeys(("return_method", "return_carrier", "return_tracking_no", "return_tracking_url"), clean_text),
+    **dict.fromkeys(("in_kit", "claim_open", "mediated"), flag),
+    **dict.fromkeys(("returned_units", "claim_units", "claims_closed"), loose_count),
 }
+_SHIPPING_STEPS = ("shipped_at", "delivered_at", "return_shipped_at", "return_delivered_at")
 
 
 def is_abnormal(status: str = "status") -> str:
@@ -76,7 +82,7 @@ def with_sale_month(sales: DataFrame) -> DataFrame:
 
 def with_delivery_and_margin(sales: DataFrame) -> DataFrame:
     """Date the shipping steps, which are exported without a year, and derive delivery time and net margin."""
-    steps = ("shipped_at", "delivered_at")
+    steps = [step for step in _SHIPPING_STEPS if step in sales.columns]
     days = "bround(timestampdiff(MINUTE, sold_at, delivered_at) / 1440.0, 2)"
     return (
         sales.withColumns(exprs(**{step: partial_time(step) for step in steps}))

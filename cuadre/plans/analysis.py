@@ -10,6 +10,7 @@ from cuadre.functions.numbers import total
 from cuadre.keys import RUN
 from cuadre.lazy import step
 from cuadre.operators.close import products, returns, stock, trend
+from cuadre.operators.close.countries import CountryTable
 from cuadre.operators.close.selection import per_close, side_by_side
 from cuadre.operators.skew import Groups, by_group_size
 from cuadre.plans.books import Books
@@ -79,9 +80,13 @@ class Analysis(Books):
         self.keep("sale_months")
         return trend.monthly_trend(self.sale_months)
 
+    @step
+    def usable_metrics(self) -> DataFrame:
+        return side_by_side(self.order_metrics, self.usability).where("usable")
+
     @step
     def store_comparison(self) -> DataFrame:
-        return trend.store_comparison(side_by_side(self.order_metrics, self.usability).where("usable"))
+        return trend.store_comparison(self.usable_metrics)
 
     @step
     def trailing_sales(self) -> DataFrame:
@@ -105,7 +110,7 @@ class Analysis(Books):
         return stock.stock_worklist(self.sku_stock)
 
     @step
-    def stock_structure(self) -> DataFrame:
+    def stock_structure(self) -> CountryTable:
         return stock.stock_structure(self.listings, self.trailing_sales)
 
     def _split(self, *splits: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:

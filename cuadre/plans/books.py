@@ -24,14 +24,18 @@ class Books(Selection):
     def month_sales(self) -> DataFrame:
         return self.sales.where("in_period")
 
+    @step
+    def charge_lines(self) -> DataFrame:
+        return ledger.charge_lines(self.table("charge_rows"), self.closes)
+
     @property
     def charges(self) -> DataFrame:
         """The charges for steps that do not need their fee: the ledger if it is staged, else the bare lines."""
-        return self.ledger if self.is_kept("ledger") else ledger.charge_lines(self.table("charge_rows"), self.closes)
+        return self.ledger if self.is_kept("ledger") else self.charge_lines
 
     @step
     def ledger(self) -> DataFrame:
-        return ledger.charge_ledger(self.charges, self.tables.glossary)
+        return ledger.charge_ledger(self.charge_lines, self.tables.glossary)
 
     @property
     def month_charges(self) -> DataFrame:
@@ -77,11 +81,21 @@ class Books(Selection):
     @step
     def order_metrics(self) -> DataFrame:
         """The sales totals together with the fees billed on those sales."""
+        self._keep_typed_rows()
         return fees.linked_fee_metrics(self.linked, self.sales_totals, self.closes)
 
     @step
     def bill_metrics(self) -> DataFrame:
-        return fees.bill_metrics(self.month_charges, self.closes, self.tables.glossary)
+        return fees.bill_metrics(self.month_charges, self.closes)
+
+    @step
+    def account_fees(self) -> DataFrame:
+        return fees.account_fees(self.month_charges, self.closes, self.tables.glossary)
+
+    @step
+    def bill_level_fees(self) -> DataFrame:
+        self.keep("ledger")
+        return fees.bill_level_fees(self.account_fees, self.bill_metrics)
 
     @step
     def unknown_fees(self) -> DataFrame:
@@ -93,7 +107,7 @@ class Books(Selection):
 
     @step
     def fee_basis_compare(self) -> DataFrame:
-        return fees.fee_basis_compare(side_by_side(self.order_metrics, self.bill_metrics), self.tables.glossary)
+        return fees.fee_basis_compare(side_by_side(self.order_metrics, self.bill_metrics), self.account_fees)
 
     @step
     def cycles(self) -> DataFrame:
@@ -160,11 +174,13 @@ class Books(Selection):
 
     @step
     def partial_refunds(self) -> DataFrame:
+        self._keep_typed_rows("movements")
         charges, received = self.charges, cash.cash_by_payment(self.movements)
         return audits.partial_refund_audit(self.month_sales, charges, self._match(charges, self.sales), received)
 
     @step
     def bridge_tax(self) -> DataFrame:
+        self._keep_typed_rows()
         agreement = statements.commission_agreement(self.month_sales, self.commission_by_order, self.closes)
         return statements.bridge_tax(side_by_side(self.order_metrics, self.feed_tax, agreement))
 
@@ -173,6 +189,10 @@ class Books(Selection):
         self.keep("sales", "ledger", "movements")
         self.keep("matched", "sales_totals", "bill_metrics")
 
+    def _keep_typed_rows(self, *others: str) -> None:
+        """Parse the sales and charges once, for a step whose branches would each parse them again."""
+        self.keep("sales", "ledger" if self.is_kept("ledger") else "charge_lines", *others)
+
     def _match(self, charges: DataFrame, sold: DataFrame) -> DataFrame:
         """Match only what a step needs, unless the full match has been staged already."""
         return self.matched if self.is_kept("matched") else ledger.match_charges(charges, ledger.order_keys(sold))

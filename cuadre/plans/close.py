@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.sql import only
-from cuadre.keys import CLOSE
+from cuadre.functions.sql import exprs, only
+from cuadre.keys import CLOSE, RUN
 from cuadre.lazy import step
-from cuadre.operators.close import actions, checks, products, returns, statements
+from cuadre.operators.close import actions, checks, products, rates, returns, statements
+from cuadre.operators.close.countries import CountryTable
 from cuadre.operators.close.selection import per_close, side_by_side
 from cuadre.plans.analysis import Analysis
+from cuadre.sources import catalog
+
+# The steps of one row per close that several others read. The rest are joined as they are.
+_SHARED_FIGURES = ("earnings", "payment_figures")
 
 
 class Close(Analysis):
@@ -34,8 +39,17 @@ class Close(Analysis):
         return self._figures("earnings", "cost_of_goods").where("usable")
 
     @step
-    def profit_and_loss(self) -> DataFrame:
-        return statements.profit_and_loss(self.profit, self.tables.glossary)
+    def profit_and_loss(self) -> CountryTable:
+        self.keep_books()
+        self.keep("profit", "account_fees")
+        return statements.profit_and_loss(self.profit, self.account_fees, self.tables.glossary.bill_fee_count)
+
+    @step
+    def country_rates(self) -> CountryTable:
+        self.keep("sales", "ledger")
+        self.keep("usable_metrics", "warehouse_fee_totals", "storage_accruals")
+        cross_checks = self.warehouse_fee_totals, self.storage_accruals
+        return rates.country_rates(self.usable_metrics, self.month_charges, self.inspected_units, *cross_checks)
 
     @step
     def payment_figures(self) -> DataFrame:
@@ -98,7 +112,25 @@ class Close(Analysis):
     def metrics(self) -> DataFrame:
         """The record that is stored for each usable close."""
         figures = self._figures("earnings", "order_shapes", "stock_outcomes", "payment_figures").where("usable")
-        return statements.metrics_records(figures, self.tables.glossary)
+        return statements.metrics_records(figures, self.account_fees)
+
+    @step
+    def full_metrics(self) -> DataFrame:
+        """The same record with the storage that was billed and accrued, and any notice that sales are missing."""
+        records = side_by_side(self.metrics, self.storage_accruals.selectExpr(*CLOSE, "accrued AS storage_accrued"))
+        return records.join(catalog.incomplete_notices(self.exports), list(RUN), "left").withColumns(
+            exprs(storage_billed="storage", storage_accrued="coalesce(storage_accrued, 0)", notice="nvl(notice, '')")
+        )
+
+    @step
+    def status(self) -> CountryTable:
+        self.keep("checks")
+        return checks.close_status(self.checks, self.stranded_months)
+
+    @step
+    def warehouse_findings(self) -> DataFrame:
+        usable = self._figures("earnings").where("usable")
+        return actions.warehouse_findings(usable, self.account_fees, self.inspections, self.storage_accruals)
 
     @step
     def action_items(self) -> DataFrame:
@@ -109,7 +141,7 @@ class Close(Analysis):
         return actions.action_items(figures)
 
     def _figures(self, *names: str) -> DataFrame:
-        """Compute steps of one row per close side by side, and join them to the closes."""
+        """Join steps of one row per close to the closes."""
         self.keep_books()
-        self.keep(*names)
+        self.keep(*(name for name in names if name in _SHARED_FIGURES))
         return side_by_side(self.closes, *(getattr(self, name) for name in names))

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cuadre.functions.paths import run_month
 from cuadre.functions.sql import is_in
+from cuadre.keys import MONTH, RUN_MONTH
 from cuadre.lazy import Steps, step
 from cuadre.operators.close import billing, selection
 from cuadre.scratch import stage
@@ -40,13 +42,20 @@ class Selection(Steps):
         self.scope = scope
 
     def table(self, name: str) -> DataFrame:
-        """An input table, without the stores that are out of scope."""
-        return self.scope.narrow(self.tables[name])
+        """An input table, without the stores that are out of scope and the partitions that no close reads."""
+        rows = self.scope.narrow(self.tables[name])
+        return rows.where(is_in(RUN_MONTH, self.run_months)).drop(RUN_MONTH) if RUN_MONTH in rows.columns else rows
+
+    @step
+    def run_months(self) -> list[str]:
+        """The months in which the chosen runs were downloaded. The calendar bounds their number."""
+        return [row[0] for row in self.closes.selectExpr(run_month("run_id")).distinct().collect()]
 
     @step
     def files(self) -> DataFrame:
         """Every file with what its path and its notices say, manifests and strays included."""
-        return catalog.with_notices(catalog.describe_files(self.tables["export_files"], self.tables.glossary))
+        described = catalog.describe_files(self.tables["export_files"], self.tables.glossary)
+        return catalog.with_notices(catalog.discount_failures(described))
 
     @step
     def exports(self) -> DataFrame:
@@ -64,6 +73,15 @@ class Selection(Steps):
     def unusable_downloads(self) -> DataFrame:
         return self.scope.narrow(selection.unusable_downloads(self.runs))
 
+    @step
+    def stranded_months(self) -> DataFrame:
+        return self.scope.narrow(selection.stranded_months(self.runs))
+
+    @step
+    def months_in_scope(self) -> DataFrame:
+        """The store-months whose stored results a job replaces: its closes, and those that can be closed no more."""
+        return stage(self.closes.select(*MONTH, "site").unionByName(self.stranded_months))
+
     @step
     def closes(self) -> DataFrame:
         """One row per close in scope. Nearly every step joins it, so it is always staged."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cuadre.functions.paths import has_extension
-from cuadre.functions.sql import exprs, is_in, literal, lookup
+from cuadre.functions.sql import exprs, is_in, lookup
 from cuadre.glossary import Glossary
 from cuadre.lazy import Steps, step
 from cuadre.operators.skew import attach
@@ -19,8 +19,6 @@ from cuadre.sources.xlsx import sheet_rows
 class Sheets(Steps):
     """The grids, headers and fields of any workbooks. Each file is decoded once."""
 
-    layouts = sheets.LAYOUTS
-
     def __init__(self, files: DataFrame):
         super().__init__(files.sparkSession)
         self.files = files
@@ -31,7 +29,7 @@ class Sheets(Steps):
 
     @step
     def headers(self) -> DataFrame:
-        return sheets.header_rows(self.rows, self.layouts)
+        return sheets.header_rows(self.rows)
 
     @step
     def fields(self) -> DataFrame:
@@ -51,16 +49,18 @@ class Sheets(Steps):
 class Exports(Sheets):
     """Mexican sales exports and bills: which files can be used, and the raw rows of those."""
 
-    sales_sheet = literal(sheets.SALES_SHEET)
+    # SQL for: the sheet is one on which a file of this report should hold its table.
+    is_main_sheet = f"sheet = IF(report = 'sales', '{sheets.SALES_SHEET}', '{sheets.BILL_SHEET}')"
 
     def __init__(self, files: DataFrame, glossary: Glossary, reports: Sequence[str] = workbooks.RECORD_REPORTS):
         super().__init__(describe_files(files, glossary).where(is_in("report", reports)))
         self.glossary = glossary
+        self.reports = reports
 
     @step
     def verdicts(self) -> DataFrame:
         self._keep_decoded()
-        return workbooks.screen_files(self.files, self.headers, self.rows.where("sheet IS NULL"), self.sales_sheet)
+        return self._screen(self.files, self.headers.withColumns(exprs(has_header="method = 'anchor'")))
 
     @step
     def order_rows(self) -> DataFrame:
@@ -71,6 +71,13 @@ class Exports(Sheets):
         body, doc = self._accepted(*workbooks.DOCUMENTS), lookup("report", workbooks.DOCUMENTS)
         return workbooks.table_rows("charge_rows", body, self._mapped("charge_column"), doc=doc)
 
+    def _screen(self, files: DataFrame, headers: DataFrame) -> DataFrame:
+        tables = headers.join(files.select("source_file", "report"), "source_file").where(self.is_main_sheet)
+        other_formats = files.where(f"NOT {has_extension('source_file', 'xlsx')}")
+        errors = self.rows.where("sheet IS NULL").select("source_file", "error")
+        errors = errors.union(other_formats.selectExpr("source_file", "'Only .xlsx workbooks can be read.'"))
+        return workbooks.screen_files(files, tables.withColumns(exprs(row_count="filled_rows - head_rows")), errors)
+
     def _accepted(self, *reports: str) -> DataFrame:
         self.keep("verdicts", "fields")
         usable = self.verdicts.where(f"failure IS NULL AND {is_in('report', reports)}")

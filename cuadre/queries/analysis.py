@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.jobs.close import write_by_country
 from cuadre.operators.close import products, returns, trend
+from cuadre.operators.close.countries import CountryTable
 from cuadre.queries.common import close_of, columns
 from cuadre.scratch import new_folder
 
@@ -29,7 +30,8 @@ def returns_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dated list of the month's inspected units, and sum it by reason and by result."""
     close = close_of(spark, data_dir)
-    (units,) = write_by_country(close, new_folder(spark, "inspections"), {"inspected_units": close.inspected_units})
+    listed = {"inspected_units": CountryTable(close.inspected_units)}
+    (units,) = write_by_country(close, new_folder(spark, "inspections"), listed)
     return columns(
         returns.inspection_summary(units.read()),
         "store period grouped_by label units share refunded kept first_day last_day",
@@ -147,7 +149,7 @@ def stock_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse units by state and turnover days, per store and per country."""
     return columns(
-        close_of(spark, data_dir).stock_structure,
+        close_of(spark, data_dir).stock_structure.rows(),
         """site period store skus in_transit transfer returned sellable unsellable lost in_review cancelled
         total_units aged platform_units own_units avg_stock turnover_days""",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.jobs.close import report_unusable
-from cuadre.operators.close import fees, sales
+from cuadre.operators.close import sales
 from cuadre.queries.common import close_of, columns
 from cuadre.scratch import new_folder
 from cuadre.session import concurrently
@@ -88,10 +88,7 @@ def linked_fee_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_level_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account fee's net per store and month, with unregistered amounts on lines of their own."""
-    close = close_of(spark, data_dir)
-    return columns(
-        fees.bill_level_fees(close.bill_metrics, close.tables.glossary), "store period fee bucket amount bucket_total"
-    )
+    return columns(close_of(spark, data_dir).bill_level_fees, "store period fee bucket amount bucket_total")
 
 
 def unknown_fees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.jobs import close as jobs
@@ -9,7 +11,7 @@ from cuadre.jobs.reports import write_report_set
 from cuadre.operators.close import checks, statements
 from cuadre.operators.close.selection import side_by_side
 from cuadre.plans.close import Close
-from cuadre.plans.downloads import DownloadTables
+from cuadre.plans.downloads import USER_DICTIONARIES, DownloadTables
 from cuadre.queries.common import close_of, columns
 from cuadre.scratch import new_folder
 from cuadre.sources.tables import ParquetTables
@@ -25,13 +27,26 @@ def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each store earned per month, worked out straight from its undecoded sales and bill workbooks."""
+    """What each store earned per month, worked out straight from its undecoded sales and bill workbooks.
+
+    ``failed_files`` counts the run's sales exports and bills that could not be read, and so are not in the figures.
+    """
     tables = ParquetTables(spark, data_dir)
-    close = Close(DownloadTables(tables["workbooks"], glossary=tables["glossary"]))
+    close = Close(DownloadTables(tables["workbooks"], **{name: tables[name] for name in USER_DICTIONARIES}))
     return columns(
         side_by_side(close.earnings.where("usable"), close.order_shapes),
         """store period run_id orders gmv ship_income coupon refund partial_adj commission ship_cost return_fee
-        unknown_order bill_fees contribution withheld payout""",
+        unknown_order bill_fees contribution withheld payout failed_files""",
+    )
+
+
+def metrics_history(spark: SparkSession, data_dir: str, built_on: date = date(2026, 3, 1)) -> DataFrame:
+    """Add every close to a metrics library, and read each record back with its change since the month before."""
+    library = jobs.extend_library(close_of(spark, data_dir), new_folder(spark, "library"), built_on)
+    return columns(
+        jobs.with_monthly_changes(library.read()),
+        """store period site run_id built_on incomplete notice gmv contribution storage_billed storage_accrued
+        gmv_change contribution_change""",
     )
 
 
@@ -53,8 +68,10 @@ def profit_and_loss_billed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_memos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures beside each statement that are no part of profit: withheld tax, VAT and payout."""
+    close = close_of(spark, data_dir)
+    close.keep("earnings")
     return columns(
-        statements.statement_memos(close_of(spark, data_dir).earnings.where("usable")),
+        statements.statement_memos(close.earnings.where("usable")).rows(),
         "site period store withheld withheld_rate vat_in_gmv gmv_before_vat payout residual",
     )
 
@@ -109,6 +126,25 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def close_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the month ends for each store and country: clean, written but needing a look, or not written."""
+    status = close_of(spark, data_dir).status
+    return columns(status.rows(), "site period store outcome status strict_status stores written")
+
+
+def warehouse_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What space and ageing stock cost, and where the inspection and storage reports do not fit the month."""
+    return columns(
+        close_of(spark, data_dir).warehouse_findings, "store period code priority amount units share first_day last_day"
+    )
+
+
+def country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each country's tax, fee, inspection and warehouse rates, and read them back."""
+    stored = jobs.write_country_rates(close_of(spark, data_dir), new_folder(spark, "rates")).read()
+    return columns(stored.where("store IS NULL"), "site period section label amount base share")
+
+
 def action_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each close's to-do list, most urgent first, as codes and the figures behind them."""
     return columns(close_of(spark, data_dir).action_items, "store period code priority list_rank figure")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cuadre.functions import paths
 from cuadre.functions.dates import local_time, month_of, month_start, months_later, numeric_date
 from cuadre.functions.sql import array, exprs, is_in, literal, named, only, record, with_computed
-from cuadre.functions.text import extract, matches, mentions
+from cuadre.functions.text import extract, matches, mentions, trimmed
 from cuadre.glossary import Glossary
 from cuadre.keys import RUN
 from cuadre.operators.skew import attach
@@ -57,6 +57,20 @@ def describe_files(files: DataFrame, glossary: Glossary) -> DataFrame:
     ).drop("name")
 
 
+def discount_failures(described: DataFrame) -> DataFrame:
+    """Count a file that the listing gives a ``failure`` as missing, so that it is never read as a report of zeros.
+
+    If it was a sales export or a bill it ``lost_records``, without which no close of its run is complete.
+    """
+    failed = "failure IS NOT NULL" if "failure" in described.columns else "false"
+    return described.withColumns(
+        exprs(
+            lost_records=f"{failed} AND report IN ('sales', 'invoice', 'credit_note')",
+            **{name: only(name, f"NOT {failed}") for name in ("report", "bill_month")},
+        )
+    )
+
+
 def with_notices(files: DataFrame) -> DataFrame:
     """Flag the files whose ``head_text`` warns that rows are missing or that the bill may still change."""
     return files.withColumns(
@@ -64,6 +78,13 @@ def with_notices(files: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_notices(catalog: DataFrame) -> DataFrame:
+    """Per run that lacks sales, the ``notice`` that says so: the last such line of its first such export."""
+    line = f"element_at(filter(split(head_text, '\\n'), line -> {mentions('line', INCOMPLETE_NOTICE)}), -1)"
+    short = catalog.where("report = 'sales' AND incomplete")
+    return short.groupBy(*RUN).agg(*named(notice=f"min_by({trimmed(line)}, source_file)"))
+
+
 def runs(described: DataFrame) -> DataFrame:
     """One row per download folder, with its manifest and a summary of the exports in it.
 
@@ -82,6 +103,7 @@ def runs(described: DataFrame) -> DataFrame:
                 text=f"max({only('head_text', is_manifest)})",
                 sales_files="count_if(report = 'sales')",
                 incomplete_files="count_if(report = 'sales' AND incomplete)",
+                failed_files="count_if(lost_records)",
                 invoice_files="count_if(report = 'invoice')",
                 bill_months=months(),
                 invoice_months=months("report = 'invoice'"),

@@ -69,8 +69,20 @@ SCHEMAS = {
     ),
     "export_files": _table(*_FILE, (_COUNT, "size_bytes"), (_TEXT, "head_text")),
     "workbooks": _table(*_FILE, (BinaryType(), "file_bytes")),
+    "download_files": _table(*_FILE, (BinaryType(), "file_bytes")),
     "unit_costs": _table((_TEXT, "store sku"), (_MONEY, "unit_cost")),
     "glossary": _table((_TEXT, "term kind meaning")),
+    "export_headers": _table((_TEXT, "header report column_name")),
+}
+
+# Text columns that decoding adds, and that a table from elsewhere need not have.
+OPTIONAL_COLUMNS = {
+    "order_rows": (
+        *("in_kit", "ship_method", "tracking_no", "tracking_url", "returned_units", "return_method"),
+        *("return_shipped_at", "return_delivered_at", "return_carrier", "return_tracking_no", "return_tracking_url"),
+        *("money_favours", "claim_units", "claim_open", "claims_closed", "mediated"),
+    ),
+    "charge_rows": ("shipment_id", "category_rate", "quantity", "unit_price", "title", "listing_type"),
 }
 
 

@@ -24,13 +24,21 @@ PLAIN_CELLS = f"zip_with(cells, numeric, (cell, is_number) -> IF(is_number, {pla
 
 @dataclass(frozen=True)
 class Layout:
-    """How to find the header on sheets of one name."""
+    """How to find the header on sheets of one kind."""
 
     # Slugs that the header row must hold, and where it stands when no row does.
     anchors: tuple[str, ...]
-    default_row: int
+    default_row: int | None
     # The row above the header holds group labels, each reaching rightwards until the next.
     grouped: bool = False
+    # One of the anchors is enough, because they are different wordings of the same header.
+    alternatives: bool = False
+
+    def fits(self, slugs: str) -> str:
+        """SQL for: a row with these slugs is the header."""
+        anchors = f"CAST({array(map(literal, self.anchors))} AS ARRAY<STRING>)"
+        found = f"size(array_intersect({anchors}, {slugs}))"
+        return f"{found} >= {1 if self.alternatives else max(len(self.anchors), 1)}"
 
 
 SALES_SHEET, BILL_SHEET = "Ventas MX", "REPORT"
@@ -50,22 +58,20 @@ def workbook_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def header_rows(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Find each sheet's header: by its anchors if the sheet has a layout, else as the densest of the top rows.
+def header_rows(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS, kind: str = "sheet") -> DataFrame:
+    """Find each sheet's header: by its anchors if its ``kind`` has a layout, else as the densest of the top rows.
 
     Beside the row and the ``method``, the result has the header as written (``titles``), its slugs (``names``)
     and those of its group labels (``labels``), the text above it, and the number of filled rows down to it.
     """
     slugs = f"transform(cells, cell -> {slug('cell')})"
-    holds_anchors = {
-        f"sheet = {literal(sheet)} AND size(array_except({array(map(literal, layout.anchors))}, slugs)) = 0": True
-        for sheet, layout in layouts.items()
-    }
+    holds_anchors = {f"kind = {literal(name)} AND {layout.fits('slugs')}": True for name, layout in layouts.items()}
     near_top = f"row_no <= {HEADER_SEARCH_ROWS}"
     sheets = (
         rows.where("sheet IS NOT NULL")
         .withColumns(exprs(slugs=only(slugs, near_top), filled=only("size(array_compact(cells))", near_top)))
-        .groupBy(*SHEET)
+        .withColumns(exprs(kind=kind))
+        .groupBy(*SHEET, "kind")
         .agg(
             *named(
                 anchored=f"min({only('row_no', first_match(holds_anchors, False))})",
@@ -80,8 +86,8 @@ def header_rows(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Dat
         return f"get(filter(top, seen -> seen.row_no = {row_no}), 0)"
 
     methods = {"anchored IS NOT NULL": "anchor", "usual IS NOT NULL": "default", "densest IS NOT NULL": "densest"}
-    usual = lookup("sheet", {sheet: layout.default_row for sheet, layout in layouts.items()})
-    grouped = is_in("sheet", (sheet for sheet, layout in layouts.items() if layout.grouped))
+    usual = lookup("kind", {name: layout.default_row for name, layout in layouts.items() if layout.default_row})
+    grouped = is_in("kind", (name for name, layout in layouts.items() if layout.grouped))
     return (
         sheets.withColumns(exprs(usual=f"CAST({usual} AS INT)", header_row="coalesce(anchored, usual, densest)"))
         .withColumns(
@@ -95,7 +101,7 @@ def header_rows(rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Dat
                 head_rows="size(filter(top, seen -> seen.row_no <= header_row))",
             )
         )
-        .drop("anchored", "usual", "densest", "top")
+        .drop("kind", "anchored", "usual", "densest", "top")
     )
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cuadre.functions import paths
-from cuadre.functions.dates import local_time, serial_time
-from cuadre.functions.numbers import loose_amount, plain_count
-from cuadre.functions.sql import exprs, first_match, is_in, literal, lookup, named, only
+from cuadre.functions.dates import cell_day, local_time, serial_time
+from cuadre.functions.numbers import loose_amount, plain_amount, plain_count
+from cuadre.functions.sql import exprs, first_match, literal, lookup, named, only
 from cuadre.functions.text import matches, trimmed, trimmed_or_null
 from cuadre.glossary import Glossary
 from cuadre.keys import RUN
 from cuadre.operators.charges import CREDIT_NOTE, INVOICE
 from cuadre.operators.skew import attach
+from cuadre.sources.feeds import cash_layouts
 from cuadre.sources.schemas import SCHEMAS, STOCK_STATES
-from cuadre.sources.sheets import BILL_SHEET, SHEET, pick_columns
+from cuadre.sources.sheets import SHEET, pick_columns
 
 # The reports whose rows are kept as records, and the document type of those that are bills.
 DOCUMENTS = {"invoice": INVOICE, "credit_note": CREDIT_NOTE}
@@ -25,6 +28,9 @@ STOCK_PREFIX, STOCK_SHEET, STOCK_ANCHOR = "stock_general_full", "Resumen", "cód
 # Two stock columns share a name. Only the one under the "on its way" group counts units in transit.
 INBOUND_LABEL, INBOUND_GROUP = "pendientes de ingreso", "camino"
 
+_STOCK_LABELS = "transform(cells, cell -> lower(" + trimmed_or_null("substring_index(cell, '\\n', 1)") + "))"
+OPENS_STOCK_HEADER = f"array_contains({_STOCK_LABELS}, '{STOCK_ANCHOR}')"
+
 _ORIGIN = {
     "source_file": "source_file",
     "row_index": "row_index",
@@ -35,7 +41,7 @@ _ORIGIN = {
 }
 _FAILURES = {
     "no_sheet": "The workbook lacks the sheet of its report.",
-    "no_header": "No row near the top of the sheet holds the expected column names.",
+    "no_header": "No row near the top holds the expected column names.",
 }
 
 
@@ -46,51 +52,65 @@ def _cell_time(text: str) -> str:
 _CELL_READERS = {
     "string": str,
     "timestamp_ntz": _cell_time,
-    "date": lambda text: f"CAST({_cell_time(text)} AS DATE)",
+    "date": cell_day,
     "decimal": loose_amount,
     "long": plain_count,
     "double": lambda text: f"try_cast({text} AS DOUBLE)",
 }
+# Sales and bills may write an amount with a currency sign. In these tables such a cell is no amount.
+_PLAIN_AMOUNTS = ("payment_rows", "warehouse_fee_rows")
+
 
+def table_rows(
+    table: str, body: DataFrame, mapped_fields: DataFrame, further: Sequence[str] = (), **given: str
+) -> DataFrame:
+    """Rows of the named input table from sheet rows, with any ``further`` columns as text.
 
-def table_rows(table: str, body: DataFrame, mapped_fields: DataFrame, **given: str) -> DataFrame:
-    """Rows of the named input table from sheet rows. ``given`` supplies the columns that are not cells."""
+    ``given`` supplies the columns that are not cells.
+    """
     known, schema = _ORIGIN | given, SCHEMAS[table]
-    cells = {
-        field.name: _CELL_READERS[field.dataType.typeName()](field.name) for field in schema if field.name not in known
-    }
-    columns = known | cells
-    picked = pick_columns(body, mapped_fields, list(cells))
-    return picked.select(*named(**{name: columns[name] for name in schema.names}))
+    readers = _CELL_READERS | ({"decimal": plain_amount} if table in _PLAIN_AMOUNTS else {})
+    columns = {field.name: known.get(field.name) or readers[field.dataType.typeName()](field.name) for field in schema}
+    columns |= {name: name for name in further if name not in columns}
+    return pick_columns(body, mapped_fields, [name for name in columns if name not in known]).select(*named(**columns))
 
 
-def screen_files(described: DataFrame, headers: DataFrame, errors: DataFrame, sales_sheet: str) -> DataFrame:
-    """For each sales, invoice and credit-note workbook: its number of records, or why it cannot be used.
+def screen_files(described: DataFrame, tables: DataFrame, errors: DataFrame) -> DataFrame:
+    """For each file: the ``sheet`` and ``row_count`` of its table, or the ``failure`` for which it cannot be used.
 
-    ``sales_sheet`` is SQL for the sheet on which a sales export is expected.
+    ``tables`` has a row for each place where a file should hold its table, saying whether it ``has_header`` and
+    giving its ``sheet`` and ``row_count``. ``errors`` gives the ``error`` of each file that cannot be read at all.
     """
-    recognised = described.where(is_in("report", RECORD_REPORTS)).select(
-        "source_file", *RUN, "report", *named(sheet=f"IF(report = 'sales', {sales_sheet}, '{BILL_SHEET}')")
-    )
-    wrong_format = only("'Only .xlsx workbooks can be read.'", f"NOT {paths.has_extension('source_file', 'xlsx')}")
-    failures = {"problem IS NOT NULL": "unreadable", "method IS NULL": "no_sheet", "method <> 'anchor'": "no_header"}
+    best = tables.groupBy("source_file").agg(*named(best="max(struct(has_header, sheet, row_count))"))
+    failures = {"error IS NOT NULL": "unreadable", "best IS NULL": "no_sheet", "NOT best.has_header": "no_header"}
     return (
-        recognised.join(errors.select("source_file", "error"), "source_file", "left")
-        .join(headers.select(*SHEET, "method", "filled_rows", "head_rows"), list(SHEET), "left")
-        .withColumns(exprs(problem=f"coalesce(error, {wrong_format})"))
+        described.select("source_file", *RUN, "report")
+        .join(errors.select("source_file", "error"), "source_file", "left")
+        .join(best, "source_file", "left")
         .select(
-            *SHEET,
-            *RUN,
-            "report",
+            *("source_file", "best.sheet", *RUN, "report"),
             *named(
                 failure=first_match(failures),
-                message=f"coalesce(problem, {lookup('failure', _FAILURES)})",
-                row_count="IF(failure IS NULL, filled_rows - head_rows, 0)",
+                message=f"coalesce(error, {lookup('failure', _FAILURES)})",
+                row_count="IF(failure IS NULL, best.row_count, 0)",
             ),
         )
     )
 
 
+def screen_cash_files(described: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same for settlement and release files: they must be UTF-8 and name the payment id in their first line."""
+    contents = lines.groupBy("source_file").agg(
+        *named(is_text="bool_and(is_valid_utf8(line_text))", row_count="count_if(row_index > 1 AND line_text <> '')")
+    )
+    found = described.select("source_file").join(contents, "source_file", "left")
+    problems = {"is_text IS NULL": "The file is empty.", "NOT is_text": "The file is not UTF-8 text."}
+    tables = contents.join(cash_layouts(lines), "source_file", "left").withColumns(
+        exprs(sheet=literal(None), has_header="coalesce(offsets.SOURCE_ID >= 0, false)")
+    )
+    return screen_files(described, tables, found.withColumns(exprs(error=first_match(problems))))
+
+
 def ingest_outcome(verdicts: DataFrame) -> str:
     """``all`` if every file could be read, ``nothing`` if none could, else ``partial``."""
     files, failed = verdicts.selectExpr("count(*)", "count(failure)").first()
@@ -115,10 +135,7 @@ def stock_rows(rows: DataFrame, glossary: Glossary) -> DataFrame:
     The header spans three rows. A column's name is its lowest label and its group the nearest top label
     to its left. The first line above the header that holds a date says when the snapshot was taken.
     """
-    label = "lower(" + trimmed_or_null("substring_index(cell, '\\n', 1)") + ")"
-    sheets = rows.where(f"sheet = '{STOCK_SHEET}' AND {is_stock_file()}").withColumns(
-        exprs(labels=f"transform(cells, cell -> {label})")
-    )
+    sheets = rows.where(f"sheet = '{STOCK_SHEET}' AND {is_stock_file()}").withColumns(exprs(labels=_STOCK_LABELS))
     tops = sheets.where(f"array_contains(labels, '{STOCK_ANCHOR}')").groupBy(*SHEET).agg(*named(top="min(row_no)"))
     placed = attach(sheets, tops, SHEET, "inner")
 

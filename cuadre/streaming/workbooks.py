@@ -14,6 +14,7 @@ from cuadre.operators.skew import attach
 from cuadre.plans.workbooks import Exports
 from cuadre.scratch import stage
 from cuadre.session import concurrently
+from cuadre.sources import tree
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.workbooks import RECORD_REPORTS
 from cuadre.streaming.runner import follow
@@ -38,6 +39,21 @@ class WorkbookUpsert:
         """Follow a stream with the columns of the ``workbooks`` table."""
         return follow(workbooks, self.apply, self.output, "workbooks", every)
 
+    def watch(self, root: str, every: str | None = None) -> StreamingQuery:
+        """Follow a download folder. A file stream never sees an empty file, so those are looked for beside it."""
+        self._quarantine_empty_files(root)
+
+        def apply(files: DataFrame, batch_id: int) -> None:
+            self.apply(files, batch_id)
+            self._quarantine_empty_files(root)
+
+        return follow(tree.stream_workbooks(self.quarantine.spark, root), apply, self.output, "workbooks", every)
+
+    def _quarantine_empty_files(self, root: str) -> None:
+        empty = Exports(tree.empty_files(self.quarantine.spark, root), self.glossary)
+        if not empty.files.isEmpty():
+            self.quarantine.upsert(empty.verdicts, ["source_file"])
+
     def apply(self, files: DataFrame, batch_id: int) -> None:
         """Take in one batch of files. Every step can be repeated without effect."""
         exports = Exports(files.dropDuplicates(["source_file"]), self.glossary)
