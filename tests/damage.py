@@ -13,7 +13,7 @@ _NEVER_NULL = {
     *("source_file", "row_index", "store", "run_id", "source_modified_at", "modified_at"),
     *("size_bytes", "doc", "sheet", "cells"),
 }
-_LEFT_WHOLE = ("workbooks", "unit_costs", "glossary")
+_LEFT_WHOLE = ("download_files", "export_headers", "workbooks", "unit_costs", "glossary")
 
 _ODD_SALES = {
     "status": ["Paquete de 3 productos", "paquete de 1 producto", "Paquete de 0 productos", "Paquete de 40 productos"]

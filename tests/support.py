@@ -100,6 +100,34 @@ GLOSSARY_ROWS = [
 ]
 GLOSSARY = Glossary(tuple(row.values()) for row in GLOSSARY_ROWS)
 
+_BILL_HEADERS = _TERMS["charge_column"] | {"porcentaje": "category_rate", "numero_de_envio": "shipment_id"}
+_HEADERS = {
+    "sales": {
+        **{name.replace("mxn", money): to for name, to in _TERMS["sales_column"].items() for money in ("mxn", "pen")},
+        "envios__numero_de_seguimiento": "tracking_no",
+        "devoluciones__numero_de_seguimiento": "return_tracking_no",
+        "devoluciones__unidades": "returned_units",
+        "devoluciones__fecha_en_camino": "return_shipped_at",
+        "reclamos__con_mediacion": "mediated",
+        "reclamos__motivo": "claim_reason",
+    },
+    "invoice": _BILL_HEADERS,
+    "credit_note": _BILL_HEADERS,
+    "payments": {
+        "numero_de_pago": "payment_no",
+        "tipo_de_pago": "pay_type",
+        "fecha_de_pago_emision_de_nc": "paid_on",
+        "importe_total": "amount",
+    },
+    "warehouse_fees": {"fecha_de_cargo": "charged_on", "tamano": "size_class", "monto_del_cargo": "amount"},
+    "inspections": {"order": "order_id", "sku": "sku", "review_date": "reviewed_on", "review_result": "review_result"},
+}
+HEADER_ROWS = [
+    {"header": header, "report": report, "column_name": column}
+    for report, headers in _HEADERS.items()
+    for header, column in headers.items()
+]
+
 
 def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     """Rows in an input table's schema. Numbers may be given for text and money columns."""
@@ -150,6 +178,20 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+@contextmanager
+def only_bucket_of(spark: SparkSession, folder: Path, record: str) -> Iterator[None]:
+    """Garble a dataset's files outside one record's bucket for a block, which must neither read nor rewrite them."""
+    own = spark.read.parquet(str(folder)).where(record).first().key_bucket
+    others = {file: file.read_bytes() for file in data_files(folder) if file.parent.name != f"key_bucket={own}"}
+    assert others
+    for file in others:
+        file.write_bytes(b"made-up bytes")
+    yield
+    assert others.keys() <= data_files(folder)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -211,4 +211,4 @@ def test_stock_worklist(close):
 
 def test_empty_tables_give_empty_results(spark):
     empty = Close(tables_of(spark, glossary=[]))
-    assert empty.profit_and_loss.count() == empty.checks.count() == 0
+    assert empty.profit_and_loss.rows().count() == empty.checks.count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -12,8 +13,8 @@ from cuadre.filesystem import Location
 from cuadre.jobs import build
 from cuadre.scratch import scratch_scope, shared_root, stage
 from cuadre.session import concurrently
-from cuadre.sources.datasets import Dataset, views_of
-from tests.support import data_files, file_rows, frame, values
+from cuadre.sources.datasets import Dataset, UnfinishedBuildError, views_of
+from tests.support import data_files, file_rows, frame, only_bucket_of, values
 
 
 @pytest.fixture
@@ -57,12 +58,13 @@ def test_a_scratch_scope_removes_only_what_was_staged_inside_it(spark):
 
 
 @pytest.mark.parametrize("listed", [0, 100], ids=["joined", "filtered"])
-def test_an_upsert_moves_rows_and_spares_other_partitions(tmp_path, dataset, things, monkeypatch, listed):
+def test_an_upsert_moves_rows_and_spares_other_partitions(spark, tmp_path, dataset, things, monkeypatch, listed):
     monkeypatch.setattr("cuadre.sources.datasets.MAX_LISTED_PARTITIONS", listed)
     spared = data_files(tmp_path / "things" / "part=x%2Fy")
     dataset.upsert(things(("a", "007", "new"), ("c", "9", "moved")), ["id"])
     expected = [("a", "007", "new"), ("b", "007", "old"), ("c", "9", "moved"), ("d", "x/y", "old")]
     assert values(dataset.read(), "id part note") == expected
+    assert values(spark.read.parquet(dataset.path), "id") == ["a", "b", "c", "d"]
     assert spared and data_files(tmp_path / "things" / "part=x%2Fy") == spared
 
 
@@ -87,6 +89,48 @@ def test_an_upsert_that_was_cut_short_is_completed(tmp_path, dataset, things, mo
     assert values(dataset.read(), "note", "id") == ["new", "old", "old", "old", "later"]
 
 
+def test_a_rebuild_that_fails_keeps_the_old_rows(dataset, things):
+    failing = things(("z", "1", "new")).selectExpr("id", "part", "concat(note, raise_error('stopped')) AS note")
+    with pytest.raises(Exception, match="stopped"):
+        dataset.write(failing)
+    assert values(dataset.read(), "id") == ["a", "b", "c", "d"]
+
+
+def stop_while_overwriting(monkeypatch, dataset, rows):
+    def lose_layout_and_stop(*_):
+        Path(dataset.path, "_layout.json").unlink(missing_ok=True)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Dataset, "_overwrite", lose_layout_and_stop)
+        dataset.write(rows)
+
+
+def test_a_rebuild_that_stops_while_switching_is_readable_and_is_completed(dataset, things, monkeypatch):
+    stop_while_overwriting(monkeypatch, dataset, things(("y", "1", "new"), ("z", "2", "new")))
+    assert values(dataset.read(), "id") == ["y", "z"]
+    dataset.upsert(things(("e", "9", "later")), ["id"])
+    assert values(dataset.read(), "id") == ["e", "y", "z"]
+
+
+def test_an_upsert_after_an_unfinished_first_build_is_refused(spark, tmp_path, things, monkeypatch):
+    dataset = Dataset(spark, tmp_path, "things", ["part"])
+    stop_while_overwriting(monkeypatch, dataset, things(("y", "1", "new")))
+    with pytest.raises(UnfinishedBuildError):
+        dataset.upsert(things(("e", "9", "later")), ["id"])
+
+
+def test_merging_one_record_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    def export(month: int, orders: range) -> list[dict]:
+        rows = ({"order_id": n, "total": month} for n in orders)
+        return file_rows(f"s/{month}/Ventas_MX_700001.xlsx", rows, datetime(2026, month, 5))
+
+    build.merge_sales(frame(spark, "order_rows", export(8, range(60))), tmp_path)
+    with only_bucket_of(spark, tmp_path / "sales", "order_id = '0'"):
+        assert values(build.merge_sales(frame(spark, "order_rows", export(9, range(1))), tmp_path), "changed") == [1]
+    assert values(Dataset(spark, tmp_path, "sales").read(), "total") == [8] * 59 + [9]
+
+
 def test_merging_in_any_order_keeps_the_newest_copy(spark, tmp_path):
     def export(month: int, *rows: dict) -> list[dict]:
         return file_rows(f"s/{month}/Ventas_MX_700001.xlsx", rows, datetime(2026, month, 5))

@@ -12,11 +12,14 @@ import pytest
 from cuadre import cli
 from cuadre.jobs import close as jobs
 from cuadre.jobs.reports import SECTIONS, write_report_set
+from cuadre.operators.close.checks import CLEAN, NEEDS_A_LOOK, NOT_WRITTEN
 from cuadre.plans.close import Close
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.tables import ParquetTables
 from tests.spreadsheets import bill_workbook, sales_workbook, workbook
-from tests.support import ADS, COMMISSION, GLOSSARY_ROWS, PAGE_FEE, SHIPPING, STORAGE, reversal_of, values
+from tests.support import ADS, COMMISSION, GLOSSARY_ROWS, HEADER_ROWS, PAGE_FEE, SHIPPING, STORAGE, reversal_of, values
+
+BROKEN_PAYMENTS = {"pagos_Sept2026.xlsx": b"<html>a made-up error page</html>"}
 
 
 def day(number: int) -> datetime:
@@ -84,7 +87,7 @@ def tables(spark, tmp_path_factory) -> Path:
     root = tmp_path_factory.mktemp("seller")
     stores = (
         ("norte", "mx", mexican_files(700001)),
-        ("sur", "mx", mexican_files(700003, notices=["No pudimos mostrar algunos datos"])),
+        ("sur", "mx", mexican_files(700003, notices=["No pudimos mostrar algunos datos"]) | BROKEN_PAYMENTS),
         ("lima", "pe", peruvian_files()),
     )
     for store, site, files in stores:
@@ -93,10 +96,12 @@ def tables(spark, tmp_path_factory) -> Path:
         manifest = {"site": site, "downloaded_at": "2026-10-05T08:00:00", "sales_window_months": 2}
         for name, content in {**files, "run_meta.json": json.dumps(manifest).encode()}.items():
             (folder / name).write_bytes(content)
-    with (root / "glossary.csv").open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([GLOSSARY_ROWS[0].keys(), *(row.values() for row in GLOSSARY_ROWS)])
+    for name, rows in (("glossary", GLOSSARY_ROWS), ("headers", HEADER_ROWS)):
+        with (root / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([rows[0].keys(), *(row.values() for row in rows)])
     (root / "costs.csv").write_text("store,sku,unit_cost\nnorte,A,30\n")
     options = ("--glossary", root / "glossary.csv", "--unit-costs", root / "costs.csv")
+    options += ("--export-headers", root / "headers.csv")
     assert run("decode", root / "downloads", root / "tables", *options) == cli.PARTIAL
     return root / "tables"
 
@@ -124,29 +129,46 @@ def test_the_report_has_every_section_and_the_expected_figures(spark, close, tmp
     assert values(table("fees_storage", "store = 'norte'"), "accrued billed") == [(4.5, 5)]
     assert values(table("inspections_units", "store = 'norte'"), "review_result") == ["De nuevo a la venta"]
     assert values(table("stock_skus", "store = 'norte' AND sku = 'A'"), "own_units stock_value") == [(1, 90)]
-    failed = [("lima", "mp_settlement"), ("sur", "ventas_incomplete")]
+    assert values(table("bridges_invoice", "store = 'sur'"), "payable outcome") == [(5, "skipped")]
+    mexico = "store IS NULL AND site = 'mx'"
+    assert values(table("bridges_tax", mexico), "withheld share_of_gross") == [(54, 0.09)]
+    assert values(table("fees_detail", f"{mexico} AND detail = '{COMMISSION}'"), "amount gmv_share") == [(90, 0.15)]
+    assert values(table("fees_warehouse", mexico), "reported billed") == [(10, 10)]
+    assert values(table("fees_storage", mexico), "accrued difference") == [(9, 1)]
+    assert values(table("inspections_summary", f"{mexico} AND grouped_by = 'result'"), "units share") == [(2, 1)]
+    failed = [("lima", "files_readable"), ("lima", "mp_settlement"), ("sur", "ventas_incomplete")]
     assert values(table("notes_checks", "outcome = 'failed'"), "store check_key") == failed
 
 
-def test_closing_one_store_again_replaces_only_its_records(spark, tables, close, tmp_path):
+def test_closing_one_store_again_replaces_only_its_records(spark, tables, close, tmp_path, capsys):
     metrics = jobs.close_months(close, tmp_path)
     stale = metrics.read().selectExpr("* EXCEPT (orders)", "-1L AS orders")
     metrics.upsert(stale, ["store", "period"])
-    assert run("close", tables, tmp_path, "--store", "lima", "--month", "2026-09") == cli.SUCCESS
+    assert run("close", tables, tmp_path, "--store", "lima", "--month", "2026-09") == NEEDS_A_LOOK
+    assert capsys.readouterr().out == "2026-09 lima error: files_readable\n2026-09 lima warn: mp_settlement\n"
     expected = [("lima", 3, False), ("norte", -1, False), ("sur", -1, True)]
     assert values(metrics.read(), "store orders incomplete") == expected
     records = [json.loads(line) for file in tmp_path.glob("metrics/*/part-*") for line in file.read_text().splitlines()]
     assert sorted(record["account_fees"][ADS] for record in records) == [0, 0, 80]
 
 
+@pytest.mark.parametrize(("store", "status"), [("norte", CLEAN), ("nowhere", NOT_WRITTEN)])
+def test_statements_exit_with_the_status_of_their_scope(tables, tmp_path, store, status):
+    assert run("statements", tables, tmp_path, "--store", store) == status
+
+
 def test_a_blocked_close_leaves_earlier_output_in_place(spark, close, tmp_path):
     def stored(name: str, columns: str) -> list:
         return values(Dataset(spark, tmp_path, name).read(), columns)
 
     jobs.publish(close, tmp_path)
-    assert stored("publication_log", "store decision blocking")[2] == ("sur", "blocked", ["ventas_incomplete"])
-    assert stored("published_metrics", "store") == ["lima", "norte"]
-    assert stored("published_totals", "site") == ["pe"]
+    assert stored("publication_log", "store decision blocking") == [
+        ("lima", "blocked", ["files_readable"]),
+        ("norte", "published", []),
+        ("sur", "blocked", ["ventas_incomplete"]),
+    ]
+    assert stored("published_metrics", "store") == ["norte"]
+    assert stored("published_totals", "site") == []
     jobs.publish(close, tmp_path, strict=False)
     jobs.publish(close, tmp_path)
     assert stored("published_metrics", "store") == ["lima", "norte", "sur"]

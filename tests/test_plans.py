@@ -5,16 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from cuadre.glossary import MAX_TERMS, Glossary
+from cuadre.jobs import build
+from cuadre.jobs import close as jobs
+from cuadre.operators.skew import MAX_GROUP_ROWS
 from cuadre.operators.snapshots import CHARGE_RECORD, newest_copies
 from cuadre.plans.close import Close
 from cuadre.plans.selection import Scope
 from cuadre.plans.validation import Validation
-from cuadre.session import INPUT_BYTES_PER_PARTITION, tune_for_input
-from cuadre.sources.tables import ParquetTables
-from tests.support import settings
+from cuadre.scratch import stage
+from cuadre.session import INPUT_BYTES_PER_PARTITION, tune, tune_for_input
+from cuadre.sources.tables import FrameTables, ParquetTables
+from tests.support import settings, values
 
 CLOSE_STEPS = (
     *("missing_exports", "order_metrics", "bridge_invoice", "storage_accruals", "reconciled", "orphan_charges"),
@@ -65,7 +68,7 @@ def test_the_largest_differences_are_picked_before_they_are_shuffled(plans):
 
 def test_shuffles_grow_with_the_input_unless_their_number_is_set(spark):
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    session = spark.newSession()
+    session = tune(spark.newSession())
     tune_for_input(session, 5000 * INPUT_BYTES_PER_PARTITION)
     assert session.conf.get(setting, None) is None
     session.conf.unset("spark.sql.shuffle.partitions")
@@ -74,7 +77,64 @@ def test_shuffles_grow_with_the_input_unless_their_number_is_set(spark):
     assert session.conf.get(setting) == "5000"
 
 
-def test_an_oversized_glossary_is_refused(spark):
-    terms = spark.range(MAX_TERMS + 1).selectExpr("string(id) AS term", "'fee' AS kind", "'misc' AS meaning")
-    with pytest.raises(ValueError, match="at most"):
-        Glossary.load(terms)
+def test_opening_a_table_leaves_the_callers_session_alone(spark, samples):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert ParquetTables(session, samples / "sf0.001")["order_rows"].columns
+    tune_for_input(session, 5000 * INPUT_BYTES_PER_PARTITION)
+    assert session.conf.getAll == before
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that is staged or stored during the test."""
+    frames = []
+    for name in ("parquet", "save"):
+
+        def recording(writer, *given, write=getattr(DataFrameWriter, name)):
+            frames.append(writer._df)
+            write(writer, *given)
+
+        monkeypatch.setattr(DataFrameWriter, name, recording)
+    return frames
+
+
+@pytest.mark.parametrize("step", ["bridge_tax", "fee_basis_compare", "partial_refunds", "order_metrics"])
+def test_raw_tables_are_scanned_at_most_twice(tables, written, step):
+    result = getattr(Close(tables), step)
+    scans = [line for frame in (result, *written) for line in plan_of(frame).splitlines() if "FileScan" in line]
+    for table in ("order_rows", "charge_rows", "cash_lines"):
+        assert sum(f"{table}.parquet" in scan for scan in scans) <= 2
+
+
+@pytest.mark.parametrize(("plan", "step"), [(Validation, "allocated"), (Close, "product_sales")])
+def test_oversized_files_are_staged_at_most_three_times(spark, tables, written, plan, step):
+    with settings(spark, {MAX_GROUP_ROWS: 20}):
+        getattr(plan(tables), step)
+    assert 1 <= sum({"row_index", "unit_price"} <= set(frame.columns) for frame in written) <= 3
+
+
+def test_stored_results_need_no_cross_join_and_gather_only_the_fee_catalogue(tables, written, tmp_path):
+    close = Close(tables)
+    jobs.write_statements(close, tmp_path)
+    jobs.publish(close, tmp_path)
+    build.merge_sales(tables["order_rows"], tmp_path, ["2025-12", "2026-01"])
+    plans = "".join(map(plan_of, written))
+    assert not re.findall("Cartesian|NestedLoop|EvalPython", plans)
+    assert all("collect_list(struct(term" in gathered for gathered in re.findall("SinglePartition.*\n(.*)", plans))
+
+
+def test_plans_do_not_grow_with_the_fee_catalogue(spark, tables):
+    def with_more_fees(count: int) -> Close:
+        fees = spark.range(count).selectExpr("concat('Cargo ', id) AS term", "'fee' AS kind", "'misc' AS meaning")
+        given = {name: tables[name] for name in ("order_rows", "charge_rows", "cash_lines", "export_files")}
+        return Close(FrameTables(spark, {**given, "glossary": stage(tables["glossary"].unionByName(fees))}))
+
+    plain, some, many = Close(tables), with_more_fees(1000), with_more_fees(6000)
+    for step in ("bill_level_fees", "fee_basis_compare"):
+        assert len(plan_of(getattr(many, step))) < 1.1 * len(plan_of(getattr(some, step)))
+    assert many.bill_level_fees.count() == plain.bill_level_fees.count() + 6000 * plain.closes.count()
+    before, after = (close.bill_level_fees.where("amount <> 0") for close in (plain, many))
+    assert values(before, "store period fee bucket_total") == values(after, "store period fee bucket_total")
+    contribution = many.profit_and_loss.stores.where("line = 'contribution' AND line_no > 6000")
+    assert values(contribution, "store period order_basis") == values(many.metrics, "store period contribution")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
+import duckdb
 import pytest
 
 from cuadre.cli import QUERIES
@@ -26,6 +28,7 @@ LOW_GROUP_LIMIT = 100
 class Comparison(NamedTuple):
     actual: dict[str, Future]
     expected: SqlResults
+    folder: Path
 
 
 @pytest.fixture(scope="module", params=["sample", "damaged"])
@@ -44,10 +47,63 @@ def comparison(request, spark, samples, tmp_path_factory) -> Iterator[Comparison
                 pool.submit(close.keep_books)
                 pool.submit(validation.keep, "allocated")
             actual = {name: pool.submit(lambda n=name: QUERIES[n](spark, str(folder)).toArrow()) for name in STATED}
-            yield Comparison(actual, SqlResults(folder))
+            yield Comparison(actual, SqlResults(folder), folder)
             pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_sql(comparison, name):
     assert_same_rows(comparison.actual[name].result(), comparison.expected[name])
+
+
+_MONEY = "sum(gmv), sum(fee_and_tax), sum(ship_income), sum(ship_cost), sum(refund), sum(coupon)"
+# Sums that two results must agree on for every close, although they are reached in different ways.
+IDENTITIES = {
+    "account fees cover the charges without a sale": (
+        "sum(amount) FROM bill_level_fees WHERE fee <> 'unknown_order'",
+        "sum(amount) FROM charge_ledger JOIN sale_dates USING (source_file, row_index) WHERE in_period AND no_sale",
+    ),
+    "billed fees cover the month's charges": (
+        "sum(billed) FROM fee_basis_compare",
+        "sum(amount) FROM charge_ledger WHERE in_period",
+    ),
+    "the billed statement ties to the bill": (
+        "-sum(billed_basis) FROM profit_and_loss_billed WHERE line IN ('order_fees', 'bill_fees') AND store NOT NULL",
+        "sum(amount) FROM charge_ledger SEMI JOIN monthly_close USING (store, period) WHERE in_period",
+    ),
+    "the profit bridge exceeds the contribution by the residual": (
+        "sum(if(line = 'residual', -amount, amount)) FROM payout_bridges WHERE line IN ('contribution', 'residual')",
+        "sum(contribution) FROM monthly_close",
+    ),
+    "both product tables have one total": (
+        f"{_MONEY}, sum(profit) FROM sku_true_profit WHERE kind = 'total'",
+        f"{_MONEY}, sum(profit) FROM sku_normal_profit WHERE kind = 'total'",
+    ),
+    "split commission adds up to the billed one": (
+        "sum(commission)::DECIMAL(18,2) FROM split_commission",
+        "sum(commission) FROM linked_fee_metrics",
+    ),
+    "splitting packages keeps the money": (f"{_MONEY} FROM split_packages", f"{_MONEY} FROM sales_metrics"),
+    "splitting exchanges keeps the money": (f"{_MONEY} FROM split_exchanges", f"{_MONEY} FROM sales_metrics"),
+    "the largest differences and the rest cover all": (
+        "sum(row_count), sum(difference) FROM top_cash_differences",
+        "count(*), sum(difference) FROM cash_reconciliation WHERE outcome = 'differ'",
+    ),
+}
+
+
+@pytest.mark.parametrize("identity", IDENTITIES)
+def test_results_agree_with_each_other(comparison, identity):
+    database = duckdb.connect()
+    charges = database.read_parquet(str(comparison.folder / "charge_rows.parquet"))
+    charges.select("source_file, row_index, sold_at IS NULL AS no_sale").distinct().create_view("sale_dates")
+    for name in set(STATED).intersection(" ".join(IDENTITIES[identity]).split()):
+        database.register(name, comparison.actual[name].result())
+    sides = (database.sql(f"SELECT store, period, {side} GROUP BY ALL").fetchall() for side in IDENTITIES[identity])
+    one, other = ({row for row in rows if any(row[2:])} for rows in sides)
+    assert one == other
+
+
+def test_merged_batches_insert_each_built_record_once(comparison):
+    inserted = comparison.actual["merge_sales_runs"].result()["inserted"].to_pylist()
+    assert sum(inserted) == comparison.actual["build_sales_dataset"].result().num_rows

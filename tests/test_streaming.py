@@ -16,7 +16,18 @@ from cuadre.streaming.orders import OrderStatus
 from cuadre.streaming.payments import PaymentMatch
 from cuadre.streaming.workbooks import WorkbookUpsert
 from tests.spreadsheets import sales_workbook
-from tests.support import GLOSSARY, SqlResults, assert_same_rows, read_rows, values, write_rows
+from tests.support import (
+    COMMISSION,
+    GLOSSARY,
+    SHIPPING,
+    SqlResults,
+    assert_same_rows,
+    file_rows,
+    only_bucket_of,
+    read_rows,
+    values,
+    write_rows,
+)
 
 
 def deliver_shuffled(source: Path, inbox: Path, table: str) -> None:
@@ -67,6 +78,36 @@ def test_monthly_fees(spark, samples, tmp_path, check):
     check(job, job.totals, "stream_monthly_fees", "charge_rows")
 
 
+def test_one_order_touches_only_its_bucket(spark, tmp_path):
+    def deliver(month: int, orders: range) -> None:
+        sales = ({"order_id": n, "total": month} for n in orders)
+        rows = file_rows(f"s/{month}/v.xlsx", sales, datetime(2026, month, 1))
+        write_rows(tmp_path / "order_rows.parquet" / f"{month}.parquet", "order_rows", rows)
+        job.start(ParquetTables(spark, tmp_path).stream("order_rows")).awaitTermination()
+
+    job = OrderStatus(spark, tmp_path)
+    deliver(8, range(60))
+    with (
+        only_bucket_of(spark, tmp_path / "order_snapshots", "order_id = '0'"),
+        only_bucket_of(spark, tmp_path / "current_orders", "order_id = '0'"),
+    ):
+        deliver(9, range(1))
+    assert values(job.current.read(), "payout snapshots") == [(8, 1)] * 59 + [(9, 2)]
+
+
+def test_one_restated_charge_touches_only_its_bucket_and_vacates_its_old_group(spark, tmp_path):
+    def deliver(month: int, charges: list[dict]) -> None:
+        rows = file_rows(f"s/{month}/f.xlsx", ({"doc": "FAC", **row} for row in charges), datetime(2026, month, 1))
+        write_rows(tmp_path / "charge_rows.parquet" / f"{month}.parquet", "charge_rows", rows)
+        job.start(ParquetTables(spark, tmp_path).stream("charge_rows")).awaitTermination()
+
+    job = MonthlyFees(spark, GLOSSARY, tmp_path)
+    deliver(8, [{"charge_id": n, "detail": COMMISSION if n else SHIPPING, "amount": 1} for n in range(60)])
+    with only_bucket_of(spark, tmp_path / "current_charges", "charge_id = '0'"):
+        deliver(9, [{"charge_id": 0, "detail": COMMISSION, "status": "Anulado", "amount": 5}])
+    assert values(job.totals.read(), "category charges voided amount") == [("commission", 60, 1, 64)]
+
+
 def test_payment_match_with_lines_before_their_header(spark, tmp_path, check):
     job = PaymentMatch(spark, tmp_path)
     check(job, job.status, "stream_payment_match", "charge_rows", "cash_lines")
@@ -97,3 +138,11 @@ def test_a_download_folder_streams_its_workbooks(spark, tmp_path):
     writer = tree.stream_workbooks(spark, tmp_path / "downloads").writeStream.format("memory").queryName("arrived")
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "position")).awaitTermination()
     assert values(spark.table("arrived"), "source_file size_bytes") == [("tienda ñ+1/20260901/a.xlsx", 13)]
+
+
+def test_a_watched_folder_quarantines_an_empty_download(spark, tmp_path):
+    (tmp_path / "downloads" / "s" / "20260901").mkdir(parents=True)
+    (tmp_path / "downloads" / "s" / "20260901" / "Ventas_MX.xlsx").touch()
+    job = WorkbookUpsert(spark, GLOSSARY, tmp_path)
+    job.watch(tmp_path / "downloads").awaitTermination()
+    assert values(job.quarantine.read(), "report failure") == [("sales", "unreadable")]

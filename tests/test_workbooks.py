@@ -16,11 +16,13 @@ from cuadre.jobs import build
 from cuadre.plans.workbooks import Exports, Sheets
 from cuadre.queries import ingestion, month_end, records, streams
 from cuadre.sources import sheets, workbooks
+from cuadre.sources.tree import read_files
 from tests.spreadsheets import Markup, Number, bill_workbook, sales_workbook, workbook
 from tests.support import (
     COMMISSION,
     GLOSSARY,
     GLOSSARY_ROWS,
+    HEADER_ROWS,
     SqlResults,
     data_files,
     frame,
@@ -105,11 +107,14 @@ def test_a_close_from_workbooks_passes_over_a_run_whose_sales_are_unreadable(spa
     bill = bill_workbook([[*CHARGE, "2000017697366516", None, CHARGE[1]]])
     contents = {"s/20260902/Ventas_MX.xlsx": sales_workbook([SALE]), "s/20260909/Ventas_MX.xlsx": b"made-up bytes"}
     contents |= {f"s/{run}/factura_Ago2026.xlsx": bill for run in ("20260902", "20260909")}
+    contents["s/20260902/nota_Ago2026.xlsx"] = b""
     rows = ({"source_file": path, "file_bytes": content} for path, content in contents.items())
     write_rows(tmp_path / "workbooks.parquet", "workbooks", rows)
     write_rows(tmp_path / "glossary.parquet", "glossary", GLOSSARY_ROWS)
+    write_rows(tmp_path / "export_headers.parquet", "export_headers", HEADER_ROWS)
     closed = month_end.close_from_workbooks(spark, tmp_path)
     assert values(closed, "period run_id orders commission contribution") == [("2026-08", "20260902", 1, 15.5, 984.5)]
+    assert values(closed, "failed_files") == [1]
 
 
 def test_stock_columns_are_found_by_name_and_group(spark):
@@ -153,6 +158,22 @@ def test_a_build_quarantines_bad_files_and_can_be_narrowed(spark, tmp_path):
     assert build.build_from_workbooks(tree, GLOSSARY, tmp_path, file="factura_Ago2026.xlsx").outcome == "all"
     assert values(spark.table("invoice"), "charge_id charged_at amount") == [("7", CHARGE[1], 15.5)]
     assert data_files(tmp_path / "sales") == sales_files
+    assert build.quarantine(spark, tmp_path).read().count() == 3
+
+    mended = tree.where("source_file <> 's/1/factura_Jul2026.xlsx'")
+    assert build.build_from_workbooks(mended, GLOSSARY, tmp_path, report="invoice").outcome == "all"
+    assert values(build.quarantine(spark, tmp_path).read(), "report") == ["credit_note", "sales"]
+
+
+def test_an_empty_download_in_a_folder_is_quarantined(spark, tmp_path):
+    folder = tmp_path / "down loads" / "tienda ñ" / "20260902"
+    folder.mkdir(parents=True)
+    (folder / "Ventas_MX.xlsx").touch()
+    (folder / "factura_Ago2026.xlsx").write_bytes(bill_workbook([CHARGE]))
+    built = build.build_from_workbooks(read_files(spark, tmp_path / "down loads"), GLOSSARY, tmp_path)
+    assert built == build.BuildResult("partial", ["invoice"])
+    quarantined = values(build.quarantine(spark, tmp_path).read(), "source_file failure")
+    assert quarantined == [("tienda ñ/20260902/Ventas_MX.xlsx", "unreadable")]
 
 
 def slug(text: str) -> str:
