@@ -262,7 +262,8 @@ def move_gains(transitions: np.ndarray, own: int, after: np.ndarray, before: np.
 def _head_scores(batches: Batches, tables: Broadcast, added: float) -> Batches:
     """Sum each text's class terms and the log counts of its frequent words, and list the ``rest`` of its words."""
     head, counts, classes, log_lift = tables.value
-    index, log_counts, classes = pd.Index(head), np.append(np.log10(counts + added), 0), np.append(classes, _RARE_SYMBOL)
+    index = pd.Index(head)
+    log_counts, classes = np.append(np.log10(counts + added), 0), np.append(classes, _RARE_SYMBOL)
     for part in slices(batches):
         tokens, offsets = _tokens(part)
         place, text = index.get_indexer(tokens), owners(offsets)

@@ -125,10 +125,11 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(records: DataFrame) -> DataFrame:
     """Format JSON chat records, and report the turns and the masked text that are read back from the result."""
     rendered = chat.render(chat.canonical_turns(records)).drop("turns")
+    transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
     return chat.read_back(rendered).selectExpr(
         "conv_id",
         "CAST(size(turns) AS BIGINT) AS n_turns",
-        r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256) AS turns_sha256",
+        f"sha2({transcript}, 256) AS turns_sha256",
         "CAST(length(loss_text) AS BIGINT) AS loss_chars",
         "sha2(loss_text, 256) AS loss_sha256",
         "CAST(length(formatted) AS BIGINT) AS formatted_chars",

@@ -48,14 +48,16 @@ def test_each_layout_gives_canonical_turns(spark):
 
 
 def test_a_layout_of_nested_paths_and_null_and_repeated_ids(spark):
-    ticket = Layout("ticket", ["ask.body", "reply.body"], [Turn("user", ["ask.body"]), Turn("assistant", ["reply.body"])])
+    sources = [Turn("user", ["ask.body"]), Turn("assistant", ["reply.body"])]
+    ticket = Layout("ticket", ["ask.body", "reply.body"], sources)
     record = {"ask": {"body": "Q"}, "reply": {"body": "A"}}
     result = chat.canonical_turns(records_of(spark, [(None, record), (1, record), (1, record)]), [ticket]).collect()
-    assert in_order((row.conv_id, plain(row.turns)) for row in result) == [(1, EXCHANGE), (1, EXCHANGE), (None, EXCHANGE)]
+    assert in_order((row.conv_id, plain(row.turns)) for row in result) == [(i, EXCHANGE) for i in (1, 1, None)]
 
 
 def test_the_template(spark):
-    rendered = chat.render(conversations_of(spark, [[("user", "ñ <|x"), ("assistant", "ok")], [], None, [(None, None)]]))
+    conversations = [[("user", "ñ <|x"), ("assistant", "ok")], [], None, [(None, None)]]
+    rendered = chat.render(conversations_of(spark, conversations))
     assert [(row.formatted, plain(row.loss_spans)) for row in rendered.sort("conv_id").collect()] == [
         (f"{START}user\nñ <\\|x{END}\n{START}assistant\nok{END}\n", [(57, 2)]),
         ("", []),
@@ -81,8 +83,9 @@ def test_hostile_and_long_conversations_read_back_exactly(spark):
 
 
 def test_rows_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None), (None, 0, "user", "n")]
-    table = spark.createDataFrame(rows + rows[-1:], "conv_id long, turn long, role string, text string")
+    rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
+    rows += [(None, 0, "user", "n")] * 2
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     assert rows_of(chat.gather_messages(with_clashing_columns(table)), "conv_id", "messages.content") == [
         (1, ["", "a", "b", "z"]),
         (None, ["n", "n"]),

@@ -47,8 +47,8 @@ def test_notices_are_found_across_wrapped_lines_but_not_across_blocks(spark):
 
 
 def test_phrases_in_odd_rows(spark):
-    long_text = " ".join(prose(random.Random(2), 200_000))
-    texts = [*ODD_TEXTS, "cc cc BY by", "MIT.\n\nLicense mit", "MİT license émit license", f"{long_text} Apache_License"]
+    long_text = " ".join(prose(random.Random(2), 200_000)) + " Apache_License"
+    texts = [*ODD_TEXTS, "cc cc BY by", "MIT.\n\nLicense mit", "MİT license émit license", long_text]
     documents = [*enumerate(texts), (None, "cc by"), (50, "cc by"), (50, "cc by"), (50, "mit license")]
     result = scan_licenses(with_clashing_columns(corpus(spark, documents))).collect()
     assert in_order((row.doc_id, row.n_words, list(map(tuple, row.mentions))) for row in result) == in_order(
@@ -66,6 +66,7 @@ def test_query_matches_plain_python(spark, sample_dir, sample_documents):
     for doc_id, text in sample_documents:
         (n_words, mentions), row = mentions_in(text), result[doc_id]
         starts, labels = [start for start, _ in mentions], sorted({label for _, label in mentions})
-        assert row[1:6] == (n_words, len(starts), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(starts), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1
         assert ("all-rights-reserved" in row.labels) == ("All rights reserved" in text)

@@ -23,7 +23,8 @@ def measures_of(text):
 
 def test_measures_match_plain_python(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choices(["a", "B", "#", "😀", " ", " ", "\n", "\r\n"], k=rng.randrange(90))) for _ in range(200)]
+    parts = ["a", "B", "#", "😀", " ", " ", "\n", "\r\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(90))) for _ in range(200)]
     documents = list(enumerate([*texts, *ODD_TEXTS, "a a a", "a a a a", " ".join(prose(rng, 100_000, 50))]))
     result = quality.with_measures(with_clashing_columns(corpus(spark, documents)))
     assert rows_of(result, "doc_id", "measures.*") == in_order((i, *measures_of(text)) for i, text in documents)
