@@ -30,7 +30,8 @@ TEMPLATES = {
     "agpl": ["under the terms of the GNU Affero General Public License, interacting remotely through a network"],
     "all-rights-reserved": ["All rights reserved"],
     "apache": [
-        "Licensed under the Apache License, Version 2.0",
+        "under the Apache License",
+        "Apache License, Version 2.0; you may not use this file except in compliance with the License",
         "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements",
     ],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
