@@ -7,7 +7,7 @@ a pair is verified only if its prefixes share the smaller ``m`` of the two.
 
 A group is never expanded into all its pairs. Equal sets become one node. While the prefix lists would still make
 many pairs, each member of a list is compared with the list's leader alone, and what is linked is merged. The exact
-join then runs between different groups only, because a link within a group can change nothing.
+join then runs on all lists, between different groups only, because a link within a group can change nothing.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.sql import named
-from cuadre.llm.corpus import keyed_rows, settle
+from cuadre.functions.sql import exprs, named
+from cuadre.llm.corpus import key_of, keyed_rows, settle
 from cuadre.llm.shards import SHARD_BYTES, Shards
 from cuadre.llm.words import LOWER_CASE, Words, changes, lists, offsets_of, owners, pair_hash, window_hashes
 from cuadre.operators.components import connected_components
@@ -32,6 +32,8 @@ from cuadre.operators.skew import attach
 _MAX_MATCHES = 8
 # What verifying one shingle of a candidate costs, beside joining one entry of a prefix list.
 _VERIFY_COST = 0.1
+# Near copies share dozens of prefix lists, so the first merging of groups looks at only one list in so many.
+_SCOUTED_LISTS = 8
 _PROFILE = (
     "doc_id long, text_hash long, n_shingles long, digest binary, "
     "n_private long, matches long, n_probes int, shared array<long>"
@@ -95,11 +97,11 @@ def _grouped(documents: DataFrame, width: int, threshold: float, shard_bytes: in
     frequencies = shards.totals(partial(_tally_shingles, width=width))
     profile = partial(_profiles, width=width, above=limit.above, below=limit.below)
     profiles = settle(shards.apply_with(frequencies, profile, _PROFILE))
-    profiles = profiles.withColumn("key", F.expr("struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"))
+    profiles = profiles.withColumn("key", F.expr(key_of("text_hash")))
 
     alike = {name: f"first({name})" for name in ("n_shingles", "n_private", "matches", "n_probes", "shared")}
     sets = profiles.where("digest IS NOT NULL").groupBy("digest").agg(*named(key="min(key)", rows="count(*)", **alike))
-    sets = settle(sets.withColumn("node", F.monotonically_increasing_id()))
+    sets = settle(sets.withColumns(exprs(node="monotonically_increasing_id()", prefix="slice(shared, 1, n_probes)")))
 
     members = _with_component(sets.select("node", "digest", "key", "rows"), _components(sets, limit))
     groups = members.groupBy("component").agg(*named(first="min(key)", group_size="sum(rows)"))
@@ -178,39 +180,42 @@ def _profiles(rows: pa.RecordBatch, frequencies: np.ndarray, width: int, above:
 
 def _components(sets: DataFrame, limit: _Threshold) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    links = sets.selectExpr("node", "node AS neighbour").limit(0)
-    components = links.selectExpr("node", "node AS component")
-    prefixes = sets.selectExpr("node", "n_shingles", "n_private", "matches", "slice(shared, 1, n_probes) AS probes")
-    affordable, pairs_before = None, float("inf")
+    scouted = _prefix_entries(sets.withColumn("component", F.col("node")), limit).where(f"token % {_SCOUTED_LISTS} = 0")
+    links = settle(_verified(_leader_pairs(scouted.join(settle(_list_heads(scouted)), "token"), limit), sets))
+    components, pairs_before = _connected(links), float("inf")
     while True:
-        entries = _prefix_entries(_with_component(prefixes, components), limit)
+        entries = _prefix_entries(_with_component(sets, components), limit)
         heads = settle(_list_heads(entries))
         pairs, n_entries = heads.selectExpr("coalesce(sum(pairs), 0)", "coalesce(sum(entries), 0)").first()
         if pairs == 0:
             return components
-        affordable = affordable or 2 * n_entries
+        listed = settle(entries.join(heads, "token"))
+        sets = settle(sets.join(listed.select("entry.node").distinct(), "node", "left_semi"))
         # Leaders are tried for as long as they halve the work. The exact join always has the last word.
-        exact = pairs <= affordable or pairs > pairs_before / 2
-        listed = entries.join(heads, "token")
-        found = settle(_verified(_all_meetings(listed) if exact else _leader_meetings(listed), sets, limit))
+        exact = pairs <= 2 * n_entries or pairs > pairs_before / 2
+        found = settle(_verified(_candidates(listed, limit) if exact else _leader_pairs(listed, limit), sets))
         if not found.isEmpty():
             links = links.unionByName(found)
-            components = settle(connected_components(links.withColumn("graph", F.lit(0)), ["graph"]).drop("graph"))
+            components = _connected(links)
         if exact:
             return components
         pairs_before = pairs
 
 
+def _connected(links: DataFrame) -> DataFrame:
+    return settle(connected_components(links.withColumn("graph", F.lit(0)), ["graph"]).drop("graph"))
+
+
 def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
     return sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _prefix_entries(sets: DataFrame, limit: _Threshold) -> DataFrame:
     """One row for each shingle of each prefix. As the smaller of a pair, a set needs only its ``indexed`` ones."""
-    entry = "struct(position / n_shingles AS depth, node, n_shingles AS size, position, matches)"
+    entry = "struct(position / n_shingles AS depth, n_private, node, n_shingles AS size, position, matches)"
     indexed = f"position < n_shingles - {limit.overlap('n_shingles', 'n_shingles')} + matches"
     return (
-        sets.selectExpr("*", "posexplode(probes) AS (probe, token)")
+        sets.selectExpr("*", "posexplode(prefix) AS (probe, token)")
         .withColumn("position", F.expr("n_private + probe"))
         .select("token", "component", *named(entry=entry, indexed=indexed))
     )
@@ -231,27 +236,37 @@ def _list_heads(entries: DataFrame) -> DataFrame:
     return heads.where("pairs > 0")
 
 
-def _leader_meetings(listed: DataFrame) -> DataFrame:
-    return listed.where("component <> main").selectExpr("leader AS one", "entry AS other")
+def _leader_pairs(listed: DataFrame, limit: _Threshold) -> DataFrame:
+    """Pair each set with the leaders that it meets often enough, and in any case with the one that it meets most.
+
+    A leader heads only some of the lists that the two share, so too few meetings prove nothing here.
+    """
+    meetings = listed.where("component <> main").selectExpr("leader AS one", "entry AS other")
+    is_best = "row_number() OVER (PARTITION BY neighbour ORDER BY meetings DESC, node) = 1"
+    return _counted(meetings, limit).withColumn("is_best", F.expr(is_best)).where("meetings >= matches OR is_best")
 
 
-def _all_meetings(listed: DataFrame) -> DataFrame:
-    """Pair the entries of different groups in each list. Two entries of the main group are never brought together."""
+def _candidates(listed: DataFrame, limit: _Threshold) -> DataFrame:
+    """All pairs from different groups whose prefixes match often enough. Two of a list's main group never meet."""
     smaller = listed.where("indexed").selectExpr("token", "component = main AS in_main", "component", "entry AS one")
     sides = "explode(IF(component = main, array(false), array(false, true))) AS in_main"
     larger = listed.selectExpr("token", sides, "component AS other_component", "entry AS other")
     in_order = "one.size < other.size OR one.size = other.size AND one.node < other.node"
-    return smaller.join(larger, ["token", "in_main"]).where(f"component <> other_component AND ({in_order})")
+    meetings = smaller.join(larger, ["token", "in_main"]).where(f"component <> other_component AND ({in_order})")
+    return _counted(meetings, limit).where("meetings >= matches")
 
 
-def _verified(meetings: DataFrame, sets: DataFrame, limit: _Threshold) -> DataFrame:
-    """The pairs that meet in enough prefix lists, and whose whole sets then prove similar."""
-    candidates = (
+def _counted(meetings: DataFrame, limit: _Threshold) -> DataFrame:
+    """Per pair: its ``meetings`` that pass the filters, the ``matches`` it must have, and the overlap ``needed``."""
+    return (
         meetings.where(limit.allows("one", "other"))
         .groupBy(*named(node="one.node", neighbour="other.node", needed=limit.overlap("one.size", "other.size")))
-        .agg(*named(enough="count(*) >= min(least(one.matches, other.matches))"))
-        .where("enough")
+        .agg(*named(meetings="count(*)", matches="min(least(one.matches, other.matches))"))
     )
+
+
+def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose whole sets prove similar."""
     return (
         candidates.join(sets.selectExpr("node AS neighbour", "shared AS other_shared"), "neighbour")
         .join(sets.select("node", "shared"), "node")

@@ -42,7 +42,7 @@ def test_matches_brute_force(spark, width, threshold):
     crowd, passage, chain = prose(rng, 120), prose(rng, 50), [prose(rng, 80)]
     for _ in range(30):
         chain.append(edited(rng, chain[-1], 2))
-    families = [edited(rng, base, 2) for base in (prose(rng, rng.randrange(5, 90)) for _ in range(30)) for _ in range(3)]
+    families = [edited(rng, base, 2) for base in [prose(rng, rng.randrange(5, 90)) for _ in range(30)] * 3]
     texts = [
         *(edited(rng, crowd, rng.randrange(8)) for _ in range(120)),
         *(prose(rng, rng.randrange(3, 25)) + passage for _ in range(60)),
@@ -63,16 +63,19 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
 
 
 def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
-    rng, meetings, verify = random.Random(1), [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda met, *rest: meetings.append(met.count()) or verify(met, *rest))
-    base = prose(rng, 100)
-    documents = [(n, " ".join([*base, f"own{n}"])) for n in range(2000)]
-    assert near_duplicate_groups(corpus(spark, documents)).select("group_size").distinct().collect() == [(2000,)]
-    assert sum(meetings) < 30 * len(documents)
+    rng, meetings, count = random.Random(1), [], jaccard._counted
+    monkeypatch.setattr(jaccard, "_counted", lambda met, limit: meetings.append(met.count()) or count(met, limit))
+    base = prose(rng, 150)
+    # Each copy is just near enough to the original, and too far from nearly every other copy.
+    copies = [dict(enumerate(base)) | {at: f"own{n}" for at in rng.sample(range(150), 3)} for n in range(2000)]
+    documents = enumerate(map(" ".join, [*(copy.values() for copy in copies), base]))
+    assert near_duplicate_groups(corpus(spark, documents)).select("group_size").distinct().collect() == [(2001,)]
+    assert sum(meetings) < 40 * len(copies)
 
 
 def test_null_and_repeated_ids_and_other_columns(spark):
-    rows = [(None, "a B"), (3, "A\nb"), (3, "A\nb"), (3, "c d"), (4, "c d"), (None, "é"), (5, "É"), (6, None), (7, None)]
+    rows = [(None, "a B"), (3, "A\nb"), (3, "A\nb"), (3, "c d"), (4, "c d"), (None, "é"), (5, "É")]
+    rows += [(6, None), (7, None)]
     documents = with_clashing_columns(corpus(spark, rows))
     assert rows_of(near_duplicate_groups(documents), "doc_id", "component_id", "group_size") == in_order(
         [(None, 3, 3), (3, 3, 3), (3, 3, 3), (3, 3, 2), (4, 3, 2), (None, None, 1), (5, 5, 1), (6, 6, 1), (7, 7, 1)]
