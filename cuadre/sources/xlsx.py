@@ -10,8 +10,8 @@ import posixpath
 import re
 import sys
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -35,7 +35,8 @@ _ROWS = pa.schema(
         "error": pa.string(),
     }
 )
-_BATCH_ROWS = 2_000
+_BATCH_CELLS = 100_000
+_HELD_BATCHES = 20
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _DAMAGE = (BadZipFile, ElementTree.ParseError, zlib.error, EOFError, LookupError, OSError, RuntimeError, ValueError)
@@ -58,21 +59,36 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from _decode_file((path.as_py(), modified_at.as_py()), content.as_py())
 
 
-def _decode_file(origin: tuple, content: bytes | None) -> list[pa.RecordBatch]:
-    """All rows or none: half a workbook would pass for a complete export. Until then they are held compactly."""
+def _decode_file(origin: tuple, content: bytes | None) -> Iterable[pa.RecordBatch]:
+    """All rows or none: half a workbook would pass for a complete export.
+
+    A small workbook is held until its end. A larger one is read to its end once unheld, and then streamed.
+    """
     try:
-        with ZipFile(io.BytesIO(content)) as archive:
-            strings = _shared_strings(archive)
-            rows = (
-                (*origin, sheet, row_no, row_seq, cells, numeric, None)
-                for sheet, part in _sheet_parts(archive)
-                for row_seq, (row_no, cells, numeric) in enumerate(_filled_rows(archive, part, strings), 1)
-            )
-            decoded = [_to_arrow(chunk) for chunk in batched(rows, _BATCH_ROWS)]
+        batches = _row_batches(origin, content)
+        held = list(islice(batches, _HELD_BATCHES))
+        if sum(1 for _ in batches):
+            return _row_batches(origin, content)
         problem = "The workbook has no cell with a value."
     except _DAMAGE as damage:
-        decoded, problem = [], f"Not a readable .xlsx file: {damage}"
-    return decoded or [_to_arrow([(*origin, None, None, None, None, None, problem)])]
+        held, problem = [], f"Not a readable .xlsx file: {damage}"
+    return held or [_to_arrow([(*origin, None, None, None, None, None, problem)])]
+
+
+def _row_batches(origin: tuple, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    """Batches are measured in cells, empty ones included, so that very wide rows cannot make them large."""
+    rows, size = [], 0
+    with ZipFile(io.BytesIO(content)) as archive:
+        strings = _shared_strings(archive)
+        for sheet, part in _sheet_parts(archive):
+            for row_seq, (row_no, cells, numeric) in enumerate(_filled_rows(archive, part, strings), 1):
+                rows.append((*origin, sheet, row_no, row_seq, cells, numeric, None))
+                size += len(cells)
+                if size >= _BATCH_CELLS:
+                    yield _to_arrow(rows)
+                    rows, size = [], 0
+    if rows:
+        yield _to_arrow(rows)
 
 
 def _to_arrow(rows: Sequence[tuple]) -> pa.RecordBatch:

@@ -66,6 +66,15 @@ def test_formatted_pieces_are_joined_and_escapes_resolved(spark):
     assert values(rows, "cells") == [["Ventas\r", "_x0041_", "😀"]]
 
 
+def test_a_workbook_too_large_to_hold_gives_all_its_rows_or_none(spark, monkeypatch):
+    monkeypatch.setattr("cuadre.sources.xlsx._BATCH_CELLS", 2)
+    rows = [[number] for number in range(100)]
+    # The second workbook is made to break off in its last row.
+    contents = {"whole.xlsx": workbook({"A": rows}), "cut.xlsx": workbook({"A": [*rows, [Markup("<t>")]]}, inline=True)}
+    decoded = Sheets(files(spark, contents)).rows.groupBy("source_file", "sheet").count()
+    assert values(decoded, "source_file sheet count") == [("cut.xlsx", None, 1), ("whole.xlsx", "A", 100)]
+
+
 def test_banners_do_not_change_the_rows(spark):
     contents = {f"s/r/Ventas_MX_{n}.xlsx": sales_workbook([SALE, [], SALE], notices=["Aviso"] * n) for n in range(3)}
     exports = Exports(files(spark, contents), GLOSSARY)
