@@ -64,12 +64,12 @@ class Exports(Sheets):
 
     @step
     def order_rows(self) -> DataFrame:
-        return workbooks.table_rows("order_rows", self._accepted("sales"), self._mapped("sales_column"))
+        return self._by_glossary("order_rows", self._accepted("sales"), "sales_column")
 
     @step
     def charge_rows(self) -> DataFrame:
         body, doc = self._accepted(*workbooks.DOCUMENTS), lookup("report", workbooks.DOCUMENTS)
-        return workbooks.table_rows("charge_rows", body, self._mapped("charge_column"), doc=doc)
+        return self._by_glossary("charge_rows", body, "charge_column", doc=doc)
 
     def _screen(self, files: DataFrame, headers: DataFrame) -> DataFrame:
         tables = headers.join(files.select("source_file", "report"), "source_file").where(self.is_main_sheet)
@@ -83,5 +83,7 @@ class Exports(Sheets):
         usable = self.verdicts.where(f"failure IS NULL AND {is_in('report', reports)}")
         return attach(self.body, usable.select(*sheets.SHEET, "report"), sheets.SHEET, "inner")
 
-    def _mapped(self, kind: str) -> DataFrame:
-        return self.fields.withColumns(exprs(target=self.glossary.meaning(kind, "field")))
+    def _by_glossary(self, table: str, body: DataFrame, kind: str, **given: str) -> DataFrame:
+        """The table's rows, with every column that the glossary names even if the table's schema does not."""
+        mapped = self.fields.withColumns(exprs(target=self.glossary.meaning(kind, "field")))
+        return workbooks.table_rows(table, body, mapped, sorted(set(self.glossary.terms(kind).values())), **given)

@@ -39,6 +39,13 @@ class Tables(Steps, ABC):
         """Produce the named table, or raise an error that names the columns it lacks."""
 
 
+def _extent(table: DataFrame) -> tuple[int, int]:
+    """The number of files and bytes behind a plain scan, which Spark has listed already."""
+    scan = table._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+    assumed_compression = float(table.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor"))
+    return len(table._jdf.inputFiles()), int(scan.stats().sizeInBytes() / assumed_compression)
+
+
 class ParquetTables(Tables):
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
@@ -50,9 +57,7 @@ class ParquetTables(Tables):
         """Read the table, and deal it out anew if its scan would leave costly parsing to a few tasks."""
         decoded = Dataset(self.spark, self._folder, f"{name}.parquet")
         table = require_columns(decoded.read() if decoded.exists() else self.spark.read.parquet(decoded.path), name)
-        # Spark has listed the files for the scan already.
-        listing = table._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
-        files, size = listing.allFiles().size(), listing.sizeInBytes()
+        files, size = _extent(table)
         tune_for_input(self.spark, size)
         cores, splits = self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SPLIT_BYTES
         if name in _UNDECODED and files < cores:

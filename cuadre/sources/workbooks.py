@@ -68,6 +68,8 @@ def table_rows(
 
     ``given`` supplies the columns that are not cells.
     """
+    if unfit := [name for name in further if not name.isidentifier()]:
+        raise ValueError(f"Headers cannot feed {unfit}: a column name has only letters, digits and underscores.")
     known, schema = _ORIGIN | given, SCHEMAS[table]
     readers = _CELL_READERS | ({"decimal": plain_amount} if table in _PLAIN_AMOUNTS else {})
     columns = {field.name: known.get(field.name) or readers[field.dataType.typeName()](field.name) for field in schema}
