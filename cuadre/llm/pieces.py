@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -225,12 +224,14 @@ def _with_byte_fallback(symbols: np.ndarray, offsets: np.ndarray, model: PieceMo
 def _decode(ids: np.ndarray, offsets: np.ndarray, model: PieceModel) -> pa.Array:
     if not ((ids >= 0) & (ids < len(model.surfaces))).all():
         raise ValueError("An id is null or outside the vocabulary.")
-    spoken = ~model.silent[ids]
-    ids, offsets = ids[spoken], offsets_of(spoken)[offsets]
     data, piece_starts = raw_bytes(model.surfaces.take(ids))
+    # A control id ends a run of bytes, so the runs between control ids are decoded one by one.
+    spoken, text = ~model.silent[ids], owners(offsets)
+    runs = np.flatnonzero(changes(spoken, text) & spoken)
     # The space that encoding put before the text is taken off again.
-    starts = piece_starts[offsets[:-1]] + np.append(model.spaced[ids], False)[offsets[:-1]]
-    return pa.array([_as_text(data[start:end]) for start, end in zip(starts, piece_starts[offsets[1:]])], pa.string())
+    starts = piece_starts[runs] + (model.spaced[ids[runs]] & changes(text[runs]))
+    parts = [_as_text(data[start:end]) for start, end in zip(starts, np.append(piece_starts[runs[1:]], len(data)))]
+    return pc.binary_join(lists(pa.array(parts, pa.string()), np.searchsorted(runs, offsets)), "")
 
 
 def _as_text(data: bytes) -> str:
