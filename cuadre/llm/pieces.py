@@ -112,7 +112,8 @@ def encode(documents: DataFrame, model: PieceModel, with_ends: bool = True) -> D
         parts = slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
         return pa.concat_arrays([_encode(part["text"], PieceModel(**shared.value), with_ends) for part in parts])
 
-    return spread(documents).withColumn("ids", to_ids(F.make_valid_utf8(F.expr(TEXT))))
+    # Spark would otherwise encode the text anew for each later expression that reads the ids.
+    return spread(documents).withColumn("ids", to_ids.asNondeterministic()(F.make_valid_utf8(F.expr(TEXT))))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
