@@ -9,6 +9,7 @@ Nothing is shuffled, and a task holds one slice of a batch at a time.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 import sys
@@ -30,6 +31,8 @@ _SPACE = "▁"
 _NO_PAIR = 2**30
 _SLICE_BYTES = 2**21
 _SLICE_IDS = 2**20
+# The rounds have stalled when they merge fewer than one in so many pairs.
+_STALLED = 256
 
 
 @dataclass(frozen=True)
@@ -167,6 +170,9 @@ def _encode_words(words: pa.Array, model: PieceModel) -> pa.ListArray:
     finished = np.full(len(characters), -1)
     while len(symbols):
         merging, stays = _next_merges(model.pair_ranks[pair], word, 2 * model.longest_piece)
+        if len(merging) * _STALLED < np.count_nonzero(pair >= 0):
+            finished[place] = _merge_in_turn(symbols.tolist(), word.tolist(), model)
+            break
         finished[place[~stays]] = symbols[~stays]
         symbols[merging] = model.pair_ids[pair[merging]]
         stays[merging + 1] = False
@@ -210,6 +216,33 @@ def _next_merges(ranks: np.ndarray, word: np.ndarray, stretch: int) -> tuple[np.
     return best[wins] & 0xFFFFFFFF, np.repeat(unfinished, sizes)
 
 
+def _merge_in_turn(symbols: list[int], word: list[int], model: PieceModel) -> list[int]:
+    """Make the remaining merges one by one, leaving -1 for each symbol that is absorbed.
+
+    In a long run of one pattern all pairs tie, so each merge waits for the one to its left. Rounds over the whole
+    array would take quadratic time there.
+    """
+    merges = dict(zip(model.pairs, zip(model.pair_ranks.tolist(), model.pair_ids.tolist())))
+    size = len(symbols)
+    before, after = list(range(-1, size)), list(range(1, size + 1))
+
+    def merge_at(at: int) -> tuple[int, int] | None:
+        is_pair = at >= 0 and after[at] < size and word[at] == word[after[at]]
+        return merges.get(symbols[at] << 32 | symbols[after[at]]) if is_pair else None
+
+    queue = sorted(merge[0] * size + at for at in range(size) if (merge := merge_at(at)))
+    while queue:
+        rank, at = divmod(heapq.heappop(queue), size)
+        if (merge := merge_at(at)) and merge[0] == rank:
+            absorbed = after[at]
+            symbols[at], symbols[absorbed] = merge[1], -1
+            after[at], before[after[absorbed]] = after[absorbed], at
+            for start in (before[at], at):
+                if merge := merge_at(start):
+                    heapq.heappush(queue, merge[0] * size + start)
+    return symbols
+
+
 def _with_byte_fallback(symbols: np.ndarray, offsets: np.ndarray, model: PieceModel) -> pa.ListArray:
     """Close the gaps (-1) that merging left, and spell out in UTF-8 the characters that have no piece."""
     vocabulary = len(model.surfaces)

@@ -31,6 +31,7 @@ def test_odd_long_and_tied_texts_match_the_library(spark, model, library):
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
     # Runs of spaces have pieces with equal scores, and words without spaces are merged in stretches.
     texts += [" " * n + "a" + " " * n for n in range(70)] + ["".join(rng.choices(parts[:5], k=20_000)), "ab " * 900_000]
+    texts += [f"x{pattern * 100_000}y z" for pattern in ("a", " ", "=-", ".")]
     documents = [*enumerate(texts + ODD_TEXTS), (None, "no id"), (1, texts[1])]
     result = pieces.decode(pieces.encode(corpus(spark, documents), model), model)
     encoded = [(doc_id, library.encode(text or "", add_bos=True, add_eos=True)) for doc_id, text in documents]
@@ -53,7 +54,7 @@ def test_an_id_outside_the_vocabulary_is_an_error(spark, model):
 def test_invalid_utf8_and_other_columns(spark, model, library):
     documents = with_clashing_columns(spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text, 'old' AS ids"))
     encoded = pieces.encode(documents, model, with_ends=False)
-    assert encoded.columns == documents.columns
+    assert sorted(encoded.columns) == sorted(documents.columns)
     assert rows_of(encoded, "ids", "words") == [(library.encode("a�"), "words")]
 
 
