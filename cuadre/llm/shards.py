@@ -1,10 +1,13 @@
-"""Corpus-wide facts about every token, at a few shuffled bytes per token.
+"""Corpus-wide facts about every token, without a Spark row for each.
 
 A Spark row for each token would make the shuffle several times as large as the corpus. Instead, documents are hashed
 into *shards* of a few megabytes. A shard lists each of its distinct tokens once, and sends them, packed into one row
 of arrays per *bucket* of token hashes, to be compared with those of all other shards. The answers travel back the
 same way. There are as many buckets as shards, so both keep their size however large the corpus is, and a token that
 every document holds costs its bucket one entry per shard.
+
+Packing saves most while a shard has many more tokens than there are buckets, which with the default size holds up to
+some hundred gigabytes. Beyond that, choose shards as large as a task's memory allows; results do not depend on it.
 """
 
 from __future__ import annotations
