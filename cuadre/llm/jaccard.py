@@ -52,6 +52,10 @@ class _Threshold:
         both = self.above + self.below
         return f"(({self.above} * ({size} + {other_size}) + {both - 1}) DIV {both})"
 
+    def leaves_room(self, entry: str, other_size: str) -> str:
+        """Whether an entry stands early enough to be among its set's first matches with one of at least that size."""
+        return f"{entry}.size - {entry}.position + {entry}.matches > {self.overlap(f'{entry}.size', other_size)}"
+
     def allows(self, one: str, other: str) -> str:
         """Whether two entries of a prefix list pass the length filter and can be among their pair's first matches."""
         overlap, matches = self.overlap(f"{one}.size", f"{other}.size"), f"least({one}.matches, {other}.matches)"
@@ -153,11 +157,14 @@ def _profiles(rows: pa.RecordBatch, frequencies: np.ndarray, width: int, above:
     kept = kept[np.lexsort((frequency[kept], text[kept]))]
     shared, offsets = shingles[kept].view(np.int64), offsets_of((size - private) * linkable)
 
-    # A prefix meets as many list entries as its shingles have other holders. At most one in `matches` is a candidate.
+    # Against sets of its own size, a prefix meets as many entries as its shingles have other holders, and at most one
+    # in `matches` of those is a candidate. So a prefix grows through rare shingles, but never into frequent ones.
     matches = np.minimum(np.arange(1, _MAX_MATCHES + 1), np.maximum(overlap, 1)[:, None])
     probes = ((size - overlap - private)[:, None] + matches) * linkable[:, None]
+    even_overlap = -(-2 * size * above // (above + below))
+    indexed = np.maximum(probes - (even_overlap - overlap)[:, None], 0)
     holders = offsets_of(frequency[kept] - 1)
-    entries = holders[offsets[:-1, None] + probes] - holders[offsets[:-1, None]]
+    entries = holders[offsets[:-1, None] + indexed] - holders[offsets[:-1, None]]
     cheapest = np.arange(len(rows)), np.argmin(entries * (1 + _VERIFY_COST * size[:, None] / matches), axis=1)
 
     digests, private_sums = [None] * len(rows), np.zeros(len(rows), np.uint64)
@@ -189,7 +196,7 @@ def _components(sets: DataFrame, limit: _Threshold) -> DataFrame:
         pairs, n_entries = heads.selectExpr("coalesce(sum(pairs), 0)", "coalesce(sum(entries), 0)").first()
         if pairs == 0:
             return components
-        listed = settle(entries.join(heads, "token"))
+        listed = settle(entries.join(heads, "token").where(limit.leaves_room("entry", "smallest")))
         sets = settle(sets.join(listed.select("entry.node").distinct(), "node", "left_semi"))
         # Leaders are tried for as long as they halve the work. The exact join always has the last word.
         exact = pairs <= 2 * n_entries or pairs > pairs_before / 2
@@ -225,15 +232,19 @@ def _list_heads(entries: DataFrame) -> DataFrame:
     """Describe each shingle's list that spans several groups: its ``main`` group, ``leader`` and number of ``pairs``.
 
     The main group has most entries. Its leader has the smallest share of rarer shingles, and so the least text of
-    its own.
+    its own. ``smallest`` is the size of the list's smallest set.
     """
     parts = entries.groupBy("token", "component")
-    parts = parts.agg(*named(n="count(*)", n_indexed="count_if(indexed)", leader="min(entry)"))
+    parts = parts.agg(*named(n="count(*)", n_indexed="count_if(indexed)", leader="min(entry)", size="min(entry.size)"))
     top = "min(struct(-n AS rank, leader, component, n, n_indexed))"
-    whole = parts.groupBy("token").agg(*named(top=top, entries="sum(n)", all_indexed="sum(n_indexed)"))
+    totals = named(top=top, entries="sum(n)", all_indexed="sum(n_indexed)", smallest="min(size)")
     pairs = "1D * (all_indexed - top.n_indexed) * entries + 1D * top.n_indexed * (entries - top.n)"
-    heads = whole.select("token", "entries", "top.leader", *named(main="top.component", pairs=pairs))
-    return heads.where("pairs > 0")
+    return (
+        parts.groupBy("token")
+        .agg(*totals)
+        .select("token", "entries", "smallest", "top.leader", *named(main="top.component", pairs=pairs))
+        .where("pairs > 0")
+    )
 
 
 def _leader_pairs(listed: DataFrame, limit: _Threshold) -> DataFrame:

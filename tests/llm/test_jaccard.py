@@ -66,11 +66,13 @@ def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
     rng, meetings, count = random.Random(1), [], jaccard._counted
     monkeypatch.setattr(jaccard, "_counted", lambda met, limit: meetings.append(met.count()) or count(met, limit))
     base = prose(rng, 150)
-    # Each copy is just near enough to the original, and too far from nearly every other copy.
-    copies = [dict(enumerate(base)) | {at: f"own{n}" for at in rng.sample(range(150), 3)} for n in range(2000)]
-    documents = enumerate(map(" ".join, [*(copy.values() for copy in copies), base]))
-    assert near_duplicate_groups(corpus(spark, documents)).select("group_size").distinct().collect() == [(2001,)]
-    assert sum(meetings) < 40 * len(copies)
+    # With three edits a copy is just near enough to the original, and with four mostly just too far from everything.
+    edits = [{at: f"own{n}" for at in rng.sample(range(150), 3 + n % 2)} for n in range(2000)]
+    documents = enumerate(" ".join((dict(enumerate(base)) | changed).values()) for changed in [*edits, {}])
+    near = sum(len({i for at in changed for i in range(at - 4, at + 1) if 0 <= i < 146}) <= 16 for changed in edits)
+    sizes = near_duplicate_groups(corpus(spark, documents)).select("group_size").distinct()
+    assert rows_of(sizes) == [(1,), (near + 1,)]
+    assert sum(meetings) < 40 * len(edits)
 
 
 def test_null_and_repeated_ids_and_other_columns(spark):
