@@ -47,6 +47,12 @@ class _Threshold:
     above: int
     below: int
 
+    @classmethod
+    def of(cls, threshold: float) -> _Threshold:
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold lies in (0, 1].")
+        return cls(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+
     def overlap(self, size: str, other_size: str) -> str:
         """How many shingles two sets of these sizes must share."""
         both = self.above + self.below
@@ -92,11 +98,53 @@ def drop_near_duplicates(
     return keyed_rows(documents).join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
+def similar_pairs(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`near_duplicate_groups`, for when the groups alone are not enough.
+
+    Documents with equal sets are represented by their smallest id. The first result has one row for each linked pair
+    of representatives: ``doc_id``, a later ``other_id`` and their ``similarity``. The second gives each input row its
+    ``representative_id`` and ``n_links``, copies included. A group whose members are all alike has quadratically many.
+    """
+    limit = _Threshold.of(threshold)
+    rows, sets = _distinct_sets(documents, width, limit, shard_bytes)
+    entries = _prefix_entries(sets.withColumn("component", F.col("node")), limit).withColumn("main", F.lit(-1))
+    links = settle(_verified(_candidates(entries, limit), sets))
+    ends = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "common")
+    ends = ends.join(sets.selectExpr("node AS neighbour", "struct(key, rows, n_shingles) AS other"), "neighbour")
+    similarity = "common / (n_shingles + other.n_shingles - common) AS similarity"
+    pairs = ends.join(sets, "node").where("key < other.key")
+
+    classes = sets.join(ends.groupBy("node").agg(*named(partners="sum(other.rows)")), "node", "left")
+    classes = classes.select("digest", *named(first="key", n_links="rows - 1 + coalesce(partners, 0)"))
+    members = _by_digest(rows, classes, first="key", n_links="0L")
+    return (
+        pairs.selectExpr("key.doc_id", "other.key.doc_id AS other_id", similarity),
+        members.selectExpr("key.doc_id", "first.doc_id AS representative_id", "n_links"),
+    )
+
+
 def _grouped(documents: DataFrame, width: int, threshold: float, shard_bytes: int) -> DataFrame:
     """For each row its ``key`` and ``n_shingles``, and the ``first`` key and ``group_size`` of its group."""
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle has at least one word, and the threshold lies in (0, 1].")
-    limit = _Threshold(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    limit = _Threshold.of(threshold)
+    rows, sets = _distinct_sets(documents, width, limit, shard_bytes)
+    members = _with_component(sets.select("node", "digest", "key", "rows"), _components(sets, limit))
+    groups = members.groupBy("component").agg(*named(first="min(key)", group_size="sum(rows)"))
+    groups = attach(members, groups, ["component"], "inner").select("digest", "first", "group_size")
+    return _by_digest(rows, groups, first="key", group_size="1L")
+
+
+def _by_digest(rows: DataFrame, facts: DataFrame, **alone: str) -> DataFrame:
+    """Give each row the facts about its set, or the values for a document that stands ``alone``."""
+    linkable = rows.where("digest IS NOT NULL").join(facts, "digest")
+    return linkable.unionByName(rows.where("digest IS NULL").withColumns(exprs(**alone)))
+
+
+def _distinct_sets(documents: DataFrame, width: int, limit: _Threshold, shard_bytes: int) -> tuple[DataFrame, ...]:
+    """Each row's ``key``, ``n_shingles`` and ``digest``, and one ``node`` for each digest, with its prefix."""
+    if width < 1:
+        raise ValueError("A shingle has at least one word.")
     shards = Shards.of(documents, shard_bytes)
     frequencies = shards.totals(partial(_tally_shingles, width=width))
     profile = partial(_profiles, width=width, above=limit.above, below=limit.below)
@@ -105,14 +153,8 @@ def _grouped(documents: DataFrame, width: int, threshold: float, shard_bytes: in
 
     alike = {name: f"first({name})" for name in ("n_shingles", "n_private", "matches", "n_probes", "shared")}
     sets = profiles.where("digest IS NOT NULL").groupBy("digest").agg(*named(key="min(key)", rows="count(*)", **alike))
-    sets = settle(sets.withColumns(exprs(node="monotonically_increasing_id()", prefix="slice(shared, 1, n_probes)")))
-
-    members = _with_component(sets.select("node", "digest", "key", "rows"), _components(sets, limit))
-    groups = members.groupBy("component").agg(*named(first="min(key)", group_size="sum(rows)"))
-    groups = attach(members, groups, ["component"], "inner").select("digest", "first", "group_size")
-    rows = profiles.select("key", "n_shingles", "digest")
-    alone = rows.where("digest IS NULL").selectExpr("*", "key AS first", "1L AS group_size")
-    return rows.where("digest IS NOT NULL").join(groups, "digest").unionByName(alone)
+    sets = sets.withColumns(exprs(node="monotonically_increasing_id()", prefix="slice(shared, 1, n_probes)"))
+    return profiles.select("key", "n_shingles", "digest"), settle(sets)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +252,7 @@ def _components(sets: DataFrame, limit: _Threshold) -> DataFrame:
 
 
 def _connected(links: DataFrame) -> DataFrame:
-    return settle(connected_components(links.withColumn("graph", F.lit(0)), ["graph"]).drop("graph"))
+    return settle(connected_components(links.selectExpr("node", "neighbour", "0 AS graph"), ["graph"]).drop("graph"))
 
 
 def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -277,10 +319,11 @@ def _counted(meetings: DataFrame, limit: _Threshold) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole sets prove similar."""
+    """The pairs whose whole sets prove similar, with the number of shingles that they have in ``common``."""
     return (
         candidates.join(sets.selectExpr("node AS neighbour", "shared AS other_shared"), "neighbour")
         .join(sets.select("node", "shared"), "node")
-        .where("size(array_intersect(shared, other_shared)) >= needed")
-        .select("node", "neighbour")
+        .withColumn("common", F.size(F.array_intersect("shared", "other_shared")))
+        .where("common >= needed")
+        .select("node", "neighbour", "common")
     )

@@ -10,16 +10,18 @@ from itertools import combinations
 import pytest
 
 from cuadre.llm import jaccard, queries
-from cuadre.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from cuadre.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns, words_of
 
 
+def shingles_of(text, width=5):
+    words = words_of(text, fold_case=True)
+    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words)
+
+
 def by_brute_force(documents, width=5, threshold=0.8):
-    sets, group, share = {}, {}, Fraction(str(threshold))
-    for doc_id, text in documents:
-        words = words_of(text, fold_case=True)
-        sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
-        group[doc_id] = doc_id
+    sets = {doc_id: shingles_of(text, width) for doc_id, text in documents}
+    group, share = dict(zip(sets, sets)), Fraction(str(threshold))
     for a, b in combinations(sets, 2):
         if (common := len(sets[a] & sets[b])) and common >= share * (len(sets[a]) + len(sets[b]) - common):
             low, high = sorted((group[a], group[b]))
@@ -55,6 +57,20 @@ def test_matches_brute_force(spark, width, threshold):
     assert rows_of(result) == by_brute_force(documents, width, threshold)
 
 
+def test_all_links_match_brute_force(spark):
+    rng = random.Random(7)
+    bases = [prose(rng, size) for size in (3, 12, 60, 200)]
+    texts = [" ".join(edited(rng, base, rng.randrange(3))) for base in bases * 30] + [None, ""]
+    sets = list(map(shingles_of, texts))
+    links = [(a, b) for a, b in combinations(range(120), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    first = [sets.index(shingles) if shingles else doc_id for doc_id, shingles in enumerate(sets)]
+    pairs, members = similar_pairs(corpus(spark, enumerate(texts)))
+    assert rows_of(pairs) == in_order(
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links if (a, b) == (first[a], first[b])
+    )
+    assert rows_of(members) == in_order((i, first[i], sum(i in link for link in links)) for i in range(len(texts)))
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     words = [f"w{n}" for n in range(200_000)]
     texts = [words[:104], words[:84], words[200:304], words[200:283], words[1000:], words[9000:], words[1000:120_000]]
