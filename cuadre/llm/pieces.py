@@ -13,6 +13,7 @@ import heapq
 import os
 import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,7 @@ from cuadre.llm.words import changes, flat, lists, offsets_of, owners, raw_bytes
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _NO_PAIR = 2**30
-_SLICE_BYTES = 2**21
-_SLICE_IDS = 2**20
+_SLICE_IDS = 2**19
 # The rounds have stalled when they merge fewer than one in so many pairs.
 _STALLED = 256
 
@@ -108,15 +108,12 @@ def encode(documents: DataFrame, model: PieceModel, with_ends: bool = True) -> D
     A null text is empty, and invalid UTF-8 counts as replacement characters. Of pairs with equal scores the leftmost
     merges first. Every row is kept with its other columns, null and repeated ones too; ``ids`` is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
+    return _encoded(documents, model, with_ends, ids="array<int>")
 
-    @F.arrow_udf("array<int>")
-    def to_ids(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
-        return pa.concat_arrays([_encode(part["text"], PieceModel(**shared.value), with_ends) for part in parts])
 
-    # Spark would otherwise encode the text anew for each later expression that reads the ids.
-    return spread(documents).withColumn("ids", to_ids.asNondeterministic()(F.make_valid_utf8(F.expr(TEXT))))
+def round_trip(documents: DataFrame, model: PieceModel, with_ends: bool = True) -> DataFrame:
+    """What :func:`encode` and then :func:`decode` give, in one pass and so with half as many Python workers."""
+    return _encoded(documents, model, with_ends, ids="array<int>", decoded="string")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -128,15 +125,31 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("string")
-    def to_text(ids: pa.Array) -> pa.Array:
-        (values, offsets), vocabulary = flat(ids), PieceModel(**shared.value)
-        bounds = np.append(np.flatnonzero(changes(offsets[:-1] // _SLICE_IDS)), len(ids))
-        parts = (offsets[first : end + 1] for first, end in zip(bounds[:-1], bounds[1:]))
-        return pa.concat_arrays([_decode(values[part[0] : part[-1]], part - part[0], vocabulary) for part in parts])
+    def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values, offsets in map(flat, batches):
+            bounds = np.append(np.flatnonzero(changes(offsets[:-1] // _SLICE_IDS)), len(offsets) - 1)
+            for part in (offsets[first : end + 1] for first, end in zip(bounds[:-1], bounds[1:])):
+                yield _decode(values[part[0] : part[-1]], part - part[0], PieceModel(**shared.value))
 
     return encoded.withColumn("decoded", to_text("ids"))
 
 
+def _encoded(documents: DataFrame, model: PieceModel, with_ends: bool, **types: str) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
+
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    def to_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = PieceModel(**shared.value)
+        for part in slices(pa.record_batch({"text": texts}) for texts in batches):
+            ids = _encode(part["text"], vocabulary, with_ends)
+            decoded = [_decode(*flat(ids), vocabulary)] if "decoded" in types else []
+            yield pa.StructArray.from_arrays([ids, *decoded], list(types))
+
+    # As a generator, the result is worked out once however many later expressions read it.
+    result = F.inline(F.array(to_pieces(F.make_valid_utf8(F.expr(TEXT)))))
+    return spread(documents).drop(*types).select("*", result)
+
+
 def _encode(texts: pa.Array, model: PieceModel, with_ends: bool) -> pa.ListArray:
     words, word_offsets = _split(texts)
     words = words.dictionary_encode()

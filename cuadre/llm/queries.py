@@ -38,8 +38,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = (values[start:end].astype("<u4") for start, end in zip(offsets[:-1], offsets[1:]))
         return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
 
-    model = pieces.PieceModel.load()
-    return pieces.decode(pieces.encode(_documents(spark, data_dir), model), model).select(
+    return pieces.round_trip(_documents(spark, data_dir), pieces.PieceModel.load()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_sha256("ids").alias("ids_sha256"),
