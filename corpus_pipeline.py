@@ -41,8 +41,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids`` and ``n_tokens``. ``round_trips`` tells whether they decode to the same text."""
-    model = pieces.PieceModel.load()
-    decoded = pieces.decode(pieces.encode(docs, model), model)
+    decoded = pieces.round_trip(docs, pieces.PieceModel.load())
     checks = {"n_tokens": F.size("ids").cast("long"), "round_trips": F.expr(f"decoded = {TEXT}")}
     return decoded.withColumns(checks).drop("text", "decoded")
 
