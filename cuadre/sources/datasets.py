@@ -131,6 +131,7 @@ class Dataset:
         self._claim().write_text(claim)
         self._overwrite(rows, layout, "static")
         self._layout.write_text(_described(rows, layout))
+        self._claim().write_text("done")
 
     def _commit(self, rows: DataFrame, layout: dict) -> None:
         entry = f"{self._journal}/{uuid.uuid4().hex}"
@@ -149,7 +150,7 @@ class Dataset:
             self._write_empty_partitions(touched, rows, layout)
         else:
             self._overwrite(rows, layout, "static")
-        if not self._layout.exists() or self._stored().columns != rows.columns:
+        if not self._layout.exists() or StructType.fromJson(self._stored_layout()["schema"]).names != rows.columns:
             self._layout.write_text(_described(rows, layout))
         Location(self.spark, f"{entry}/_APPLIED").write_text("")
 
