@@ -4,7 +4,8 @@ A record's *fingerprint* is a hash of the nested field paths that it has. Each d
 declarative :class:`Layout`, which says where that kind of record keeps its roles and texts. Only paths that some
 layout requires enter the hash, so the layouts bound the number of fingerprints, whatever else the records hold.
 
-Records are converted where they lie. A conversation ends up as one string, and so has to fit one row.
+Records are converted where they lie. Rows of turns are gathered in parts, so that even a conversation with a third of
+all rows is spread over tasks; its formatted parts, end to end, are its formatted text.
 """
 
 from __future__ import annotations
@@ -90,20 +91,25 @@ LAYOUTS = (
 )
 
 
-def gather_messages(rows: DataFrame) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one list of ``messages`` per ``conv_id``.
+def gather_messages(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``messages`` per ``conv_id`` and ``part``.
 
-    Null turns come last, and role and text order equal turns. A null role or text is empty, and repeated rows are
-    repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    A part covers ``turns_per_part`` turn numbers. Null turns form the last one, and role and text order equal turns.
+    A null role or text is empty, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
+    conversation. Other columns are ignored.
     """
     role, text = (f"coalesce(CAST({name} AS STRING), '')" for name in ("role", "text"))
     ordered = f"sort_array(collect_list(struct(turn IS NULL, turn, {role} AS role, {text} AS text)))"
     messages = f"transform({ordered}, row -> {record(role='row.role', content='row.text')})"
-    return rows.select("conv_id", "turn", "role", "text").groupBy("conv_id").agg(*named(messages=messages))
+    part = f"coalesce(CAST(turn AS BIGINT) DIV {turns_per_part}, {2**63 - 1}) AS part"
+    parts = rows.selectExpr("conv_id", part, "turn", "role", "text")
+    return parts.groupBy("conv_id", "part").agg(*named(messages=messages))
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Read each JSON ``record`` by its layout, and give its ``conv_id``, ``fingerprint``, ``layout`` and ``turns``.
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """Read each JSON ``record`` by its layout, and give its ``keys``, ``fingerprint``, ``layout`` and ``turns``.
 
     A typed table becomes such records by ``to_json(struct(*))``. A record that is null, malformed or of no layout
     keeps its row, with a null layout and null turns. A null role or text is empty, and a long one stays whole. Every
@@ -111,14 +117,14 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """
     paths = sorted({path for layout in layouts for path in layout.required})
     present = f"array_compact({array(f'IF({_has('root', path)}, {literal(path)}, NULL)' for path in paths)})"
-    parsed = with_computed(records.select("conv_id", "record"), "root", "try_parse_json(CAST(record AS STRING))")
+    parsed = with_computed(records.select(*keys, "record"), "root", "try_parse_json(CAST(record AS STRING))")
     parsed = with_computed(parsed, "paths", present).withColumn("fingerprint", F.xxhash64("paths"))
 
     fits = {" AND ".join(f"array_contains(paths, {literal(p)})" for p in one.required): one.name for one in layouts}
     chosen = parsed.groupBy("fingerprint").agg(*named(layout=f"min({first_match(fits)})"))
     branches = (f"WHEN {literal(one.name)} THEN flatten({array(s.turns() for s in one.sources)})" for one in layouts)
     return parsed.join(F.broadcast(chosen), "fingerprint", "left").selectExpr(
-        "conv_id", "fingerprint", "layout", f"CAST(CASE layout {' '.join(branches)} END AS {_TURNS}) AS turns"
+        *keys, "fingerprint", "layout", f"CAST(CASE layout {' '.join(branches)} END AS {_TURNS}) AS turns"
     )
 
 

@@ -122,15 +122,27 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(records: DataFrame) -> DataFrame:
-    """Format JSON chat records, and report the turns and the masked text that are read back from the result."""
-    rendered = chat.render(chat.canonical_turns(records)).drop("turns")
+    """Format each JSON ``record``, and report per conversation the turns and masked text that are read back.
+
+    Each ``part`` is formatted and read back on its own. Only a digest needs all parts of a ``conv_id`` in one place.
+    """
+    rendered = chat.render(chat.canonical_turns(records, keys=["conv_id", "part"])).drop("turns")
     transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-    return chat.read_back(rendered).selectExpr(
-        "conv_id",
-        "CAST(size(turns) AS BIGINT) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
-        "CAST(length(loss_text) AS BIGINT) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
-        "CAST(length(formatted) AS BIGINT) AS formatted_chars",
-        "layout",
+
+    def digest(text: str) -> str:
+        return f"sha2(array_join(sort_array(collect_list(struct(part, {text} AS text))).text, ''), 256)"
+
+    return (
+        chat.read_back(rendered)
+        .groupBy("conv_id")
+        .agg(
+            *named(
+                n_turns="sum(size(turns))",
+                turns_sha256=digest(transcript),
+                loss_chars="sum(length(loss_text))",
+                loss_sha256=digest("loss_text"),
+                formatted_chars="sum(length(formatted))",
+                layout="min_by(layout, part)",
+            )
+        )
     )

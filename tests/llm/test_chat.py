@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import random
 
-from cuadre.llm import chat
+from cuadre.llm import chat, queries
 from cuadre.llm.chat import END, START, Layout, Turn
 from tests.llm.support import in_order, rows_of, with_clashing_columns
 
@@ -86,10 +86,19 @@ def test_rows_are_gathered_in_a_defined_order(spark):
     rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
     rows += [(None, 0, "user", "n")] * 2
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    assert rows_of(chat.gather_messages(with_clashing_columns(table)), "conv_id", "messages.content") == [
-        (1, ["", "a", "b", "z"]),
-        (None, ["n", "n"]),
-    ]
+    parts = chat.gather_messages(with_clashing_columns(table)).sort("conv_id", "part").select("messages.content")
+    assert [row.content for row in parts.collect()] == [["n", "n"], ["", "a", "b"], ["z"]]
+
+
+def test_a_long_conversation_is_split_into_parts_that_change_no_result(spark):
+    rows = spark.range(3000).selectExpr(
+        "1L AS conv_id", "id - 5 AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "string(id) AS text"
+    )
+    split, whole = (
+        chat.gather_messages(rows, size).selectExpr("*", "to_json(struct(messages)) AS record") for size in (100, 9000)
+    )
+    assert (split.count(), whole.count()) == (30, 1)
+    assert rows_of(queries.chat_round_trip(split)) == rows_of(queries.chat_round_trip(whole))
 
 
 def test_no_rows(spark):
