@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,20 @@ INSULTS = (
 
 _WORDS = rf"regexp_extract_all({TEXT}, r'\S+', 0)"
 _LINES = rf"filter(split({TEXT}, '\n'), line -> line RLIKE r'\S')"
-
-# Sorting brings equal phrases together, so the work stays near linear however long or repetitive the text is.
-_PHRASES = """sort_array(transform(sequence(0, size(words) - 3), i ->
-    named_struct('phrase', concat_ws(' ', words[i], words[i + 1], words[i + 2]), 'start', i)))"""
-_WORDS_OF_TWINS = """size(array_distinct(flatten(transform(
-    filter(sequence(1, size(phrases) - 1), j -> phrases[j].phrase = phrases[j - 1].phrase),
-    j -> flatten(transform(array(phrases[j].start, phrases[j - 1].start), i -> array(i, i + 1, i + 2)))))))"""
+_HAS_LETTER = r"(word BETWEEN 'a' AND 'z' OR word RLIKE r'\p{L}')"
+
+# Sorting brings equal three-word phrases together, so the work stays near linear however long the text is. Phrases
+# are first sorted as numbers, a hash above a position, and only those that share a hash are compared as text.
+_WORDS_IN_REPEATS = let(
+    "size(array_distinct(flatten(transform(twins.start, i -> array(i, i + 1, i + 2)))))",
+    stamps="""sort_array(transform(sequence(0, size(words) - 3),
+        i -> shiftleft(CAST(hash(words[i], words[i + 1], words[i + 2]) AS BIGINT), 32) + i))""",
+    hashes="transform(stamps, stamp -> shiftright(stamp, 32))",
+    suspects="filter(stamps, (stamp, j) -> hashes[j] IN (get(hashes, j - 1), get(hashes, j + 1)))",
+    phrases="""sort_array(transform(transform(suspects, stamp -> CAST(stamp & 2147483647 AS INT)),
+        i -> named_struct('text', concat_ws(' ', words[i], words[i + 1], words[i + 2]), 'start', i)))""",
+    twins="filter(phrases, (phrase, j) -> phrase.text IN (get(phrases, j - 1).text, get(phrases, j + 1).text))",
+)
 
 # Measures of a text, as expressions over its `words` and the `lines` that hold a word.
 MEASURES = {
@@ -38,7 +46,7 @@ MEASURES = {
     "word_chars": "length(concat_ws('', words))",
     "n_symbols": f"regexp_count({TEXT}, '[#*$%&|<>]')",
     "n_dup_lines": "(size(lines) - size(array_distinct(lines)))",
-    "n_repeat_words": f"IF(size(words) < 4, 0, {let(_WORDS_OF_TWINS, phrases=_PHRASES)})",
+    "n_repeat_words": f"IF(size(words) < 4, 0, {_WORDS_IN_REPEATS})",
 }
 
 
@@ -52,7 +60,11 @@ class Rule:
 
 def word_list_rule(name: str, listed: Sequence[str], min_hits: int = 2, min_share: float = 0.005) -> Rule:
     """A rule against texts in which the listed lower-case words occur both often enough and densely enough."""
-    hits = f"""size(filter(words, word -> {is_in("lower(rtrim('.,;:!?', word))", listed)}))"""
+    # Few words even begin like a listed one, and the others need not be trimmed and lower-cased.
+    length = min([3, *map(len, listed)])
+    openings = {"".join(letters) for word in listed for letters in product(*({c, c.upper()} for c in word[:length]))}
+    is_listed = is_in("lower(rtrim('.,;:!?', word))", listed)
+    hits = f"size(filter(words, word -> {is_in(f'left(word, {length})', sorted(openings))} AND {is_listed}))"
     return Rule(name, f"{hits} >= greatest({min_hits}, {min_share}D * size(words))")
 
 
@@ -65,7 +77,7 @@ FURTHER_RULES = (
     Rule("word_length", f"abs({MEASURES['word_chars']} - 6.5D * size(words)) > 3.5D * size(words)"),
     Rule("symbols", f"10L * {MEASURES['n_symbols']} > size(words)"),
     Rule("repeated_lines", f"2L * {MEASURES['n_dup_lines']} > size(lines)"),
-    Rule("few_letters", r"5L * size(filter(words, word -> word NOT RLIKE r'\p{L}')) > size(words)"),
+    Rule("few_letters", f"5L * size(filter(words, word -> NOT {_HAS_LETTER})) > size(words)"),
     Rule("bullet_lines", r"size(filter(lines, line -> line RLIKE r'^\s*[-*•]\s')) > 0.9D * size(lines)"),
     Rule("cut_off_lines", r"size(filter(lines, line -> right(line, 8) RLIKE r'(\.{3}|…)\s*$')) > 0.3D * size(lines)"),
     Rule("placeholder", f"{TEXT} RLIKE '(?i)lorem ipsum'"),
