@@ -6,13 +6,18 @@ any order, so an item is caught even where its sentences have been shuffled or h
 
 The benchmark may have any size. Only a Bloom filter of its seeds, of at most 16 MiB, is broadcast; it lets tasks
 discard text that cannot match before anything is shuffled, and a fuller filter merely discards less.
+
+Wording that many items have in common, such as an instruction, makes no pairs unless it could reach the threshold by
+itself. A pair is tiled from the places of its own seeds, so a document that quotes a whole benchmark is not copied for
+every item, and its pairs are spread over all tasks. Each pair still pays for every such place: a document that repeats
+the instruction beside each of thousands of items costs the square of their number.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 
@@ -23,15 +28,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.sql import named
+from cuadre.functions.sql import named, with_computed
 from cuadre.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, settle, spread
-from cuadre.llm.words import ALPHANUMERIC, Words, covered, lists, owners, slices, window_hashes
+from cuadre.llm.words import ALPHANUMERIC, Words, changes, lists, owners, slices, window_hashes
+from cuadre.operators.skew import attach
 from cuadre.scratch import stage
 
 Batches = Iterator[pa.RecordBatch]
 Tile = tuple[int, int, int]
 
 _MAX_FILTER_SLOTS = 2**21
+# A seed that the benchmark uses no more often than this is always cheap to join on.
+_FEW_USES = 8
 _FIRST_SEARCH_LENGTH = 32
 _MODULUS, _BASE = 2**61 - 1, 1_000_003
 _TILES = pa.list_(pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length": pa.int32()}))
@@ -51,9 +59,9 @@ def flag_contaminated(
     judged alone, null and repeated ones too, while repeated benchmark rows count once. Other columns are ignored. An
     empty benchmark flags nothing, and no documents give no rows.
     """
-    excerpts, leaks = _search(documents, benchmark, min_match, threshold)
+    scanned, leaks = _search(documents, benchmark, min_match, threshold)
     found = leaks.groupBy("key").agg(*named(found="sort_array(collect_list(struct(item_id, coverage, tiles)))"))
-    return excerpts.join(found, "key", "left").select(
+    return scanned.join(found, "key", "left").select(
         "key.doc_id", *named(contaminated="found IS NOT NULL", leaks="coalesce(found, array())")
     )
 
@@ -65,33 +73,57 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, min_match: int = 4
 
 
 def _search(documents: DataFrame, benchmark: DataFrame, min_match: int, threshold: float) -> tuple[DataFrame, ...]:
-    """One excerpt for each document row, and one leak for each pair of distinct document and item that counts."""
+    """The seed ``hits`` of each document row, and one leak for each pair of distinct document and item that counts."""
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("A match has at least one word, and the threshold lies in (0, 1].")
     items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).distinct()
     schema = f"item {KEY_TYPE}, item_words array<long>, seeds array<long>, bits array<long>"
     items = stage(_valid(items).mapInArrow(partial(_item_seeds, min_match=min_match), schema))
-    schema = f"key {KEY_TYPE}, words array<long>, positions array<int>, seeds array<long>"
-    cut = partial(_excerpts, seed_filter=_seed_filter(items), min_match=min_match)
-    excerpts = stage(_valid(spread(keyed_texts(documents))).mapInArrow(cut, schema))
+    schema = f"key {KEY_TYPE}, hits array<struct<seed: long, starts: array<int>>>"
+    scan = partial(_hits, seed_filter=_seed_filter(items), min_match=min_match)
+    scanned = stage(_valid(spread(keyed_texts(documents))).mapInArrow(scan, schema))
+    hits = scanned.where("size(hits) > 0").dropDuplicates(["key"]).selectExpr("key", "inline(hits)")
 
-    suspects = excerpts.where("size(seeds) > 0").dropDuplicates(["key"])
-    item_seeds = items.selectExpr("item", "size(item_words) AS item_size", "explode(seeds) AS seed")
-    shared = suspects.selectExpr("key", "explode(array_distinct(seeds)) AS seed").join(item_seeds, "seed")
     # Every tiled word of an item lies in one of its shared seeds, which bounds the coverage.
-    pairs = shared.groupBy("key", "item", "item_size").count().where(f"count * {min_match} / item_size >= {threshold}D")
-    pairs = pairs.join(items.select("item", "item_words"), "item").join(suspects.drop("seeds"), "key")
+    pairs = hits.join(stage(_probes(items, min_match, threshold)), "seed")
+    pairs = pairs.groupBy("key", "item", "item_size", "n_unprobed").count()
+    pairs = pairs.where(f"(n_unprobed + count * {min_match}) / item_size >= {threshold}D")
+    wanted = pairs.join(items, "item").selectExpr("key", "item", "explode(array_distinct(seeds)) AS seed")
+    # Hits compress so well that their size on disk says nothing about a broadcast.
+    shared = wanted.join(hits.hint("merge"), ["key", "seed"])
+    shared = shared.groupBy("key", "item").agg(*named(hits="collect_list(struct(seed, starts))")).join(items, "item")
 
     @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
-    def tiles(item_words: pa.Array, words: pa.Array, positions: pa.Array) -> pa.Array:
-        tilings = (greedy_tiles(item.as_py(), excerpt.as_py(), min_match) for item, excerpt in zip(item_words, words))
-        placed = [[(i, at[j].as_py(), n) for i, j, n in tiling] for tiling, at in zip(tilings, positions)]
-        return pa.array(placed, _TILES)
-
-    tiled = pairs.withColumn("tiles", F.explode(F.array(tiles("item_words", "words", "positions"))))
-    coverage = "aggregate(tiles.length, 0, (total, n) -> total + n) / item_size AS coverage"
+    def tiles(item_words: pa.Array, item_seeds: pa.Array, pair_hits: pa.Array) -> pa.Array:
+        tilings = []
+        for words, seeds, found in zip(item_words, item_seeds, pair_hits):
+            item_start = {seed: i for i, seed in enumerate(seeds.as_py())}
+            places = {start: item_start[hit["seed"]] for hit in found.as_py() for start in hit["starts"]}
+            tilings.append(_tiles_from_seeds(words.as_py(), places, min_match))
+        return pa.array(tilings, _TILES)
+
+    tiled = shared.withColumn("tiles", F.explode(F.array(tiles("item_words", "seeds", "hits"))))
+    coverage = "aggregate(tiles.length, 0, (total, n) -> total + n) / size(item_words) AS coverage"
     leaks = tiled.selectExpr("key", "item.doc_id AS item_id", coverage, "tiles")
-    return excerpts, leaks.where(f"coverage >= {threshold}D")
+    return scanned, leaks.where(f"coverage >= {threshold}D")
+
+
+def _probes(items: DataFrame, min_match: int, threshold: float) -> DataFrame:
+    """One row for each ``seed`` by which an item is looked for.
+
+    An item's most used seeds are left out, as long as the ``n_unprobed`` words that they cover stay short of the
+    threshold. A document that gives the item away thus holds one of the others.
+    """
+    seeds = items.selectExpr("item", "size(item_words) AS item_size", "posexplode(seeds) AS (start, seed)")
+    counted = attach(seeds, seeds.groupBy("seed").agg(*named(uses="count(*)")), ["seed"], "inner")
+    rows = counted.groupBy("item", "item_size").agg(*named(seeds="sort_array(collect_list(struct(start, seed, uses)))"))
+    most_used = f"array_max(transform(sequence(word - {min_match - 1}, word), start -> get(seeds, start).uses))"
+    rows = with_computed(rows, "word_uses", f"transform(sequence(0, item_size - 1), word -> {most_used})")
+    needed = f"greatest(CAST({threshold}D * item_size AS INT), 1)"
+    rows = with_computed(rows, "cutoff", f"greatest(element_at(sort_array(word_uses, false), {needed}), {_FEW_USES})")
+    rows = with_computed(rows, "n_unprobed", "size(filter(word_uses, uses -> uses > cutoff))")
+    probed = "explode(filter(seeds, seed -> seed.uses <= cutoff).seed) AS seed"
+    return rows.selectExpr("item", "item_size", "n_unprobed", probed)
 
 
 def _valid(rows: DataFrame) -> DataFrame:
@@ -127,27 +159,34 @@ def _seed_filter(items: DataFrame) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(slots)
 
 
-def _excerpts(batches: Batches, seed_filter: Broadcast, min_match: int) -> Batches:
-    """Keep of each text the words of the seeds that pass the filter. A 0, which matches nothing, marks each gap."""
+def _hits(batches: Batches, seed_filter: Broadcast, min_match: int) -> Batches:
+    """Keep of each text the distinct seeds that pass the filter, each with the words at which it starts."""
     slots = seed_filter.value
     for part in slices(batches):
-        words, hashes, starts, seeds = _seeds(part, min_match)
-        passes = _filter_bits(seeds) & ~slots[seeds & (len(slots) - 1)] == 0
-        starts = starts[passes]
-        inside = covered(len(hashes), starts, starts + min_match)
-        kept = np.flatnonzero(inside | np.roll(inside, 1))
-        offsets = np.searchsorted(kept, words.offsets)
-        yield pa.record_batch(
-            {
-                "key": part["key"],
-                "words": lists(hashes[kept] * inside[kept], offsets),
-                "positions": lists((kept - words.offsets[owners(offsets)]).astype(np.int32), offsets),
-                "seeds": lists(seeds[passes], np.searchsorted(starts, words.offsets)),
-            }
-        )
-
-
-def greedy_tiles(item: Sequence[int], text: Sequence[int], min_match: int) -> list[Tile]:
+        words, _, starts, seeds = _seeds(part, min_match)
+        passed = np.flatnonzero(_filter_bits(seeds) & ~slots[seeds & (len(slots) - 1)] == 0)
+        text = owners(words.offsets)[starts[passed]]
+        passed = passed[np.lexsort((seeds[passed], text))]
+        seeds, starts = seeds[passed], (starts[passed] - words.offsets[text]).astype(np.int32)
+        heads = np.flatnonzero(changes(text, seeds))
+        places = lists(starts, np.append(heads, len(starts)))
+        hits = pa.StructArray.from_arrays([pa.array(seeds[heads]), places], ["seed", "starts"])
+        offsets = np.searchsorted(text[heads], np.arange(len(part) + 1))
+        yield pa.record_batch({"key": part["key"], "hits": lists(hits, offsets)})
+
+
+def _tiles_from_seeds(item: Sequence[int], places: Mapping[int, int], min_match: int) -> list[Tile]:
+    """Tile a text of which only the shared seeds are known, as each one's start in the text and in the item.
+
+    No other word can lie in a tile, so a single marked word stands for each gap between seeds.
+    """
+    known = {start + k: item[item_start + k] for start, item_start in places.items() for k in range(min_match)}
+    positions = sorted(known.keys() | {start + min_match for start in places})
+    tiles = greedy_tiles(item, [known.get(position) for position in positions], min_match)
+    return [(i, positions[j], length) for i, j, length in tiles]
+
+
+def greedy_tiles(item: Sequence[int], text: Sequence[int | None], min_match: int) -> list[Tile]:
     """Running Karp-Rabin greedy string tiling (Wise, 1993): the start in the item and the text, and the length.
 
     Each pass finds all matches of at least the search length among the unmarked words, and marks them longest first.

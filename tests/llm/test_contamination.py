@@ -43,6 +43,18 @@ def test_tiling_matches_brute_force(min_match):
         assert greedy_tiles(item, text, min_match) == tiles_by_brute_force(item, text, min_match)
 
 
+def assert_search_tiles_every_pair(spark, documents, items, min_match=4, threshold=0.5):
+    expected = []
+    for (doc_id, text), (item_id, item) in product(documents, enumerate(items)):
+        tiles = tiles_by_brute_force(item, words_of(text), min_match)
+        if (coverage := sum(n for _, _, n in tiles) / len(item)) >= threshold:
+            expected.append((doc_id, item_id, coverage, tiles))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    result = flag_contaminated(corpus(spark, documents), benchmark, min_match, threshold)
+    found = [(r.doc_id, x.item_id, x.coverage, list(map(tuple, x.tiles))) for r in result.collect() for x in r.leaks]
+    assert 5 < len(expected) and in_order(found) == in_order(expected)
+
+
 def test_search_matches_tiling_every_pair(spark):
     rng = random.Random(3)
     items = [prose(rng, rng.randrange(8, 30), 12) for _ in range(6)]
@@ -51,14 +63,27 @@ def test_search_matches_tiling_every_pair(spark):
         item = rng.choice(items)
         cuts = [item[start : start + rng.randrange(3, 9)] for start in rng.sample(range(len(item)), 4)]
         documents.append((doc_id, " ".join(word for cut in cuts for word in cut + prose(rng, rng.randrange(3), 12))))
-    expected = []
-    for (doc_id, text), (item_id, item) in product(documents, enumerate(items)):
-        tiles = tiles_by_brute_force(item, words_of(text), 4)
-        if (coverage := sum(n for _, _, n in tiles) / len(item)) >= 0.5:
-            expected.append((doc_id, item_id, coverage, tiles))
-    result = flag_contaminated(corpus(spark, documents), benchmark_of(spark, enumerate(map(" ".join, items))))
-    found = [(r.doc_id, x.item_id, x.coverage, list(map(tuple, x.tiles))) for r in result.collect() for x in r.leaks]
-    assert 5 < len(expected) and in_order(found) == in_order(expected)
+    assert_search_tiles_every_pair(spark, documents, items)
+
+
+@pytest.mark.parametrize(("min_match", "threshold"), [(4, 0.5), (1, 0.7)])
+def test_wording_that_all_items_share_still_counts_towards_coverage(spark, min_match, threshold):
+    rng = random.Random(5)
+    instruction = prose(rng, 9)
+    items = [instruction + prose(rng, n_words) for n_words in range(2, 22)]
+    quotes = [item[9 : 9 + rng.randrange(12)] + ["and"] + instruction[rng.randrange(6) :] for item in items * 2]
+    assert_search_tiles_every_pair(spark, list(enumerate(map(" ".join, quotes))), items, min_match, threshold)
+
+
+def test_a_whole_quoted_benchmark_among_many_documents_with_just_its_instruction(spark):
+    rng = random.Random(6)
+    instruction = " ".join(prose(rng, 12))
+    questions = [" ".join(prose(rng, 20)) for _ in range(5000)]
+    documents = [(-1, "\n".join([instruction, *questions])), *((doc_id, instruction) for doc_id in range(5000))]
+    benchmark = benchmark_of(spark, enumerate(f"{instruction} {question}" for question in questions))
+    [quote] = flag_contaminated(corpus(spark, documents), benchmark).where("contaminated").collect()
+    assert quote.doc_id == -1
+    assert [(leak.item_id, leak.coverage) for leak in quote.leaks] == [(item_id, 1.0) for item_id in range(5000)]
 
 
 def test_reordered_passages_and_odd_rows(spark):
