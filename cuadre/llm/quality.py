@@ -14,8 +14,9 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.sql import array, first_match, is_in, record, with_computed
-from cuadre.llm.corpus import TEXT, let, spread
+from cuadre.functions.sql import array, first_match, is_in, named, record, with_computed
+from cuadre.llm.corpus import TEXT, let, spread, texts
+from cuadre.scratch import stage
 
 # Common English insults.
 INSULTS = (
@@ -26,6 +27,10 @@ INSULTS = (
 _WORDS = rf"regexp_extract_all({TEXT}, r'\S+', 0)"
 _LINES = rf"filter(split({TEXT}, '\n'), line -> line RLIKE r'\S')"
 _HAS_LETTER = r"(word BETWEEN 'a' AND 'z' OR word RLIKE r'\p{L}')"
+_BARE_WORD = "lower(rtrim('.,;:!?', word))"
+
+# A learned word stands in so many toxic documents for each clean one, and in so many times as large a share of them.
+_MIN_ODDS, _MIN_LIFT = 3, 20
 
 # Sorting brings equal three-word phrases together, so the work stays near linear however long the text is. Phrases
 # are first sorted as numbers, a hash above a position, and only those that share a hash are compared as text.
@@ -63,11 +68,34 @@ def word_list_rule(name: str, listed: Sequence[str], min_hits: int = 2, min_shar
     # Few words even begin like a listed one, and the others need not be trimmed and lower-cased.
     length = min([3, *map(len, listed)])
     openings = {"".join(letters) for word in listed for letters in product(*({c, c.upper()} for c in word[:length]))}
-    is_listed = is_in("lower(rtrim('.,;:!?', word))", listed)
+    is_listed = is_in(_BARE_WORD, listed)
     hits = f"size(filter(words, word -> {is_in(f'left(word, {length})', sorted(openings))} AND {is_listed}))"
     return Rule(name, f"{hits} >= greatest({min_hits}, {min_share}D * size(words))")
 
 
+def learn_insults(
+    documents: DataFrame, labels: DataFrame, labelled_rows: int = 10_000, max_words: int = 1000
+) -> list[str]:
+    """Words of any language that mark the documents whose ``labels`` say ``toxic``, for a :func:`word_list_rule`.
+
+    At most ``labelled_rows`` ids, chosen by hash, are learned from, and at most ``max_words`` words of 3 to 40
+    characters are returned: the most telling first, and ties by spelling. Texts count whole, and copies of one once.
+    Labels with a null are ignored, and an id with several is toxic if any says so. Other columns are ignored. Without
+    both toxic and clean documents there are no words.
+    """
+    marks = labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(toxic AS BOOLEAN) AS toxic").dropna()
+    marks = marks.groupBy("doc_id").agg(*named(toxic="bool_or(toxic)")).sort(F.xxhash64("doc_id")).limit(labelled_rows)
+    examples = stage(texts(documents).join(F.broadcast(marks), "doc_id").select("toxic", "text").distinct())
+    all_toxic, all_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    if not (all_toxic and all_clean):
+        return []
+    words = f"explode(array_distinct(transform(array_distinct({_WORDS}), word -> {_BARE_WORD}))) AS word"
+    holders = examples.selectExpr("toxic", words).where("length(word) BETWEEN 3 AND 40").groupBy("word")
+    holders = holders.agg(*named(odds="count_if(toxic) / (count_if(NOT toxic) + 1)"))
+    telling = holders.where(F.col("odds") >= max(_MIN_ODDS, _MIN_LIFT * all_toxic / all_clean))
+    return [row.word for row in telling.sort(F.desc("odds"), "word").take(max_words)]
+
+
 BASE_RULES = (
     Rule("too_short", "size(words) < 50"),
     Rule("repeated_phrases", f"2L * {MEASURES['n_repeat_words']} > size(words)"),

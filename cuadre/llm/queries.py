@@ -60,9 +60,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learned_rules(documents: DataFrame, data_dir: str) -> tuple[quality.Rule, ...]:
+    """The quality rule that the folder's ``labels`` teach about these documents, or none if it has no such table."""
+    spark = documents.sparkSession
+    if not Location(spark, f"{data_dir}/labels.parquet").exists():
+        return ()
+    insults = quality.learn_insults(documents, table(spark, data_dir, "labels"))
+    # Some harmless words get on a learned list by chance, so it takes one more hit than a written one.
+    return (quality.word_list_rule("learned_insults", insults, min_hits=3),)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict. The base rules are read off the measures, and the cascade does the rest."""
-    screened = quality.with_measures(quality.screen(_documents(spark, data_dir), quality.FURTHER_RULES))
+    documents = _documents(spark, data_dir)
+    rules = quality.FURTHER_RULES + learned_rules(documents, data_dir)
+    screened = quality.with_measures(quality.screen(documents, rules))
     return screened.select(
         "doc_id",
         "measures.*",

@@ -77,6 +77,32 @@ def test_a_dear_rule_is_measured_as_dear_and_skipped_once_another_rejects(spark)
     assert rows_of(screened, "rejected_by") == [("cheap",)]
 
 
+def test_insults_are_learned_from_distinct_labelled_texts(spark):
+    rng = random.Random(4)
+    # Made-up insults. The last one stands only in copies of one text.
+    toxic = [f"the {' '.join(prose(rng, 30))} Grobnik! zharp, zharp" for _ in range(3)] + ["the grobnik flurn"] * 5
+    clean = [f"the {' '.join(prose(rng, 30))}" for _ in range(60)] + ODD_TEXTS
+    documents = with_clashing_columns(corpus(spark, [*enumerate(toxic + clean), (None, "zharp"), (-1, "zharp")]))
+    marks = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))] + [(0, 0), (None, 0), (-1, None), (999, 1)]
+    labels = with_clashing_columns(spark.createDataFrame(marks, "doc_id long, toxic int"))
+    assert quality.learn_insults(documents, labels) == ["grobnik", "zharp"]
+    assert quality.learn_insults(documents, labels, max_words=1) == ["grobnik"]
+    assert quality.learn_insults(documents, labels, labelled_rows=1) == []
+    assert quality.learn_insults(documents, labels.where("toxic = 1")) == []
+    assert quality.learn_insults(documents.limit(0), labels.limit(0)) == []
+    assert quality.keep_good(documents, [quality.word_list_rule("no_words", [])]).count() == documents.count()
+
+
+def test_learned_insults_catch_held_out_abuse_in_other_languages(spark, samples):
+    documents, labels = (queries.table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
+    rule = quality.word_list_rule("learned", quality.learn_insults(documents, labels.where("doc_id % 4 > 0")), 3)
+    held_out = documents.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id")
+    screened = quality.screen(held_out.where("toxic = 0 OR lang <> 'en'"), [rule])
+    verdicts = screened.selectExpr("toxic", "nvl2(rejected_by, 1, 0) AS hit")
+    rejected = dict(verdicts.groupBy("toxic").avg("hit").collect())
+    assert rejected[1] > 0.75 and rejected[0] < 0.002
+
+
 def test_no_rows_and_no_rules(spark):
     assert rows_of(quality.screen(corpus(spark, []))) == []
     assert rows_of(quality.keep_good(corpus(spark, [(1, None)]), [])) == [(1, None)]
@@ -93,6 +119,6 @@ def test_verdicts_agree_with_the_labels(spark, samples):
     folder = str(samples / "sf0.01")
     labels = queries.table(spark, folder, "labels").join(queries.table(spark, folder, "documents"), "doc_id")
     for row in queries.quality_rules(spark, folder).join(labels, "doc_id").collect():
-        # The default word list is English, and so says nothing about abuse in other languages.
+        # The written word list is English, and so few labels teach too little about abuse in other languages.
         unwanted = row.base_failed or row.quality == 0 or (row.toxic == 1 and row.lang == "en")
         assert row.kept != unwanted
