@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality rules, line dedup, near-duplicate removal, decontamination, tokenizing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the last return the
-columns of ``documents``. The folder ``sf_dir`` holds ``documents.parquet`` and ``benchmark.parquet``.
+columns of ``documents``. The folder ``sf_dir`` holds ``documents.parquet`` and ``benchmark.parquet``. If it also
+holds ``labels.parquet``, the quality rules learn further insults from it.
 
 A null or empty text falls to the quality rules, though every stage accepts one. Long texts are handled whole. Of
 repeated rows one survives the near-duplicate stage. Other columns, and nulls in them, pass through, and no rows give
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from cuadre.llm import contamination, jaccard, lines, pieces, quality
 from cuadre.llm.corpus import TEXT, settle
-from cuadre.llm.queries import table
+from cuadre.llm.queries import learned_rules, table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, quality.RULES + learned_rules(docs, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
