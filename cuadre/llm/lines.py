@@ -5,12 +5,22 @@ value is a local minimum. A cut thus depends only on the lines around it: a pass
 and an inserted line disturbs only its own surroundings. Chunks whose fingerprint occurs once are settled by that
 alone. The others are compared byte for byte, and only the first of each stays.
 
-Both comparisons are aggregates that are combined before their shuffle and yield only what stays. Nothing is joined on
+A passage seldom begins and ends at cuts, so an exact pass takes the lines that the chunks leave. It counts and compares
+in the same way the *runs*: the shortest passages that begin or end at each line. Any passage is the union of its runs.
+
+All comparisons are aggregates that are combined before their shuffle and yield only what stays. Nothing is joined on
 a chunk, so one that a third of the corpus shares costs its reducer one row from each task.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +28,30 @@ from cuadre.functions.sql import named, record, with_computed
 from cuadre.llm.corpus import key_of, keyed_rows, keyed_texts, let
 
 _COUNTS = ("n_lines", "n_removed_lines", "n_removed_chunks")
+# White space, and the bytes that only continue a character in UTF-8.
+_UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_SPAN = "struct<line: int, n_lines: int, fingerprint: bigint>"
+_ARROW_SPAN = pa.struct({"line": pa.int32(), "n_lines": pa.int32(), "fingerprint": pa.int64()})
+
+
+class _Run(NamedTuple):
+    """The lines from ``start`` to before ``end``. Of these, ``n_lines`` from ``line`` on are compared and removed."""
+
+    start: int
+    end: int
+    line: int
+    n_lines: int
+    fingerprint: int
 
 
 def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int = 2, min_chars: int = 32) -> DataFrame:
-    """Remove from ``text`` each chunk of lines that also occurs earlier in the corpus.
+    """Remove from ``text`` every line of each passage that also occurs earlier in the corpus.
 
-    Chunks have at least ``min_lines`` lines, and on average about twice that; ``window`` lines make the rolling hash.
-    A text with fewer lines, or a chunk with fewer than ``min_chars`` characters besides white space, always stays.
-    Earlier means a smaller ``doc_id``, or the same document and a smaller line. ``n_lines``, ``n_removed_lines``
-    and ``n_removed_chunks`` are added, or replace columns of those names. All rows and other columns pass through.
+    A passage is ``min_lines`` or more whole lines with at least ``min_chars`` characters besides white space. Earlier
+    means a smaller ``doc_id``, or the same document and a smaller first line, so the first copy of a line always stays.
+    Chunks have on average about twice ``min_lines`` lines; ``window`` lines make the rolling hash that cuts them.
+    ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``, which counts only those that repeat an earlier chunk,
+    are added, or replace columns of those names. All rows and other columns pass through.
 
     A null text stays null and an empty one empty, with no lines; a long one is handled whole. A text that loses all
     its lines becomes empty. Null ids come last, and a hash of the text orders rows that share an id. Rows equal in
@@ -40,7 +65,7 @@ def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int
 def drop_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int = 2, min_chars: int = 32) -> DataFrame:
     """The same without the counts, and without the documents that it leaves with nothing but white space."""
     cleaned = _cleaned(documents, min_lines, window, min_chars)
-    return cleaned.where(r"n_removed_chunks = 0 OR kept RLIKE r'\S'").select(*map(_restored, documents.columns))
+    return cleaned.where(r"n_removed_lines = 0 OR kept RLIKE r'\S'").select(*map(_restored, documents.columns))
 
 
 def chunks_of(text: str, min_lines: int, window: int) -> str:
@@ -64,48 +89,121 @@ def chunks_of(text: str, min_lines: int, window: int) -> str:
     )
 
 
+def _runs(text: str, min_lines: int, min_chars: int) -> list[_Run]:
+    """The shortest passages that begin or end at each line, in order.
+
+    Those that reach far into a gap of blank lines would together be quadratic in its length. Each adds one blank line
+    to a shorter run, so it answers for that line alone, under a fingerprint that continues the shorter one's.
+    """
+    lines, runs = text.encode().split(b"\n"), set()
+    chars = [0, *accumulate(len(line.translate(None, _UNCOUNTED)) for line in lines)]
+    for begins in (True, False):
+        run = None
+        for i in reversed(range(len(lines))) if begins else range(len(lines)):
+            start = i if begins else min(i + 1 - min_lines, bisect_right(chars, chars[i + 1] - min_chars) - 1)
+            end = max(i + min_lines, bisect_left(chars, chars[i] + min_chars)) if begins else i + 1
+            if start < 0 or end > len(lines):
+                continue
+            if run and chars[i] == chars[i + 1] and (run.start == start or run.end == end):
+                span, content = (i, 1), b"%d %d %b" % (begins, run.fingerprint, lines[i])
+            else:
+                span, content = (start, end - start), b"\n".join(lines[start:end])
+            runs.add(run := _Run(start, end, *span, xxhash.xxh3_64_intdigest(content) - 2**63))
+    return sorted(runs)
+
+
+def _open_runs(runs: list[_Run], unshared: set[int], repeats: list[dict]) -> Iterator[tuple]:
+    """The shared runs, except those within a repeated chunk, which go anyway and are no first copy."""
+    starts, ends = [chunk["line"] for chunk in repeats], [0, *(chunk["line"] + chunk["n_lines"] for chunk in repeats)]
+    for number, run in enumerate(runs, -len(runs)):
+        if number not in unshared and run.end > ends[bisect_right(starts, run.start)]:
+            yield run.line, run.n_lines, run.fingerprint
+
+
 def _cleaned(documents: DataFrame, min_lines: int, window: int, min_chars: int) -> DataFrame:
     """Each input ``row``, with the text that is ``kept`` of it and the counts."""
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("A chunk has at least two lines, and the rolling hash covers 1 to 64.")
-    chunks = chunks_of("text", min_lines, window)
-    rows = keyed_texts(documents)
 
-    prints = rows.selectExpr("key", f"inline_outer({chunks})").groupBy(F.xxhash64("content"))
-    once = prints.agg(*named(n="count(*)", doc_id="min(key.doc_id)", text_hash="min(key.text_hash)", line="min(line)"))
-    once = once.where("n = 1").selectExpr(f"{key_of('text_hash')} AS key", "line")
-    rows = rows.repartition("key").dropDuplicates(["key"]).join(_listed(once, "unshared"), "key", "left")
+    @F.arrow_udf("array<long>")
+    def run_prints(texts: pa.Array) -> pa.Array:
+        prints = [[run.fingerprint for run in _runs(text.as_py(), min_lines, min_chars)] for text in texts]
+        return pa.array(prints, pa.list_(pa.int64()))
 
-    removable = rf"chunk.n_lines >= {min_lines} AND chunk.content RLIKE r'^(?:\s*+\S){{{min_chars}}}'"
-    suspects = let(f"filter({_without('unshared')}, chunk -> {removable})", chunks=chunks)
-    firsts = rows.selectExpr("key", f"inline({suspects})").groupBy("content").agg(F.expr("min((key, line)) AS first"))
-    rows = rows.join(_listed(firsts.select("first.*"), "firsts"), "key", "left")
+    @F.arrow_udf(f"array<{_SPAN}>")
+    def open_runs(texts: pa.Array, unshared: pa.Array, repeats: pa.Array) -> pa.Array:
+        runs = (_runs(text.as_py(), min_lines, min_chars) for text in texts)
+        spans = map(_open_runs, runs, map(set, unshared.to_pylist()), repeats.to_pylist())
+        return pa.array(list(map(list, spans)), pa.list_(_ARROW_SPAN))
+
+    lines, chunks = r"split(text, '\n')", chunks_of("text", min_lines, window)
+    rows = keyed_texts(documents)
+
+    # The runs of a text are numbered up to -1, and its chunks from 0.
+    chunk_prints = F.expr(f"transform({chunks}, chunk -> xxhash64(chunk.content))")
+    prints = rows.select("key.*", run_prints("text").alias("runs"), chunk_prints.alias("chunks"))
+    entry = record(fingerprint="own", number="k - size(runs)", total="size(runs) + size(chunks)")
+    prints = prints.selectExpr("doc_id", "text_hash", f"inline_outer(transform(runs || chunks, (own, k) -> {entry}))")
+    holder = {name: f"min({name})" for name in ("doc_id", "text_hash", "number", "total")}
+    once = prints.groupBy("fingerprint").agg(*named(n="count(*)", **holder)).where("n = 1")
+    once = once.selectExpr(f"{key_of('text_hash')} AS key", "number", "total")
+    once = _listed(once, "unshared", shares_nothing="count(*) = min(total)")
+    rows = rows.repartition("key").dropDuplicates(["key"]).join(once, "key", "left")
+    shared_text = "IF(shares_nothing, '', text)"
+    chunks = chunks_of(shared_text, min_lines, window)
+
+    removable = rf"chunks[k].n_lines >= {min_lines} AND chunks[k].content RLIKE r'^(?:\s*+\S){{{min_chars}}}'"
+    suspects = f"filter(array_except(sequence(0, size(chunks) - 1), {_all_of('unshared')}), k -> {removable})"
+    compared = record(number="k", content="chunks[k].content")
+    compared = let(f"transform({suspects}, k -> {compared})", chunks=chunks)
+    bounds = record(line="chunks[k].line", n_lines="chunks[k].n_lines")
+    repeats = let(f"transform(array_except({suspects}, {_all_of('firsts')}), k -> {bounds})", chunks=chunks)
+    chunked = with_computed(rows.join(_listed(_firsts(rows, compared), "firsts"), "key", "left"), "repeats", repeats)
+
+    # A text's spans pass through the second comparison under a name of their own, so that they are found only once.
+    chunked = chunked.withColumn("runs", open_runs(F.expr(shared_text), F.expr(_all_of("unshared")), "repeats"))
+    spans = f"transform(runs, run -> {record(line='run.line', n_lines='run.n_lines')}) || repeats"
+    carried = record(number="-1", spans=spans, n_repeats="size(repeats)", fingerprint="NULL", content="string(key)")
+    content = _text_of(_lines_of("run"))
+    compared = record(number="k", spans="NULL", n_repeats="0", fingerprint="run.fingerprint", content=content)
+    compared = let(f"transform(runs, (run, k) -> {compared}) || array({carried})", lines=lines)
+    gathered = {"spans": "flatten(collect_list(spans))", "n_repeats": "sum(n_repeats)"}
+    rows = rows.join(_listed(_firsts(chunked, compared, *gathered), "firsts", **gathered), "key", "left")
 
     result = record(
-        kept=rf"concat_ws('\n', {_without('repeats.line')}.content)",
-        n_lines="IF(text = '', 0L, aggregate(chunks.n_lines, 0L, (total, n) -> total + n))",
-        n_removed_lines="aggregate(repeats.n_lines, 0L, (total, n) -> total + n)",
-        n_removed_chunks="CAST(size(repeats) AS BIGINT)",
+        kept=_text_of("staying"),
+        n_lines="IF(text = '', 0L, size(lines))",
+        n_removed_lines="CAST(size(lines) - size(staying) AS BIGINT)",
+        n_removed_chunks="n_repeats",
     )
-    settled = "concat(coalesce(unshared, array()), coalesce(firsts, array()))"
-    result = let(result, chunks=chunks, repeats=f"filter({_without(settled)}, chunk -> {removable})")
+    later = f"array_except(transform({_all_of('spans')}, (span, k) -> k), {_all_of('firsts')})"
+    removed = f"transform({later}, k -> {_lines_of('spans[k]')})"
+    result = let(result, lines=lines, staying=f"array_except(sequence(0, size(lines) - 1), flatten({removed}))")
     cleaned = with_computed(rows, "result", result).select("key", "result.*")
-    # The other columns are joined on last, so that both passes over the texts read one and the same shuffle.
+    # The other columns are joined on last, so that all passes over the texts read one and the same shuffle.
     return keyed_rows(documents).withColumn("has_text", F.col("row.text").isNotNull()).join(cleaned, "key")
 
 
-def _listed(chunks: DataFrame, name: str) -> DataFrame:
-    return chunks.repartition("key").groupBy("key").agg(F.collect_list("line").alias(name))
+def _firsts(rows: DataFrame, compared: str, *carried: str) -> DataFrame:
+    """The ``key``, ``number`` and ``carried`` fields of each record whose other fields occur nowhere earlier."""
+    copies, own = rows.selectExpr("key", f"inline({compared})"), ("key", "number", *carried)
+    return copies.groupBy(*copies.drop(*own).columns).agg(F.min(F.struct(*own)).alias("first")).select("first.*")
+
+
+def _listed(entries: DataFrame, name: str, **more: str) -> DataFrame:
+    return entries.repartition("key").groupBy("key").agg(F.collect_list("number").alias(name), *named(**more))
+
+
+def _all_of(listed: str) -> str:
+    return f"coalesce({listed}, array())"
+
+
+def _lines_of(span: str) -> str:
+    return f"sequence({span}.line, {span}.line + {span}.n_lines - 1)"
 
 
-def _without(lines: str) -> str:
-    """The ``chunks`` that start at none of the given lines, in time near linear in their number."""
-    # After sorting, a listed line stands just before the chunk that starts there.
-    entries = f"""sort_array(concat(
-        transform(coalesce({lines}, array()), line -> named_struct('line', line, 'number', -1)),
-        transform(chunks, (chunk, number) -> named_struct('line', chunk.line, 'number', number))))"""
-    unlisted = "filter(entries, (entry, k) -> entry.number >= 0 AND NOT entry.line <=> get(entries, k - 1).line)"
-    return let(f"transform({unlisted}, entry -> chunks[entry.number])", entries=entries)
+def _text_of(numbers: str) -> str:
+    return rf"concat_ws('\n', transform({numbers}, i -> lines[i]))"
 
 
 def _restored(name: str) -> Column:

@@ -1,8 +1,9 @@
-"""Content-defined chunks, and their removal against a set of all chunks."""
+"""Content-defined chunks, and the removal of repeats against a search for all passages."""
 
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -21,15 +22,33 @@ def chunked(spark, documents, min_lines=2):
     return dict(corpus(spark, documents).selectExpr("doc_id", f"{chunks}.content").collect())
 
 
+def without_repeats(documents, min_lines=2, min_chars=32):
+    """Follow every pair of equal lines for as long as they agree, knowing nothing of chunks."""
+    places, results = defaultdict(list), {}
+    for doc_id, text in sorted(documents):
+        lines, removed = text.split("\n"), set()
+        for i, line in enumerate(lines):
+            for other, j in places[line]:
+                if i and j and lines[i - 1] == other[j - 1]:
+                    continue
+                n = 1
+                while i + n < len(lines) and j + n < len(other) and lines[i + n] == other[j + n]:
+                    n += 1
+                if n >= min_lines and len("".join(words_of(" ".join(lines[i : i + n])))) >= min_chars:
+                    removed.update(range(i, i + n))
+            places[line].append((lines, i))
+        results[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in removed)
+    return results
+
+
 def by_brute_force(spark, documents):
-    seen, results = set(), []
+    seen, results, texts = set(), [], without_repeats(documents)
     for doc_id, chunks in sorted(chunked(spark, documents).items()):
-        kept = []
+        repeats = 0
         for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk or len("".join(words_of(chunk))) < 32:
-                kept.append(chunk)
+            repeats += chunk in seen and "\n" in chunk and len("".join(words_of(chunk))) >= 32
             seen.add(chunk)
-        results.append((doc_id, "\n".join(kept), len(chunks) - len(kept)))
+        results.append((doc_id, texts[doc_id], repeats))
     return in_order(results)
 
 
@@ -55,6 +74,33 @@ def test_matches_brute_force(spark):
     assert rows_of(result, "doc_id", "text", "n_removed_chunks") == by_brute_force(spark, documents)
 
 
+def test_a_passage_inside_other_text_goes_whole(spark):
+    rng, documents, expected = random.Random(2), [], []
+    for n_lines in [*range(2, 9)] * 3:
+        passage, before, after = lines_of(rng, n_lines), lines_of(rng, 4), lines_of(rng, 4)
+        first = "\n".join(lines_of(rng, 3) + passage + lines_of(rng, 3))
+        documents += [first, "\n".join(before + passage + after)]
+        expected += [(first, 0), ("\n".join(before + after), n_lines)]
+    result = remove_repeated_chunks(corpus(spark, enumerate(documents)))
+    assert rows_of(result, "text", "n_removed_lines") == in_order(expected)
+    excerpt = "\n".join(documents[2].split("\n")[3:6])
+    assert rows_of(drop_repeated_chunks(corpus(spark, enumerate([documents[2], excerpt]))), "doc_id") == [(0,)]
+
+
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 32), (3, 8), (4, 0)])
+def test_short_and_blank_lines_match_brute_force(spark, min_lines, min_chars):
+    rng, stock = random.Random(3), ["", "", "", " ", "a", "é b", "x" * 12, "y" * 20, "z" * 40]
+    documents = [(i, "\n".join(rng.choices(stock, k=rng.randrange(1, 40)))) for i in range(100)]
+    result = remove_repeated_chunks(corpus(spark, documents), min_lines, min_chars=min_chars)
+    assert dict(rows_of(result, "doc_id", "text")) == without_repeats(documents, min_lines, min_chars)
+
+
+def test_a_long_gap_goes_as_far_as_it_repeats(spark):
+    texts = ["a" + "\n" * 30_000 + "z" * 40, "b" + "\n" * 30_005 + "z" * 40]
+    result = remove_repeated_chunks(corpus(spark, enumerate(texts)))
+    assert rows_of(result, "doc_id", "text") == [(0, texts[0]), (1, "b" + "\n" * 5)]
+
+
 def test_odd_rows_and_other_columns(spark):
     footer = "Made-up footer, first line of it\nMade-up footer, second line of it"
     untouched = [*enumerate(ODD_TEXTS), (10, footer), (10, footer), (10, "shares an id"), (12, footer.upper())]
@@ -74,8 +120,8 @@ def test_the_texts_are_shuffled_once(spark, sample_dir):
         result = drop_repeated_chunks(queries.table(spark, sample_dir, "documents"))
         result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
-    # One shuffle each for the texts, the other columns, the unshared chunks and the first copies.
-    assert plan.count("- Exchange hashpartitioning(key") == 4 and "hashpartitioning(cast" not in plan
+    # One shuffle each for the texts, the other columns, what is unshared, and the first copies of chunks and of runs.
+    assert plan.count("- Exchange hashpartitioning(key") == 5 and "hashpartitioning(cast" not in plan
 
 
 def test_no_rows(spark):
