@@ -1,17 +1,19 @@
 """Scoring texts with a class-based bigram language model (Brown and others, 1992).
 
-``P(word | previous) = P(class | previous class) * P(word | class)``. Exchange clustering moves each frequent word to
-the class that most raises the likelihood of the class bigrams. All rarer words share one class, and the end of a text
-has a class of its own. Every word of the corpus keeps its own count, smoothed by adding a constant, and transitions
-are smoothed towards the classes' unigram shares.
-
-Counts cover all training text and live in Spark tables. Only the classes and the counts of the most frequent words
-are broadcast, both bounded by parameters. The other words, none of which can be a hot key, are looked up by a join.
+``P(word | previous) = P(class | previous class) * P(word | class)``. Exchange clustering moves each word to the class
+that most raises the likelihood of the class bigrams. The frequent words go first, while the rarer ones wait in one
+class; then every rarer word moves by its own neighbours. Unknown words belong to the class that those start from, and
+the end of a text has a class of its own. Every word of the corpus keeps its own count, smoothed by adding a constant,
+and transitions are smoothed towards the classes' unigram shares.
+
+Counts and classes cover all training text and live in a Spark table. Only those of the most frequent words are
+broadcast, bounded by a parameter. The other words, none of which can be a hot key, are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -25,22 +27,31 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.sql import named
 from cuadre.llm.corpus import settle, spread, texts
-from cuadre.llm.words import LOWER_CASE, Words, flat, lists, owners, slices
-from cuadre.scratch import stage
+from cuadre.llm.shards import Shards, answer, bucket_of, packed, reply, unpacked
+from cuadre.llm.words import LOWER_CASE, Words, flat, lists, offsets_of, owners, slices
+from cuadre.scratch import scratch_scope, stage
 
 Batches = Iterator[pa.RecordBatch]
 
 # Words are 64-bit hashes, and the end of a text is this one.
 END = 0
-# Clustering numbers the frequent words from 2. These two symbols, and the classes of the same numbers, are fixed.
+# Clustering numbers the frequent words from 2. Meanwhile these two symbols keep the classes of the same numbers.
 _END_SYMBOL, _RARE_SYMBOL, _FIXED = 0, 1, 2
 # A task adds up the counts of so many slices before it passes them on.
 _SLICES_PER_TALLY = 16
+# The gains of so many words are worked out at once.
+_WORDS_PER_BLOCK = 256
+_CONTEXTS = (
+    "shard int, bucket int, keys array<long>, classes array<int>, "
+    "sizes array<int>, cells array<int>, counts array<int>"
+)
+# The rows of this bucket hold a shard's class bigrams instead of words.
+_BIGRAM_BUCKET = -1
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``counts`` has every training token as ``word`` and ``n``; ``head`` its most frequent ones."""
+    """A trained model. ``counts`` has every token's ``word``, ``n`` and ``word_class``; ``head`` the commonest."""
 
     counts: DataFrame
     n_tokens: int
@@ -73,16 +84,20 @@ def train(
     sweeps: int = 6,
     smoothing: float = 0.1,
     head_words: int = 2**19,
+    rare_sweeps: int = 2,
 ) -> ClassModel:
-    """Count all words of the documents, and cluster the ``clustered_words`` most frequent into ``n_classes``.
+    """Count all words of the documents, and give each of them a class.
+
+    The ``clustered_words`` most frequent are clustered into ``n_classes`` in so many ``sweeps``. In each of the
+    ``rare_sweeps``, every other word then takes the best of these classes and the one that it started from.
 
     Tokens are what stands between ASCII white space, with A-Z in lower case, and then one end for each text. A null
     text is empty, repeated rows count again, and a hash decides between equally frequent words. A model of no
     documents knows no word and gives every text the log probability 0. At most ``head_words`` words and the end
     are ever collected.
     """
-    if n_classes < 1 or smoothing <= 0:
-        raise ValueError("There is at least one class, and the smoothing is positive.")
+    if n_classes < 1 or rare_sweeps < 1 or smoothing <= 0:
+        raise ValueError("There is at least one class and one sweep of the rarer words, and the smoothing is positive.")
     rows = spread(texts(documents).select("text"))
     counts = settle(rows.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(*named(n="sum(n)")))
 
@@ -91,20 +106,20 @@ def train(
     levels = sorted(counts.groupBy(F.expr(level)).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
     above = np.cumsum([size for _, size, _ in levels])
     too_low = max((row[0] for row, words in zip(levels, above) if words > head_words), default=-1)
-    head = counts.where(f"{level} > {too_low} OR word = {END}").toArrow()
-    head = head.take(np.lexsort((head["word"], -head["n"].to_numpy(), head["word"].to_numpy() != END)))
-    head_hashes = head["word"].to_numpy()
+    in_head = f"{level} > {too_low} OR word = {END}"
 
-    frequent = head_hashes[1 : clustered_words + 1]
-    classes, transitions = _cluster(_neighbours(rows, frequent), len(frequent), n_classes, sweeps)
+    frequent = _by_frequency(counts.where(in_head))["word"].to_numpy()[1 : clustered_words + 1]
+    classes, _ = _cluster(_neighbours(rows, frequent), len(frequent), n_classes, sweeps)
+    counts, transitions = _cluster_rare(Shards.of(documents), frequent, classes, n_classes + _FIXED, rare_sweeps)
+    head = _by_frequency(counts.where(in_head))
     return ClassModel(
         counts=counts,
         n_tokens=sum(total for _, _, total in levels),
         n_distinct=sum(size for _, size, _ in levels),
         smoothing=smoothing,
-        head=head_hashes,
+        head=head["word"].to_numpy(),
         head_counts=head["n"].to_numpy(),
-        head_classes=classes[_symbols(head_hashes, pd.Index(frequent))],
+        head_classes=head["word_class"].to_numpy(),
         transitions=transitions,
     )
 
@@ -117,28 +132,43 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     text is just an end. Every row is scored alone, null and repeated ones too. Other columns are ignored, and no
     rows give no rows.
     """
-    tables = model.head, model.head_counts, model.head_classes, model.log_lift()
+    log_lift = model.log_lift()
+
+    @F.arrow_udf("double")
+    def rest_lift(before: pa.Array, after: pa.Array, places: pa.Array, classes: pa.Array) -> pa.Array:
+        return pa.array(_rest_lift(before, after, places, classes, log_lift), pa.float64())
+
+    tables = model.head, model.head_counts, model.head_classes, log_lift
     look_up = partial(_head_scores, tables=documents.sparkSession.sparkContext.broadcast(tables), added=model.smoothing)
     schema = "doc_id long, n_tokens long, head_log double, lift double, rest array<long>"
-    scored = spread(texts(documents)).mapInArrow(look_up, schema)
+    scored = spread(texts(documents)).mapInArrow(look_up, f"{schema}, before array<int>, after array<int>")
     scored = stage(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rest": F.size("rest")}))
 
-    known = scored.selectExpr("row", "explode(rest) AS word").join(model.counts, "word")
-    known = known.groupBy("row").agg(*named(n_found="count(*)", found_log=f"sum(log10(n + {model.smoothing}D))"))
+    known = scored.selectExpr("row", "posexplode(rest) AS (place, word)").join(model.counts, "word").groupBy("row")
+    found = "collect_list(struct(place, word_class))"
+    known = known.agg(*named(n_found="count(*)", found_log=f"sum(log10(n + {model.smoothing}D))", found=found))
+    scored = scored.join(known, "row", "left")
+    scored = scored.withColumn("rest_lift", rest_lift("before", "after", "found.place", "found.word_class"))
     unknown = "(n_rest - coalesce(n_found, 0))"
     log_counts = f"head_log + coalesce(found_log, 0D) + {unknown} * log10({model.smoothing}D)"
-    return scored.join(known, "row", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
         *named(
             n_known=f"n_tokens - {unknown}",
             unigram_score=f"{log_counts} - n_tokens * log10({model.mass}D)",
-            score="unigram_score + lift",
+            score="unigram_score + lift + rest_lift",
             perplexity="pow(10, -score / n_tokens)",
         ),
     )
 
 
+def _by_frequency(counts: DataFrame) -> pa.Table:
+    """Collect some counts: the end first, and then the words from the most frequent down."""
+    words = counts.toArrow()
+    return words.take(np.lexsort((words["word"], -words["n"].to_numpy(), words["word"].to_numpy() != END)))
+
+
 def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of a batch, and where those of each text start."""
     words = Words.of(part["text"], LOWER_CASE)
@@ -226,7 +256,11 @@ def _transitions(neighbours: DataFrame, classes: np.ndarray, size: int) -> np.nd
                 totals[classes[symbol]] += after
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    cells = neighbours.mapInArrow(add_up, "cell long, n double").groupBy("cell").agg(*named(n="sum(n)")).toArrow()
+    return _matrix(neighbours.mapInArrow(add_up, "cell long, n double"), size)
+
+
+def _matrix(counts: DataFrame, size: int) -> np.ndarray:
+    cells = counts.groupBy("cell").agg(*named(n="sum(n)")).toArrow()
     transitions = np.zeros(size * size)
     transitions[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return transitions.reshape(size, size)
@@ -259,21 +293,161 @@ def move_gains(transitions: np.ndarray, own: int, after: np.ndarray, before: np.
     return cells.sum(axis=1) - 2 * (_xlogx(sizes + occurrences) - _xlogx(sizes))
 
 
+def _cluster_rare(
+    shards: Shards, frequent: np.ndarray, classes: np.ndarray, size: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Exchange all words but the ``frequent``. Gives each ``word``, ``n`` and ``word_class``, and the class bigrams.
+
+    Shards count the neighbours of their words by class. Each bucket of words adds these up and answers with the best
+    classes, under which the shards count again.
+    """
+    count = partial(_contexts, frequent=frequent, classes=classes, size=size, buckets=shards.count)
+    recount, outside = shards.apply(partial(count, moved=_RARE_SYMBOL), _CONTEXTS), copy_context()
+    for sweep in range(sweeps):
+        # The contexts are large and serve one sweep only, whereas its moves outlive this scope.
+        with scratch_scope():
+            contexts, transitions = _counted(recount, size)
+            moves = outside.run(settle, _moves(contexts, transitions))
+        recount = shards.apply_with(moves, partial(count, final=sweep == sweeps - 1), _CONTEXTS)
+    with scratch_scope():
+        contexts, transitions = _counted(recount, size)
+        words = contexts.groupBy("bucket").applyInArrow(_vocabulary, "word long, n long, word_class int")
+        return outside.run(settle, words), transitions
+
+
+def _contexts(
+    rows: pa.RecordBatch,
+    moved: np.ndarray | int,
+    frequent: np.ndarray,
+    classes: np.ndarray,
+    size: int,
+    buckets: int,
+    final: bool = False,
+) -> pa.Table:
+    """A shard's class bigrams and its rarer words, once these have ``moved`` to the given classes.
+
+    Each word has ``sizes`` entries in ``cells`` and ``counts``. A cell is a class that follows it, ``size`` plus one
+    that precedes it, or twice ``size`` for the word itself. The ``final`` count lists all words, each with one total.
+    """
+    token, words = pd.factorize(_tokens(rows)[0].view(np.uint64), sort=True)
+    symbols = _symbols(words.view(np.int64), pd.Index(frequent))
+    is_rare, word_classes = symbols == _RARE_SYMBOL, classes[symbols].astype(np.int32)
+    word_classes[is_rare] = moved
+    sequence, width = word_classes[token], 2 * size + 1
+    if final:
+        listed, entries, counts = np.arange(len(words)), np.arange(len(words)) * width, np.bincount(token)
+    else:
+        listed, at = np.flatnonzero(is_rare), np.flatnonzero(is_rare[token])
+        row = token[at] * width
+        sides = row + sequence[at + 1], row + size + sequence[at - 1], row[token[at] == token[at + 1]] + 2 * size
+        entries, counts = np.unique(np.concatenate(sides), return_counts=True)
+
+    def with_cells(table: pa.Table, cells: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
+        table = table.append_column("cells", lists(cells.astype(np.int32), offsets))
+        return table.append_column("counts", lists(counts.astype(np.int32), offsets))
+
+    sizes, bucket = np.bincount(entries // width)[listed].astype(np.int32), bucket_of(words[listed], buckets)
+    table = packed(rows, bucket, keys=words[listed].view(np.int64), classes=word_classes[listed], sizes=sizes)
+    table = with_cells(table, entries % width, counts, offsets_of(sizes)[flat(table["keys"].combine_chunks())[1]])
+    bigrams = np.bincount(np.roll(sequence, 1) * size + sequence)
+    totals = packed(rows, np.full(1, _BIGRAM_BUCKET, np.int32))
+    totals = with_cells(totals, np.arange(len(bigrams)), bigrams, np.array([0, len(bigrams)]))
+    return pa.concat_tables([table, totals], promote_options="default")
+
+
+def _counted(contexts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """Stage the contexts of all shards, and add up their class bigrams."""
+    contexts = settle(contexts)
+    cells = contexts.where(f"bucket = {_BIGRAM_BUCKET}").selectExpr("inline(arrays_zip(cells, counts)) AS (cell, n)")
+    return contexts.where(f"bucket <> {_BIGRAM_BUCKET}"), _matrix(cells, size)
+
+
+def _moves(contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
+    return answer(contexts, lambda bucket: _exchange(bucket, transitions))
+
+
+def _exchange(contexts: pa.Table, transitions: np.ndarray) -> pa.Table:
+    """Answer each word of a bucket with its best class."""
+    size, width = len(transitions), 2 * len(transitions) + 1
+    _, first, word = np.unique(unpacked(contexts, "keys"), return_index=True, return_inverse=True)
+    entries = np.repeat(word, unpacked(contexts, "sizes")) * width + unpacked(contexts, "cells")
+    order, classes = np.argsort(entries), unpacked(contexts, "classes")[first]
+    entries, counts = entries[order], unpacked(contexts, "counts")[order]
+    for start in range(0, len(classes), _WORDS_PER_BLOCK):
+        own = classes[start : start + _WORDS_PER_BLOCK]
+        block = slice(*np.searchsorted(entries, [start * width, (start + len(own)) * width]))
+        profiles = np.bincount(entries[block] - start * width, counts[block], len(own) * width).reshape(-1, width)
+        gains = sparse_move_gains(transitions, own, profiles[:, :size], profiles[:, size:-1], profiles[:, -1])
+        # Each word would gain most by a class of its own, so all would rush into an empty one together.
+        gains[:, ~transitions.any(axis=1)] = -np.inf
+        own[:] = _RARE_SYMBOL + gains[:, _RARE_SYMBOL:].argmax(axis=1)
+    return reply(contexts, classes[word])
+
+
+def sparse_move_gains(
+    transitions: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """:func:`move_gains` with a row for each of many words, which looks only at the classes that a word meets."""
+    is_own = own[:, None] == np.arange(len(transitions))
+    occurrences, own_loops = after.sum(axis=1, keepdims=True), is_own * loops[:, None]
+    after, before = after - own_loops, before - own_loops
+
+    def gain(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return _xlogx(counts + added) - _xlogx(counts)
+
+    both = after + before + loops[:, None]
+    gains = gain(transitions.diagonal() - is_own * both, both)
+    gains -= 2 * gain(transitions.sum(axis=1) - is_own * occurrences, occurrences)
+    for counts, side, other_side in ((transitions.T, after, before), (transitions, before, after)):
+        word, met = np.nonzero(side)
+        entry, added, rest, meets_own = np.arange(len(word)), side[word, met], counts[met], met == own[word]
+        rest[entry, own[word]] -= added
+        rest[meets_own] -= other_side[word[meets_own]]
+        cells = gain(rest, added[:, None])
+        cells[entry, met] = 0
+        words, starts = np.unique(word, return_index=True)
+        gains[words] += np.add.reduceat(cells, starts)
+    return gains
+
+
+def _vocabulary(contexts: pa.Table) -> pa.Table:
+    words, first, word = np.unique(unpacked(contexts, "keys"), return_index=True, return_inverse=True)
+    counts = np.bincount(word, unpacked(contexts, "counts")).astype(np.int64)
+    return pa.table({"word": words, "n": counts, "word_class": unpacked(contexts, "classes")[first]})
+
+
 def _head_scores(batches: Batches, tables: Broadcast, added: float) -> Batches:
-    """Sum each text's class terms and the log counts of its frequent words, and list the ``rest`` of its words."""
+    """Sum the log counts of each text's head words and the class terms between them, and list the ``rest``.
+
+    ``before`` and ``after`` hold the classes next to each word of the rest, or -1 where that is another of them.
+    """
     head, counts, classes, log_lift = tables.value
-    index = pd.Index(head)
-    log_counts, classes = np.append(np.log10(counts + added), 0), np.append(classes, _RARE_SYMBOL)
+    index, log_lift = pd.Index(head), np.pad(log_lift, (0, 1))
+    log_counts, classes = np.append(np.log10(counts + added), 0), np.append(classes, -1).astype(np.int32)
     for part in slices(batches):
         tokens, offsets = _tokens(part)
         place, text = index.get_indexer(tokens), owners(offsets)
         rest, sequence = np.flatnonzero(place < 0), classes[place]
+        before, bounds = np.roll(sequence, 1), np.searchsorted(rest, offsets)
         yield pa.record_batch(
             {
                 "doc_id": part["doc_id"],
                 "n_tokens": np.diff(offsets),
                 "head_log": np.bincount(text, log_counts[place]),
-                "lift": np.bincount(text, log_lift[np.roll(sequence, 1), sequence]),
-                "rest": lists(tokens[rest], np.searchsorted(rest, offsets)),
+                "lift": np.bincount(text, log_lift[before, sequence]),
+                "rest": lists(tokens[rest], bounds),
+                "before": lists(before[rest], bounds),
+                "after": lists(np.roll(sequence, -1)[rest], bounds),
             }
         )
+
+
+def _rest_lift(
+    before: pa.Array, after: pa.Array, places: pa.Array, classes: pa.Array, log_lift: np.ndarray
+) -> np.ndarray:
+    """Sum each text's class terms around the rest of its words, of which those at ``places`` have known ``classes``."""
+    (before, offsets), (after, _), (places, found_offsets) = flat(before), flat(after), flat(places)
+    own = np.full(len(before), _RARE_SYMBOL)
+    own[offsets[owners(found_offsets)] + places] = flat(classes)[0]
+    into = log_lift[np.where(before < 0, np.roll(own, 1), before), own]
+    return np.bincount(owners(offsets), into + np.where(after < 0, 0, log_lift[own, after]), len(offsets) - 1)

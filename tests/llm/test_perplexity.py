@@ -21,7 +21,7 @@ def tokens_of(text):
 
 
 def classes_of(model, words):
-    known = dict(zip(model.head, model.head_classes))
+    known = dict(rows_of(model.counts, "word", "word_class"))
     hashes = Words.of(pa.array(words), LOWER_CASE).hashes().view(np.int64)
     return {None: 0} | {word: known.get(value, 1) for word, value in zip(words, hashes)}
 
@@ -72,6 +72,8 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
         gains = perplexity.move_gains(transitions(word, own), own, after, before, bigrams[word, word])
         likelihoods = np.array([perplexity.log_likelihood(transitions(word, target)) for target in range(4)])
         np.testing.assert_allclose(gains - gains[own], likelihoods - likelihoods[own], atol=1e-8)
+        sides = bigrams @ np.eye(4)[classes], bigrams.T @ np.eye(4)[classes], bigrams.diagonal()
+        np.testing.assert_allclose(perplexity.sparse_move_gains(transitions(word, own), classes, *sides)[word], gains)
 
 
 def test_planted_classes_are_found_and_tell_shuffled_text_apart(spark):
@@ -86,6 +88,14 @@ def test_planted_classes_are_found_and_tell_shuffled_text_apart(spark):
     assert natural < 14 and shuffled > 100
 
 
+def test_rare_words_join_the_frequent_words_that_they_stand_in_for(spark):
+    texts = ["the cat will run"] * 200 + [f"the cat{n % 60} will run{n % 59}" for n in range(300)]
+    model = perplexity.train(corpus(spark, enumerate(texts)), n_classes=4, clustered_words=4, sweeps=0, head_words=10)
+    held_out = corpus(spark, [(1, "the cat1 will run2"), (2, "the run2 will cat1")])
+    (_, natural), (_, swapped) = rows_of(perplexity.score(held_out, model), "doc_id", "score")
+    assert natural > swapped + 2
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = perplexity.train(corpus(spark, []), sweeps=1)
     assert rows_of(perplexity.score(corpus(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0, 1.0)]
