@@ -5,9 +5,10 @@ shingles, their first ``size - a + m`` shingles have at least ``m`` in common (W
 makes longer prefixes but fewer false candidates, so each document picks the ``m`` with the lowest estimated cost, and
 a pair is verified only if its prefixes share the smaller ``m`` of the two.
 
-A group is never expanded into all its pairs. Equal sets become one node. While the prefix lists would still make
-many pairs, each member of a list is compared with the list's leader alone, and what is linked is merged. The exact
-join then runs on all lists, between different groups only, because a link within a group can change nothing.
+Equal sets become one node. Only to list or count links is a group expanded into all its pairs. Otherwise, while the
+prefix lists would still make many pairs, each member of a list is compared with the list's leader alone, and what is
+linked is merged. The exact join then runs on all lists, between different groups only, because a link within a group
+can change nothing.
 """
 
 from __future__ import annotations
@@ -87,6 +88,22 @@ def near_duplicate_groups(
     )
 
 
+def groups_with_link_counts(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """The :func:`near_duplicate_groups` with ``n_links``: how many other rows each is linked with, copies included.
+
+    Every link between distinct sets is verified, so a group whose members are all alike takes quadratic time.
+    """
+    limit = _Threshold.of(threshold)
+    rows, sets = _distinct_sets(documents, width, limit, shard_bytes)
+    links = _all_links(sets, limit)
+    facts = _groups(sets, _connected(links)).join(_link_counts(sets, links).drop("first"), "digest")
+    return _by_digest(rows, facts, first="key", group_size="1L", n_links="0L").selectExpr(
+        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "group_size", "n_links"
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -109,30 +126,45 @@ def similar_pairs(
     """
     limit = _Threshold.of(threshold)
     rows, sets = _distinct_sets(documents, width, limit, shard_bytes)
-    entries = _prefix_entries(sets.withColumn("component", F.col("node")), limit).withColumn("main", F.lit(-1))
-    links = settle(_verified(_candidates(entries, limit), sets))
-    ends = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "common")
-    ends = ends.join(sets.selectExpr("node AS neighbour", "struct(key, rows, n_shingles) AS other"), "neighbour")
+    links = _all_links(sets, limit)
     similarity = "common / (n_shingles + other.n_shingles - common) AS similarity"
-    pairs = ends.join(sets, "node").where("key < other.key")
-
-    classes = sets.join(ends.groupBy("node").agg(*named(partners="sum(other.rows)")), "node", "left")
-    classes = classes.select("digest", *named(first="key", n_links="rows - 1 + coalesce(partners, 0)"))
-    members = _by_digest(rows, classes, first="key", n_links="0L")
+    pairs = _link_ends(sets, links).join(sets, "node").where("key < other.key")
+    members = _by_digest(rows, _link_counts(sets, links), first="key", n_links="0L")
     return (
         pairs.selectExpr("key.doc_id", "other.key.doc_id AS other_id", similarity),
         members.selectExpr("key.doc_id", "first.doc_id AS representative_id", "n_links"),
     )
 
 
+def _all_links(sets: DataFrame, limit: _Threshold) -> DataFrame:
+    entries = _prefix_entries(sets.withColumn("component", F.col("node")), limit).withColumn("main", F.lit(-1))
+    return settle(_verified(_candidates(entries, limit), sets))
+
+
+def _link_ends(sets: DataFrame, links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "common")
+    return ends.join(sets.selectExpr("node AS neighbour", "struct(key, rows, n_shingles) AS other"), "neighbour")
+
+
+def _link_counts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``digest`` its ``first`` key, and the ``n_links`` of each of its rows."""
+    partners = _link_ends(sets, links).groupBy("node").agg(*named(partners="sum(other.rows)"))
+    counts = named(first="key", n_links="rows - 1 + coalesce(partners, 0)")
+    return sets.join(partners, "node", "left").select("digest", *counts)
+
+
 def _grouped(documents: DataFrame, width: int, threshold: float, shard_bytes: int) -> DataFrame:
     """For each row its ``key`` and ``n_shingles``, and the ``first`` key and ``group_size`` of its group."""
     limit = _Threshold.of(threshold)
     rows, sets = _distinct_sets(documents, width, limit, shard_bytes)
-    members = _with_component(sets.select("node", "digest", "key", "rows"), _components(sets, limit))
+    return _by_digest(rows, _groups(sets, _components(sets, limit)), first="key", group_size="1L")
+
+
+def _groups(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """For each ``digest`` the ``first`` key and ``group_size`` of its group."""
+    members = _with_component(sets.select("node", "digest", "key", "rows"), components)
     groups = members.groupBy("component").agg(*named(first="min(key)", group_size="sum(rows)"))
-    groups = attach(members, groups, ["component"], "inner").select("digest", "first", "group_size")
-    return _by_digest(rows, groups, first="key", group_size="1L")
+    return attach(members, groups, ["component"], "inner").select("digest", "first", "group_size")
 
 
 def _by_digest(rows: DataFrame, facts: DataFrame, **alone: str) -> DataFrame:

@@ -108,4 +108,7 @@ def test_no_rows(spark):
 
 
 def test_query_matches_brute_force(spark, sample_dir, sample_documents):
-    assert rows_of(queries.jaccard_join(spark, sample_dir)) == by_brute_force(sample_documents)
+    sets = {doc_id: shingles_of(text) for doc_id, text in sample_documents}
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
+    expected = [(*row, sum(row[0] in link for link in links)) for row in by_brute_force(sample_documents)]
+    assert links and rows_of(queries.jaccard_join(spark, sample_dir)) == expected
