@@ -27,7 +27,7 @@ from cuadre.functions.sql import exprs, named
 from cuadre.llm.corpus import key_of, keyed_rows, settle
 from cuadre.llm.shards import SHARD_BYTES, Shards
 from cuadre.llm.words import LOWER_CASE, Words, changes, lists, offsets_of, owners, pair_hash, window_hashes
-from cuadre.operators.components import connected_components
+from cuadre.operators.components import contracted_components
 from cuadre.operators.skew import attach
 
 _MAX_MATCHES = 8
@@ -284,7 +284,7 @@ def _components(sets: DataFrame, limit: _Threshold) -> DataFrame:
 
 
 def _connected(links: DataFrame) -> DataFrame:
-    return settle(connected_components(links.selectExpr("node", "neighbour", "0 AS graph"), ["graph"]).drop("graph"))
+    return settle(contracted_components(links))
 
 
 def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:

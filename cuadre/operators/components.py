@@ -25,6 +25,11 @@ def connected_components(edges: DataFrame, scope: Keys) -> DataFrame:
     return by_group_size(stage(edges.where("node <> neighbour").distinct()), scope, solve)
 
 
+def contracted_components(edges: DataFrame) -> DataFrame:
+    """The same for one graph that spans all the data. It is contracted across the cluster, whatever its size."""
+    return _contract(stage(edges.select("node", "neighbour").where("node <> neighbour")), [])
+
+
 def _solve_in_task(edges: DataFrame, scope: Keys) -> DataFrame:
     """Hook each tree under the smallest one that it touches and flatten the trees, until no edge joins two."""
 

@@ -11,6 +11,7 @@ import pytest
 
 from cuadre.llm import jaccard, queries
 from cuadre.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from cuadre.operators import components
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns, words_of
 
 
@@ -91,6 +92,13 @@ def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
     assert sum(meetings) < 40 * len(edits)
 
 
+def test_links_are_never_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(components, "_solve_in_task", lambda *_: pytest.fail("All links went to one task."))
+    chain = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in (0, 8, 16, 500)]
+    result = near_duplicate_groups(corpus(spark, enumerate(chain)))
+    assert rows_of(result, "doc_id", "component_id") == list(enumerate([0, 0, 0, 3]))
+
+
 def test_null_and_repeated_ids_and_other_columns(spark):
     rows = [(None, "a B"), (3, "A\nb"), (3, "A\nb"), (3, "c d"), (4, "c d"), (None, "é"), (5, "É")]
     rows += [(6, None), (7, None)]
