@@ -13,7 +13,20 @@ from pyspark.sql import functions as F
 
 from cuadre.filesystem import Location
 from cuadre.functions.sql import named
-from cuadre.llm import chat, contamination, jaccard, licenses, lines, perplexity, pieces, quality, substrings, warc
+from cuadre.llm import (
+    centroids,
+    chat,
+    contamination,
+    jaccard,
+    licenses,
+    lines,
+    perplexity,
+    pieces,
+    quality,
+    substrings,
+    suffixes,
+    warc,
+)
 from cuadre.llm.words import flat
 from cuadre.scratch import discard_later, new_folder
 
@@ -133,6 +146,25 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 400-byte strings that occur twice, and a digest of what is left."""
+    return suffixes.remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", *named(n_spans="CAST(size(spans) AS BIGINT)", kept_sha256="sha2(kept, 256)")
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds, its distance, the inertias and its centroid's digest."""
+    found = centroids.cluster(table(spark, data_dir, "embeddings"))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.members.select(F.try_sum("distance")).scalar().alias("inertia"),
+        *named(centroid_sha256="sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256)"),
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").select(*found.members.columns, *clusters.columns[1:])
+
+
 def chat_round_trip(records: DataFrame) -> DataFrame:
     """Format each JSON ``record``, and report per conversation the turns and masked text that are read back.
 
