@@ -10,20 +10,60 @@ all rows is spread over tasks; its formatted parts, end to end, are its formatte
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from cuadre.functions.sql import array, first_match, literal, lookup, named, record, with_computed
 from cuadre.llm.corpus import let
 
 START, END = "<|im_start|>", "<|im_end|>"
-# Other names that datasets give the two speakers.
-ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 _TURNS = "ARRAY<STRUCT<role: STRING, text: STRING>>"
+# Only as a field of a struct can JSON be read with strings of over 20 million characters.
+_PARSED = f"""from_json(concat('{{"root":', CAST(record AS STRING), '}}'), 'root VARIANT',
+    map('maxStringLen', '{2**31 - 1}', 'allowSingleQuotes', 'false')).root"""
+
+
+@dataclass(frozen=True)
+class Value:
+    """SQL for a part of a record, with its type. Structs are looked into by their schema, and JSON row by row."""
+
+    sql: str = "NULL"
+    kind: DataType | None = None
+
+    def at(self, path: str) -> Value:
+        """The field at a dotted path, null where there is none."""
+        if isinstance(self.kind, VariantType):
+            return Value(f"try_variant_get({self.sql}, {literal(f'$.{path}')})", self.kind)
+        name, _, rest = path.partition(".")
+        if not (isinstance(self.kind, StructType) and name in self.kind.names):
+            return Value()
+        inner = Value(f"{self.sql}.`{name}`", self.kind[name].dataType)
+        return inner.at(rest) if rest else inner
+
+    def text(self) -> str:
+        """SQL for the value as a text."""
+        return f"try_cast({self.sql} AS STRING)"
+
+    def items(self, name: str) -> tuple[str, Value]:
+        """SQL for the value as a list, null if it is none, and the lambda variable of that name for its items."""
+        if isinstance(self.kind, VariantType):
+            return f"try_cast({self.sql} AS ARRAY<VARIANT>)", Value(name, self.kind)
+        if isinstance(self.kind, ArrayType):
+            return self.sql, Value(name, self.kind.elementType)
+        return "CAST(NULL AS ARRAY<STRING>)", Value(name)
+
+    def has(self, path: str) -> str:
+        """SQL for: there is a field at the path. In JSON a null field counts; in a struct null means absent."""
+        outer, is_list, inner = path.partition("[].")
+        if not is_list:
+            return f"{self.at(path).sql} IS NOT NULL"
+        items, item = self.at(outer).items(f"item{inner.count('[]')}")
+        return f"exists({items}, {item.sql} -> {item.has(inner)})"
 
 
 @dataclass(frozen=True)
@@ -34,8 +74,8 @@ class Turn:
     fields: Sequence[str]
     optional: bool = False
 
-    def turns(self) -> str:
-        texts = ", ".join(f"nullif({_text_at('root', field)}, '')" for field in self.fields)
+    def turns(self, root: Value) -> str:
+        texts = ", ".join(f"nullif({root.at(path).text()}, '')" for path in self.fields)
         turn = record(role=literal(self.role), text=rf"concat_ws('\n\n', {texts})")
         return f"filter(array({turn}), turn -> turn.text <> '')" if self.optional else f"array({turn})"
 
@@ -44,22 +84,25 @@ class Turn:
 class TurnList:
     """One turn for each element of a list, with the paths of the role and text inside an element.
 
-    If the text is itself a list, ``part`` is the path of the text inside each of its parts.
+    If the text is itself a list, ``part`` is the path of the text inside each of its parts. ``roles`` translates this
+    layout's own names for the speakers; any other role stays as it is.
     """
 
     path: str
     role: str
     text: str
     part: str | None = None
+    roles: Mapping[str, str] = field(default_factory=dict)
 
-    def turns(self) -> str:
-        text = _text_at("item", self.text)
+    def turns(self, root: Value) -> str:
+        items, item = root.at(self.path).items("item")
+        text = item.at(self.text).text()
         if self.part:
-            parts = f"transform({_list_at('item', self.text)}, part -> {_text_at('part', self.part)})"
-            text = f"coalesce(array_join({parts}, ''), {text})"
-        role = let(f"coalesce({lookup('name', ROLE_NAMES)}, name, '')", name=_text_at("item", self.role))
+            parts, part = item.at(self.text).items("part")
+            text = f"coalesce(array_join(transform({parts}, part -> {part.at(self.part).text()}), ''), {text})"
+        role = let(f"coalesce({lookup('name', self.roles)}, name, '')", name=item.at(self.role).text())
         turn = record(role=role, text=f"coalesce({text}, '')")
-        return f"transform(coalesce({_list_at('root', self.path)}, array()), item -> {turn})"
+        return f"transform(coalesce({items}, array()), item -> {turn})"
 
 
 @dataclass(frozen=True)
@@ -72,6 +115,8 @@ class Layout:
 
 
 _SYSTEM = Turn("system", ["system", "system_prompt"], optional=True)
+_SPEECHES = TurnList("conversations", "from", "value", roles={"human": "user", "gpt": "assistant", "bot": "assistant"})
+_CONTENTS = TurnList("contents", "role", "parts", "text", roles={"model": "assistant"})
 
 
 def _exchange(name: str, asks: Sequence[str], answers: str) -> Layout:
@@ -81,8 +126,8 @@ def _exchange(name: str, asks: Sequence[str], answers: str) -> Layout:
 # A record that fits several layouts gets the first.
 LAYOUTS = (
     Layout("messages", ["messages[].role"], [_SYSTEM, TurnList("messages", "role", "content", part="text")]),
-    Layout("speakers", ["conversations[].from"], [_SYSTEM, TurnList("conversations", "from", "value")]),
-    Layout("parts", ["contents[].role", "contents[].parts"], [_SYSTEM, TurnList("contents", "role", "parts", "text")]),
+    Layout("speakers", ["conversations[].from"], [_SYSTEM, _SPEECHES]),
+    Layout("parts", ["contents[].role", "contents[].parts"], [_SYSTEM, _CONTENTS]),
     _exchange("instruction_output", ["instruction", "input"], "output"),
     _exchange("instruction_response", ["instruction", "context"], "response"),
     _exchange("prompt_completion", ["prompt"], "completion"),
@@ -109,20 +154,25 @@ def gather_messages(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
 def canonical_turns(
     records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keys: Sequence[str] = ("conv_id",)
 ) -> DataFrame:
-    """Read each JSON ``record`` by its layout, and give its ``keys``, ``fingerprint``, ``layout`` and ``turns``.
+    """Read each ``record`` by its layout, and give its ``keys``, ``fingerprint``, ``layout`` and ``turns``.
 
-    A typed table becomes such records by ``to_json(struct(*))``. A record that is null, malformed or of no layout
-    keeps its row, with a null layout and null turns. A null role or text is empty, and a long one stays whole. Every
-    row is read alone, null and repeated ones too. Other columns are ignored, and no rows give no rows.
+    A record is a struct of any size, such as ``struct(*)`` of a typed table, or else JSON. One that is null, of no
+    layout, malformed, or JSON beyond Spark's 128 MiB for a variant keeps its row, with a null layout and null turns.
+    A null role or text is empty, and a long one stays whole. Every row is read alone, null and repeated ones too.
+    Other columns are ignored, and no rows give no rows.
     """
+    kind = records.schema["record"].dataType
+    is_typed = isinstance(kind, StructType | VariantType)
+    root = Value("root", kind if is_typed else VariantType())
     paths = sorted({path for layout in layouts for path in layout.required})
-    present = f"array_compact({array(f'IF({_has('root', path)}, {literal(path)}, NULL)' for path in paths)})"
-    parsed = with_computed(records.select(*keys, "record"), "root", "try_parse_json(CAST(record AS STRING))")
+    present = f"array_compact({array(f'IF({root.has(path)}, {literal(path)}, NULL)' for path in paths)})"
+    parsed = with_computed(records.select(*keys, "record"), "root", "record" if is_typed else _PARSED)
     parsed = with_computed(parsed, "paths", present).withColumn("fingerprint", F.xxhash64("paths"))
 
     fits = {" AND ".join(f"array_contains(paths, {literal(p)})" for p in one.required): one.name for one in layouts}
     chosen = parsed.groupBy("fingerprint").agg(*named(layout=f"min({first_match(fits)})"))
-    branches = (f"WHEN {literal(one.name)} THEN flatten({array(s.turns() for s in one.sources)})" for one in layouts)
+    turns = {one.name: array(source.turns(root) for source in one.sources) for one in layouts}
+    branches = (f"WHEN {literal(name)} THEN flatten({lists})" for name, lists in turns.items())
     return parsed.join(F.broadcast(chosen), "fingerprint", "left").selectExpr(
         *keys, "fingerprint", "layout", f"CAST(CASE layout {' '.join(branches)} END AS {_TURNS}) AS turns"
     )
@@ -173,19 +223,3 @@ def _running_sums(values: str) -> str:
     step = "transform(sums, (total, i) -> total + coalesce(get(sums, i - shiftleft(1, level)), 0L))"
     levels = "sequence(0, CAST(log2(greatest(size(summands), 1)) AS INT))"
     return let(f"aggregate({levels}, summands, (sums, level) -> {step})", summands=values)
-
-
-def _text_at(value: str, path: str) -> str:
-    return f"try_variant_get({value}, {literal(f'$.{path}')}, 'string')"
-
-
-def _list_at(value: str, path: str) -> str:
-    return f"try_variant_get({value}, {literal(f'$.{path}')}, 'array<variant>')"
-
-
-def _has(value: str, path: str) -> str:
-    """Whether a JSON value has a field at the path, even a null one."""
-    outer, is_list, inner = path.partition("[].")
-    if is_list:
-        return f"exists({_list_at(value, outer)}, {value}_item -> {_has(f'{value}_item', inner)})"
-    return f"try_variant_get({value}, {literal(f'$.{path}')}) IS NOT NULL"

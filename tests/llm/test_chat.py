@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 
+import pytest
+
 from cuadre.llm import chat, queries
 from cuadre.llm.chat import END, START, Layout, Turn
 from tests.llm.support import in_order, rows_of, with_clashing_columns
@@ -101,5 +104,33 @@ def test_a_long_conversation_is_split_into_parts_that_change_no_result(spark):
     assert rows_of(queries.chat_round_trip(split)) == rows_of(queries.chat_round_trip(whole))
 
 
+def test_typed_records_are_told_apart_by_the_fields_that_they_fill(spark):
+    schema = "prompt string, completion int, conversations array<struct<from: string, value: string>>, messages string"
+    rows = [("Q", 42, None, "x"), (None, None, [("human", "Q"), ("gpt", "A")], None), ("Q", None, [], None), None]
+    records = spark.createDataFrame(list(enumerate(rows)), f"conv_id long, record struct<{schema}>")
+    assert [(row.layout, plain(row.turns)) for row in chat.canonical_turns(records).sort("conv_id").collect()] == [
+        ("prompt_completion", [("user", "Q"), ("assistant", "42")]),
+        ("speakers", EXCHANGE),
+        *[(None, None)] * 2,
+    ]
+
+
+@pytest.mark.parametrize("record", ["struct(messages)", "to_json(struct(messages))"])
+def test_a_huge_turn_and_roles_of_other_layouts_read_back_as_they_are(spark, record):
+    turns = [("human", "a"), ("model", "aa"), ("assistant", "a" * 25_000_000)]
+    sizes = [(1, number, role, len(text)) for number, (role, text) in enumerate(turns)]
+    rows = spark.createDataFrame(sizes, "conv_id long, turn long, role string, size int")
+    parts = chat.gather_messages(rows.selectExpr("*", "repeat('a', size) AS text"), turns_per_part=2)
+    transcript = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+    result = queries.chat_round_trip(parts.selectExpr("conv_id", "part", f"{record} AS record"))
+    assert rows_of(result, "n_turns", "turns_sha256", "loss_chars") == [(3, transcript, 25_000_000)]
+
+
+def test_a_conversation_with_an_unread_part_is_not_added_up(spark):
+    parts = records_of(spark, [(0, {"prompt": "Q", "completion": "A"}), (1, "{cut off")])
+    result = queries.chat_round_trip(parts.selectExpr("7L AS conv_id", "conv_id AS part", "record"))
+    assert rows_of(result) == [(7, *[None] * 6)]
+
+
 def test_no_rows(spark):
     assert rows_of(chat.read_back(chat.render(chat.canonical_turns(records_of(spark, []))))) == []
