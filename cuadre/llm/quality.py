@@ -73,13 +73,11 @@ def word_list_rule(name: str, listed: Sequence[str], min_hits: int = 2, min_shar
     return Rule(name, f"{hits} >= greatest({min_hits}, {min_share}D * size(words))")
 
 
-def learn_insults(
-    documents: DataFrame, labels: DataFrame, labelled_rows: int = 10_000, max_words: int = 1000
-) -> list[str]:
+def learn_insults(documents: DataFrame, labels: DataFrame, labelled_rows: int = 10_000) -> list[str]:
     """Words of any language that mark the documents whose ``labels`` say ``toxic``, for a :func:`word_list_rule`.
 
-    At most ``labelled_rows`` ids, chosen by hash, are learned from, and at most ``max_words`` words of 3 to 40
-    characters are returned: the most telling first, and ties by spelling. Texts count whole, and copies of one once.
+    At most ``labelled_rows`` ids, chosen by hash, are learned from. That is the only bound: every telling word of
+    theirs is returned, the most telling first, and ties by spelling. Texts count whole, and copies of one once.
     Labels with a null are ignored, and an id with several is toxic if any says so. Other columns are ignored. Without
     both toxic and clean documents there are no words.
     """
@@ -90,10 +88,10 @@ def learn_insults(
     if not (all_toxic and all_clean):
         return []
     words = f"explode(array_distinct(transform(array_distinct({_WORDS}), word -> {_BARE_WORD}))) AS word"
-    holders = examples.selectExpr("toxic", words).where("length(word) BETWEEN 3 AND 40").groupBy("word")
+    holders = examples.selectExpr("toxic", words).where("word <> ''").groupBy("word")
     holders = holders.agg(*named(odds="count_if(toxic) / (count_if(NOT toxic) + 1)"))
     telling = holders.where(F.col("odds") >= max(_MIN_ODDS, _MIN_LIFT * all_toxic / all_clean))
-    return [row.word for row in telling.sort(F.desc("odds"), "word").take(max_words)]
+    return [row.word for row in telling.sort(F.desc("odds"), "word").collect()]
 
 
 BASE_RULES = (

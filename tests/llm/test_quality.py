@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from cuadre.llm import quality, queries
 from cuadre.llm.quality import Rule, Trial
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns, words_of
@@ -21,6 +23,40 @@ def measures_of(text):
     return len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
+def bare_words(text):
+    return [word.rstrip(".,;:!?").lower() for word in words_of(text)]
+
+
+def learned_by_hand(documents, labels):
+    examples = {(bool(labels[doc_id]), text or "") for doc_id, text in documents if doc_id in labels}
+    sizes = Counter(toxic for toxic, _ in examples)
+    holders = Counter((toxic, word) for toxic, text in examples for word in set(bare_words(text)))
+    needed = max(3, 20 * sizes[True] / sizes[False])
+    return {word for _, word in holders if holders[True, word] / (holders[False, word] + 1) >= needed}
+
+
+def is_kept(text, learned):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = measures_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+
+    def share_of_lines(pattern):
+        return sum(bool(re.search(pattern, line, re.ASCII)) for line in lines) / len(lines)
+
+    def insults(listed, min_hits):
+        return sum(word in listed for word in bare_words(text)) >= max(min_hits, 0.005 * n_words)
+
+    return (
+        n_words >= max(50, 2 * n_repeat_words, 10 * n_symbols)
+        and 3 * n_words <= word_chars <= 10 * n_words
+        and 2 * n_dup_lines <= len(lines)
+        and 5 * sum(not any(map(str.isalpha, word)) for word in words_of(text)) <= n_words
+        and share_of_lines(r"^\s*[-*•]\s") <= 0.9
+        and share_of_lines(r"(\.{3}|…)\s*$") <= 0.3
+        and "lorem ipsum" not in text.lower()
+        and not (insults(quality.INSULTS, 2) or insults(learned, 3))
+    )
+
+
 def test_measures_match_plain_python(spark):
     rng = random.Random(1)
     parts = ["a", "B", "#", "😀", " ", " ", "\n", "\r\n"]
@@ -86,13 +122,30 @@ def test_insults_are_learned_from_distinct_labelled_texts(spark):
     marks = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))] + [(0, 0), (None, 0), (-1, None), (999, 1)]
     labels = with_clashing_columns(spark.createDataFrame(marks, "doc_id long, toxic int"))
     assert quality.learn_insults(documents, labels) == ["grobnik", "zharp"]
-    assert quality.learn_insults(documents, labels, max_words=1) == ["grobnik"]
     assert quality.learn_insults(documents, labels, labelled_rows=1) == []
     assert quality.learn_insults(documents, labels.where("toxic = 1")) == []
     assert quality.learn_insults(documents.limit(0), labels.limit(0)) == []
     assert quality.keep_good(documents, [quality.word_list_rule("no_words", [])]).count() == documents.count()
 
 
+def test_every_telling_word_is_learned_however_many_and_however_long(spark):
+    # Made-up insults.
+    insults = ["q", "z" * 300, *(f"grob{n}" for n in range(3000))]
+    documents = corpus(spark, enumerate([*(" ".join([*insults, "." * n]) for n in range(3)), *map(str, range(30))]))
+    learned = quality.learn_insults(documents, documents.selectExpr("doc_id", "doc_id < 3 AS toxic"))
+    assert learned == sorted(insults)
+    unseen = corpus(spark, [(1, f"Q grob999 {'z' * 300}!"), (2, "q grob9999 z")])
+    assert rows_of(quality.keep_good(unseen, [quality.word_list_rule("learned", learned, 3)]), "doc_id") == [(2,)]
+
+
+def test_verdicts_match_plain_python(spark, samples):
+    tables = (pq.read_table(samples / "sf0.1" / f"{name}.parquet").to_pydict() for name in ("documents", "labels"))
+    documents, labels = (list(zip(table["doc_id"], table[name])) for table, name in zip(tables, ("text", "toxic")))
+    learned = learned_by_hand(documents, dict(labels))
+    expected = in_order((doc_id, is_kept(text, learned)) for doc_id, text in documents)
+    assert learned and rows_of(queries.quality_rules(spark, str(samples / "sf0.1")), "doc_id", "kept") == expected
+
+
 def test_learned_insults_catch_held_out_abuse_in_other_languages(spark, samples):
     documents, labels = (queries.table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
     rule = quality.word_list_rule("learned", quality.learn_insults(documents, labels.where("doc_id % 4 > 0")), 3)
