@@ -1,13 +1,14 @@
 """Scoring texts with a class-based bigram language model (Brown and others, 1992).
 
 ``P(word | previous) = P(class | previous class) * P(word | class)``. Exchange clustering moves each word to the class
-that most raises the likelihood of the class bigrams. The frequent words go first, while the rarer ones wait in one
-class; then every rarer word moves by its own neighbours. Unknown words belong to the class that those start from, and
-the end of a text has a class of its own. Every word of the corpus keeps its own count, smoothed by adding a constant,
-and transitions are smoothed towards the classes' unigram shares.
+that most raises the likelihood of the class bigrams. It starts from a quick clustering of the frequent words, with
+the rarer ones in one class; in the sweeps that follow, every word moves by its own neighbours under one rule. Unknown
+words belong to the class that the rarer ones start from, and the end of a text has a class of its own. Every word
+keeps its own count, smoothed by adding a constant, and transitions are smoothed towards the classes' unigram shares.
 
 Counts and classes cover all training text and live in a Spark table. Only those of the most frequent words are
-broadcast, bounded by a parameter. The other words, none of which can be a hot key, are looked up by a join.
+broadcast, bounded by a parameter. The others are looked up by a join, in which adaptive execution splits a word that
+is rare in training but common in the scored texts.
 """
 
 from __future__ import annotations
@@ -84,20 +85,20 @@ def train(
     sweeps: int = 6,
     smoothing: float = 0.1,
     head_words: int = 2**19,
-    rare_sweeps: int = 2,
+    full_sweeps: int = 2,
 ) -> ClassModel:
     """Count all words of the documents, and give each of them a class.
 
-    The ``clustered_words`` most frequent are clustered into ``n_classes`` in so many ``sweeps``. In each of the
-    ``rare_sweeps``, every other word then takes the best of these classes and the one that it started from.
+    For a start, the ``clustered_words`` most frequent are clustered into ``n_classes`` in so many ``sweeps``, and
+    the others share one more class. In each of the ``full_sweeps``, every word then takes the best of all these.
 
     Tokens are what stands between ASCII white space, with A-Z in lower case, and then one end for each text. A null
     text is empty, repeated rows count again, and a hash decides between equally frequent words. A model of no
     documents knows no word and gives every text the log probability 0. At most ``head_words`` words and the end
     are ever collected.
     """
-    if n_classes < 1 or rare_sweeps < 1 or smoothing <= 0:
-        raise ValueError("There is at least one class and one sweep of the rarer words, and the smoothing is positive.")
+    if n_classes < 1 or full_sweeps < 1 or smoothing <= 0:
+        raise ValueError("There is at least one class and one sweep of all words, and the smoothing is positive.")
     rows = spread(texts(documents).select("text"))
     counts = settle(rows.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(*named(n="sum(n)")))
 
@@ -110,7 +111,7 @@ def train(
 
     frequent = _by_frequency(counts.where(in_head))["word"].to_numpy()[1 : clustered_words + 1]
     classes, _ = _cluster(_neighbours(rows, frequent), len(frequent), n_classes, sweeps)
-    counts, transitions = _cluster_rare(Shards.of(documents), frequent, classes, n_classes + _FIXED, rare_sweeps)
+    counts, transitions = _cluster_all(Shards.of(documents), frequent, classes, n_classes + _FIXED, full_sweeps)
     head = _by_frequency(counts.where(in_head))
     return ClassModel(
         counts=counts,
@@ -293,16 +294,16 @@ def move_gains(transitions: np.ndarray, own: int, after: np.ndarray, before: np.
     return cells.sum(axis=1) - 2 * (_xlogx(sizes + occurrences) - _xlogx(sizes))
 
 
-def _cluster_rare(
+def _cluster_all(
     shards: Shards, frequent: np.ndarray, classes: np.ndarray, size: int, sweeps: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Exchange all words but the ``frequent``. Gives each ``word``, ``n`` and ``word_class``, and the class bigrams.
+    """Exchange all words, from the given start. Gives each ``word``, ``n`` and ``word_class``, and the class bigrams.
 
     Shards count the neighbours of their words by class. Each bucket of words adds these up and answers with the best
     classes, under which the shards count again.
     """
     count = partial(_contexts, frequent=frequent, classes=classes, size=size, buckets=shards.count)
-    recount, outside = shards.apply(partial(count, moved=_RARE_SYMBOL), _CONTEXTS), copy_context()
+    recount, outside = shards.apply(partial(count, moved=None), _CONTEXTS), copy_context()
     for sweep in range(sweeps):
         # The contexts are large and serve one sweep only, whereas its moves outlive this scope.
         with scratch_scope():
@@ -317,27 +318,28 @@ def _cluster_rare(
 
 def _contexts(
     rows: pa.RecordBatch,
-    moved: np.ndarray | int,
+    moved: np.ndarray | None,
     frequent: np.ndarray,
     classes: np.ndarray,
     size: int,
     buckets: int,
     final: bool = False,
 ) -> pa.Table:
-    """A shard's class bigrams and its rarer words, once these have ``moved`` to the given classes.
+    """A shard's class bigrams and its words, once these have ``moved`` to the given classes, if they have.
 
     Each word has ``sizes`` entries in ``cells`` and ``counts``. A cell is a class that follows it, ``size`` plus one
     that precedes it, or twice ``size`` for the word itself. The ``final`` count lists all words, each with one total.
     """
     token, words = pd.factorize(_tokens(rows)[0].view(np.uint64), sort=True)
     symbols = _symbols(words.view(np.int64), pd.Index(frequent))
-    is_rare, word_classes = symbols == _RARE_SYMBOL, classes[symbols].astype(np.int32)
-    word_classes[is_rare] = moved
+    is_word, word_classes = symbols != _END_SYMBOL, classes[symbols].astype(np.int32)
+    if moved is not None:
+        word_classes[is_word] = moved
     sequence, width = word_classes[token], 2 * size + 1
     if final:
         listed, entries, counts = np.arange(len(words)), np.arange(len(words)) * width, np.bincount(token)
     else:
-        listed, at = np.flatnonzero(is_rare), np.flatnonzero(is_rare[token])
+        listed, at = np.flatnonzero(is_word), np.flatnonzero(is_word[token])
         row = token[at] * width
         sides = row + sequence[at + 1], row + size + sequence[at - 1], row[token[at] == token[at + 1]] + 2 * size
         entries, counts = np.unique(np.concatenate(sides), return_counts=True)

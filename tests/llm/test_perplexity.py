@@ -96,6 +96,14 @@ def test_rare_words_join_the_frequent_words_that_they_stand_in_for(spark):
     assert natural > swapped + 2
 
 
+def test_frequent_words_move_in_the_full_sweeps_too(spark):
+    # By frequency, the start deals "the", "cat", "runs" and then "dog" round the three classes.
+    texts = ["the cat runs"] * 200 + ["the cat"] * 90 + ["the dog runs"] * 40
+    model = perplexity.train(corpus(spark, enumerate(texts)), n_classes=3, sweeps=0)
+    classes = classes_of(model, ["the", "cat", "dog"])
+    assert classes["dog"] == classes["cat"] != classes["the"]
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = perplexity.train(corpus(spark, []), sweeps=1)
     assert rows_of(perplexity.score(corpus(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0, 1.0)]
