@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.filesystem import Location
-from cuadre.functions.sql import named
+from cuadre.functions.sql import named, only
 from cuadre.llm import (
     centroids,
     chat,
@@ -166,9 +166,10 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(records: DataFrame) -> DataFrame:
-    """Format each JSON ``record``, and report per conversation the turns and masked text that are read back.
+    """Format each ``record``, and report per conversation the turns and masked text that are read back.
 
     Each ``part`` is formatted and read back on its own. Only a digest needs all parts of a ``conv_id`` in one place.
+    If any part is of no layout, all the conversation's figures are null: the rest is never passed off as the whole.
     """
     rendered = chat.render(chat.canonical_turns(records, keys=["conv_id", "part"])).drop("turns")
     transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
@@ -176,17 +177,13 @@ def chat_round_trip(records: DataFrame) -> DataFrame:
     def digest(text: str) -> str:
         return f"sha2(array_join(sort_array(collect_list(struct(part, {text} AS text))).text, ''), 256)"
 
-    return (
-        chat.read_back(rendered)
-        .groupBy("conv_id")
-        .agg(
-            *named(
-                n_turns="sum(size(turns))",
-                turns_sha256=digest(transcript),
-                loss_chars="sum(length(loss_text))",
-                loss_sha256=digest("loss_text"),
-                formatted_chars="sum(length(formatted))",
-                layout="min_by(layout, part)",
-            )
-        )
-    )
+    figures = {
+        "n_turns": "sum(size(turns))",
+        "turns_sha256": digest(transcript),
+        "loss_chars": "sum(length(loss_text))",
+        "loss_sha256": digest("loss_text"),
+        "formatted_chars": "sum(length(formatted))",
+        "layout": "min_by(layout, part)",
+    }
+    if_whole = {name: only(figure, "bool_and(layout IS NOT NULL)") for name, figure in figures.items()}
+    return chat.read_back(rendered).groupBy("conv_id").agg(*named(**if_whole))
