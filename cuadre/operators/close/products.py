@@ -11,7 +11,7 @@ from cuadre.functions.sql import exprs, first_match, named, only
 from cuadre.keys import CLOSE, MONTH
 from cuadre.operators.allocation import share_out
 from cuadre.operators.close.sales import SALE_MONEY
-from cuadre.operators.packages import with_package_reach
+from cuadre.operators.packages import with_package_claims
 from cuadre.operators.skew import Groups, attach, look_up
 
 # Here a package's status must be plural, and may go on after that.
@@ -74,20 +74,7 @@ def _with_shares_added(rows: DataFrame, columns: Sequence[str], suffix: str, *ex
 
 
 def _package_claims(sales: DataFrame, groups: Groups) -> DataFrame:
-    """Every row, and for each child of a parent one copy of that parent which stands in for the child.
-
-    A parent and its copies share a ``parent_row``. The copies take the child's position, units and price.
-    """
-    reach = with_package_reach(sales, groups, _SHEET, PACKAGE_STATUS)
-    child = only("struct(row_index, units, unit_price)", "step = 0 AND package_size IS NULL")
-    return groups.totals(reach, [*_SHEET, "place"], child=f"max({child})").withColumns(
-        exprs(
-            parent_row="row_index",
-            is_payer="step = 0 AND package_size IS NOT NULL",
-            is_taker="step > 0 AND child IS NOT NULL",
-            **{name: f"IF(step = 0, {name}, child.{name})" for name in ("row_index", "units", "unit_price")},
-        )
-    )
+    return with_package_claims(sales, groups, _SHEET, PACKAGE_STATUS, child=("row_index", "units", "unit_price"))
 
 
 def split_packages(sales: DataFrame, groups: Groups) -> DataFrame:
@@ -99,14 +86,14 @@ def split_packages(sales: DataFrame, groups: Groups) -> DataFrame:
     weights = ["units * unit_price", "units", "1"]
     shares = share_out(claims, groups, [*_SHEET, "parent_row"], weights, _POTS, unrounded=["commission"])
     gains = {f"{name}_gain": f"sum({name}_share)" for name in (*SALE_MONEY, "commission")}
-    remaining = groups.totals(shares, [*_SHEET, "place"], **gains).where("step = 0 AND NOT shared")
+    remaining = groups.totals(shares, [*_SHEET, "place"], **gains).where("NOT (is_taker OR shared)")
     return _with_shares_added(remaining, sales.columns, "gain")
 
 
 def without_package_parents(sales: DataFrame, groups: Groups) -> DataFrame:
     """The rows that :func:`split_packages` keeps, for callers that need their units but not their money."""
     claims = groups.totals(_package_claims(sales, groups), [*_SHEET, "parent_row"], children="count_if(is_taker)")
-    return claims.where("step = 0 AND children = 0").selectExpr(*sales.columns)
+    return claims.where("children = 0").selectExpr(*sales.columns)
 
 
 def split_exchanges(sales: DataFrame, groups: Groups) -> DataFrame:

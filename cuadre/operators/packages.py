@@ -27,14 +27,28 @@ def _with_package_size(sales: DataFrame, groups: Groups, sheet: Keys, status_pat
     return placed.withColumn("package_size", F.expr(only(size, f"{size} < place")))
 
 
-def with_package_reach(sales: DataFrame, groups: Groups, sheet: Keys, status_pattern: str) -> DataFrame:
-    """Lay a copy of each package parent beside every row that it reaches, for rules under which all of them pay.
+def rows_claimed(status: str = "status") -> str:
+    """SQL for at least as many rows as a raw row's package status claims, however it is spaced; 0 without one."""
+    size = extract(status, r"(?i)^\W*paquete\W+de\W+0*([0-9]{1,9})")
+    return f"coalesce(try_cast({size} AS BIGINT), 0)"
 
-    Original rows have ``step`` 0. The copy with step n has the ``place`` of the n-th row after the parent, so
-    grouping by place brings the two together.
+
+def with_package_claims(sales: DataFrame, groups: Groups, sheet: Keys, status_pattern: str, child: Keys) -> DataFrame:
+    """Add a narrow row for each product that each parent reaches, for rules under which all those parents pay.
+
+    Such a row ``is_taker``, and has the product's ``place`` and ``child`` columns and its parent's position as
+    ``parent_row``. Every original row has its own position there, and a parent ``is_payer``.
     """
     sized = _with_package_size(sales, groups, sheet, status_pattern)
-    return groups.repeat(sized, "coalesce(package_size, 0)", "step").withColumn("place", F.expr("place - step"))
+    product = only(f"struct({', '.join(child)})", "package_size IS NULL")
+    return groups.with_claims(sized, sheet, "place - package_size", "row_index", product).withColumns(
+        exprs(
+            is_taker="claimant IS NOT NULL",
+            is_payer="package_size IS NOT NULL",
+            parent_row="coalesce(claimant, row_index)",
+            **{name: f"IF(claimant IS NULL, {name}, claimed.{name})" for name in child},
+        )
+    )
 
 
 def with_package_roles(sales: DataFrame, groups: Groups) -> DataFrame:

@@ -15,13 +15,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.sql import exprs, named
+from cuadre.functions.sql import exprs, named, only
 from cuadre.scratch import stage
 
 # Session setting: the most rows that one group may send to a single task.
 MAX_GROUP_ROWS = "spark.cuadre.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Ranges meet the places in them within blocks of so many places.
+_JOIN_BLOCK = 32
+_TASKS_PER_CORE = 8
+
 Keys = Sequence[str]
 Order = Sequence[str | Column]
 
@@ -92,6 +96,14 @@ class Groups(ABC):
         into aligned blocks and only the best on each block is spread, so overlapping ones never make this quadratic.
         """
 
+    @abstractmethod
+    def with_claims(self, rows: DataFrame, keys: Keys, first: str, claimant: str, claimed: str) -> DataFrame:
+        """Add one narrow row for every claim, where all of them count.
+
+        A row with a ``first`` claims each earlier ``place`` from there on whose row has a ``claimed`` value. A claim
+        has only the keys, that place and value, and the ``claimant`` value, which is null on the original rows.
+        """
+
 
 class SmallGroups(Groups):
     """Window functions, for groups that are known to fit a task."""
@@ -122,6 +134,14 @@ class SmallGroups(Groups):
         claimed = self.totals(spread, [*keys, "place"], **{name: "max(IF(block_size IS NULL, NULL, best))"})
         return claimed.where("block_size IS NULL").selectExpr(*rows.columns, name)
 
+    def with_claims(self, rows: DataFrame, keys: Keys, first: str, claimant: str, claimed: str) -> DataFrame:
+        own = {name: only(name, "step = 0") for name in rows.columns if name not in (*keys, "place")}
+        roles = {"claimant": only(claimant, "step > 0"), "offered": only(claimed, "step = 0")}
+        steps = self.repeat(rows, f"coalesce(place - ({first}), 0)", "step")
+        narrow = steps.select(*keys, *named(**own, **roles, place="place - step"))
+        met = self.totals(narrow, [*keys, "place"], claimed="max(offered)")
+        return met.where("claimant IS NULL OR claimed IS NOT NULL").drop("offered")
+
 
 class LargeGroups(Groups):
     """The same operations with no oversized group ever in one task.
@@ -170,20 +190,52 @@ class LargeGroups(Groups):
         claimed = spread.groupBy(*keys, *named(place="block_start + step")).agg(*greatest)
         return attach(rows, stage(claimed), [*keys, "place"])
 
+    def with_claims(self, rows: DataFrame, keys: Keys, first: str, claimant: str, claimed: str) -> DataFrame:
+        ranges = rows.select(*keys, *named(claimant=claimant, low=first, high="place - 1")).where("low <= high")
+        points = rows.select(*keys, "place", *named(claimed=claimed)).where("claimed IS NOT NULL")
+        claims = interval_join(ranges, points, keys, self._task_rows).drop("low", "high")
+        return rows.unionByName(stage(claims), allowMissingColumns=True)
+
+
+def interval_join(ranges: DataFrame, points: DataFrame, keys: Keys, task_pairs: int) -> DataFrame:
+    """Pair each range from ``low`` to ``high`` with the points of equal, non-null keys whose ``place`` lies in it.
+
+    Both sides are cut into blocks of places, and the pairs in each block are counted first. A block with more than
+    ``task_pairs`` deals its ranges over as many shares as it needs, each of which gets a copy of its few points.
+    """
+    block = [*keys, "block"]
+    ranges = ranges.selectExpr("*", f"explode(sequence(low DIV {_JOIN_BLOCK}, high DIV {_JOIN_BLOCK})) AS block")
+    points = points.selectExpr("*", f"place DIV {_JOIN_BLOCK} AS block")
+    sides = ranges.selectExpr(*block, "true AS is_range").union(points.selectExpr(*block, "false"))
+    loads = sides.groupBy(*block).agg(*named(load=f"count_if(is_range) * count_if(NOT is_range) / {task_pairs}"))
+    loads = stage(loads.where("load > 0"))
+    needed = loads.selectExpr("ceil(sum(load))").first()[0] or 1
+    tasks = min(needed, _TASKS_PER_CORE * ranges.sparkSession.sparkContext.defaultParallelism)
+
+    def dealt(side: DataFrame, share: str) -> DataFrame:
+        shares = attach(side, loads, block, "inner").selectExpr(*side.columns, f"{share} AS share")
+        return shares.repartition(tasks, *block, "share")
+
+    ranges = dealt(ranges, f"pmod(xxhash64({', '.join(ranges.columns)}), ceil(load))")
+    points = dealt(points, "explode(sequence(0L, ceil(load) - 1))")
+    return ranges.join(points, [*block, "share"]).where("place BETWEEN low AND high").drop("block", "share")
+
 
 def by_group_size(
     rows: DataFrame,
     scope: Keys,
     transform: Callable[[DataFrame, Groups], DataFrame],
     census: DataFrame | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Apply a transform that never looks beyond one ``scope`` value, choosing its means by that value's size.
 
     ``census`` is counted instead of ``rows`` where those are costly to compute. For each scope value it must
-    have at least as many rows as the largest group that the transform forms.
+    have at least as many rows as the largest group that the transform forms, a row counting as its ``weight``.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    hot = (rows if census is None else census).groupBy(*scope).count().where(f"count > {limit}").drop("count")
+    sizes = (rows if census is None else census).groupBy(*scope).agg(*named(size=f"sum({weight})"))
+    hot = sizes.where(f"size > {limit}").drop("size")
     if hot.isEmpty():
         return transform(rows, SmallGroups())
     hot = stage(hot)

@@ -12,6 +12,7 @@ from cuadre.lazy import step
 from cuadre.operators.close import products, returns, stock, trend
 from cuadre.operators.close.countries import CountryTable
 from cuadre.operators.close.selection import per_close, side_by_side
+from cuadre.operators.packages import rows_claimed
 from cuadre.operators.skew import Groups, by_group_size
 from cuadre.plans.books import Books
 from cuadre.sources import feeds
@@ -123,7 +124,7 @@ class Analysis(Books):
                 part = transform(part, groups)
             return part
 
-        return by_group_size(rows, RUN, chain, census=self.table("order_rows"))
+        return by_group_size(rows, RUN, chain, census=self.table("order_rows"), weight=f"1 + {rows_claimed()}")
 
     def _costed(self, rows: DataFrame) -> DataFrame:
         classed = returns.with_outcome(rows, self.inspections, self.tables.glossary)

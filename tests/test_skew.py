@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.components import connected_components
 from cuadre.operators.packages import with_package_roles
-from cuadre.operators.skew import MAX_GROUP_ROWS, LargeGroups, SmallGroups, attach, by_group_size, look_up
+from cuadre.operators.skew import (
+    MAX_GROUP_ROWS,
+    LargeGroups,
+    SmallGroups,
+    attach,
+    by_group_size,
+    interval_join,
+    look_up,
+)
 from tests.support import settings, values
 
 ROWS = 900
@@ -62,6 +70,25 @@ def test_claims(spark, groups):
     assert values(groups.claim(placed, ["key"], "low", "-place", "owner"), "owner", "place") == expected
 
 
+@pytest.mark.parametrize("groups", [SmallGroups(), LargeGroups(300)], ids=["windows", "slices"])
+def test_every_claim_is_a_narrow_row(spark, groups):
+    random = Random(2)
+    firsts = {n: random.choice([None, None, n, max(n - 3, 1), random.randint(1, n)]) for n in range(1, 200)}
+    placed = spark.createDataFrame(pa.table({"key": ["k"] * 199, "place": list(firsts), "low": list(firsts.values())}))
+    wide = placed.selectExpr("*", "'wide' AS more")
+    rows = groups.with_claims(wide, ["key"], "low", "place", "nvl2(low, NULL, -place)")
+    claims = [(by, n, -n, None) for by, low in firsts.items() if low for n in range(low, by) if not firsts[n]]
+    assert values(rows.where("claimant IS NOT NULL"), "claimant place claimed more") == claims
+    assert values(rows.where("claimant IS NULL AND more = 'wide'"), "place low") == list(firsts.items())
+
+
+def test_ranges_over_the_same_few_points_are_spread_by_their_pairs(spark):
+    ranges = spark.range(4000).selectExpr("'k' AS key", "id", "0L AS low", "30L AS high")
+    points = spark.range(25).selectExpr("'k' AS key", "id AS place")
+    tasks = values(interval_join(ranges, points, ["key"], 5000).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 100_000 and max(tasks) < 30_000
+
+
 @pytest.mark.parametrize("groups", [SmallGroups(), LargeGroups(500)], ids=["windows", "slices"])
 def test_overlapping_package_parents_stay_near_linear(spark, groups, monkeypatch):
     made, repeat = [], groups.repeat
