@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,8 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.jobs import build, close, decode, reports, validate
-from cuadre.operators.close.checks import NOT_WRITTEN
+from cuadre.jobs import build, close, decode, reports, review, validate
+from cuadre.operators.close.checks import EVIDENCE, NOT_WRITTEN
+from cuadre.operators.close.provenance import NOT_CLOSED
 from cuadre.plans.close import Close
 from cuadre.plans.downloads import DECODED_REPORTS, USER_DICTIONARIES, DownloadTables
 from cuadre.plans.selection import Scope
@@ -19,10 +21,11 @@ from cuadre.plans.validation import Validation
 from cuadre.queries import analysis, books, ingestion, month_end, reconciliation, records, rules, streams
 from cuadre.scratch import scratch_scope, stage
 from cuadre.session import start_session
-from cuadre.sources import tree
-from cuadre.sources.datasets import UnfinishedBuildError
+from cuadre.sources.datasets import Dataset, UnfinishedBuildError
 from cuadre.sources.schemas import SCHEMAS, MissingColumnsError, require_columns
 from cuadre.sources.tables import FrameTables, ParquetTables
+from cuadre.sources.tree import DownloadTree
+from cuadre.sources.views import run_sql
 from cuadre.sources.workbooks import RECORD_REPORTS
 from cuadre.streaming.fees import MonthlyFees
 from cuadre.streaming.orders import OrderStatus
@@ -33,6 +36,7 @@ from cuadre.streaming.workbooks import WorkbookUpsert
 # exit with the worst status of their stores instead.
 SUCCESS, FAILURE, PARTIAL = 0, 1, 3
 _BY_OUTCOME = {"all": SUCCESS, "partial": PARTIAL, "nothing": FAILURE}
+_BY_STATE = {"ok": SUCCESS, "partial": PARTIAL, "failed": FAILURE}
 
 QUERIES = {
     name: function
@@ -47,15 +51,22 @@ _ARGUMENTS = {
     "output": {"help": "folder of the datasets"},
     "statement": {"help": "SQL over the datasets, each of which is a view of its name"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "dataset": {"help": "name of a dataset"},
     "feed": {"choices": ("orders", "fees", "payments")},
     "--glossary": {"required": True, "help": "CSV or Parquet with term, kind and meaning"},
     "--export-headers": {"required": True, "help": "CSV or Parquet with header, report and column_name"},
-    "--run": {"action": "append", "default": [], "help": "only runs whose name starts so; may be repeated"},
+    "--run": {"action": "append", "default": [], "help": "only runs that start so, or store/run; may be repeated"},
+    "--current": {
+        "action": "append",
+        "default": [],
+        "metavar": "RUN",
+        "help": "a run just downloaded, by name or path, or 'latest'; failures elsewhere are notes; may be repeated",
+    },
     "--only": {"action": "append", "default": [], "choices": DECODED_REPORTS, "help": "only this report's files"},
     "--built-on": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default today"},
     "--unit-costs": {"help": "CSV or Parquet with store, sku and unit_cost"},
     "--report": {"choices": RECORD_REPORTS, "help": "build only this dataset"},
-    "--file": {"help": "use only this export, by relative path or name"},
+    "--file": {"help": "use only this export, by name, stem, relative or absolute path"},
     "--month": {"action": "append", "default": [], "metavar": "YYYY-MM", "help": "may be repeated; default all"},
     "--store": {"action": "append", "default": [], "help": "may be repeated; default all"},
     "--site": {"action": "append", "default": [], "help": "country code; may be repeated; default all"},
@@ -92,15 +103,25 @@ def _present(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _print_notes(notes: DataFrame) -> None:
+    for line in notes.sort(*notes.columns).toLocalIterator():
+        print(*line)
+
+
+def _failure_notes(plan: Close) -> DataFrame:
+    note = "concat(effect, ': ', source_file, ' (', failure, ')') AS note"
+    return plan.failed_downloads.selectExpr("period", "store", note)
+
+
 def _closing_status(plan: Close) -> int:
-    """Name each store that was left out and each failed check, and return the worst status in scope."""
+    """Name each store left out, each failed file and each failed check, and return the worst status in scope."""
     stores = stage(plan.status.stores)
     reasons = plan.usability.select("store", "period", "why_unusable")
     left_out = stores.where("written = 0").join(reasons, ["store", "period"], "left")
     left_out = left_out.selectExpr("period", "store", "concat('left out: ', coalesce(why_unusable, outcome)) AS note")
-    failed = plan.checks.where("outcome = 'failed'").selectExpr("period", "store", "concat(severity, ': ', check_key)")
-    for line in left_out.union(failed).sort("period", "store", "note").toLocalIterator():
-        print(*line)
+    figures = ", ".join(f"concat('{name}=', string({name}))" for name in EVIDENCE)
+    failed = plan.check_evidence.selectExpr("period", "store", f"concat_ws(' ', severity || ':', check_key, {figures})")
+    _print_notes(left_out.union(failed).union(_failure_notes(plan)))
     return stores.selectExpr(f"coalesce(max(status), {NOT_WRITTEN})").first()[0]
 
 
@@ -112,13 +133,39 @@ def _decode(spark: SparkSession, args: Namespace) -> int:
     return _BY_OUTCOME[outcome]
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> int:
+    """Decode only the runs that have come or changed since the input tables were last written."""
+    runs, outcome = decode.decode_new_runs(spark, args.downloads, args.tables, **_user_tables(spark, args))
+    print(f"Runs decoded: {len(runs)}. Files read: {outcome}")
+    return _BY_OUTCOME[outcome]
+
+
 def _build(spark: SparkSession, args: Namespace) -> int:
-    """Build the sales, invoice and credit-note datasets straight from Mexican workbooks."""
+    """Build the sales, invoice and credit-note datasets straight from Mexican workbooks. The last line is JSON."""
     glossary = FrameTables(spark, _user_tables(spark, args)).glossary
-    files = tree.read_files(spark, args.downloads)
-    result = build.build_from_workbooks(files, glossary, args.output, args.report, args.file)
-    print(f"Files read: {result.outcome}. Views: {', '.join(result.views) or 'none'}")
-    return _BY_OUTCOME[result.outcome]
+    files = DownloadTree(spark, args.downloads).files
+    summary = build.build_from_workbooks(files, glossary, args.output, args.report, args.file, args.current).summary()
+    for failed in summary["failures"]:
+        level, stream = ("error", sys.stderr) if failed["is_current"] else ("note", sys.stdout)
+        print(f"{level}: {failed['source_file']}: {failed['message']}", file=stream)
+    print(json.dumps(summary))
+    return _BY_STATE[summary["state"]]
+
+
+def _review(spark: SparkSession, args: Namespace) -> int:
+    """Write the accountant's review pack for each Mexican sales export, or for one."""
+    files = DownloadTree.of_runs(spark, args.downloads, args.run).files
+    packs = review.write_review_packs(files, args.output, args.file, **_user_tables(spark, args))
+    for failed in packs.failures.sort("source_file").toLocalIterator():
+        print(f"error: {failed.source_file}: {failed.message}", file=sys.stderr)
+    written = packs.exports.where("failed_bills = 0").count()
+    print(f"Packs written: {written}")
+    return FAILURE if not written else SUCCESS if packs.failures.isEmpty() else PARTIAL
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Write a dataset again in few files, after many small updates."""
+    Dataset(spark, args.output, args.dataset).compact()
 
 
 def _records(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +182,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over stored datasets."""
-    _present(build.run_sql(spark, args.output, args.statement), args)
+    _present(run_sql(spark, args.output, args.statement), args)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +195,6 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _close(spark: SparkSession, args: Namespace) -> int:
     """Close months, and write what each store earned with its checks."""
     plan = _scoped_close(spark, args)
-    plan.keep("checks")
     close.close_months(plan, args.output)
     return _closing_status(plan)
 
@@ -174,6 +220,8 @@ def _publish(spark: SparkSession, args: Namespace) -> int:
     plan = _scoped_close(spark, args)
     log = close.publish(plan, args.output, strict=not args.lenient)
     held_back = plan.scope.narrow(log.read()).where("decision <> 'published'").count()
+    held_back += plan.failed_downloads.where(f"effect = '{NOT_CLOSED}'").select("store", "period").distinct().count()
+    _print_notes(_failure_notes(plan))
     print(f"Closes held back: {held_back}")
     return PARTIAL if held_back else SUCCESS
 
@@ -211,7 +259,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "decode": (_decode, ("downloads", "tables", "--glossary", "--export-headers", "--unit-costs", "--run", "--only")),
-    "build": (_build, ("downloads", "output", "--glossary", "--report", "--file")),
+    "refresh": (_refresh, ("downloads", "tables", "--glossary", "--export-headers", "--unit-costs")),
+    "build": (_build, ("downloads", "output", "--glossary", "--report", "--file", "--current")),
+    "review": (_review, ("downloads", "output", "--glossary", "--export-headers", "--run", "--file")),
+    "compact": (_compact, ("output", "dataset")),
     "records": (_records, ("tables", "output")),
     "merge": (_merge, ("tables", "output", "--month", "--rows", "--save")),
     "sql": (_sql, ("output", "statement", "--rows", "--save")),

@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterable
+from datetime import datetime, timedelta
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+# SQL for the path of the file that a scanned row comes from, spelled as :meth:`Location.absolute` spells it.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
+
+def without_wildcards(path: str) -> str:
+    """A pattern for just this path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URLs that Spark has listed for a scan, with those of the empty files that it will not read."""
+    return _texts(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _texts(spark: SparkSession, array: JavaObject | None) -> list[str]:
+    """A Java array's items as text, fetched in one call rather than one each."""
+    if not array:
+        return []
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array).mkString("\0").split("\0")
 
 
 class Location:
     """A file or folder, addressed as Spark addresses it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._storage = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._storage.makeQualified(given)
 
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
     def absolute(self) -> str:
         """The path with its scheme, as file listings report it."""
-        return self._storage.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def children(self) -> list[str]:
         """The folder's entries in name order; none if the folder is absent."""
@@ -25,6 +52,36 @@ class Location:
             return []
         return sorted(entry.getPath().toString() for entry in self._storage.listStatus(self._path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The entries below the folder that fit a pattern with wildcards, as relative paths in name order."""
+        top = self.absolute().rstrip("/")
+        found = self._storage.globStatus(Location(self._spark, f"{without_wildcards(top)}/{pattern}")._path)
+        paths = found and getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(path[len(top) + 1 :] for path in _texts(self._spark, paths))
+
+    def modified_at(self) -> datetime:
+        """When the file was last written, in UTC."""
+        millis = self._storage.getFileStatus(self._path).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
+    def move(self, entries: Iterable[str], target: Location) -> None:
+        """Move entries below the folder to the same relative paths below another one. Absent ones are skipped.
+
+        Nothing is overwritten. A folder that is there already gains the files that it lacks, which also completes a
+        move that was cut short on storage that renames file by file.
+        """
+        for entry in entries:
+            source, destination = (folder._path.suffix(f"/{entry}") for folder in (self, target))
+            if not self._storage.exists(source):
+                continue
+            if not self._storage.exists(destination):
+                self._storage.mkdirs(destination.getParent())
+                if not self._storage.rename(source, destination):
+                    raise OSError(f"{source} could not be moved to {destination}")
+            elif self._storage.getFileStatus(source).isDirectory():
+                names = [child.getPath().getName() for child in self._storage.listStatus(source)]
+                self.move((f"{entry}/{name}" for name in names), target)
+
     def read_text(self) -> str:
         stream = self._storage.open(self._path)
         try:

@@ -36,10 +36,15 @@ def store_folder(path: str) -> str:
     return only(f"substring_index({path}, '/', 1)", f"contains({path}, '/')")
 
 
+def run_path(path: str) -> str:
+    """The first two folders, ``store/run_id``, or null without a second one."""
+    first_two = f"substring_index({path}, '/', 2)"
+    return only(first_two, f"{first_two} <> {path}")
+
+
 def run_folder(path: str) -> str:
     """The second folder, or null without one."""
-    first_two = f"substring_index({path}, '/', 2)"
-    return only(file_name(first_two), f"{first_two} <> {path}")
+    return file_name(run_path(path))
 
 
 def run_month(run_id: str) -> str:
@@ -78,6 +83,12 @@ def covered_days(name: str) -> tuple[str, str]:
     return only(first, f"{last} IS NOT NULL"), only(last, f"{first} IS NOT NULL")
 
 
+def ends(path: str, longer: str) -> str:
+    """A given path, which may be absolute, is this relative one or ends with it."""
+    return f"endswith({literal('/' + longer.rstrip('/'))}, concat('/', {path}))"
+
+
 def is_named(path: str, wanted: str) -> str:
-    """The file has this relative path, or this name."""
-    return f"({literal(wanted)} IN ({path}, {file_name(path)}))"
+    """The file has this name, with or without its extension, or this relative or absolute path."""
+    stem = extract(file_name(path), r"(?s)^(.+)\.")
+    return f"({literal(wanted)} IN ({file_name(path)}, {stem}) OR {ends(path, wanted)})"

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections import Counter
+from collections.abc import Collection, Iterable
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.sql import exprs, first_match, is_in, literal, lookup
+from cuadre.functions.sql import array, exprs, first_match, is_in, literal, lookup, named, only, with_computed
+from cuadre.operators.phrases import longest_phrases
+from cuadre.operators.skew import DEFAULT_MAX_GROUP_ROWS, LargeGroups, attach
+from cuadre.scratch import stage
 
-# The fee catalogue grows with use. Up to this many of its terms are looked up in an expression, and more by a join.
-MAX_INLINE_FEES = 200
-_CATALOGUE_KINDS = ("fee", "reversal")
+# These kinds grow with use. Up to so many of their terms are compiled into an expression, and more are joined.
+MAX_INLINE_TERMS = {"fee": 100, "reversal": 100, "phrase": 24}
+_FEES_PER_BLOCK = 100
+_NUMBERED_FEES = "ARRAY<STRUCT<fee_no: BIGINT, fee: STRING, bucket: STRING>>"
+# A glossary of so many entries is fetched in one go.
+_SMALL_GLOSSARY = 1000
 
 ORDER_BUCKETS = ("commission", "shipping", "returns")
 WAREHOUSE_BUCKETS = ("storage", "fulfillment", "penalty")
@@ -22,12 +29,14 @@ class Glossary:
     """Terms and their meanings, by kind.
 
     The platform's own wording (file markers, headers, statuses) is configuration and is compiled into expressions.
-    The fee catalogue may have any size: it stays in its ``table``, and no plan of the close grows with it.
+    Fee names and phrases may be any number: the ``joined`` kinds stay in their ``table``, and no plan grows with them.
     """
 
-    def __init__(self, entries: Iterable[tuple[str, str, str]], table: DataFrame | None = None, joined: bool = False):
+    def __init__(
+        self, entries: Iterable[tuple[str, str, str]], table: DataFrame | None = None, joined: Collection[str] = ()
+    ):
         self._table = table
-        self._joined_kinds = _CATALOGUE_KINDS if joined else ()
+        self._joined_kinds = joined
         self._meanings: dict[str, dict[str, str]] = {}
         for term, kind, meaning in sorted(entries):
             self._meanings.setdefault(kind, {})[term] = meaning
@@ -35,10 +44,13 @@ class Glossary:
     @classmethod
     def load(cls, table: DataFrame) -> Glossary:
         """Read a table of ``term``, ``kind`` and ``meaning``."""
-        table, in_catalogue = table.select("term", "kind", "meaning"), is_in("kind", _CATALOGUE_KINDS)
-        entries = table.where(f"NOT {in_catalogue}").union(table.where(in_catalogue).limit(MAX_INLINE_FEES + 1))
-        entries = entries.collect()
-        return cls(entries, table, joined=sum(entry.kind in _CATALOGUE_KINDS for entry in entries) > MAX_INLINE_FEES)
+        table = table.select("term", "kind", "meaning")
+        samples = (table.where(f"kind = '{kind}'").limit(most + 1) for kind, most in MAX_INLINE_TERMS.items())
+        entries = table.take(_SMALL_GLOSSARY + 1)
+        if len(entries) > _SMALL_GLOSSARY:
+            entries = reduce(DataFrame.union, samples, table.where(f"NOT {is_in('kind', MAX_INLINE_TERMS)}")).collect()
+        sizes = Counter(entry.kind for entry in entries)
+        return cls(entries, table, joined=[kind for kind, most in MAX_INLINE_TERMS.items() if sizes[kind] > most])
 
     def terms(self, kind: str) -> dict[str, str]:
         """Term to meaning, in code point order."""
@@ -64,18 +76,48 @@ class Glossary:
         longest_first = sorted(self.terms(kind).items(), key=lambda entry: -len(entry[0]))
         return first_match({f"contains({text}, {literal(term)})": meaning for term, meaning in longest_first}, default)
 
-    def each_bill_fee(self) -> Column:
-        """Repeats a row for each ``fee`` that is charged to the account, with its ``bucket`` and ``fee_no`` from 1."""
-        fees = "sort_array(collect_list(struct(term, meaning)))"
-        numbered = f"transform({fees}, (fee, i) -> struct(i + 1 AS fee_no, fee.term AS fee, fee.meaning AS bucket))"
-        return F.inline(self._bill_fees().selectExpr(numbered).scalar())
+    def with_longest_inside(
+        self, rows: DataFrame, kind: str, column: str, wording: str, name: str, default: str | None = None
+    ) -> DataFrame:
+        """Add that meaning for the ``wording`` of a column, which is SQL over it; null where the column is null.
+
+        Many terms are matched by a join, once for each distinct value of the column.
+        """
+        if kind not in self._joined_kinds:
+            meaning = only(self.longest_inside(kind, "wording", default), "wording IS NOT NULL")
+            return with_computed(rows, "wording", wording).withColumn(name, F.expr(meaning)).drop("wording")
+        values = stage(rows.select(column).dropna().distinct().withColumn("text", F.expr(wording)))
+        found = longest_phrases(values.select("text").distinct(), self.rows(kind))
+        meanings = values.join(found, "text", "left").selectExpr(column, f"nvl(meaning, {literal(default)}) AS {name}")
+        return attach(rows, stage(meanings), [column])
+
+    def with_each_bill_fee(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``fee`` that is charged to the account, with its ``bucket`` and ``fee_no`` from 1.
+
+        A large catalogue is joined in blocks of a fixed size, so no row or task ever holds all of it.
+        """
+        if "fee" not in self._joined_kinds:
+            fees = array(f"({n}L, {literal(fee)}, {literal(bucket)})" for n, (fee, bucket) in self._inline_bill_fees)
+            return rows.selectExpr("*", f"inline(CAST({fees} AS {_NUMBERED_FEES}))")
+        last_block = max(self.bill_fee_count - 1, 0) // _FEES_PER_BLOCK
+        asking = rows.selectExpr("*", f"explode(sequence(0L, {last_block})) AS fee_block")
+        return attach(asking, self._bill_fee_blocks, ["fee_block"], "inner").selectExpr(*rows.columns, "inline(fees)")
 
     @cached_property
     def bill_fee_count(self) -> int:
         """How many fees are charged to the account rather than to an order."""
-        if self._joined_kinds:
-            return self._bill_fees().count()
-        return sum(bucket not in ORDER_BUCKETS for bucket in self.terms("fee").values())
+        return self._bill_fees().count() if "fee" in self._joined_kinds else len(self._inline_bill_fees)
+
+    @cached_property
+    def _inline_bill_fees(self) -> list[tuple[int, tuple[str, str]]]:
+        return list(enumerate((entry for entry in self.terms("fee").items() if entry[1] not in ORDER_BUCKETS), 1))
+
+    @cached_property
+    def _bill_fee_blocks(self) -> DataFrame:
+        fees = self._bill_fees().selectExpr("0 AS catalogue", "term AS fee", "meaning AS bucket")
+        numbered = LargeGroups(DEFAULT_MAX_GROUP_ROWS).number(fees, ["catalogue"], ["fee"], "fee_no")
+        blocks = numbered.groupBy(*named(fee_block=f"(fee_no - 1) DIV {_FEES_PER_BLOCK}"))
+        return stage(blocks.agg(*named(fees="collect_list(struct(fee_no, fee, bucket))")))
 
     def _bill_fees(self) -> DataFrame:
         return self.rows("fee").where(f"NOT {is_in('meaning', ORDER_BUCKETS)}")

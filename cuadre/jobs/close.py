@@ -64,15 +64,32 @@ def report_unusable(close: Selection, output: str) -> Dataset:
     return dataset
 
 
+def _write_by_month(close: Close, output: str, name: str) -> None:
+    _replace(close, Dataset(close.spark, output, name, ["period"]), getattr(close, name), MONTH)
+
+
+def _write_failed_downloads(close: Close, output: str) -> None:
+    if close.may_have_failures:
+        _write_by_month(close, output, "failed_downloads")
+
+
 def close_months(close: Close, output: str) -> Dataset:
-    """Write a JSON record of what each close earned, with its checks beside it. Other store-months stay as they are."""
+    """Write a JSON record of what each close earned. Other store-months stay as they are.
+
+    Beside it go the checks, the evidence of those that failed, and the unreadable files that bear on any month.
+    """
+
+    def write_checks() -> None:
+        close.keep("checks")
+        concurrently(close.spark, *(partial(_write_by_month, close, output, n) for n in ("checks", "check_evidence")))
+
     metrics = Dataset(close.spark, output, "metrics", ["period"], file_format="json")
-    checks = Dataset(close.spark, output, "checks", ["period"])
     concurrently(
         close.spark,
         lambda: _replace(close, metrics, close.metrics, MONTH),
-        lambda: _replace(close, checks, close.checks, MONTH),
-        lambda: report_unusable(close, output),
+        write_checks,
+        partial(_write_failed_downloads, close, output),
+        partial(report_unusable, close, output),
     )
     return metrics
 
@@ -138,5 +155,6 @@ def publish(close: Close, output: str, strict: bool = True) -> Dataset:
         close.spark,
         partial(combined.upsert, countries, COUNTRY_MONTH),
         partial(_replace, close, log, decisions, COUNTRY_MONTH),
+        partial(_write_failed_downloads, close, output),
     )
     return log

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.functions import paths
 from cuadre.functions.numbers import loose_amount, money, total
@@ -16,10 +16,12 @@ from cuadre.scratch import stage
 from cuadre.session import concurrently
 from cuadre.sources import feeds
 from cuadre.sources.datasets import Dataset
-from cuadre.sources.tables import Tables
+from cuadre.sources.tables import FrameTables, Tables
+from cuadre.sources.tree import DownloadTree
 from cuadre.sources.workbooks import ingest_outcome
 
 _FILE = (RUN_MONTH, "source_file")
+_LISTING = "export_files.parquet"
 
 
 def _with_run_month(rows: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def decode_downloads(tables: DownloadTables, output: str) -> str:
     earlier run stay if none are given now. Returns ``all``, ``partial`` or ``nothing`` for the files that were read.
     """
     spark, exports = tables.spark, tables.exports
-    listing = Dataset(spark, output, "export_files.parquet", [RUN_MONTH])
+    listing = Dataset(spark, output, _LISTING, [RUN_MONTH])
     replaced = None
     if tables.runs or tables.reports:
         # A file that was listed before and has since left the tree is replaced by nothing.
@@ -67,6 +69,19 @@ def decode_downloads(tables: DownloadTables, output: str) -> str:
     return ingest_outcome(exports.verdicts)
 
 
+def decode_new_runs(spark: SparkSession, root: str, output: str, **given: DataFrame) -> tuple[list[str], str]:
+    """Decode just the runs that have come or changed since the stored listing, and return them with the outcome.
+
+    Of the stored runs only each store's newest is looked into again; name an older one to have it decoded anew. A run
+    enters the listing only after its rows, so one whose decoding was cut short still counts as new.
+    """
+    listing = Dataset(spark, output, _LISTING)
+    earlier = listing.read() if listing.exists() else FrameTables(spark, {})["export_files"]
+    downloads = DownloadTree.since(root, earlier)
+    runs = downloads.changed_runs(earlier)
+    return runs, decode_downloads(DownloadTables.from_tree(downloads, runs, **given), output) if runs else "all"
+
+
 def file_totals(verdicts: DataFrame, written: Tables) -> DataFrame:
     """Beside each verdict, the ``row_count`` and ``amount`` that the written tables hold of its file."""
     amounts = (

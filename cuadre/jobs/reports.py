@@ -36,11 +36,13 @@ def _notes(close: Close) -> dict[str, CountryTable]:
     sums = ("gmv", "contribution", "payout", *counts)
     basis = side_by_side(close.dated_closes, close.earnings, checks.groupBy(*CLOSE).agg(*named(**counts))).selectExpr(
         *CLOSE,
-        *("tier", "window_start", "cycle_day", "usable", "why_unusable", "incomplete_files", "failed_files"),
+        *("tier", "window_start", "cycle_day", "usable", "why_unusable"),
+        *("incomplete_files", "failed_files", "lost_run"),
         f"{site_rule('currency')} AS currency",
         *sums,
     )
-    lists = _per_store(checks=checks, bills=close.cycles)
+    failures = {"failed_downloads": close.failed_downloads} if close.may_have_failures else {}
+    lists = _per_store(checks=checks, bills=close.cycles, **failures)
     return {"basis": CountryTable(basis, summed(["currency"], sums)), "status": status, **lists}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cuadre.functions.dates import month_of
 from cuadre.functions.numbers import loose_amount, loose_count, loose_rate
 from cuadre.functions.paths import seller_id
-from cuadre.functions.sql import exprs, only, with_computed
+from cuadre.functions.sql import exprs
 from cuadre.functions.text import canonical_id, clean_text, collapsed, folded
 from cuadre.glossary import Glossary
 
@@ -47,12 +47,15 @@ def tidy_charges(charge_rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
-    """Tidy the charges and add a fee category.
+def with_category(charges: DataFrame, glossary: Glossary) -> DataFrame:
+    """Add the fee category of tidied charges.
 
     The category comes from the longest glossary phrase in the description, whatever its case and accents,
     so a reversal's phrase beats the fee's phrase inside it.
     """
-    category = only(glossary.longest_inside("phrase", "wording", "other"), "wording IS NOT NULL")
-    worded = with_computed(tidy_charges(charge_rows), "wording", collapsed(folded("detail")))
-    return worded.withColumns(exprs(category=category)).drop("wording")
+    return glossary.with_longest_inside(charges, "phrase", "detail", collapsed(folded("detail")), "category", "other")
+
+
+def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
+    """Tidy the charges and add their fee category."""
+    return with_category(tidy_charges(charge_rows), glossary)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_start
-from cuadre.functions.numbers import ratio
+from cuadre.functions.numbers import money, ratio
 from cuadre.functions.sql import array, exprs, first_match, literal, lookup, named, only, record
 from cuadre.keys import CLOSE, COUNTRY_MONTH
 from cuadre.operators.close.billing import BILLS_OF_MONTH
@@ -26,74 +26,151 @@ STORE_USABLE, INCOMPLETE_EXPORT = "store_usable", "ventas_incomplete"
 # How a month-end run ends: all is well; results are written but need a look; some results are not written.
 CLEAN, NEEDS_A_LOOK, NOT_WRITTEN = 0, 1, 2
 
+# What a check can show: two amounts and their difference, that as a share of sales, the limits on the share or else on
+# the difference, the tax in the cash feed, how many rows, files or days offend, and the months of absent bills.
+EVIDENCE = {
+    **dict.fromkeys(("amount", "compared", "difference"), "DECIMAL(18,2)"),
+    **dict.fromkeys(("rate", "low_limit", "high_limit"), "DOUBLE"),
+    "feed_tax": "DECIMAL(18,2)",
+    "items": "BIGINT",
+    "missing_bills": "ARRAY<STRING>",
+}
+
 
 @dataclass(frozen=True)
 class Check:
-    """A named test of a close's figures. The conditions are SQL."""
+    """A named test of a close's figures, and those of them that it ``shows`` as evidence. All are SQL."""
 
     key: str
     severity: str
     passes: str
+    shows: Mapping[str, str] = field(default_factory=dict)
     skipped: str = "false"
     applies: str = "true"
 
 
+def _against(amount: str, compared: str = "0", tolerance: str | None = None, **more: str) -> dict[str, str]:
+    limits = {"low_limit": f"-{site_rule(tolerance)}", "high_limit": site_rule(tolerance)} if tolerance else {}
+    return {"amount": amount, "compared": compared, "difference": money(f"{amount} - ({compared})"), **limits, **more}
+
+
+def _as_rate(amount: str, compared: str, low: float, high: float, **more: str) -> dict[str, str]:
+    rate = ratio(f"{amount} - {compared}", "gmv")
+    return _against(amount, compared, rate=rate, low_limit=str(low), high_limit=str(high), **more)
+
+
+def _finding(key: str, severity: str, applies: str, items: str) -> Check:
+    """A check that appears only as a failure."""
+    return Check(key, severity, "false", {"items": items}, applies=applies)
+
+
+def _none_of(key: str, severity: str, items: str, amount: str) -> Check:
+    return Check(key, severity, f"{items} = 0", _against(amount, items=items))
+
+
+def _cross_check(key: str, outcome: str, amount: str, compared: str) -> Check:
+    shows = _against(amount, compared, "total_tolerance")
+    return Check(key, ERROR, f"{outcome} = 'passed'", shows, skipped=f"{outcome} = 'skipped'")
+
+
 _WITHHOLDS = site_rule("withholds_tax")
-_HAS_ITS_BILLS = f"size(array_except({BILLS_OF_MONTH}, invoice_months)) = 0"
+_MISSING_BILLS = f"array_except({BILLS_OF_MONTH}, invoice_months)"
+_DAYS_LATE = f"datediff(window_start, {month_start('period')})"
 
 INPUT_CHECKS = (
-    Check(STORE_USABLE, ERROR, passes="false", applies="NOT usable"),
-    Check(INCOMPLETE_EXPORT, WARNING, passes="false", applies="incomplete_files > 0"),
-    Check("files_readable", ERROR, passes="false", applies="failed_files > 0"),
-    Check("billing_present", ERROR, f"charges > 0 AND (cycle_day = 1 OR {_HAS_ITS_BILLS})"),
-    Check("sales_window", ERROR, f"window_start <= {month_start('period')}", applies="window_start IS NOT NULL"),
+    _finding(STORE_USABLE, ERROR, "NOT usable", "export_rows"),
+    _finding(INCOMPLETE_EXPORT, WARNING, "incomplete_files > 0", "incomplete_files"),
+    _finding("files_readable", ERROR, "failed_files > lost_files", "failed_files - lost_files"),
+    _finding("best_run_readable", ERROR, "lost_run IS NOT NULL", "lost_files"),
+    Check(
+        "billing_present",
+        ERROR,
+        f"charges > 0 AND (cycle_day = 1 OR size({_MISSING_BILLS}) = 0)",
+        {"items": "charges", "missing_bills": _MISSING_BILLS},
+    ),
+    Check("sales_window", ERROR, f"{_DAYS_LATE} <= 0", {"items": _DAYS_LATE}, applies="window_start IS NOT NULL"),
     Check("sales_window", WARNING, passes="false", skipped="true", applies="window_start IS NULL"),
 )
 
 MONEY_CHECKS = (
-    Check("bridge_a", ERROR, within("order_tolerance", "residual")),
-    Check("bridge_b", ERROR, "payment_outcome = 'passed'", skipped="payment_outcome = 'skipped'"),
-    Check("cargos_full", ERROR, "warehouse_outcome = 'passed'", skipped="warehouse_outcome = 'skipped'"),
-    Check("fee_catalog", ERROR, "unregistered_charges = 0"),
-    Check("tax_rate", ERROR, f"withheld_rate BETWEEN {MIN_WITHHOLDING} AND {MAX_WITHHOLDING}", applies=_WITHHOLDS),
+    Check(
+        "bridge_a",
+        ERROR,
+        within("order_tolerance", "residual"),
+        _against("payout", "payout - residual", "order_tolerance"),
+    ),
+    _cross_check("bridge_b", "payment_outcome", "payable", "paid"),
+    _cross_check("cargos_full", "warehouse_outcome", "warehouse_reported", "warehouse"),
+    _none_of("fee_catalog", ERROR, "unregistered_names", "billed_unclassified"),
+    Check(
+        "tax_rate",
+        ERROR,
+        f"withheld_rate BETWEEN {MIN_WITHHOLDING} AND {MAX_WITHHOLDING}",
+        _as_rate("fee_and_tax", "commission", MIN_WITHHOLDING, MAX_WITHHOLDING),
+        applies=_WITHHOLDS,
+    ),
     Check(
         "no_withholding",
         ERROR,
         f"abs({ratio('withheld - return_fee', 'gmv')}) <= {NO_WITHHOLDING_MARGIN}"
         f" AND {within('total_tolerance', 'coalesce(feed_tax, 0)')}",
+        _as_rate("withheld", "return_fee", -NO_WITHHOLDING_MARGIN, NO_WITHHOLDING_MARGIN, feed_tax="feed_tax"),
         applies=f"NOT {_WITHHOLDS}",
     ),
-    Check("cn_orphan", ERROR, "orphans = 0"),
-    Check("cn_unreversed", ERROR, "unreversed = 0"),
-    Check("bill_block_balance", WARNING, within("total_tolerance", "unknown_bill")),
-    Check("mp_settlement", WARNING, "cash_differing = 0", skipped="cash_differing + cash_agreeing = 0"),
-    Check("cn_partial", WARNING, "partial_refunds = 0"),
+    _none_of("cn_orphan", ERROR, "orphans", "orphan_amount"),
+    _none_of("cn_unreversed", ERROR, "unreversed", "unreversed_amount"),
+    Check(
+        "bill_block_balance",
+        WARNING,
+        within("total_tolerance", "unknown_bill"),
+        _against("unknown_bill", tolerance="total_tolerance"),
+    ),
+    Check(
+        "mp_settlement",
+        WARNING,
+        "cash_differing = 0",
+        _against("cash_received", "cash_expected", items="cash_differing"),
+        skipped="cash_differing + cash_agreeing = 0",
+    ),
+    _none_of("cn_partial", WARNING, "partial_refunds", "partial_adj"),
 )
 
 
 def run_checks(figures: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per close and check that applies to it: ``passed``, ``failed``, or ``skipped`` for lack of a report."""
-    rows = (
-        record(
+    """One row per close and check that applies to it: ``passed``, ``failed``, or ``skipped`` for lack of a report.
+
+    The struct ``evidence`` has the check's :data:`EVIDENCE`.
+    """
+
+    def row(check: Check) -> str:
+        shown = {name: f"CAST({check.shows.get(name, 'NULL')} AS {kind})" for name, kind in EVIDENCE.items()}
+        return record(
             check_key=literal(check.key),
             severity=literal(check.severity),
             outcome=f"CASE WHEN {check.skipped} THEN 'skipped' WHEN {check.passes} THEN 'passed' ELSE 'failed' END",
+            evidence=record(**shown),
             applies=check.applies,
         )
-        for check in checks
-    )
-    return figures.selectExpr(*CLOSE, f"inline({array(rows)})").where("applies").drop("applies")
+
+    return figures.selectExpr(*CLOSE, f"inline({array(map(row, checks))})").where("applies").drop("applies")
+
+
+def _failures(checks: DataFrame) -> DataFrame:
+    """The failed checks. An unusable store has that one alone, as the rest follows from it."""
+    unusable = f"bool_or(check_key = '{STORE_USABLE}') OVER (PARTITION BY store, period)"
+    failed = checks.where("outcome = 'failed'").withColumns(exprs(unusable=unusable))
+    return failed.where(f"check_key = '{STORE_USABLE}' OR NOT unusable")
+
+
+def check_evidence(checks: DataFrame) -> DataFrame:
+    """Each failed check once, with the figures that a reader needs to see what is wrong and by how much."""
+    return _failures(checks).select(*CLOSE, "check_key", "severity", "evidence.*")
 
 
 def check_rollup(checks: DataFrame) -> DataFrame:
-    """Which stores failed each check. An unusable store is listed for that alone, as the rest follows from it."""
-    return (
-        checks.where("outcome = 'failed'")
-        .withColumns(exprs(unusable=f"bool_or(check_key = '{STORE_USABLE}') OVER (PARTITION BY store, period)"))
-        .where(f"check_key = '{STORE_USABLE}' OR NOT unusable")
-        .groupBy(*COUNTRY_MONTH, "severity", "check_key")
-        .agg(*named(store_count="count(*)", stores="sort_array(collect_list(store))"))
-    )
+    """Which stores failed each check."""
+    by_check = _failures(checks).groupBy(*COUNTRY_MONTH, "severity", "check_key")
+    return by_check.agg(*named(store_count="count(*)", stores="sort_array(collect_list(store))"))
 
 
 def publish_gate(checks: DataFrame, strict: bool = True) -> DataFrame:

@@ -85,7 +85,6 @@ def bill_metrics(month_charges: DataFrame, closes: DataFrame) -> DataFrame:
         unknown_bill=of_account("NOT fee_level <=> 'bill'"),
         unknown_order=total("amount", f"sold_at IS NOT NULL AND {_UNREGISTERED}"),
         **{f"billed_{bucket}": total("amount", f"bucket = '{bucket}'") for bucket in (*ORDER_BUCKETS, UNCLASSIFIED)},
-        unregistered_charges=f"count_if({_UNREGISTERED})",
         receipts_only="count_if(startswith(invoice_no, 'B')) > 0 AND count_if(startswith(invoice_no, 'F')) = 0",
     )
 
@@ -97,7 +96,7 @@ def account_fees(month_charges: DataFrame, closes: DataFrame, glossary: Glossary
     """
     charged = month_charges.where("fee_level = 'bill'").select(*CLOSE, "fee", "bucket", "sold_at", "amount")
     return (
-        charged.unionByName(closes.select(*CLOSE, glossary.each_bill_fee()), allowMissingColumns=True)
+        charged.unionByName(glossary.with_each_bill_fee(closes.select(*CLOSE)), allowMissingColumns=True)
         .groupBy(*CLOSE, "fee", "bucket")
         .agg(*named(fee_no="max(fee_no)", billed=total("amount"), amount=total("amount", "sold_at IS NULL")))
     )

@@ -92,7 +92,7 @@ def sales_usability(sales: DataFrame, closes: DataFrame) -> DataFrame:
     """
     usable = "(count(row_index) = 0 OR count(sold_at) > 0)"
     why = only("IF(bool_or(has_date_cell), 'unreadable_dates', 'no_date_column')", f"NOT {usable}")
-    return per_close(closes, sales, usable=usable, why_unusable=why)
+    return per_close(closes, sales, usable=usable, why_unusable=why, export_rows="count(row_index)")
 
 
 def coupon_denominations(month_sales: DataFrame) -> DataFrame:

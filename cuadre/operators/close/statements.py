@@ -80,6 +80,7 @@ def metrics_records(figures: DataFrame, fees: DataFrame) -> DataFrame:
         "map_from_entries(coalesce(entries, array())) AS account_fees",
         "incomplete_files > 0 AS incomplete",
         "failed_files",
+        "lost_run",
     )
 
 
@@ -135,7 +136,7 @@ def profit_and_loss(figures: DataFrame, fees: DataFrame, fee_count: int) -> Coun
     )
     heading = (*COUNTRY_MONTH, "store", "gmv")
     fee_lines = fees.join(figures.select(*CLOSE, "gmv"), list(CLOSE)).selectExpr(
-        *heading, f"{above_fees} + fee_no", "fee", "-amount", "-billed"
+        *heading, f"CAST({above_fees} + fee_no AS INT)", "fee", "-amount", "-billed"
     )
     lines = figures.selectExpr(*heading, f"inline({array(rows)})").union(fee_lines)
     derived = {"gmv_share": ratio("order_basis", "gmv"), "difference": money("billed_basis - order_basis")}

@@ -54,7 +54,8 @@ def review_lists(checked: DataFrame, source: DataFrame) -> DataFrame:
     memberships = array(only(literal(name), condition) for name, condition in _REVIEW_LISTS.items())
     listed = checked.selectExpr(
         *ORIGIN,
-        *("order_id", "sold_at", "total", "difference", "exclusion_reason", "package_id", "package_note"),
+        *("order_id", "sku", "status", "sold_at", "revenue", "total", "difference"),
+        *("exclusion_reason", "package_id", "package_note"),
         f"explode({memberships}) AS list_name",
     ).where("list_name IS NOT NULL")
     order = [

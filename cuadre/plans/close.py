@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cuadre.functions.numbers import total
 from cuadre.functions.sql import exprs, only
 from cuadre.keys import CLOSE, RUN
 from cuadre.lazy import step
@@ -59,7 +60,7 @@ class Close(Analysis):
     @step
     def warehouse_figures(self) -> DataFrame:
         figures = ("missing_bills AS missing_warehouse_reports", "outcome AS warehouse_outcome")
-        return self.warehouse_fee_totals.selectExpr(*CLOSE, *figures)
+        return self.warehouse_fee_totals.selectExpr(*CLOSE, "reported AS warehouse_reported", *figures)
 
     @step
     def storage_figures(self) -> DataFrame:
@@ -68,27 +69,33 @@ class Close(Analysis):
     @step
     def cash_figures(self) -> DataFrame:
         outcomes = {"cash_differing": "count_if(outcome = 'differ')", "cash_agreeing": "count_if(outcome = 'agree')"}
-        return side_by_side(per_close(self.closes, self.reconciled, **outcomes), self.feed_tax)
+        compared = "outcome IN ('agree', 'differ')"
+        sums = {"cash_received": total("cash", compared), "cash_expected": total("payout", compared)}
+        return side_by_side(per_close(self.closes, self.reconciled, **outcomes, **sums), self.feed_tax)
 
     @step
     def audit_figures(self) -> DataFrame:
-        orphans = per_close(self.closes, self.orphan_charges, orphans="count(amount)")
-        return side_by_side(orphans, per_close(self.closes, self.unreversed_cancellations, unreversed="count(amount)"))
+        orphans = per_close(self.closes, self.orphan_charges, orphans="count(amount)", orphan_amount=total("amount"))
+        unreversed = {"unreversed": "count(amount)", "unreversed_amount": total("amount")}
+        return side_by_side(orphans, per_close(self.closes, self.unreversed_cancellations, **unreversed))
 
     @step
-    def upkeep_figures(self) -> DataFrame:
-        """What the seller has to maintain: the glossary, the unit costs, and returned stock awaiting pickup."""
-        names = per_close(
+    def fee_name_figures(self) -> DataFrame:
+        return per_close(
             self.closes,
             self.unknown_fees,
             unregistered_names="count_if(finding = 'unregistered')",
             misplaced_names="count_if(finding <> 'unregistered')",
         )
+
+    @step
+    def upkeep_figures(self) -> DataFrame:
+        """What the seller has to maintain: the glossary, the unit costs, and returned stock awaiting pickup."""
         skus = products.with_unit_cost(self.month_sales.select(*CLOSE, "sku").distinct(), self.table("unit_costs"))
         uncosted = per_close(self.closes, skus.where("unit_cost IS NULL"), uncosted_skus="count(sku)")
         share = only("share", f"grouped_by = 'result' AND label = '{returns.AWAITING_PICKUP}'")
         pickups = per_close(self.closes, self.inspection_summary, pickup_share=f"max({share})")
-        return side_by_side(names, uncosted, pickups)
+        return side_by_side(self.fee_name_figures, uncosted, pickups)
 
     @step
     def trend_figures(self) -> DataFrame:
@@ -101,13 +108,20 @@ class Close(Analysis):
 
     @step
     def money_checks(self) -> DataFrame:
-        figures = self._figures("earnings", "payment_figures", "warehouse_figures", "cash_figures", "audit_figures")
+        figures = self._figures(
+            "earnings", "payment_figures", "warehouse_figures", "cash_figures", "audit_figures", "fee_name_figures"
+        )
         return checks.run_checks(figures, checks.MONEY_CHECKS)
 
     @step
     def checks(self) -> DataFrame:
         return self.money_checks.unionByName(self.input_checks)
 
+    @step
+    def check_evidence(self) -> DataFrame:
+        self.keep("checks")
+        return checks.check_evidence(self.checks)
+
     @step
     def metrics(self) -> DataFrame:
         """The record that is stored for each usable close."""

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from cuadre.functions.paths import run_month
-from cuadre.functions.sql import is_in
+from cuadre.functions.sql import exprs, is_in, literal
 from cuadre.keys import MONTH, RUN_MONTH
 from cuadre.lazy import Steps, step
-from cuadre.operators.close import billing, selection
+from cuadre.operators.close import billing, provenance, selection
 from cuadre.scratch import stage
 from cuadre.sources import catalog
 from cuadre.sources.tables import Tables
@@ -52,10 +52,15 @@ class Selection(Steps):
         return [row[0] for row in self.closes.selectExpr(run_month("run_id")).distinct().collect()]
 
     @step
-    def files(self) -> DataFrame:
-        """Every file with what its path and its notices say, manifests and strays included."""
+    def downloaded(self) -> DataFrame:
+        """Every file with what its path and its notices say, failed ones, manifests and strays included."""
         described = catalog.describe_files(self.tables["export_files"], self.tables.glossary)
-        return catalog.with_notices(catalog.discount_failures(described))
+        return catalog.with_notices(catalog.with_losses(described))
+
+    @step
+    def files(self) -> DataFrame:
+        """The same, with the failed ones counting as no report."""
+        return catalog.discount_failures(self.downloaded)
 
     @step
     def exports(self) -> DataFrame:
@@ -82,10 +87,31 @@ class Selection(Steps):
         """The store-months whose stored results a job replaces: its closes, and those that can be closed no more."""
         return stage(self.closes.select(*MONTH, "site").unionByName(self.stranded_months))
 
+    @step
+    def may_have_failures(self) -> bool:
+        """Whether the listing has verdicts. One that was not made by decoding its files has none."""
+        return "failure" in self.tables["export_files"].columns
+
+    @step
+    def chosen_runs(self) -> DataFrame:
+        """The run of each store and month in scope, whatever its country."""
+        return stage(replace(self.scope, sites=()).narrow(selection.select_runs(self.runs)))
+
+    @step
+    def failed_downloads(self) -> DataFrame:
+        best = self.chosen_runs
+        if self.may_have_failures:
+            best = selection.select_runs(catalog.runs(self.downloaded))
+        return self.scope.narrow(provenance.failed_downloads(self.downloaded, self.chosen_runs, best))
+
     @step
     def closes(self) -> DataFrame:
-        """One row per close in scope. Nearly every step joins it, so it is always staged."""
-        return stage(self.scope.narrow(selection.select_runs(self.runs)))
+        """One row per close in scope, with any better run that it lost. Nearly every step joins it, so it is staged."""
+        chosen = self.scope.narrow(self.chosen_runs)
+        if not self.may_have_failures:
+            return chosen.withColumns(exprs(lost_run=literal(None), lost_files="0L"))
+        self.keep("failed_downloads")
+        return stage(provenance.with_lost_run(chosen, self.failed_downloads))
 
     @step
     def dated_closes(self) -> DataFrame:

@@ -59,6 +59,10 @@ class Validation(Steps):
     def invoices(self) -> DataFrame:
         return clean_charges(self.invoice_rows, self.tables.glossary)
 
+    @step
+    def credit_notes(self) -> DataFrame:
+        return clean_charges(self.tables["charge_rows"].where(f"doc = '{CREDIT_NOTE}'"), self.tables.glossary)
+
     @step
     def control_totals(self) -> DataFrame:
         return controls.control_totals(clean_sales(self.source), self.checked)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.plans.close import Close
-from cuadre.sources.tables import ParquetTables
+from cuadre.plans.downloads import USER_DICTIONARIES, DownloadTables
+from cuadre.sources.schemas import SCHEMAS
+from cuadre.sources.tables import ParquetTables, Tables
 
 
 def close_of(spark: SparkSession, data_dir: str) -> Close:
@@ -13,6 +15,24 @@ def close_of(spark: SparkSession, data_dir: str) -> Close:
     return Close(ParquetTables(spark, data_dir))
 
 
+def dictionaries(tables: Tables) -> dict[str, DataFrame]:
+    """The user's dictionaries by name."""
+    return {name: tables[name] for name in USER_DICTIONARIES}
+
+
+def undecoded_files(tables: Tables) -> DataFrame:
+    """The undecoded files of both tables as one tree. Where both have a path, ``download_files`` wins."""
+    whole_runs = tables["download_files"].select(*SCHEMAS["workbooks"].names)
+    others = tables["workbooks"].join(whole_runs, "source_file", "left_anti")
+    return whole_runs.union(others.select(*whole_runs.columns))
+
+
+def downloads_of(spark: SparkSession, data_dir: str, *reports: str) -> DownloadTables:
+    """The input tables as they are decoded from that tree, or from just some of its reports."""
+    tables = ParquetTables(spark, data_dir)
+    return DownloadTables(undecoded_files(tables), reports=reports, **dictionaries(tables))
+
+
 def columns(frame: DataFrame, names: str) -> DataFrame:
     """The named columns, given as one text separated by white space."""
     return frame.selectExpr(*names.split())

@@ -11,25 +11,15 @@ from cuadre.jobs import decode
 from cuadre.jobs.build import screen_workbooks
 from cuadre.operators.charges import tidy_charges
 from cuadre.operators.sales import clean_sales, with_delivery_and_margin
-from cuadre.plans.downloads import DECODED_REPORTS, MAIN_SHEETS, USER_DICTIONARIES, DownloadTables
+from cuadre.plans.downloads import DECODED_REPORTS, MAIN_SHEETS
 from cuadre.plans.workbooks import Exports, Sheets
-from cuadre.queries.common import close_of, columns
+from cuadre.queries.common import close_of, columns, downloads_of
 from cuadre.scratch import new_folder
 from cuadre.sources import feeds, sheets, workbooks
 from cuadre.sources.catalog import with_notices
-from cuadre.sources.schemas import SCHEMAS
 from cuadre.sources.tables import ParquetTables
 
 
-def _downloads(spark: SparkSession, data_dir: str, *reports: str) -> DownloadTables:
-    """The undecoded files of both tables as one tree. Where both have a path, ``download_files`` wins."""
-    tables = ParquetTables(spark, data_dir)
-    whole_runs = tables["download_files"].select(*SCHEMAS["workbooks"].names)
-    others = tables["workbooks"].join(whole_runs, "source_file", "left_anti").select(*whole_runs.columns)
-    dictionaries = {name: tables[name] for name in USER_DICTIONARIES}
-    return DownloadTables(whole_runs.union(others), reports=reports, **dictionaries)
-
-
 def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded export with its report type, seller, period and notices; unrecognised ones too."""
     return columns(
@@ -93,7 +83,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all downloads into the input tables, and give each file's verdict and control totals as written."""
-    tables, output = _downloads(spark, data_dir), new_folder(spark, "decoded")
+    tables, output = downloads_of(spark, data_dir), new_folder(spark, "decoded")
     outcome = literal(decode.decode_downloads(tables, output))
     totals = decode.file_totals(tables.exports.verdicts, ParquetTables(spark, output))
     return columns(
@@ -104,13 +94,13 @@ def decode_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def side_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each payment, warehouse, stock and cash file, so that a broken one is never read as zero."""
     reports = (report for report in DECODED_REPORTS if report not in workbooks.RECORD_REPORTS)
-    verdicts = screen_workbooks(_downloads(spark, data_dir, *reports).exports, new_folder(spark, "quarantine"))
+    verdicts = screen_workbooks(downloads_of(spark, data_dir, *reports).exports, new_folder(spark, "quarantine"))
     return columns(verdicts, "source_file store run_id report failure message")
 
 
 def side_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of payment, warehouse fee and inspection workbooks, whatever their banners and header language."""
-    exports = _downloads(spark, data_dir, "payments", "warehouse_fees", "inspections").exports
+    exports = downloads_of(spark, data_dir, "payments", "warehouse_fees", "inspections").exports
     (inspections_sheet,) = MAIN_SHEETS["inspections"]
     tables = (
         exports.payment_rows.withColumns(exprs(report="'payments'")),
@@ -127,7 +117,7 @@ def side_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_claims_and_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kit, tracking, return shipment and claim fields of every downloaded sale, typed."""
     return columns(
-        with_delivery_and_margin(clean_sales(_downloads(spark, data_dir, "sales")["order_rows"])),
+        with_delivery_and_margin(clean_sales(downloads_of(spark, data_dir, "sales")["order_rows"])),
         """source_file row_index store run_id order_id sku sold_at in_kit ship_method carrier tracking_no tracking_url
         returned_units return_method return_shipped_at return_delivered_at return_carrier return_tracking_no
         return_tracking_url money_favours claim_units claim_open claims_closed mediated""",
@@ -137,7 +127,7 @@ def sale_claims_and_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each downloaded bill line says about its sale: category rate, quantity, price, shipment and listing."""
     return columns(
-        tidy_charges(_downloads(spark, data_dir, *workbooks.DOCUMENTS)["charge_rows"]),
+        tidy_charges(downloads_of(spark, data_dir, *workbooks.DOCUMENTS)["charge_rows"]),
         """source_file row_index store run_id doc charge_id reverses_id sale_key shipment_id detail amount
         category_rate quantity unit_price title listing_type""",
     )
@@ -147,7 +137,6 @@ def stock_workbook_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing of the stock workbooks, whose header spans three rows, with its total units."""
     tables = ParquetTables(spark, data_dir)
     grids = Sheets(tables["workbooks"].where(workbooks.is_stock_file()))
-    grids.keep("rows")
     return columns(
         workbooks.stock_listings(workbooks.stock_rows(grids.rows, tables.glossary)),
         "source_file row_no listing_code sku in_transit sellable unsellable aged sales30_units total_units",

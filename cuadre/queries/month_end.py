@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.jobs import close as jobs
 from cuadre.jobs.reports import write_report_set
-from cuadre.operators.close import checks, statements
+from cuadre.operators.close import checks, provenance, statements
 from cuadre.operators.close.selection import side_by_side
 from cuadre.plans.close import Close
-from cuadre.plans.downloads import USER_DICTIONARIES, DownloadTables
-from cuadre.queries.common import close_of, columns
+from cuadre.plans.downloads import DownloadTables
+from cuadre.plans.selection import Selection
+from cuadre.queries.common import close_of, columns, dictionaries, downloads_of
 from cuadre.scratch import new_folder
-from cuadre.sources.tables import ParquetTables
+from cuadre.sources.catalog import with_empty_as_failed
+from cuadre.sources.tables import FrameTables, ParquetTables
+
+_IMPACT = "store period site used_run best_run source_file report failure effect"
 
 
 def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +33,31 @@ def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store earned per month, worked out straight from its undecoded sales and bill workbooks.
 
-    ``failed_files`` counts the run's sales exports and bills that could not be read, and so are not in the figures.
+    ``failed_files`` counts, and ``failed_paths`` names, the exports that could not be read and so are not in the
+    figures. That includes those which cost the close a better run, its ``lost_run``.
     """
     tables = ParquetTables(spark, data_dir)
-    close = Close(DownloadTables(tables["workbooks"], **{name: tables[name] for name in USER_DICTIONARIES}))
+    close = Close(DownloadTables(tables["workbooks"], **dictionaries(tables)))
+    figures = side_by_side(close.earnings.where("usable"), close.order_shapes)
     return columns(
-        side_by_side(close.earnings.where("usable"), close.order_shapes),
+        provenance.with_failed_paths(figures, close.failed_downloads),
         """store period run_id orders gmv ship_income coupon refund partial_adj commission ship_cost return_fee
-        unknown_order bill_fees contribution withheld payout failed_files""",
+        unknown_order bill_fees contribution withheld payout failed_files lost_run failed_paths""",
     )
 
 
+def failed_download_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each undecodable file that bears on a store's month: does it leave a gap, cost a better run or stop the close?"""
+    return columns(Selection(downloads_of(spark, data_dir)).failed_downloads, _IMPACT)
+
+
+def empty_download_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the files of no bytes, told from the listing alone: which of them to download again, and why."""
+    tables = ParquetTables(spark, data_dir)
+    judged = {"export_files": with_empty_as_failed(tables["export_files"]), "glossary": tables["glossary"]}
+    return columns(Selection(FrameTables(spark, judged)).failed_downloads, _IMPACT)
+
+
 def metrics_history(spark: SparkSession, data_dir: str, built_on: date = date(2026, 3, 1)) -> DataFrame:
     """Add every close to a metrics library, and read each record back with its change since the month before."""
     library = jobs.extend_library(close_of(spark, data_dir), new_folder(spark, "library"), built_on)
@@ -118,6 +136,13 @@ def check_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind each failed check: two amounts, their difference, the limits and the missing bills."""
+    return columns(
+        close_of(spark, data_dir).check_evidence, " ".join(["store period site check_key severity", *checks.EVIDENCE])
+    )
+
+
 def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the closes whose checks allow it, and read back the decision on each with its reasons."""
     return columns(

@@ -13,9 +13,9 @@ from cuadre.operators import charges, sales, snapshots
 from cuadre.operators.profile import order_profile
 from cuadre.queries.common import columns
 from cuadre.scratch import new_folder
-from cuadre.sources.datasets import views_of
 from cuadre.sources.tables import ParquetTables
-from cuadre.sources.workbooks import RECORD_REPORTS
+from cuadre.sources.views import run_sql
+from cuadre.sources.workbooks import LATEST_RUNS, RECORD_REPORTS
 
 
 def _order_rows(spark: SparkSession, data_dir: str, *cells: str) -> DataFrame:
@@ -78,6 +78,13 @@ def build_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, stored)
 
 
+def build_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How that build ends per store and overall. Files of each store's newest run can fail it; older ones are notes."""
+    tables, output = ParquetTables(spark, data_dir), new_folder(spark, "datasets")
+    result = build.build_from_workbooks(tables["workbooks"], tables.glossary, output, current_runs=[LATEST_RUNS])
+    return columns(result.status, "store files_ok records failed_current failed_older state older_only")
+
+
 def build_sales_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest copy of each sale by seller and month, and read the dataset back."""
     copies = build.sale_copies(ParquetTables(spark, data_dir)["order_rows"])
@@ -103,10 +110,10 @@ def build_charge_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_dataset_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the datasets, publish them as views, and ask in SQL what each holds per store and month."""
-    tables = ParquetTables(spark, data_dir)
+    tables, output = ParquetTables(spark, data_dir), new_folder(spark, "datasets")
     copies = build.sale_copies(tables["order_rows"]) | build.charge_copies(tables["charge_rows"], tables.glossary)
-    with views_of(build.build_datasets(spark, copies, new_folder(spark, "datasets"))) as views:
-        return spark.sql(build.activity_sql(views))
+    views = [dataset.name for dataset in build.build_datasets(spark, copies, output) if dataset.has_rows()]
+    return run_sql(spark, output, build.activity_sql(views))
 
 
 def merge_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:

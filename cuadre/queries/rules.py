@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.jobs import validate
+from cuadre.jobs import review, validate
 from cuadre.operators.rules import fees
 from cuadre.operators.snapshots import CHARGE_RECORD, newest_copies
 from cuadre.plans.validation import Validation
-from cuadre.queries.common import columns
+from cuadre.queries.common import columns, dictionaries, undecoded_files
 from cuadre.scratch import new_folder
 from cuadre.sources.tables import ParquetTables
 
@@ -118,3 +118,10 @@ def sku_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         """store run_id period sku orders units revenue tax ship_income fee_total settlement platform_fee ship_cost
         refund payout unit_payout""",
     )
+
+
+def accountant_review_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a review pack for each raw Mexican sales export, and read back each section's row count and total."""
+    tables = ParquetTables(spark, data_dir)
+    packs = review.write_review_packs(undecoded_files(tables), new_folder(spark, "review"), **dictionaries(tables))
+    return columns(packs.contents(), "source_file store run_id failed_bills section row_count amount")

@@ -57,20 +57,41 @@ def describe_files(files: DataFrame, glossary: Glossary) -> DataFrame:
     ).drop("name")
 
 
-def discount_failures(described: DataFrame) -> DataFrame:
-    """Count a file that the listing gives a ``failure`` as missing, so that it is never read as a report of zeros.
+def choose_export(files: DataFrame, wanted: str, kind: str) -> str:
+    """The relative path of the file with a name, stem, relative or absolute path; of several, the last by path."""
+    spelled_out = f"IF({paths.ends('source_file', wanted)}, length(source_file), 0)"
+    named_so = files.where(paths.is_named("source_file", wanted))
+    path = named_so.selectExpr(f"max_by(source_file, struct({spelled_out}, source_file))").first()[0]
+    if path is None:
+        raise FileNotFoundError(f"No {kind} is named {wanted}")
+    return path
 
-    If it was a sales export or a bill it ``lost_records``, without which no close of its run is complete.
+
+def with_empty_as_failed(listing: DataFrame) -> DataFrame:
+    """Give a ``failure`` to the files of no bytes. That much can be told without decoding any."""
+    known = "failure" if "failure" in listing.columns else "NULL"
+    return listing.withColumns(exprs(failure=f"coalesce({known}, IF(size_bytes <= 0, 'empty', NULL))"))
+
+
+def with_losses(described: DataFrame) -> DataFrame:
+    """Say whether a file ``feeds_close``, and whether by its ``failure``, if the listing has any, it ``lost_records``.
+
+    Records are those of sales exports and bills. Without them no close of the file's run is complete.
     """
-    failed = "failure IS NOT NULL" if "failure" in described.columns else "false"
-    return described.withColumns(
+    judged = described if "failure" in described.columns else described.withColumns(exprs(failure=literal(None)))
+    return judged.withColumns(
         exprs(
-            lost_records=f"{failed} AND report IN ('sales', 'invoice', 'credit_note')",
-            **{name: only(name, f"NOT {failed}") for name in ("report", "bill_month")},
+            feeds_close=f"NOT {is_in('report', UNUSED_BY_CLOSE)}",
+            lost_records="failure IS NOT NULL AND report IN ('sales', 'invoice', 'credit_note')",
         )
     )
 
 
+def discount_failures(files: DataFrame) -> DataFrame:
+    """Count a file with a ``failure`` as missing, so that it is never read as a report of zeros."""
+    return files.withColumns(exprs(**{name: only(name, "failure IS NULL") for name in ("report", "bill_month")}))
+
+
 def with_notices(files: DataFrame) -> DataFrame:
     """Flag the files whose ``head_text`` warns that rows are missing or that the bill may still change."""
     return files.withColumns(

@@ -1,47 +1,70 @@
-"""Stored results: partitioned folders that can be replaced whole or brought up to date in part."""
+"""Stored results: partitioned folders that can be replaced whole or brought up to date in part.
+
+An update costs what it changes. Its rows are written once, into new partition folders. The folders that held their
+keys are written again without them, and the two sets are then switched. No other folder is written or listed.
+
+Where the key does not tell the partition, a dataset can be *indexed*. The rows of each change then form *segments* of
+their own, which are ranges of the key with a bounded number of rows. Records that keep changing so gather in recent
+segments, and settled ones are never written again. A narrow index lists the keys of each segment in order. Parquet's
+statistics let a batch of recent keys skip the index files of all older ranges.
+"""
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial, reduce
-from threading import Lock
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuadre.filesystem import Location
-from cuadre.functions.sql import array, literal
+from cuadre.filesystem import FILE_PATH, Location, without_wildcards
 from cuadre.operators.skew import Keys, attach
-from cuadre.scratch import discard_later, stage
-
-# Up to this many partition values are named in a filter so that only their folders are read.
-MAX_LISTED_PARTITIONS = 10_000
+from cuadre.scratch import stage
+from cuadre.sources.switch import JOURNAL, Switch
 
-# Session setting: into how many hash buckets a new dataset with a bucket key is divided.
-BUCKETS, DEFAULT_BUCKETS = "spark.cuadre.buckets", 8
+# Session setting: about how many rows one segment of an indexed dataset holds at most.
+SEGMENT_ROWS, DEFAULT_SEGMENT_ROWS = "spark.cuadre.segmentRows", 500_000
+SEGMENT = "key_segment"
 
-_BUCKET = "key_bucket"
-# In the journal, marks one row for each partition that an update rewrites.
-_TOUCHED = "_touched"
-_LAYOUT = "_layout.json"
-
-_VIEW_NAMES = Lock()
+_LAYOUT, _INDEX, _FOLDER = "_layout.json", "_index", "_folder"
+# How Spark writes a null value in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnfinishedBuildError(RuntimeError):
     """A dataset's first build was cut short, so an update would pass a part of it off as the whole."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a dataset is stored. ``folders`` names its partitions that have rows; without any columns that is ``""``."""
+
+    file_format: str
+    partition_by: Sequence[str]
+    index_by: Sequence[str]
+    columns: dict | None = None
+    folders: Sequence[str] = ()
+    version: str = ""
+
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    def values(self, folder: str) -> dict[str, str | None]:
+        """The partition values that a folder's name stands for."""
+        texts = (part.partition("=")[2] for part in folder.split("/"))
+        return dict(zip(self.partition_by, (None if text == _NULL_PARTITION else unquote(text) for text in texts)))
+
+
 class Dataset:
     """The folder ``<root>/<name>``, written by one job at a time and readable as plain partitioned files.
 
-    Its schema and partitioning are kept in ``_layout.json``, which is written last. So a dataset whose first
-    write was cut short counts as absent, and ids that look like numbers stay text. Every later change goes to
-    a journal first, from which :meth:`recover` completes it after a stop. With ``bucket_by``, partitions are
-    divided further by a hash of those columns, so that an update by key reads only the buckets of its keys.
+    Its :class:`Layout` is kept in ``_layout.json``, so ids that look like numbers stay text, and its partitions are
+    known without listing them. ``index_by`` makes it indexed, by columns that every key it is updated with includes.
     """
 
     def __init__(
@@ -51,191 +74,209 @@ class Dataset:
         name: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        bucket_by: Sequence[str] = (),
+        index_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.name = name
-        self.path = f"{str(root).rstrip('/')}/{name}"
-        self._journal = f"{str(root).rstrip('/')}/_journal/{name}"
-        self._layout = Location(spark, f"{self.path}/{_LAYOUT}")
-        self._design = {
-            "format": file_format,
-            "partition_by": [*partition_by, _BUCKET] if bucket_by else list(partition_by),
-            "bucket_by": list(bucket_by),
-        }
+        self._root = str(root).rstrip("/")
+        self.path = f"{self._root}/{name}"
+        self._layout_file = Location(spark, f"{self.path}/{_LAYOUT}")
+        self._design = Layout(file_format, [*partition_by, SEGMENT] if index_by else partition_by, index_by)
 
     def exists(self) -> bool:
-        return self._layout.exists() or bool(self._unfinished_updates())
+        return self._layout_file.exists() or self.is_switching()
+
+    def is_switching(self) -> bool:
+        """Whether a change has been decided and not seen through. Only :meth:`read` then shows all rows."""
+        return self._unfinished() is not None
+
+    def layout(self) -> Layout:
+        """The layout of what :meth:`read` gives."""
+        if switch := self._unfinished():
+            return Layout(**json.loads(switch.note))
+        if not self._layout_file.exists():
+            raise FileNotFoundError(f"No complete dataset has been written to {self.path}")
+        return Layout(**json.loads(self._layout_file.read_text()))
+
+    def has_rows(self) -> bool:
+        """Whether the dataset exists and is not empty."""
+        if not self.exists():
+            return False
+        layout = self.layout()
+        return bool(layout.folders) if layout.partition_by else not self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        """The rows as they are stored now, or as a replacement that was cut short is about to store them."""
-        if not self._layout.exists() and (entries := self._unfinished_updates()):
-            return self.spark.read.parquet(entries[0]).drop(_BUCKET)
-        return self._stored().drop(_BUCKET)
+        """The rows as they are stored now, or as a change that was cut short is about to leave them."""
+        layout, switch = self.layout(), self._unfinished()
+        if switch is None:
+            return self._scan(self._root, layout).drop(SEGMENT, _FOLDER)
+        old = switch.superseded()
+        settled = [f for f in self._folders(self._root, layout) if old.isdisjoint((self.name, f"{self.name}/{f}"))]
+        waiting = self._scan(switch.prepared, layout, self._folders(switch.prepared, layout))
+        return self._scan(self._root, layout, settled).union(waiting).drop(SEGMENT, _FOLDER)
+
+    def read_near(self, rows: DataFrame, key: Keys) -> DataFrame:
+        """The stored rows that may share a key with ``rows``: all, unless the key has partition or index columns."""
+        self.recover()
+        layout = self.layout()
+        return self._stored(layout, self._folders_near(rows.select(*key), layout)).drop(SEGMENT, _FOLDER)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the dataset whole. The old rows stay until all new ones are safely in the journal.
+        """Replace the dataset whole. The old rows stay until all new ones are written.
 
-        A folder of that name which holds anything else is refused.
+        A folder of that name which holds anything else is refused. An indexed dataset reads ``rows`` several times.
         """
-        self._write(rows, claim="build")
+        if self.exists():
+            self._replace(rows, self._design)
+            return
+        self._refuse_foreign_folder()
+        self._claim().write_text("build")
+        self._replace(rows, self._design)
+        self._claim().write_text("done")
 
-    def upsert(self, rows: DataFrame, key: Keys, replaced: DataFrame | None = None, staged: bool = False) -> None:
-        """Replace the stored rows that share a key with the new ones, rewriting only the partitions concerned.
+    def upsert(self, rows: DataFrame, key: Keys, replaced: DataFrame | None = None) -> None:
+        """Replace the stored rows that share a key with the new ones, which may also bring new columns.
 
-        ``replaced`` lists the keys to clear where that is more than the keys of ``rows``, and ``staged``
-        says that ``rows`` is cheap to read several times.
+        ``replaced`` lists the keys to clear where that is more than the keys of ``rows``.
         """
         if not self.exists():
             if self._claim().exists() and self._claim().read_text() == "build":
                 raise UnfinishedBuildError(f"The build of {self.path} was cut short. Run it again before any update.")
-            self._write(rows, claim="update")
+            self._refuse_foreign_folder()
+            self._replace(rows, self._design)
             return
         self.recover()
-        layout = self._stored_layout()
-        partition_by = layout["partition_by"]
-        rows = _with_bucket(rows if staged else stage(rows), layout)
-        keys = stage((rows if replaced is None else replaced).select(*key).distinct())
-        stored = self._near(keys, key)
-        if not partition_by:
-            self._commit(attach(stored, keys, key, "left_anti").unionByName(rows, allowMissingColumns=True), layout)
-            return
-        outgoing = attach(stored, keys, key, "left_semi")
-        touched = outgoing.select(*partition_by).union(rows.select(*partition_by))
-        touched = stage(touched.selectExpr("*", f"true AS {_TOUCHED}").distinct())
-        staying = attach(_in_partitions(stored, touched.drop(_TOUCHED)), keys, key, "left_anti")
-        self._commit(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (staying, rows, touched)), layout)
+        old = self.layout()
+        with Switch.begin(self.spark, self._root, self.name) as switch:
+            layout = self._prepare(switch, _in_stored_types(rows, old.schema), old)
+            arrived = self._scan(switch.prepared, layout) if replaced is None else replaced
+            keys = arrived.select(*key).distinct()
+            if set(key) <= set(layout.partition_by):
+                outgoing = self._folders_near(keys, layout)
+            else:
+                outgoing = self._carry_over(switch, keys if replaced is None else stage(keys), layout)
+            self._commit(switch, layout, outgoing)
 
-    def read_near(self, rows: DataFrame, key: Keys) -> DataFrame:
-        """The stored rows that may share a key with ``rows``: all, unless the key has partition or bucket columns."""
+    def compact(self) -> None:
+        """Write the same rows again, in as few files and segments as they need. Many small updates leave many."""
         self.recover()
-        return self._near(rows, key).drop(_BUCKET)
+        self._replace(self.read(), self.layout())
 
     def recover(self) -> None:
-        """Apply any journalled change that has not been seen through. Applying one twice changes nothing."""
-        for entry in self._unfinished_updates():
-            self._apply(entry)
-
-    def _claim(self) -> Location:
-        return Location(self.spark, f"{self._journal}.claimed")
+        """Complete a change that was cut short. Doing so twice changes nothing."""
+        if switch := self._unfinished():
+            switch.finish()
 
-    def _write(self, rows: DataFrame, claim: str) -> None:
-        layout = {**self._design, "buckets": int(self.spark.conf.get(BUCKETS, str(DEFAULT_BUCKETS)))}
-        rows = _with_bucket(rows, layout)
-        if self.exists():
-            self.recover()
-            self._commit(rows, layout)
-            return
-        if not self._claim().exists() and Location(self.spark, self.path).children():
-            raise FileExistsError(f"{self.path} is not a dataset and will not be overwritten")
-        self._claim().write_text(claim)
-        self._overwrite(rows, layout, "static")
-        self._layout.write_text(_described(rows, layout))
-        self._claim().write_text("done")
-
-    def _commit(self, rows: DataFrame, layout: dict) -> None:
-        entry = f"{self._journal}/{uuid.uuid4().hex}"
-        rows.write.parquet(entry)
-        Location(self.spark, f"{entry}/{_LAYOUT}").write_text(_described(rows, layout))
-        Location(self.spark, f"{entry}/_COMPLETE").write_text("")
-        self._apply(entry)
-        discard_later(Location(self.spark, entry))
-
-    def _apply(self, entry: str) -> None:
-        layout = json.loads(Location(self.spark, f"{entry}/{_LAYOUT}").read_text())
-        rows = self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(entry)
-        if _TOUCHED in rows.columns:
-            touched, rows = rows.where(_TOUCHED), rows.where(f"{_TOUCHED} IS NULL").drop(_TOUCHED)
-            self._overwrite(rows, layout, "dynamic")
-            self._write_empty_partitions(touched, rows, layout)
+    def _replace(self, rows: DataFrame, design: Layout) -> None:
+        self.recover()
+        with Switch.begin(self.spark, self._root, self.name) as switch:
+            self._commit(switch, self._prepare(switch, rows, design), outgoing=None)
+
+    def _prepare(self, switch: Switch, rows: DataFrame, layout: Layout) -> Layout:
+        """Write a change's own rows, and return the layout with their columns."""
+        rows = self._in_segments(rows, layout, switch.name) if layout.index_by else _balanced(rows, layout)
+        self._append(switch.prepared, rows, layout)
+        return replace(layout, columns=rows.schema.toNullable().jsonValue(), version=switch.name)
+
+    def _in_segments(self, rows: DataFrame, layout: Layout, change: str) -> DataFrame:
+        limit = int(self.spark.conf.get(SEGMENT_ROWS, str(DEFAULT_SEGMENT_ROWS)))
+        if (segments := -(-rows.count() // limit)) <= 1:
+            return _balanced(rows.withColumn(SEGMENT, F.lit(change)), layout)
+        ranges = rows.repartitionByRange(segments, *layout.partition_by[:-1], *layout.index_by)
+        return ranges.withColumn(SEGMENT, F.expr(f"concat('{change}-', spark_partition_id())"))
+
+    def _carry_over(self, switch: Switch, keys: DataFrame, layout: Layout) -> list[str]:
+        """Find the folders that hold any of the keys, and add their other rows to the change."""
+        outgoing = _folders_with(keys, self._stored(layout, self._folders_near(keys, layout)))
+        if outgoing:
+            staying = attach(self._stored(layout, outgoing).drop(_FOLDER), keys, keys.columns, "left_anti")
+            self._append(switch.prepared, _balanced(staying, layout), layout)
+        return outgoing
+
+    def _commit(self, switch: Switch, layout: Layout, outgoing: Sequence[str] | None) -> None:
+        """Switch the prepared folders and their index for the ``outgoing`` ones, or else for the whole dataset."""
+        incoming, tops = self._folders(switch.prepared, layout), [self.name]
+        if layout.index_by:
+            tops.append(f"{_INDEX}/{self.name}")
+            columns = list(dict.fromkeys([*layout.partition_by, *layout.index_by]))
+            entries = self._scan(switch.prepared, layout).select(*columns).repartition(*layout.partition_by).distinct()
+            self._append(f"{switch.prepared}/{_INDEX}", entries.sortWithinPartitions(*columns), layout)
+        untouched = set() if outgoing is None else set(layout.folders).difference(outgoing)
+        described = json.dumps(asdict(replace(layout, folders=sorted(untouched.union(incoming)))))
+        Location(self.spark, f"{switch.prepared}/{self.name}/{_LAYOUT}").write_text(described)
+
+        def entries_of(folders: Sequence[str]) -> list[str]:
+            return [*(f"{top}/{folder}".rstrip("/") for top in tops for folder in folders), f"{self.name}/{_LAYOUT}"]
+
+        if outgoing is None:
+            present = [top for top in tops if Location(self.spark, f"{self._root}/{top}").exists()]
+            switch.commit(present, tops, described)
         else:
-            self._overwrite(rows, layout, "static")
-        if not self._layout.exists() or StructType.fromJson(self._stored_layout()["schema"]).names != rows.columns:
-            self._layout.write_text(_described(rows, layout))
-        Location(self.spark, f"{entry}/_APPLIED").write_text("")
-
-    def _overwrite(self, rows: DataFrame, layout: dict, mode: str) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", *layout["partition_by"]).write.partitionBy(*layout["partition_by"])
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).format(layout["format"]).save(self.path)
-
-    def _write_empty_partitions(self, touched: DataFrame, rows: DataFrame, layout: dict) -> None:
-        """Spark only rewrites partitions that receive a row, so one that is left with none is written on its own."""
-        if not (names := layout["partition_by"]):
-            return
-        catalog = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
-        no_rows = rows.drop(*names).limit(0).write.mode("overwrite").format(layout["format"])
-        for values in touched.select(*names).subtract(rows.select(*names).distinct()).toLocalIterator():
-            no_rows.save("/".join([self.path, *map(catalog.getPartitionPathString, names, values)]))
-
-    def _stored(self) -> DataFrame:
-        layout = self._stored_layout()
-        schema = StructType.fromJson(layout["schema"])
-        return self.spark.read.schema(schema).format(layout["format"]).load(self.path).selectExpr(*schema.names)
-
-    def _near(self, rows: DataFrame, key: Keys) -> DataFrame:
-        layout = self._stored_layout()
-        known = rows.select(*key)
-        if set(layout.get("bucket_by", ())) <= set(key):
-            known = _with_bucket(known, layout)
-        shared = [column for column in layout["partition_by"] if column in known.columns]
-        return _in_partitions(self._stored(), known.select(*shared).distinct()) if shared else self._stored()
-
-    def _stored_layout(self) -> dict:
-        if not self._layout.exists():
-            raise FileNotFoundError(f"No complete dataset has been written to {self.path}")
-        return json.loads(self._layout.read_text())
-
-    def _unfinished_updates(self) -> list[str]:
-        def marked(entry: str, marker: str) -> bool:
-            return Location(self.spark, f"{entry}/{marker}").exists()
-
-        entries = Location(self.spark, self._journal).children()
-        return [entry for entry in entries if not marked(entry, "_APPLIED") and marked(entry, "_COMPLETE")]
-
-
-def _described(rows: DataFrame, layout: dict) -> str:
-    return json.dumps({**layout, "schema": rows.schema.jsonValue()})
-
-
-def _with_bucket(rows: DataFrame, layout: dict) -> DataFrame:
-    if not layout.get("bucket_by"):
-        return rows
-    bucket = f"pmod(xxhash64({', '.join(layout['bucket_by'])}), {layout['buckets']})"
-    return rows.selectExpr("*", f"string({bucket}) AS {_BUCKET}")
+            switch.commit(entries_of(outgoing), entries_of(incoming), described)
+
+    def _folders_near(self, keys: DataFrame, layout: Layout) -> Sequence[str]:
+        """The folders that may hold any of the keys. All that is collected is bounded by the number of partitions."""
+        folders = layout.folders
+        if folders and (shared := [name for name in layout.partition_by if name in keys.columns]):
+            wanted = set(keys.selectExpr(*(f"nullif(string({name}), '')" for name in shared)).distinct().collect())
+            folders = [folder for folder in folders if tuple(map(layout.values(folder).get, shared)) in wanted]
+        if not (folders and layout.index_by and set(layout.index_by) <= set(keys.columns)):
+            return folders
+        keys = keys.select(*layout.index_by)
+        index = self._stored(layout, folders, f"{self._root}/{_INDEX}")
+        ranges = keys.select(*(F.struct(F.min(name), F.max(name)) for name in layout.index_by)).first()
+        for name, (low, high) in zip(layout.index_by, ranges):
+            index = index.where(F.col(name).between(low, high) | F.col(name).isNull())
+        return _folders_with(keys.distinct(), index)
+
+    def _stored(self, layout: Layout, folders: Sequence[str], root: str | None = None) -> DataFrame:
+        return self._scan(root or self._root, layout, None if folders and folders == layout.folders else folders)
+
+    def _scan(self, root: str, layout: Layout, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows below a root, or those of just some folders, each with the name of its folder."""
+        path = f"{root}/{self.name}"
+        if folders is not None and not folders:
+            return self.spark.createDataFrame([], layout.schema).limit(0).withColumn(_FOLDER, F.lit(""))
+        paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(layout.schema).format(layout.file_format).option("basePath", path)
+        depth = len(layout.partition_by)
+        folder = f"substring_index(substring_index({FILE_PATH}, '/', {-depth - 1}), '/', {depth}) AS {_FOLDER}"
+        rows = reader.load(list(map(without_wildcards, paths)))
+        return rows.selectExpr(*(f"`{name}`" for name in layout.schema.names), folder)
+
+    def _append(self, root: str, rows: DataFrame, layout: Layout) -> None:
+        writer = rows.write.partitionBy(*layout.partition_by).mode("append").format(layout.file_format)
+        writer.save(f"{root}/{self.name}")
+
+    def _folders(self, root: str, layout: Layout) -> list[str]:
+        location = Location(self.spark, f"{root}/{self.name}")
+        if not layout.partition_by:
+            return [""] if location.exists() else []
+        return location.matches("/".join(f"{name}=*" for name in layout.partition_by))
+
+    def _unfinished(self) -> Switch | None:
+        return Switch.unfinished(self.spark, self._root, self.name)
 
+    def _claim(self) -> Location:
+        return Location(self.spark, f"{self._root}/{JOURNAL}/{self.name}.claimed")
 
-def _in_partitions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of the wanted partitions: by a filter that skips other folders if they are few, else by a join."""
-    listed = wanted.take(MAX_LISTED_PARTITIONS + 1)
-    if len(listed) > MAX_LISTED_PARTITIONS:
-        return attach(stored, wanted, wanted.columns, "left_semi")
-    partitions = ", ".join(array(map(literal, values)) for values in listed)
-    return stored.where(f"{array(wanted.columns)} IN ({partitions})" if listed else "false")
+    def _refuse_foreign_folder(self) -> None:
+        if Location(self.spark, self.path).children():
+            raise FileExistsError(f"{self.path} is not a dataset and will not be overwritten")
 
 
-def stored_datasets(spark: SparkSession, root: str) -> list[Dataset]:
-    """Every complete dataset directly under a folder."""
-    datasets = (Dataset(spark, root, child.rpartition("/")[2]) for child in Location(spark, str(root)).children())
-    return [dataset for dataset in datasets if dataset.name.isidentifier() and dataset.exists()]
+def _balanced(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give a small partition one file, and split a large one over many tasks."""
+    return rows.hint("rebalance", *layout.partition_by)
 
 
-@contextmanager
-def views_of(datasets: Iterable[Dataset]) -> Iterator[list[str]]:
-    """Give each dataset that has rows a SQL view of its name, drop the views of the others, and list the views.
+def _in_stored_types(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The stored columns, null where the rows lack them, and then any new ones."""
+    given = {name: F.col(f"`{name}`") for name in rows.columns}
+    known = [given.pop(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in stored]
+    return rows.select(*known, *given.values()).drop(SEGMENT)
 
-    The views stay after the block. Inside it, no other thread can point their names elsewhere.
-    """
 
-    def rows_if_any(dataset: Dataset) -> DataFrame | None:
-        rows = dataset.read() if dataset.exists() else None
-        return None if rows is None or rows.isEmpty() else rows
-
-    contents = {dataset: rows_if_any(dataset) for dataset in datasets}
-    with _VIEW_NAMES:
-        for dataset, rows in contents.items():
-            if rows is None:
-                dataset.spark.catalog.dropTempView(dataset.name)
-            else:
-                rows.createOrReplaceTempView(dataset.name)
-        yield [dataset.name for dataset, rows in contents.items() if rows is not None]
+def _folders_with(keys: DataFrame, scanned: DataFrame) -> list[str]:
+    holders = attach(scanned, keys, keys.columns, "left_semi").select(_FOLDER).distinct()
+    return sorted(row[0] for row in holders.collect())

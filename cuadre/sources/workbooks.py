@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions import paths
 from cuadre.functions.dates import cell_day, local_time, serial_time
-from cuadre.functions.numbers import loose_amount, plain_amount, plain_count
-from cuadre.functions.sql import exprs, first_match, literal, lookup, named, only
+from cuadre.functions.numbers import loose_amount, plain_amount, plain_count, total_count
+from cuadre.functions.sql import exprs, first_match, is_in, literal, lookup, named, only
 from cuadre.functions.text import matches, trimmed, trimmed_or_null
 from cuadre.glossary import Glossary
 from cuadre.keys import RUN
@@ -23,6 +23,9 @@ from cuadre.sources.sheets import SHEET, pick_columns
 DOCUMENTS = {"invoice": INVOICE, "credit_note": CREDIT_NOTE}
 RECORD_REPORTS = ("sales", *DOCUMENTS)
 
+# Among the names of runs, this one stands for the newest run of each store.
+LATEST_RUNS = "latest"
+
 # The stock report: how its file name starts, its sheet, and the label that opens its three header rows.
 STOCK_PREFIX, STOCK_SHEET, STOCK_ANCHOR = "stock_general_full", "Resumen", "código ml"
 # Two stock columns share a name. Only the one under the "on its way" group counts units in transit.
@@ -126,6 +129,37 @@ def with_run_recency(verdicts: DataFrame) -> DataFrame:
     return dated.drop("latest_run")
 
 
+def with_current_runs(verdicts: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Say whether a file is from one of the ``runs``, given by folder name or path. Without any, every file is."""
+    chosen = [is_in("run_id", runs), *(paths.ends(paths.run_path("source_file"), run) for run in runs if "/" in run)]
+    if LATEST_RUNS in runs:
+        verdicts, chosen = with_run_recency(verdicts), [*chosen, "is_current"]
+    return verdicts.withColumns(exprs(is_current=f"({' OR '.join(chosen)}) IS TRUE" if runs else "true"))
+
+
+def build_status(verdicts: DataFrame, records: DataFrame) -> DataFrame:
+    """How a build ends for each store and, with a null store, for all files together.
+
+    It has ``failed`` if no file could be read, and is ``partial`` if a current one could not. Older failures leave it
+    ``ok``. ``records`` has the ``source_file`` of each record that was kept.
+    """
+
+    def failed(condition: str) -> str:
+        return f"sort_array(collect_list({only('source_file', f'failure IS NOT NULL AND {condition}')}))"
+
+    figures = named(
+        files_ok="count_if(failure IS NULL)",
+        records=total_count("records"),
+        failed_current=failed("is_current"),
+        failed_older=failed("NOT is_current"),
+    )
+    files = verdicts.join(records.groupBy("source_file").agg(*named(records="count(*)")), "source_file", "left")
+    stores = files.where("store IS NOT NULL").groupBy("store").agg(*figures)
+    state = first_match({"files_ok = 0": "failed", "size(failed_current) > 0": "partial"}, "ok")
+    rows = stores.unionByName(files.agg(*figures), allowMissingColumns=True)
+    return rows.withColumns(exprs(state=state, older_only="state = 'ok' AND size(failed_older) > 0"))
+
+
 def is_stock_file(path: str = "source_file") -> str:
     """SQL for: the file is a stock report."""
     return f"startswith({paths.file_name(path)}, '{STOCK_PREFIX}')"

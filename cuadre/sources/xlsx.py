@@ -10,8 +10,7 @@ import posixpath
 import re
 import sys
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -20,6 +19,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cuadre.operators.skew import attach
+from cuadre.scratch import stage
+
 # Send this module's code along with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,7 +38,6 @@ _ROWS = pa.schema(
     }
 )
 _BATCH_CELLS = 100_000
-_HELD_BATCHES = 20
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _DAMAGE = (BadZipFile, ElementTree.ParseError, zlib.error, EOFError, LookupError, OSError, RuntimeError, ValueError)
@@ -48,9 +49,17 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     ``cells`` has the text of column A, B and so on, null where a cell is empty, and ``numeric`` says
     which of them are stored numbers. ``row_no`` is the position on the sheet and ``row_seq`` counts only
     rows with a value. A file that gives no such row gives one row with a null ``sheet`` and an ``error``.
+
+    A file gives all its rows or none, as half a workbook would pass for a complete export. Each is parsed once and
+    streamed into a staged table; if it breaks off, the verdict at its end withdraws the rows that it gave before.
     """
     files = workbooks.select("source_file", "modified_at", "file_bytes")
-    return files.mapInArrow(_decode_batches, from_arrow_schema(_ROWS, prefer_timestamp_ntz=True))
+    rows = stage(files.mapInArrow(_decode_batches, from_arrow_schema(_ROWS, prefer_timestamp_ntz=True)))
+    verdicts = rows.where("sheet IS NULL")
+    broken_off = verdicts.where("row_seq > 0").select("source_file")
+    if broken_off.isEmpty():
+        return rows
+    return attach(rows.where("sheet IS NOT NULL"), stage(broken_off), ["source_file"], "left_anti").union(verdicts)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,20 +68,17 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from _decode_file((path.as_py(), modified_at.as_py()), content.as_py())
 
 
-def _decode_file(origin: tuple, content: bytes | None) -> Iterable[pa.RecordBatch]:
-    """All rows or none: half a workbook would pass for a complete export.
-
-    A small workbook is held until its end. A larger one is read to its end once unheld, and then streamed.
-    """
+def _decode_file(origin: tuple, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    """A file's rows as they are read. A failure ends them with a verdict, whose ``row_seq`` counts those before it."""
+    given, problem = 0, None
     try:
-        batches = _row_batches(origin, content)
-        held = list(islice(batches, _HELD_BATCHES))
-        if sum(1 for _ in batches):
-            return _row_batches(origin, content)
-        problem = "The workbook has no cell with a value."
+        for batch in _row_batches(origin, content):
+            given += len(batch)
+            yield batch
     except _DAMAGE as damage:
-        held, problem = [], f"Not a readable .xlsx file: {damage}"
-    return held or [_to_arrow([(*origin, None, None, None, None, None, problem)])]
+        problem = f"Not a readable .xlsx file: {damage}"
+    if problem or not given:
+        yield _to_arrow([(*origin, None, None, given, None, None, problem or "The workbook has no cell with a value.")])
 
 
 def _row_batches(origin: tuple, content: bytes | None) -> Iterator[pa.RecordBatch]:

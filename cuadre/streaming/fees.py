@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.numbers import total
 from cuadre.glossary import Glossary
-from cuadre.operators.charges import CREDIT_NOTE, INVOICE, clean_charges
+from cuadre.operators.charges import CREDIT_NOTE, INVOICE, tidy_charges, with_category
 from cuadre.operators.snapshots import CHARGE_RECORD, VERSION, against_stored, newest_copies
 from cuadre.scratch import stage
 from cuadre.sources.datasets import Dataset
@@ -26,18 +26,18 @@ class MonthlyFees:
     def __init__(self, spark: SparkSession, glossary: Glossary, output: str):
         self.glossary = glossary
         self.output = output
-        self.charges = Dataset(spark, output, "current_charges", bucket_by=CHARGE_RECORD)
-        self.totals = Dataset(spark, output, "monthly_fees", bucket_by=["store"])
+        self.charges = Dataset(spark, output, "current_charges", ["charge_month"], index_by=["store", "charge_id"])
+        self.totals = Dataset(spark, output, "monthly_fees", ["charge_month"])
 
     def start(self, charge_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``charge_rows``."""
-        charges = clean_charges(charge_rows.where(f"doc IN ('{INVOICE}', '{CREDIT_NOTE}')"), self.glossary)
-        copies = charges.select(*CHARGE_RECORD, *VERSION, *_COUNTED)
+        documents = charge_rows.where(f"doc IN ('{INVOICE}', '{CREDIT_NOTE}')")
+        copies = tidy_charges(documents).select(*CHARGE_RECORD, *VERSION, "charge_month", "detail", "status", "amount")
         return follow(copies, self.apply, self.output, "fees", every)
 
     def apply(self, copies: DataFrame, batch_id: int) -> None:
         """Take in one batch. The totals go first: they ignore a batch that comes again, which the charges cannot."""
-        arrivals = newest_copies(copies, CHARGE_RECORD)
+        arrivals = newest_copies(with_category(copies, self.glossary).drop("detail"), CHARGE_RECORD)
         held = copies.sparkSession.createDataFrame([], arrivals.schema).limit(0)
         if self.charges.exists():
             arrivals = stage(arrivals)
@@ -51,8 +51,8 @@ class MonthlyFees:
         )
         sums = {"charges": "sum(charges)", "voided": "sum(voided)", "amount": total("amount")}
         accumulate(self.totals, moves, _GROUP, batch_id, **sums)
-        self.charges.upsert(changed.drop("stored", "is_newer"), CHARGE_RECORD, staged=True)
+        self.charges.upsert(changed.drop("stored", "is_newer"), CHARGE_RECORD)
 
         # A group that has lost its last charge had to remember this batch until the charges were stored.
         if not (vacated := self.totals.read().where("charges = 0")).isEmpty():
-            self.totals.upsert(vacated.limit(0), _GROUP, vacated, staged=True)
+            self.totals.upsert(vacated.limit(0), _GROUP, vacated)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.functions.dates import month_of
 from cuadre.functions.numbers import total_or_null
-from cuadre.functions.sql import named
+from cuadre.functions.sql import exprs, named
 from cuadre.operators.sales import clean_sales
 from cuadre.operators.skew import attach
+from cuadre.scratch import stage
 from cuadre.sources.datasets import Dataset
 from cuadre.streaming.runner import accumulate, follow
 
@@ -21,8 +23,8 @@ class OrderStatus:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.snapshots = Dataset(spark, output, "order_snapshots", bucket_by=_ORDER)
-        self.current = Dataset(spark, output, "current_orders", bucket_by=_ORDER)
+        self.snapshots = Dataset(spark, output, "order_snapshots", ["seen_month"], index_by=_ORDER)
+        self.current = Dataset(spark, output, "current_orders", ["seen_month"], index_by=_ORDER)
 
     def start(self, order_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``order_rows``."""
@@ -36,8 +38,8 @@ class OrderStatus:
         """Add one batch to the snapshots, and work out its orders anew from all their snapshots."""
         touched = accumulate(
             self.snapshots,
-            parts,
-            _SNAPSHOT,
+            parts.withColumns(exprs(seen_month=month_of("source_modified_at"))),
+            ["seen_month", *_SNAPSHOT],
             batch_id,
             first_row="min(first_row)",
             status="min_by(status, first_row)",
@@ -49,6 +51,6 @@ class OrderStatus:
             attach(self.snapshots.read_near(touched, _ORDER), touched.select(*_ORDER).distinct(), _ORDER, "left_semi")
             .groupBy(*_ORDER)
             .agg(*named(newest=newest, snapshots="count(*)", first_seen="min(source_modified_at)"))
-            .select(*_ORDER, "newest.*", "snapshots", "first_seen")
+            .select(*_ORDER, "newest.*", "snapshots", "first_seen", *named(seen_month=month_of("first_seen")))
         )
-        self.current.upsert(orders, _ORDER)
+        self.current.upsert(stage(orders), _ORDER)

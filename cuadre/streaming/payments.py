@@ -32,7 +32,7 @@ class PaymentMatch:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.status = Dataset(spark, output, "payment_status", ["run_day"])
+        self.status = Dataset(spark, output, "payment_status", ["run_day"], index_by=["store", "payment_id"])
         self.layouts = Dataset(spark, output, "cash_layouts", ["run_day"])
         self.waiting = Dataset(spark, output, "waiting_cash_lines", ["run_day"])
 

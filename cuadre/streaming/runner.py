@@ -12,7 +12,7 @@ from cuadre.operators.skew import Keys, attach
 from cuadre.scratch import scratch_scope, stage
 from cuadre.sources.datasets import Dataset
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 def follow(stream: DataFrame, handle: BatchHandler, output: str, name: str, every: str | None = None) -> StreamingQuery:
@@ -44,5 +44,5 @@ def accumulate(dataset: Dataset, parts: DataFrame, key: Keys, batch_id: int, **a
         held = attach(dataset.read_near(totals, key), totals.select(*key), key, "left_semi")
         fresh = attach(totals, held.where(f"batch_id >= {batch_id}").select(*key), key, "left_anti")
         totals = fold(held.unionByName(fresh))
-    dataset.upsert(totals, key, staged=True)
+    dataset.upsert(totals, key)
     return totals

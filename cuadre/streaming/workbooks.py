@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.functions.paths import run_path
 from cuadre.functions.sql import exprs, literal, named
 from cuadre.glossary import Glossary
 from cuadre.jobs import build
@@ -19,6 +20,8 @@ from cuadre.sources.datasets import Dataset
 from cuadre.sources.workbooks import RECORD_REPORTS
 from cuadre.streaming.runner import follow
 
+_RUN_PATH = run_path("source_file")
+
 
 def _with_record_key(report: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns(exprs(record_key=f"to_json(struct({', '.join(build.RECORD_KEYS[report])}))"))
@@ -33,29 +36,38 @@ class WorkbookUpsert:
         self.datasets = {report: build.record_dataset(spark, output, report) for report in RECORD_REPORTS}
         self.quarantine = build.quarantine(spark, output)
         # Which records each file holds. A file that is delivered again replaces its own entries.
-        self.sightings = Dataset(spark, output, "sightings", ["store"])
+        self.sightings = Dataset(spark, output, "sightings", index_by=["source_file"])
 
     def start(self, workbooks: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream with the columns of the ``workbooks`` table."""
         return follow(workbooks, self.apply, self.output, "workbooks", every)
 
     def watch(self, root: str, every: str | None = None) -> StreamingQuery:
-        """Follow a download folder. A file stream never sees an empty file, so those are looked for beside it."""
-        self._quarantine_empty_files(root)
+        """Follow a download folder.
+
+        A file stream never sees an empty file, so those are looked for beside it: at the start in the whole tree, and
+        after a batch in its own runs and in those that are new.
+        """
+        spark = self.quarantine.spark
+        searched = set(tree.run_folders(spark, root))
+        self._quarantine_empty_files(tree.DownloadTree(spark, root))
 
         def apply(files: DataFrame, batch_id: int) -> None:
-            self.apply(files, batch_id)
-            self._quarantine_empty_files(root)
+            verdicts = self.apply(files, batch_id)
+            searched.difference_update(row[0] for row in verdicts.selectExpr(_RUN_PATH).distinct().collect())
+            folders = [folder for folder in tree.run_folders(spark, root) if folder not in searched]
+            self._quarantine_empty_files(tree.DownloadTree(spark, root, folders))
+            searched.update(folders)
 
-        return follow(tree.stream_workbooks(self.quarantine.spark, root), apply, self.output, "workbooks", every)
+        return follow(tree.stream_workbooks(spark, root), apply, self.output, "workbooks", every)
 
-    def _quarantine_empty_files(self, root: str) -> None:
-        empty = Exports(tree.empty_files(self.quarantine.spark, root), self.glossary)
+    def _quarantine_empty_files(self, downloads: tree.DownloadTree) -> None:
+        empty = Exports(downloads.empty_files, self.glossary)
         if not empty.files.isEmpty():
             self.quarantine.upsert(empty.verdicts, ["source_file"])
 
-    def apply(self, files: DataFrame, batch_id: int) -> None:
-        """Take in one batch of files. Every step can be repeated without effect."""
+    def apply(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """Take in one batch of files, and return the verdicts on them. Every step can be repeated without effect."""
         exports = Exports(files.dropDuplicates(["source_file"]), self.glossary)
         exports.keep("order_rows", "charge_rows")
         copies = build.sale_copies(exports.order_rows) | build.charge_copies(exports.charge_rows, self.glossary)
@@ -70,12 +82,13 @@ class WorkbookUpsert:
         concurrently(
             exports.spark,
             *(partial(self._merge, report, rows) for report, rows in copies.items()),
-            partial(self.sightings.upsert, reduce(DataFrame.union, sightings), ["store", "source_file"]),
+            lambda: self.sightings.upsert(stage(reduce(DataFrame.union, sightings)), ["source_file"]),
             partial(self.quarantine.upsert, failed, ["source_file"], exports.verdicts),
         )
+        return exports.verdicts
 
     def _merge(self, report: str, copies: DataFrame) -> None:
-        build.merge_records(self.datasets[report], build.newest_records(report, copies))
+        build.merge_records(self.datasets[report], stage(build.newest_records(report, copies)))
 
     def records(self) -> DataFrame:
         """Every stored record in outline, with the number of ``copies`` that the accepted files hold of it."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cuadre.session import STARTUP_TUNING, tune
+from cuadre.sources.datasets import SEGMENT_ROWS
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -36,6 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def small_segments(spark: SparkSession) -> Iterator[None]:
+    """Cut indexed datasets into segments of ten rows."""
+    spark.conf.set(SEGMENT_ROWS, "10")
+    yield
+    spark.conf.unset(SEGMENT_ROWS)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cuadre.glossary import Glossary
 from cuadre.queries import sql
+from cuadre.sources.datasets import SEGMENT
 from cuadre.sources.schemas import SCHEMAS
 from cuadre.sources.tables import FrameTables
 
@@ -151,6 +152,20 @@ def tables_of(spark: SparkSession, **rows: Iterable[dict]) -> FrameTables:
     return FrameTables(spark, {table: frame(spark, table, content) for table, content in given.items()})
 
 
+def dictionaries(spark: SparkSession) -> dict[str, DataFrame]:
+    """The tests' glossary and headers, by table name."""
+    rows = {"glossary": GLOSSARY_ROWS, "export_headers": HEADER_ROWS}
+    return {name: frame(spark, name, content) for name, content in rows.items()}
+
+
+def write_files(root: Path, contents: dict[str, bytes]) -> Path:
+    """Write files by their relative paths, and return the root."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return root
+
+
 def file_rows(path: str, rows: Iterable[dict], modified: datetime = datetime(2026, 10, 5)) -> list[dict]:
     """The rows of one file, numbered and given their origin."""
     store, run_id, _ = path.split("/")
@@ -178,20 +193,35 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def files_discovered(spark: SparkSession) -> int:
+    """How many files Spark has listed so far."""
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
+def bytes_below(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+
 @contextmanager
-def only_bucket_of(spark: SparkSession, folder: Path, record: str) -> Iterator[None]:
-    """Garble a dataset's files outside one record's bucket for a block, which must neither read nor rewrite them."""
-    own = spark.read.parquet(str(folder)).where(record).first().key_bucket
-    others = {file: file.read_bytes() for file in data_files(folder) if file.parent.name != f"key_bucket={own}"}
-    assert others
-    for file in others:
+def garbled(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil files for the length of a block, which must therefore neither read nor replace them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
         file.write_bytes(b"made-up bytes")
     yield
-    assert others.keys() <= data_files(folder)
-    for file, content in others.items():
+    assert all(file.exists() for file in contents)
+    for file, content in contents.items():
         file.write_bytes(content)
 
 
+def only_segment_of(spark: SparkSession, folder: Path, record: str) -> AbstractContextManager[None]:
+    """Garble a dataset's files outside one record's segment."""
+    own = spark.read.parquet(str(folder)).where(record).first()[SEGMENT]
+    return garbled(file for file in data_files(folder) if file.parent.name != f"{SEGMENT}={own}")
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import datetime
-from pathlib import Path
+from itertools import count
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cuadre.filesystem import Location
 from cuadre.jobs import build
 from cuadre.scratch import scratch_scope, shared_root, stage
 from cuadre.session import concurrently
-from cuadre.sources.datasets import Dataset, UnfinishedBuildError, views_of
-from tests.support import data_files, file_rows, frame, only_bucket_of, values
+from cuadre.sources.datasets import Dataset, UnfinishedBuildError
+from cuadre.sources.views import run_sql, views_of
+from tests.support import data_files, file_rows, files_discovered, frame, garbled, only_segment_of, values
 
 
 @pytest.fixture
@@ -33,9 +36,9 @@ def dataset(spark, tmp_path, things):
 
 
 def test_a_rebuild_leaves_nothing_behind_and_views_follow(spark, tmp_path, dataset, things):
-    assert values(build.run_sql(spark, tmp_path, "SELECT DISTINCT part FROM things"), "part") == [None, "007", "x/y"]
+    assert values(run_sql(spark, tmp_path, "SELECT DISTINCT part FROM things"), "part") == [None, "007", "x/y"]
     dataset.write(things(("z", "1", "new")))
-    assert values(build.run_sql(spark, tmp_path, "SELECT * FROM things"), "id") == ["z"]
+    assert values(run_sql(spark, tmp_path, "SELECT * FROM things"), "id") == ["z"]
     dataset.write(things(("z", "1", "new")).limit(0))
     with views_of([dataset]) as views:
         assert views == []
@@ -57,9 +60,7 @@ def test_a_scratch_scope_removes_only_what_was_staged_inside_it(spark):
     assert [Location(spark, table.inputFiles()[0]).exists() for table in (outside, *inside)] == [True, False, False]
 
 
-@pytest.mark.parametrize("listed", [0, 100], ids=["joined", "filtered"])
-def test_an_upsert_moves_rows_and_spares_other_partitions(spark, tmp_path, dataset, things, monkeypatch, listed):
-    monkeypatch.setattr("cuadre.sources.datasets.MAX_LISTED_PARTITIONS", listed)
+def test_an_upsert_moves_rows_and_spares_other_partitions(spark, tmp_path, dataset, things):
     spared = data_files(tmp_path / "things" / "part=x%2Fy")
     dataset.upsert(things(("a", "007", "new"), ("c", "9", "moved")), ["id"])
     expected = [("a", "007", "new"), ("b", "007", "old"), ("c", "9", "moved"), ("d", "x/y", "old")]
@@ -76,17 +77,83 @@ def test_an_upsert_over_many_partitions_keeps_their_other_rows(spark, tmp_path,
     assert stored.read().count() == 2 * len(parts)
 
 
-def test_an_upsert_that_was_cut_short_is_completed(tmp_path, dataset, things, monkeypatch):
-    def lose_partition_and_stop(*_):
-        for file in data_files(tmp_path / "things" / "part=007"):
-            file.unlink()
-        raise InterruptedError
+@contextmanager
+def stopped_after(moves: int):
+    """The block stops when it has moved so many entries."""
+    move, made = Location.move, count()
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Dataset, "_overwrite", lose_partition_and_stop)
-        dataset.upsert(things(("a", "007", "new")), ["id"])
+    def move_some(folder, entries, target):
+        for entry in entries:
+            if next(made) == moves:
+                raise InterruptedError
+            move(folder, [entry], target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move", move_some)
+        yield
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3, 5, 6])
+def test_an_upsert_that_was_cut_short_is_readable_and_is_completed(dataset, things, moves):
+    # One partition is rewritten, one is emptied, and one only gains a row.
+    with stopped_after(moves):
+        dataset.upsert(things(("a", "007", "new"), ("c", "x/y", "moved")), ["id"])
+    assert values(dataset.read(), "note", "id") == ["new", "old", "moved", "old"]
     dataset.upsert(things(("e", "9", "later")), ["id"])
-    assert values(dataset.read(), "note", "id") == ["new", "old", "old", "old", "later"]
+    assert values(dataset.read(), "note", "id") == ["new", "old", "moved", "old", "later"]
+
+
+def test_each_row_is_written_once_and_emptied_partitions_cost_no_write(spark, tmp_path, things, monkeypatch):
+    stored = Dataset(spark, tmp_path, "things", ["part"])
+    stored.write(things(("stays", "0", "old"), *((str(n), str(n), "old") for n in range(25))))
+    written = []
+    for name in ("save", "parquet"):
+
+        def counting(writer, path, write=getattr(DataFrameWriter, name)):
+            written.append(writer._df.count())
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, name, counting)
+    stored.upsert(things(*((str(n), "all", "new") for n in range(25))), ["id"])
+    assert written == [25, 1]
+    assert sorted(folder.name for folder in tmp_path.glob("things/part=*")) == stored.layout().folders
+    assert stored.layout().folders == ["part=0", "part=all"]
+    assert len(data_files(tmp_path / "_replaced")) == 25 and not data_files(tmp_path / "_journal")
+
+
+def test_odd_partition_values_and_new_columns(spark, tmp_path, things):
+    parts = ["a}b{", "50% +1", "ñ=*?", "it's [1]:", "a\\b"]
+    stored = Dataset(spark, tmp_path / "root [1]", "things", ["part"])
+    stored.write(things(("other", "0", "old"), *((kind + part, part, "old") for part in parts for kind in "xy")))
+    stored.upsert(things(*((f"x{part}", part, "new") for part in parts)).selectExpr("id", "part", "7 AS extra"), ["id"])
+    expected = sorted([(part, "old", None) for part in ["0", *parts]]) + sorted((part, None, 7) for part in parts)
+    assert values(stored.read(), "part note extra", "extra part") == expected
+    assert values(run_sql(spark, tmp_path / "root [1]", "TABLE things"), "part note extra", "extra part") == expected
+
+
+def test_a_statement_opens_only_its_datasets_and_lists_only_its_partitions(spark, tmp_path, dataset, things):
+    Dataset(spark, tmp_path, "others", ["part"]).write(things(("z", "1", "old")))
+    before = files_discovered(spark)
+    with garbled([tmp_path / "others" / "_layout.json"]):
+        assert values(run_sql(spark, tmp_path, "SELECT id FROM Things WHERE part = '007'"), "id") == ["a", "b"]
+    assert files_discovered(spark) - before == 1
+    dataset.upsert(things(("a", "8", "moved")), ["id"])
+    assert values(run_sql(spark, tmp_path, "FROM things WHERE part = '8' OR part IS NULL"), "id") == ["a", "c"]
+
+
+def test_an_indexed_dataset_follows_moved_and_null_keys_and_can_be_compacted(spark, tmp_path, things, small_segments):
+    stored, expected = Dataset(spark, tmp_path, "things", ["part"], index_by=["id"]), {}
+    for note, keys in enumerate([[None, *map(str, range(10, 50))], ["11", "49", "50"], [None], ["49", "9"]]):
+        batch = {key: (key, str(note % 2), str(note)) for key in keys}
+        stored.upsert(things(*batch.values()), ["id"])
+        expected |= batch
+    rows = sorted(expected.values(), key=lambda row: row[0] or "")
+    assert values(stored.read(), "id part note") == rows
+    assert values(stored.read_near(things(("49", None, None)), ["id"]), "id") == ["49", "9"]
+    scattered = len(stored.layout().folders)
+    Dataset(spark, tmp_path, "things").compact()
+    assert values(stored.read(), "id part note") == rows and len(stored.layout().folders) < scattered
+    assert "49" in values(stored.read_near(things(("49", None, None)), ["id"]), "id")
 
 
 def test_a_rebuild_that_fails_keeps_the_old_rows(dataset, things):
@@ -96,37 +163,30 @@ def test_a_rebuild_that_fails_keeps_the_old_rows(dataset, things):
     assert values(dataset.read(), "id") == ["a", "b", "c", "d"]
 
 
-def stop_while_overwriting(monkeypatch, dataset, rows):
-    def lose_layout_and_stop(*_):
-        Path(dataset.path, "_layout.json").unlink(missing_ok=True)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Dataset, "_overwrite", lose_layout_and_stop)
-        dataset.write(rows)
-
-
-def test_a_rebuild_that_stops_while_switching_is_readable_and_is_completed(dataset, things, monkeypatch):
-    stop_while_overwriting(monkeypatch, dataset, things(("y", "1", "new"), ("z", "2", "new")))
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_rebuild_that_stops_while_switching_is_readable_and_is_completed(dataset, things, moves):
+    with stopped_after(moves):
+        dataset.write(things(("y", "1", "new"), ("z", "2", "new")))
     assert values(dataset.read(), "id") == ["y", "z"]
     dataset.upsert(things(("e", "9", "later")), ["id"])
     assert values(dataset.read(), "id") == ["e", "y", "z"]
 
 
-def test_an_upsert_after_an_unfinished_first_build_is_refused(spark, tmp_path, things, monkeypatch):
+def test_an_upsert_after_an_unfinished_first_build_is_refused(spark, tmp_path, things):
     dataset = Dataset(spark, tmp_path, "things", ["part"])
-    stop_while_overwriting(monkeypatch, dataset, things(("y", "1", "new")))
+    with pytest.raises(Exception, match="stopped"):
+        dataset.write(things(("y", "1", "new")).selectExpr("part", "concat(note, raise_error('stopped')) AS note"))
     with pytest.raises(UnfinishedBuildError):
         dataset.upsert(things(("e", "9", "later")), ["id"])
 
 
-def test_merging_one_record_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+def test_merging_one_record_reads_and_rewrites_only_its_segment(spark, tmp_path, small_segments):
     def export(month: int, orders: range) -> list[dict]:
         rows = ({"order_id": n, "total": month} for n in orders)
         return file_rows(f"s/{month}/Ventas_MX_700001.xlsx", rows, datetime(2026, month, 5))
 
     build.merge_sales(frame(spark, "order_rows", export(8, range(60))), tmp_path)
-    with only_bucket_of(spark, tmp_path / "sales", "order_id = '0'"):
+    with only_segment_of(spark, tmp_path / "sales", "order_id = '0'"):
         assert values(build.merge_sales(frame(spark, "order_rows", export(9, range(1))), tmp_path), "changed") == [1]
     assert values(Dataset(spark, tmp_path, "sales").read(), "total") == [8] * 59 + [9]
 

@@ -145,7 +145,15 @@ def test_closing_one_store_again_replaces_only_its_records(spark, tables, close,
     stale = metrics.read().selectExpr("* EXCEPT (orders)", "-1L AS orders")
     metrics.upsert(stale, ["store", "period"])
     assert run("close", tables, tmp_path, "--store", "lima", "--month", "2026-09") == NEEDS_A_LOOK
-    assert capsys.readouterr().out == "2026-09 lima error: files_readable\n2026-09 lima warn: mp_settlement\n"
+    assert capsys.readouterr().out.splitlines() == [
+        "2026-09 lima error: files_readable items=1",
+        "2026-09 lima records_missing: lima/20261005_080000/nota_Set2026.xlsx (unreadable)",
+        "2026-09 lima warn: mp_settlement amount=357.14 compared=365.39 difference=-8.25 items=2",
+    ]
+    evidence = values(Dataset(spark, tmp_path, "check_evidence").read(), "store check_key items")
+    assert evidence == [("lima", "files_readable", 1), ("lima", "mp_settlement", 2), ("sur", "ventas_incomplete", 1)]
+    failed = values(Dataset(spark, tmp_path, "failed_downloads").read(), "store report effect")
+    assert failed == [("lima", "credit_note", "records_missing"), ("sur", "payments", "report_missing")]
     expected = [("lima", 3, False), ("norte", -1, False), ("sur", -1, True)]
     assert values(metrics.read(), "store orders incomplete") == expected
     records = [json.loads(line) for file in tmp_path.glob("metrics/*/part-*") for line in file.read_text().splitlines()]

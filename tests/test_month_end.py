@@ -12,7 +12,7 @@ from cuadre.plans.close import Close
 from cuadre.plans.selection import Scope
 from cuadre.session import concurrently
 from cuadre.sources import feeds
-from cuadre.sources.datasets import Dataset, stored_datasets
+from cuadre.sources.datasets import Dataset
 from tests.sellers import NEW_FEE, NOTICE, SPACE_FEE, Downloads, add_sur, all_stores
 from tests.support import ADS, COMMISSION, PAGE_FEE, RELISTED, STORAGE, assert_same_rows, tables_of, values
 
@@ -175,6 +175,17 @@ def test_status_per_store_and_country(close):
     assert values(errors, "check_key stores") == [("fee_catalog", ["norte"]), ("store_usable", ["cusco"])]
 
 
+def test_each_failed_check_shows_its_figures(close):
+    assert values(close.check_evidence, "store check_key amount compared difference low_limit high_limit items") == [
+        ("cusco", "store_usable", None, None, None, None, None, 1),
+        ("lima", "mp_settlement", 90, 94, -4, None, None, 1),
+        ("lima", "ventas_incomplete", None, None, None, None, None, 1),
+        ("norte", "bill_block_balance", 3, 0, 3, -0.01, 0.01, None),
+        ("norte", "fee_catalog", 3, 0, 3, None, None, 1),
+        ("norte", "mp_settlement", 830, 835, -5, None, None, 1),
+    ]
+
+
 def test_warehouse_findings(close):
     assert values(close.warehouse_findings, "store code amount units share first_day last_day") == near(
         ("norte", "inspection_period", None, 4, 0.5, date(2026, 8, 31), date(2026, 9, 25)),
@@ -240,7 +251,7 @@ def test_a_rerun_of_one_store_leaves_what_a_fresh_full_run_would(spark, close, t
     everyone, only_sur = Close(changed), Close(changed, Scope(stores=["sur"]))
     concurrently(spark, lambda: write_all(close, tmp_path / "rerun"), lambda: write_all(everyone, tmp_path / "fresh"))
     write_all(only_sur, tmp_path / "rerun")
-    datasets = stored_datasets(spark, tmp_path / "fresh")
+    datasets = [Dataset(spark, tmp_path / "fresh", file.parent.name) for file in tmp_path.glob("fresh/*/_layout.json")]
     assert len(datasets) == 8
     for fresh in datasets:
         assert_same_rows(Dataset(spark, tmp_path / "rerun", fresh.name).read().toArrow(), fresh.read().toArrow())

@@ -114,17 +114,16 @@ def test_oversized_files_are_staged_at_most_three_times(spark, tables, written,
     assert 1 <= sum({"row_index", "unit_price"} <= set(frame.columns) for frame in written) <= 3
 
 
-def test_stored_results_need_no_cross_join_and_gather_only_the_fee_catalogue(tables, written, tmp_path):
+def test_stored_results_need_no_cross_join_and_gather_nothing(tables, written, tmp_path):
     close = Close(tables)
     jobs.write_statements(close, tmp_path)
     jobs.publish(close, tmp_path)
     build.merge_sales(tables["order_rows"], tmp_path, ["2025-12", "2026-01"])
     plans = "".join(map(plan_of, written))
-    assert not re.findall("Cartesian|NestedLoop|EvalPython", plans)
-    assert all("collect_list(struct(term" in gathered for gathered in re.findall("SinglePartition.*\n(.*)", plans))
+    assert not re.findall("Cartesian|NestedLoop|EvalPython|SinglePartition", plans)
 
 
-def test_plans_do_not_grow_with_the_fee_catalogue(spark, tables):
+def test_plans_do_not_grow_with_the_fee_catalogue(spark, tables, written):
     def with_more_fees(count: int) -> Close:
         fees = spark.range(count).selectExpr("concat('Cargo ', id) AS term", "'fee' AS kind", "'misc' AS meaning")
         given = {name: tables[name] for name in ("order_rows", "charge_rows", "cash_lines", "export_files")}
@@ -138,3 +137,6 @@ def test_plans_do_not_grow_with_the_fee_catalogue(spark, tables):
     assert values(before, "store period fee bucket_total") == values(after, "store period fee bucket_total")
     contribution = many.profit_and_loss.stores.where("line = 'contribution' AND line_no > 6000")
     assert values(contribution, "store period order_basis") == values(many.metrics, "store period contribution")
+    numbered = many.account_fees.select("fee", "fee_no").distinct()
+    assert values(numbered, "fee_no", "fee") == list(range(1, many.tables.glossary.bill_fee_count + 1))
+    assert not re.findall("SinglePartition|Subquery", "".join(map(plan_of, written)))

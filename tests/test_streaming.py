@@ -23,7 +23,7 @@ from tests.support import (
     SqlResults,
     assert_same_rows,
     file_rows,
-    only_bucket_of,
+    only_segment_of,
     read_rows,
     values,
     write_rows,
@@ -78,7 +78,7 @@ def test_monthly_fees(spark, samples, tmp_path, check):
     check(job, job.totals, "stream_monthly_fees", "charge_rows")
 
 
-def test_one_order_touches_only_its_bucket(spark, tmp_path):
+def test_one_order_touches_only_its_segment(spark, tmp_path, small_segments):
     def deliver(month: int, orders: range) -> None:
         sales = ({"order_id": n, "total": month} for n in orders)
         rows = file_rows(f"s/{month}/v.xlsx", sales, datetime(2026, month, 1))
@@ -88,14 +88,14 @@ def test_one_order_touches_only_its_bucket(spark, tmp_path):
     job = OrderStatus(spark, tmp_path)
     deliver(8, range(60))
     with (
-        only_bucket_of(spark, tmp_path / "order_snapshots", "order_id = '0'"),
-        only_bucket_of(spark, tmp_path / "current_orders", "order_id = '0'"),
+        only_segment_of(spark, tmp_path / "order_snapshots", "order_id = '0'"),
+        only_segment_of(spark, tmp_path / "current_orders", "order_id = '0'"),
     ):
         deliver(9, range(1))
     assert values(job.current.read(), "payout snapshots") == [(8, 1)] * 59 + [(9, 2)]
 
 
-def test_one_restated_charge_touches_only_its_bucket_and_vacates_its_old_group(spark, tmp_path):
+def test_one_restated_charge_touches_only_its_segment_and_vacates_its_old_group(spark, tmp_path, small_segments):
     def deliver(month: int, charges: list[dict]) -> None:
         rows = file_rows(f"s/{month}/f.xlsx", ({"doc": "FAC", **row} for row in charges), datetime(2026, month, 1))
         write_rows(tmp_path / "charge_rows.parquet" / f"{month}.parquet", "charge_rows", rows)
@@ -103,7 +103,7 @@ def test_one_restated_charge_touches_only_its_bucket_and_vacates_its_old_group(s
 
     job = MonthlyFees(spark, GLOSSARY, tmp_path)
     deliver(8, [{"charge_id": n, "detail": COMMISSION if n else SHIPPING, "amount": 1} for n in range(60)])
-    with only_bucket_of(spark, tmp_path / "current_charges", "charge_id = '0'"):
+    with only_segment_of(spark, tmp_path / "current_charges", "charge_id = '0'"):
         deliver(9, [{"charge_id": 0, "detail": COMMISSION, "status": "Anulado", "amount": 5}])
     assert values(job.totals.read(), "category charges voided amount") == [("commission", 60, 1, 64)]
 
@@ -143,6 +143,17 @@ def test_a_download_folder_streams_its_workbooks(spark, tmp_path):
 def test_a_watched_folder_quarantines_an_empty_download(spark, tmp_path):
     (tmp_path / "downloads" / "s" / "20260901").mkdir(parents=True)
     (tmp_path / "downloads" / "s" / "20260901" / "Ventas_MX.xlsx").touch()
+    (tmp_path / "downloads" / "s" / "20260901" / "Ventas_MX_2.xlsx").write_bytes(sales_workbook([[1]]))
     job = WorkbookUpsert(spark, GLOSSARY, tmp_path)
+    apply = job.apply
+
+    def apply_while_downloads_fail(files, batch_id):
+        for run in ("20260901", "20261001"):
+            (tmp_path / "downloads" / "s" / run).mkdir(exist_ok=True)
+            (tmp_path / "downloads" / "s" / run / "factura_Ago2026.xlsx").touch()
+        return apply(files, batch_id)
+
+    job.apply = apply_while_downloads_fail
     job.watch(tmp_path / "downloads").awaitTermination()
-    assert values(job.quarantine.read(), "report failure") == [("sales", "unreadable")]
+    empty = [("20260901", "invoice"), ("20260901", "sales"), ("20261001", "invoice")]
+    assert values(job.quarantine.read().where("failure = 'unreadable'"), "run_id report") == empty

@@ -15,8 +15,8 @@ from cuadre.glossary import Glossary
 from cuadre.jobs import build
 from cuadre.plans.workbooks import Exports, Sheets
 from cuadre.queries import ingestion, month_end, records, streams
-from cuadre.sources import sheets, workbooks
-from cuadre.sources.tree import read_files
+from cuadre.sources import sheets, workbooks, xlsx
+from cuadre.sources.tree import DownloadTree
 from tests.spreadsheets import Markup, Number, bill_workbook, sales_workbook, workbook
 from tests.support import (
     COMMISSION,
@@ -66,7 +66,7 @@ def test_formatted_pieces_are_joined_and_escapes_resolved(spark):
     assert values(rows, "cells") == [["Ventas\r", "_x0041_", "😀"]]
 
 
-def test_a_workbook_too_large_to_hold_gives_all_its_rows_or_none(spark, monkeypatch):
+def test_a_workbook_of_many_batches_gives_all_its_rows_or_none(spark, monkeypatch):
     monkeypatch.setattr("cuadre.sources.xlsx._BATCH_CELLS", 2)
     rows = [[number] for number in range(100)]
     # The second workbook is made to break off in its last row.
@@ -75,6 +75,15 @@ def test_a_workbook_too_large_to_hold_gives_all_its_rows_or_none(spark, monkeypa
     assert values(decoded, "source_file sheet count") == [("cut.xlsx", None, 1), ("whole.xlsx", "A", 100)]
 
 
+def test_a_workbook_is_parsed_once_and_streamed(monkeypatch):
+    opened, read_strings = [], xlsx._shared_strings
+    monkeypatch.setattr(xlsx, "_shared_strings", lambda archive: opened.append(archive) or read_strings(archive))
+    monkeypatch.setattr(xlsx, "_BATCH_CELLS", 2)
+    batches = xlsx._decode_file(("a.xlsx", None), workbook({"A": [[number] for number in range(1000)]}))
+    assert len(next(batches)) == 2 and opened[0].fp is not None
+    assert sum(map(len, batches)) == 998 and len(opened) == 1
+
+
 def test_banners_do_not_change_the_rows(spark):
     contents = {f"s/r/Ventas_MX_{n}.xlsx": sales_workbook([SALE, [], SALE], notices=["Aviso"] * n) for n in range(3)}
     exports = Exports(files(spark, contents), GLOSSARY)
@@ -112,7 +121,7 @@ def test_the_outcome_is_nothing_when_every_file_fails(spark, tmp_path):
     assert values(verdicts, "store failure row_count is_current outcome") == [(None, "unreadable", 0, False, "nothing")]
 
 
-def test_a_close_from_workbooks_passes_over_a_run_whose_sales_are_unreadable(spark, tmp_path):
+def test_a_close_from_workbooks_names_a_run_whose_sales_are_unreadable(spark, tmp_path):
     bill = bill_workbook([[*CHARGE, "2000017697366516", None, CHARGE[1]]])
     contents = {"s/20260902/Ventas_MX.xlsx": sales_workbook([SALE]), "s/20260909/Ventas_MX.xlsx": b"made-up bytes"}
     contents |= {f"s/{run}/factura_Ago2026.xlsx": bill for run in ("20260902", "20260909")}
@@ -123,7 +132,8 @@ def test_a_close_from_workbooks_passes_over_a_run_whose_sales_are_unreadable(spa
     write_rows(tmp_path / "export_headers.parquet", "export_headers", HEADER_ROWS)
     closed = month_end.close_from_workbooks(spark, tmp_path)
     assert values(closed, "period run_id orders commission contribution") == [("2026-08", "20260902", 1, 15.5, 984.5)]
-    assert values(closed, "failed_files") == [1]
+    failed = ["s/20260902/nota_Ago2026.xlsx", "s/20260909/Ventas_MX.xlsx"]
+    assert values(closed, "failed_files lost_run failed_paths") == [(2, "20260909", failed)]
 
 
 def test_stock_columns_are_found_by_name_and_group(spark):
@@ -155,7 +165,8 @@ def test_a_build_quarantines_bad_files_and_can_be_narrowed(spark, tmp_path):
             "s/1/Ventas_MX.xls": b"made-up bytes",
         },
     )
-    assert build.build_from_workbooks(tree, GLOSSARY, tmp_path) == build.BuildResult("partial", ["sales", "invoice"])
+    built = build.build_from_workbooks(tree, GLOSSARY, tmp_path)
+    assert (built.outcome, built.views) == ("partial", ["sales", "invoice"])
     assert values(build.quarantine(spark, tmp_path).read(), "failure is_current") == [
         ("no_header", True),
         ("no_sheet", False),
@@ -164,7 +175,7 @@ def test_a_build_quarantines_bad_files_and_can_be_narrowed(spark, tmp_path):
     assert values(spark.table("sales"), "seller_id sale_month revenue") == [("0700001", "2026-08", 1000)]
     sales_files = data_files(tmp_path / "sales")
 
-    assert build.build_from_workbooks(tree, GLOSSARY, tmp_path, file="factura_Ago2026.xlsx").outcome == "all"
+    assert build.build_from_workbooks(tree, GLOSSARY, tmp_path, file="factura_Ago2026").outcome == "all"
     assert values(spark.table("invoice"), "charge_id charged_at amount") == [("7", CHARGE[1], 15.5)]
     assert data_files(tmp_path / "sales") == sales_files
     assert build.quarantine(spark, tmp_path).read().count() == 3
@@ -179,8 +190,8 @@ def test_an_empty_download_in_a_folder_is_quarantined(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "Ventas_MX.xlsx").touch()
     (folder / "factura_Ago2026.xlsx").write_bytes(bill_workbook([CHARGE]))
-    built = build.build_from_workbooks(read_files(spark, tmp_path / "down loads"), GLOSSARY, tmp_path)
-    assert built == build.BuildResult("partial", ["invoice"])
+    built = build.build_from_workbooks(DownloadTree(spark, tmp_path / "down loads").files, GLOSSARY, tmp_path)
+    assert (built.outcome, built.views) == ("partial", ["invoice"])
     quarantined = values(build.quarantine(spark, tmp_path).read(), "source_file failure")
     assert quarantined == [("tienda ñ/20260902/Ventas_MX.xlsx", "unreadable")]
 
