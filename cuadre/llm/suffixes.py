@@ -26,18 +26,21 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.sql import named, with_computed
 from cuadre.llm.corpus import keyed_texts, settle, spread
-from cuadre.llm.words import changes, mix, offsets_of, owners, pair_hash, raw_bytes, slices
+from cuadre.llm.words import changes, mix, offsets_of, owners, raw_bytes, slices
 from cuadre.operators.skew import attach
 
 Batches = Iterator[pa.RecordBatch]
 
 GROUP_BYTES = 2**17
 # One transform covers about so many bytes, and takes some eighty times as much memory.
-_BLOCK_BYTES = 2**19
+_BLOCK_BYTES = 2**18
 _TASK_BYTES = 2**23
 _HASHED_BYTES = 2**17
+# So many bytes fit the first sort key beside a position.
+_FIRST_BYTES = 5
 # Each further cut leaves an anchor so many times fewer places within its window.
 _NARROWING = 8
+_BASE = 0x9E3779B97F4A7C15
 _STARTS = "piece binary, first int, last int"
 
 
@@ -160,7 +163,7 @@ def _string_hashes(data: bytes, width: int) -> np.ndarray:
     hashes = mix(eights & np.uint64(2 ** (8 * reach) - 1))
     while reach < width:
         step = min(reach, width - reach)
-        hashes = pair_hash(hashes[:-step], hashes[step:])
+        hashes = hashes[:-step] * np.uint64(pow(_BASE, reach, 2**64)) + hashes[step:]
         reach += step
     return hashes
 
@@ -189,17 +192,20 @@ def _search(batches: Batches, length: int) -> Batches:
     """The runs of repeated windows in pieces that come in order of anchor."""
     for block in _blocks(batches):
         data, offsets = raw_bytes(block["text"])
-        text, piece = np.frombuffer(data, np.uint8), owners(offsets)
+        text = np.frombuffer(data, np.uint8)
         order = sorted_suffixes(text, length)
-        interval = np.cumsum(common_prefixes(text[order - 1], length) < length) - 1
-        # A row that starts too near the end of its piece stands for no window.
-        copies = block["copies"].to_numpy()[piece] * (np.arange(len(text)) + length <= offsets[piece + 1])
-        repeated = np.empty(len(text), bool)
-        repeated[order] = (np.bincount(interval, copies[order]) > 1)[interval]
-        at = np.flatnonzero(repeated & (copies > 0))
-        opens = changes(at - np.arange(len(at)), piece[at])
-        within = (at - offsets[piece[at]]).astype(np.int32)
-        names = block["piece"].take(piece[at[opens]])
+        unparted = common_prefixes(np.roll(text, 1)[order], length) == length
+        # A row stands for one window in each copy of its piece, or for none if it starts too near the piece's end.
+        windows = np.diff(offsets) - length + 1
+        stretches = np.column_stack((windows, np.full_like(windows, length - 1))).ravel()
+        weights = np.column_stack((np.minimum(block["copies"].to_numpy(), 2), np.zeros_like(windows))).ravel()
+        occurrences = np.repeat(weights.astype(np.int8), stretches)[order]
+        rows = np.flatnonzero(occurrences > 0)
+        interval = np.cumsum(~unparted, dtype=np.int32)[rows]
+        at = np.sort(order[rows].compress(np.bincount(interval, occurrences[rows])[interval] > 1))
+        piece = np.searchsorted(offsets, at, "right") - 1
+        opens = changes(at - np.arange(len(at)), piece)
+        within, names = (at - offsets[piece]).astype(np.int32), block["piece"].take(piece[opens])
         yield pa.record_batch({"piece": names, "first": within[opens], "last": within[np.roll(opens, -1)]})
 
 
@@ -217,24 +223,32 @@ def _blocks(batches: Batches) -> Batches:
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of a circular text, ordered by at least their first ``depth`` bytes, through prefix doubling."""
+    """The positions of a circular text, ordered by at least their first ``depth`` bytes, through prefix doubling.
+
+    A position's rank is the first row of those that it ties with. Only rows that still tie are sorted again.
+    """
     bits = len(text).bit_length()
-    positions = np.arange(len(text))
-    keys = np.ndarray(len(text), ">u4", np.resize(text, len(text) + 3), strides=1).astype(np.int64)
-    reach = 4
+    order, rows, ranks = np.arange(len(text)), np.arange(len(text)), np.empty(len(text), np.int32)
+    keys = np.ndarray(len(text), ">u8", np.resize(text, len(text) + 7), strides=1) >> np.uint64(64 - 8 * _FIRST_BYTES)
+    keys, positions, reach = keys.view(np.int64), order.copy(), _FIRST_BYTES
     while True:
         if 3 * bits < 64:
             # Sorting plain numbers is several times faster than sorting positions by key.
-            keys = np.sort(keys << bits | positions)
-            order, keys = keys & (2**bits - 1), keys >> bits
+            keys = keys << bits | positions
+            keys.sort()
+            keys, positions = keys >> bits, keys & (2**bits - 1)
         else:
-            order = np.argsort(keys)
-            keys = keys[order]
-        if reach >= depth:
+            by_key = np.argsort(keys)
+            keys, positions = keys[by_key], positions[by_key]
+        order[rows] = positions
+        opens = changes(keys)
+        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        if reach >= depth or not len(tied):
             return order
-        ranks = np.empty(len(text), np.int32)
-        ranks[order] = np.cumsum(changes(keys), dtype=np.int32)
-        keys = ranks.astype(np.int64) << bits | np.roll(ranks, -reach)
+        first_rows = np.maximum.accumulate(rows * opens)
+        ranks[positions] = first_rows
+        rows, positions = rows[tied], positions[tied]
+        keys = first_rows[tied] << bits | np.roll(ranks, -reach)[positions]
         reach *= 2
 
 
@@ -256,15 +270,16 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
     shared = np.full(size + 1, limit, np.int32)
     shared[[0, size]] = 0
-    starts, ends = np.array([0]), np.array([size])
+    starts, ends = np.array([[0], [size]], np.int32)
     for depth in range(limit):
         widths = ends - starts
         rows = np.repeat(ends - np.cumsum(widths), widths)
         rows += np.arange(len(rows))
-        firsts, lasts = rows[before[rows] < np.repeat(starts, widths)], rows[after[rows] >= np.repeat(ends, widths)]
+        firsts = rows.compress(before[rows] < np.repeat(starts, widths))
+        lasts = rows.compress(after[rows] >= np.repeat(ends, widths))
         # Intervals of equally long strings do not overlap, so their starts and ends pair up in order.
         starts, ends = np.sort(mapped[firsts]), np.sort(mapped[lasts]) + 1
-        new = shared[ends] == limit
+        new = np.flatnonzero(shared.take(ends) == limit)
         starts, ends = starts[new], ends[new]
         if not len(ends):
             break
