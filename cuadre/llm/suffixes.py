@@ -60,7 +60,9 @@ def remove_repeated_bytes(documents: DataFrame, min_length: int = 400, group_byt
     rows = keyed_texts(documents).selectExpr("key AS owner", "CAST(text AS BINARY) AS text")
     texts = spread(rows).where(f"length(text) >= {min_length}").selectExpr("*", "1L AS copies")
     starts = _repeated_starts(texts, min_length, min_length - min_length // 4, group_bytes)
-    return _without_spans(rows.join(_spans(starts, min_length), "owner", "left"))
+    ends = f"transform(lasts, last -> last + {min_length}) AS ends"
+    spans = _merged(starts, "owner", gap=min_length).selectExpr("owner", "firsts AS begins", ends)
+    return _without_spans(rows.join(spans, "owner", "left"))
 
 
 def _repeated_starts(texts: DataFrame, length: int, places: int, group_bytes: int) -> DataFrame:
@@ -82,11 +84,11 @@ def _repeated_starts(texts: DataFrame, length: int, places: int, group_bytes: in
     if n_crowded:
         crowded = spread(pieces.where(f"NOT {fits}").selectExpr("piece AS owner", "text", "copies"))
         found = found.union(_repeated_starts(crowded, length, max(places // _NARROWING, 1), group_bytes))
-    runs = settle(found.groupBy("piece").agg(*named(runs="collect_list(struct(first, last))")))
+    runs = settle(_merged(found, "piece", gap=1))
     return (
         attach(cuts.select("piece", "owner", "start"), runs, ["piece"], "inner")
-        .selectExpr("owner", "start", "inline(runs)")
-        .selectExpr("owner", "start + first AS first", "start + last AS last")
+        .selectExpr("owner", "start", "inline(arrays_zip(firsts, lasts))")
+        .selectExpr("owner", "start + firsts AS first", "start + lasts AS last")
     )
 
 
@@ -108,14 +110,13 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return filled.dropDuplicates(["owner"]).selectExpr("inline(parts)")
 
 
-def _spans(starts: DataFrame, length: int) -> DataFrame:
-    """Where each owner's maximal removed ranges ``begin`` and ``end``."""
-    runs = starts.groupBy("owner").agg(*named(runs="sort_array(collect_set(struct(first, last)))"))
+def _merged(starts: DataFrame, key: str, gap: int) -> DataFrame:
+    """The ``firsts`` and ``lasts`` of each key's runs, in order, where runs at most ``gap`` apart count as one."""
+    runs = starts.groupBy(key).agg(*named(runs="sort_array(collect_set(struct(first, last)))"))
     return runs.selectExpr(
-        "owner",
-        f"filter(runs, (run, i) -> i = 0 OR run.first > runs[i - 1].last + {length}).first AS begins",
-        f"""transform(filter(runs, (run, i) -> i = size(runs) - 1 OR runs[i + 1].first > run.last + {length}),
-            run -> run.last + {length}) AS ends""",
+        key,
+        f"filter(runs, (run, i) -> i = 0 OR run.first > runs[i - 1].last + {gap}).first AS firsts",
+        f"filter(runs, (run, i) -> i = size(runs) - 1 OR runs[i + 1].first > run.last + {gap}).last AS lasts",
     )
 
 
