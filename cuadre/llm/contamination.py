@@ -37,6 +37,7 @@ from cuadre.scratch import stage
 Batches = Iterator[pa.RecordBatch]
 Tile = tuple[int, int, int]
 
+_OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 _MAX_FILTER_SLOTS = 2**21
 # A seed that the benchmark uses no more often than this is always cheap to join on.
 _FEW_USES = 8
@@ -50,7 +51,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """Tell for each document which items of the ``benchmark`` (``item_id``, ``text``) it gives away.
 
-    Words are runs of letters and digits, in lower case. A document gives an item away when tiles of at least
+    Words are runs of letters, marks and digits of any script, in lower case and Unicode's NFKD form, so curly quotes,
+    no-break spaces and ligatures make no difference. A document gives an item away when tiles of at least
     ``min_match`` words cover at least ``threshold`` of the item's words. Each input row gives ``doc_id``,
     ``contaminated`` and its ``leaks`` in order of ``item_id``, each with its ``coverage`` and ``tiles``.
 
@@ -132,7 +134,8 @@ def _valid(rows: DataFrame) -> DataFrame:
 
 def _seeds(part: pa.RecordBatch, min_match: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """The words and their hashes, and the start and hash of each seed."""
-    words = Words.of(pc.utf8_lower(part["text"]), ALPHANUMERIC)
+    plain = pc.replace_substring_regex(pc.utf8_normalize(part["text"], "NFKD"), _OTHER_SEPARATOR, " ")
+    words = Words.of(pc.utf8_lower(plain), ALPHANUMERIC)
     hashes, starts = words.hashes(), np.flatnonzero(words.window_starts(min_match))
     return words, hashes.view(np.int64), starts, window_hashes(hashes, min_match)[starts].view(np.int64)
 

@@ -117,3 +117,12 @@ def test_query_flags_the_documents_that_quote_an_item(spark, sample_dir, sample_
     expected = [(doc_id, sorted(i for i, item in items.items() if item in text)) for doc_id, text in texts.items()]
     assert any(quoted for _, quoted in expected)
     assert rows_of(queries.benchmark_contamination(spark, sample_dir), "doc_id", "item_ids") == in_order(expected)
+
+
+def test_typography_makes_no_difference(spark):
+    # A made-up item.
+    item = "It's the café's office, isn't it - Ann's or Bob's?"
+    quotes = [item.replace("'", "’"), item.replace(" ", "\xa0"), item.replace("ffi", "ﬃ").replace("é", "e\u0301")]
+    documents = corpus(spark, enumerate([*quotes, item.replace(" - ", "—"), item.replace("'", "ñ")]))
+    result = flag_contaminated(documents, corpus(spark, [(1, item)]).toDF("item_id", "text"), threshold=1)
+    assert rows_of(result, "doc_id", "contaminated") == list(enumerate([True] * 4 + [False]))
