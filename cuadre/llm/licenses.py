@@ -1,9 +1,10 @@
 """License notices, found by an exact set-containment join of text blocks with templates, in native Spark SQL only.
 
-A block matches a template when it holds at least a given share of the template's distinct words. Words are ordered
-by the number of blocks in the whole corpus that hold them, rarest first. A block that matches must then hold one of
-the template's first few words (prefix filter), enough template words in all (length filter), and enough of them from
-that first common word on (positional filter). What passes is counted exactly, so no match is missed.
+A *token* is a shingle of consecutive words, so words that merely occur in one paragraph match nothing. A block matches
+a template when it holds at least a given share of the template's distinct tokens. Tokens are ordered by the number of
+blocks in the whole corpus that hold them, rarest first. A block that matches must then hold one of the template's
+first few tokens (prefix filter), enough template tokens in all (length filter), and enough of them from that first
+common one on (positional filter). What passes is counted exactly, so no match is missed.
 
 Texts are read once and never shuffled. All that is collected or broadcast is bounded by the templates.
 """
@@ -27,7 +28,10 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 # Telling sentences from the standard notices of common licenses, by label.
 TEMPLATES = {
-    "agpl": ["under the terms of the GNU Affero General Public License, interacting remotely through a network"],
+    "agpl": [
+        "GNU Affero General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ],
     "all-rights-reserved": ["All rights reserved"],
     "apache": [
         "under the Apache License",
@@ -45,7 +49,10 @@ TEMPLATES = {
         "you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
     "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
-    "lgpl": ["GNU Lesser General Public"],
+    "lgpl": [
+        "GNU Lesser General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ],
     "mit": [
         "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
@@ -64,32 +71,38 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.8,
+    width: int = 2,
 ) -> DataFrame:
     """Find the license phrases and notices of each document. Words are runs of letters and digits, in lower case.
 
     Each input row gives ``doc_id``, ``n_words`` and three sorted lists: ``mentions`` (the ``start`` word and
     ``label`` of each phrase), ``notices`` (the ``block`` number, ``label`` and ``containment`` of each match with a
-    template) and the distinct ``labels`` of both. Templates that match one block are all reported.
+    template, by shingles of ``width`` words) and the distinct ``labels`` of both. Templates that match one block are
+    all among its notices, but one gives no label if a closer match accounts for most of its shingles there.
 
     A null text is empty and has empty lists; a long one is scanned whole. Every row is scanned alone, null and
     repeated ones too. Other columns are ignored, and no rows give no rows.
     """
-    word_sets = [(label, set(_words(notice))) for label, notices in templates.items() for notice in notices]
+    word_sets = [(label, _shingles(notice, width)) for label, notices in templates.items() for notice in notices]
     if not (0 < threshold <= 1 and word_sets and all(words for _, words in word_sets) and all(map(_words, phrases))):
-        raise ValueError("The threshold lies in (0, 1], there is a template, and every template and phrase has words.")
+        raise ValueError("The threshold lies in (0, 1], there are templates, each has shingles, and phrases words.")
     vocabulary = sorted(set().union(*(words for _, words in word_sets)))
     share = Fraction(str(threshold))
     fewest = min(math.ceil(share * len(words)) for _, words in word_sets)
 
-    scanned = stage(_scan(spread(texts(documents)), phrases, vocabulary, fewest))
+    scanned = stage(_scan(spread(texts(documents)), phrases, vocabulary, fewest, width))
     blocks = scanned.selectExpr("row", "inline(blocks)")
     notices = _containment_join(blocks, word_sets, _rarest_first(blocks, vocabulary), share)
-    found = notices.groupBy("row").agg(*named(found="sort_array(collect_list(struct(block, label, containment)))"))
+    overlaps = "2 * size(array_intersect(rival.common, m.common)) > size(m.common)"
+    closest = f"filter(matches, m -> NOT exists(matches, rival -> rival.containment > m.containment AND {overlaps}))"
+    reported = f"transform(matches, m -> {record(block='block', label='m.label', containment='m.containment')})"
+    by_block = notices.groupBy("row", "block").agg(*named(matches="collect_list(struct(label, containment, common))"))
+    found = by_block.groupBy("row").agg(
+        *named(found=f"sort_array(flatten(collect_list({reported})))", named=f"flatten(collect_set({closest}.label))")
+    )
+    labels = "sort_array(array_union(mentions.label, coalesce(named, array())))"
     return scanned.join(found, "row", "left").select(
-        "doc_id",
-        "n_words",
-        "mentions",
-        *named(notices="coalesce(found, array())", labels="sort_array(array_union(mentions.label, notices.label))"),
+        "doc_id", "n_words", "mentions", *named(notices="coalesce(found, array())", labels=labels)
     )
 
 
@@ -97,10 +110,17 @@ def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.lower())
 
 
-def _scan(rows: DataFrame, phrases: Mapping[str, str], vocabulary: Sequence[str], fewest: int) -> DataFrame:
-    """Reduce each text to its phrases, and to the template words of those blocks that have at least ``fewest``."""
+def _shingles(text: str, width: int) -> set[str]:
+    return set(map(" ".join, zip(*(_words(text)[k:] for k in range(width)))))
+
+
+def _scan(rows: DataFrame, phrases: Mapping[str, str], vocabulary: Sequence[str], fewest: int, width: int) -> DataFrame:
+    """Reduce each text to its phrases, and to the template tokens of those blocks that have at least ``fewest``."""
     split = f"transform(split(lower(text), r'{_BLOCK_END}'), part -> regexp_extract_all(part, r'{_WORD}', 0))"
-    block = record(block="i", tokens=f"array_distinct(filter(part, word -> {is_in('word', vocabulary)}))")
+    opens_token = is_in("word", sorted({token.partition(" ")[0] for token in vocabulary}))
+    following = ", ".join(f"get(part, k + {step})" for step in range(width))
+    shingles = f"transform(part, (word, k) -> IF({opens_token}, concat_ws(' ', {following}), NULL))"
+    block = record(block="i", tokens=f"array_distinct(filter({shingles}, token -> {is_in('token', vocabulary)}))")
     facts = record(
         n_words="CAST(size(words) AS BIGINT)",
         mentions=_mentions(phrases),
@@ -122,7 +142,7 @@ def _mentions(phrases: Mapping[str, str]) -> str:
 
 
 def _rarest_first(blocks: DataFrame, vocabulary: Sequence[str]) -> list[str]:
-    """The template words in order of how many blocks hold them, then of their spelling."""
+    """The template tokens in order of how many blocks hold them, then of their spelling."""
     held = dict(blocks.selectExpr("explode(tokens) AS token").groupBy("token").count().collect())
     return sorted(vocabulary, key=lambda word: (held.get(word, 0), word))
 
@@ -150,5 +170,5 @@ def _containment_join(
         .withColumn("common", F.array_intersect("ranks", "template"))
         # A pair meets at each prefix word that it shares, and counts at the first.
         .where("token = common[0] AND size(common) >= needed")
-        .selectExpr("row", "block", "label", "size(common) / size(template) AS containment")
+        .selectExpr("row", "block", "label", "common", "size(common) / size(template) AS containment")
     )

@@ -19,20 +19,23 @@ def mentions_in(text):
     return len(words), [(i, label) for i in range(len(words)) for p, label in phrases if words[i : i + len(p)] == p]
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_join_matches_brute_force(spark, threshold):
-    rng = random.Random(1)
-    templates = {f"label{n}": [" ".join(prose(rng, rng.randrange(1, 12), 25))] for n in range(12)}
-    texts = [[prose(rng, rng.randrange(1, 30), 30) for _ in range(4)] for _ in range(60)]
+@pytest.mark.parametrize(("threshold", "width"), [(0.5, 1), (0.8, 1), (1.0, 1), (0.8, 2)])
+def test_join_matches_brute_force(spark, threshold, width):
+    def shingles(words):
+        return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+    rng, vocabulary = random.Random(1), round(25 ** (1 / width))
+    templates = {f"label{n}": [" ".join(prose(rng, rng.randrange(width, 12), vocabulary))] for n in range(12)}
+    texts = [[prose(rng, rng.randrange(1, 30), vocabulary * 6 // 5) for _ in range(4)] for _ in range(60)]
     expected = [
         (doc_id, number, label, float(share))
         for doc_id, blocks in enumerate(texts)
-        for number, block in enumerate(blocks)
+        for number, block in enumerate(map(shingles, blocks))
         for label, (template,) in templates.items()
-        if (share := Fraction(len((wanted := set(template.split())) & set(block)), len(wanted))) >= threshold - 1e-9
+        if (share := Fraction(len((wanted := shingles(template.split())) & block), len(wanted))) >= threshold - 1e-9
     ]
     documents = corpus(spark, enumerate(".\n".join(map(" ".join, blocks)) for blocks in texts))
-    result = scan_licenses(documents, templates, {}, threshold).selectExpr("doc_id", "inline(notices)")
+    result = scan_licenses(documents, templates, {}, threshold, width).selectExpr("doc_id", "inline(notices)")
     assert len(expected) > 20 and rows_of(result) == in_order(expected)
 
 
@@ -46,6 +49,19 @@ def test_notices_are_found_across_wrapped_lines_but_not_across_blocks(spark):
     ]
 
 
+def test_scattered_words_get_no_label_and_a_notice_only_its_closest(spark):
+    notice = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    # The first two sentences are made up.
+    expected = {
+        "The student trained under a chemist at MIT and later lost a driving license": [],
+        "All seats are reserved for the civil rights march": [],
+        notice.format("Lesser ") + ", all rights reserved": ["all-rights-reserved", "lgpl"],
+        notice.format(""): ["gpl"],
+    }
+    result = scan_licenses(corpus(spark, enumerate(expected)))
+    assert rows_of(result, "doc_id", "labels") == list(enumerate(expected.values()))
+
+
 def test_phrases_in_odd_rows(spark):
     long_text = " ".join(prose(random.Random(2), 200_000)) + " Apache_License"
     texts = [*ODD_TEXTS, "cc cc BY by", "MIT.\n\nLicense mit", "MİT license émit license", long_text]
