@@ -55,17 +55,30 @@ def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int
 
     A null text stays null and an empty one empty, with no lines; a long one is handled whole. A text that loses all
     its lines becomes empty. Null ids come last, and a hash of the text orders rows that share an id. Rows equal in
-    id and text are one document, and get the same result. No rows give no rows.
+    id and text are one document, and get the same result. Bytes that are not UTF-8 become U+FFFD. No rows give no rows.
     """
     cleaned = _cleaned(documents, min_lines, window, min_chars)
     own = [name for name in documents.columns if name.lower() not in _COUNTS]
     return cleaned.select(*map(_restored, own), *_COUNTS)
 
 
-def drop_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int = 2, min_chars: int = 32) -> DataFrame:
-    """The same without the counts, and without the documents that it leaves with nothing but white space."""
+def drop_repeated_chunks(
+    documents: DataFrame,
+    min_lines: int = 2,
+    window: int = 2,
+    min_chars: int = 32,
+    min_words: int = 1,
+    min_share: float = 0,
+) -> DataFrame:
+    """The same without the counts, and without the documents of which it leaves only a remnant.
+
+    That is fewer than ``min_words`` words, or less than ``min_share`` of the bytes. An uncut document always stays.
+    """
     cleaned = _cleaned(documents, min_lines, window, min_chars)
-    return cleaned.where(r"n_removed_lines = 0 OR kept RLIKE r'\S'").select(*map(_restored, documents.columns))
+    long_enough = rf"kept RLIKE r'^(?:\s*+\S++){{{min_words}}}'"
+    large_enough = f"octet_length(kept) >= {min_share}D * n_bytes"
+    staying = cleaned.where(f"n_removed_lines = 0 OR {long_enough} AND {large_enough}")
+    return staying.select(*map(_restored, documents.columns))
 
 
 def chunks_of(text: str, min_lines: int, window: int) -> str:
@@ -141,7 +154,7 @@ def _cleaned(documents: DataFrame, min_lines: int, window: int, min_chars: int)
 
     # The runs of a text are numbered up to -1, and its chunks from 0.
     chunk_prints = F.expr(f"transform({chunks}, chunk -> xxhash64(chunk.content))")
-    prints = rows.select("key.*", run_prints("text").alias("runs"), chunk_prints.alias("chunks"))
+    prints = rows.select("key.*", run_prints(F.make_valid_utf8("text")).alias("runs"), chunk_prints.alias("chunks"))
     entry = record(fingerprint="own", number="k - size(runs)", total="size(runs) + size(chunks)")
     prints = prints.selectExpr("doc_id", "text_hash", f"inline_outer(transform(runs || chunks, (own, k) -> {entry}))")
     holder = {name: f"min({name})" for name in ("doc_id", "text_hash", "number", "total")}
@@ -161,7 +174,8 @@ def _cleaned(documents: DataFrame, min_lines: int, window: int, min_chars: int)
     chunked = with_computed(rows.join(_listed(_firsts(rows, compared), "firsts"), "key", "left"), "repeats", repeats)
 
     # A text's spans pass through the second comparison under a name of their own, so that they are found only once.
-    chunked = chunked.withColumn("runs", open_runs(F.expr(shared_text), F.expr(_all_of("unshared")), "repeats"))
+    runs = open_runs(F.make_valid_utf8(F.expr(shared_text)), F.expr(_all_of("unshared")), "repeats")
+    chunked = chunked.withColumn("runs", runs)
     spans = f"transform(runs, run -> {record(line='run.line', n_lines='run.n_lines')}) || repeats"
     carried = record(number="-1", spans=spans, n_repeats="size(repeats)", fingerprint="NULL", content="string(key)")
     content = _text_of(_lines_of("run"))
@@ -172,6 +186,7 @@ def _cleaned(documents: DataFrame, min_lines: int, window: int, min_chars: int)
 
     result = record(
         kept=_text_of("staying"),
+        n_bytes="octet_length(text)",
         n_lines="IF(text = '', 0L, size(lines))",
         n_removed_lines="CAST(size(lines) - size(staying) AS BIGINT)",
         n_removed_chunks="n_repeats",

@@ -131,3 +131,12 @@ def test_no_rows(spark):
 def test_query_matches_brute_force(spark, sample_dir, sample_documents):
     result = rows_of(queries.line_dedup(spark, sample_dir), "doc_id", "text", "n_removed_chunks")
     assert any(removed for _, _, removed in result) and result == by_brute_force(spark, sample_documents)
+
+
+def test_broken_text_is_cut_like_any_other_and_remnants_can_be_dropped(spark):
+    # Deliberately broken UTF-8.
+    passage = b"\xff one line that is long enough to count\nand another one \xc3\n"
+    texts = [passage, passage + b"a b c", passage + b"two " + b"w" * 40, passage + b"three " * 3, b"x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    kept = drop_repeated_chunks(rows.selectExpr("doc_id", "string(text) AS text"), min_words=3, min_share=0.2)
+    assert rows_of(kept) == [(0, passage.decode(errors="replace")), (3, "three " * 3), (4, "x")]
