@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.filesystem import Location
 from cuadre.llm import contamination, jaccard, lines, pieces, quality
-from cuadre.llm.corpus import TEXT, settle
+from cuadre.llm.corpus import TEXT
 from cuadre.llm.queries import learned_rules, table
+from cuadre.scratch import discard_later, new_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +27,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, drop the documents that have nothing else, and bring ``n_chars`` up to date."""
-    cleaned = lines.drop_repeated_chunks(docs)
+    """Cut repeated chunks of lines, and bring ``n_chars`` up to date.
+
+    A document goes if it loses over four fifths, as a near copy does, or is left too short for the quality rules.
+    """
+    cleaned = lines.drop_repeated_chunks(docs, min_words=50, min_share=0.2)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -57,8 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. What led to it is then removed.
+    """
+    docs, earlier = table(spark, sf_dir, "documents"), None
+    for name, apply_stage in STAGES:
+        path = new_folder(spark, name)
+        with scratch_scope():
+            apply_stage(spark, docs, sf_dir).write.parquet(path)
+        if earlier:
+            earlier.discard()
+        docs, earlier = spark.read.parquet(path), Location(spark, path)
+        discard_later(earlier)
     return docs
