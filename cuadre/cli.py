@@ -70,6 +70,7 @@ _ARGUMENTS = {
     "--month": {"action": "append", "default": [], "metavar": "YYYY-MM", "help": "may be repeated; default all"},
     "--store": {"action": "append", "default": [], "help": "may be repeated; default all"},
     "--site": {"action": "append", "default": [], "help": "country code; may be repeated; default all"},
+    "--charges": {"action": "store_true", "help": "invoices and credit notes instead of sales"},
     "--lenient": {"action": "store_true", "help": "also publish closes that failed a check"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '10 minutes'; default stop when caught up"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
@@ -176,8 +177,12 @@ def _records(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the sales that were downloaded in the given months into the sales dataset."""
-    _present(build.merge_sales(ParquetTables(spark, args.tables)["order_rows"], args.output, args.month), args)
+    """Upsert the sales, or the charges, that were downloaded in the given months into their datasets."""
+    tables = ParquetTables(spark, args.tables)
+    if args.charges:
+        _present(build.merge_charges(tables["charge_rows"], tables.glossary, args.output, args.month), args)
+    else:
+        _present(build.merge_sales(tables["order_rows"], args.output, args.month), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -264,7 +269,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "review": (_review, ("downloads", "output", "--glossary", "--export-headers", "--run", "--file")),
     "compact": (_compact, ("output", "dataset")),
     "records": (_records, ("tables", "output")),
-    "merge": (_merge, ("tables", "output", "--month", "--rows", "--save")),
+    "merge": (_merge, ("tables", "output", "--month", "--charges", "--rows", "--save")),
     "sql": (_sql, ("output", "statement", "--rows", "--save")),
     "validate": (_validate, ("tables", "output", "--file")),
     "close": (_close, _SCOPED),

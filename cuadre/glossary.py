@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.sql import array, exprs, first_match, is_in, literal, lookup, named, only, with_computed
-from cuadre.operators.phrases import longest_phrases
+from cuadre.operators.phrases import contained_phrases, longest_phrases
 from cuadre.operators.skew import DEFAULT_MAX_GROUP_ROWS, LargeGroups, attach
 from cuadre.scratch import stage
 
@@ -87,7 +87,7 @@ class Glossary:
             meaning = only(self.longest_inside(kind, "wording", default), "wording IS NOT NULL")
             return with_computed(rows, "wording", wording).withColumn(name, F.expr(meaning)).drop("wording")
         values = stage(rows.select(column).dropna().distinct().withColumn("text", F.expr(wording)))
-        found = longest_phrases(values.select("text").distinct(), self.rows(kind))
+        found = longest_phrases(contained_phrases(values.select("text").distinct(), self.rows(kind)))
         meanings = values.join(found, "text", "left").selectExpr(column, f"nvl(meaning, {literal(default)}) AS {name}")
         return attach(rows, stage(meanings), [column])
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import month_of
-from cuadre.functions.numbers import loose_amount, loose_count, loose_rate
+from cuadre.functions.numbers import loose_amount, loose_count, loose_rate, total, total_count
 from cuadre.functions.paths import seller_id
-from cuadre.functions.sql import exprs
+from cuadre.functions.sql import exprs, first_match, named
 from cuadre.functions.text import canonical_id, clean_text, collapsed, folded
 from cuadre.glossary import Glossary
+from cuadre.operators.phrases import contained_phrases, longest_phrases
+from cuadre.scratch import stage
 
 INVOICE, CREDIT_NOTE = "FAC", "NC"
 CHARGE_IDS = ("charge_id", "reverses_id", "sale_key", "pack_key", "payment_id")
@@ -17,6 +19,9 @@ CHARGE_IDS = ("charge_id", "reverses_id", "sale_key", "pack_key", "payment_id")
 # How the description of a line that cancels another one begins.
 REVERSAL_PREFIX = "Anulación del cargo"
 
+UNCATEGORISED = "other"
+
+_WORDING = collapsed(folded("detail"))
 _TEXTS = ("invoice_no", "detail", "channel", "status", "sales_channel", "listing_id")
 # What a line says about its sale, in columns that only some bills have.
 _PRICING = {
@@ -53,9 +58,33 @@ def with_category(charges: DataFrame, glossary: Glossary) -> DataFrame:
     The category comes from the longest glossary phrase in the description, whatever its case and accents,
     so a reversal's phrase beats the fee's phrase inside it.
     """
-    return glossary.with_longest_inside(charges, "phrase", "detail", collapsed(folded("detail")), "category", "other")
+    return glossary.with_longest_inside(charges, "phrase", "detail", _WORDING, "category", UNCATEGORISED)
 
 
 def clean_charges(charge_rows: DataFrame, glossary: Glossary) -> DataFrame:
     """Tidy the charges and add their fee category."""
     return with_category(tidy_charges(charge_rows), glossary)
+
+
+def phrase_coverage(charges: DataFrame, glossary: Glossary) -> DataFrame:
+    """What each glossary ``phrase`` does to tidied charges, with one row of no phrase for those that none matches.
+
+    A phrase is ``matched`` by all charges that contain it, and decides the category of those in which it is the
+    longest. One that is always beaten is ``shadowed``, and one that never occurs is ``unused``.
+    """
+    details = charges.where("detail IS NOT NULL").groupBy("detail").agg(*named(n="count(*)", amount=total("amount")))
+    texts = stage(details.groupBy(*named(text=_WORDING)).agg(*named(n="sum(n)", amount=total("amount"))))
+    phrases = glossary.rows("phrase")
+    contained = stage(contained_phrases(texts, phrases))
+    decided = texts.join(longest_phrases(contained), "text", "left")
+    matched = contained.join(texts, "text").selectExpr("term", "meaning", "n AS matched")
+    uses = decided.unionByName(matched, allowMissingColumns=True).unionByName(phrases, allowMissingColumns=True)
+    findings = {"phrase IS NULL": "unmatched", "matched = 0": "unused", "charges = 0": "shadowed"}
+    return (
+        uses.groupBy(*named(phrase="term", category=f"coalesce(meaning, '{UNCATEGORISED}')"))
+        .agg(
+            *named(matched=total_count("matched"), wordings="count(n)", charges=total_count("n")),
+            *named(amount=total("amount")),
+        )
+        .withColumns(exprs(finding=first_match(findings, "in_use")))
+    )

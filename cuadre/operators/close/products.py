@@ -77,14 +77,23 @@ def _package_claims(sales: DataFrame, groups: Groups) -> DataFrame:
     return with_package_claims(sales, groups, _SHEET, PACKAGE_STATUS, child=("row_index", "units", "unit_price"))
 
 
+def _shared_claims(sales: DataFrame, groups: Groups) -> DataFrame:
+    claims, weights = _package_claims(sales, groups), ["units * unit_price", "units", "1"]
+    return share_out(claims, groups, [*_SHEET, "parent_row"], weights, _POTS, unrounded=["commission"])
+
+
+def package_shares(sales: DataFrame, groups: Groups) -> DataFrame:
+    """The trail of :func:`split_packages`: what the product at ``row_index`` gets from the parent at ``parent_row``."""
+    amounts = (f"{name}_share AS {name}" for name in (*SALE_MONEY, "commission"))
+    return _shared_claims(sales, groups).where("is_taker").selectExpr(*_SHEET, "parent_row", "row_index", *amounts)
+
+
 def split_packages(sales: DataFrame, groups: Groups) -> DataFrame:
     """Add each package's money to its products and drop the parent. Every column keeps its total.
 
     Unlike the accounting rules this never refuses: products weigh units times price, else units, else equally.
     """
-    claims = _package_claims(sales, groups)
-    weights = ["units * unit_price", "units", "1"]
-    shares = share_out(claims, groups, [*_SHEET, "parent_row"], weights, _POTS, unrounded=["commission"])
+    shares = _shared_claims(sales, groups)
     gains = {f"{name}_gain": f"sum({name}_share)" for name in (*SALE_MONEY, "commission")}
     remaining = groups.totals(shares, [*_SHEET, "place"], **gains).where("NOT (is_taker OR shared)")
     return _with_shares_added(remaining, sales.columns, "gain")

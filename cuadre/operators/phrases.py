@@ -14,8 +14,8 @@ def _grams(text: str, size: str) -> str:
     return f"transform(sequence(1, greatest(length({text}) - {size} + 1, 1)), at -> substr({text}, at, {size}))"
 
 
-def longest_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The ``meaning`` of the longest ``term`` inside each distinct ``text`` that has one, the smallest term on ties.
+def contained_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Pair each distinct ``text`` with every ``term`` inside it, and that term's ``meaning``.
 
     Each term is filed under the one of its short substrings that fewest texts have. So a text is compared only with
     terms that it is likely to contain, even where all of them begin with the same words.
@@ -26,5 +26,10 @@ def longest_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     offered = phrases.selectExpr("*", f"explode({_grams('term', str(_GRAM))}) AS gram")
     filed = attach(offered, holders, ["gram"]).groupBy("term", "meaning")
     filed = filed.agg(*named(gram="min_by(gram, struct(coalesce(holders, 0), gram))"))
-    found = held.join(filed, "gram").where("contains(text, term)")
-    return found.groupBy("text").agg(*named(meaning="min_by(meaning, struct(-length(term), term))"))
+    return held.join(filed, "gram").where("contains(text, term)").drop("gram")
+
+
+def longest_phrases(contained: DataFrame) -> DataFrame:
+    """Of each text's :func:`contained_phrases` the longest, and the smallest on ties."""
+    longest = "min_by(struct(term, meaning), struct(-length(term), term))"
+    return contained.groupBy("text").agg(*named(longest=longest)).select("text", "longest.*")

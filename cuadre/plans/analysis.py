@@ -53,6 +53,10 @@ class Analysis(Books):
     def commission_split(self) -> DataFrame:
         return self._split(products.split_commission)
 
+    @step
+    def package_shares(self) -> DataFrame:
+        return self._split(products.split_commission, products.package_shares)
+
     @step
     def packages_split(self) -> DataFrame:
         return self._split(products.split_commission, products.split_packages)

@@ -54,6 +54,14 @@ def split_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def package_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product row gets from each package parent that reaches it, so that SKU figures can be traced back."""
+    return columns(
+        close_of(spark, data_dir).package_shares,
+        "store period source_file parent_row row_index gmv fee_and_tax ship_income ship_cost refund coupon commission",
+    )
+
+
 def split_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's sales with every package's money moved onto its products."""
     return columns(

@@ -70,6 +70,15 @@ def clean_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges that each glossary phrase categorises, the phrases that decide nothing, and what none matches."""
+    tables = ParquetTables(spark, data_dir)
+    return columns(
+        charges.phrase_coverage(charges.tidy_charges(tables["charge_rows"]), tables.glossary),
+        "phrase category finding matched wordings charges amount",
+    )
+
+
 def build_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three datasets from raw workbooks, and list the records that were stored."""
     tables, output = ParquetTables(spark, data_dir), new_folder(spark, "datasets")
@@ -122,6 +131,13 @@ def merge_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns(effects, "batch_month store inserted changed unchanged payout_change")
 
 
+def merge_charge_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each month's bills into the stored charges, and count what was new, voided or repriced, or unchanged."""
+    tables = ParquetTables(spark, data_dir)
+    effects = build.merge_charges(tables["charge_rows"], tables.glossary, new_folder(spark, "datasets"))
+    return columns(effects, "dataset batch_month store inserted changed unchanged amount_change")
+
+
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a later download changed the refund or payout of a sale already reported."""
     rows = _order_rows(spark, data_dir, "refund", "total")

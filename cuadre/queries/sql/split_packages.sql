@@ -1,34 +1,14 @@
-WITH placed AS (
-    SELECT s.*, commission, row_number() OVER (sheet ORDER BY row_index) AS place,
-           try_cast(regexp_extract(lower(status), '^paquete de (\d+) productos', 1) AS BIGINT) AS n,
-           coalesce(n <= count(*) OVER sheet - place, false) AS is_parent
-    FROM month_sales s JOIN split_commission USING (store, period, source_file, row_index)
-    WINDOW sheet AS (PARTITION BY store, period, source_file)),
-pairs AS (
-    SELECT p.sale_no AS parent, c.sale_no, p.commission,
-           [p.gmv, p.fee_and_tax, p.ship_income, p.ship_cost, p.refund, p.coupon] AS pots,
-           CASE WHEN sum(c.units * c.unit_price) OVER package > 0 THEN c.units * c.unit_price
-                WHEN sum(c.units) OVER package > 0 THEN c.units ELSE 1 END::DECIMAL(20,2) AS weight
-    FROM placed p JOIN placed c USING (store, period, source_file)
-    WHERE p.is_parent AND NOT c.is_parent AND c.place - p.place BETWEEN 1 AND p.n
-    WINDOW package AS (PARTITION BY p.sale_no)),
-parts AS (
-    SELECT *, sum(weight) OVER (PARTITION BY parent, metric) AS all_weight,
-           <<divide: pots[metric] * weight ; all_weight>> AS part
-    FROM pairs, range(1, 7) AS metrics(metric)),
-shares AS (
-    SELECT *, part + if(row_number() OVER (pot ORDER BY weight DESC, sale_no) = 1, pots[metric] - sum(part) OVER pot,
-           0) AS share
-    FROM parts WINDOW pot AS (PARTITION BY parent, metric)),
-gains AS (
-    SELECT sale_no, list(gain ORDER BY metric) AS gain, max(fee) AS fee
-    FROM (SELECT sale_no, metric, <<sum: share>> AS gain, sum(commission * weight / all_weight) AS fee FROM shares
-        GROUP BY ALL)
-    GROUP BY ALL)
+WITH gains AS (
+    SELECT sale_no, [sum(share[1]), sum(share[2]), sum(share[3]), sum(share[4]), sum(share[5]), sum(share[6])] AS gain,
+           sum(fee) AS fee
+    FROM package_claims GROUP BY ALL)
 SELECT store, period, source_file, row_index, order_id, sku, units, <<money: gmv + coalesce(gain[1], 0)>> AS gmv,
        <<money: fee_and_tax + coalesce(gain[2], 0)>> AS fee_and_tax,
        <<money: ship_income + coalesce(gain[3], 0)>> AS ship_income,
        <<money: ship_cost + coalesce(gain[4], 0)>> AS ship_cost,
        <<money: refund + coalesce(gain[5], 0)>> AS refund, <<money: coupon + coalesce(gain[6], 0)>> AS coupon,
        commission + coalesce(fee, 0) AS commission
-FROM placed LEFT JOIN gains USING (sale_no) WHERE sale_no NOT IN (SELECT parent FROM pairs)
+FROM month_sales
+JOIN (SELECT store, period, source_file, row_index, commission FROM split_commission)
+    USING (store, period, source_file, row_index)
+LEFT JOIN gains USING (sale_no) WHERE sale_no NOT IN (SELECT parent FROM package_claims)

@@ -6,7 +6,7 @@ from random import Random
 
 from cuadre.glossary import Glossary
 from cuadre.operators import skew
-from cuadre.operators.charges import with_category
+from cuadre.operators.charges import phrase_coverage, with_category
 from cuadre.plans.close import Close
 from cuadre.scratch import stage
 from tests.sellers import Downloads, sale
@@ -37,6 +37,20 @@ def test_thousands_of_phrases_leave_the_plan_as_it_is_and_the_longest_wins(spark
     assert plans[1] < 1.05 * plans[0]
 
 
+def test_phrases_that_decide_nothing_and_charges_that_none_matches_are_found(spark):
+    phrases = {"venta": "sale", "cargo por venta": "commission", "envio": "shipping"}
+    entries = ({"term": term, "kind": "phrase", "meaning": meaning} for term, meaning in phrases.items())
+    billed = {"Cargo por venta": 5, "CARGO POR VÉNTA": 2, "Otro cargo por venta": None, "Vitrina": 9, None: 1}
+    charges = frame(spark, "charge_rows", ({"detail": detail, "amount": amount} for detail, amount in billed.items()))
+    coverage = phrase_coverage(charges, Glossary.load(frame(spark, "glossary", entries)))
+    assert values(coverage, "category finding matched wordings charges amount") == [
+        ("commission", "in_use", 3, 2, 3, 7),
+        ("other", "unmatched", 0, 1, 1, 9),
+        ("sale", "shadowed", 3, 0, 0, 0),
+        ("shipping", "unused", 0, 0, 0, 0),
+    ]
+
+
 def test_overlapping_parents_are_counted_by_their_claims_and_all_pay(spark, monkeypatch):
     joined, interval_join = [], skew.interval_join
     monkeypatch.setattr(skew, "interval_join", lambda *given: joined.append(given) or interval_join(*given))

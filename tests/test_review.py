@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import datetime
 
+import duckdb
 import pytest
 
 from cuadre import cli
 from cuadre.jobs.review import write_review_packs
+from cuadre.queries.common import downloads_of
+from cuadre.queries.rules import accountant_review_pack
 from cuadre.sources import workbooks
 from cuadre.sources.catalog import choose_export
 from cuadre.sources.tree import DownloadTree
@@ -18,9 +22,11 @@ from tests.support import (
     GLOSSARY_ROWS,
     HEADER_ROWS,
     STORAGE,
+    SqlResults,
     data_files,
     dictionaries,
     garbled,
+    read_rows,
     reversal_of,
     values,
     write_files,
@@ -46,6 +52,19 @@ FILES = {
     "s/20260905/nota_Ago2026.xlsx": bill_workbook([[3, DAY, reversal_of(COMMISSION), "Si", -4]]),
     "t/20260905/Ventas_MX_c.xlsx": sales_workbook([]),
 }
+SECTIONS_IN_SQL = {
+    "control": ("control_totals", "if(metric = 'rows', 0, difference)"),
+    "summary": ("row_accounting", "net_difference"),
+    "months": ("monthly_summary", "net_after_costs"),
+    "skus": ("sku_summary", "settlement"),
+    "difference": ("validated_sales", "difference", "NOT matches"),
+    "excluded": ("validated_sales", "revenue", "NOT counted"),
+    "package": ("allocate_packages", "total", "package_id IS NOT NULL"),
+    "sales": ("validated_sales", "total"),
+    "costs": ("cost_breakdown", "if(is_total, amount, 0)"),
+    "ledger": ("charge_detail", "amount"),
+    "credit_notes": ("clean_charges", "amount", "doc = 'NC'"),
+}
 
 
 @pytest.fixture
@@ -87,6 +106,32 @@ def test_each_export_gets_its_own_pack_and_writing_one_again_replaces_only_that(
     assert "error: s/20260805/factura_Jul2026.xlsx" in capsys.readouterr().err
 
 
+def test_the_sample_packs_equal_the_sql_over_each_export_alone(spark, samples, tmp_path):
+    folder = samples / "sf0.001"
+    decoded = downloads_of(spark, folder, *workbooks.RECORD_REPORTS)
+    sales, charges = (decoded[name].toArrow().to_pylist() for name in ("order_rows", "charge_rows"))
+    files = decoded.exports.verdicts.collect()
+    failed = Counter((file.store, file.run_id) for file in files if file.failure and file.report != "sales")
+    readable = (file for file in files if file.run_id and not file.failure and "Ventas_MX" in file.source_file)
+    runs = {file.source_file: (file.store, file.run_id) for file in readable}
+    billed = (row | {"run_id": path} for path in runs for row in charges if (row["store"], row["run_id"]) == runs[path])
+    write_rows(tmp_path / "order_rows.parquet", "order_rows", (row | {"run_id": row["source_file"]} for row in sales))
+    write_rows(tmp_path / "charge_rows.parquet", "charge_rows", (r | {"row_index": n} for n, r in enumerate(billed)))
+    write_rows(tmp_path / "glossary.parquet", "glossary", read_rows(folder, "glossary"))
+
+    stated, database = SqlResults(tmp_path), duckdb.connect()
+    expected = {(path, None): (failed[run], None, None) for path, run in runs.items() if failed[run]}
+    for section, (result, amount, *where) in SECTIONS_IN_SQL.items():
+        rows = database.from_arrow(stated[result]).filter(*where or ["true"])
+        totals = {path: rest for path, *rest in rows.aggregate(f"run_id, count(*), sum({amount})").fetchall()}
+        for path in (path for path, run in runs.items() if not failed[run]):
+            count, added = totals.get(path, (0, 0))
+            if count or section not in ("costs", "ledger", "credit_notes"):
+                expected[path, section] = (0, count, added or 0)
+    found = accountant_review_pack(spark, folder).collect()
+    assert {(r.source_file, r.section): (r.failed_bills, r.row_count, r.amount) for r in found} == expected != {}
+
+
 def test_an_old_failure_is_a_note_and_the_build_succeeds(spark, root, capsys):
     assert run("build", root, "--current", root / "s" / "20260905") == cli.SUCCESS
     note, result = capsys.readouterr().out.splitlines()
