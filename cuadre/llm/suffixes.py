@@ -3,7 +3,8 @@
 No task could sort the suffixes of a whole corpus, so Spark first brings together those that can be equal. A *window*
 is the string of the minimum length at some position, and its *anchor* is the smallest hash of a shorter string inside
 it. Equal windows have equal anchors. Consecutive windows with one anchor form a *piece*, and the pieces of an anchor
-that occurs more than once go to one task, each distinct piece once with its number of copies.
+that occurs more than once go to one task, each distinct piece once with its number of copies. Anchors that first occur
+near each other go together, as a *team*, so that the pieces of a long repeat join up again instead of overlapping.
 
 That task sorts the suffixes of its pieces and derives their common prefixes from the transform: intervals of rows
 are extended backwards breadth first, which yields all prefix lengths of 0, then of 1, and so on (Beller, Gog,
@@ -34,13 +35,17 @@ Batches = Iterator[pa.RecordBatch]
 GROUP_BYTES = 2**17
 # One transform covers about so many bytes, and takes some eighty times as much memory.
 _BLOCK_BYTES = 2**18
-_TASK_BYTES = 2**23
+_TASK_BYTES = 2**24
 _HASHED_BYTES = 2**17
 # So many bytes fit the first sort key beside a position.
 _FIRST_BYTES = 5
 # Each further cut leaves an anchor so many times fewer places within its window.
 _NARROWING = 8
 _BASE = 0x9E3779B97F4A7C15
+_TEAM_SIZE = 16
+# The copies of a piece are dealt over as many join keys as a word has bits.
+_SALTS = 64
+_CARRIED = ("size", "piece", "copies", "team", "crowded")
 _STARTS = "piece binary, first int, last int"
 
 
@@ -73,41 +78,55 @@ def _repeated_starts(texts: DataFrame, length: int, places: int, group_bytes: in
     owner_type = texts.schema["owner"].dataType.simpleString()
     schema = f"owner {owner_type}, copies long, start int, size int, anchor long, recurs boolean, piece binary"
     cuts = settle(texts.mapInArrow(partial(_cut, length=length, places=places), schema))
-    wanted = settle(_pieces_with_company(cuts))
-    fits = f"load <= {group_bytes}" if places > 1 else "true"
-    n_bytes, n_crowded = wanted.selectExpr(f"sum(IF({fits}, size, 0))", f"count_if(NOT {fits})").first()
-    pieces = settle(_with_bytes(wanted, texts))
+    cuts = cuts.selectExpr("*", f"pmod(hash(owner), {_SALTS}) AS salt")
+    wanted = settle(_pieces_with_company(cuts, places, group_bytes))
+    n_bytes, n_crowded = wanted.selectExpr("sum(IF(crowded, 0, size))", "count_if(crowded)").first()
+    pieces = settle(_with_bytes(wanted, texts, length))
 
     tasks = max((n_bytes or 0) // _TASK_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
-    gathered = pieces.where(fits).drop("load").repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    found = gathered.mapInArrow(partial(_search, length=length), _STARTS)
+    teams = pieces.where("NOT crowded").repartition(tasks, "team").sortWithinPartitions("team", "source", "start")
+    found = teams.mapInArrow(partial(_search, length=length), _STARTS)
     if n_crowded:
-        crowded = spread(pieces.where(f"NOT {fits}").selectExpr("piece AS owner", "text", "copies"))
+        crowded = spread(pieces.where("crowded").selectExpr("piece AS owner", "text", "copies"))
         found = found.union(_repeated_starts(crowded, length, max(places // _NARROWING, 1), group_bytes))
-    runs = settle(_merged(found, "piece", gap=1))
+    salts = f"explode(filter(sequence(0, {_SALTS - 1}), salt -> bit_get(salts, salt) = 1)) AS salt"
+    runs = settle(_merged(found, "piece", gap=1).join(wanted.select("piece", "salts"), "piece"))
+    salted = runs.selectExpr("piece", "firsts", "lasts", salts)
     return (
-        attach(cuts.select("piece", "owner", "start"), runs, ["piece"], "inner")
+        attach(cuts.select("piece", "salt", "owner", "start"), salted, ["piece", "salt"], "inner")
         .selectExpr("owner", "start", "inline(arrays_zip(firsts, lasts))")
         .selectExpr("owner", "start + firsts AS first", "start + lasts AS last")
     )
 
 
-def _pieces_with_company(cuts: DataFrame) -> DataFrame:
-    """One place of each distinct piece whose anchor occurs again, and the ``load`` of bytes that this anchor has."""
+def _pieces_with_company(cuts: DataFrame, places: int, group_bytes: int) -> DataFrame:
+    """One place of each distinct piece whose anchor occurs again, with its ``team`` and the ``salts`` of its copies."""
     pieces = cuts.groupBy("anchor", "piece", "size").agg(
-        *named(copies="sum(copies)", recurs="bool_or(recurs)", place="min(struct(owner, start))")
+        *named(copies="sum(copies)", recurs="bool_or(recurs)", salts="bit_or(shiftleft(1L, salt))"),
+        *named(place="min(struct(owner, start))"),
     )
-    anchors = pieces.groupBy("anchor").agg(*named(load="sum(size)", shared="sum(copies) > 1 OR bool_or(recurs)"))
-    shared = attach(pieces, anchors.where("shared"), ["anchor"], "inner")
-    return shared.select("place.*", "size", "anchor", "piece", "copies", "load")
-
-
-def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    orders = wanted.groupBy("owner").agg(*named(parts="collect_list(struct(start, size, anchor, piece, copies, load))"))
-    part = "struct(p.anchor, p.piece, p.copies, p.load, substring(text, p.start + 1, p.size) AS text)"
+    anchors = pieces.groupBy("anchor").agg(
+        *named(load="sum(size)", shared="sum(copies) > 1 OR bool_or(recurs)", earliest="min(place)")
+    )
+    # On average an anchor holds for half as many windows as it has places.
+    neighbours = f"xxhash64(earliest.owner, earliest.start DIV {_TEAM_SIZE * places // 2})"
+    team = f"IF(load <= {group_bytes // _TEAM_SIZE}, {neighbours}, anchor)"
+    crowded = f"load > {group_bytes}" if places > 1 else "false"
+    teams = anchors.where("shared").select("anchor", *named(team=team, crowded=crowded))
+    return attach(pieces, teams, ["anchor"], "inner").select("place.owner", "place.start", *_CARRIED, "salts")
+
+
+def _with_bytes(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Fetch each piece's ``text``, less the bytes with which the next piece of its team and ``source`` begins."""
+    parts = f"sort_array(collect_list(struct(start, {', '.join(_CARRIED)})))"
+    orders = wanted.groupBy("owner").agg(*named(parts=parts))
+    windows, following = f"part.size - {length - 1}", "get(parts, i + 1)"
+    continued = f"NOT part.crowded AND {following}.team = part.team AND {following}.start = part.start + {windows}"
+    own_bytes = f"substring(text, part.start + 1, IF({continued}, {windows}, part.size)) AS text"
     filled = texts.select("owner", "text").join(orders, "owner")
-    filled = filled.selectExpr("owner", f"transform(parts, p -> {part}) AS parts")
-    return filled.dropDuplicates(["owner"]).selectExpr("inline(parts)")
+    filled = filled.selectExpr("owner", f"transform(parts, (part, i) -> struct(part AS part, {own_bytes})) AS parts")
+    sources = filled.dropDuplicates(["owner"]).selectExpr("monotonically_increasing_id() AS source", "parts")
+    return sources.selectExpr("source", "inline(parts)").select("source", "part.*", "text")
 
 
 def _merged(starts: DataFrame, key: str, gap: int) -> DataFrame:
@@ -190,15 +209,15 @@ def _stretches(anchors: np.ndarray, offsets: np.ndarray, length: int, most: int)
 
 
 def _search(batches: Batches, length: int) -> Batches:
-    """The runs of repeated windows in pieces that come in order of anchor."""
+    """The runs of repeated windows in pieces that come by team, and within it in the order of their texts."""
     for block in _blocks(batches):
         data, offsets = raw_bytes(block["text"])
         text = np.frombuffer(data, np.uint8)
         order = sorted_suffixes(text, length)
         unparted = common_prefixes(np.roll(text, 1)[order], length) == length
         # A row stands for one window in each copy of its piece, or for none if it starts too near the piece's end.
-        windows = np.diff(offsets) - length + 1
-        stretches = np.column_stack((windows, np.full_like(windows, length - 1))).ravel()
+        windows = block["size"].to_numpy() - length + 1
+        stretches = np.column_stack((windows, np.diff(offsets) - windows)).ravel()
         weights = np.column_stack((np.minimum(block["copies"].to_numpy(), 2), np.zeros_like(windows))).ravel()
         occurrences = np.repeat(weights.astype(np.int8), stretches)[order]
         rows = np.flatnonzero(occurrences > 0)
@@ -211,11 +230,11 @@ def _search(batches: Batches, length: int) -> Batches:
 
 
 def _blocks(batches: Batches) -> Batches:
-    """Regroup rows into blocks of about equal size that keep each anchor's rows together."""
+    """Regroup rows into blocks of about equal size that keep each team's rows together."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*rest, batch])
-        firsts = np.flatnonzero(changes(rows["anchor"].to_numpy()))
+        firsts = np.flatnonzero(changes(rows["team"].to_numpy()))
         bounds = firsts[changes(offsets_of(pc.binary_length(rows["text"]).to_numpy())[firsts] // _BLOCK_BYTES)]
         for start, end in zip(bounds[:-1], bounds[1:]):
             yield rows.slice(start, end - start)

@@ -89,7 +89,7 @@ def test_a_passage_in_every_text_is_split_into_bounded_groups(spark, monkeypatch
     def bounded_blocks(batches):
         for block in blocks(batches):
             loads = Counter()
-            for anchor, size in zip(block["anchor"].to_pylist(), pc.binary_length(block["text"]).to_pylist()):
+            for anchor, size in zip(block["team"].to_pylist(), pc.binary_length(block["text"]).to_pylist()):
                 loads[anchor] += size
             if max(loads.values()) > 5000:
                 raise OverflowError("One anchor sent a task too many bytes.")
