@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.sql import array, exprs, first_match, is_in, literal, lookup, named, only, with_computed
 from cuadre.operators.phrases import contained_phrases, longest_phrases
-from cuadre.operators.skew import DEFAULT_MAX_GROUP_ROWS, LargeGroups, attach
+from cuadre.operators.skew import LargeGroups, attach, max_group_rows
 from cuadre.scratch import stage
 
 # These kinds grow with use. Up to so many of their terms are compiled into an expression, and more are joined.
@@ -115,7 +115,7 @@ class Glossary:
     @cached_property
     def _bill_fee_blocks(self) -> DataFrame:
         fees = self._bill_fees().selectExpr("0 AS catalogue", "term AS fee", "meaning AS bucket")
-        numbered = LargeGroups(DEFAULT_MAX_GROUP_ROWS).number(fees, ["catalogue"], ["fee"], "fee_no")
+        numbered = LargeGroups(max_group_rows(fees.sparkSession)).number(fees, ["catalogue"], ["fee"], "fee_no")
         blocks = numbered.groupBy(*named(fee_block=f"(fee_no - 1) DIV {_FEES_PER_BLOCK}"))
         return stage(blocks.agg(*named(fees="collect_list(struct(fee_no, fee, bucket))")))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.sql import exprs, named, only
@@ -30,6 +30,11 @@ Keys = Sequence[str]
 Order = Sequence[str | Column]
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The session's limit on the rows of one group in one task."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join rows to a table with at most one row per key. Null keys match each other.
 
@@ -233,7 +238,7 @@ def by_group_size(
     ``census`` is counted instead of ``rows`` where those are costly to compute. For each scope value it must
     have at least as many rows as the largest group that the transform forms, a row counting as its ``weight``.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     sizes = (rows if census is None else census).groupBy(*scope).agg(*named(size=f"sum({weight})"))
     hot = sizes.where(f"size > {limit}").drop("size")
     if hot.isEmpty():

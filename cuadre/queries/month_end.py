@@ -15,7 +15,7 @@ from cuadre.plans.downloads import DownloadTables
 from cuadre.plans.selection import Selection
 from cuadre.queries.common import close_of, columns, dictionaries, downloads_of
 from cuadre.scratch import new_folder
-from cuadre.sources.catalog import with_empty_as_failed
+from cuadre.sources.catalog import with_short_as_failed
 from cuadre.sources.tables import FrameTables, ParquetTables
 
 _IMPACT = "store period site used_run best_run source_file report failure effect"
@@ -51,10 +51,10 @@ def failed_download_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns(Selection(downloads_of(spark, data_dir)).failed_downloads, _IMPACT)
 
 
-def empty_download_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the files of no bytes, told from the listing alone: which of them to download again, and why."""
+def short_download_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same if empty and incomplete exports were refused: which months have another run to be closed from?"""
     tables = ParquetTables(spark, data_dir)
-    judged = {"export_files": with_empty_as_failed(tables["export_files"]), "glossary": tables["glossary"]}
+    judged = {"export_files": with_short_as_failed(tables["export_files"]), "glossary": tables["glossary"]}
     return columns(Selection(FrameTables(spark, judged)).failed_downloads, _IMPACT)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions import paths
 from cuadre.functions.dates import local_time, month_of, month_start, months_later, numeric_date
-from cuadre.functions.sql import array, exprs, is_in, literal, named, only, record, with_computed
+from cuadre.functions.sql import array, exprs, first_match, is_in, literal, named, only, record, with_computed
 from cuadre.functions.text import extract, matches, mentions, trimmed
 from cuadre.glossary import Glossary
 from cuadre.keys import RUN
@@ -67,10 +67,11 @@ def choose_export(files: DataFrame, wanted: str, kind: str) -> str:
     return path
 
 
-def with_empty_as_failed(listing: DataFrame) -> DataFrame:
-    """Give a ``failure`` to the files of no bytes. That much can be told without decoding any."""
+def with_short_as_failed(listing: DataFrame) -> DataFrame:
+    """Give a ``failure`` to the files that have no bytes, or a notice that rows are missing."""
     known = "failure" if "failure" in listing.columns else "NULL"
-    return listing.withColumns(exprs(failure=f"coalesce({known}, IF(size_bytes <= 0, 'empty', NULL))"))
+    short = first_match({"size_bytes <= 0": "empty", mentions("head_text", INCOMPLETE_NOTICE): "incomplete"})
+    return listing.withColumns(exprs(failure=f"coalesce({known}, {short})"))
 
 
 def with_losses(described: DataFrame) -> DataFrame:
