@@ -35,6 +35,8 @@ _MAX_MATCHES = 8
 _VERIFY_COST = 0.1
 # Near copies share dozens of prefix lists, so the first merging of groups looks at only one list in so many.
 _SCOUTED_LISTS = 8
+# The copies of one text are dealt over so many join keys.
+_SALTS = 256
 _PROFILE = (
     "doc_id long, text_hash long, n_shingles long, digest binary, "
     "n_private long, matches long, n_probes int, shared array<long>"
@@ -73,7 +75,8 @@ class _Threshold:
 def near_duplicate_groups(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Give each row its ``doc_id``, ``n_shingles``, and the ``component_id`` and ``group_size`` of its group.
+    """Give each row its ``doc_id``, ``n_shingles``, its group's ``component_id`` and ``group_size``, and as
+    ``representative_id`` the smallest id with an equal set, by which :func:`similar_pairs` lists its links.
 
     Words are what stands between ASCII white space, with A-Z in lower case. A document's set holds its distinct runs
     of ``width`` words, as 64-bit hashes; a shorter text is one shingle. Two documents are linked when their Jaccard
@@ -84,23 +87,7 @@ def near_duplicate_groups(
     rows give no rows.
     """
     return _grouped(documents, width, threshold, shard_bytes).selectExpr(
-        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "group_size"
-    )
-
-
-def groups_with_link_counts(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
-) -> DataFrame:
-    """The :func:`near_duplicate_groups` with ``n_links``: how many other rows each is linked with, copies included.
-
-    Every link between distinct sets is verified, so a group whose members are all alike takes quadratic time.
-    """
-    limit = _Threshold.of(threshold)
-    rows, sets = _distinct_sets(documents, width, limit, shard_bytes)
-    links = _all_links(sets, limit)
-    facts = _groups(sets, _connected(links)).join(_link_counts(sets, links).drop("first"), "digest")
-    return _by_digest(rows, facts, first="key", group_size="1L", n_links="0L").selectExpr(
-        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "group_size", "n_links"
+        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "group_size", "equal.doc_id AS representative_id"
     )
 
 
@@ -154,22 +141,27 @@ def _link_counts(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _grouped(documents: DataFrame, width: int, threshold: float, shard_bytes: int) -> DataFrame:
-    """For each row its ``key`` and ``n_shingles``, and the ``first`` key and ``group_size`` of its group."""
+    """Each row's ``key`` and ``n_shingles``, with what :func:`_groups` says about its set."""
     limit = _Threshold.of(threshold)
     rows, sets = _distinct_sets(documents, width, limit, shard_bytes)
-    return _by_digest(rows, _groups(sets, _components(sets, limit)), first="key", group_size="1L")
+    return _by_digest(rows, _groups(sets, _components(sets, limit)), equal="key", first="key", group_size="1L")
 
 
 def _groups(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """For each ``digest`` the ``first`` key and ``group_size`` of its group."""
+    """For each ``digest`` its own first key as ``equal``, and the ``first`` key and ``group_size`` of its group."""
     members = _with_component(sets.select("node", "digest", "key", "rows"), components)
     groups = members.groupBy("component").agg(*named(first="min(key)", group_size="sum(rows)"))
-    return attach(members, groups, ["component"], "inner").select("digest", "first", "group_size")
+    return attach(members, groups, ["component"], "inner").selectExpr("digest", "key AS equal", "first", "group_size")
 
 
 def _by_digest(rows: DataFrame, facts: DataFrame, **alone: str) -> DataFrame:
-    """Give each row the facts about its set, or the values for a document that stands ``alone``."""
-    linkable = rows.where("digest IS NOT NULL").join(facts, "digest")
+    """Give each row the facts about its set, or the values for a document that stands ``alone``.
+
+    Rows are salted, and a set's facts are repeated for just those salts that its copies have.
+    """
+    salted = rows.where("digest IS NOT NULL").withColumn("salt", F.expr(f"pmod(hash(key), {_SALTS})"))
+    repeated = salted.select("digest", "salt").distinct().join(facts, "digest")
+    linkable = salted.join(repeated, ["digest", "salt"]).drop("salt")
     return linkable.unionByName(rows.where("digest IS NULL").withColumns(exprs(**alone)))
 
 

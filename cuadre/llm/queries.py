@@ -118,8 +118,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, at five words and a similarity of 0.8, and its number of links."""
-    return jaccard.groups_with_link_counts(_documents(spark, data_dir))
+    """Each document's group of near duplicates, at five words and a similarity of 0.8, and its representative."""
+    return jaccard.near_duplicate_groups(_documents(spark, data_dir))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

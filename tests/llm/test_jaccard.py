@@ -8,11 +8,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.llm import jaccard, queries
 from cuadre.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from cuadre.operators import components
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns, words_of
+from tests.support import settings
 
 
 def shingles_of(text, width=5):
@@ -28,7 +30,8 @@ def by_brute_force(documents, width=5, threshold=0.8):
             low, high = sorted((group[a], group[b]))
             group = {doc_id: low if name == high else name for doc_id, name in group.items()} if low < high else group
     sizes = Counter(group.values())
-    return in_order((doc_id, len(sets[doc_id]), name, sizes[name]) for doc_id, name in group.items())
+    first = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True) if sets[doc_id]}
+    return in_order((i, len(sets[i]), name, sizes[name], first.get(sets[i], i)) for i, name in group.items())
 
 
 def edited(rng, words, edits):
@@ -115,8 +118,13 @@ def test_no_rows(spark):
     assert rows_of(near_duplicate_groups(corpus(spark, []))) == []
 
 
+def test_the_copies_of_one_text_are_spread_over_tasks(spark):
+    copies = spark.range(4000).selectExpr("id AS doc_id", "'one and the same made up text' AS text")
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        tasks = near_duplicate_groups(copies).groupBy(F.spark_partition_id(), "group_size").count().collect()
+    assert {task.group_size for task in tasks} == {4000} and max(task["count"] for task in tasks) < 1000
+
+
 def test_query_matches_brute_force(spark, sample_dir, sample_documents):
-    sets = {doc_id: shingles_of(text) for doc_id, text in sample_documents}
-    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
-    expected = [(*row, sum(row[0] in link for link in links)) for row in by_brute_force(sample_documents)]
-    assert links and rows_of(queries.jaccard_join(spark, sample_dir)) == expected
+    expected = by_brute_force(sample_documents)
+    assert any(row[2] != row[4] for row in expected) and rows_of(queries.jaccard_join(spark, sample_dir)) == expected
