@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from cuadre.functions.sql import named
-from cuadre.operators.skew import Groups, Keys, SmallGroups, attach, by_group_size
+from cuadre.operators.skew import Groups, Keys, SmallGroups, attach, by_group_size, max_group_rows
 from cuadre.scratch import stage
 
+# Send this module's code along with each task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame, scope: Keys) -> DataFrame:
     """Give every ``node`` of an edge (``node``, ``neighbour``) the ``component`` it lies in.
@@ -26,22 +34,60 @@ def connected_components(edges: DataFrame, scope: Keys) -> DataFrame:
 
 
 def contracted_components(edges: DataFrame) -> DataFrame:
-    """The same for one graph that spans all the data. It is contracted across the cluster, whatever its size."""
-    return _contract(stage(edges.select("node", "neighbour").where("node <> neighbour")), [])
+    """The same for one stored graph of integer nodes that spans all the data. Any of its nodes may name a component.
+
+    Each task contracts the edges that it reads, a bounded number at a time. A node that several tasks have met links
+    the roots that they gave it, and those links are the next, far smaller graph. So a pass costs one shuffle, and a hub
+    costs one row for each task. Roots are drawn anew in every pass, which makes scattered chains shrink too.
+    """
+    task_edges, renamings = max_group_rows(edges.sparkSession), []
+    while True:
+        lots = (f"xxhash64({end}, {len(renamings)}) AS {end}_lot" for end in ("node", "neighbour"))
+        drawn = edges.selectExpr("bigint(node)", "bigint(neighbour)", *lots)
+        local = drawn.mapInArrow(partial(_local_roots, task_edges=task_edges), "node long, lot long, root long")
+        roots = stage(local.groupBy("node").agg(*named(roots="sort_array(collect_set(struct(lot, root))).root")))
+        renamings.append(roots.selectExpr("node", "roots[0] AS component"))
+        edges = roots.selectExpr("roots[0] AS node", "explode(slice(roots, 2, size(roots))) AS neighbour")
+        if not (remaining := edges.count()):
+            return _followed(renamings, [])
+        edges = edges.coalesce(-(-remaining // task_edges))
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch], task_edges: int) -> Iterator[pa.RecordBatch]:
+    """Give each node the one with the smallest lot among those that some ``task_edges`` edges connect it with."""
+    held: list[pa.RecordBatch] = []
+
+    def contracted() -> pa.RecordBatch:
+        ends, lots = np.array(pa.concat_batches(held).columns).reshape(2, -1)
+        nodes, first, pairs = np.unique(ends, return_index=True, return_inverse=True)
+        by_lot = np.argsort(lots[first], kind="stable")
+        roots = by_lot[_smallest_linked(np.argsort(by_lot)[pairs].reshape(2, -1), len(nodes))]
+        return pa.record_batch({"node": nodes[by_lot], "lot": lots[first][roots], "root": nodes[roots]})
+
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= task_edges:
+            yield contracted()
+            held.clear()
+    if held:
+        yield contracted()
+
+
+def _smallest_linked(pairs: np.ndarray, size: int) -> np.ndarray:
+    """Hook each tree under the smallest one that it touches and flatten the trees, until no pair joins two."""
+    root = np.arange(size)
+    while ((roots := root[pairs])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _solve_in_task(edges: DataFrame, scope: Keys) -> DataFrame:
-    """Hook each tree under the smallest one that it touches and flatten the trees, until no edge joins two."""
-
     def label(key: tuple, graph: pa.Table) -> pa.Table:
         ends = pa.concat_arrays(graph["node"].chunks + graph["neighbour"].chunks)
         nodes = ends.unique().sort()
-        pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ((roots := root[pairs])[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = _smallest_linked(pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
         scope_columns = [pa.repeat(value, len(nodes)) for value in key]
         return pa.table([*scope_columns, nodes, nodes.take(root)], [*scope, "node", "component"])
 
@@ -70,11 +116,16 @@ def _contract(edges: DataFrame, scope: Keys) -> DataFrame:
         undirected = ("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
         edges = stage(edges.where("node <> neighbour").selectExpr(*scope, *undirected).distinct())
 
-    components = edges.selectExpr(*node, "node AS component")
-    for renaming in reversed(renamings):
-        later = components.selectExpr(*scope, "node AS component", "component AS final")
-        followed = attach(renaming, later, [*scope, "component"])
-        components = followed.selectExpr(*node, "coalesce(final, component) AS component")
-    components = stage(components)
+    components = stage(_followed([*renamings, edges.selectExpr(*node, "node AS component")], scope))
     smallest = stage(components.groupBy(*scope, "component").agg(*named(smallest="min(node)")))
     return attach(components, smallest, [*scope, "component"]).selectExpr(*node, "smallest AS component")
+
+
+def _followed(renamings: list[DataFrame], scope: Keys) -> DataFrame:
+    """The last name of each node of the first renaming."""
+    components = renamings[-1]
+    for renaming in reversed(renamings[:-1]):
+        later = components.selectExpr(*scope, "node AS component", "component AS final")
+        followed = attach(renaming, later, [*scope, "component"])
+        components = followed.selectExpr(*scope, "node", "coalesce(final, component) AS component")
+    return components

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre.operators.components import connected_components
+from cuadre.operators.components import connected_components, contracted_components
 from cuadre.operators.packages import with_package_roles
 from cuadre.operators.skew import (
     MAX_GROUP_ROWS,
@@ -163,3 +163,12 @@ def test_components_equal_a_flood_fill(spark, limit):
         components = connected_components(graph, ["scope"])
     expected = sorted((*member, min(group)[1]) for member, group in groups.items())
     assert values(components, "scope node component") == expected
+
+
+def test_one_scattered_graph_is_contracted_in_several_passes(spark):
+    chain, star = [(n, n + 1) for n in range(300)], [(-1, n) for n in range(1000, 1200)]
+    edges = [*chain, *star, *star, (2000, 2001), (3000, 3000)]
+    with settings(spark, {MAX_GROUP_ROWS: 20, "spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        found = contracted_components(spark.createDataFrame(edges, "node int, neighbour long").repartition(7))
+        groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        assert values(groups, "nodes") == [[-1, *range(1000, 1200)], list(range(301)), [2000, 2001], [3000]]
