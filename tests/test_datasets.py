@@ -138,7 +138,8 @@ def test_a_statement_opens_only_its_datasets_and_lists_only_its_partitions(spark
         assert values(run_sql(spark, tmp_path, "SELECT id FROM Things WHERE part = '007'"), "id") == ["a", "b"]
     assert files_discovered(spark) - before == 1
     dataset.upsert(things(("a", "8", "moved")), ["id"])
-    assert values(run_sql(spark, tmp_path, "FROM things WHERE part = '8' OR part IS NULL"), "id") == ["a", "c"]
+    afterwards = run_sql(spark, tmp_path, "SELECT id FROM things WHERE part = '8' OR part IS NULL")
+    assert values(afterwards, "id") == ["a", "c"]
 
 
 def test_an_indexed_dataset_follows_moved_and_null_keys_and_can_be_compacted(spark, tmp_path, things, small_segments):
