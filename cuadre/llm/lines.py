@@ -2,46 +2,30 @@
 
 A rolling hash over the hashes of neighbouring lines gives every line break a value, and a text is cut where that
 value is a local minimum. A cut thus depends only on the lines around it: a passage is cut alike wherever it stands,
-and an inserted line disturbs only its own surroundings. Chunks whose fingerprint occurs once are settled by that
-alone. The others are compared byte for byte, and only the first of each stays.
+and an inserted line disturbs only its own surroundings. Lines are hashed once, and the search reads no text:
 
-A passage seldom begins and ends at cuts, so an exact pass takes the lines that the chunks leave. It counts and compares
-in the same way the *runs*: the shortest passages that begin or end at each line. Any passage is the union of its runs.
+1. Chunks are fingerprinted, and all but the first of each fingerprint are marked as repeats.
+2. A passage seldom begins and ends at cuts, so an exact pass takes the lines that are left, with their borders. It
+   fingerprints their *runs*: the shortest passages that begin or end at each line. A passage is the union of its runs.
+3. Only the chunks and runs that share a fingerprint are fetched. They are compared byte for byte, and the first stays.
 
 All comparisons are aggregates that are combined before their shuffle and yield only what stays. Nothing is joined on
-a chunk, so one that a third of the corpus shares costs its reducer one row from each task.
+a chunk, so one that a third of the corpus shares costs its reducer one row from each task. No Python runs on executors.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
-from typing import NamedTuple
-
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.sql import named, record, with_computed
-from cuadre.llm.corpus import key_of, keyed_rows, keyed_texts, let
+from cuadre.functions.sql import named, only, record, with_computed
+from cuadre.llm.corpus import keyed_rows, keyed_texts, let, settle
 
 _COUNTS = ("n_lines", "n_removed_lines", "n_removed_chunks")
-# White space, and the bytes that only continue a character in UTF-8.
-_UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
-_SPAN = "struct<line: int, n_lines: int, fingerprint: bigint>"
-_ARROW_SPAN = pa.struct({"line": pa.int32(), "n_lines": pa.int32(), "fingerprint": pa.int64()})
-
-
-class _Run(NamedTuple):
-    """The lines from ``start`` to before ``end``. Of these, ``n_lines`` from ``line`` on are compared and removed."""
-
-    start: int
-    end: int
-    line: int
-    n_lines: int
-    fingerprint: int
+_LINES = r"split(make_valid_utf8(text), '\n')"
+_FINGERPRINTS = "posexplode(spans.fingerprint) AS (number, fingerprint)"
+# The powers of two up to the number of lines, largest first.
+_STEPS = "transform(sequence(length(bin(size(hashes))) - 1, 0), k -> shiftleft(1, k))"
 
 
 def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int = 2, min_chars: int = 32) -> DataFrame:
@@ -81,136 +65,147 @@ def drop_repeated_chunks(
     return staying.select(*map(_restored, documents.columns))
 
 
-def chunks_of(text: str, min_lines: int, window: int) -> str:
-    """A SQL expression for the chunks of a text, each with its first ``line``, its ``n_lines`` and its ``content``."""
+def chunks_of(hashes: str, min_lines: int, window: int) -> str:
+    """A SQL expression for the chunks of an array of line hashes, each with its first ``line`` and its ``n_lines``."""
     # A cyclic polynomial: the hash of each older line is rotated by one more bit.
     older = (f"coalesce(get(hashes, i - {age}), 0L)" for age in range(window))
     rolled = " ^ ".join(f"(shiftleft({h}, {age}) | shiftrightunsigned({h}, {64 - age}))" for age, h in enumerate(older))
     lowest = " AND ".join(f"rolled[i] < rolled[i - {k}] AND rolled[i] <= rolled[i + {k}]" for k in range(1, min_lines))
-    is_cut = f"IF(i BETWEEN {min_lines} AND size(lines) - {min_lines}, {lowest}, i IN (0, size(lines)))"
-    chunk = record(
-        line="cuts[k]",
-        n_lines="next - cuts[k]",
-        content=r"concat_ws('\n', transform(sequence(cuts[k], next - 1), i -> lines[i]))",
+    is_cut = f"IF(i BETWEEN {min_lines} AND size(hashes) - {min_lines}, {lowest}, i IN (0, size(hashes)))"
+    return let(
+        f"transform(slice(cuts, 2, size(cuts)), (next, k) -> {record(line='cuts[k]', n_lines='next - cuts[k]')})",
+        hashes=hashes,
+        rolled=f"transform(hashes, (newest, i) -> {rolled})",
+        cuts=f"filter(sequence(0, size(hashes)), i -> {is_cut})",
     )
+
+
+def shared_spans(documents: DataFrame, min_lines: int = 2, window: int = 2, min_chars: int = 32) -> DataFrame:
+    """By each document's ``key``, its ``chunks`` and ``runs`` whose fingerprint occurs twice, first copies included.
+
+    No run lies within a chunk that repeats an earlier one. Documents that share nothing have no row.
+    """
+    if min_lines < 2 or not 1 <= window <= 64:
+        raise ValueError("A chunk has at least two lines, and the rolling hash covers 1 to 64.")
+    outlines = keyed_texts(documents).selectExpr("key", f"inline(array({_outline(min_lines, window, min_chars)}))")
+    chunked = _with_firsts(settle(outlines.dropDuplicates(["key"])), _FINGERPRINTS)
+    runs = _fingerprinted(_runs_outside(_spans_except("firsts"), min_lines, min_chars), min_lines)
+    left = settle(chunked.select("key", *named(chunks=_spans_except("unshared"), runs=runs)))
+    left = _with_firsts(left.withColumnRenamed("runs", "spans"), _FINGERPRINTS)
+    shared = with_computed(left, "runs", _spans_except("unshared")).where("size(chunks) + size(runs) > 0")
+    return settle(shared.select("key", "chunks", "runs"))
+
+
+def _outline(min_lines: int, window: int, min_chars: int) -> str:
+    """SQL for a text's line ``hashes``, the counted ``chars`` before each line, and its removable chunks' ``spans``."""
+    counted = rf"IF(line RLIKE r'^(?:\s*+\S){{{min_chars}}}', {min_chars}L, length(regexp_replace(line, r'\s', '')))"
+    widened = "transform(sums, (own, i) -> own + coalesce(get(sums, i - step), 0L))"
+    removable = f"span.n_lines >= {min_lines} AND chars[span.line + span.n_lines] - chars[span.line] >= {min_chars}"
+    fingerprint = f"xxhash64(transform({_lines_of('span')}, i -> hashes[i]))"
+    span = record(line="span.line", n_lines="span.n_lines", fingerprint=fingerprint)
+    spans = f"transform(filter({chunks_of('hashes', min_lines, window)}, span -> {removable}), span -> {span})"
     return let(
-        f"transform(slice(cuts, 2, size(cuts)), (next, k) -> {chunk})",
-        lines=rf"split({text}, '\n')",
+        record(hashes="hashes", chars="chars", spans=spans),
+        lines=_LINES,
         hashes="transform(lines, line -> xxhash64(line))",
-        rolled=f"transform(hashes, (newest, i) -> {rolled})",
-        cuts=f"filter(sequence(0, size(lines)), i -> {is_cut})",
+        chars=f"aggregate({_STEPS}, array(0L) || transform(lines, line -> {counted}), (sums, step) -> {widened})",
+    )
+
+
+def _runs_outside(repeats: str, min_lines: int, min_chars: int) -> str:
+    """SQL for the runs, each from ``line`` to before ``next``, that lie within none of the repeated chunks.
+
+    Those within one go with it, and are no first copy of anything.
+    """
+
+    def farthest(origin: str, sign: str, holds: str) -> str:
+        further = f"far {sign} step"
+        return f"aggregate(steps, {origin}, (far, step) -> IF({holds.format(further)}, {further}, far))"
+
+    def other_ends(sign: str) -> str:
+        too_short = farthest(f"i {sign} {min_lines - 1}", sign, f"abs(get(chars, {{}}) - here) < {min_chars}")
+        return f"transform(chars, (here, i) -> {too_short} {sign} 1)"
+
+    forward = f"transform(ends, (next, line) -> {record(line='line', next='next')})"
+    backward = f"transform({other_ends('-')}, (line, next) -> {record(line='line', next='next')})"
+    forward = f"filter({forward}, run -> run.next < size(chars))"
+    backward = f"filter({backward}, run -> get(ends, run.line) <> run.next)"
+    around = farthest("-1", "+", "get(repeats, {}).line <= run.line")
+    return let(
+        f"filter({forward} || {backward}, run -> run.next > coalesce(get(repeat_ends, {around}), 0))",
+        steps=_STEPS,
+        repeats=repeats,
+        repeat_ends="transform(repeats, chunk -> chunk.line + chunk.n_lines)",
+        ends=other_ends("+"),
     )
 
 
-def _runs(text: str, min_lines: int, min_chars: int) -> list[_Run]:
-    """The shortest passages that begin or end at each line, in order.
+def _fingerprinted(runs: str, min_lines: int) -> str:
+    """SQL for the span that each run answers for, under a fingerprint of the whole run.
 
-    Those that reach far into a gap of blank lines would together be quadratic in its length. Each adds one blank line
-    to a shorter run, so it answers for that line alone, under a fingerprint that continues the shorter one's.
+    Runs that reach far into a gap of blank lines would together be quadratic in its length. So fingerprints come from
+    hashes of doubling windows, and a run that only adds a blank line to a shorter one answers for that line alone.
     """
-    lines, runs = text.encode().split(b"\n"), set()
-    chars = [0, *accumulate(len(line.translate(None, _UNCOUNTED)) for line in lines)]
-    for begins in (True, False):
-        run = None
-        for i in reversed(range(len(lines))) if begins else range(len(lines)):
-            start = i if begins else min(i + 1 - min_lines, bisect_right(chars, chars[i + 1] - min_chars) - 1)
-            end = max(i + min_lines, bisect_left(chars, chars[i] + min_chars)) if begins else i + 1
-            if start < 0 or end > len(lines):
-                continue
-            if run and chars[i] == chars[i + 1] and (run.start == start or run.end == end):
-                span, content = (i, 1), b"%d %d %b" % (begins, run.fingerprint, lines[i])
-            else:
-                span, content = (start, end - start), b"\n".join(lines[start:end])
-            runs.add(run := _Run(start, end, *span, xxhash.xxh3_64_intdigest(content) - 2**63))
-    return sorted(runs)
-
-
-def _open_runs(runs: list[_Run], unshared: set[int], repeats: list[dict]) -> Iterator[tuple]:
-    """The shared runs, except those within a repeated chunk, which go anyway and are no first copy."""
-    starts, ends = [chunk["line"] for chunk in repeats], [0, *(chunk["line"] + chunk["n_lines"] for chunk in repeats)]
-    for number, run in enumerate(runs, -len(runs)):
-        if number not in unshared and run.end > ends[bisect_right(starts, run.start)]:
-            yield run.line, run.n_lines, run.fingerprint
+    doubled = "transform(levels[k], (own, i) -> xxhash64(own, get(levels[k], i + shiftleft(1, k))))"
+    longest = "coalesce(array_max(transform(runs, run -> run.next - run.line)), 2)"
+    blank_first = f"n > {min_lines} AND chars[run.line] = chars[run.line + 1]"
+    blank_last = f"n > {min_lines} AND chars[run.next] = chars[run.next - 1]"
+    span = record(
+        line=f"IF({blank_last}, run.next - 1, run.line)",
+        n_lines=f"IF({blank_first} OR {blank_last}, 1, n)",
+        fingerprint="xxhash64(n, windows[k][run.line], windows[k][run.next - shiftleft(1, k)])",
+    )
+    return let(
+        f"transform(runs, run -> {let(span, n='run.next - run.line', k='length(bin(n)) - 1')})",
+        runs=runs,
+        doublings=f"sequence(0, length(bin({longest})) - 2)",
+        windows=f"aggregate(doublings, array(hashes), (levels, k) -> levels || array({doubled}))",
+    )
 
 
 def _cleaned(documents: DataFrame, min_lines: int, window: int, min_chars: int) -> DataFrame:
     """Each input ``row``, with the text that is ``kept`` of it and the counts."""
-    if min_lines < 2 or not 1 <= window <= 64:
-        raise ValueError("A chunk has at least two lines, and the rolling hash covers 1 to 64.")
-
-    @F.arrow_udf("array<long>")
-    def run_prints(texts: pa.Array) -> pa.Array:
-        prints = [[run.fingerprint for run in _runs(text.as_py(), min_lines, min_chars)] for text in texts]
-        return pa.array(prints, pa.list_(pa.int64()))
-
-    @F.arrow_udf(f"array<{_SPAN}>")
-    def open_runs(texts: pa.Array, unshared: pa.Array, repeats: pa.Array) -> pa.Array:
-        runs = (_runs(text.as_py(), min_lines, min_chars) for text in texts)
-        spans = map(_open_runs, runs, map(set, unshared.to_pylist()), repeats.to_pylist())
-        return pa.array(list(map(list, spans)), pa.list_(_ARROW_SPAN))
-
-    lines, chunks = r"split(text, '\n')", chunks_of("text", min_lines, window)
-    rows = keyed_texts(documents)
-
-    # The runs of a text are numbered up to -1, and its chunks from 0.
-    chunk_prints = F.expr(f"transform({chunks}, chunk -> xxhash64(chunk.content))")
-    prints = rows.select("key.*", run_prints(F.make_valid_utf8("text")).alias("runs"), chunk_prints.alias("chunks"))
-    entry = record(fingerprint="own", number="k - size(runs)", total="size(runs) + size(chunks)")
-    prints = prints.selectExpr("doc_id", "text_hash", f"inline_outer(transform(runs || chunks, (own, k) -> {entry}))")
-    holder = {name: f"min({name})" for name in ("doc_id", "text_hash", "number", "total")}
-    once = prints.groupBy("fingerprint").agg(*named(n="count(*)", **holder)).where("n = 1")
-    once = once.selectExpr(f"{key_of('text_hash')} AS key", "number", "total")
-    once = _listed(once, "unshared", shares_nothing="count(*) = min(total)")
-    rows = rows.repartition("key").dropDuplicates(["key"]).join(once, "key", "left")
-    shared_text = "IF(shares_nothing, '', text)"
-    chunks = chunks_of(shared_text, min_lines, window)
-
-    removable = rf"chunks[k].n_lines >= {min_lines} AND chunks[k].content RLIKE r'^(?:\s*+\S){{{min_chars}}}'"
-    suspects = f"filter(array_except(sequence(0, size(chunks) - 1), {_all_of('unshared')}), k -> {removable})"
-    compared = record(number="k", content="chunks[k].content")
-    compared = let(f"transform({suspects}, k -> {compared})", chunks=chunks)
-    bounds = record(line="chunks[k].line", n_lines="chunks[k].n_lines")
-    repeats = let(f"transform(array_except({suspects}, {_all_of('firsts')}), k -> {bounds})", chunks=chunks)
-    chunked = with_computed(rows.join(_listed(_firsts(rows, compared), "firsts"), "key", "left"), "repeats", repeats)
-
-    # A text's spans pass through the second comparison under a name of their own, so that they are found only once.
-    runs = open_runs(F.make_valid_utf8(F.expr(shared_text)), F.expr(_all_of("unshared")), "repeats")
-    chunked = chunked.withColumn("runs", runs)
-    spans = f"transform(runs, run -> {record(line='run.line', n_lines='run.n_lines')}) || repeats"
-    carried = record(number="-1", spans=spans, n_repeats="size(repeats)", fingerprint="NULL", content="string(key)")
-    content = _text_of(_lines_of("run"))
-    compared = record(number="k", spans="NULL", n_repeats="0", fingerprint="run.fingerprint", content=content)
-    compared = let(f"transform(runs, (run, k) -> {compared}) || array({carried})", lines=lines)
-    gathered = {"spans": "flatten(collect_list(spans))", "n_repeats": "sum(n_repeats)"}
-    rows = rows.join(_listed(_firsts(chunked, compared, *gathered), "firsts", **gathered), "key", "left")
+    suspects = shared_spans(documents, min_lines, window, min_chars)
+    suspects = suspects.select("key", *named(spans="chunks || runs", n_chunks="size(chunks)"))
+    # The spans of copies compress so well that their size on disk says nothing about a broadcast.
+    rows = keyed_texts(documents).repartition("key").dropDuplicates(["key"]).join(suspects.hint("merge"), "key", "left")
+    compared = record(number="k", fingerprint="span.fingerprint", content=_text_of(_lines_of("span")))
+    compared = only(let(f"transform(spans, (span, k) -> {compared})", lines=_LINES), "spans IS NOT NULL")
+    rows = _with_firsts(rows, f"inline({compared})")
 
     result = record(
         kept=_text_of("staying"),
         n_bytes="octet_length(text)",
         n_lines="IF(text = '', 0L, size(lines))",
         n_removed_lines="CAST(size(lines) - size(staying) AS BIGINT)",
-        n_removed_chunks="n_repeats",
+        n_removed_chunks="CAST(size(filter(later, k -> k < n_chunks)) AS BIGINT)",
     )
-    later = f"array_except(transform({_all_of('spans')}, (span, k) -> k), {_all_of('firsts')})"
-    removed = f"transform({later}, k -> {_lines_of('spans[k]')})"
-    result = let(result, lines=lines, staying=f"array_except(sequence(0, size(lines) - 1), flatten({removed}))")
+    removed = f"flatten(transform(later, k -> {_lines_of('spans[k]')}))"
+    staying = f"array_except(sequence(0, size(lines) - 1), {removed})"
+    result = let(result, lines=_LINES, later=_numbers_except("firsts"), staying=staying)
     cleaned = with_computed(rows, "result", result).select("key", "result.*")
-    # The other columns are joined on last, so that all passes over the texts read one and the same shuffle.
+    # The other columns are joined on last, so that both passes over the texts read one and the same shuffle.
     return keyed_rows(documents).withColumn("has_text", F.col("row.text").isNotNull()).join(cleaned, "key")
 
 
-def _firsts(rows: DataFrame, compared: str, *carried: str) -> DataFrame:
-    """The ``key``, ``number`` and ``carried`` fields of each record whose other fields occur nowhere earlier."""
-    copies, own = rows.selectExpr("key", f"inline({compared})"), ("key", "number", *carried)
-    return copies.groupBy(*copies.drop(*own).columns).agg(F.min(F.struct(*own)).alias("first")).select("first.*")
+def _with_firsts(rows: DataFrame, compared: str) -> DataFrame:
+    """List the spans whose other fields occur nowhere earlier as ``firsts``, and nowhere else as ``unshared``.
+
+    ``compared`` is a generator of each span's ``number`` and those fields.
+    """
+    copies = rows.selectExpr("key", compared)
+    kinds = copies.groupBy(*copies.drop("key", "number").columns)
+    firsts = kinds.agg(*named(first="min(struct(key, number))", n="count(*)")).select("first.*", "n")
+    lists = named(firsts="collect_list(number)", unshared=f"collect_list({only('number', 'n = 1')})")
+    return rows.join(firsts.repartition("key").groupBy("key").agg(*lists), "key", "left")
 
 
-def _listed(entries: DataFrame, name: str, **more: str) -> DataFrame:
-    return entries.repartition("key").groupBy("key").agg(F.collect_list("number").alias(name), *named(**more))
+def _numbers_except(listed: str) -> str:
+    return f"array_except(coalesce(transform(spans, (span, k) -> k), array()), coalesce({listed}, array()))"
 
 
-def _all_of(listed: str) -> str:
-    return f"coalesce({listed}, array())"
+def _spans_except(listed: str) -> str:
+    return f"transform({_numbers_except(listed)}, k -> spans[k])"
 
 
 def _lines_of(span: str) -> str:

@@ -7,8 +7,9 @@ from collections import defaultdict
 
 import pytest
 
+from cuadre.llm import lines as line_dedup
 from cuadre.llm import queries
-from cuadre.llm.lines import chunks_of, drop_repeated_chunks, remove_repeated_chunks
+from cuadre.llm.lines import chunks_of, drop_repeated_chunks, remove_repeated_chunks, shared_spans
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns, words_of
 from tests.support import settings
 
@@ -18,8 +19,9 @@ def lines_of(rng, n_lines):
 
 
 def chunked(spark, documents, min_lines=2):
-    chunks = chunks_of("text", min_lines, window=2)
-    return dict(corpus(spark, documents).selectExpr("doc_id", f"{chunks}.content").collect())
+    chunks = chunks_of(r"transform(split(text, '\n'), line -> xxhash64(line))", min_lines, window=2)
+    rows = corpus(spark, documents).selectExpr("doc_id", r"split(text, '\n')", chunks).collect()
+    return {doc_id: ["\n".join(lines[at : at + n]) for at, n in spans] for doc_id, lines, spans in rows}
 
 
 def without_repeats(documents, min_lines=2, min_chars=32):
@@ -120,8 +122,25 @@ def test_the_texts_are_shuffled_once(spark, sample_dir):
         result = drop_repeated_chunks(queries.table(spark, sample_dir, "documents"))
         result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
-    # One shuffle each for the texts, the other columns, what is unshared, and the first copies of chunks and of runs.
+    # One shuffle each for the texts, the other columns and the first copies, and two for the narrow shared spans.
     assert plan.count("- Exchange hashpartitioning(key") == 5 and "hashpartitioning(cast" not in plan
+    assert plan.count("FileScan parquet [doc_id") == 2 and "ReusedExchange" in plan
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_exact_pass_sees_only_the_borders_of_repeated_chunks(spark):
+    text = "\n".join(lines_of(random.Random(4), 200))
+    [copy] = shared_spans(corpus(spark, [(1, text), (2, text), (3, "its\nown")])).where("key.doc_id > 1").collect()
+    assert sum(chunk.n_lines for chunk in copy.chunks) == 200
+    assert [(run.line, run.n_lines) for run in copy.runs] == [(chunk.line - 1, 2) for chunk in copy.chunks[1:]]
+
+
+def test_equal_fingerprints_remove_nothing_unless_the_bytes_agree(spark, monkeypatch):
+    outline = line_dedup._outline
+    monkeypatch.setattr(line_dedup, "_outline", lambda *options: outline(*options).replace("xxhash64(line)", "0L"))
+    one, other = ("\n".join(lines_of(random.Random(seed), 9)) for seed in (5, 6))
+    result = remove_repeated_chunks(corpus(spark, enumerate([one, other, other])))
+    assert rows_of(result, "doc_id", "text") == [(0, one), (1, other), (2, "")]
 
 
 def test_no_rows(spark):
