@@ -1,10 +1,12 @@
 """Writing and reading WARC archives through a chunked record table.
 
-In that table a record is a run of rows ``(record_id, chunk_no, data)``, so neither side ever allocates a whole
-record: the writer compresses each chunk as it comes, and the reader emits chunks as it inflates them, each with the
-digest of the payload so far. Archives are WARC 1.1 with one gzip member per record.
+In that table a record is a run of rows ``(record_id, chunk_no, data)``, each with the size and digest of the payload so
+far. Pages are cut into chunks by the task that scans them, so no whole payload is ever shuffled or sorted. The writer
+checks and compresses each chunk as it comes, and the reader emits chunks as it inflates them. Archives are WARC 1.1
+with one gzip member per record.
 
-Tasks reach the archive folder through ``pyarrow.fs``, so it has to be shared storage that both it and Spark can open.
+Spark has no streaming reader or writer of raw bytes, so tasks reach the archive folder through ``pyarrow.fs``. It has
+to be shared storage that both can open, and pyarrow takes its credentials from the executors' environment.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import count, groupby
@@ -28,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cuadre.filesystem import Location
-from cuadre.functions.sql import named, record
-from cuadre.llm.corpus import let, settle
+from cuadre.functions.sql import named
+from cuadre.llm.corpus import settle
 from cuadre.operators.skew import attach
 from cuadre.scratch import stage
 
@@ -42,27 +45,26 @@ _MAX_HEADER_BYTES = 2**24
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PRINTABLE = bytes(range(0x21, 0x7F))
 _GZIP = zlib.MAX_WBITS + 16
-_CHUNKS = pa.schema(
-    {
-        "path": pa.string(),
-        "record_id": pa.string(),
-        "chunk_no": pa.int32(),
-        "data": pa.binary(),
-        "bytes_so_far": pa.int64(),
-        "digest_so_far": pa.string(),
-        "is_last": pa.bool_(),
-        "headers": pa.map_(pa.string(), pa.string()),
-    }
-)
+_CHUNK = {
+    "record_id": pa.string(),
+    "chunk_no": pa.int32(),
+    "data": pa.binary(),
+    "bytes_so_far": pa.int64(),
+    "digest_so_far": pa.string(),
+    "is_last": pa.bool_(),
+}
+_HEADER = pa.struct({"page_id": pa.int64(), "url": pa.string(), "size": pa.int64(), "digest": pa.string()})
+_PAGE_CHUNKS = pa.schema({**_CHUNK, "header": _HEADER})
+_CHUNKS = pa.schema({"path": pa.string(), **_CHUNK, "headers": pa.map_(pa.string(), pa.string())})
 
 
 def page_chunks(pages: DataFrame, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunked record table of pages (``page_id``, ``url``, ``html``). Chunk 0 has the record's ``header``.
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and
-    the others revisit it, with one empty chunk. A null html is empty, and a long one has many chunks. A null url is
-    ``about:blank``. Null ids come last, and a hash orders pages that share an id. Repeated rows make one record.
-    Other columns are ignored, and no rows give no rows.
+    the others revisit that ``original``, with one empty chunk. A null html is empty, and a long one has many chunks.
+    A null url is ``about:blank``. Null ids come last, and a hash orders pages that share an id. Repeated rows make one
+    record. Other columns are ignored, and no rows give no rows.
     """
     if chunk_bytes < 1:
         raise ValueError("A chunk has at least one byte.")
@@ -70,7 +72,7 @@ def page_chunks(pages: DataFrame, min_revisit_bytes: int = 0, chunk_bytes: int =
     records = (
         pages.selectExpr(
             "CAST(page_id AS BIGINT) AS page_id",
-            "coalesce(CAST(url AS STRING), 'about:blank') AS url",
+            "coalesce(make_valid_utf8(CAST(url AS STRING)), 'about:blank') AS url",
             "CAST(coalesce(CAST(html AS STRING), '') AS BINARY) AS payload",
         )
         # Payloads with equal SHA-1 digests can be made at will, so SHA-256 decides which ones are equal.
@@ -81,18 +83,17 @@ def page_chunks(pages: DataFrame, min_revisit_bytes: int = 0, chunk_bytes: int =
     eligible = stage(eligible.selectExpr("fingerprint", "struct(page_id IS NULL, page_id, record_id, url) AS page"))
     originals = eligible.groupBy("fingerprint").agg(*named(original="min(page)"))
     revisits = attach(eligible, originals, ["fingerprint"], "inner").where("page <> original")
+    revisits = stage(revisits.select("page.record_id", "original").distinct())
 
-    header = record(
-        page_id="page_id", url="url", size="length(payload)", sha1="unhex(sha1(payload))", original="original"
-    )
-    starts = f"sequence(1, greatest(length(body), 1), {chunk_bytes})"
-    chunks = let(f"transform({starts}, i -> substring(body, i, {chunk_bytes}))", body="nvl2(original, X'', payload)")
+    cut = partial(_cut, chunk_bytes=chunk_bytes)
+    chunks = records.drop("fingerprint").mapInArrow(cut, from_arrow_schema(_PAGE_CHUNKS))
+    empty = {"data": "X''", "bytes_so_far": "0L", "digest_so_far": f"'{_base32(hashlib.sha1())}'", "is_last": "true"}
     return (
-        records.join(revisits.select("page.record_id", "original"), "record_id", "left")
-        .dropDuplicates(["record_id"])
-        .withColumn("header", F.expr(header))
-        .selectExpr("record_id", "header", f"posexplode_outer({chunks}) AS (chunk_no, data)")
-        .withColumn("header", F.expr("IF(chunk_no = 0, header, NULL)"))
+        chunks.join(revisits, "record_id", "left")
+        .where("original IS NULL OR chunk_no = 0")
+        .withColumns({name: F.expr(f"nvl2(original, {value}, {name})") for name, value in empty.items()})
+        .repartition("record_id")
+        .dropDuplicates(["record_id", "chunk_no"])
     )
 
 
@@ -102,7 +103,8 @@ def write_archives(
     """Write :func:`page_chunks` to new files of about ``archive_bytes``, and list their ``path`` and ``n_records``.
 
     Files that the folder holds already are left alone. The list has only the files of tasks that Spark accepted; a
-    task that was lost and run again may leave more, so read the list rather than the folder.
+    task that was lost and run again may leave more, so read the list rather than the folder. A record of which a chunk
+    is missing or altered is an error.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = Location(chunks.sparkSession, folder).absolute()
@@ -161,8 +163,56 @@ def _as_urn(md5: str) -> str:
 
 
 def _open(path: str) -> tuple[FileSystem, str]:
-    """Spark reports paths with their scheme but unescaped, while pyarrow takes URIs."""
-    return FileSystem.from_uri(quote(path, safe="/:@") if ":/" in path else path)
+    """Spark reports paths unescaped and has schemes of its own for S3, while pyarrow takes plain URIs."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@") if ":/" in path else path)
+
+
+def _base32(digest: hashlib._Hash) -> str:
+    return base64.b32encode(digest.digest()).decode()
+
+
+def _batched(chunks: Iterable[dict], schema: pa.Schema) -> Batches:
+    rows, size = [], 0
+    for row in chunks:
+        rows.append(row)
+        size += len(row["data"]) + 1024
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _cut(batches: Batches, chunk_bytes: int) -> Batches:
+    return _batched((chunk for pages in batches for chunk in _chunks_of(pages, chunk_bytes)), _PAGE_CHUNKS)
+
+
+def _chunks_of(pages: pa.RecordBatch, chunk_bytes: int) -> Iterator[dict]:
+    """The chunks of each distinct page, as views of the batch rather than copies."""
+    heads = pages.select(["record_id", "page_id", "url"]).to_pylist()
+    for record_id, at in {head.pop("record_id"): at for at, head in enumerate(heads)}.items():
+        payload = memoryview(pages["payload"][at].as_buffer())
+        starts, digest, digests = range(0, max(len(payload), 1), chunk_bytes), hashlib.sha1(), []
+        for start in starts:
+            digest.update(payload[start : start + chunk_bytes])
+            digests.append(_base32(digest))
+        header = {**heads[at], "size": len(payload), "digest": digests[-1]}
+        for chunk_no, (start, so_far) in enumerate(zip(starts, digests)):
+            end = min(start + chunk_bytes, len(payload))
+            values = record_id, chunk_no, payload[start:end], end, so_far, end == len(payload)
+            yield dict(zip(_CHUNK, values), header=None if chunk_no else header)
+
+
+def _checked(record_id: str, chunks: Iterable[dict]) -> Iterator[dict]:
+    """Pass on a record's chunks for as long as they bear out their digests."""
+    digest, is_whole = hashlib.sha1(), False
+    for chunk in chunks:
+        digest.update(chunk["data"])
+        if chunk["digest_so_far"] != _base32(digest):
+            raise ValueError(f"Record {record_id} does not have its digest at chunk {chunk['chunk_no']}.")
+        is_whole = chunk["is_last"]
+        yield chunk
+    if not is_whole:
+        raise ValueError(f"Record {record_id} lacks its last chunk.")
 
 
 def _write(batches: Batches, folder: str, date: str, archive_bytes: int) -> Batches:
@@ -176,9 +226,9 @@ def _write(batches: Batches, folder: str, date: str, archive_bytes: int) -> Batc
         with storage.open_output_stream(f"{root}/{name}.open", compression=None, buffer_size=2**20) as archive:
             while pending and (n_records == 0 or archive.tell() < archive_bytes):
                 member = zlib.compressobj(level=1, wbits=_GZIP)
-                for row in pending[1]:
+                for row in _checked(*pending):
                     if row["header"]:
-                        archive.write(member.compress(_head(row["record_id"], row["header"], date)))
+                        archive.write(member.compress(_head(row["record_id"], row["header"], row["original"], date)))
                     archive.write(member.compress(row["data"]))
                 archive.write(member.compress(b"\r\n\r\n") + member.flush())
                 n_records, pending = n_records + 1, next(records, None)
@@ -186,16 +236,15 @@ def _write(batches: Batches, folder: str, date: str, archive_bytes: int) -> Batc
         yield pa.record_batch({"path": [f"{folder}/{name}"], "n_records": [n_records]})
 
 
-def _head(record_id: str, header: dict, date: str) -> bytes:
+def _head(record_id: str, header: dict, original: dict | None, date: str) -> bytes:
     """A record's WARC and HTTP headers. Addresses are percent-encoded, so that none can break out of its line."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {header['size']}\r\n\r\n"
-    original = header["original"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": f"<{record_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(header["url"], safe=_PRINTABLE),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(header['sha1']).decode()}",
+        "WARC-Payload-Digest": f"sha1:{header['digest']}",
         "Page-ID": header["page_id"],
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(http) + (0 if original else header["size"]),
@@ -210,17 +259,10 @@ def _head(record_id: str, header: dict, date: str) -> bytes:
 
 
 def _read(batches: Batches, chunk_bytes: int) -> Batches:
-    rows, size = [], 0
     for path in (path for batch in batches for path in batch["path"].drop_null().to_pylist()):
         storage, name = _open(path)
         with storage.open_input_stream(name, compression="detect") as archive:
-            for row in _chunks_in(io.BufferedReader(archive, 2**16), path, chunk_bytes):
-                rows.append(row)
-                size += len(row["data"]) + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
+            yield from _batched(_chunks_in(io.BufferedReader(archive, 2**16), path, chunk_bytes), _CHUNKS)
 
 
 def _chunks_in(archive: BinaryIO, path: str, chunk_bytes: int) -> Iterator[dict]:
@@ -240,7 +282,7 @@ def _chunks_in(archive: BinaryIO, path: str, chunk_bytes: int) -> Iterator[dict]
                 raise ValueError(f"{path} ends within record {record_id}.")
             digest.update(data)
             left -= len(data)
-            so_far = base64.b32encode(digest.digest()).decode()
+            so_far = _base32(digest)
             if not left and _belies(headers, so_far):
                 raise ValueError(f"Record {record_id} in {path} does not have the digest that it states.")
             values = path, record_id, chunk_no, data, size - left, so_far, not left, None if left else headers

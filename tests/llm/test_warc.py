@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 
 from cuadre.llm import queries, warc
 from tests.llm.support import in_order, rows_of, with_clashing_columns
+from tests.support import settings
 
 LONG = "<p>ñ😀</p>\r\n\r\nWARC/1.1\r\n" * 20_000
 PAGES = [
@@ -70,6 +71,30 @@ def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, tmp_path):
     assert payloads == {html or "" for _, _, html in PAGES}
 
 
+def test_the_chunks_that_are_written_are_those_that_are_read(spark, tmp_path):
+    written = warc.page_chunks(spark.createDataFrame(PAGES, "page_id long, url string, html string"))
+    read = warc.read_chunks(warc.write_archives(written, str(tmp_path)))
+    assert rows_of(written.drop("header", "original")) == rows_of(read.drop("path", "headers"))
+
+
+@pytest.mark.parametrize(("lost", "complaint"), [("chunk_no = 2", "at chunk 3"), ("is_last", "lacks its last chunk")])
+def test_a_record_that_lost_a_chunk_is_not_written(spark, tmp_path, lost, complaint):
+    chunks = warc.page_chunks(spark.createDataFrame(PAGES[:1], "page_id long, url string, html string"))
+    with pytest.raises(Exception, match=complaint):
+        warc.write_archives(chunks.where(f"NOT ({lost})"), str(tmp_path))
+    assert not list(tmp_path.glob("*.warc.gz"))
+
+
+def test_a_payload_of_200_megabytes_is_shuffled_only_in_chunks(spark, tmp_path):
+    pages = spark.range(1).selectExpr("id AS page_id", "'' AS url", "repeat(id || '<p>ab</p>', 20000000) AS html")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        chunks = warc.page_chunks(pages)
+        after_cut, _, before_cut = chunks._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
+        assert "payload#" not in after_cut and "Exchange" not in before_cut.partition("Range")[0]
+        archives = warc.write_archives(chunks, str(tmp_path))
+    assert records_in(archives) == [described(0, "0<p>ab</p>" * 20_000_000)]
+
+
 def test_each_record_is_one_well_formed_gzip_member(spark, tmp_path):
     write(spark, PAGES, tmp_path)
     headers = []
