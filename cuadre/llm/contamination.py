@@ -9,8 +9,8 @@ discard text that cannot match before anything is shuffled, and a fuller filter
 
 Wording that many items have in common, such as an instruction, makes no pairs unless it could reach the threshold by
 itself. A pair is tiled from the places of its own seeds, so a document that quotes a whole benchmark is not copied for
-every item, and its pairs are spread over all tasks. Each pair still pays for every such place: a document that repeats
-the instruction beside each of thousands of items costs the square of their number.
+every item, and its pairs are spread over all tasks. Where a document repeats the instruction beside each of thousands
+of items, a pair gets the copies that touch its own rarer seeds, and of the others only as many as it could tile.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.sql import named, with_computed
 from cuadre.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, settle, spread
-from cuadre.llm.words import ALPHANUMERIC, Words, changes, lists, owners, slices, window_hashes
+from cuadre.llm.words import ALPHANUMERIC, Words, changes, lists, owners, pair_hash, slices, window_hashes
 from cuadre.operators.skew import attach
 from cuadre.scratch import stage
 
@@ -81,26 +81,27 @@ def _search(documents: DataFrame, benchmark: DataFrame, min_match: int, threshol
     items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).distinct()
     schema = f"item {KEY_TYPE}, item_words array<long>, seeds array<long>, bits array<long>"
     items = stage(_valid(items).mapInArrow(partial(_item_seeds, min_match=min_match), schema))
-    schema = f"key {KEY_TYPE}, hits array<struct<seed: long, starts: array<int>>>"
+    schema = f"key {KEY_TYPE}, hits array<struct<seed: long, copy: int, starts: array<int>, found: array<long>>>"
     scan = partial(_hits, seed_filter=_seed_filter(items), min_match=min_match)
     scanned = stage(_valid(spread(keyed_texts(documents))).mapInArrow(scan, schema))
     hits = scanned.where("size(hits) > 0").dropDuplicates(["key"]).selectExpr("key", "inline(hits)")
 
     # Every tiled word of an item lies in one of its shared seeds, which bounds the coverage.
-    pairs = hits.join(stage(_probes(items, min_match, threshold)), "seed")
+    pairs = hits.where("copy = 0").join(stage(_probes(items, min_match, threshold)), "seed")
     pairs = pairs.groupBy("key", "item", "item_size", "n_unprobed").count()
     pairs = pairs.where(f"(n_unprobed + count * {min_match}) / item_size >= {threshold}D")
-    wanted = pairs.join(items, "item").selectExpr("key", "item", "explode(array_distinct(seeds)) AS seed")
+    wanted = pairs.join(items, "item").selectExpr("key", "item", "item_size", "explode(array_distinct(seeds)) AS seed")
     # Hits compress so well that their size on disk says nothing about a broadcast.
-    shared = wanted.join(hits.hint("merge"), ["key", "seed"])
-    shared = shared.groupBy("key", "item").agg(*named(hits="collect_list(struct(seed, starts))")).join(items, "item")
+    shared = wanted.join(hits.hint("merge"), ["key", "seed"]).where(f"copy <= item_size - {min_match}")
+    shared = shared.groupBy("key", "item").agg(*named(hits="collect_list(struct(starts, found))")).join(items, "item")
 
     @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
     def tiles(item_words: pa.Array, item_seeds: pa.Array, pair_hits: pa.Array) -> pa.Array:
         tilings = []
-        for words, seeds, found in zip(item_words, item_seeds, pair_hits):
+        for words, seeds, own in zip(item_words, item_seeds, pair_hits):
             item_start = {seed: i for i, seed in enumerate(seeds.as_py())}
-            places = {start: item_start[hit["seed"]] for hit in found.as_py() for start in hit["starts"]}
+            starts, found = (column.flatten().to_numpy().tolist() for column in own.values.flatten())
+            places = {start: item_start[seed] for start, seed in zip(starts, found) if seed in item_start}
             tilings.append(_tiles_from_seeds(words.as_py(), places, min_match))
         return pa.array(tilings, _TILES)
 
@@ -163,21 +164,58 @@ def _seed_filter(items: DataFrame) -> Broadcast:
 
 
 def _hits(batches: Batches, seed_filter: Broadcast, min_match: int) -> Batches:
-    """Keep of each text the distinct seeds that pass the filter, each with the words at which it starts."""
+    """Keep of each text the seeds that pass the filter, with the ``starts`` they bring and what is ``found`` there.
+
+    A seed has one hit for each power of two that its copy numbers reach; see :func:`_copies`.
+    """
     slots = seed_filter.value
     for part in slices(batches):
         words, _, starts, seeds = _seeds(part, min_match)
         passed = np.flatnonzero(_filter_bits(seeds) & ~slots[seeds & (len(slots) - 1)] == 0)
-        text = owners(words.offsets)[starts[passed]]
-        passed = passed[np.lexsort((seeds[passed], text))]
-        seeds, starts = seeds[passed], (starts[passed] - words.offsets[text]).astype(np.int32)
-        heads = np.flatnonzero(changes(text, seeds))
-        places = lists(starts, np.append(heads, len(starts)))
-        hits = pa.StructArray.from_arrays([pa.array(seeds[heads]), places], ["seed", "starts"])
-        offsets = np.searchsorted(text[heads], np.arange(len(part) + 1))
+        starts, seeds = starts[passed], seeds[passed]
+        text = owners(words.offsets)[starts]
+        starts = (starts - words.offsets[text]).astype(np.int32)
+        copies, bringer, brought = _copies(text, starts, seeds)
+        copies = (1 << np.frexp(copies)[1] >> 1).astype(np.int32)
+        order = np.lexsort((copies[bringer], seeds[bringer], text[bringer]))
+        bringer, brought = bringer[order], brought[order]
+        heads = np.flatnonzero(changes(text[bringer], seeds[bringer], copies[bringer]))
+        own, bounds = bringer[heads], np.append(heads, len(bringer))
+        columns = seeds[own], copies[own], lists(starts[brought], bounds), lists(seeds[brought], bounds)
+        hits = pa.StructArray.from_arrays(columns, ["seed", "copy", "starts", "found"])
+        offsets = np.searchsorted(text[own], np.arange(len(part) + 1))
         yield pa.record_batch({"key": part["key"], "hits": lists(hits, offsets)})
 
 
+def _copies(text: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For places of seeds in reading order: their copy numbers, and which place brings which along, itself included.
+
+    A seed's *level* grows with its count in the text. A place's *stretch* is the unbroken run of places of at least
+    its level, and its copy number counts the equal stretches before. Every match lies in the stretch of its rarest
+    seeds, which bring along the higher stretches that they touch. Tiles of so many words spoil at most as many
+    copies, and ties go to the earliest, so an item never needs more copies than it has words.
+    """
+    _, kind, counts = np.unique(seeds + text, return_inverse=True, return_counts=True)
+    levels, copies = (np.log2(counts).astype(np.int64) // 2)[kind], np.zeros(len(seeds), np.int64)
+    bringers, brought = [np.arange(len(seeds))], [np.arange(len(seeds))]
+    for level in range(1, levels.max(initial=0) + 1):
+        at = np.flatnonzero(levels >= level)
+        heads = np.flatnonzero(changes(text[at], starts[at] - np.arange(len(at))))
+        bounds = np.append(heads, len(at))
+        stretch, texts = owners(bounds), text[at[heads]]
+        steps = np.arange(len(at)) - heads[stretch]
+        names = np.add.reduceat(pair_hash(seeds[at].view(np.uint64), steps.view(np.uint64)), heads)
+        order, earlier = np.lexsort((names, texts)), np.arange(len(heads))
+        earlier[order] = earlier - np.maximum.accumulate(earlier * changes(texts[order], names[order]))
+        copies[at] = earlier[stretch]
+        for edges, side in ((at[heads], -1), (at[bounds[1:] - 1], 1)):
+            beside = np.clip(edges + side, 0, len(seeds) - 1)
+            touches = (text[beside] == texts) & (starts[beside] == starts[edges] + side) & (levels[beside] == level - 1)
+            bringers.append(beside[stretch][touches[stretch]])
+            brought.append(at[touches[stretch]])
+    return copies, np.concatenate(bringers), np.concatenate(brought)
+
+
 def _tiles_from_seeds(item: Sequence[int], places: Mapping[int, int], min_match: int) -> list[Tile]:
     """Tile a text of which only the shared seeds are known, as each one's start in the text and in the item.
 

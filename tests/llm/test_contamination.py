@@ -86,6 +86,31 @@ def test_a_whole_quoted_benchmark_among_many_documents_with_just_its_instruction
     assert [(leak.item_id, leak.coverage) for leak in quote.leaks] == [(item_id, 1.0) for item_id in range(5000)]
 
 
+def test_a_page_that_repeats_the_instruction_beside_each_of_5000_items(spark):
+    rng = random.Random(7)
+    instruction = prose(rng, 12)
+    items = [" ".join(instruction + prose(rng, 20)) for _ in range(5000)]
+    [page] = flag_contaminated(corpus(spark, [(1, "\n".join(items))]), benchmark_of(spark, enumerate(items))).collect()
+    assert [(x.item_id, *map(tuple, x.tiles)) for x in page.leaks] == [(i, (0, 32 * i, 32)) for i in range(5000)]
+
+
+@pytest.mark.parametrize("min_match", [1, 3])
+def test_leaving_out_late_copies_changes_no_tile(spark, min_match):
+    rng = random.Random(min_match)
+    phrases = [prose(rng, rng.randrange(1, 6), 14) for _ in range(9)]
+
+    def text(n_phrases):
+        return [word for phrase in rng.choices(phrases, [3**k for k in range(9)], k=n_phrases) for word in phrase]
+
+    items = [text(3) + rng.choice(phrases) + text(2) for _ in range(25)]
+    texts = [[word for _ in range(200) for word in text(rng.randrange(4)) + prose(rng, 1, 30)] for _ in range(8)]
+    documents, benchmark = (list(enumerate(map(" ".join, rows))) for rows in (texts, items))
+    result = flag_contaminated(corpus(spark, documents), benchmark_of(spark, benchmark), min_match, threshold=0.01)
+    found = {(row.doc_id, leak.item_id): list(map(tuple, leak.tiles)) for row in result.collect() for leak in row.leaks}
+    for (doc_id, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        assert found.get((doc_id, item_id), []) == greedy_tiles([*map(hash, item)], [*map(hash, words)], min_match)
+
+
 def test_reordered_passages_and_odd_rows(spark):
     # A made-up test question.
     question = "Which river crosses Élan valley? Name its two longest branches."
