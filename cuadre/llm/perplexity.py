@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.sql import named
 from cuadre.llm.corpus import settle, spread, texts
-from cuadre.llm.shards import Shards, answer, bucket_of, packed, reply, unpacked
+from cuadre.llm.shards import ASIDE, Shards, bucket_of, packed, reply, set_aside, unpacked
 from cuadre.llm.words import LOWER_CASE, Words, flat, lists, offsets_of, owners, slices
 from cuadre.scratch import scratch_scope, stage
 
@@ -42,12 +42,6 @@ _END_SYMBOL, _RARE_SYMBOL, _FIXED = 0, 1, 2
 _SLICES_PER_TALLY = 16
 # The gains of so many words are worked out at once.
 _WORDS_PER_BLOCK = 256
-_CONTEXTS = (
-    "shard int, bucket int, keys array<long>, classes array<int>, "
-    "sizes array<int>, cells array<int>, counts array<int>"
-)
-# The rows of this bucket hold a shard's class bigrams instead of words.
-_BIGRAM_BUCKET = -1
 
 
 @dataclass(frozen=True)
@@ -303,16 +297,16 @@ def _cluster_all(
     classes, under which the shards count again.
     """
     count = partial(_contexts, frequent=frequent, classes=classes, size=size, buckets=shards.count)
-    recount, outside = shards.apply(partial(count, moved=None), _CONTEXTS), copy_context()
+    recount, outside = shards.ask(partial(count, moved=None)), copy_context()
     for sweep in range(sweeps):
         # The contexts are large and serve one sweep only, whereas its moves outlive this scope.
         with scratch_scope():
             contexts, transitions = _counted(recount, size)
-            moves = outside.run(settle, _moves(contexts, transitions))
-        recount = shards.apply_with(moves, partial(count, final=sweep == sweeps - 1), _CONTEXTS)
+            moves = outside.run(settle, shards.answer(contexts, partial(_exchange, transitions=transitions)))
+        recount = shards.ask(partial(count, final=sweep == sweeps - 1), moves)
     with scratch_scope():
         contexts, transitions = _counted(recount, size)
-        words = contexts.groupBy("bucket").applyInArrow(_vocabulary, "word long, n long, word_class int")
+        words = shards.gather(contexts, _vocabulary, "word long, n long, word_class int")
         return outside.run(settle, words), transitions
 
 
@@ -352,20 +346,15 @@ def _contexts(
     table = packed(rows, bucket, keys=words[listed].view(np.int64), classes=word_classes[listed], sizes=sizes)
     table = with_cells(table, entries % width, counts, offsets_of(sizes)[flat(table["keys"].combine_chunks())[1]])
     bigrams = np.bincount(np.roll(sequence, 1) * size + sequence)
-    totals = packed(rows, np.full(1, _BIGRAM_BUCKET, np.int32))
+    totals = packed(rows, np.full(1, ASIDE, np.int32))
     totals = with_cells(totals, np.arange(len(bigrams)), bigrams, np.array([0, len(bigrams)]))
     return pa.concat_tables([table, totals], promote_options="default")
 
 
 def _counted(contexts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     """Stage the contexts of all shards, and add up their class bigrams."""
-    contexts = settle(contexts)
-    cells = contexts.where(f"bucket = {_BIGRAM_BUCKET}").selectExpr("inline(arrays_zip(cells, counts)) AS (cell, n)")
-    return contexts.where(f"bucket <> {_BIGRAM_BUCKET}"), _matrix(cells, size)
-
-
-def _moves(contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
-    return answer(contexts, lambda bucket: _exchange(bucket, transitions))
+    words, bigrams = set_aside(settle(contexts), cells="array<int>", counts="array<int>")
+    return words, _matrix(bigrams.selectExpr("inline(arrays_zip(cells, counts)) AS (cell, n)"), size)
 
 
 def _exchange(contexts: pa.Table, transitions: np.ndarray) -> pa.Table:

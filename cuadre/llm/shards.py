@@ -6,14 +6,16 @@ of arrays per *bucket* of token hashes, to be compared with those of all other s
 same way. There are as many buckets as shards, so both keep their size however large the corpus is, and a token that
 every document holds costs its bucket one entry per shard.
 
-Packing saves most while a shard has many more tokens than there are buckets, which with the default size holds up to
-some hundred gigabytes. Beyond that, choose shards as large as a task's memory allows; results do not depend on it.
+If every shard wrote to every bucket, Spark's rows would grow with the square of their number. So packed rows travel in
+*parcels*, over as many hops as it takes for no group to send or receive more than ``FAN_OUT`` of them. Each hop
+replaces one digit of the sender's number by the receiver's: one hop serves a gigabyte, two 256 GiB, and four 16 PiB.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count as integers
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,57 @@ from cuadre.llm.corpus import texts
 from cuadre.llm.words import changes, flat, lists, offsets_of, owners
 
 SHARD_BYTES = 2**22
+FAN_OUT = 256
+# The bucket of rows that are for no bucket; see :func:`set_aside`.
+ASIDE = -1
+
+_PARCELS = "node int, size long, parcel binary"
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One step from the ``source`` column's number to the ``target``'s. It leaves the digits below ``span`` to go."""
+
+    source: str
+    target: str
+    span: int
+
+    def send(self, rows: pa.Table) -> pa.Table:
+        """One parcel of packed rows for each ``node`` that they go to next."""
+        source, target = rows[self.source].to_numpy(), rows[self.target].to_numpy()
+        nodes = target - target % self.span + source % self.span
+        order, codec = np.argsort(nodes, kind="stable"), pa.Codec("zstd")
+        rows, nodes = rows.take(order), nodes[order]
+        heads, sizes, parcels = np.flatnonzero(changes(nodes)), [], []
+        for first, n_rows in zip(heads, np.diff(heads, append=len(nodes))):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema) as stream:
+                stream.write_table(rows.slice(first, n_rows))
+            sizes.append(sink.tell())
+            parcels.append(codec.compress(sink.getvalue(), asbytes=True))
+        columns = pa.array(nodes[heads], pa.int32()), pa.array(sizes, pa.int64()), pa.array(parcels, pa.binary())
+        return pa.table(list(columns), ["node", "size", "parcel"])
+
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """Have each node open what it got and send it on."""
+        return parcels.groupBy("node").applyInArrow(lambda arrived: self.send(_opened(arrived)), _PARCELS)
+
+
+def _one_by_one(parcels: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd")
+    for parcel, size in zip(parcels["parcel"], parcels["size"].to_pylist()):
+        yield from pa.ipc.open_stream(codec.decompress(parcel.as_buffer(), size))
+
+
+def _opened(parcels: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(_one_by_one(parcels)).combine_chunks()
+
+
+def route(source: str, target: str, count: int) -> list[_Hop]:
+    """The fewest hops between ``count`` senders and as many receivers, all of about the same fan-out."""
+    hops = next(n for n in integers(1) if FAN_OUT**n >= count)
+    radix = next(n for n in integers(1) if n**hops >= count)
+    return [_Hop(source, target, radix**left) for left in reversed(range(hops))]
 
 
 @dataclass(frozen=True)
@@ -53,9 +106,31 @@ class Shards:
         """The same, with each shard's answers in the order in which it asked."""
 
         def answered(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            return work(_in_order(rows), unpacked(replies.sort_by("bucket"), "answers"))
-
-        return self.rows.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(answered, schema)
+            found = unpacked(_opened(replies).sort_by("bucket"), "answers") if len(replies) else np.zeros(0, np.int32)
+            return work(_in_order(rows), found)
+
+        return self.rows.groupBy("shard").cogroup(answers.groupBy("node")).applyInArrow(answered, schema)
+
+    def ask(self, work: Callable[..., pa.Table], answers: DataFrame | None = None) -> DataFrame:
+        """Send off the :func:`packed` questions that ``work`` makes of each shard, and of any earlier answers."""
+        hop = route("shard", "bucket", self.count)[0]
+        if answers is None:
+            return self.apply(lambda rows: hop.send(work(rows)), _PARCELS)
+        return self.apply_with(answers, lambda rows, found: hop.send(work(rows, found)), _PARCELS)
+
+    def gather(self, questions: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Run ``work`` on the questions of each bucket."""
+        for hop in route("shard", "bucket", self.count)[1:]:
+            questions = hop.relay(questions)
+        return questions.groupBy("node").applyInArrow(lambda arrived: work(_opened(arrived)), schema)
+
+    def answer(self, questions: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """Have ``work`` make a :func:`reply` to the questions of each bucket, and bring it back to the shards."""
+        first, *further = route("bucket", "shard", self.count)
+        replies = self.gather(questions, lambda asked: first.send(work(asked)), _PARCELS)
+        for hop in further:
+            replies = hop.relay(replies)
+        return replies
 
     def totals(self, tally: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Answer the sorted distinct hashes and counts that ``tally`` gives with their counts in the whole corpus.
@@ -74,7 +149,7 @@ class Shards:
             totals = np.bincount(key, unpacked(questions, "counts"))
             return reply(questions, np.minimum(totals, 2**31 - 1).astype(np.int32)[key])
 
-        return answer(self.apply(ask, "shard int, bucket int, keys array<int>, counts array<int>"), add_up)
+        return self.answer(self.ask(ask), add_up)
 
 
 def _in_order(rows: pa.Table) -> pa.RecordBatch:
@@ -111,6 +186,10 @@ def reply(questions: pa.Table, answers: np.ndarray, wanted: np.ndarray | None =
     return questions.select(["shard", "bucket"]).append_column("answers", lists(answers, offsets))
 
 
-def answer(questions: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Have ``work`` make a :func:`reply` to the questions of each bucket."""
-    return questions.groupBy("bucket").applyInArrow(work, "shard int, bucket int, answers array<int>")
+def set_aside(questions: DataFrame, **columns: str) -> tuple[DataFrame, DataFrame]:
+    """The questions for real buckets, and the given columns, by name and type, of the rows that were put ``ASIDE``."""
+    aside = questions.where("node < 0").mapInArrow(
+        lambda batches: (rows.select(list(columns)) for parcels in batches for rows in _one_by_one(parcels)),
+        ", ".join(f"{name} {kind}" for name, kind in columns.items()),
+    )
+    return questions.where("node >= 0"), aside

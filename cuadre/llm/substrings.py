@@ -9,7 +9,8 @@ window. Equal windows always have equal anchors.
 Two Spark rounds then compare names across the corpus (see :mod:`cuadre.llm.shards`):
 
 1. Anchors are counted. A window whose anchor occurs once is new, which settles most windows.
-2. Each window around a shared anchor is folded into one top symbol. All but the first of each name are repeats.
+2. Each window around a shared anchor is spelled in its highest symbols, those whose contexts lie inside it. Windows
+   are equal just when these sequences are, so all but the first of each sequence are repeats.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cuadre.llm.shards import SHARD_BYTES, Shards, answer, bucket_of, packed, reply, senders, unpacked
-from cuadre.llm.words import VERBATIM, Words, changes, covered, lists, mix, offsets_of, owners, pair_hash, window_hashes
+from cuadre.llm.shards import SHARD_BYTES, Shards, bucket_of, packed, reply, senders, unpacked
+from cuadre.llm.words import VERBATIM, Words, changes, covered, lists, mix, offsets_of, owners, pair_hash
 
 # Shorter symbols occur all over a corpus, and would settle nothing.
 _SHORTEST_ANCHOR = 3
 # Anchors are local, so a text can be parsed in overlapping pieces that fit the processor's cache.
 _PIECE_WORDS = 2**16
-_SUSPECTS = "shard int, bucket int, keys array<long>, doc_ids array<long>, starts array<int>"
+# Odd multipliers that fold a sequence of symbols into two independent hashes.
+_FOLDS = np.array([[0xD6E8FEB86659FD93], [0xA0761D6478BD642F]], np.uint64)
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -49,8 +51,8 @@ def remove_repeated_windows(documents: DataFrame, width: int = 20, shard_bytes:
         raise ValueError("A window has at least one word.")
     shards = Shards.of(documents, shard_bytes)
     anchor_totals = shards.totals(partial(_tally_anchors, width=width))
-    suspects = shards.apply_with(anchor_totals, partial(_suspects, width=width, buckets=shards.count), _SUSPECTS)
-    return shards.apply_with(answer(suspects, _repeats), partial(_cut, width=width), _RESULT)
+    suspects = shards.ask(partial(_suspects, width=width, buckets=shards.count), anchor_totals)
+    return shards.apply_with(shards.answer(suspects, _repeats), partial(_cut, width=width), _RESULT)
 
 
 def _anchor_runs(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,16 +82,16 @@ def _suspects(rows: pa.RecordBatch, anchor_totals: np.ndarray, width: int, bucke
     hashes = words.hashes()
     starts, run_names, run_lengths = _anchor_runs(words, hashes, width)
     starts = starts[np.repeat(anchor_totals[np.unique(run_names, return_inverse=True)[1]] > 1, run_lengths)]
-    route = window_hashes(mix(hashes), width)
-    starts = starts[np.argsort(route[starts], kind="stable")]
-    names = window_hashes(hashes, width)[starts].view(np.int64)
-    first = changes(route[starts], names)
+    route, names = sequence_names(hashes, starts, width)
+    order = np.argsort(route, kind="stable")
+    starts, route, names = starts[order], route[order], names[order].view(np.int64)
+    first = changes(route, names)
     doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[owners(words.offsets)]
     known, starts = np.sort(starts[~first]).astype(np.int32), starts[first].astype(np.int32)
     nameless, own_bucket = np.zeros(len(known), np.int64), np.full(len(known), rows["shard"][0].as_py(), np.int32)
     return pa.concat_tables(
         [
-            packed(rows, bucket_of(route[starts], buckets), keys=names[first], doc_ids=doc_ids[starts], starts=starts),
+            packed(rows, bucket_of(route[first], buckets), keys=names[first], doc_ids=doc_ids[starts], starts=starts),
             packed(rows, own_bucket, keys=nameless, doc_ids=nameless, starts=known),
         ]
     )
@@ -128,7 +130,7 @@ def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A window that holds no long enough symbol gets the name 0 and its own start.
     """
-    names, sizes, first, last = (np.concatenate(column) for column in zip(*_recompress(words, width)))
+    names, _, sizes, first, last = (np.concatenate(column) for column in zip(*_recompress(words, width)))
     number = np.arange(1, len(names) + 1)
     priority = sizes.astype(np.int64) << 48 | (names >> np.uint64(48)).view(np.int64) << 32 | number
     # A symbol serves the windows that start from `last - width + 1` to `first`. Two blocks whose length is a power of
@@ -145,8 +147,46 @@ def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(names, 0, 0)[chosen], np.where(chosen > 0, np.insert(first, 0, 0)[chosen], np.arange(len(words)))
 
 
+def sequence_names(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Two independent hashes of the symbol sequence of the window at each of the ascending ``starts``."""
+    needed = covered(len(words), starts, starts + width)
+    words, starts = words[needed], offsets_of(needed)[starts]
+    names = np.empty((len(_FOLDS), len(starts)), np.uint64)
+    for at in range(0, len(words), _PIECE_WORDS):
+        own = slice(*np.searchsorted(starts, [at, at + _PIECE_WORDS]))
+        names[:, own] = _spelled(words[at : at + _PIECE_WORDS + width], starts[own] - at, width)
+    return names
+
+
+def _spelled(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Walk through all windows at once, each time over the longest symbol that the window decides, or else a word."""
+    place = np.arange(len(words))
+    levels = [(words, place, np.ones_like(place), place, place), *_recompress(words, width)]
+    names, _, sizes, first, last = (np.concatenate(column) for column in zip(*levels))
+    # The symbols that start at one word form a chain, from the highest down to the word itself.
+    highest, lower, known = np.zeros_like(place), [], 0
+    for _, begins, *_ in levels:
+        lower.append(highest[begins])
+        highest[begins], known = np.arange(known, known + len(begins)), known + len(begins)
+    lower = np.concatenate(lower)
+
+    result = np.ones((len(_FOLDS), len(starts)), np.uint64)
+    window, reached, folded = np.arange(len(starts)), starts, result
+    while len(window):
+        symbol, unsure = highest[reached], np.arange(len(window))
+        while len(unsure):
+            tried, start = symbol[unsure], starts[unsure]
+            unsure = unsure[(first[tried] < start) | (last[tried] >= start + width)]
+            symbol[unsure] = lower[symbol[unsure]]
+        folded, reached = folded * _FOLDS + names[symbol], reached + sizes[symbol]
+        if (done := reached == starts + width).any():
+            result[:, window[done]], going = folded.compress(done, axis=1), np.flatnonzero(~done)
+            window, starts, reached, folded = window[going], starts[going], reached[going], folded.take(going, axis=1)
+    return mix(result)
+
+
 def _recompress(words: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Level by level, the name, size and ``first`` and ``last`` context word of the symbols that can be anchors.
+    """Level by level, the name, start, size, and ``first`` and ``last`` context word of each possible anchor.
 
     Texts may lie end to end, since a context that crosses from one into the next lies inside no window.
     """
@@ -158,7 +198,7 @@ def _recompress(words: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...
     def usable(new: np.ndarray) -> tuple[np.ndarray, ...]:
         sizes = np.append(starts, np.int32(size))[new + 1] - starts[new]
         fits = (last[new] - first[new] < width) & (sizes >= _SHORTEST_ANCHOR)
-        return names[new[fits]], sizes[fits], first[new[fits]], last[new[fits]]
+        return names[new[fits]], starts[new[fits]], sizes[fits], first[new[fits]], last[new[fits]]
 
     for level in count():
         if not (last - first < width).any():

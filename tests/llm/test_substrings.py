@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cuadre.llm import queries
-from cuadre.llm.substrings import anchors, remove_repeated_windows
+from cuadre.llm.substrings import anchors, remove_repeated_windows, sequence_names
 from cuadre.llm.words import mix
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns, words_of
 
@@ -52,6 +52,17 @@ def test_an_anchor_depends_on_its_window_alone(alphabet):
     assert (names[:-19] != 0).mean() > 0.8
 
 
+@pytest.mark.parametrize(("alphabet", "width"), [(1, 20), (2, 7), (2, 20), (3, 20), (1000, 20)])
+def test_symbol_sequences_are_equal_just_where_windows_are(alphabet, width):
+    rng = np.random.default_rng(alphabet)
+    phrases = [np.tile(rng.integers(1, alphabet + 1, rng.integers(1, 9)), rng.integers(1, 6)) for _ in range(30)]
+    words = mix(np.concatenate([phrases[k] for k in rng.integers(0, 30, 6000)]).astype(np.uint64))
+    starts = np.flatnonzero(rng.random(len(words) - width + 1) < 0.9)
+    windows = [words[start : start + width].tobytes() for start in starts]
+    for names in sequence_names(words, starts, width).tolist():
+        assert len(set(names)) == len(set(windows)) == len(set(zip(names, windows)))
+
+
 def test_null_and_repeated_ids_and_other_columns(spark):
     documents = [(None, "a b c x"), (7, "a b c"), (7, "a b c"), (9, "y a b c z a b c")]
     result = remove_repeated_windows(with_clashing_columns(corpus(spark, documents)), width=3)
