@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.sql import exprs, named
-from cuadre.llm.corpus import key_of, keyed_rows, settle
+from cuadre.llm.corpus import key_of, keyed_rows, keyed_texts, settle, texts
 from cuadre.llm.shards import SHARD_BYTES, Shards
 from cuadre.llm.words import LOWER_CASE, Words, changes, lists, offsets_of, owners, pair_hash, window_hashes
 from cuadre.operators.components import contracted_components
@@ -92,13 +92,25 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    shard_bytes: int = SHARD_BYTES,
+    former: DataFrame | None = None,
 ) -> DataFrame:
     """Keep, unchanged, one row of each of the :func:`near_duplicate_groups`: one that has its smallest id.
 
     Rows that are equal in id and text count as one, even if they have no words.
+
+    Cleaning can cut from a copy just what made it one. ``former`` gives the ``doc_id`` and earlier ``text`` of the
+    documents that were changed. Those texts take part in the same join, and a document also goes if one of them is in
+    a group with a smaller id.
     """
-    firsts = _grouped(documents, width, threshold, shard_bytes).where("key = first").select("key")
+    if former is None:
+        firsts = _grouped(documents, width, threshold, shard_bytes).where("key = first").select("key")
+    else:
+        grouped = _grouped(texts(documents).union(texts(former)), width, threshold, shard_bytes)
+        firsts = _firsts_in_every_version(settle(grouped.select("key", "first")), documents, former)
     return keyed_rows(documents).join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
@@ -147,6 +159,16 @@ def _grouped(documents: DataFrame, width: int, threshold: float, shard_bytes: in
     return _by_digest(rows, _groups(sets, _components(sets, limit)), equal="key", first="key", group_size="1L")
 
 
+def _firsts_in_every_version(grouped: DataFrame, documents: DataFrame, former: DataFrame) -> DataFrame:
+    """The first present ``key`` of each group's smallest id, unless a former text of that id follows a smaller one."""
+    present_keys, former_keys = (keyed_texts(rows).select("key").distinct() for rows in (documents, former))
+    beaten = grouped.where("key.doc_id > first.doc_id").join(former_keys, "key", "left_semi").select("key.doc_id")
+    leading = grouped.where("key.doc_id <=> first.doc_id").distinct().join(present_keys, "key", "left_semi")
+    firsts = leading.groupBy("first").agg(*named(key="min(key)")).select("key", "key.doc_id")
+    unbeaten = firsts.where("doc_id IS NOT NULL").join(beaten.distinct(), "doc_id", "left_anti")
+    return unbeaten.unionByName(firsts.where("doc_id IS NULL")).select("key")
+
+
 def _groups(sets: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``digest`` its own first key as ``equal``, and the ``first`` key and ``group_size`` of its group."""
     members = _with_component(sets.select("node", "digest", "key", "rows"), components)

@@ -65,6 +65,22 @@ def drop_repeated_chunks(
     return staying.select(*map(_restored, documents.columns))
 
 
+def uncut_texts(documents: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and original ``text`` of each document that has lost lines since.
+
+    An original is a document's own if it has the same id and holds all the lines that are left. A null id has none, nor
+    has an id that different documents share. Changes are found by hash, so only changed texts are compared.
+    """
+    keys = keyed_texts(documents).where("NOT key.unnamed").groupBy("key.doc_id")
+    present = keys.agg(*named(now="min(key)", is_unique="min(key) = max(key)")).where("is_unique")
+    before = keyed_texts(originals).where("NOT key.unnamed").select("key", "key.doc_id").distinct()
+    changed = settle(before.join(present, "doc_id").where("key <> now").select("key", "now"))
+    cut = keyed_texts(documents).toDF("now", "rest").join(changed, "now").dropDuplicates(["key"])
+    is_own = rf"size(array_except(split(rest, '\n'), {_LINES})) = 0"
+    uncut = keyed_texts(originals).join(cut, "key").where(is_own).dropDuplicates(["key"])
+    return settle(uncut.select("key.doc_id", "text"))
+
+
 def chunks_of(hashes: str, min_lines: int, window: int) -> str:
     """A SQL expression for the chunks of an array of line hashes, each with its first ``line`` and its ``n_lines``."""
     # A cyclic polynomial: the hash of each older line is rotated by one more bit.
