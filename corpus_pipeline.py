@@ -36,8 +36,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that five-word shingles link at a similarity of 0.8."""
-    return jaccard.drop_near_duplicates(docs)
+    """Keep one document of each group that five-word shingles link at a similarity of 0.8.
+
+    Line dedup leaves of an edited copy mostly its edits, so a document that was cut is also compared as it was before.
+    """
+    return jaccard.drop_near_duplicates(docs, former=lines.uncut_texts(docs, table(spark, sf_dir, "documents")))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
