@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cuadre.llm import jaccard, lines
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, rows_of, with_clashing_columns
 
 RNG = random.Random(1)
@@ -45,6 +46,36 @@ def test_every_stage_takes_effect(spark, folder):
     assert result[2].n_chars < result[1].n_chars - len(NOTICE) / 2
 
 
+def test_an_edited_copy_goes_although_line_dedup_cut_what_it_shared(spark, tmp_path):
+    rng = random.Random(2)
+    original = [" ".join(prose(rng, 60)) for _ in range(12)]
+    edited = [f"{line} edited" if number < 6 else line for number, line in enumerate(original)]
+    quoting = [*original[:3], *(" ".join(prose(rng, 60)) for _ in range(9))]
+    texts = ["\n".join(parts) for parts in (original, edited, quoting)]
+    corpus(spark, enumerate(texts, 1)).write.parquet(str(tmp_path / "documents.parquet"))
+    cut = rows_of(corpus_pipeline.line_dedup(spark, corpus(spark, enumerate(texts, 1)), str(tmp_path)))
+    assert cut == [(1, texts[0]), (2, "\n".join(edited[:6])), (3, "\n".join(quoting[3:]))]
+    assert rows_of(corpus_pipeline.near_duplicates(spark, corpus(spark, cut), str(tmp_path))) == [cut[0], cut[2]]
+
+
+def test_uncut_texts_belong_to_documents_that_only_lost_lines(spark):
+    originals = [(1, "a\nb"), (2, "a\nb"), (2, "a\nb"), (3, "a\nb"), (4, "a\nb"), (5, "a\nb"), (6, None), (None, "a\nb")]
+    present = [(1, "a\nb"), (2, "b"), (2, "b"), (3, "other"), (4, "a"), (4, "b"), (6, None), (7, "a"), (None, "a")]
+    found = lines.uncut_texts(*(with_clashing_columns(corpus(spark, rows)) for rows in (present, originals)))
+    assert rows_of(found) == [(2, "a\nb")]
+
+
+def test_former_texts_add_links_and_never_displace_their_own_document(spark):
+    rng = random.Random(3)
+    essays = [" ".join(prose(rng, 200)) for _ in range(12)]
+    trimmed = list(enumerate(essays[:8]))
+    alike_only_now, alike_only_before, unnamed = (20, f"{essays[0]} too"), (21, essays[8]), (None, essays[9])
+    former = [*((doc_id, f"{text} footer") for doc_id, text in trimmed), (20, essays[10]), (21, f"{essays[1]} too")]
+    documents = corpus(spark, [*trimmed, trimmed[0], alike_only_now, alike_only_before, unnamed])
+    kept = jaccard.drop_near_duplicates(documents, former=corpus(spark, [*former, trimmed[2]]))
+    assert rows_of(kept) == in_order([*trimmed, unnamed])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_on_odd_rows_and_on_none(spark, folder, name, stage):
     long_text = " ".join(prose(RNG, 100_000))
