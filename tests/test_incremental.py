@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from cuadre.jobs import build
+from cuadre.scratch import stage
 from cuadre.session import concurrently
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.schemas import SCHEMAS
@@ -59,7 +60,17 @@ def follow_fees(spark, folder, *ids):
     return job.charges
 
 
-@pytest.mark.parametrize(("deliver", "run"), [(merge, "9"), (follow_orders, "month"), (follow_fees, "month")])
+def upsert_decoded_workbooks(spark, folder, *ids):
+    dataset = build.record_dataset(spark, folder / "out", "sales")
+    copies = build.sale_copies(rows_of(spark, "order_rows", *ids))["sales"]
+    build.merge_records(dataset, stage(build.newest_records("sales", copies)))
+    return dataset
+
+
+@pytest.mark.parametrize(
+    ("deliver", "run"),
+    [(merge, "9"), (follow_orders, "month"), (follow_fees, "month"), (upsert_decoded_workbooks, "month")],
+)
 def test_a_batch_of_recent_keys_writes_no_more_on_ten_times_the_history(spark, tmp_path, deliver, run):
     def bytes_written(months: int) -> int:
         folder, end = tmp_path / str(months), 10 * MONTHLY
