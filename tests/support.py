@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cuadre.glossary import Glossary
@@ -264,3 +264,18 @@ class SqlResults:
                 self._database.execute(f"CREATE TABLE {step} AS {sql.statement(step)}")
                 self._built.add(step)
         return self._database.table(name).to_arrow_table()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all frames that are staged or stored inside the block."""
+    plans = []
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "save"):
+
+            def recording(writer, *given, write=getattr(DataFrameWriter, name)):
+                plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+                write(writer, *given)
+
+            patch.setattr(DataFrameWriter, name, recording)
+        yield plans
