@@ -107,7 +107,7 @@ def write_review_packs(files: DataFrame, output: str, export: str | None = None,
     exports = stage(readable.join(bad_bills, list(RUN), "left").fillna(0, ["failed_bills"]))
     complete = exports.where("failed_bills = 0")
 
-    dataset = Dataset(spark, output, "review_packs", PACK)
+    dataset = Dataset(spark, output, "review_packs", PACK, many_folders=True)
     dataset.upsert(_pack_rows(_each_export_alone(tables, complete)), PACK, complete)
     failures = failed.where(f"{_IS_REVIEWED} OR {_IS_BILL}").join(reviewed, list(RUN), "left_semi")
     return ReviewPacks(dataset, exports, failures)
