@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cuadre.functions.dates import month_of, months_later
 from cuadre.functions.sql import array, first_match, is_in, named, only, record
 from cuadre.keys import CLOSE, COUNTRY_MONTH, MONTH, RUN
+from cuadre.scratch import broadcast_if_small
 from cuadre.sites import SITES, site_rule
 
 # What a close needs to know about its run; see :func:`cuadre.sources.catalog.runs`.
@@ -79,7 +80,7 @@ def stranded_months(runs: DataFrame) -> DataFrame:
 
 def rows_of_closes(rows: DataFrame, closes: DataFrame, *facts: str) -> DataFrame:
     """The rows of each close's run, with the close's key and any further facts. A run may serve several months."""
-    return rows.join(closes.selectExpr(*CLOSE, *facts), list(RUN))
+    return rows.join(broadcast_if_small(closes.selectExpr(*CLOSE, *facts)), list(RUN))
 
 
 def per_close(closes: DataFrame, rows: DataFrame, **aggregates: str) -> DataFrame:

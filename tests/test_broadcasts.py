@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 from cuadre.jobs import build
+from cuadre.plans.close import Close
 from cuadre.sources.tables import ParquetTables
-from tests.support import written_plans
+from tests.support import settings, written_plans
 
 
 def test_a_merge_broadcasts_no_record_keys(spark, samples, tmp_path):
@@ -14,3 +15,10 @@ def test_a_merge_broadcasts_no_record_keys(spark, samples, tmp_path):
     with written_plans() as plans:
         build.merge_charges(tables["charge_rows"], tables.glossary, tmp_path, ["2025-12", "2026-01"])
     assert not re.findall(r"BroadcastHashJoin .*charge_id", "".join(plans))
+
+
+def test_raw_rows_meet_their_closes_without_a_shuffle(spark, samples):
+    close = Close(ParquetTables(spark, samples / "sf0.001"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        for rows in (close.sales, close.charge_lines):
+            assert "hashpartitioning(store" not in rows._jdf.queryExecution().executedPlan().toString()
