@@ -10,7 +10,7 @@ from cuadre.functions.text import mentions
 from cuadre.keys import CLOSE, MONTH, ROW, RUN
 from cuadre.operators.charges import CREDIT_NOTE
 from cuadre.operators.close.ledger import under_each_key
-from cuadre.operators.skew import attach
+from cuadre.operators.skew import attach, never_broadcast
 from cuadre.sites import within
 
 # The description of the ordinary sales commission.
@@ -60,7 +60,7 @@ def unreversed_cancellations(month_sales: DataFrame, matched: DataFrame) -> Data
     cancelled = month_sales.where(mentions("status", "cancel")).select(*sale, "pack_id")
     sign = "IF(low = high, 1, -1)"
     return (
-        attach(_under_each_key_set(cancelled, "order_id", "pack_id"), billed, key_set, "inner")
+        attach(_under_each_key_set(cancelled, "order_id", "pack_id"), never_broadcast(billed), key_set, "inner")
         .groupBy(*sale)
         .agg(*named(charges=f"sum({sign} * charges)", amount=total(f"{sign} * amount"), credited="bool_or(credited)"))
         .where(f"NOT credited AND {_SIGNIFICANT}")
@@ -87,9 +87,9 @@ def partial_refund_audit(month_sales: DataFrame, charges: DataFrame, matched: Da
         .groupBy(*MONTH, *named(charge_id="reverses_id"))
         .agg(*named(given_back=total("-amount")))
     )
-    evidence = attach(suspects, orders, [*MONTH, "order_key"], "inner")
-    evidence = attach(evidence, given_back, [*MONTH, "charge_id"])
-    evidence = attach(evidence, cash.select(*RUN, "payment_id", "cash"), [*RUN, "payment_id"])
+    evidence = attach(suspects, never_broadcast(orders), [*MONTH, "order_key"], "inner")
+    evidence = attach(evidence, never_broadcast(given_back), [*MONTH, "charge_id"])
+    evidence = attach(evidence, never_broadcast(cash.select(*RUN, "payment_id", "cash")), [*RUN, "payment_id"])
     return evidence.withColumns(
         exprs(
             reversed=money("coalesce(given_back, 0)"),

@@ -12,7 +12,7 @@ from cuadre.keys import CLOSE, MONTH, ROW, RUN
 from cuadre.operators.close.ledger import under_each_key
 from cuadre.operators.close.selection import rows_of_closes
 from cuadre.operators.components import connected_components
-from cuadre.operators.skew import Groups, attach, by_group_size
+from cuadre.operators.skew import Groups, attach, by_group_size, never_broadcast
 from cuadre.sites import site_rule, within
 
 LISTED_DIFFERENCES = 15
@@ -97,7 +97,7 @@ def cash_reconciliation(month_sales: DataFrame, matched: DataFrame, settled: Dat
         .agg(*named(billed_at=f"min({only('charged_at', 'NOT is_reversal')})"))
     )
     received = (
-        attach(payments, settled, _PAYMENT)
+        attach(payments, never_broadcast(settled), _PAYMENT)
         .groupBy(*MONTH, *ROW)
         .agg(
             *named(
@@ -117,7 +117,7 @@ def cash_reconciliation(month_sales: DataFrame, matched: DataFrame, settled: Dat
     }
     paid_apart = f"NOT {site_rule('withholds_tax')} AND ship_income > {site_rule('order_tolerance')}"
     short_by_shipping = within("order_tolerance", "ship_income + difference")
-    return attach(month_sales, received, [*MONTH, *ROW]).withColumns(
+    return attach(month_sales, never_broadcast(received), [*MONTH, *ROW]).withColumns(
         exprs(
             payments="coalesce(payments, 0)",
             difference=money("cash - payout"),

@@ -11,7 +11,7 @@ from cuadre.glossary import ORDER_BUCKETS, Glossary
 from cuadre.keys import CLOSE, MONTH, ROW
 from cuadre.operators.charges import CHARGE_IDS, is_reversal
 from cuadre.operators.close.selection import rows_of_closes
-from cuadre.operators.skew import look_up
+from cuadre.operators.skew import look_up, never_broadcast
 
 UNCLASSIFIED = "unclassified"
 
@@ -43,7 +43,7 @@ def charge_ledger(lines: DataFrame, glossary: Glossary) -> DataFrame:
         .groupBy(*MONTH, *named(reverses_id="charge_id"))
         .agg(*named(parent="max_by(struct(detail, channel), struct(source_file, row_index))"))
     )
-    reversals = look_up(lines.where("is_reversal"), parents, MONTH, "reverses_id")
+    reversals = look_up(lines.where("is_reversal"), never_broadcast(parents), MONTH, "reverses_id")
     reversals = glossary.with_meaning(reversals, "reversal", "detail", "named_fee").withColumns(
         exprs(fee="IF(parent IS NULL, named_fee, parent.detail)", parent_channel="parent.channel")
     )
@@ -89,7 +89,8 @@ def match_charges(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     matched = ledger.where("sale_key IS NOT NULL OR pack_key IS NOT NULL")
     for side in ("sale", "pack"):
         facts = (f"{fact} AS {side}_{fact}" for fact in _KEY_FACTS)
-        matched = look_up(matched, keys.selectExpr(*MONTH, f"order_key AS {side}_key", *facts), MONTH, f"{side}_key")
+        known = keys.selectExpr(*MONTH, f"order_key AS {side}_key", *facts)
+        matched = look_up(matched, never_broadcast(known), MONTH, f"{side}_key")
     return matched
 
 

@@ -6,6 +6,7 @@ import re
 
 from cuadre.jobs import build
 from cuadre.plans.close import Close
+from cuadre.scratch import stage
 from cuadre.sources.tables import ParquetTables
 from tests.support import settings, written_plans
 
@@ -17,6 +18,12 @@ def test_a_merge_broadcasts_no_record_keys(spark, samples, tmp_path):
     assert not re.findall(r"BroadcastHashJoin .*charge_id", "".join(plans))
 
 
+def test_the_money_checks_broadcast_no_orders_charges_or_payments(spark, samples):
+    with written_plans() as plans:
+        stage(Close(ParquetTables(spark, samples / "sf0.001")).money_checks)
+    assert not re.findall(r"BroadcastHashJoin .*(?:_key|reverses_id|charge_id|payment_id|row_index)#", "".join(plans))
+
+
 def test_raw_rows_meet_their_closes_without_a_shuffle(spark, samples):
     close = Close(ParquetTables(spark, samples / "sf0.001"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
