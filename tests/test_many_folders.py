@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cuadre.jobs import build
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.views import run_sql
-from tests.support import data_files, file_rows, frame, garbled, values
+from tests.support import data_files, file_rows, files_discovered, frame, garbled, values
 
 PARTS = [None, "", "007", "x/y", "a}b{", "50% +1", "ñ=*?", "it's [1]:", "a\\b", '"#^', "%2F"]
 
@@ -66,3 +66,31 @@ def test_sales_get_one_file_for_each_seller_and_month(spark, tmp_path):
     months = ("2026-07", "__HIVE_DEFAULT_PARTITION__")
     assert_cheap_folders(sales, [f"seller_id=700001/sale_month={month}" for month in months])
     assert values(sales.read(), "order_id seller_id sale_month") == [("1", "700001", "2026-07"), ("2", "700001", None)]
+
+
+@pytest.mark.parametrize("columns", ["id part month extra", "part", "note", "note id"])
+def test_named_columns_are_read_without_listing_files_on_the_driver(spark, tmp_path, things, columns):
+    stored = Dataset(spark, tmp_path / "root [1]", "things", ["part", "month"], many_folders=True)
+    stored.write(things)
+    stored.upsert(things.where("id = 3").selectExpr("*", "'a later column' AS note"), ["id"])
+    expected, listed = values(stored.read(), columns), files_discovered(spark)
+    assert values(stored.read(*columns.split()), columns) == expected
+    assert files_discovered(spark) == listed
+
+
+@pytest.mark.parametrize("count", [0, 25_000])
+def test_empty_and_large_folders_are_read_in_bulk_with_their_types(spark, tmp_path, count):
+    rows = spark.range(count).selectExpr("id", "int(id % 2) AS part", "decimal(id) AS sum", "timestamp(id) AS seen")
+    stored = Dataset(spark, tmp_path, "things", ["part"], many_folders=True)
+    stored.write(rows)
+    assert stored.read(*rows.columns).dtypes == rows.dtypes
+    assert sorted(stored.read(*rows.columns).collect()) == rows.collect()
+
+
+def test_only_the_newest_copy_of_a_sale_has_its_amounts_parsed(spark):
+    rows = frame(spark, "order_rows", file_rows("s/1/Ventas_MX_700001.xlsx", [{"order_id": 1, "total": "$ 1,200.5"}]))
+    records = build.newest_records("sales", build.sale_copies(rows)["sales"])
+    after, _, before = records._jdf.queryExecution().optimizedPlan().toJSON().partition("logical.Window")
+    assert "BRound" in after and "BRound" not in before
+    assert records.columns[: len(rows.columns)] == rows.columns
+    assert values(records, "order_id total") == [("1", 1200.5)]
