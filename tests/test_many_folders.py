@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cuadre.jobs import build
+from cuadre.queries.records import build_charge_datasets
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.views import run_sql
 from tests.support import data_files, file_rows, files_discovered, frame, garbled, values
@@ -94,3 +95,9 @@ def test_only_the_newest_copy_of_a_sale_has_its_amounts_parsed(spark):
     assert "BRound" in after and "BRound" not in before
     assert records.columns[: len(rows.columns)] == rows.columns
     assert values(records, "order_id total") == [("1", 1200.5)]
+
+
+def test_building_and_reading_the_charges_lists_only_the_two_inputs(spark, samples):
+    listed = files_discovered(spark)
+    assert set(values(build_charge_datasets(spark, samples / "sf0.001"), "doc")) == {"FAC", "NC"}
+    assert files_discovered(spark) - listed == 2
