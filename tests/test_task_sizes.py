@@ -7,7 +7,8 @@ import pytest
 from cuadre.operators.rules.validation import allocate_packages
 from cuadre.operators.skew import TASK_ROWS
 from cuadre.operators.snapshots import sale_copies
-from tests.support import file_rows, frame, settings, values
+from cuadre.queries.records import sales_restatements
+from tests.support import file_rows, frame, settings, values, write_rows
 
 
 @pytest.mark.parametrize("operator", [sale_copies, allocate_packages])
@@ -18,3 +19,13 @@ def test_more_exports_make_more_tasks_and_not_larger_ones(spark, operator):
         tasks = rows.selectExpr("row_role", "spark_partition_id() AS task").groupBy("task", "row_role").count()
         sizes = values(tasks, "count")
     assert sum(sizes) == 1200 and max(sizes) <= 80
+
+
+def test_more_sales_are_compared_with_their_earlier_copies_in_more_tasks(spark, tmp_path):
+    exports = {run: [{"order_id": n, "total": run} for n in range(600)] for run in (1, 2)}
+    rows = (row for run, sold in exports.items() for row in file_rows(f"s/{run}/Ventas_MX_700001.xlsx", sold))
+    write_rows(tmp_path / "order_rows.parquet", "order_rows", rows)
+    with settings(spark, {TASK_ROWS: 40}):
+        tasks = sales_restatements(spark, tmp_path).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = values(tasks, "count")
+    assert sum(sizes) == 600 and max(sizes) <= 40
