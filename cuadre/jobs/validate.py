@@ -15,7 +15,7 @@ from cuadre.sources.datasets import Dataset
 
 def _store_runs(rules: Validation, output: str, by_store: Mapping[str, DataFrame]) -> list[Dataset]:
     """Replace the validated downloads' rows in each dataset. Other stores' folders are not touched."""
-    datasets = [Dataset(rules.spark, output, name, ["store"]) for name in by_store]
+    datasets = [Dataset(rules.spark, output, name, ["store"], many_folders=True) for name in by_store]
     concurrently(rules.spark, *(partial(target.upsert, by_store[target.name], RUN, rules.runs) for target in datasets))
     return datasets
 

@@ -14,7 +14,7 @@ from cuadre.keys import RUN
 from cuadre.operators.allocation import share_out
 from cuadre.operators.packages import with_package_roles
 from cuadre.operators.sales import AMOUNTS, COMPONENTS, clean_sales
-from cuadre.operators.skew import Groups, attach, by_group_size
+from cuadre.operators.skew import Groups, attach, by_group_size, never_broadcast
 from cuadre.sites import SITES
 
 # Share of a sale's price before VAT that the platform withholds in Mexico.
@@ -126,4 +126,4 @@ def with_sales_channel(sales: DataFrame, invoices: DataFrame) -> DataFrame:
         .groupBy(*RUN, "order_id")
         .agg(*named(sales_channel="min_by(sales_channel, struct(source_file, row_index))"))
     )
-    return attach(sales, channels, [*RUN, "order_id"])
+    return attach(sales, never_broadcast(channels), [*RUN, "order_id"])

@@ -19,11 +19,9 @@ def _rules(spark: SparkSession, data_dir: str) -> Validation:
 
 def validated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rules to every export, store the rows without buyer identity, and read them back."""
-    return columns(
-        validate.validate_sales(_rules(spark, data_dir), new_folder(spark, "validated")).read(),
-        """source_file row_index store run_id period order_id sku units revenue fee_and_tax total components
-        difference matches counted exclusion_reason tax platform_fee sales_channel""",
-    )
+    names = """source_file row_index store run_id period order_id sku units revenue fee_and_tax total components
+        difference matches counted exclusion_reason tax platform_fee sales_channel"""
+    return validate.validate_sales(_rules(spark, data_dir), new_folder(spark, "validated")).read(*names.split())
 
 
 def allocate_packages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 from cuadre.jobs import build
 from cuadre.plans.close import Close
+from cuadre.plans.validation import Validation
 from cuadre.scratch import stage
 from cuadre.sources.tables import ParquetTables
 from tests.support import settings, written_plans
@@ -29,3 +30,8 @@ def test_raw_rows_meet_their_closes_without_a_shuffle(spark, samples):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         for rows in (close.sales, close.charge_lines):
             assert "hashpartitioning(store" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_task_holds_the_sales_channels_of_all_orders(spark, samples):
+    validated = Validation(ParquetTables(spark, samples / "sf0.001")).validated
+    assert "Broadcast" not in validated._jdf.queryExecution().executedPlan().toString()
