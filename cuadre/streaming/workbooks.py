@@ -93,9 +93,10 @@ class WorkbookUpsert:
     def records(self) -> DataFrame:
         """Every stored record in outline, with the number of ``copies`` that the accepted files hold of it."""
         counts = self.sightings.read().groupBy("report", "record_key").agg(*named(copies="sum(copies)"))
+        stored = {name: build.read_for_outline(held, *build.RECORD_KEYS[name]) for name, held in self.datasets.items()}
         outlines = (
-            build.record_outline(report, _with_record_key(report, dataset.read()), "record_key")
-            for report, dataset in self.datasets.items()
+            build.record_outline(report, _with_record_key(report, records), "record_key")
+            for report, records in stored.items()
         )
         counts = counts.withColumnRenamed("report", "dataset")
         return attach(reduce(DataFrame.union, outlines), counts, ["dataset", "record_key"]).drop("record_key")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.jobs import build
 from cuadre.queries.records import build_charge_datasets
+from cuadre.queries.streams import stream_workbook_upsert
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.views import run_sql
 from tests.support import data_files, file_rows, files_discovered, frame, garbled, values
@@ -101,3 +102,13 @@ def test_building_and_reading_the_charges_lists_only_the_two_inputs(spark, sampl
     listed = files_discovered(spark)
     assert set(values(build_charge_datasets(spark, samples / "sf0.001"), "doc")) == {"FAC", "NC"}
     assert files_discovered(spark) - listed == 2
+
+
+def month_files(result: DataFrame) -> list[str]:
+    """The files of monthly folders that the driver holds for a result."""
+    return [file for file in result.inputFiles() if "_month=" in file]
+
+
+def test_streamed_records_are_read_back_in_bulk(spark, samples):
+    records = stream_workbook_upsert(spark, samples / "sf0.001")
+    assert not month_files(records) and not records.isEmpty()
