@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cuadre.jobs import build
-from cuadre.queries.records import build_charge_datasets
+from cuadre.queries.records import build_charge_datasets, build_from_workbooks
 from cuadre.queries.streams import stream_workbook_upsert
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.views import run_sql
@@ -112,3 +112,8 @@ def month_files(result: DataFrame) -> list[str]:
 def test_streamed_records_are_read_back_in_bulk(spark, samples):
     records = stream_workbook_upsert(spark, samples / "sf0.001")
     assert not month_files(records) and not records.isEmpty()
+
+
+def test_records_built_from_workbooks_are_read_back_in_bulk(spark, samples):
+    records = build_from_workbooks(spark, samples / "sf0.001")
+    assert not month_files(records) and not records.isEmpty()
