@@ -10,7 +10,7 @@ from cuadre.functions.sql import exprs, is_in, literal, lookup, named, only
 from cuadre.functions.text import short_id
 from cuadre.keys import ROW, RUN
 from cuadre.operators.rules.validation import withheld_tax
-from cuadre.operators.skew import Groups, attach, by_group_size
+from cuadre.operators.skew import Groups, attach, by_group_size, never_broadcast
 
 # Status of a charge whose reversal is on a credit note, so that the invoice itself never nets it.
 VOIDED_BY_CREDIT_NOTE = "Anulado en nota de crédito"
@@ -57,7 +57,7 @@ def fees_by_sku(invoices: DataFrame, listings: DataFrame) -> DataFrame:
     """Billed order fees per SKU and month of sale, as negative amounts; null where nothing was billed."""
     billed = invoices.where(f"sold_at IS NOT NULL AND {is_in('category', _ORDER_CATEGORIES)} AND NOT {_VOIDED}")
     return (
-        attach(billed, listings.select(*_LISTING, "sku"), _LISTING, "inner")
+        attach(billed, never_broadcast(listings.select(*_LISTING, "sku")), _LISTING, "inner")
         .groupBy(*RUN, *named(period=month_of("sold_at")), "sku")
         .agg(*named(**{name: total_or_null("-amount", f"category = '{name}'") for name in _ORDER_CATEGORIES}))
         .withColumns(exprs(fee_total=sum_present(_ORDER_CATEGORIES)))

@@ -8,7 +8,7 @@ from cuadre.functions.numbers import divide_to_cents, money, total, total_count,
 from cuadre.functions.sql import exprs, named, only
 from cuadre.keys import RUN
 from cuadre.operators.rules.validation import withheld_tax
-from cuadre.operators.skew import attach
+from cuadre.operators.skew import attach, never_broadcast
 
 _SUMMED = ("revenue", "platform_fee", "ship_income", "ship_cost", "refund")
 
@@ -51,7 +51,7 @@ def sku_summary(validated: DataFrame, fees_by_sku: DataFrame) -> DataFrame:
             )
         )
     )
-    return attach(sums, fees_by_sku.select(*product, "fee_total"), product).withColumns(
+    return attach(sums, never_broadcast(fees_by_sku.select(*product, "fee_total")), product).withColumns(
         exprs(
             tax=withheld_tax("-revenue"),
             settlement=money("revenue + tax + ship_income + coalesce(fee_total, 0)"),

@@ -35,3 +35,8 @@ def test_raw_rows_meet_their_closes_without_a_shuffle(spark, samples):
 def test_no_task_holds_the_sales_channels_of_all_orders(spark, samples):
     validated = Validation(ParquetTables(spark, samples / "sf0.001")).validated
     assert "Broadcast" not in validated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_task_of_the_sku_summary_holds_all_charges(spark, samples):
+    summary = Validation(ParquetTables(spark, samples / "sf0.001")).sku_summary
+    assert "Broadcast" not in summary._jdf.queryExecution().executedPlan().toString()
