@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cuadre.jobs import build
-from cuadre.queries.records import build_charge_datasets, build_from_workbooks
+from cuadre.queries.records import build_charge_datasets, build_from_workbooks, build_status
 from cuadre.queries.streams import stream_workbook_upsert
 from cuadre.sources.datasets import Dataset
 from cuadre.sources.views import run_sql
@@ -117,3 +117,8 @@ def test_streamed_records_are_read_back_in_bulk(spark, samples):
 def test_records_built_from_workbooks_are_read_back_in_bulk(spark, samples):
     records = build_from_workbooks(spark, samples / "sf0.001")
     assert not month_files(records) and not records.isEmpty()
+
+
+def test_the_status_of_a_build_counts_its_records_in_bulk(spark, samples):
+    status = build_status(spark, samples / "sf0.001")
+    assert not month_files(status) and status.where("store IS NULL").first().records > 0
