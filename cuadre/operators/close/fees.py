@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.numbers import money, ratio, total
+from cuadre.functions.numbers import money, ratio, total, total_count, totals
 from cuadre.functions.sql import array, exprs, first_match, is_in, literal, named, record
 from cuadre.glossary import ORDER_BUCKETS, WAREHOUSE_BUCKETS, Glossary
 from cuadre.keys import CLOSE, MONTH
@@ -137,13 +137,17 @@ def unknown_fees(month_charges: DataFrame) -> DataFrame:
 def fee_detail(month_charges: DataFrame, sales_totals: DataFrame) -> DataFrame:
     """The month's charges by description and channel, with channel and store subtotals, as a share of sales."""
     levels = [[*CLOSE, "channel", "detail"], [*CLOSE, "channel"], list(CLOSE)]
-    grouped = month_charges.groupingSets(levels, *levels[0]).agg(
+    amounts = {
+        "amount": total("amount"),
+        "invoice_reversals": total("amount", f"is_reversal AND doc = '{INVOICE}'"),
+        "note_reversals": total("amount", f"is_reversal AND doc = '{CREDIT_NOTE}'"),
+    }
+    by_fee = month_charges.groupBy(*levels[0]).agg(*named(charges="count(*)", **amounts))
+    grouped = by_fee.groupingSets(levels, *levels[0]).agg(
         *named(
             scope=first_match({"grouping(channel) = 1": "store", "grouping(detail) = 1": "channel"}, "fee"),
-            charges="count(*)",
-            amount=total("amount"),
-            invoice_reversals=total("amount", f"is_reversal AND doc = '{INVOICE}'"),
-            note_reversals=total("amount", f"is_reversal AND doc = '{CREDIT_NOTE}'"),
+            charges=total_count("charges"),
+            **totals(*amounts),
         )
     )
     with_sales = attach(grouped, sales_totals.select(*MONTH, "gmv"), MONTH)

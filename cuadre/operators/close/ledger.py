@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.dates import falls_in, month_of
+from cuadre.functions.dates import falls_in, first_of_month
 from cuadre.functions.sql import exprs, first_match, is_in, named, only
 from cuadre.functions.text import plain_id
 from cuadre.glossary import ORDER_BUCKETS, Glossary
@@ -64,7 +64,7 @@ def order_keys(sales: DataFrame) -> DataFrame:
     """Every order and pack id in each close's export, once.
 
     ``in_month`` says that one of the month's own rows has it, and ``owner`` is the last such row.
-    ``months`` lists the months in which it was sold.
+    ``months`` lists the months in which it was sold, each by its first day.
     """
     return (
         under_each_key(sales, "order_id", "pack_id", "order_key")
@@ -74,7 +74,7 @@ def order_keys(sales: DataFrame) -> DataFrame:
                 known="true",
                 in_month="bool_or(in_period)",
                 owner=f"max({only('struct(source_file, row_index)', 'in_period')})",
-                months=f"collect_set({month_of('sold_at')})",
+                months=f"collect_set({first_of_month('sold_at')})",
             )
         )
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cuadre.functions.dates import month_of
+from cuadre.functions.dates import first_of_month, month_of
 from cuadre.functions.numbers import divide_to_cents, further_apart, money, ratio, total_count, totals
 from cuadre.functions.sql import exprs, named, only
-from cuadre.keys import CLOSE, COUNTRY_MONTH
+from cuadre.keys import CLOSE, COUNTRY_MONTH, MONTH
 from cuadre.operators.close.ledger import GROSS_COMMISSION
 from cuadre.operators.close.selection import with_country_figures
 from cuadre.sites import site_rule
@@ -24,7 +24,7 @@ def _sale_months(sales: DataFrame, matched: DataFrame) -> DataFrame:
     """Each month's sales totals, its billed commission, and how many of its orders the bills mention."""
     month = [*CLOSE, "sale_month"]
     sold = sales.where("sold_at IS NOT NULL").selectExpr(
-        *CLOSE, f"{month_of('sold_at')} AS sale_month", "order_id", "units", "abnormal", *_AMOUNTS
+        *CLOSE, f"{first_of_month('sold_at')} AS sale_month", "order_id", "units", "abnormal", *_AMOUNTS
     )
     months = "array_union(coalesce(sale_months, array()), coalesce(pack_months, array()))"
     key_of_month = "IF(array_contains(sale_months, sale_month), sale_key, pack_key)"
@@ -33,20 +33,20 @@ def _sale_months(sales: DataFrame, matched: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode({months}) AS sale_month")
         .selectExpr(*month, f"{key_of_month} AS order_id", "amount AS billed")
     )
-    counts = {"row_count": "count(gmv)", "units": "sum(units)", "abnormal_rows": "count_if(abnormal)"}
-    is_order = "order_id IS NOT NULL AND row_count > 0"
-    return (
-        sold.unionByName(billed, allowMissingColumns=True)
-        .groupBy(*month, "order_id")
-        .agg(*named(**counts, **totals(*_AMOUNTS, "billed"), was_billed="count(billed) > 0"))
-        .groupBy(*month)
-        .agg(
-            *named(
-                **{name: total_count(name) for name in counts},
-                **totals(*_AMOUNTS, "billed"),
-                coverage=ratio(f"count_if({is_order} AND was_billed)", f"count_if({is_order})"),
-            )
-        )
+    rows = sold.unionByName(billed, allowMissingColumns=True)
+    counts = {"row_count": "count(gmv)", "units": total_count("units"), "abnormal_rows": "count_if(abnormal)"}
+    sums = rows.groupBy(*month).agg(*named(**counts, **totals(*_AMOUNTS, "billed")))
+    # Only this needs a shuffled row per order, so the amounts stay out of it.
+    coverage = (
+        rows.where("order_id IS NOT NULL")
+        .groupBy(*MONTH, "sale_month", "order_id")
+        .agg(*named(was_sold="bool_or(gmv IS NOT NULL)", was_billed="bool_or(billed IS NOT NULL)"))
+        .where("was_sold")
+        .groupBy(*MONTH, "sale_month")
+        .agg(*named(coverage=ratio("count_if(was_billed)", "count(*)")))
+    )
+    return sums.join(coverage, [*MONTH, "sale_month"], "left").selectExpr(
+        *CLOSE, f"{month_of('sale_month')} AS sale_month", *counts, *_AMOUNTS, "billed", "nvl(coverage, 0) AS coverage"
     )
 
 

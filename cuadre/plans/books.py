@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cuadre.keys import CLOSE
+from cuadre.keys import CLOSE, ROW
 from cuadre.lazy import step
 from cuadre.operators.close import audits, billing, cash, fees, ledger, sales, statements
 from cuadre.operators.close.selection import side_by_side
@@ -156,9 +156,14 @@ class Books(Selection):
         matched = self._match(self.charges, self.month_sales)
         return cash.cash_reconciliation(self.month_sales, matched, cash.settled_payments(self.movements))
 
+    @step
+    def cash_outcomes(self) -> DataFrame:
+        """How each sale's payout compares with its cash, without the sale's other columns."""
+        return self.reconciled.select(*CLOSE, *ROW, "order_id", "payout", "cash", "difference", "outcome")
+
     @step
     def top_cash_differences(self) -> DataFrame:
-        return cash.top_cash_differences(stage(self.reconciled.where("outcome = 'differ'")))
+        return cash.top_cash_differences(stage(self.cash_outcomes.where("outcome = 'differ'")))
 
     @step
     def payment_clusters(self) -> DataFrame:

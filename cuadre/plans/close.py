@@ -71,7 +71,7 @@ class Close(Analysis):
         outcomes = {"cash_differing": "count_if(outcome = 'differ')", "cash_agreeing": "count_if(outcome = 'agree')"}
         compared = "outcome IN ('agree', 'differ')"
         sums = {"cash_received": total("cash", compared), "cash_expected": total("payout", compared)}
-        return side_by_side(per_close(self.closes, self.reconciled, **outcomes, **sums), self.feed_tax)
+        return side_by_side(per_close(self.closes, self.cash_outcomes, **outcomes, **sums), self.feed_tax)
 
     @step
     def audit_figures(self) -> DataFrame:
