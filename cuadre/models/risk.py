@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from cuadre.functions.sql import exprs, literal, named
 from cuadre.keys import ROW
 from cuadre.operators.sales import is_abnormal
-from cuadre.operators.skew import attach
+from cuadre.operators.skew import Keys, attach, never_broadcast
 from cuadre.scratch import stage
 from cuadre.sources.datasets import Dataset
 
@@ -39,6 +39,11 @@ def labelled_sales(sales: DataFrame) -> DataFrame:
     return usable.select(*ROW, "order_id", "sold_at", *_FEATURES, *named(abnormal=is_abnormal()))
 
 
+def _with_factor(rows: DataFrame, factors: DataFrame, keys: Keys) -> DataFrame:
+    """Add each row's ``factor``. Stores and products may be any number, so no task is sent all of theirs."""
+    return attach(rows, never_broadcast(factors) if "store" in keys else factors, keys)
+
+
 def fit(training: DataFrame) -> DataFrame:
     """The model: one ``factor`` per ``level`` and group."""
     cells = stage(training.groupBy(*_FEATURES).agg(*named(sales="count(*)", events="double(count_if(abnormal))")))
@@ -52,7 +57,7 @@ def fit(training: DataFrame) -> DataFrame:
         excess = "sum(pow(events - expected, 2) - expected) / sum(pow(expected, 2))"
         variance = groups.selectExpr(f"greatest({excess}, 0D)").first()[0]
         factors = groups.select(*keys, *named(factor=f"(1 + {variance}D * events) / (1 + {variance}D * expected)"))
-        cells = attach(cells, factors, keys).withColumns(exprs(expected="expected * factor")).drop("factor")
+        cells = _with_factor(cells, factors, keys).withColumns(exprs(expected="expected * factor")).drop("factor")
         model.append(factors.withColumns(exprs(level=literal(level))))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), model)
 
@@ -63,7 +68,8 @@ def score(sales: DataFrame, model: DataFrame) -> DataFrame:
     scored = sales.withColumns(exprs(risk=f"{overall}D"))
     for level, keys in LEVELS.items():
         factors = stage(model.where(f"level = '{level}'").select(*keys, "factor"))
-        scored = attach(scored, factors, keys).withColumns(exprs(risk="risk * coalesce(factor, 1)")).drop("factor")
+        weighed = _with_factor(scored, factors, keys)
+        scored = weighed.withColumns(exprs(risk="risk * coalesce(factor, 1)")).drop("factor")
     return scored.withColumns(exprs(risk="least(risk, 1D)"))
 
 

@@ -7,6 +7,7 @@ import re
 from cuadre.jobs import build
 from cuadre.plans.close import Close
 from cuadre.plans.validation import Validation
+from cuadre.queries.records import after_sales_risk
 from cuadre.scratch import stage
 from cuadre.sources.tables import ParquetTables
 from tests.support import settings, written_plans
@@ -40,3 +41,9 @@ def test_no_task_holds_the_sales_channels_of_all_orders(spark, samples):
 def test_no_task_of_the_sku_summary_holds_all_charges(spark, samples):
     summary = Validation(ParquetTables(spark, samples / "sf0.001")).sku_summary
     assert "Broadcast" not in summary._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_task_holds_the_risk_factors_of_all_stores_or_products(spark, samples):
+    with written_plans() as plans:
+        after_sales_risk(spark, samples / "sf0.001")
+    assert not re.findall(r"BroadcastHashJoin .*(?:store|sku)#", "".join(plans))

@@ -6,7 +6,7 @@ import pytest
 
 from cuadre.operators.rules.validation import allocate_packages
 from cuadre.operators.skew import TASK_ROWS
-from cuadre.operators.snapshots import sale_copies
+from cuadre.operators.snapshots import newest_sales, sale_copies
 from cuadre.queries.records import sales_restatements
 from tests.support import file_rows, frame, settings, values, write_rows
 
@@ -29,3 +29,12 @@ def test_more_sales_are_compared_with_their_earlier_copies_in_more_tasks(spark,
         tasks = sales_restatements(spark, tmp_path).selectExpr("spark_partition_id() AS task").groupBy("task").count()
         sizes = values(tasks, "count")
     assert sum(sizes) == 600 and max(sizes) <= 40
+
+
+def test_the_newest_of_more_copies_are_picked_in_more_tasks(spark):
+    sold = [{"order_id": n} for n in range(600)]
+    rows = frame(spark, "order_rows", (row for run in (1, 2) for row in file_rows(f"s/{run}/V_700001.xlsx", sold)))
+    with settings(spark, {TASK_ROWS: 40}):
+        newest = newest_sales(sale_copies(rows), rows).selectExpr("run_id", "spark_partition_id() AS task")
+        runs, sizes = zip(*values(newest.groupBy("task", "run_id").count(), "run_id count"))
+    assert set(runs) == {"2"} and sum(sizes) == 600 and max(sizes) <= 40
