@@ -191,7 +191,9 @@ class Books(Selection):
 
     def keep_books(self) -> None:
         """Stage the row-level tables that nearly every figure is drawn from."""
-        self.keep("sales", "ledger", "movements")
+        self.keep("downloaded", "movements")
+        self.keep("runs")
+        self.keep("sales", "ledger")
         self.keep("matched", "sales_totals", "bill_metrics")
 
     def _keep_typed_rows(self, *others: str) -> None:

@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
+from cuadre.functions.numbers import plain_amount
 from cuadre.plans.close import Close
 from cuadre.scratch import stage
 from cuadre.sources.tables import FrameTables
@@ -63,3 +64,26 @@ def test_fee_subtotals_repeat_sums_and_not_charges(close):
         detail = stage(close.fee_detail)
     assert re.search(r"Expand .*\n.*HashAggregate", plans[0])
     assert values(detail.where("scope = 'store'"), "charges amount invoice_reversals") == [(ORDERS + 1, ORDERS - 1, -1)]
+
+
+def test_the_status_reads_the_names_of_the_files_once(tables):
+    with written_plans() as plans:
+        status = stage(Close(tables).status.stores)
+    lock_file_test = "~$"
+    assert sum(lock_file_test in plan for plan in plans) == 1
+    assert values(status, "store outcome") == [("norte", "checks_failed")]
+
+
+def test_amounts_are_not_parsed_in_one_fused_method(tables):
+    plan = Close(tables)
+    for rows, amount in ((plan.sales, "AS gmv#"), (plan.movements, "AS net#")):
+        rows.collect()
+        parsing = [line for line in plan_of(rows).splitlines() if amount in line]
+        assert parsing and not any(re.search(r"\*\(\d+\) Project", line) for line in parsing)
+
+
+def test_tidy_and_untidy_amounts_are_read_alike(spark):
+    amounts = {"1.5": 1.5, "-007.10": -7.1, " 2.50 ": 2.5, "+3": 3, "0.125": 0.12, "0.135": 0.14}
+    amounts |= dict.fromkeys(("", " ", "1.", ".5", "1e2", "1,000", "55 u", "9" * 17, None))
+    cells = spark.createDataFrame([(text,) for text in amounts], "cell string")
+    assert dict(values(cells.selectExpr("cell", f"{plain_amount('cell')} AS amount"), "cell amount")) == amounts
