@@ -12,7 +12,7 @@ from cuadre.functions.numbers import total
 from cuadre.functions.sql import exprs, only
 from cuadre.keys import CLOSE, RUN
 from cuadre.lazy import step
-from cuadre.operators.close import actions, checks, products, rates, returns, statements
+from cuadre.operators.close import actions, checks, products, rates, returns, statements, trend
 from cuadre.operators.close.countries import CountryTable
 from cuadre.operators.close.selection import per_close, side_by_side
 from cuadre.plans.analysis import Analysis
@@ -99,7 +99,8 @@ class Close(Analysis):
 
     @step
     def trend_figures(self) -> DataFrame:
-        return per_close(self.closes, self.trend, partial_months="count_if(is_partial)")
+        """The months are not staged for this, so that Spark can leave out the sums that it does not read."""
+        return per_close(self.closes, trend.monthly_trend(self.sale_months), partial_months="count_if(is_partial)")
 
     @step
     def input_checks(self) -> DataFrame:

@@ -13,7 +13,7 @@ from cuadre.functions.numbers import plain_amount
 from cuadre.plans.close import Close
 from cuadre.scratch import stage
 from cuadre.sources.tables import FrameTables
-from tests.support import COMMISSION, file_rows, reversal_of, tables_of, values, written_plans
+from tests.support import COMMISSION, file_rows, reversal_of, settings, tables_of, values, written_plans
 
 ORDERS = 400
 RUN = "norte/20261005"
@@ -87,3 +87,10 @@ def test_tidy_and_untidy_amounts_are_read_alike(spark):
     amounts |= dict.fromkeys(("", " ", "1.", ".5", "1e2", "1,000", "55 u", "9" * 17, None))
     cells = spark.createDataFrame([(text,) for text in amounts], "cell string")
     assert dict(values(cells.selectExpr("cell", f"{plain_amount('cell')} AS amount"), "cell amount")) == amounts
+
+
+def test_the_to_do_list_stores_no_monthly_sums_that_it_does_not_read(spark, tables):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": 1000}), written_plans() as plans:
+        items = stage(Close(tables).action_items)
+    assert "is_partial" in "".join(plans) and "measured_tax" not in "".join(plans)
+    assert "partial_months" not in values(items, "code")
