@@ -11,7 +11,7 @@ from cuadre.glossary import ORDER_BUCKETS, Glossary
 from cuadre.keys import CLOSE, MONTH, ROW
 from cuadre.operators.charges import CHARGE_IDS, is_reversal
 from cuadre.operators.close.selection import rows_of_closes
-from cuadre.operators.skew import look_up, never_broadcast
+from cuadre.operators.skew import among, look_up, never_broadcast
 
 UNCLASSIFIED = "unclassified"
 
@@ -38,8 +38,9 @@ def charge_ledger(lines: DataFrame, glossary: Glossary) -> DataFrame:
     A reversal takes the fee and channel of the charge that it points to, the last one if several have that
     id. Failing that, its own name gives the fee. A name that the glossary lacks stays visible as unclassified.
     """
+    pointed_to = lines.where("is_reversal").selectExpr(*MONTH, "reverses_id AS charge_id")
     parents = (
-        lines.where("charge_id IS NOT NULL")
+        among(lines.where("charge_id IS NOT NULL"), pointed_to, [*MONTH, "charge_id"])
         .groupBy(*MONTH, *named(reverses_id="charge_id"))
         .agg(*named(parent="max_by(struct(detail, channel), struct(source_file, row_index))"))
     )
@@ -87,7 +88,8 @@ def match_charges(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     keeps one row per charge, however many sales share a key.
     """
     matched = ledger.where("sale_key IS NOT NULL OR pack_key IS NOT NULL")
-    for side in ("sale", "pack"):
+    # Fewer packs are known than sales, so looking them up first leaves less to carry through the second join.
+    for side in ("pack", "sale"):
         facts = (f"{fact} AS {side}_{fact}" for fact in _KEY_FACTS)
         known = keys.selectExpr(*MONTH, f"order_key AS {side}_key", *facts)
         matched = look_up(matched, never_broadcast(known), MONTH, f"{side}_key")

@@ -9,7 +9,7 @@ from cuadre.lazy import step
 from cuadre.operators.close import audits, billing, cash, fees, ledger, sales, statements
 from cuadre.operators.close.selection import side_by_side
 from cuadre.plans.selection import Selection
-from cuadre.scratch import stage
+from cuadre.scratch import broadcast_if_small, stage
 from cuadre.sources import feeds
 
 
@@ -47,20 +47,26 @@ class Books(Selection):
 
     @step
     def matched(self) -> DataFrame:
-        """Charges matched against every sale in the export, whatever its month."""
-        return ledger.match_charges(self.ledger, self.order_keys)
+        """The charges' figures, matched against every sale in the export, whatever its month."""
+        return ledger.match_charges(audits.without_unaudited_texts(self.ledger), self.order_keys)
 
     @property
     def linked(self) -> DataFrame:
+        return ledger.linked_charges(ledger.match_charges(self.ledger, ledger.order_keys(self.month_sales)))
+
+    @property
+    def linked_figures(self) -> DataFrame:
+        """The same charges for steps that only add them up, and so can use a staged match."""
         return ledger.linked_charges(self._match(self.ledger, self.month_sales))
 
     @step
     def commission_by_order(self) -> DataFrame:
-        return ledger.commission_by_order(self.linked)
+        return ledger.commission_by_order(self.linked_figures)
 
     @step
     def movements(self) -> DataFrame:
-        return feeds.cash_movements(self.table("cash_lines"))
+        lines = self.table("cash_lines")
+        return feeds.cash_movements(lines, broadcast_if_small(stage(feeds.cash_layouts(lines))))
 
     @step
     def usability(self) -> DataFrame:
@@ -82,7 +88,7 @@ class Books(Selection):
     def order_metrics(self) -> DataFrame:
         """The sales totals together with the fees billed on those sales."""
         self._keep_typed_rows()
-        return fees.linked_fee_metrics(self.linked, self.sales_totals, self.closes)
+        return fees.linked_fee_metrics(self.linked_figures, self.sales_totals, self.closes)
 
     @step
     def bill_metrics(self) -> DataFrame:

@@ -94,3 +94,13 @@ def test_the_to_do_list_stores_no_monthly_sums_that_it_does_not_read(spark, tabl
         items = stage(Close(tables).action_items)
     assert "is_partial" in "".join(plans) and "measured_tax" not in "".join(plans)
     assert "partial_months" not in values(items, "code")
+
+
+def test_only_partly_refunded_charges_carry_their_texts_through_the_match(close):
+    assert values(close.matched.where("source_file IS NOT NULL OR detail IS NOT NULL"), "charge_id") == ["2"]
+    assert close.matched.count() == close.linked.where("source_file IS NOT NULL").count() == ORDERS + 1
+
+
+def test_cash_lines_meet_their_headers_without_a_shuffle(spark, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        assert "hashpartitioning" not in plan_of(Close(tables).movements)
