@@ -12,7 +12,7 @@ from cuadre.keys import CLOSE, MONTH, ROW, RUN
 from cuadre.operators.close.ledger import under_each_key
 from cuadre.operators.close.selection import rows_of_closes
 from cuadre.operators.components import connected_components
-from cuadre.operators.skew import Groups, attach, by_group_size, never_broadcast
+from cuadre.operators.skew import Groups, among, attach, by_group_size, never_broadcast
 from cuadre.sites import site_rule, within
 
 LISTED_DIFFERENCES = 15
@@ -64,14 +64,18 @@ def withholding_spread(settlements: DataFrame) -> DataFrame:
     )
 
 
-def cash_by_payment(movements: DataFrame) -> DataFrame:
-    """Net cash per payment. A run uses its release feed if it has one, else its settlements, never a mix."""
+def cash_by_payment(movements: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Net cash per payment. A run uses its release feed if it has one, else its settlements, never a mix.
+
+    Given ``wanted`` rows, only the payments that they name are summed. All of a run's payments still decide its feed.
+    """
+    paid = movements.where("payment_id IS NOT NULL")
     sums = (
-        movements.where("payment_id IS NOT NULL")
+        (paid if wanted is None else among(paid, wanted, _PAYMENT))
         .groupBy(*_PAYMENT, "feed")
         .agg(*named(movements="count(*)", cash=total("net")))
     )
-    best_feed = sums.groupBy(*RUN).agg(*named(feed="IF(bool_or(feed = 'release'), 'release', 'settlement')"))
+    best_feed = paid.groupBy(*RUN).agg(*named(feed="IF(bool_or(feed = 'release'), 'release', 'settlement')"))
     return attach(sums, best_feed, [*RUN, "feed"], "left_semi")
 
 
@@ -117,7 +121,9 @@ def cash_reconciliation(month_sales: DataFrame, matched: DataFrame, settled: Dat
     }
     paid_apart = f"NOT {site_rule('withholds_tax')} AND ship_income > {site_rule('order_tolerance')}"
     short_by_shipping = within("order_tolerance", "ship_income + difference")
-    return attach(month_sales, never_broadcast(received), [*MONTH, *ROW]).withColumns(
+    # A row's place is never null or hot, so this join can share the shuffle of the sums by row.
+    compared = month_sales.join(never_broadcast(received), [*MONTH, *ROW], "left")
+    return compared.withColumns(
         exprs(
             payments="coalesce(payments, 0)",
             difference=money("cash - payout"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cuadre.functions.dates import falls_in, first_of_month
 from cuadre.functions.sql import exprs, first_match, is_in, named, only
-from cuadre.functions.text import plain_id
+from cuadre.functions.text import mentions, plain_id
 from cuadre.glossary import ORDER_BUCKETS, Glossary
 from cuadre.keys import CLOSE, MONTH, ROW
 from cuadre.operators.charges import CHARGE_IDS, is_reversal
@@ -18,7 +18,9 @@ UNCLASSIFIED = "unclassified"
 # The commission that a sale was billed, before anything was given back.
 GROSS_COMMISSION = "bucket = 'commission' AND NOT is_reversal"
 
-_KEY_FACTS = ("known", "in_month", "owner", "months")
+IS_CANCELLED = mentions("status", "cancel")
+
+_KEY_FACTS = ("known", "in_month", "cancelled", "owner", "months")
 
 
 def charge_lines(charge_rows: DataFrame, closes: DataFrame) -> DataFrame:
@@ -65,6 +67,7 @@ def order_keys(sales: DataFrame) -> DataFrame:
     """Every order and pack id in each close's export, once.
 
     ``in_month`` says that one of the month's own rows has it, and ``owner`` is the last such row.
+    ``cancelled`` says that one of those rows was cancelled.
     ``months`` lists the months in which it was sold, each by its first day.
     """
     return (
@@ -74,6 +77,7 @@ def order_keys(sales: DataFrame) -> DataFrame:
             *named(
                 known="true",
                 in_month="bool_or(in_period)",
+                cancelled=f"bool_or(in_period AND {IS_CANCELLED})",
                 owner=f"max({only('struct(source_file, row_index)', 'in_period')})",
                 months=f"collect_set({first_of_month('sold_at')})",
             )

@@ -186,8 +186,10 @@ class Books(Selection):
     @step
     def partial_refunds(self) -> DataFrame:
         self._keep_typed_rows("movements")
-        charges, received = self.charges, cash.cash_by_payment(self.movements)
-        return audits.partial_refund_audit(self.month_sales, charges, self._match(charges, self.sales), received)
+        charges = self.charges
+        suspects = stage(audits.refund_suspects(self._match(charges, self.sales)))
+        received = cash.cash_by_payment(self.movements, suspects)
+        return audits.partial_refund_audit(self.month_sales, charges, suspects, received)
 
     @step
     def bridge_tax(self) -> DataFrame:

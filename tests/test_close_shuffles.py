@@ -104,3 +104,20 @@ def test_only_partly_refunded_charges_carry_their_texts_through_the_match(close)
 def test_cash_lines_meet_their_headers_without_a_shuffle(spark, tables):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         assert "hashpartitioning" not in plan_of(Close(tables).movements)
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a frame, and count the rows that its stages write to shuffles."""
+    result.collect()
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return int(sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan))))
+
+
+def test_only_the_charges_of_cancelled_sales_are_shuffled_to_audit_them(close):
+    assert 0 < rows_shuffled(close.unreversed_cancellations) < 10
+    assert values(close.unreversed_cancellations, "order_id amount") == [("1", 1)]
+
+
+def test_sales_and_payments_are_shuffled_once_to_audit_partial_refunds(close):
+    assert 0 < rows_shuffled(close.partial_refunds) < 2 * ORDERS + 50
+    assert values(close.partial_refunds, "order_key commission reversed cash") == [("2", 1, 1, 9)]
